@@ -1,0 +1,83 @@
+"""Replacing feature values by bin numbers, so that trees pass over one byte per value."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lapsecast.models.vectors import TrainingSet, to_matrix, vector_parts
+
+BINS = 64
+
+
+@dataclass(frozen=True)
+class BinnedSet:
+    """A train set as one packed block per partition, and per feature the greatest value of each bin."""
+
+    train: TrainingSet
+    blocks: DataFrame
+    upper_edges: np.ndarray
+
+
+@contextmanager
+def binned(train: TrainingSet) -> Iterator[BinnedSet]:
+    """Bin every feature at its quantiles, and keep the result cached while trees are grown on it."""
+    width, edges = train.width, _upper_edges(train)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            columns = to_matrix(batch["features"], width).T
+            bins = [np.searchsorted(own[own < np.inf], column).astype(np.uint8) for own, column in zip(edges, columns)]
+            parts.append((batch["row_key"].to_numpy(), batch["label"].to_numpy().astype(np.uint8), np.array(bins).T))
+        if parts:
+            packed = [[np.concatenate(part).tobytes()] for part in zip(*parts)]
+            yield pa.record_batch(packed, ["keys", "labels", "bins"])
+
+    rows = train.rows.select("row_key", "label", vector_parts())
+    blocks = rows.mapInArrow(pack, "keys binary, labels binary, bins binary").persist()
+    try:
+        yield BinnedSet(train, blocks.withColumn("source", F.spark_partition_id()), edges)
+    finally:
+        blocks.unpersist()
+
+
+def unpack_blocks(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each block's partition number, row keys, labels and matrix of bins."""
+    for block in (row for batch in batches for row in batch.to_pylist()):
+        keys, labels = np.frombuffer(block["keys"], np.uint64), np.frombuffer(block["labels"], np.uint8)
+        yield block["source"], keys, labels, np.frombuffer(block["bins"], np.uint8).reshape(-1, width)
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal neighbors begins."""
+    is_start = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_start[1:])
+    return np.flatnonzero(is_start)
+
+
+def _upper_edges(train: TrainingSet) -> np.ndarray:
+    """Each batch proposes its own quantiles, or all its values if they are few; the edges are quantiles of those."""
+    width, fractions = train.width, np.arange(BINS - 1) / (BINS - 1)
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            proposals, quantile_rows = [], (fractions * len(batch)).astype(int)
+            for column in np.sort(to_matrix(batch["features"], width).T):
+                starts = run_starts(column)
+                proposals.append(column[starts] if len(starts) < BINS else np.unique(column[quantile_rows]))
+            features = np.repeat(np.arange(width), [len(values) for values in proposals])
+            yield pa.record_batch({"feature": features, "value": np.concatenate(proposals)})
+
+    proposals = train.rows.select(vector_parts()).mapInArrow(propose, "feature bigint, value double")
+    chosen = F.array_distinct(F.percentile_approx("value", F.lit(fractions)))
+    edges = np.full((width, BINS), np.inf)
+    for feature, values in proposals.groupBy("feature").agg(chosen).collect():
+        edges[feature, : len(values)] = values
+    return edges

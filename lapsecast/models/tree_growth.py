@@ -1,0 +1,276 @@
+"""Growing many decision trees at once, with one Spark job per level.
+
+MLlib's classification trees merge sibling leaves that predict the same class. Where failures are the
+minority on both sides, that erases the very difference in risk that a ranking needs: its stumps score
+every row alike. The trees here keep every split.
+
+Tasks count labels per node, feature and value bin in their own rows. Spark shuffles these counts by
+node, and the receiving tasks pick each node's best split. Only the chosen splits are collected.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from lapsecast.models.binning import BINS, BinnedSet, run_starts, unpack_blocks
+from lapsecast.models.vectors import TrainingSet
+
+MAX_DEPTH = 30
+# A leaf holds at least this share of its tree's rows, which bounds the size of a model.
+MIN_LEAF_SHARE = 2.0**-20
+COUNTS_PER_SHARD = 2_000_000
+MERGE_FAN_IN = 128
+
+_COUNTS = "tree int, shard int, source int, cells binary, weights binary"
+_SPLITS = (
+    "tree int, position bigint, slot bigint, bin bigint, "
+    "weight double, ones double, left_weight double, left_ones double"
+)
+
+RowWeights = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """What makes a tree, apart from its depth. ``sample`` is the size of its resample, as a share of the rows."""
+
+    criterion: str = "gini"
+    sample: float | None = None
+    features_per_split: int | None = None
+    seed: int = 0
+
+
+@dataclass(frozen=True)
+class Routes:
+    """Nodes in parallel arrays, level by level. A leaf has ``left`` -1; a right child follows its left child."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+
+    def leaf_of(self, matrix: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+        """The leaf that each row, or each of the chosen rows, ends in. Values up to a threshold go left."""
+        values, starts = matrix.ravel(), (np.arange(len(matrix)) if rows is None else rows) * matrix.shape[1]
+        nodes, moving = np.zeros(len(starts), np.int64), np.arange(len(starts) if self.left[0] >= 0 else 0)
+        while moving.size:
+            at = nodes[moving]
+            nodes[moving] = at = self.left[at] + (values[starts[moving] + self.feature[at]] > self.threshold[at])
+            moving = moving[self.left[at] >= 0]
+        return nodes
+
+
+@dataclass(frozen=True)
+class Tree(Routes):
+    """Routes with each node's depth, weight of train rows and share of label 1."""
+
+    depth: np.ndarray
+    weight: np.ndarray
+    share: np.ndarray
+
+    def cut_at(self, depth: int) -> "Tree":
+        """The tree that the same recipe gives with a lower depth limit."""
+        kept = Tree(**{name: values[self.depth <= depth] for name, values in vars(self).items()})
+        return replace(kept, left=np.where(kept.depth < depth, kept.left, -1))
+
+    def in_feature_units(self, data: BinnedSet) -> "Tree":
+        """Translate the thresholds of a grown tree from bin numbers to feature values."""
+        return replace(self, threshold=data.upper_edges[self.feature, self.threshold])
+
+
+def grow(data: BinnedSet, depths: Mapping[Recipe, int], row_weights: RowWeights | None = None) -> dict[Recipe, Tree]:
+    """Grow one tree per recipe to its depth limit, or until its leaves are pure. Thresholds are bin numbers.
+
+    ``row_weights`` may weigh the rows of a block, given their bins and labels.
+    """
+    train = data.train
+    trees = dict.fromkeys(depths, _new_leaves(0, np.array([float(train.size)]), np.array([float(train.positives)])))
+    for level in range(max(depths.values())):
+        growing = (_Frontier.of(recipe, tree, level, train) for recipe, tree in trees.items() if level < depths[recipe])
+        frontiers = [frontier for frontier in growing if len(frontier.nodes)]
+        if not frontiers:
+            break
+        splits = _find_splits(data, frontiers, row_weights)
+        ends = np.searchsorted(splits["tree"], np.arange(len(frontiers) + 1))
+        for frontier, start, end in zip(frontiers, ends, ends[1:]):
+            own = {name: values[start:end] for name, values in splits.items()}
+            trees[frontier.recipe] = _add_level(trees[frontier.recipe], frontier, level, own)
+    return trees
+
+
+@dataclass(frozen=True)
+class _Frontier:
+    """What tasks need to know of a tree: the routes to its open ``nodes``, and each one's candidate features."""
+
+    recipe: Recipe
+    routes: Routes
+    nodes: np.ndarray
+    candidates: np.ndarray | None
+    slots: int
+    shards: int
+    min_leaf: float
+
+    @classmethod
+    def of(cls, recipe: Recipe, tree: Tree, level: int, train: TrainingSet) -> "_Frontier":
+        nodes = np.flatnonzero((tree.depth == level) & (tree.share > 0) & (tree.share < 1))
+        slots, candidates = min(recipe.features_per_split or train.width, train.width), None
+        if slots < train.width:
+            lots = np.random.default_rng([recipe.seed, level]).random((len(nodes), train.width), np.float32)
+            candidates = np.argpartition(lots, slots, axis=1)[:, :slots].astype(np.int32)
+        rows = train.size * (recipe.sample or 1)
+        most_counts = slots * min(rows, min(train.partitions, MERGE_FAN_IN) * len(nodes) * BINS * 2)
+        shards = min(len(nodes), math.ceil(most_counts / COUNTS_PER_SHARD))
+        routes = Routes(tree.feature, tree.threshold, tree.left)
+        return cls(recipe, routes, nodes, candidates, slots, shards, rows * MIN_LEAF_SHARE)
+
+
+def _find_splits(data: BinnedSet, frontiers: list[_Frontier], row_weights: RowWeights | None) -> dict[str, np.ndarray]:
+    count = partial(_count_labels, frontiers=frontiers, width=data.train.width, row_weights=row_weights)
+    counts, sources = data.blocks.mapInArrow(count, _COUNTS), data.train.partitions
+    # Every partition has counts for a root, so they are merged in stages and never all in one task.
+    while sources > MERGE_FAN_IN:
+        sources = math.ceil(sources / MERGE_FAN_IN)
+        regrouped = counts.withColumn("source", F.col("source") % sources).groupBy("tree", "shard", "source")
+        counts = regrouped.applyInArrow(_merge_counts, _COUNTS)
+    rules = [(frontier.recipe.criterion, frontier.slots, frontier.min_leaf) for frontier in frontiers]
+    splits = counts.groupBy("tree", "shard").applyInArrow(lambda shard: _best_splits(shard, rules), _SPLITS)
+    found = splits.toArrow().sort_by([("tree", "ascending"), ("position", "ascending")])
+    return {name: found[name].to_numpy() for name in found.column_names}
+
+
+def _count_labels(
+    blocks: Iterator[pa.RecordBatch], frontiers: list[_Frontier], width: int, row_weights: RowWeights | None
+) -> Iterator[pa.RecordBatch]:
+    """Sum a block's row weights per cell. Cells are numbered by open node, then feature slot, bin and label."""
+    for source, keys, labels, bins in unpack_blocks(blocks, width):
+        base_weights = row_weights(bins, labels) if row_weights else np.ones(len(labels))
+        for number, frontier in enumerate(frontiers):
+            weights = base_weights * _draws(keys, frontier.recipe)
+            rows = np.flatnonzero(weights > 0)
+            position_of = np.full(len(frontier.routes.left), -1)
+            position_of[frontier.nodes] = np.arange(len(frontier.nodes))
+            positions = position_of[frontier.routes.leaf_of(bins, rows)]
+            rows, positions = rows[positions >= 0], positions[positions >= 0]
+
+            values = bins[rows] if frontier.candidates is None else bins[rows[:, None], frontier.candidates[positions]]
+            node_cells = frontier.slots * BINS * 2
+            cells = (positions * node_cells + labels[rows])[:, None] + (np.arange(frontier.slots) * BINS + values) * 2
+            cells, sums = _sum_by_cell(cells.ravel(), np.repeat(weights[rows], frontier.slots))
+
+            shard_cells = math.ceil(len(frontier.nodes) / frontier.shards) * node_cells
+            ends = np.searchsorted(cells, np.arange(frontier.shards + 1) * shard_cells)
+            for shard in np.flatnonzero(np.diff(ends)):
+                part = slice(ends[shard], ends[shard + 1])
+                yield _counts_row((number, shard, source), cells[part], sums[part])
+
+
+def _draws(keys: np.ndarray, recipe: Recipe) -> np.ndarray | int:
+    """How often a resample holds each row: Poisson, from a hash of row and seed, so the same in every pass."""
+    if recipe.sample is None:
+        return 1
+    mixed = keys ^ np.random.default_rng(recipe.seed).integers(2**63, dtype=np.uint64)
+    # The mixing steps of the SplitMix64 generator.
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> shift)) * np.uint64(multiplier)
+    chances = math.exp(-recipe.sample) * np.cumprod([1, *(recipe.sample / np.arange(1, 16))])
+    return np.searchsorted(np.cumsum(chances), (mixed >> 11) * 2.0**-53)
+
+
+def _sum_by_cell(cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied cells, ascending, and their summed weights."""
+    if cells.max(initial=0) <= 8 * len(cells):
+        sums = np.bincount(cells, weights)
+        occupied = np.flatnonzero(sums > 0)
+        return occupied, sums[occupied]
+    order = np.argsort(cells)
+    cells = cells[order]
+    starts = run_starts(cells)
+    return cells[starts], np.add.reduceat(weights[order], starts)
+
+
+def _counts_row(group: tuple[int, ...], cells: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    columns = [*(pa.array([number], pa.int32()) for number in group), [cells.tobytes()], [weights.tobytes()]]
+    return pa.record_batch(columns, ["tree", "shard", "source", "cells", "weights"])
+
+
+def _summed(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    cells, weights = (b"".join(counts[name].to_pylist()) for name in ("cells", "weights"))
+    return _sum_by_cell(np.frombuffer(cells, np.int64), np.frombuffer(weights))
+
+
+def _merge_counts(counts: pa.Table) -> pa.Table:
+    group = tuple(counts[name][0].as_py() for name in ("tree", "shard", "source"))
+    return pa.Table.from_batches([_counts_row(group, *_summed(counts))])
+
+
+def _impurity(criterion: str, weight: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """A side's impurity times its weight."""
+    share = np.clip(ones / np.maximum(weight, 1e-100), 1e-15, 1 - 1e-15)
+    if criterion == "gini":
+        return weight * share * (1 - share)
+    return -weight * (share * np.log(share) + (1 - share) * np.log1p(-share))
+
+
+def _best_splits(counts: pa.Table, rules: list[tuple[str, int, float]]) -> pa.Table:
+    """One row per node of a shard, with its totals and its best split; ``slot`` is -1 if it has none."""
+    tree = counts["tree"][0].as_py()
+    criterion, slots, min_leaf = rules[tree]
+    cells, weights = _summed(counts)
+    # Each occupied bin is a candidate. Those of one node and feature are adjacent and ascending.
+    bin_starts = run_starts(cells >> 1)
+    features, bins = np.divmod(cells[bin_starts] >> 1, BINS)
+    feature_ends = np.append(run_starts(features), len(features))
+
+    def both_sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        running = np.append(0, np.cumsum(values))[np.append(bin_starts, len(cells))]
+        at_ends, lengths = running[feature_ends], np.diff(feature_ends)
+        return running[1:] - np.repeat(at_ends[:-1], lengths), np.repeat(at_ends[1:], lengths) - running[1:]
+
+    (left_weight, right_weight), (left_ones, right_ones) = both_sides(weights), both_sides(weights * (cells & 1))
+    cost = _impurity(criterion, left_weight, left_ones) + _impurity(criterion, right_weight, right_ones)
+    cost[np.minimum(left_weight, right_weight) < min_leaf] = np.inf
+    positions = features // slots
+    node_starts = run_starts(positions)
+    least = np.repeat(np.minimum.reduceat(cost, node_starts), np.diff(node_starts, append=len(cost)))
+    cheapest = np.flatnonzero(cost == least)
+    best = cheapest[run_starts(positions[cheapest])]
+    return pa.table(
+        {
+            "tree": np.full(len(best), tree, np.int32),
+            "position": positions[best],
+            "slot": np.where(np.isfinite(cost[best]), features[best] % slots, -1),
+            "bin": (bins[best] + bins.take(best + 1, mode="clip")) // 2,
+            "weight": left_weight[best] + right_weight[best],
+            "ones": left_ones[best] + right_ones[best],
+            "left_weight": left_weight[best],
+            "left_ones": left_ones[best],
+        }
+    )
+
+
+def _new_leaves(depth: int, weight: np.ndarray, ones: np.ndarray) -> Tree:
+    def filled(value: int, dtype: type = np.int32) -> np.ndarray:
+        return np.full(len(weight), value, dtype)
+
+    return Tree(filled(0), filled(0, np.uint8), filled(-1), filled(depth), weight, np.clip(ones / weight, 0, 1))
+
+
+def _add_level(tree: Tree, frontier: _Frontier, level: int, found: dict[str, np.ndarray]) -> Tree:
+    splits = {name: values[found["slot"] >= 0] for name, values in found.items()}
+
+    def of_children(total: str) -> np.ndarray:
+        return np.column_stack([splits[f"left_{total}"], splits[total] - splits[f"left_{total}"]]).ravel()
+
+    children = _new_leaves(level + 1, of_children("weight"), of_children("ones"))
+    grown = Tree(**{name: np.concatenate([values, getattr(children, name)]) for name, values in vars(tree).items()})
+    counted, parents = frontier.nodes[found["position"]], frontier.nodes[splits["position"]]
+    grown.weight[counted], grown.share[counted] = found["weight"], np.clip(found["ones"] / found["weight"], 0, 1)
+    chosen = splits["position"], splits["slot"]
+    grown.feature[parents] = splits["slot"] if frontier.candidates is None else frontier.candidates[chosen]
+    grown.threshold[parents] = splits["bin"]
+    grown.left[parents] = len(tree.left) + 2 * np.arange(len(parents))
+    return grown
