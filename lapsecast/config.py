@@ -14,6 +14,7 @@ from lapsecast.models.grid import ModelSpec, default_grid, expand_grid
 from lapsecast.operators.features import FeatureBuilder
 from lapsecast.operators.generators import GENERATORS, FeatureGenerator
 from lapsecast.operators.metrics import K_BASIS_POINTS
+from lapsecast.operators.neighborhood import TRACT_COUNT, AreaCount
 from lapsecast.operators.records import OBSERVED_UNTIL
 from lapsecast.operators.splits import ENTIRE_DATASET, Bound, Span, Split, as_of_splits
 from lapsecast.sources.schemas import LABEL
@@ -41,7 +42,8 @@ class RunConfig:
     positive_label: Any = None
     keys: Sequence[str] = ()
     features: Sequence[str] = ()
-    generators: Sequence[str] = ("tract_nonrenewals",)
+    area_counts: Sequence[AreaCount] = (TRACT_COUNT,)
+    generators: Sequence[str] = ()
     observed_until: date = OBSERVED_UNTIL
     split_column: str | None = None
     splits: Sequence[Split] = (ENTIRE_DATASET,)
@@ -77,7 +79,7 @@ class RunConfig:
     def feature_builder(self, more_generators: Sequence[FeatureGenerator] = ()) -> FeatureBuilder:
         """The builder of this run's business-year features."""
         generators = [*(GENERATORS[name] for name in self.generators), *more_generators]
-        return FeatureBuilder(self.features, generators, self.observed_until)
+        return FeatureBuilder(self.features, self.area_counts, generators, self.observed_until)
 
 
 def parse_config(settings: Mapping[str, Any]) -> RunConfig:
@@ -90,6 +92,8 @@ def parse_config(settings: Mapping[str, Any]) -> RunConfig:
     parsed = {"models": default_grid() if settings["models"] == "default" else expand_grid(settings["models"])}
     if "splits" in settings:
         parsed["splits"] = parse_splits(settings["splits"])
+    if "area_counts" in settings:
+        parsed["area_counts"] = [AreaCount(**entry) for entry in settings["area_counts"]]
     if "observed_until" in settings:
         parsed["observed_until"] = _parse_bound(settings["observed_until"])
     return RunConfig(**{**settings, **parsed})

@@ -1,4 +1,4 @@
-"""Building arrays without lambda functions, which would take a stage out of generated code."""
+"""Array idioms that keep plans fast."""
 
 from collections.abc import Iterable
 
@@ -7,5 +7,17 @@ from pyspark.sql import functions as F
 
 
 def values_where(choices: Iterable[tuple[Column, Column]]) -> Column:
-    """An array of the values whose conditions hold, from (condition, value) pairs."""
+    """An array of the values whose conditions hold, from (condition, value) pairs.
+
+    Unlike ``filter`` and ``array_compact``, this does not take a stage out of generated code.
+    """
     return F.concat(*(F.array_repeat(value, F.when(condition, 1).otherwise(0)) for condition, value in choices))
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a one-row generator, for ``withColumn``.
+
+    The optimizer copies an ordinary expression into every filter and lambda function that uses it,
+    which repeats a costly one many times per row. It leaves the output of a generator alone.
+    """
+    return F.explode(F.array(value))

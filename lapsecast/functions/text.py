@@ -29,10 +29,15 @@ def plain_name(name: ColumnOrName) -> Column:
     return squeeze_spaces(F.regexp_replace(F.lower(name), r"\p{Punct}", ""))
 
 
+def flag_name(term: str) -> str:
+    """The name of a keyword's flag, such as ``has_home_repair``."""
+    return "has_" + term.replace(" ", "_")
+
+
 def keyword_flags(text: ColumnOrName, terms: Iterable[str]) -> dict[str, Column]:
-    """One ``has_<term>`` flag per term: whether it occurs anywhere in the text, in any case."""
+    """Per term, whether it occurs anywhere in the text, in any case. Null text gives null flags."""
     lowered = F.lower(text)
-    return {f"has_{term.replace(' ', '_')}": lowered.contains(term.lower()) for term in terms}
+    return {flag_name(term): lowered.contains(term.lower()) for term in terms}
 
 
 def stable_hash(text: ColumnOrName) -> Column:

@@ -17,8 +17,8 @@ from lapsecast.functions.numbers import finite
 # A model holds its vocabulary in memory; a larger one is hashed to this many indicators instead.
 MAX_INDICATORS = 2048
 
-_MIN_ROWS_PER_TASK = 4_000
-_MAX_VALUES_PER_TASK = 8_000_000
+MIN_ROWS_PER_TASK = 4_000
+MAX_VALUES_PER_TASK = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def training_set(train: DataFrame, encoder: FeatureEncoder, label: str, keys: Se
     """
     size, positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     width, cores = len(encoder.input_names), train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, size // _MIN_ROWS_PER_TASK), math.ceil(size * width / _MAX_VALUES_PER_TASK))
+    partitions = max(1, min(cores, size // MIN_ROWS_PER_TASK), math.ceil(size * width / MAX_VALUES_PER_TASK))
     inputs = [*encoder.numbers, *encoder.name_lists]
     dealt = train.select(F.xxhash64(*keys).alias("_key"), F.col(label).cast("double").alias("_label"), *inputs)
     dealt = dealt.repartition(partitions, "_key").sortWithinPartitions("_key")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsecast.operators.joins import lookup
-from lapsecast.sources.workspace import measured
+from lapsecast.operators.joins import stack, with_summary
+from lapsecast.sources.workspace import materialize
 
 _CHUNKS = ("_left_chunk", "_right_chunk")
 
@@ -27,19 +27,19 @@ def cogroup_in_chunks(
     A side of a group that exceeds its ``chunk_rows`` is cut into chunks of about that size by a hash
     of the whole row, so rows should be distinct. Each left chunk then meets each right chunk in a call
     of its own, and the caller combines the partial results. Either table of a call may be empty.
-    Both inputs are read twice, once to find the oversized groups.
+    Both inputs are read twice, once to find the oversized groups. Without keys they form one group.
     """
     spark = left.sparkSession
     sides = list(zip((left, right), _CHUNKS, chunk_rows))
     tagged = [side.select(*keys, F.lit(chunk).alias("_side")) for side, chunk, _ in sides]
     counts = (F.ceil(F.count_if(F.col("_side") == chunk) / rows).alias(chunk) for _, chunk, rows in sides)
-    oversized = measured(tagged[0].union(tagged[1]).groupBy(*keys).agg(*counts).where(F.greatest(*_CHUNKS) > 1))
+    oversized = materialize(stack(tagged).groupBy(*keys).agg(*counts).where(F.greatest(*_CHUNKS) > 1))
     # These calls cost far more than their bytes suggest, so their partitions must not be coalesced.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
     def grouped(side: DataFrame, own: str, other: str):
         return (
-            lookup(side, oversized, keys, null_safe=True)
+            with_summary(side, oversized, keys)
             .select(
                 *(F.col(column).alias(column) for column in side.columns),
                 F.pmod(F.xxhash64(*side.columns), F.greatest(own, F.lit(1))).alias(own),

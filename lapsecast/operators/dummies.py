@@ -70,5 +70,6 @@ def widen(rows: DataFrame, columns: Sequence[str], names: Sequence[str]) -> Data
 
     Widening a test set by the train set's names gives both the same columns.
     """
-    indicators = {name: F.array_contains("_dummies", name).cast("int") for name in names}
-    return rows.withColumn("_dummies", dummy_names(columns)).withColumns(indicators).drop("_dummies", *columns)
+    others = [column for column in rows.columns if column not in columns]
+    indicators = (F.array_contains("_dummies", name).cast("int").alias(name) for name in names)
+    return rows.withColumn("_dummies", dummy_names(columns)).select(*others, *indicators)

@@ -11,6 +11,7 @@ from lapsecast.operators.joins import attach, first_per_key, lookup
 from lapsecast.operators.records import SITE, dated, each_record, is_granted_renewal, service_area, with_dates
 from lapsecast.operators.tracts import POINT_TRACT
 from lapsecast.operators.transforms import fill_with_mean, fill_with_values
+from lapsecast.sources.workspace import materialize
 
 GOVERNMENT_MEASURES = (*MEASURES, "metro_gdp", "u3_ann_avg")
 SITE_YEAR_ATTRIBUTES = ("which_ssa", "in_ssa", "num_renewals")
@@ -23,8 +24,8 @@ OWNER_PLACEHOLDERS = ("Business Owner", "")
 def owner_counts(owners: DataFrame) -> DataFrame:
     """One row per account and named owner, with the number of rows and accounts that bear the name."""
     named = owners.withColumn("full_name", join_name_parts(OWNER_NAME_PARTS))
-    named = named.where(~F.col("full_name").isin(*OWNER_PLACEHOLDERS))
-    pairs = named.groupBy("account_number", "full_name").agg(F.count("*").alias("owner_rows"))
+    pairs = materialize(named.groupBy("account_number", "full_name").agg(F.count("*").alias("owner_rows")))
+    pairs = pairs.where(~F.col("full_name").isin(*OWNER_PLACEHOLDERS))
     names = pairs.groupBy("full_name").agg(
         F.sum("owner_rows").alias("num_businesses"), F.count("*").alias("num_accounts")
     )

@@ -10,13 +10,24 @@ from pyspark.sql import functions as F
 from lapsecast.functions.arrays import values_where
 from lapsecast.functions.geo import POINT
 from lapsecast.operators.dummies import dummy_names, forget_unseen, learn_vocabulary
-from lapsecast.operators.generators import FeatureGenerator, tract_nonrenewals
-from lapsecast.operators.joins import attach, first_per_key, with_summary
-from lapsecast.operators.panel import HORIZON_YEARS, PANEL_KEY, business_years, labelled_years, with_site_counts
+from lapsecast.operators.generators import FeatureGenerator, attach_generated
+from lapsecast.operators.joins import first_per_key, with_summary
+from lapsecast.operators.neighborhood import TRACT_COUNT, AreaCount
+from lapsecast.operators.panel import (
+    HORIZON_YEARS,
+    PANEL_KEY,
+    expand_years,
+    in_business,
+    in_year,
+    nonrenewals,
+    num_sites,
+    with_known_outcome,
+    with_site_counts,
+    with_yearly,
+)
 from lapsecast.operators.records import OBSERVED_UNTIL, SITE, dated
-from lapsecast.operators.sites import SPAN, activity_columns, summarize_sites
+from lapsecast.operators.sites import ACTIVITY_FLAGS, SPAN, summarize_sites
 from lapsecast.operators.splits import SET_KEY, TRAIN, Span, Split, sets_of, spans_containing
-from lapsecast.operators.tracts import POINT_TRACT
 from lapsecast.sources.schemas import LABEL
 from lapsecast.sources.workspace import materialize
 
@@ -28,20 +39,22 @@ DUMMY_COLUMNS = ("city", "state_code", "which_ssa")
 class FeatureBuilder:
     """Builds features from cleaned license records.
 
-    Every table has ``num_sites``, the columns of the ``generators``, the activity flags, the location
-    ``dummies``, and the ``attributes`` as the site's records showed them in the previous year. Flags
-    and location travel with the site's summary; what is joined on is checked to have one row per key.
+    Every table has ``num_sites``, the ``area_counts``, the activity flags, the location ``dummies``, the
+    ``attributes`` of the site's first record of the previous year, and the columns of the ``generators``.
+    Each source is checked to have one row per key, so none can multiply the business-years.
     """
 
     attributes: Sequence[str] = ATTRIBUTES
-    generators: Sequence[FeatureGenerator] = (tract_nonrenewals,)
+    area_counts: Sequence[AreaCount] = (TRACT_COUNT,)
+    generators: Sequence[FeatureGenerator] = ()
     observed_until: date = OBSERVED_UNTIL
 
     def training_table(self, records: DataFrame) -> DataFrame:
         """One labelled row per business-year, from all observed records."""
         records = dated(records, self.observed_until)
-        rows, generated = self._enrich(labelled_years(_site_table(records)), records, records, by=[])
-        return self._finish(rows, [*PANEL_KEY, LABEL], generated)
+        sites = with_known_outcome(self._sites(records))
+        rows = expand_years(self._with_yearly_values(sites, nonrenewals(sites), records))
+        return self._finish(rows, [*PANEL_KEY, LABEL], expand_years(sites), records)
 
     def split_sets(self, records: DataFrame, splits: Sequence[Split]) -> DataFrame:
         """The train and test sets of all splits, each built as if only its own records existed.
@@ -54,66 +67,72 @@ class FeatureBuilder:
         sets_of_span = F.inline(values_where((F.col(SPAN) == spans.index(one.span), one.key()) for one in sets))
         is_train = F.col("set_role") == TRAIN
 
-        panel = labelled_years(_site_table(records, spans), by=[SPAN])
-        outline = materialize(panel.groupBy(SPAN, *DUMMY_COLUMNS).agg(F.max("panel_year").alias("_final_year")))
-        final_years = outline.groupBy(SPAN).agg(F.max("_final_year").alias("_final_year"))
+        sites = with_known_outcome(self._sites(records, spans), by=[SPAN])
+        outline = materialize(sites.groupBy(SPAN, *DUMMY_COLUMNS).agg(F.max("final_year").alias("final_year")))
+        test_years = outline.groupBy(SPAN).agg(F.max("final_year").alias("test_year"))
         vocabulary = learn_vocabulary(outline.select("*", sets_of_span).where(is_train), DUMMY_COLUMNS, ["split_index"])
 
+        members = self._with_yearly_values(sites, nonrenewals(sites), records, by=[SPAN])
+        members = with_summary(members, test_years, [SPAN]).select("*", sets_of_span)
+        members = members.where(is_train | (F.col("final_year") == F.col("test_year")))
+        members = forget_unseen(members, materialize(vocabulary), DUMMY_COLUMNS, ["split_index"])
+        rows = expand_years(members, start=F.when(is_train, F.col("first_year")).otherwise(F.col("test_year")))
         span_records = records.withColumn(SPAN, F.explode(spans_containing("issued", spans)))
-        rows, generated = self._enrich(panel, span_records, records, by=[SPAN])
-        rows = with_summary(rows, final_years, [SPAN]).select("*", sets_of_span)
-        rows = rows.where(is_train | (F.col("panel_year") == F.col("_final_year")))
-        rows = forget_unseen(rows, materialize(vocabulary), DUMMY_COLUMNS, ["split_index"])
-        return self._finish(rows, [*SET_KEY, *PANEL_KEY, LABEL], generated)
+        return self._finish(rows, [*SET_KEY, *PANEL_KEY, LABEL], expand_years(sites), span_records, by=[SPAN])
 
     def scoring_table(self, records: DataFrame, year: int, trained_on: Span) -> DataFrame:
         """Unlabelled rows for the businesses of one year, with only the dummies seen in a train range.
 
-        Generators see the nonrenewals that were known by then, which leaves none in the year itself.
+        Area counts and generators see the nonrenewals known by then, which leaves none in the year itself.
         """
-        train_records = records.where(trained_on.until(self.observed_until).contains("issued"))
-        train_panel = labelled_years(materialize(summarize_sites(train_records, DUMMY_COLUMNS)))
-        vocabulary = materialize(learn_vocabulary(train_panel, DUMMY_COLUMNS))
-
-        records = dated(records, date(year, 12, 31))
-        known_failure = (F.col("panel_year") > F.col("last_year")) & (F.col("panel_year") <= year - HORIZON_YEARS)
-        panel = business_years(_site_table(records)).withColumn(LABEL, known_failure.cast("int"))
-        rows, generated = self._enrich(panel, records, records, by=[])
-        rows = forget_unseen(rows.where(F.col("panel_year") == year), vocabulary, DUMMY_COLUMNS)
-        return self._finish(rows, PANEL_KEY, generated)
-
-    def _enrich(
-        self, panel: DataFrame, set_records: DataFrame, all_records: DataFrame, by: Sequence[str]
-    ) -> tuple[DataFrame, list[str]]:
-        """The panel with all features attached, and the names of the generated ones."""
-        rows = panel
-        for position, generator in enumerate(self.generators):
-            # A generator reads its panel more than once, so its predecessors' work is stored first.
-            rows = generator(materialize(rows) if position else rows, set_records, by)
-        generated = [column for column in rows.columns if column not in panel.columns]
-        rows = with_site_counts(rows, by, counted=panel)
-        return with_previous_year(rows, all_records, self.attributes), generated
-
-    def _finish(self, rows: DataFrame, keys: Sequence[str], generated: Sequence[str]) -> DataFrame:
-        dummies = dummy_names(DUMMY_COLUMNS).alias("dummies")
-        attributes = (F.col(f"previous_{name}").alias(name) for name in self.attributes)
-        return rows.select(*keys, "num_sites", *generated, *activity_columns(), dummies, *attributes)
-
-
-def _site_table(records: DataFrame, spans: Sequence[Span] | None = None) -> DataFrame:
-    areas = [column for column in (POINT_TRACT, "zip_code", "ward") if column in records.columns]
-    return materialize(summarize_sites(records, [*DUMMY_COLUMNS, *POINT, *areas], activities=True, spans=spans))
-
-
-def with_previous_year(panel: DataFrame, records: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Add ``previous_<attribute>`` from the site's first record of the year before; null if it has none.
-
-    A site's first panel year looks back at nothing, so records from before a set's range stay unseen.
-    """
-    if not attributes:
-        return panel
-    keys = [*SITE, "issue_year"]
-    looked_back = F.when(F.col("panel_year") > F.col("first_year"), F.col("panel_year") - 1)
-    yearly = first_per_key(records, keys, "license_id", attributes)
-    yearly = yearly.withColumnsRenamed({name: f"previous_{name}" for name in attributes})
-    return attach(panel.withColumn("issue_year", looked_back), yearly, keys, "the attribute table").drop("issue_year")
+        scored_on = Span(end=date(year, 12, 31))
+        both = self._sites(records, [trained_on.until(self.observed_until), scored_on])
+        train_sites, sites = (both.where(F.col(SPAN) == position) for position in (0, 1))
+        vocabulary = materialize(learn_vocabulary(with_known_outcome(train_sites), DUMMY_COLUMNS))
+
+        sites, is_known = in_business(sites, until=F.lit(year)), F.col("panel_year") <= year - HORIZON_YEARS
+        last_years_records = records.where(F.col("issue_year") == year - 1)
+        current = self._with_yearly_values(
+            sites.where(F.col("final_year") == year), nonrenewals(sites).where(is_known), last_years_records
+        )
+        rows = expand_years(forget_unseen(current, vocabulary, DUMMY_COLUMNS), start="final_year")
+        panel = expand_years(sites).withColumn(LABEL, F.when(is_known, F.col(LABEL)).otherwise(0))
+        return self._finish(rows, PANEL_KEY, panel, dated(records, scored_on.end))
+
+    def _sites(self, records: DataFrame, spans: Sequence[Span] | None = None) -> DataFrame:
+        location = [*DUMMY_COLUMNS, *(count.area for count in self.area_counts)]
+        if self.generators:
+            location += ["zip_code", *POINT]
+        return materialize(summarize_sites(records, list(dict.fromkeys(location)), activities=True, spans=spans))
+
+    def _with_yearly_values(
+        self, sites: DataFrame, failures: DataFrame, records: DataFrame, by: Sequence[str] = ()
+    ) -> DataFrame:
+        sites = with_site_counts(sites, by)
+        for count in self.area_counts:
+            sites = count.attach(sites, failures, by)
+        if not self.attributes:
+            return sites
+        looking_back = records.withColumn("panel_year", F.col("issue_year") + 1)
+        yearly = first_per_key(looking_back, PANEL_KEY, "license_id", self.attributes)
+        return with_yearly(sites, yearly, SITE, "attributes", F.struct(*self.attributes))
+
+    def _finish(
+        self, rows: DataFrame, keys: Sequence[str], panel: DataFrame, records: DataFrame, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Select the features of ``rows``, after running the generators on the whole ``panel`` of each set."""
+        width = len(rows.columns)
+        for generator in self.generators:
+            name = getattr(generator, "__name__", "a feature generator")
+            rows = attach_generated(rows, generator(panel, records, by), by, name)
+        # A site's first year looks back at nothing, so records from before a set's range stay unseen.
+        last_year = F.when(F.col("panel_year") > F.col("first_year"), in_year("attributes"))
+        return rows.select(
+            *keys,
+            num_sites(),
+            *(count.value() for count in self.area_counts),
+            *ACTIVITY_FLAGS,
+            dummy_names(DUMMY_COLUMNS).alias("dummies"),
+            *(last_year[name].alias(name) for name in self.attributes),
+            *rows.columns[width:],
+        )

@@ -30,14 +30,8 @@ def best_ratio_matches(
     the list. A cheap upper bound leaves only a few entries per name to be scored, and one is returned.
     """
     schema = f"{names.schema.toNullable().toDDL()}, entry string, similarity double"
-    winners = cogroup_in_chunks(
-        names.withColumn("_list", F.lit(0)),
-        entries.select("entry").distinct().withColumn("_list", F.lit(0)),
-        ["_list"],
-        partial(_best_in_chunk, columns=names.columns, above=above),
-        schema,
-        chunk_rows,
-    )
+    match = partial(_best_in_chunk, columns=names.columns, above=above)
+    winners = cogroup_in_chunks(names, entries.select("entry").distinct(), [], match, schema, chunk_rows)
     return _most_similar(winners, names.columns)
 
 

@@ -1,61 +1,42 @@
-"""Feature generators: functions that add columns to the panel of business-years.
+"""Feature generators: functions that work out further columns for the panel of business-years.
 
-A generator is called as ``generator(panel, records, by)`` and returns the panel with new columns.
-``panel`` has the panel keys, the label and the site's location. ``records`` has the license records
-that the panel was built from. Both hold several train and test sets at once, told apart by the ``by``
-columns, so every grouping and join must include them.
+A generator is called as ``generator(panel, records, by)``. ``panel`` has the panel keys, the label and
+the site's location, and ``records`` the license records that it was built from. Both hold several train
+and test sets at once, told apart by the ``by`` columns, so every grouping and join must include them.
+
+It returns a table of ``by``, some or all of the panel keys, and its new columns. The table must have
+one row per key, or the job fails.
 """
 
 from collections.abc import Callable, Sequence
-from functools import wraps
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.dates import days_waited
 from lapsecast.operators.joins import attach, lookup
-from lapsecast.operators.neighborhood import earlier_nonrenewals_within, outcomes_within, with_area_nonrenewals
+from lapsecast.operators.neighborhood import earlier_nonrenewals_within, outcomes_within
 from lapsecast.operators.panel import PANEL_KEY
 from lapsecast.operators.records import SITE, is_granted_renewal
-from lapsecast.operators.tracts import POINT_TRACT
 
 FeatureGenerator = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 
-def keyed_source(build: FeatureGenerator) -> FeatureGenerator:
-    """Make a generator of a function that returns a table of its own instead of the panel.
-
-    The table is joined on the columns that it shares with the panel, and must have one row for each.
-    """
-
-    @wraps(build)
-    def generator(panel: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
-        source = build(panel, records, by)
-        if missing := [column for column in by if column not in source.columns]:
-            raise ValueError(f"{generator.__name__} must keep {missing}, or it would mix train and test sets")
-        keys = [column for column in panel.columns if column in source.columns]
-        return attach(panel, source, keys, generator.__name__)
-
-    return generator
-
-
-def tract_nonrenewals(panel: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The year's nonrenewals in the site's census tract."""
-    return with_area_nonrenewals(panel, POINT_TRACT, "num_not_renewed_geo", by)
-
-
-def zip_nonrenewals(panel: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The year's nonrenewals in the site's ZIP code."""
-    return with_area_nonrenewals(panel, "zip_code", "num_not_renewed_zip", by)
+def attach_generated(rows: DataFrame, table: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Join a generator's table to panel rows, after checking that it keeps the rules."""
+    keys = [column for column in (*PANEL_KEY, *by) if column in table.columns]
+    if not keys or not set(by) <= set(keys):
+        raise ValueError(f"{name} must return {[*by]} and some of {[*PANEL_KEY]}")
+    if taken := [column for column in table.columns if column in rows.columns and column not in keys]:
+        raise ValueError(f"{name} returns columns that the panel has already: {taken}")
+    return attach(rows, table, keys, name)
 
 
-@keyed_source
 def radius_outcomes(panel: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
     """The year's failed and surviving businesses within one kilometre."""
     return outcomes_within(panel, by=by)
 
 
-@keyed_source
 def earlier_nonrenewals(panel: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Nonrenewals within one mile in the two years before."""
     return earlier_nonrenewals_within(panel, by=by)
@@ -74,7 +55,7 @@ def site_history(panel: DataFrame, records: DataFrame, by: Sequence[str] = ()) -
         F.max(days_waited("approved", "issued")).alias("max_days_to_issue"),
     )
     so_far = Window.partitionBy(*SITE, *by).orderBy("panel_year")
-    return lookup(panel, yearly, [*PANEL_KEY, *by]).withColumns(
+    return lookup(panel.select(*by, *PANEL_KEY), yearly, [*PANEL_KEY, *by]).withColumns(
         {
             "prior_renewals": F.coalesce(F.sum("prior_renewals").over(so_far), F.lit(0)),
             "has_moved": F.coalesce(F.max("has_moved").over(so_far), F.lit(False)),
@@ -86,8 +67,6 @@ def site_history(panel: DataFrame, records: DataFrame, by: Sequence[str] = ()) -
 
 # The generators that a configuration can name.
 GENERATORS: dict[str, FeatureGenerator] = {
-    "tract_nonrenewals": tract_nonrenewals,
-    "zip_nonrenewals": zip_nonrenewals,
     "radius_outcomes": radius_outcomes,
     "earlier_nonrenewals": earlier_nonrenewals,
     "site_history": site_history,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.arrays import values_where
-from lapsecast.functions.numbers import BASIS_POINTS, is_finite, ratio_or_zero, rows_in_top, whole_quotient
+from lapsecast.functions.numbers import BASIS_POINTS, exceeds, is_finite, ratio_or_zero, rows_in_top, whole_quotient
 from lapsecast.operators.joins import stack, with_summary
 from lapsecast.operators.ranking import top_rows, with_rank, with_running_totals
 from lapsecast.sources.workspace import materialize
@@ -97,6 +97,11 @@ def metrics_in_top(
     return counts.withColumns(measures).select(*by, "k_bp", *MEASURES_AT_K, "base_rate")
 
 
+def decision(gives_margins: Column, threshold: float = 0.5) -> Column:
+    """Predict failure from a positive margin, or else from a probability that reaches the threshold."""
+    return F.when(gives_margins, exceeds("score", 0)).otherwise(exceeds("score", threshold, inclusive=True))
+
+
 def metrics_at_threshold(
     scores: DataFrame, by: Sequence[str], ties: Sequence[str], predicted: Column, top_percents: Sequence[int]
 ) -> DataFrame:

@@ -1,15 +1,16 @@
 """How businesses around a business fared: by area, by distance, and as connected hotspots."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.geo import POINT
-from lapsecast.operators.joins import attach
-from lapsecast.operators.panel import PANEL_KEY
+from lapsecast.operators.panel import PANEL_KEY, in_year, with_yearly
 from lapsecast.operators.proximity import chain_clusters, sum_within_radius
 from lapsecast.operators.records import SITE
+from lapsecast.operators.tracts import POINT_TRACT
 from lapsecast.sources.schemas import LABEL
 
 MILE_KM = 1.609344
@@ -24,19 +25,33 @@ def outcome_counts() -> list[Column]:
     return [F.count("*").alias("businesses"), F.count_if(_failed()).alias("nonrenewals")]
 
 
-def with_area_nonrenewals(
-    panel: DataFrame, area: str, output: str, by: Sequence[str] = (), exclude_self: bool = False, lag_years: int = 0
-) -> DataFrame:
-    """Add the number of nonrenewals in the row's area and year; rows without an area get 0.
+@dataclass(frozen=True)
+class AreaCount:
+    """The feature ``output``: the nonrenewals in a business-year's ``area`` and year, or 0 without an area.
 
     By default the count includes the row's own label, which leaks the outcome into the feature.
     ``exclude_self`` takes it out, and ``lag_years`` counts an earlier year instead.
     """
-    year = (F.col("panel_year") + lag_years).alias("panel_year")
-    counts = panel.where(_failed()).groupBy(area, year, *by).agg(F.count("*").alias(output))
-    own = F.col(LABEL) if exclude_self and not lag_years else 0
-    counted = attach(panel, counts, [area, "panel_year", *by], output)
-    return counted.withColumn(output, F.coalesce(F.col(output) - own, F.lit(0)))
+
+    area: str
+    output: str
+    exclude_self: bool = False
+    lag_years: int = 0
+
+    def attach(self, sites: DataFrame, failures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Give each site its area's yearly counts of ``failures``, ahead of its expansion into years."""
+        year = (F.col("panel_year") + self.lag_years).alias("panel_year")
+        counts = failures.groupBy(self.area, *by, year).count()
+        return with_yearly(sites, counts, [self.area, *by], self.output, "count")
+
+    def value(self) -> Column:
+        """The count for a panel row of sites that went through :meth:`attach`."""
+        own = F.col(LABEL) if self.exclude_self and not self.lag_years else 0
+        return F.coalesce(in_year(self.output) - own, F.lit(0)).alias(self.output)
+
+
+TRACT_COUNT = AreaCount(POINT_TRACT, "num_not_renewed_geo")
+ZIP_COUNT = AreaCount("zip_code", "num_not_renewed_zip")
 
 
 def outcomes_within(panel: DataFrame, radius_km: float = 1.0, by: Sequence[str] = ()) -> DataFrame:
@@ -57,10 +72,9 @@ def earlier_nonrenewals_within(panel: DataFrame, radius_km: float = MILE_KM, by:
     return sum_within_radius(panel.select(*by, *PANEL_KEY, *POINT), echoes, radius_km, weights, [*by, "panel_year"])
 
 
-def hotspots(panel: DataFrame, link_km: float) -> DataFrame:
+def hotspots(failures: DataFrame, link_km: float) -> DataFrame:
     """Each located nonrenewal with its hotspot: all of that year's that a chain of short links connects."""
-    failures = panel.where(_failed()).select(*PANEL_KEY, *POINT)
-    return chain_clusters(failures, SITE, link_km, by=["panel_year"]).select(
+    return chain_clusters(failures.select(*PANEL_KEY, *POINT), SITE, link_km, by=["panel_year"]).select(
         *PANEL_KEY,
         F.col("cluster.account_number").alias("hotspot_account"),
         F.col("cluster.site_number").alias("hotspot_site"),

@@ -18,6 +18,7 @@ from lapsecast.functions.numbers import stable_uniform
 from lapsecast.operators.cogroups import as_lists, as_matrix, cogroup_in_chunks
 from lapsecast.operators.kdtree import KdTree, build_tree, split_into_leaves, squared_distances, squared_gap
 from lapsecast.operators.ranking import top_rows
+from lapsecast.sources.tables import small_table
 from lapsecast.sources.workspace import materialize
 
 BLOCK_ROWS = 50_000
@@ -51,30 +52,21 @@ def nearest_neighbors(
     train = materialize(top_rows(train, ["point"], ["neighbor_id"], k, "_copy").drop("_copy"))
     size, width = train.agg(F.count("*"), F.max(F.array_size("point"))).first()
     if not size:
-        return queries.sparkSession.createDataFrame([], result_schema)
+        return small_table(queries.sparkSession, [], result_schema)
 
     chunk_rows = (QUERIES_PER_TASK, 2 * block_rows)
     search = partial(_search_block, width=width, k=k, thoroughness=thoroughness)
-    visits = queries.withColumns({"_block": F.lit(0), "_limit": F.lit(math.inf)})
-    if size <= block_rows:
-        train = train.withColumn("_block", F.lit(0))
-    else:
+    visits, block = queries.withColumn("_limit", F.lit(math.inf)), ["_block"] if size > block_rows else []
+    if block:
         train, tree = _cut_into_blocks(train, size, width, block_rows)
         at_home = materialize(_with_block(visits, tree, width))
-        limits = cogroup_in_chunks(
-            at_home,
-            train,
-            ["_block"],
-            partial(_limits_in_block, columns=queries.columns, search=search, k=k),
-            f"{_ddl(queries)}, _limit double",
-            chunk_rows,
-        )
+        find_limits = partial(_limits_in_block, columns=queries.columns, search=search, k=k)
+        limits = cogroup_in_chunks(at_home, train, block, find_limits, f"{_ddl(queries)}, _limit double", chunk_rows)
         limits = limits.groupBy(*queries.columns).agg(F.min("_limit").alias("_limit"))
         visits = materialize(_with_blocks_in_reach(limits, tree, width, thoroughness))
 
-    found = cogroup_in_chunks(
-        visits, train, ["_block"], partial(_neighbors_in_block, keys=keys, search=search), result_schema, chunk_rows
-    )
+    find_neighbors = partial(_neighbors_in_block, keys=keys, search=search)
+    found = cogroup_in_chunks(visits, train, block, find_neighbors, result_schema, chunk_rows)
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)
     return found.groupBy(*keys).agg(nearest.alias("neighbors"))
 

@@ -1,11 +1,16 @@
-"""The panel of business-years and its label, "not renewed within two years"."""
+"""The panel of business-years and its label, "not renewed within two years".
+
+The panel is several times larger than the table of sites, so it is made last and never shuffled:
+whatever differs by year is joined to the sites as a small map from year to value.
+"""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.operators.joins import lookup, with_group_stats
+from lapsecast.functions import ColumnOrName
+from lapsecast.operators.joins import lookup, require_unique, with_group_stats
 from lapsecast.operators.records import SITE, dated, each_record, is_granted_renewal
 from lapsecast.sources.schemas import LABEL
 
@@ -19,53 +24,83 @@ def _closing_year() -> Column:
     return F.col("last_year") + 1
 
 
-def _years_through(sites: DataFrame, final_year: Column) -> DataFrame:
-    years = F.sequence("first_year", final_year)
-    return sites.where(F.col("first_year") <= final_year).withColumn("panel_year", F.explode(years))
-
-
 def _with_threshold(sites: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``_threshold``, the first year whose outcome the records cannot show yet."""
     return with_group_stats(sites, by, _threshold=F.max("last_year") - (HORIZON_YEARS - 1))
 
 
-def business_years(sites: DataFrame) -> DataFrame:
-    """Expand site summaries to one row per ``panel_year``, from the first issue to the year after the last.
+def in_business(sites: DataFrame, until: Column | None = None) -> DataFrame:
+    """Add each site's ``final_year``: the year after its last issue, or ``until`` if that is earlier.
 
-    Sites without any expiration date are left out.
+    Sites that start later than that, or have no expiration date at all, are left out.
     """
-    return _years_through(sites.where(F.col("last_expiry").isNotNull()), _closing_year())
+    final_year = _closing_year() if until is None else F.least(_closing_year(), until)
+    sites = sites.withColumn("final_year", final_year)
+    return sites.where(F.col("last_expiry").isNotNull() & (F.col("first_year") <= F.col("final_year")))
 
 
-def labelled_years(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The :func:`business_years` whose outcome is known, with label 1 in the year after a site's last issue.
+def with_known_outcome(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The sites :func:`in_business` up to the last year whose outcome the records show.
 
-    A site with a license from the last two observed years may yet renew; its closing year lies beyond
-    the known years, so it has no 1.
+    A site with a license from the last two observed years may yet renew. Its closing year lies
+    beyond the known years, so it gets no label 1.
     """
-    sites = _with_threshold(sites, by).where(F.col("last_expiry").isNotNull())
-    panel = _years_through(sites, F.least(_closing_year(), F.col("_threshold") - 1))
-    return panel.withColumn(LABEL, (F.col("panel_year") == _closing_year()).cast("int")).drop("_threshold")
+    return in_business(_with_threshold(sites, by), until=F.col("_threshold") - 1).drop("_threshold")
 
 
-def censored_years(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All :func:`business_years`, with a label that is null while a site's license outlasts the records."""
-    expiry_year, threshold = F.year("last_expiry"), F.col("_threshold")
-    label = F.when(expiry_year < threshold, F.col("panel_year") == _closing_year()).when(
-        expiry_year < threshold + HORIZON_YEARS, F.col("last_year") < threshold
-    )
-    return business_years(_with_threshold(sites, by)).withColumn(LABEL, label.cast("int")).drop("_threshold")
+def expand_years(sites: DataFrame, start: ColumnOrName = "first_year") -> DataFrame:
+    """One row per site and ``panel_year`` up to its ``final_year``, labelled 1 in the year after its last issue."""
+    panel = sites.withColumn("panel_year", F.explode(F.sequence(start, "final_year")))
+    return panel.withColumn(LABEL, (F.col("panel_year") == _closing_year()).cast("int"))
+
+
+def labelled_years(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Expand site summaries to all business-years whose outcome is known."""
+    return expand_years(with_known_outcome(sites, by))
+
+
+def nonrenewals(sites: DataFrame) -> DataFrame:
+    """The rows of :func:`expand_years` that have label 1, without making the others."""
+    return sites.where(F.col("final_year") == _closing_year()).withColumn("panel_year", F.col("final_year"))
 
 
-def with_site_counts(panel: DataFrame, by: Sequence[str] = (), counted: DataFrame | None = None) -> DataFrame:
-    """Add ``num_sites``, the number of the account's sites in that year.
+def with_yearly(sites: DataFrame, yearly: DataFrame, keys: Sequence[str], name: str, value: ColumnOrName) -> DataFrame:
+    """Add ``name``, a map from year to ``value``, from a table with one row per ``keys`` and ``panel_year``.
 
-    Most accounts have one site, so only the others are joined back. ``counted`` may give the same
-    rows in a form that is cheaper to compute a second time.
+    A second row for a key and year fails the job. A map is bounded by the number of calendar years.
     """
-    keys = ["account_number", "panel_year", *by]
-    counts = (panel if counted is None else counted).groupBy(*keys).agg(F.count("*").alias("num_sites"))
-    return lookup(panel, counts.where(F.col("num_sites") > 1), keys).fillna({"num_sites": 1})
+    by_year = F.map_from_entries(F.collect_list(F.struct("panel_year", value))).alias(name)
+    return lookup(sites, require_unique(yearly, [*keys, "panel_year"], name).groupBy(*keys).agg(by_year), keys)
+
+
+def in_year(name: str) -> Column:
+    """A panel row's own value from a map made by :func:`with_yearly`; null if its year has none."""
+    return F.try_element_at(name, "panel_year")
+
+
+def with_site_counts(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give the sites what :func:`num_sites` needs. Most accounts have a single site and need no entry."""
+    keys = ["account_number", *by]
+    counts = expand_years(sites).groupBy(*keys, "panel_year").count()
+    return with_yearly(sites, counts.where(F.col("count") > 1), keys, "num_sites", "count")
+
+
+def num_sites() -> Column:
+    """The number of the account's sites in the row's year."""
+    return F.coalesce(in_year("num_sites"), F.lit(1)).alias("num_sites")
+
+
+def labelled_panel(sites: DataFrame) -> DataFrame:
+    """The key, ``num_sites`` and label of all business-years whose outcome is known."""
+    return expand_years(with_site_counts(with_known_outcome(sites))).select(*PANEL_KEY, num_sites(), LABEL)
+
+
+def censored_years(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """All years in business, with a label that is null while a site's license outlasts the records."""
+    expiry_year, threshold = F.year("last_expiry"), F.col("_threshold")
+    stayed_silent = (F.col("last_year") < threshold).cast("int")
+    label = F.when(expiry_year < threshold, F.col(LABEL)).when(expiry_year < threshold + HORIZON_YEARS, stayed_silent)
+    return expand_years(in_business(_with_threshold(sites, by))).withColumn(LABEL, label).drop("_threshold")
 
 
 def failure_rates(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions import ColumnOrName, as_column
+from lapsecast.functions.arrays import computed_once
 from lapsecast.sources.workspace import materialize
 
 BOUNDS = ("min_lon", "max_lon", "min_lat", "max_lat")
@@ -51,13 +52,17 @@ def _polygon_cells(shapes: DataFrame) -> DataFrame:
     """One row per polygon and covered cell, with the polygon's edges sorted into horizontal strips."""
     extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
 
+    def with_strip_range(edge: Column) -> Column:
+        return F.struct(edge.alias("edge"), _strip(edge.y1).alias("south"), _strip(edge.y2).alias("north"))
+
     def edges_in(strip: Column) -> Column:
-        return F.filter("_edges", lambda edge: strip.between(_strip(edge.y1), _strip(edge.y2)))
+        return F.filter("_edges", lambda placed: strip.between(placed.south, placed.north)).edge
 
     return (
         shapes.withColumn("rings", F.explode_outer("rings"))
         .withColumns({**bounds(F.col("rings")[0]), "_edges": F.flatten(F.transform("rings", _ring_edges))})
-        .withColumn("_strip_count", F.ceil(F.sqrt(F.array_size("_edges")) / 4))
+        .withColumn("_strip_count", F.ceil(F.sqrt(F.array_size("_edges"))))
+        .withColumn("_edges", computed_once(F.transform("_edges", with_strip_range)))
         .withColumn("_strips", F.transform(F.sequence(F.lit(0), F.col("_strip_count") - 1), edges_in))
         .withColumn("_level", F.greatest(F.ceil(F.log(_GRID_RATIO, extent / 2)), F.lit(_FINEST_LEVEL)))
         .withColumn("_cell_x", F.explode(F.sequence(_cell("min_lon"), _cell("max_lon"))))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.functions import ColumnOrName
+from lapsecast.functions.arrays import computed_once
 from lapsecast.functions.dates import parse_date
 from lapsecast.functions.text import code_text
 from lapsecast.sources.schemas import LICENSE_DATES
@@ -26,7 +27,8 @@ HOME_STATE = "ZL"
 def with_dates(licenses: DataFrame) -> DataFrame:
     """Add a date column for each date text column present (``issued``, ``term_end``, ...) and ``issue_year``."""
     dates = {name: parse_date(text) for text, name in LICENSE_DATES.items() if text in licenses.columns}
-    return licenses.withColumns(dates).withColumn("issue_year", F.year("issued"))
+    records = licenses.withColumns(dates).withColumn("issued", computed_once(F.col("issued")))
+    return records.withColumn("issue_year", F.year("issued"))
 
 
 def license_records(licenses: DataFrame) -> DataFrame:
@@ -49,6 +51,11 @@ def dated(records: DataFrame, until: date | None = None) -> DataFrame:
     return records.where(F.col("issued") <= until if until else F.col("issued").isNotNull())
 
 
+def undated(licenses: DataFrame) -> DataFrame:
+    """The raw rows that have no issue date, with all values as they came."""
+    return licenses.where(parse_date("date_issued").isNull())
+
+
 def is_granted() -> Column:
     """Whether the record's license was granted."""
     return F.col("license_status").eqNullSafe("AAI")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.geo import is_located
-from lapsecast.functions.text import keyword_flags
+from lapsecast.functions.text import flag_name, keyword_flags
 from lapsecast.operators.joins import lookup
 from lapsecast.operators.records import SITE, by_recency, dated, each_record, is_granted, service_area
 from lapsecast.operators.splits import Span, spans_containing
@@ -27,17 +27,13 @@ ACTIVITY_TERMS = (
     "nail",
     "health club",
 )
+ACTIVITY_FLAGS = tuple(map(flag_name, ACTIVITY_TERMS))
 LOCATION_COLUMNS = ("address", "city", "state_code", "zip_code", "ward", "which_ssa", "latitude", "longitude")
 SPAN = "span"
 
 _PLACE = ("address", "city", "state_code", "zip_code", "latitude", "longitude")
 
 
-def activity_columns() -> dict[str, Column]:
-    """A record's ``has_<term>`` flags; all are null if it names no activity."""
-    return keyword_flags("business_activity", ACTIVITY_TERMS)
-
-
 def _location(columns: Sequence[str]) -> Column:
     fields = (service_area().alias(column) if column == "which_ssa" else column for column in columns)
     return F.when(is_located(), by_recency(*fields))
@@ -56,7 +52,7 @@ def summarize_sites(
     if location:
         facts["_location"] = _location(location)
     if activities:
-        facts |= activity_columns()
+        facts |= keyword_flags("business_activity", ACTIVITY_TERMS)
     aggregates = [F.min("issue_year").alias("first_year"), *(F.max(fact).alias(name) for name, fact in facts.items())]
     if spans is None:
         sites = records.groupBy(*SITE).agg(*aggregates)

@@ -50,7 +50,9 @@ class TractLocator:
     """Finds the tracts of points, as ``geoid_<vintage>``. Where tracts overlap, the least geoid wins."""
 
     def __init__(self, tract_shapes: DataFrame, vintages: Sequence[int] = VINTAGES):
-        shapes = tract_shapes.where(F.col("vintage").isin(*vintages))
+        # Geometry is far more work to parse than its bytes suggest, so it is spread over all cores first.
+        cores = tract_shapes.sparkSession.sparkContext.defaultParallelism
+        shapes = tract_shapes.where(F.col("vintage").isin(*vintages)).repartition(cores, "feature_id")
         self._vintages = vintages
         self._index = PolygonIndex(shapes.select("vintage", geoid(), parse_polygons("geometry_json").alias("rings")))
 

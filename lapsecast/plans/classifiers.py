@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 from lapsecast.models.grid import expand_grid
 from lapsecast.models.nearest import neighbor_vote
 from lapsecast.models.training import FIT_SCHEMA, Fit, complete_rows, fit_grid, score_grid
+from lapsecast.operators.metrics import area_under_roc, decision, metrics_at_threshold, score_steps
 from lapsecast.operators.neighbors import nearest_neighbors
 from lapsecast.operators.profiling import best_thresholds
-from lapsecast.operators.splits import Split, year_splits
+from lapsecast.operators.splits import TEST, TRAIN, Split, hold_out_random, year_splits
 from lapsecast.sources.outputs import output_folder, write_output
 from lapsecast.sources.schemas import LABEL, SAVED_FEATURE_COLUMNS
 from lapsecast.sources.tables import load_table, small_table
+from lapsecast.sources.workspace import materialize
 
 (NEXT_TEST_YEAR,) = year_splits([2013])
 COSTS = (0.01, 0.1, 1, 10, 100)
+QUICK_COMPARISON = {
+    "logistic": {},
+    "svm": {},
+    "knn": {"n_neighbors": 100, "weights": "distance"},
+    "tree": {"criterion": "entropy", "max_depth": 7, "max_features": "sqrt"},
+    "forest": {"criterion": "entropy"},
+    "bagging": {},
+    "adaboost": {"n_estimators": 10},
+}
 
 
 def _train_and_test(spark: SparkSession, data_dir: str, split: Split = NEXT_TEST_YEAR) -> tuple[DataFrame, DataFrame]:
@@ -89,6 +100,24 @@ def adaboost_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scores
 
 
+def validate_classifiers(
+    spark: SparkSession,
+    data_dir: str,
+    grid: Mapping = QUICK_COMPARISON,
+    threshold: float = 0.5,
+    top_percents: Sequence[int] = (5, 10, 20, 50, 100),
+) -> DataFrame:
+    """Compare classifiers on a random holdout by their decisions at a fixed threshold, and by their ROC-AUC."""
+    rows = complete_rows(load_table(spark, data_dir, "saved_features"), SAVED_FEATURE_COLUMNS, LABEL)
+    train, test = (hold_out_random(rows, ["row_id"]).where(F.col("set_role") == role) for role in (TRAIN, TEST))
+    fits = fit_grid(train, expand_grid(grid), SAVED_FEATURE_COLUMNS, LABEL, ["row_id"])
+    scores = materialize(score_grid(fits, test, ["row_id", LABEL]).withColumnRenamed(LABEL, "outcome"))
+    gives_margins = F.col("model_name").isin([fit.spec.name for fit in fits if fit.spec.family == "svm"])
+    by = ["model_name"]
+    decisions = metrics_at_threshold(scores, by, ["row_id"], decision(gives_margins, threshold), top_percents)
+    return decisions.join(area_under_roc(score_steps(scores, by), by).select(*by, "roc_auc"), by)
+
+
 def _as_neighbors(train: DataFrame) -> DataFrame:
     return train.withColumnsRenamed({"row_id": "neighbor_id", LABEL: "neighbor_label"})
 

@@ -10,8 +10,8 @@ from lapsecast.config import RunConfig
 from lapsecast.functions.text import squeeze_spaces
 from lapsecast.models.classifier import Classifier
 from lapsecast.models.grid import expand_grid
-from lapsecast.operators.generators import keyed_source
-from lapsecast.operators.neighborhood import with_area_nonrenewals
+from lapsecast.operators.neighborhood import AreaCount
+from lapsecast.operators.panel import PANEL_KEY
 from lapsecast.operators.records import SITE
 from lapsecast.operators.splits import as_of_splits
 from lapsecast.operators.transforms import fill_with_mean
@@ -25,15 +25,13 @@ def unify_place_names(records: DataFrame) -> DataFrame:
     return records.withColumns({column: F.upper(squeeze_spaces(column)) for column in ("city", "state_code")})
 
 
-def age_and_local_trend(panel: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Generator on the panel: the site's age, and last year's nonrenewals in its ZIP code."""
-    panel = panel.withColumn("site_age", F.col("panel_year") - F.col("first_year"))
-    return with_area_nonrenewals(panel, "zip_code", "zip_nonrenewals_last_year", by, lag_years=1)
+def site_age(panel: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Generator from the panel: the years since the site's first license."""
+    return panel.select(*by, *PANEL_KEY, (F.col("panel_year") - F.col("first_year")).alias("site_age"))
 
 
-@keyed_source
 def last_years_terms(panel: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Generator with a table of its own: the longest term among the site's licenses of the year before."""
+    """Generator from the records: the longest term among the site's licenses of the year before."""
     years = records.groupBy(*by, *SITE, (F.col("issue_year") + 1).alias("panel_year"))
     return years.agg(F.max(F.datediff("term_end", "term_start")).alias("longest_term_days"))
 
@@ -49,13 +47,13 @@ def custom_feature_generators(spark: SparkSession, data_dir: str, output_dir: st
         name="licenses-only",
         models=expand_grid({"tree": {"max_depth": [3]}, "svm": {"C": [0.1]}}),
         output_dir=output_dir,
-        generators=(),
+        area_counts=[AreaCount("zip_code", "zip_nonrenewals_last_year", lag_years=1)],
         split_column="issued",
         splits=as_of_splits(FIRST_FULL_YEAR, train_years=[2013, 2015]),
     )
     plugins = Plugins(
         cleaning=[unify_place_names],
-        generators=[age_and_local_trend, last_years_terms],
+        generators=[site_age, last_years_terms],
         transformations=[partial(fill_with_mean, columns=["longest_term_days"])],
         scoring={"svm": margin_between_0_and_1},
     )

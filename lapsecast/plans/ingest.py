@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.operators.records import SITE, each_record, license_records
+from lapsecast.operators.records import SITE, dated, each_record, license_records, undated
 from lapsecast.operators.tracts import describe_shapes
 from lapsecast.sources.geojson import read_tract_geojson
 from lapsecast.sources.license_csv import read_license_csv
@@ -16,7 +16,6 @@ from lapsecast.sources.outputs import (
     write_output,
     write_report,
 )
-from lapsecast.sources.schemas import LICENSES
 from lapsecast.sources.tables import load_table
 
 
@@ -36,11 +35,10 @@ def ingest_licenses(
     """
     output = output_folder(spark, output_dir)
     extract = read_license_csv(spark, csv_path, portal_header).distinct().persist()
-    records = _with_verdict(extract)
     try:
         with new_version(spark, f"{output}/licenses") as folder:
-            write_files(records.where(F.col("issued").isNotNull()), f"{folder}/typed")
-            write_files(records.where(F.col("issued").isNull()).select(*LICENSES), f"{folder}/quarantine")
+            write_files(dated(_with_verdict(extract)), f"{folder}/typed")
+            write_files(undated(extract), f"{folder}/quarantine")
     finally:
         extract.unpersist()
     typed, quarantine = read_ingested(spark, output)

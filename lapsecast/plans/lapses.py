@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from lapsecast.operators.counting import frequencies
 from lapsecast.operators.joins import lookup
-from lapsecast.operators.panel import labelled_years
+from lapsecast.operators.panel import nonrenewals, with_known_outcome
+from lapsecast.operators.profiling import histograms
 from lapsecast.operators.records import OBSERVED_UNTIL, SITE, dated, each_record, is_granted_renewal, load_records
 from lapsecast.plans.panel import observed_records, observed_sites
 from lapsecast.sources.outputs import output_folder, write_output
-from lapsecast.sources.schemas import LABEL
 from lapsecast.sources.tables import load_table
 from lapsecast.sources.workspace import materialize
 
@@ -55,6 +55,13 @@ def lapsed_license_records(
     return records.select("license_id", "license_number", "lapse_year", *SITE, "ward", "business_activity")
 
 
+def lapse_year_histogram(
+    spark: SparkSession, data_dir: str, last_year: int = OBSERVED_UNTIL.year, bins: int = 20
+) -> DataFrame:
+    """The distribution of the years in which licenses lapsed, in equal bins."""
+    return histograms(lapsed_licenses(load_records(spark, data_dir), last_year), ["lapse_year"], bins).drop("column_name")
+
+
 def lapses_by_ward(spark: SparkSession, data_dir: str, last_year: int = OBSERVED_UNTIL.year) -> DataFrame:
     """The table behind the ward map: lapsed records and licenses in every ward, with zeros where there are none."""
     records = load_records(spark, data_dir)
@@ -70,6 +77,6 @@ def lapses_by_ward(spark: SparkSession, data_dir: str, last_year: int = OBSERVED
 
 def nonrenewals_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank activities by the failed sites that named them; a site counts once under each of its activities."""
-    failed = labelled_years(observed_sites(spark, data_dir)).where(F.col(LABEL) == 1).select(*SITE)
+    failed = nonrenewals(with_known_outcome(observed_sites(spark, data_dir))).select(*SITE)
     activities = observed_records(spark, data_dir).select(*SITE, "business_activity").distinct()
     return frequencies(lookup(activities, failed, SITE, "inner"), "business_activity", "nonrenewals", "activity_rank")

@@ -1,24 +1,27 @@
 """Nonrenewals around each business, and the tables behind the maps."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.functions.geo import POINT
 from lapsecast.operators.neighborhood import (
     MILE_KM,
+    TRACT_COUNT,
+    ZIP_COUNT,
+    AreaCount,
     area_year_grid,
     earlier_nonrenewals_within,
     hotspots,
     outcome_counts,
     outcomes_within,
-    with_area_nonrenewals,
 )
-from lapsecast.operators.panel import PANEL_KEY, labelled_years
+from lapsecast.operators.panel import PANEL_KEY, expand_years, labelled_years, nonrenewals, with_known_outcome
 from lapsecast.operators.risk import on_all_tracts, rank_tracts
 from lapsecast.operators.tracts import TractLocator, land_tracts
 from lapsecast.plans.panel import observed_sites
 from lapsecast.session import in_parallel
-from lapsecast.sources.schemas import LABEL
 from lapsecast.sources.tables import load_table
 from lapsecast.sources.workspace import materialize
 
@@ -32,18 +35,23 @@ def sites_in_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(locator.place(sites).withColumnRenamed("geoid_2010", "geoid").drop(*POINT))
 
 
+def _panel_with(count: AreaCount, sites: DataFrame) -> DataFrame:
+    sites = with_known_outcome(sites)
+    return expand_years(count.attach(sites, nonrenewals(sites)))
+
+
 def nonrenewals_in_tract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each business-year the number of nonrenewals in its census tract that year, its own included."""
-    panel = with_area_nonrenewals(labelled_years(sites_in_tracts(spark, data_dir)), "geoid", "num_not_renewed_geo")
-    return panel.select(*PANEL_KEY, F.col("geoid").alias("geoid_2010"), "num_not_renewed_geo")
+    count = replace(TRACT_COUNT, area="geoid")
+    panel = _panel_with(count, sites_in_tracts(spark, data_dir))
+    return panel.select(*PANEL_KEY, F.col("geoid").alias("geoid_2010"), count.value())
 
 
 def nonrenewals_in_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each business-year the number of nonrenewals in its ZIP code that year, with and without its own."""
-    panel = labelled_years(observed_sites(spark, data_dir, ["zip_code"]))
-    panel = with_area_nonrenewals(panel, "zip_code", "num_not_renewed_zip")
-    others = F.when(F.col("zip_code").isNotNull(), F.col("num_not_renewed_zip") - F.col(LABEL)).otherwise(0)
-    return panel.select(*PANEL_KEY, "zip_code", "num_not_renewed_zip", others.alias("num_others_not_renewed"))
+    others = replace(ZIP_COUNT, exclude_self=True).value().alias("num_others_not_renewed")
+    panel = _panel_with(ZIP_COUNT, observed_sites(spark, data_dir, ["zip_code"]))
+    return panel.select(*PANEL_KEY, "zip_code", ZIP_COUNT.value(), others)
 
 
 def nonrenewals_within_radius(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
@@ -58,7 +66,7 @@ def prior_nonrenewals_nearby(spark: SparkSession, data_dir: str, radius_km: floa
 
 def nonrenewal_hotspots(spark: SparkSession, data_dir: str, link_km: float = 0.2) -> DataFrame:
     """Group each year's nonrenewals into chains of close neighbors, regardless of tract borders."""
-    return hotspots(labelled_years(observed_sites(spark, data_dir, POINT)), link_km)
+    return hotspots(nonrenewals(with_known_outcome(observed_sites(spark, data_dir, POINT))), link_km)
 
 
 def ward_year_nonrenewals(spark: SparkSession, data_dir: str) -> DataFrame:

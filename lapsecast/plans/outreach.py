@@ -15,7 +15,6 @@ from lapsecast.operators.metrics import flag_top, in_top, rank_by_score
 from lapsecast.operators.records import SITE, dated
 from lapsecast.operators.risk import on_all_tracts, rank_tracts, sum_by_tract
 from lapsecast.operators.sites import summarize_sites, with_names
-from lapsecast.operators.splits import TEST
 from lapsecast.operators.tracts import POINT_TRACT, land_tracts
 from lapsecast.plans.assembly import assemble_for_modelling
 from lapsecast.plans.runs import FeatureSets, build_feature_sets, cleaned_input
@@ -77,7 +76,7 @@ def predicted_failure_clusters(
     config, output = load_config(config), output_folder(spark, output_dir)
     records = _records(spark, data_dir, config, joined_path)
     fits, sets = _fit_final_model(records, config)
-    scores = materialize(score_grid(fits, sets.complete(1, TEST), SITE))
+    scores = materialize(score_grid(fits, sets.test_rows(1), SITE))
     sites = write_output(flag_top(scores, [], SITE, basis_points(percent)), f"{output}/site_results")
 
     site_tracts = summarize_sites(dated(records, config.observed_until), [POINT_TRACT])

@@ -12,11 +12,11 @@ from lapsecast.operators.panel import (
     backtest_cohorts,
     censored_years,
     failure_rates,
+    labelled_panel,
     labelled_years,
-    with_site_counts,
 )
 from lapsecast.operators.records import HOME_CITY, OBSERVED_UNTIL, SITE, dated, load_records
-from lapsecast.operators.sites import SPAN, activity_columns, lifespans, locations, summarize_sites
+from lapsecast.operators.sites import ACTIVITY_FLAGS, SPAN, lifespans, locations, summarize_sites
 from lapsecast.operators.splits import TEST, TRAIN, Span, Split
 from lapsecast.sources.outputs import output_folder, write_output, write_report
 from lapsecast.sources.schemas import LABEL
@@ -59,12 +59,12 @@ def site_locations(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def activity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each site by the keywords that occur in the activities of any of its licenses."""
-    return summarize_sites(observed_records(spark, data_dir), activities=True).select(*SITE, *activity_columns())
+    return summarize_sites(observed_records(spark, data_dir), activities=True).select(*SITE, *ACTIVITY_FLAGS)
 
 
 def business_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per site and year in business, labelled 1 in the year in which it failed to renew for good."""
-    return with_site_counts(labelled_years(observed_sites(spark, data_dir))).select(*PANEL_KEY, "num_sites", LABEL)
+    return labelled_panel(observed_sites(spark, data_dir))
 
 
 def censored_labels(
@@ -81,6 +81,11 @@ def censored_labels(
     return write_output(panel, f"{output_folder(spark, output_dir)}/censored_labels")
 
 
+def nonrenewals_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table behind the trend chart: businesses that did and did not renew, for every year of the panel."""
+    return failure_rates(labelled_years(observed_sites(spark, data_dir)))
+
+
 def baseline_failure_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = FINAL_SPLIT
 ) -> DataFrame:
@@ -93,8 +98,7 @@ def baseline_failure_rates(
 
 def site_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each business-year the renewals, moves, expansions and issue delays of the years before it."""
-    panel = labelled_years(observed_sites(spark, data_dir)).select(*PANEL_KEY)
-    return site_history(panel, load_records(spark, data_dir))
+    return site_history(labelled_years(observed_sites(spark, data_dir)), load_records(spark, data_dir))
 
 
 def renewal_backtest_cohorts(

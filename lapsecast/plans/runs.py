@@ -77,21 +77,21 @@ class Plugins:
 
 @dataclass(frozen=True)
 class FeatureSets:
-    """The stored train and test sets of a run, with the columns that identify a row and those that feed a model."""
+    """The complete rows of a run's sets, with the columns that identify a row and those that feed a model."""
 
     rows: DataFrame
     keys: Sequence[str]
     features: Sequence[str]
     target: str
 
-    def complete(self, split_index: int, role: str) -> DataFrame:
-        """The rows of one set that have all features and a label."""
-        return complete_rows(one_set(self.rows, split_index, role), self.features, self.target)
-
     def fit(self, split_index: int, specs: Sequence[ModelSpec]) -> list[Fit]:
         """Fit models on the train set of a split."""
         return fit_grid(one_set(self.rows, split_index, TRAIN), specs, self.features, self.target, self.keys)
 
+    def test_rows(self, split_index: int) -> DataFrame:
+        """The test set of a split."""
+        return one_set(self.rows, split_index, TEST)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -197,13 +197,18 @@ def build_feature_sets(table: DataFrame, config: RunConfig, plugins: Plugins = P
     for step in plugins.transformations:
         # A step usually reads its input twice, for its statistics and to apply them.
         rows = step(materialize(rows), by=SET_KEY)
-    stored = write_files(rows, scratch_folder(table.sparkSession, "feature-sets"), partition_by=SET_KEY)
-    return FeatureSets(stored, keys, [name for name in stored.columns if name not in not_features], config.target)
+    features = [name for name in rows.columns if name not in not_features]
+    complete = complete_rows(rows, features, config.target).select(*SET_KEY, *keys, config.target, *features)
+    stored = write_files(complete, scratch_folder(table.sparkSession, "feature-sets"), partition_by=SET_KEY)
+    return FeatureSets(stored, keys, features, config.target)
 
 
 def _split_feature_table(table: DataFrame, config: RunConfig) -> DataFrame:
-    target = F.col(config.target)
-    label = F.when(target.try_cast("double").isin(0, 1), target) if config.positive_label is None else target == config.positive_label
+    if config.positive_label is None:
+        number = F.col(config.target).try_cast("double")
+        label = F.when(number.isin(0, 1), number)
+    else:
+        label = F.col(config.target) == config.positive_label
     table = table.withColumn(config.target, label.cast("int"))
     if not config.keys:
         table = materialize(table.withColumn("row_number", F.monotonically_increasing_id()))
@@ -219,7 +224,7 @@ def _run_split(
     saves = [partial(fit.classifier.save, run.spark, run.model_path(fit.spec.name, split_index)) for fit in fitted]
     in_parallel(run.spark, saves)
 
-    test, keep = sets.complete(split_index, TEST), [*sets.keys, config.target]
+    test, keep = sets.test_rows(split_index), [*sets.keys, config.target]
     by_own_rule = [
         rule(fit.classifier, test).select(F.lit(fit.spec.name).alias("model_name"), *keep, "score")
         for fit in fitted

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.functions.numbers import basis_points, exceeds
+from lapsecast.functions.numbers import basis_points
 from lapsecast.functions.text import folder_name
 from lapsecast.operators.joins import lookup
 from lapsecast.operators.metrics import (
@@ -13,6 +13,7 @@ from lapsecast.operators.metrics import (
     SCORING_SET,
     approximate_curve,
     area_under_roc,
+    decision,
     in_top,
     metrics_at_threshold,
     metrics_in_top,
@@ -70,8 +71,7 @@ def threshold_metrics(
     spark: SparkSession, data_dir: str, threshold: float = 0.5, top_percents: Sequence[int] = (5, 10, 20, 50, 100)
 ) -> DataFrame:
     """Judge every scoring set by a fixed decision rule: a probability from ``threshold`` up, or a positive margin."""
-    gives_margins = F.col("model_name").startswith(MARGIN_MODEL_PREFIX)
-    predicted = F.when(gives_margins, exceeds("score", 0)).otherwise(exceeds("score", threshold, inclusive=True))
+    predicted = decision(F.col("model_name").startswith(MARGIN_MODEL_PREFIX), threshold)
     return metrics_at_threshold(_scores(spark, data_dir), SCORING_SET, SITE, predicted, top_percents)
 
 

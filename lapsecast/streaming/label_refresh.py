@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.operators.panel import PANEL_KEY, labelled_years, with_site_counts
+from lapsecast.operators.panel import PANEL_KEY, labelled_panel
 from lapsecast.operators.records import SITE, dated
 from lapsecast.operators.sites import merge_summaries, summarize_sites
 from lapsecast.sources.keyed_table import KeyedTable
@@ -33,7 +33,7 @@ class StoredPanel:
         sites = summarize_sites(dated(records))
         if stored_sites := current_version(self._spark, self._sites_path):
             sites = merge_summaries(sites.unionByName(read_files(self._spark, stored_sites)))
-        rows = with_site_counts(labelled_years(write_output(sites, self._sites_path))).select(*PANEL_KEY, *_VALUES)
+        rows = labelled_panel(write_output(sites, self._sites_path))
 
         added_in = F.lit(load)
         if self._panel.last_batch() is not None:

@@ -4,8 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lapsecast.functions.dates import parse_date
-from lapsecast.operators.records import SITE, by_recency, dated, with_dates
+from lapsecast.operators.records import SITE, by_recency, dated, undated, with_dates
 from lapsecast.operators.sites import lifespan_aggregates
 from lapsecast.sources.keyed_table import KeyedTable
 from lapsecast.streaming.files import Inbox, appending, upserting
@@ -25,8 +24,8 @@ def track_lifespans(spark: SparkSession, inbox: Inbox, output_dir: str) -> list[
     records = dated(with_dates(licenses)).select("license_id", *SITE, "issued", "term_end", "license_status")
     status = F.max(by_recency("license_status"))["license_status"].alias("latest_status")
     sites = records.dropDuplicates(["license_id"]).groupBy(*SITE).agg(*lifespan_aggregates(), status)
-    undated = licenses.where(parse_date("date_issued").isNull()).dropDuplicates(["license_id"])
-    return [
-        inbox.start(spark, upserting(sites, lifespan_table(spark, output_dir)), f"{output_dir}/progress/site_lifespans"),
-        inbox.start(spark, appending(undated, f"{output_dir}/quarantine"), f"{output_dir}/progress/quarantine"),
-    ]
+    writers = {
+        "site_lifespans": upserting(sites, lifespan_table(spark, output_dir)),
+        "quarantine": appending(undated(licenses).dropDuplicates(["license_id"]), f"{output_dir}/quarantine"),
+    }
+    return [inbox.start(spark, writer, f"{output_dir}/progress/{name}") for name, writer in writers.items()]
