@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsecast.plans import assembly, audit, census, history, ingest, outreach, runs
 from lapsecast.session import build_session
 from lapsecast.sources.outputs import write_output
+from lapsecast.sources.workspace import temporary_tables
 
 
 def _run(spark: SparkSession, config: str) -> DataFrame:
@@ -66,5 +67,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("lapsecast").setLevel(logging.INFO)
     function, spark = arguments.pop("function"), build_session(arguments.pop("master"))
-    if (result := function(spark, **arguments)) is not None:
-        result.show()
+    with temporary_tables(spark):
+        function(spark, **arguments).show()

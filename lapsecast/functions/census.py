@@ -25,7 +25,8 @@ def census_total(variables: Iterable[str]) -> Column:
 
 def geoid_from_index(geo_index: ColumnOrName) -> Column:
     """Join the codes in ``... state:03> county:001> tract:010100``; null if one of them is lacking."""
-    return F.concat(*(F.nullif(F.regexp_extract(geo_index, f"{level}:([0-9]+)", 1), F.lit("")) for level in GEOID_LEVELS))
+    codes = (F.regexp_extract(geo_index, f"{level}:([0-9]+)", 1) for level in GEOID_LEVELS)
+    return F.concat(*(F.nullif(code, F.lit("")) for code in codes))
 
 
 def variable_range(pattern: str, first: int, last: int) -> list[str]:

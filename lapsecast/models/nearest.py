@@ -18,16 +18,16 @@ from lapsecast.sources.workspace import materialize
 def neighbor_vote(neighbors: Column, weights: str = "uniform") -> Column:
     """The share of label 1 among neighbors. ``distance`` weighs them by nearness; exact matches then decide alone."""
 
-    def total(term: Callable[[Column], Column]) -> Column:
-        return F.aggregate(neighbors, F.lit(0.0), lambda so_far, neighbor: so_far + term(neighbor))
+    def share_among(voters: Column) -> Column:
+        return F.try_divide(F.array_size(F.array_remove(voters.neighbor_label, 0)), F.array_size(voters))
 
-    def nearness(neighbor: Column) -> Column:
-        as_match = F.when(neighbors[0].distance == 0, (neighbor.distance == 0).cast("double"))
-        return as_match.otherwise(F.try_divide(F.lit(1), neighbor.distance))
+    def over_distance(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(neighbors, F.lit(0.0), lambda total, one: total + F.try_divide(term(one), one.distance))
 
     if weights == "uniform":
-        return total(lambda neighbor: neighbor.neighbor_label) / F.array_size(neighbors)
-    return total(lambda neighbor: nearness(neighbor) * neighbor.neighbor_label) / total(nearness)
+        return share_among(neighbors)
+    by_nearness = F.try_divide(over_distance(lambda one: one.neighbor_label), over_distance(lambda one: F.lit(1)))
+    return F.coalesce(share_among(F.filter(neighbors, lambda one: one.distance == 0)), by_nearness)
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,12 @@ log = logging.getLogger(__name__)
 FIT_SCHEMA = "model_name string, train_rows bigint, train_positives bigint, status string, reason string"
 
 _TREE_FAMILIES = ("tree", "forest", "bagging")
-_FIT_ALONE = {"logistic": fit_logistic, "svm": fit_hinge_svm, "boosting": fit_gradient_boosting, "adaboost": fit_adaboost}
+_FIT_ALONE = {
+    "logistic": fit_logistic,
+    "svm": fit_hinge_svm,
+    "boosting": fit_gradient_boosting,
+    "adaboost": fit_adaboost,
+}
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsecast.operators.joins import stack, with_summary
+from lapsecast.session import shuffle_partitions
 from lapsecast.sources.workspace import materialize
 
 _CHUNKS = ("_left_chunk", "_right_chunk")
@@ -34,8 +35,8 @@ def cogroup_in_chunks(
     tagged = [side.select(*keys, F.lit(chunk).alias("_side")) for side, chunk, _ in sides]
     counts = (F.ceil(F.count_if(F.col("_side") == chunk) / rows).alias(chunk) for _, chunk, rows in sides)
     oversized = materialize(stack(tagged).groupBy(*keys).agg(*counts).where(F.greatest(*_CHUNKS) > 1))
-    # These calls cost far more than their bytes suggest, so their partitions must not be coalesced.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    # These calls cost far more than their bytes suggest, so they get many partitions, never coalesced.
+    tasks = max(shuffle_partitions(spark), 3 * spark.sparkContext.defaultParallelism)
 
     def grouped(side: DataFrame, own: str, other: str):
         return (

@@ -36,7 +36,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node and all of its lower neighbors to the least of them."""
     tied = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup(links, _least_roots(links), ["node"]).select(tied.alias("node"), F.col("least").alias("root")).distinct()
+    return lookup(links, _least_roots(links), ["node"]).select(tied, "least").toDF("node", "root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -7,8 +7,8 @@ from lapsecast.functions.dates import days_waited
 from lapsecast.functions.geo import POINT
 from lapsecast.functions.text import code_text, join_name_parts
 from lapsecast.operators.demographics import MEASURES, PERIOD_VINTAGES, period_of
-from lapsecast.operators.joins import attach, first_per_key, lookup
-from lapsecast.operators.records import SITE, dated, each_record, is_granted_renewal, service_area, with_dates
+from lapsecast.operators.joins import first_per_key, lookup, require_unique, salted_lookup
+from lapsecast.operators.records import RECORD, SITE, dated, each_record, is_granted_renewal, service_area, with_dates
 from lapsecast.operators.tracts import POINT_TRACT
 from lapsecast.operators.transforms import fill_with_mean, fill_with_values
 from lapsecast.sources.workspace import materialize
@@ -29,7 +29,7 @@ def owner_counts(owners: DataFrame) -> DataFrame:
     names = pairs.groupBy("full_name").agg(
         F.sum("owner_rows").alias("num_businesses"), F.count("*").alias("num_accounts")
     )
-    return lookup(pairs, names, ["full_name"], "inner")
+    return salted_lookup(pairs, names, ["full_name"], ["account_number"], "inner")
 
 
 def record_attributes(records: DataFrame, owners: DataFrame) -> DataFrame:
@@ -46,14 +46,15 @@ def record_attributes(records: DataFrame, owners: DataFrame) -> DataFrame:
         days_waited("approved", "issued").alias("days_to_issue"),
         service_area().alias("which_ssa"),
     )
-    rows = lookup(rows.withColumn("in_ssa", (F.col("which_ssa") > 0).cast("int")), renewals, license_site)
-    return lookup(rows.fillna({"num_renewals": 0}), accounts, ["account_number"], "inner").drop("license_number")
+    rows = rows.withColumn("in_ssa", (F.col("which_ssa") > 0).cast("int"))
+    rows = salted_lookup(rows, renewals, license_site, RECORD, like=records).fillna({"num_renewals": 0})
+    return salted_lookup(rows, accounts, ["account_number"], RECORD, "inner", like=records).drop("license_number")
 
 
 def record_tracts(records: DataFrame, points: DataFrame) -> DataFrame:
     """The records whose point lies in a tract of both vintages, given a ``point_tracts`` table."""
     rows = each_record(records, "license_number", *SITE, "issued", *POINT)
-    return lookup(rows, points.dropna(subset=["geoid_2000", "geoid_2010"]), POINT, "inner").drop(*POINT)
+    return salted_lookup(rows, points.dropna(), POINT, RECORD, "inner", like=records).drop(*POINT)
 
 
 def government_data(license_tracts: DataFrame, demographics: DataFrame, macro: DataFrame) -> DataFrame:
@@ -68,8 +69,8 @@ def government_data(license_tracts: DataFrame, demographics: DataFrame, macro: D
         .withColumn("year_range", period_of(F.col("issue_year")))
         .withColumn("geoid", F.coalesce(*geoids))
     )
+    rows = salted_lookup(rows, demographics, ["geoid", "year_range"], RECORD, "inner")
     rows = lookup(rows, macro.withColumnRenamed("calendar_year", "issue_year"), ["issue_year"], "inner")
-    rows = lookup(rows, demographics, ["geoid", "year_range"], "inner")
     combination = ["license_number", *SITE, "issue_year", "geoid_2010", *GOVERNMENT_MEASURES]
     first = rows.groupBy(*combination).agg(F.min("license_id").alias("first_license_id"))
     return first.select("first_license_id", *combination)
@@ -83,9 +84,12 @@ def join_sources(licenses: DataFrame, points: DataFrame, government: DataFrame,
     keys = [*SITE, "issue_year"]
     government = first_per_key(government, keys, "first_license_id", ["geoid_2010", *GOVERNMENT_MEASURES])
     attributes = first_per_key(attributes, keys, "license_id", SITE_YEAR_ATTRIBUTES)
+    site_years = require_unique(government, keys, "the government data").join(
+        require_unique(attributes, keys, "the attribute table"), keys, "full"
+    )
     own_tracts = points.select(*POINT, F.col("geoid_2010").alias(POINT_TRACT))
-    rows = lookup(dated(with_dates(licenses.distinct())), own_tracts, POINT)
-    return attach(attach(rows, government, keys, "the government data"), attributes, keys, "the attribute table")
+    rows = dated(with_dates(salted_lookup(licenses.distinct(), own_tracts, POINT, RECORD, like=licenses)))
+    return salted_lookup(rows, site_years, keys, RECORD, like=with_dates(licenses))
 
 
 def clean_joined(joined: DataFrame) -> DataFrame:

@@ -7,15 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.functions.arrays import values_where
+from lapsecast.functions import ColumnOrName
+from lapsecast.functions.arrays import computed_once, values_where
 from lapsecast.functions.geo import POINT
 from lapsecast.operators.dummies import dummy_names, forget_unseen, learn_vocabulary
 from lapsecast.operators.generators import FeatureGenerator, attach_generated
-from lapsecast.operators.joins import first_per_key, with_summary
+from lapsecast.operators.joins import first_per_key, lookup, with_summary
 from lapsecast.operators.neighborhood import TRACT_COUNT, AreaCount
 from lapsecast.operators.panel import (
     HORIZON_YEARS,
     PANEL_KEY,
+    by_year,
     expand_years,
     in_business,
     in_year,
@@ -23,7 +25,6 @@ from lapsecast.operators.panel import (
     num_sites,
     with_known_outcome,
     with_site_counts,
-    with_yearly,
 )
 from lapsecast.operators.records import OBSERVED_UNTIL, SITE, dated
 from lapsecast.operators.sites import ACTIVITY_FLAGS, SPAN, summarize_sites
@@ -53,7 +54,7 @@ class FeatureBuilder:
         """One labelled row per business-year, from all observed records."""
         records = dated(records, self.observed_until)
         sites = with_known_outcome(self._sites(records))
-        rows = expand_years(self._with_yearly_values(sites, nonrenewals(sites), records))
+        rows = _rows_of(self._with_yearly_values(sites, nonrenewals(sites), records))
         return self._finish(rows, [*PANEL_KEY, LABEL], expand_years(sites), records)
 
     def split_sets(self, records: DataFrame, splits: Sequence[Split]) -> DataFrame:
@@ -76,7 +77,7 @@ class FeatureBuilder:
         members = with_summary(members, test_years, [SPAN]).select("*", sets_of_span)
         members = members.where(is_train | (F.col("final_year") == F.col("test_year")))
         members = forget_unseen(members, materialize(vocabulary), DUMMY_COLUMNS, ["split_index"])
-        rows = expand_years(members, start=F.when(is_train, F.col("first_year")).otherwise(F.col("test_year")))
+        rows = _rows_of(members, start=F.when(is_train, F.col("first_year")).otherwise(F.col("test_year")))
         span_records = records.withColumn(SPAN, F.explode(spans_containing("issued", spans)))
         return self._finish(rows, [*SET_KEY, *PANEL_KEY, LABEL], expand_years(sites), span_records, by=[SPAN])
 
@@ -95,7 +96,7 @@ class FeatureBuilder:
         current = self._with_yearly_values(
             sites.where(F.col("final_year") == year), nonrenewals(sites).where(is_known), last_years_records
         )
-        rows = expand_years(forget_unseen(current, vocabulary, DUMMY_COLUMNS), start="final_year")
+        rows = _rows_of(forget_unseen(current, vocabulary, DUMMY_COLUMNS), start="final_year")
         panel = expand_years(sites).withColumn(LABEL, F.when(is_known, F.col(LABEL)).otherwise(0))
         return self._finish(rows, PANEL_KEY, panel, dated(records, scored_on.end))
 
@@ -115,7 +116,7 @@ class FeatureBuilder:
             return sites
         looking_back = records.withColumn("panel_year", F.col("issue_year") + 1)
         yearly = first_per_key(looking_back, PANEL_KEY, "license_id", self.attributes)
-        return with_yearly(sites, yearly, SITE, "attributes", F.struct(*self.attributes))
+        return lookup(sites, by_year(yearly, SITE, "attributes", F.struct(*self.attributes)), SITE)
 
     def _finish(
         self, rows: DataFrame, keys: Sequence[str], panel: DataFrame, records: DataFrame, by: Sequence[str] = ()
@@ -125,14 +126,21 @@ class FeatureBuilder:
         for generator in self.generators:
             name = getattr(generator, "__name__", "a feature generator")
             rows = attach_generated(rows, generator(panel, records, by), by, name)
-        # A site's first year looks back at nothing, so records from before a set's range stay unseen.
-        last_year = F.when(F.col("panel_year") > F.col("first_year"), in_year("attributes"))
+        if self.attributes:
+            # A site's first year looks back at nothing, so records from before a set's range stay unseen.
+            looks_back = F.col("panel_year") > F.col("first_year")
+            rows = rows.withColumn("attributes", F.when(looks_back, in_year("attributes")))
         return rows.select(
             *keys,
             num_sites(),
             *(count.value() for count in self.area_counts),
             *ACTIVITY_FLAGS,
-            dummy_names(DUMMY_COLUMNS).alias("dummies"),
-            *(last_year[name].alias(name) for name in self.attributes),
+            "dummies",
+            *(F.col("attributes")[name].alias(name) for name in self.attributes),
             *rows.columns[width:],
         )
+
+
+def _rows_of(sites: DataFrame, start: ColumnOrName = "first_year") -> DataFrame:
+    """Name each site's dummies once, and then repeat the site for its years."""
+    return expand_years(sites.withColumn("dummies", computed_once(dummy_names(DUMMY_COLUMNS))), start)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import whole_quotient
 from lapsecast.operators.cogroups import cogroup_in_chunks
+from lapsecast.session import shuffle_partitions
 
 NAMES_PER_TASK = 1_000
 ENTRIES_PER_TASK = 2_000
@@ -60,7 +61,8 @@ def best_edit_matches(names: DataFrame, entries: DataFrame, characters_per_edit:
     )
     piece_lengths = pieces.agg(F.collect_set(F.length("_piece"))).scalar()
     substrings = (
-        names.withColumns({"_name_length": name_length, "_lengths": piece_lengths})
+        names.repartition(shuffle_partitions(names.sparkSession), "name")
+        .withColumns({"_name_length": name_length, "_lengths": piece_lengths})
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_name_length") - 1)))
         .withColumn("_length", F.explode("_lengths"))
         .where(F.col("_offset") + F.col("_length") <= F.col("_name_length"))
@@ -71,9 +73,10 @@ def best_edit_matches(names: DataFrame, entries: DataFrame, characters_per_edit:
     shift, growth = F.col("_offset") - F.col("_start"), F.col("_name_length") - F.col("_entry_length")
     # Some unchanged piece has at most as many edits before it as its number, and the rest after it.
     is_in_place = (F.abs(shift) <= number) & (F.abs(growth - shift) <= allowed - number)
+    edits_or_minus_one = F.call_function("levenshtein", F.col("name"), F.col("entry"), allowed)
     close = (
         substrings.join(pieces, "_piece")
-        .withColumn("_edits", F.when(is_in_place, F.call_function("levenshtein", F.col("name"), F.col("entry"), allowed)))
+        .withColumn("_edits", F.when(is_in_place, edits_or_minus_one))
         .where(F.col("_edits") >= 0)
     )
     return _most_similar(close.withColumn("similarity", 1 - F.col("_edits") / longer), names.columns)

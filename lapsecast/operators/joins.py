@@ -4,10 +4,16 @@ import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.sources.workspace import measured
+from lapsecast.session import shuffle_partitions
+from lapsecast.sources.workspace import fits_broadcast, measured
+
+# A key is salted if it holds more than this share of the rows, so at most 32 keys are.
+HOT_SHARE = 1 / 32
+MIN_SALTS = 64
 
 
 def lookup(
@@ -27,6 +33,32 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), [*equal, redundant], how).drop(*theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`lookup` on keys of which one may hold a large share of all rows, such as a chain's account.
+
+    Unless the table is small enough to broadcast, a sketch of bounded size finds the frequent keys.
+    Their rows are dealt over all tasks by a hash of ``spread_by``, and only their table rows are copied.
+    The sketch reads ``like``, a table with the same mix of keys, if that is cheaper than ``rows``.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, keys, how)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    frequent = (rows if like is None else like).select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE)
+    # Which rare keys slip into a sketch depends on the order of rows, so both sides get one fixed list.
+    is_hot = F.array_contains(F.lit(np.array(frequent.first()[0], np.int64)), key_hash)
+    salts = F.when(is_hot, max(MIN_SALTS, shuffle_partitions(rows.sparkSession))).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def require_unique(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The same table, but the job that reads it fails if a key occurs twice."""
     values = (F.first(column).alias(column) for column in table.columns if column not in keys)

@@ -37,7 +37,8 @@ class KdTree:
         points = points[:, self.axes]
         owners, nodes, found = np.arange(len(points)), np.zeros(len(points), np.int64), []
         while True:
-            near = squared_gap(points[owners], points[owners], self.low[nodes], self.high[nodes]) <= squared_reach[owners]
+            spots = points[owners]
+            near = squared_gap(spots, spots, self.low[nodes], self.high[nodes]) <= squared_reach[owners]
             inner = self.left[nodes] >= 0
             found.append((owners[near & ~inner], nodes[near & ~inner]))
             children = self.left[nodes[near & inner]]

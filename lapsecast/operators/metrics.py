@@ -41,7 +41,7 @@ def in_top(k_bp: int, rank: str = "rank") -> Column:
 
 def flag_top(scores: DataFrame, by: Sequence[str], ties: Sequence[str], k_bp: int) -> DataFrame:
     """Rank the scores and add ``is_flagged`` for exactly the top share, even if that cuts through a tie."""
-    return rank_by_score(scores, by, ties).withColumn("is_flagged", in_top(k_bp)).drop("rank", "group_rows")
+    return rank_by_score(scores, by, ties).withColumn("is_flagged", in_top(k_bp)).drop("group_rows")
 
 
 def confusion_counts(predicted: Column, among: Column | None = None) -> list[Column]:

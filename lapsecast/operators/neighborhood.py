@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.geo import POINT
-from lapsecast.operators.panel import PANEL_KEY, in_year, with_yearly
+from lapsecast.operators.joins import salted_lookup
+from lapsecast.operators.panel import PANEL_KEY, by_year, in_year
 from lapsecast.operators.proximity import chain_clusters, sum_within_radius
 from lapsecast.operators.records import SITE
 from lapsecast.operators.tracts import POINT_TRACT
@@ -40,9 +41,9 @@ class AreaCount:
 
     def attach(self, sites: DataFrame, failures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Give each site its area's yearly counts of ``failures``, ahead of its expansion into years."""
-        year = (F.col("panel_year") + self.lag_years).alias("panel_year")
-        counts = failures.groupBy(self.area, *by, year).count()
-        return with_yearly(sites, counts, [self.area, *by], self.output, "count")
+        keys, year = [self.area, *by], (F.col("panel_year") + self.lag_years).alias("panel_year")
+        counts = by_year(failures.groupBy(*keys, year).count(), keys, self.output, "count")
+        return salted_lookup(sites, counts, keys, SITE, like=failures)
 
     def value(self) -> Column:
         """The count for a panel row of sites that went through :meth:`attach`."""
@@ -88,16 +89,13 @@ def area_year_grid(panel: DataFrame, area: str) -> DataFrame:
     An area's counts are gathered in one map, whose size is bounded by the number of calendar years.
     """
     counts = panel.groupBy(area, "panel_year").agg(F.struct(*outcome_counts()).alias("counts"))
-    by_year = F.map_from_entries(F.collect_list(F.struct("panel_year", "counts")))
     all_years = counts.agg(F.collect_set("panel_year")).scalar()
 
     def count(name: str, years_ago: int = 0) -> Column:
         return F.coalesce(F.try_element_at("by_year", F.col("panel_year") - years_ago)[name], F.lit(0))
 
     return (
-        counts.dropna(subset=area)
-        .groupBy(area)
-        .agg(by_year.alias("by_year"))
+        by_year(counts.dropna(subset=area), [area], "by_year", "counts")
         .withColumn("panel_year", F.explode(all_years))
         .select(
             area,

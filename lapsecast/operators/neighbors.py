@@ -6,6 +6,7 @@ come that close. A task holds one block and one chunk of queries, and returns at
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import stable_uniform
 from lapsecast.operators.cogroups import as_lists, as_matrix, cogroup_in_chunks
-from lapsecast.operators.kdtree import KdTree, build_tree, split_into_leaves, squared_distances, squared_gap
+from lapsecast.operators.kdtree import KdTree, Leaves, build_tree, split_into_leaves, squared_distances, squared_gap
 from lapsecast.operators.ranking import top_rows
 from lapsecast.sources.tables import small_table
 from lapsecast.sources.workspace import materialize
@@ -48,24 +49,23 @@ def nearest_neighbors(
     keys = [column for column in queries.columns if column != "point"]
     result_schema = f"{_ddl(queries.select(*keys))}, {_NEIGHBORS}"
     # Of any number of train rows at one point, only the k with the least ids can be a neighbor.
-    train = train.select("point", "neighbor_id", "neighbor_label")
-    train = materialize(top_rows(train, ["point"], ["neighbor_id"], k, "_copy").drop("_copy"))
+    train = train.select(F.xxhash64("point").alias("_hash"), "point", "neighbor_id", "neighbor_label")
+    train = materialize(top_rows(train, ["_hash", "point"], ["neighbor_id"], k, "_copy").drop("_hash", "_copy"))
     size, width = train.agg(F.count("*"), F.max(F.array_size("point"))).first()
     if not size:
         return small_table(queries.sparkSession, [], result_schema)
 
     chunk_rows = (QUERIES_PER_TASK, 2 * block_rows)
-    search = partial(_search_block, width=width, k=k, thoroughness=thoroughness)
     visits, block = queries.withColumn("_limit", F.lit(math.inf)), ["_block"] if size > block_rows else []
     if block:
         train, tree = _cut_into_blocks(train, size, width, block_rows)
         at_home = materialize(_with_block(visits, tree, width))
-        find_limits = partial(_limits_in_block, columns=queries.columns, search=search, k=k)
+        find_limits = partial(_limits_in_block, columns=queries.columns, width=width, k=k)
         limits = cogroup_in_chunks(at_home, train, block, find_limits, f"{_ddl(queries)}, _limit double", chunk_rows)
         limits = limits.groupBy(*queries.columns).agg(F.min("_limit").alias("_limit"))
         visits = materialize(_with_blocks_in_reach(limits, tree, width, thoroughness))
 
-    find_neighbors = partial(_neighbors_in_block, keys=keys, search=search)
+    find_neighbors = partial(_neighbors_in_block, keys=keys, width=width, k=k, thoroughness=thoroughness)
     found = cogroup_in_chunks(visits, train, block, find_neighbors, result_schema, chunk_rows)
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("neighbors"))), 1, k)
     return found.groupBy(*keys).agg(nearest.alias("neighbors"))
@@ -125,21 +125,38 @@ def _shortened(limit: np.ndarray, floor: np.ndarray, thoroughness: float) -> np.
     return (thoroughness * limit + (1 - thoroughness) * floor) * (1 + _ROUNDING)
 
 
-def _limits_in_block(queries: pa.Table, train: pa.Table, columns: list[str], search, k: int) -> pa.Table:
-    """Add the squared distance of each query's k-th neighbor in this block, or infinity if it has fewer."""
-    owners, _, squared = search(queries, train)
-    limits = np.zeros(len(queries))
-    np.maximum.at(limits, owners, squared)
-    limits[np.bincount(owners, minlength=len(queries)) < k] = math.inf
+def _limits_in_block(queries: pa.Table, train: pa.Table, columns: list[str], width: int, k: int) -> pa.Table:
+    """Add a squared distance within which each query has k neighbors in this block, or infinity if it has fewer."""
+    limits = np.full(len(queries), math.inf)
+    if len(queries) and len(train) >= k:
+        here, there = as_matrix(queries["point"], width), as_matrix(train["point"], width)
+        for members, _, _, limit in _first_looks(here, there, split_into_leaves(there, _TRAIN_ROWS_PER_BOX), k, limits):
+            limits[members] = limit
     return queries.select(columns).append_column("_limit", pa.array(limits))
 
 
-def _neighbors_in_block(queries: pa.Table, train: pa.Table, keys: list[str], search) -> pa.Table:
-    owners, rows, squared = search(queries, train)
+def _neighbors_in_block(
+    queries: pa.Table, train: pa.Table, keys: list[str], width: int, k: int, thoroughness: float
+) -> pa.Table:
+    owners, rows, squared = _search_block(queries, train, width, k, thoroughness)
     chosen = train.select(["neighbor_id", "neighbor_label"]).take(rows)
     fields = [pa.array(np.sqrt(squared)), *(column.combine_chunks() for column in chosen.columns)]
     neighbors = as_lists(owners, pa.StructArray.from_arrays(fields, ["distance", *chosen.column_names]), len(queries))
-    return queries.select(keys).append_column("neighbors", neighbors).take(np.unique(owners))
+    return queries.select(keys).append_column("neighbors", neighbors).take(np.flatnonzero(np.bincount(owners)))
+
+
+def _first_looks(
+    here: np.ndarray, there: np.ndarray, boxes: Leaves, k: int, limits: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per box of queries: its members, their gaps to all train boxes, the closest boxes, and the limits those set."""
+    for members in split_into_leaves(here, _QUERIES_PER_BOX):
+        spots = here[members][:, None, boxes.axes]
+        gaps = squared_gap(spots, spots, boxes.low, boxes.high)
+        by_gap = np.argsort(gaps.min(axis=0))
+        closest = by_gap[: np.searchsorted(np.cumsum(boxes.sizes[by_gap]), 2 * k + 4 * _TRAIN_ROWS_PER_BOX) + 1]
+        closest = np.union1d(closest, gaps.argmin(axis=1))
+        limit, _ = _within_kth(here[members], there[boxes.members_of(closest)], k, limits[members])
+        yield members, gaps, closest, limit
 
 
 def _search_block(
@@ -150,17 +167,9 @@ def _search_block(
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     here, there = as_matrix(queries["point"], width), as_matrix(train["point"], width)
     limits, ids, k = queries["_limit"].to_numpy(), train["neighbor_id"].to_numpy(), min(k, len(train))
-    boxes = split_into_leaves(there, _TRAIN_ROWS_PER_BOX)
-    found = []
-    for members in split_into_leaves(here, _QUERIES_PER_BOX):
+    boxes, found = split_into_leaves(there, _TRAIN_ROWS_PER_BOX), []
+    for members, gaps, closest, limit in _first_looks(here, there, boxes, k, limits):
         points = here[members]
-        spots = points[:, None, boxes.axes]
-        gaps = squared_gap(spots, spots, boxes.low, boxes.high)
-        # The closest few boxes give a first limit, which rules out most of the others.
-        by_gap = np.argsort(gaps.min(axis=0))
-        closest = by_gap[: np.searchsorted(np.cumsum(boxes.sizes[by_gap]), 2 * k + 4 * _TRAIN_ROWS_PER_BOX) + 1]
-        closest = np.union1d(closest, gaps.argmin(axis=1))
-        limit, _ = _within_kth(points, there[boxes.members_of(closest)], k, limits[members])
         visited = (gaps <= _shortened(limit, gaps.min(axis=1), thoroughness)[:, None]).any(axis=0)
         visited[closest] = True
         candidates = boxes.members_of(visited)

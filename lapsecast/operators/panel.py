@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions import ColumnOrName
-from lapsecast.operators.joins import lookup, require_unique, with_group_stats
+from lapsecast.operators.joins import require_unique, salted_lookup, with_group_stats
 from lapsecast.operators.records import SITE, dated, each_record, is_granted_renewal
 from lapsecast.sources.schemas import LABEL
 
@@ -64,17 +64,18 @@ def nonrenewals(sites: DataFrame) -> DataFrame:
     return sites.where(F.col("final_year") == _closing_year()).withColumn("panel_year", F.col("final_year"))
 
 
-def with_yearly(sites: DataFrame, yearly: DataFrame, keys: Sequence[str], name: str, value: ColumnOrName) -> DataFrame:
-    """Add ``name``, a map from year to ``value``, from a table with one row per ``keys`` and ``panel_year``.
+def by_year(yearly: DataFrame, keys: Sequence[str], name: str, value: ColumnOrName) -> DataFrame:
+    """Fold a table with one row per ``keys`` and ``panel_year`` into ``name``, a map from year to ``value``.
 
     A second row for a key and year fails the job. A map is bounded by the number of calendar years.
     """
-    by_year = F.map_from_entries(F.collect_list(F.struct("panel_year", value))).alias(name)
-    return lookup(sites, require_unique(yearly, [*keys, "panel_year"], name).groupBy(*keys).agg(by_year), keys)
+    entries = F.collect_list(F.struct("panel_year", value))
+    checked = require_unique(yearly, [*keys, "panel_year"], name)
+    return checked.groupBy(*keys).agg(F.map_from_entries(entries).alias(name))
 
 
 def in_year(name: str) -> Column:
-    """A panel row's own value from a map made by :func:`with_yearly`; null if its year has none."""
+    """A panel row's own value from a map made by :func:`by_year`; null if its year has none."""
     return F.try_element_at(name, "panel_year")
 
 
@@ -82,7 +83,7 @@ def with_site_counts(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give the sites what :func:`num_sites` needs. Most accounts have a single site and need no entry."""
     keys = ["account_number", *by]
     counts = expand_years(sites).groupBy(*keys, "panel_year").count()
-    return with_yearly(sites, counts.where(F.col("count") > 1), keys, "num_sites", "count")
+    return salted_lookup(sites, by_year(counts.where(F.col("count") > 1), keys, "num_sites", "count"), keys, SITE)
 
 
 def num_sites() -> Column:

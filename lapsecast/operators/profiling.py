@@ -133,7 +133,8 @@ def best_thresholds(rows: DataFrame, columns: Sequence[str], label: str, toleran
         "right_rate": right_rate,
     }
     ordered = with_running_totals(counts, ["column_name"], ["threshold"], ["rows", "ones"])
-    candidates = materialize(ordered.where(right_rows > 0).withColumns(figures).select("column_name", "threshold", *figures))
+    splits = ordered.where(right_rows > 0).withColumns(figures)
+    candidates = materialize(splits.select("column_name", "threshold", *figures))
     candidates = with_group_stats(candidates, ["column_name"], least=F.min("impurity"))
     near_best = candidates.where(F.col("impurity") <= F.col("least") + tolerance)
     return first_per_key(near_best, ["column_name"], "threshold", ["threshold", *figures])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lapsecast.functions.geo import POINT, chord_km, is_located, position_km
 from lapsecast.operators.cogroups import cogroup_in_chunks
 from lapsecast.operators.components import connected_components
-from lapsecast.operators.joins import lookup, stack
+from lapsecast.operators.joins import lookup, salted_lookup, stack
 from lapsecast.operators.kdtree import Leaves, split_into_leaves, squared_distances, squared_gap
 from lapsecast.sources.workspace import materialize
 
@@ -71,6 +71,7 @@ def chain_clusters(
 
     Adds ``cluster``, a struct of the least ``ids`` among the members, and ``cluster_size``. Each tile
     first reduces its points to local clusters, so only clusters that span tiles are left to merge.
+    The ``by`` columns must not be null.
     """
     rows, reach = rows.where(is_located()), chord_km(radius_km)
     nodes = rows.groupBy(*by, *POINT).agg(F.min(F.struct(*ids, *by)).alias("node"), F.count("*").alias("members"))
@@ -91,11 +92,11 @@ def chain_clusters(
     ties = lookup(local, first_hubs, ["node"]).select(F.col("hub").alias("a"), F.col("first_hub").alias("b"))
     roots = connected_components(ties).withColumnRenamed("node", "first_hub")
     rooted = lookup(lookup(nodes, first_hubs, ["node"]), roots, ["first_hub"])
-    rooted = rooted.withColumn("root", F.coalesce("root", "first_hub"))
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "first_hub")))
     least_member = F.min(F.struct(*(F.col("node")[column].alias(column) for column in ids)))
     clusters = rooted.groupBy("root").agg(least_member.alias("cluster"), F.sum("members").alias("cluster_size"))
-    points = lookup(rooted, clusters, ["root"]).select(*by, *POINT, "cluster", "cluster_size")
-    return lookup(rows, points, [*POINT, *by], null_safe=True)
+    points = salted_lookup(rooted, clusters, ["root"], POINT).select(*by, *POINT, "cluster", "cluster_size")
+    return salted_lookup(rows, points, [*POINT, *by], ids)
 
 
 def _positioned(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from lapsecast.functions.text import code_text
 from lapsecast.sources.schemas import LICENSE_DATES
 from lapsecast.sources.tables import load_table
 
+RECORD = ("license_id",)
 SITE = ("account_number", "site_number")
 
 # The end of the last year that the extract covers in full; later records say little about renewal.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.geo import is_located
 from lapsecast.functions.text import flag_name, keyword_flags
-from lapsecast.operators.joins import lookup
+from lapsecast.operators.joins import lookup, salted_lookup
 from lapsecast.operators.records import SITE, by_recency, dated, each_record, is_granted, service_area
 from lapsecast.operators.splits import Span, spans_containing
+from lapsecast.sources.workspace import materialize
 
 # The keywords by which business activities are classified.
 ACTIVITY_TERMS = (
@@ -106,7 +107,7 @@ def with_names(sites: DataFrame, records: DataFrame) -> DataFrame:
 
 def chain_sites(records: DataFrame, reporting_day: date) -> DataFrame:
     """The licensed sites of accounts that have several, and whether their licenses ran out before a day."""
-    sites = (
+    sites = materialize(
         records.where(is_granted())
         .groupBy(*SITE)
         .agg(F.min("issued").alias("first_issued"), F.max("term_end").alias("last_expiry"))
@@ -115,4 +116,4 @@ def chain_sites(records: DataFrame, reporting_day: date) -> DataFrame:
     chains = sites.groupBy("account_number").agg(
         F.count("*").alias("chain_sites"), F.count_if("expired").alias("chain_expired")
     )
-    return lookup(sites, chains.where(F.col("chain_sites") > 1), ["account_number"], "inner")
+    return salted_lookup(sites, chains.where(F.col("chain_sites") > 1), ["account_number"], SITE, "inner")

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.geo import POINT, is_located, parse_polygons
-from lapsecast.operators.joins import lookup
+from lapsecast.operators.joins import salted_lookup
 from lapsecast.operators.polygons import PolygonIndex, bounds
+from lapsecast.sources.workspace import materialize
 
 VINTAGES = (2000, 2010)
 WATER_TRACT_CODE = "990000"
@@ -58,9 +59,11 @@ class TractLocator:
 
     def point_tracts(self, rows: DataFrame) -> DataFrame:
         """Each distinct point of ``rows`` that lies in a tract. It is tested once, however many rows share it."""
-        least = (F.min(F.when(F.col("vintage") == year, F.col("geoid"))).alias(f"geoid_{year}") for year in self._vintages)
-        return self._index.containing(rows.where(is_located()).select(*POINT).distinct()).groupBy(*POINT).agg(*least)
+        hits = self._index.containing(rows.where(is_located()).select(*POINT).distinct())
+        return hits.groupBy(*POINT).agg(
+            *(F.min(F.when(F.col("vintage") == year, F.col("geoid"))).alias(f"geoid_{year}") for year in self._vintages)
+        )
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Every row with its tracts; a geoid is null if the row lies in no tract of that vintage."""
-        return lookup(rows, self.point_tracts(rows), POINT)
+    def place(self, rows: DataFrame, ids: Sequence[str]) -> DataFrame:
+        """Every row, as identified by ``ids``, with its tracts; a geoid is null where it lies in none."""
+        return salted_lookup(rows, materialize(self.point_tracts(rows)), POINT, spread_by=ids)

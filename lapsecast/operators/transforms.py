@@ -14,10 +14,11 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from lapsecast.functions.numbers import all_of, finite, is_finite
 from lapsecast.functions.text import stable_hash
-from lapsecast.operators.joins import lookup, with_group_stats, with_summary
+from lapsecast.operators.joins import salted_lookup, with_group_stats, with_summary
 from lapsecast.operators.quantiles import column_quantiles
 from lapsecast.operators.ranking import with_rank
 from lapsecast.session import in_parallel
+from lapsecast.sources.workspace import measured
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -105,21 +106,23 @@ def hash_text(rows: DataFrame, column: str, output: str | None = None) -> DataFr
     return rows.withColumn(output or f"{column}_hashed", stable_hash(column))
 
 
-def categorize(rows: DataFrame, outputs: Mapping[str, str], learn_from: DataFrame | None = None) -> DataFrame:
+def categorize(
+    rows: DataFrame, outputs: Mapping[str, str], keys: Sequence[str], learn_from: DataFrame | None = None
+) -> DataFrame:
     """Add, per column, the zero-based position of its value among the sorted distinct values.
 
-    ``outputs`` maps each column to the name of its code. The values are those of ``learn_from``, or of
-    the rows themselves, and may be as many as the rows. Null and unknown values get -1.
+    ``outputs`` maps each column to the name of its code, and ``keys`` identify a row. The values are those
+    of ``learn_from``, or of the rows themselves, and may be as many as the rows. Null and unknown values get -1.
     """
     source = rows if learn_from is None else learn_from
 
     def codes_of(column: str) -> DataFrame:
         ranked = with_rank(source.select(column).dropna().distinct(), [], [column])
-        return ranked.select(column, (F.col("rank") - 1).alias(outputs[column]))
+        return measured(ranked.select(column, (F.col("rank") - 1).alias(outputs[column])))
 
     tables = in_parallel(rows.sparkSession, [partial(codes_of, column) for column in outputs])
     for column, codes in zip(outputs, tables):
-        rows = lookup(rows, codes, [column])
+        rows = salted_lookup(rows, codes, [column], keys, like=source)
     return rows.fillna(-1, list(outputs.values()))
 
 
@@ -141,7 +144,7 @@ def bin_by_width(
     def edge(number: Column) -> Column:
         return F.col("_low") + number * float(width)
 
-    # The quotient can round across an edge, so the edges themselves have the last word.
+    # Rounding can carry the quotient across an edge, so the edges themselves have the last word.
     guess = F.ceil((value - F.col("_low")) / width)
     number = F.try_add(guess, (value > edge(guess)).cast("int") - (value <= edge(guess - 1)).cast("int"))
     return _with_bin(rows, column, by, output, F.when((number >= 1) & (edge(number) < F.col("_high")), number))

@@ -1,6 +1,6 @@
 """Data assembly: from the source tables to the joined license table that every modelling job reads."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,14 @@ from lapsecast.operators.enrichment import (
     record_attributes,
     record_tracts,
 )
-from lapsecast.operators.records import HOME_CITY, HOME_STATE, SITE, each_record, load_records
+from lapsecast.operators.records import HOME_CITY, HOME_STATE, RECORD, SITE, each_record, load_records
 from lapsecast.operators.tracts import TractLocator
 from lapsecast.plans.census import load_demographics, load_macro_series
 from lapsecast.session import in_parallel
 from lapsecast.sources.outputs import output_folder, reuse_or_write, write_output, write_report
 from lapsecast.sources.schemas import LICENSES
 from lapsecast.sources.tables import load_table
+from lapsecast.sources.workspace import materialize
 
 # The license columns that features, models and target lists need.
 MODELLING_COLUMNS = (
@@ -46,7 +47,12 @@ WITHHELD_ADDRESS = "[WITHHELD]"
 
 
 def _point_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TractLocator(load_table(spark, data_dir, "tract_shapes")).point_tracts(load_table(spark, data_dir, "licenses"))
+    locator = TractLocator(load_table(spark, data_dir, "tract_shapes"))
+    return locator.point_tracts(load_table(spark, data_dir, "licenses"))
+
+
+def _license_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return record_tracts(load_records(spark, data_dir), materialize(_point_tracts(spark, data_dir)))
 
 
 def _government_data(spark: SparkSession, data_dir: str, license_tracts: DataFrame) -> DataFrame:
@@ -60,13 +66,15 @@ def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_licenses_to_tracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each record's census tract of 2000 and of 2010, and report how many records lack one of them."""
     output, records = output_folder(spark, output_dir), load_records(spark, data_dir)
-    placed = write_output(record_tracts(records, _point_tracts(spark, data_dir)), f"{output}/license_tracts")
+    placed = write_output(_license_tracts(spark, data_dir), f"{output}/license_tracts")
     total = F.count_distinct("license_id")
     write_report(records, f"{output}/license_tracts_report", records=total, without_tract=total - placed.count())
     return placed
 
 
-def tract_join_coverage(spark: SparkSession, data_dir: str, city: str = HOME_CITY, state: str = HOME_STATE) -> DataFrame:
+def tract_join_coverage(
+    spark: SparkSession, data_dir: str, city: str = HOME_CITY, state: str = HOME_STATE
+) -> DataFrame:
     """Count the records by the vintages that place them, and by whether their stated address explains it."""
     licenses = each_record(
         load_table(spark, data_dir, "licenses"),
@@ -84,7 +92,7 @@ def tract_join_coverage(spark: SparkSession, data_dir: str, city: str = HOME_CIT
         .when(in_2000, "only_2000")
         .otherwise("outside")
     )
-    placed = TractLocator(load_table(spark, data_dir, "tract_shapes")).place(licenses)
+    placed = TractLocator(load_table(spark, data_dir, "tract_shapes")).place(licenses, RECORD)
     return placed.groupBy(placement.alias("placement"), "in_city", "in_state").agg(
         F.count("*").alias("records"),
         F.count_distinct("account_number").alias("accounts"),
@@ -94,8 +102,8 @@ def tract_join_coverage(spark: SparkSession, data_dir: str, city: str = HOME_CIT
 
 def license_government_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the tract demographics and economic figures that held for each license in its years of issue."""
-    placed = record_tracts(load_records(spark, data_dir), _point_tracts(spark, data_dir))
-    return write_output(_government_data(spark, data_dir, placed), f"{output_folder(spark, output_dir)}/government_data")
+    merged = _government_data(spark, data_dir, materialize(_license_tracts(spark, data_dir)))
+    return write_output(merged, f"{output_folder(spark, output_dir)}/government_data")
 
 
 def owner_business_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +126,7 @@ def assemble(
     """
     output = output_folder(spark, output_dir)
 
-    def stage(name: str, build) -> DataFrame:
+    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return reuse_or_write(spark, f"{output}/{name}", build)
 
     def place_stages() -> tuple[DataFrame, DataFrame]:

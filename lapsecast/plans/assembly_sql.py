@@ -16,7 +16,8 @@ TRACT_JOIN_COVERAGE = f"""
 SELECT CASE WHEN NOT located THEN 'no_coordinates' WHEN geoid_2000 IS NULL AND geoid_2010 IS NULL THEN 'outside'
         WHEN geoid_2000 IS NULL THEN 'only_2010' WHEN geoid_2010 IS NULL THEN 'only_2000' ELSE 'both' END AS placement,
     coalesce(city = 'VELMARRA', false) AS in_city, coalesce(state_code = 'ZL', false) AS in_state,
-    count(*) AS records, count(DISTINCT account_number) AS accounts, count(*) FILTER (address = '[WITHHELD]') AS withheld
+    count(*) AS records, count(DISTINCT account_number) AS accounts,
+    count(*) FILTER (address = '[WITHHELD]') AS withheld
 FROM ({PLACED_RECORDS}) GROUP BY ALL"""
 
 LICENSE_GOVERNMENT_DATA = using(
@@ -56,7 +57,8 @@ LICENSE_ATTRIBUTES = using(
     SELECT *, count(license_number) FILTER (granted_renewal) OVER (PARTITION BY license_number, site_number)
         AS num_renewals
     FROM ({RECORDS})""",
-    accounts=f"SELECT account_number, max(num_businesses) AS owner_businesses FROM ({OWNER_BUSINESS_COUNTS}) GROUP BY 1",
+    accounts=f"""
+    SELECT account_number, max(num_businesses) AS owner_businesses FROM ({OWNER_BUSINESS_COUNTS}) GROUP BY 1""",
 )
 
 ASSEMBLE_JOINED_TABLE = using(

@@ -9,7 +9,7 @@ from lapsecast.models.grid import expand_grid
 from lapsecast.models.training import fit_grid
 from lapsecast.operators.audit import band_counts, crosstab, with_disparities, with_quartile_band
 from lapsecast.operators.demographics import tract_incomes
-from lapsecast.operators.joins import lookup
+from lapsecast.operators.joins import salted_lookup
 from lapsecast.operators.metrics import SCORING_SET, flag_top, usable
 from lapsecast.operators.quantiles import exact_quantiles
 from lapsecast.operators.records import SITE
@@ -18,6 +18,7 @@ from lapsecast.session import in_parallel
 from lapsecast.sources.outputs import output_folder, write_output
 from lapsecast.sources.schemas import LABEL, SAVED_FEATURE_COLUMNS
 from lapsecast.sources.tables import load_table, open_table, small_table
+from lapsecast.sources.workspace import measured
 
 RICHEST_BAND = 4
 UNKNOWN_BAND = 0
@@ -55,8 +56,9 @@ def income_group_disparities(
             lambda: with_quartile_band(incomes, "medhhinc", band="income_band"),
         ],
     )
-    site_bands = lookup(sites, tracts, ["geoid"], "inner").select(*SITE, "income_band")
-    table = crosstab(lookup(flagged, site_bands, SITE).fillna({"income_band": UNKNOWN_BAND}), SCORING_SET, "income_band")
+    site_bands = salted_lookup(sites, tracts, ["geoid"], SITE, "inner").select(*SITE, "income_band")
+    banded = salted_lookup(flagged, measured(site_bands), SITE, ["rank"], like=scores)
+    table = crosstab(banded.fillna({"income_band": UNKNOWN_BAND}), SCORING_SET, "income_band")
     table = table.withColumns({"flagged": F.col("tp") + F.col("fp"), "flag_rate": F.col("pprev")})
     rates = ["flag_rate", "fpr", "fnr"]
     table = table.select(*SCORING_SET, "income_band", "group_size", "flagged", *rates)

@@ -15,7 +15,8 @@ SUBGROUP_CROSSTAB = using(
         (tp + fn) / group_size AS prevalence, (tp + fp) / nullif(sum(tp + fp) OVER (PARTITION BY {SET}), 0) AS ppr
     FROM (SELECT {SET}, {_BAND} AS band, count(*) AS group_size, {CONFUSION} FROM flagged GROUP BY ALL)""",
     flagged=f"""
-    SELECT *, place <= 2 * n // 100 AS predicted, quantile_cont(x, [0.25, 0.5, 0.75]) OVER (PARTITION BY {SET}) AS quartiles
+    SELECT *, place <= 2 * n // 100 AS predicted,
+        quantile_cont(x, [0.25, 0.5, 0.75]) OVER (PARTITION BY {SET}) AS quartiles
     FROM (SELECT *, coalesce(renewals_seen, 0) AS x FROM ({RANKED_SCORES}))""",
 )
 
@@ -27,7 +28,8 @@ INCOME_GROUP_DISPARITIES = using(
     incomes=f"""
     SELECT geoid, medhhinc AS x, quantile_cont(medhhinc, [0.25, 0.5, 0.75]) OVER () AS quartiles
     FROM ({DEMOGRAPHICS}) WHERE year_range = '2013-17' AND medhhinc IS NOT NULL""",
-    sites=f"SELECT account_number, site_number, {_BAND} AS band FROM ({SITE_TRACTS}) JOIN incomes ON geoid = geoid_2010",
+    sites=f"""
+    SELECT account_number, site_number, {_BAND} AS band FROM ({SITE_TRACTS}) JOIN incomes ON geoid = geoid_2010""",
     rates=f"""
     SELECT {SET}, coalesce(band, 0) AS income_band, count(*) AS group_size, sum(flag)::BIGINT AS flagged,
         avg(flag) AS flag_rate, avg(flag) FILTER (outcome = 0) AS fpr, avg(1 - flag) FILTER (outcome = 1) AS fnr

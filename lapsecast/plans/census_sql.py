@@ -5,7 +5,8 @@ from lapsecast.plans.common_sql import each, using
 
 
 def _total(*variables: str) -> str:
-    return "(" + each(r"CASE WHEN regexp_full_match({0}, '[0-9]+(\.[0-9]+)?') THEN {0}::DOUBLE END", variables, " + ") + ")"
+    number = r"CASE WHEN regexp_full_match({0}, '[0-9]+(\.[0-9]+)?') THEN {0}::DOUBLE END"
+    return "(" + each(number, variables, " + ") + ")"
 
 
 _GEOID = each("nullif(regexp_extract(geo_index, '{0}:([0-9]+)', 1), '')", ["state", "county", "tract"], " || ")
@@ -13,7 +14,8 @@ _GEOID = each("nullif(regexp_extract(geo_index, '{0}:([0-9]+)', 1), '')", ["stat
 EXTRACT_SURVEY_SHEETS = using(
     "SELECT geoid, share_ba, a35to64_share FROM education JOIN age USING (geoid)",
     tracts="SELECT *, geo_id2 AS geoid FROM survey_sheets WHERE regexp_full_match(geo_id2, '[0-9]{11}')",
-    education=f"SELECT geoid, max{_total('hc01_est_vc12')} AS share_ba FROM tracts WHERE sheet = 'education' GROUP BY 1",
+    education=f"""
+    SELECT geoid, max{_total("hc01_est_vc12")} AS share_ba FROM tracts WHERE sheet = 'education' GROUP BY 1""",
     age=f"""
     SELECT geoid, max{_total(*variable_range("hc01_est_vc{}", 11, 15))} AS a35to64_share
     FROM tracts WHERE sheet = 'age' GROUP BY 1""",
@@ -35,7 +37,8 @@ DEMOGRAPHICS = using(
     FROM survey_subject WHERE year_range IN ('2010-14', '2013-17')
     UNION ALL BY NAME SELECT *, '2005-09' AS year_range FROM ({EXTRACT_SURVEY_SHEETS})""",
     decennial=f"""
-    SELECT {_GEOID} AS geoid, '2002-04' AS year_range, {_total("p008001")} AS total_pop, {_total("p053001")} AS medhhinc,
+    SELECT {_GEOID} AS geoid, '2002-04' AS year_range,
+        {_total("p008001")} AS total_pop, {_total("p053001")} AS medhhinc,
         100 * {_total("p037015", "p037032")} / nullif({_total("p037001")}, 0) AS share_ba,
         100 * {_total(*variable_range("p008{:03}", 28, 34), *variable_range("p008{:03}", 67, 73))}
             / nullif({_total("p008001")}, 0) AS a35to64_share

@@ -13,6 +13,7 @@ CHAIN_SITE_STATUS = using(
 )
 
 CHAIN_NAME_SHARE = """
-SELECT lower(company) AS company_name, count(DISTINCT license_id) AS records, count(DISTINCT account_number) AS accounts,
+SELECT lower(company) AS company_name, count(DISTINCT license_id) AS records,
+    count(DISTINCT account_number) AS accounts,
     count(DISTINCT license_id) / (SELECT nullif(count(DISTINCT license_id), 0) FROM licenses) AS share_of_records
 FROM companies LEFT JOIN licenses ON lower(legal_name) = lower(company) WHERE company IS NOT NULL GROUP BY 1"""

@@ -142,7 +142,8 @@ def nearest_neighbors_approx(spark: SparkSession, data_dir: str, k: int = 10, th
     axes = [F.col(name) / spread for name, spread in zip(SAVED_FEATURE_COLUMNS, spreads.first()) if spread]
     point = F.array(*axes or [F.lit(0.0)]).alias("point")
     train, test = _as_neighbors(train.select("row_id", LABEL, point)), test.select("row_id", point)
-    pairs = nearest_neighbors(test, train, k, thoroughness).select("row_id", F.posexplode("neighbors").alias("at", "pair"))
+    found = nearest_neighbors(test, train, k, thoroughness)
+    pairs = found.select("row_id", F.posexplode("neighbors").alias("at", "pair"))
     rank = (F.col("at") + 1).alias("neighbor_rank")
     return pairs.select("row_id", rank, "pair.neighbor_id", "pair.neighbor_label", "pair.distance")
 

@@ -24,7 +24,8 @@ def histogram(numbers: str, bins: int) -> str:
     """Equal bins per ``column_name`` over the values ``x`` of a query."""
     return using(
         f"""
-        SELECT column_name, bin_index, lo + bin_index * (hi - lo) / {bins} AS bin_start, (hi - lo) / {bins} AS bin_width,
+        SELECT column_name, bin_index, lo + bin_index * (hi - lo) / {bins} AS bin_start,
+            (hi - lo) / {bins} AS bin_width,
             count(*) FILTER (least(floor({bins} * (x - lo) / (hi - lo)), {bins - 1}) = bin_index) AS value_count
         FROM (SELECT *, unnest(range({bins}))::INT AS bin_index FROM ranges) JOIN numbers USING (column_name)
         GROUP BY ALL""",

@@ -33,7 +33,7 @@ def licenses_by_type_and_year(spark: SparkSession, data_dir: str, city: str = HO
     counts = each_record(records, *cell).groupBy(*cell).agg(F.count("*").alias("records"))
     in_chart = F.col("application_type").isin("ISSUE", "RENEW") & F.col("issue_year").between(TWO_YEAR_TERMS_FROM, 2018)
     counts = with_group_stats(counts, ["issue_year"], of_year=F.sum("records"))
-    return counts.select(*cell, "records", percent("records", "of_year").alias("pct_of_year"), in_chart.alias("in_chart"))
+    return counts.withColumns({"pct_of_year": percent("records", "of_year"), "in_chart": in_chart}).drop("of_year")
 
 
 def license_duration_histogram(spark: SparkSession, data_dir: str, city: str = HOME_CITY) -> DataFrame:

@@ -15,7 +15,8 @@ def _profile(column: str, kind: str) -> str:
 
 
 LICENSE_NULL_PROFILE = using(
-    " UNION ALL ".join(_profile(*column) for column in LICENSES.items()), distinct_rows="SELECT DISTINCT * FROM licenses"
+    " UNION ALL ".join(_profile(*column) for column in LICENSES.items()),
+    distinct_rows="SELECT DISTINCT * FROM licenses",
 )
 
 LICENSES_BY_TYPE_AND_YEAR = f"""
@@ -41,9 +42,11 @@ LICENSE_DURATION_HISTOGRAM = using(
 )
 
 CATEGORY_FREQUENCIES = f"""
-SELECT column_name, category, count(*) AS records, 100 * count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS pct,
+SELECT column_name, category, count(*) AS records,
+    100 * count(*) / sum(count(*)) OVER (PARTITION BY column_name) AS pct,
     row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, category) AS category_rank
-FROM ({RECORDS}) UNPIVOT (category FOR column_name IN (license_description, business_activity, license_status, state_code))
+FROM ({RECORDS})
+    UNPIVOT (category FOR column_name IN (license_description, business_activity, license_status, state_code))
 GROUP BY 1, 2"""
 
 ACTIVITY_MIX_BY_TERM = using(
@@ -54,7 +57,8 @@ ACTIVITY_MIX_BY_TERM = using(
     WHERE business_activity IS NOT NULL GROUP BY 1, 2
     WINDOW band AS (PARTITION BY term_band) QUALIFY activity_rank <= 20""",
     bands="""
-    FROM (VALUES ('under_1', -999, 0), ('from_1', 1, 999), ('from_6', 6, 999)) AS listed(term_band, shortest, longest)""",
+    FROM (VALUES ('under_1', -999, 0), ('from_1', 1, 999), ('from_6', 6, 999))
+        AS listed(term_band, shortest, longest)""",
 )
 
 LICENSE_DESCRIPTION_PROFILE = f"""

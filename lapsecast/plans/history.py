@@ -63,8 +63,8 @@ class RunHistory:
             write_files(area_under_roc(score_steps(scores, SCORING_SET), SCORING_SET), f"{folder}/evaluations")
             names = _latest_per_name(self._stacked([folder, *earlier], "runs"))
             latest = names.join(self._stacked([folder, *earlier], "evaluations"), "run_id")
-            columns = ["run_name", "model_name", "split_index", "run_id", "runs_seen", "positives", "negatives", "roc_auc"]
-            write_files(latest.select(columns), f"{folder}/latest")
+            columns = ["run_name", "model_name", "split_index", "run_id", "runs_seen"]
+            write_files(latest.select(*columns, "positives", "negatives", "roc_auc"), f"{folder}/latest")
 
     def evaluations(self) -> DataFrame:
         """The evaluation of every run ever published, once."""

@@ -34,16 +34,14 @@ def ingest_licenses(
     Both tables are replaced in one step. Returns the dates and the verdict of every record, as read back.
     """
     output = output_folder(spark, output_dir)
-    extract = read_license_csv(spark, csv_path, portal_header).distinct().persist()
-    try:
-        with new_version(spark, f"{output}/licenses") as folder:
-            write_files(dated(_with_verdict(extract)), f"{folder}/typed")
-            write_files(undated(extract), f"{folder}/quarantine")
-    finally:
-        extract.unpersist()
+    extract = read_license_csv(spark, csv_path, portal_header).distinct()
+    with new_version(spark, f"{output}/licenses") as folder:
+        write_files(dated(_with_verdict(extract)), f"{folder}/typed")
+        write_files(undated(extract), f"{folder}/quarantine")
     typed, quarantine = read_ingested(spark, output)
-    names, dates = ("legal_name", "dba_name"), ("issued", "issue_year", "term_start", "term_end", "approved")
-    return typed.unionByName(_with_verdict(quarantine)).select("license_id", *SITE, *names, "zip_code", *dates, "verdict")
+    texts = ("legal_name", "dba_name", "zip_code")
+    dates = ("issued", "issue_year", "term_start", "term_end", "approved")
+    return typed.unionByName(_with_verdict(quarantine)).select("license_id", *SITE, *texts, *dates, "verdict")
 
 
 def read_ingested(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,5 +1,6 @@
 """DuckDB SQL for the results of :mod:`lapsecast.plans.ingest`."""
 
 GEOCODE_BACKLOG = """
-SELECT DISTINCT license_id, license_number, account_number, site_number, date_issued, address, city, state_code, zip_code
+SELECT DISTINCT license_id, license_number, account_number, site_number,
+    date_issued, address, city, state_code, zip_code
 FROM licenses WHERE latitude IS NULL OR isnan(latitude)"""

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.operators.counting import frequencies
-from lapsecast.operators.joins import lookup
+from lapsecast.operators.joins import lookup, salted_lookup
 from lapsecast.operators.panel import nonrenewals, with_known_outcome
 from lapsecast.operators.profiling import histograms
-from lapsecast.operators.records import OBSERVED_UNTIL, SITE, dated, each_record, is_granted_renewal, load_records
+from lapsecast.operators.records import (
+    OBSERVED_UNTIL,
+    RECORD,
+    SITE,
+    dated,
+    each_record,
+    is_granted_renewal,
+    load_records,
+)
 from lapsecast.plans.panel import observed_records, observed_sites
 from lapsecast.sources.outputs import output_folder, write_output
 from lapsecast.sources.tables import load_table
@@ -40,18 +48,21 @@ def renewal_histories(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("renewals") > 1)
     )
     spelled_out = F.flatten(F.transform("renewal_years", lambda year: F.array_repeat(year.issue_year, year.times)))
-    return lookup(rows, histories, ["license_number"], "inner").withColumn("renewal_years", spelled_out)
+    rows = salted_lookup(rows, histories, ["license_number"], RECORD, "inner", like=records)
+    return rows.withColumn("renewal_years", spelled_out)
 
 
 def lapsed_license_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, last_year: int = OBSERVED_UNTIL.year
 ) -> DataFrame:
     """Write all records of lapsed licenses as presumed failures, and the number of lapses per year."""
-    output, lapsed = output_folder(spark, output_dir), materialize(lapsed_licenses(load_records(spark, data_dir), last_year))
+    output = output_folder(spark, output_dir)
+    lapsed = materialize(lapsed_licenses(load_records(spark, data_dir), last_year))
     per_year = lapsed.groupBy("lapse_year").agg(F.count("*").alias("lapsed_licenses"))
     write_output(per_year, f"{output}/lapses_per_year", csv=True)
     licenses = load_table(spark, data_dir, "licenses").drop("location_text")
-    records = write_output(lookup(licenses, lapsed, ["license_number"], "inner").distinct(), f"{output}/lapsed_records")
+    records = salted_lookup(licenses, lapsed, ["license_number"], RECORD, "inner").distinct()
+    records = write_output(records, f"{output}/lapsed_records")
     return records.select("license_id", "license_number", "lapse_year", *SITE, "ward", "business_activity")
 
 
@@ -59,13 +70,15 @@ def lapse_year_histogram(
     spark: SparkSession, data_dir: str, last_year: int = OBSERVED_UNTIL.year, bins: int = 20
 ) -> DataFrame:
     """The distribution of the years in which licenses lapsed, in equal bins."""
-    return histograms(lapsed_licenses(load_records(spark, data_dir), last_year), ["lapse_year"], bins).drop("column_name")
+    lapsed = lapsed_licenses(load_records(spark, data_dir), last_year)
+    return histograms(lapsed, ["lapse_year"], bins).drop("column_name")
 
 
 def lapses_by_ward(spark: SparkSession, data_dir: str, last_year: int = OBSERVED_UNTIL.year) -> DataFrame:
     """The table behind the ward map: lapsed records and licenses in every ward, with zeros where there are none."""
     records = load_records(spark, data_dir)
-    pairs = each_record(records.dropna(subset="ward"), "license_number", "ward").groupBy("license_number", "ward").count()
+    pair = ["license_number", "ward"]
+    pairs = each_record(records.dropna(subset="ward"), *pair).groupBy(pair).count()
     wards = lookup(pairs, lapsed_licenses(records, last_year), ["license_number"]).groupBy("ward")
     return wards.agg(
         F.sum(F.when(F.col("lapse_year").isNotNull(), F.col("count")).otherwise(0)).alias("lapsed_records"),

@@ -19,7 +19,8 @@ SELECT license_id, license_number,
     account_number, site_number, ward, business_activity
 FROM ({RECORDS}) WHERE license_number IS NOT NULL QUALIFY lapse_year <= 2018"""
 
-_LAPSE_YEARS = f"SELECT DISTINCT license_number, '' AS column_name, lapse_year::DOUBLE AS x FROM ({LAPSED_LICENSE_RECORDS})"
+_LAPSE_YEARS = f"""
+SELECT DISTINCT license_number, '' AS column_name, lapse_year::DOUBLE AS x FROM ({LAPSED_LICENSE_RECORDS})"""
 
 LAPSE_YEAR_HISTOGRAM = f"SELECT * EXCLUDE (column_name) FROM ({histogram(_LAPSE_YEARS, bins=20)})"
 

@@ -18,6 +18,7 @@ from lapsecast.operators.neighborhood import (
     outcomes_within,
 )
 from lapsecast.operators.panel import PANEL_KEY, expand_years, labelled_years, nonrenewals, with_known_outcome
+from lapsecast.operators.records import SITE
 from lapsecast.operators.risk import on_all_tracts, rank_tracts
 from lapsecast.operators.tracts import TractLocator, land_tracts
 from lapsecast.plans.panel import observed_sites
@@ -32,7 +33,7 @@ def sites_in_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     locator, sites = in_parallel(
         spark, [lambda: TractLocator(shapes, [2010]), lambda: observed_sites(spark, data_dir, POINT)]
     )
-    return materialize(locator.place(sites).withColumnRenamed("geoid_2010", "geoid").drop(*POINT))
+    return materialize(locator.place(sites, SITE).withColumnRenamed("geoid_2010", "geoid").drop(*POINT))
 
 
 def _panel_with(count: AreaCount, sites: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ FROM ({BUSINESS_YEAR_LABELS}) GROUP BY 1"""
 
 BASELINE_FAILURE_RATES = using(
     f"""
-    SELECT if(set_id = 2010, 'train', 'test') AS set_role, panel_year, count(*) FILTER (not_renewed_2yrs = 0) AS renewed,
+    SELECT if(set_id = 2010, 'train', 'test') AS set_role, panel_year,
+        count(*) FILTER (not_renewed_2yrs = 0) AS renewed,
         count(*) FILTER (not_renewed_2yrs = 1) AS not_renewed, avg(not_renewed_2yrs) AS share_not_renewed
     FROM ({LABELS_PER_SET}) GROUP BY set_id, panel_year
     QUALIFY set_id = 2010 OR panel_year = max(panel_year) OVER (PARTITION BY set_id)""",
@@ -94,7 +95,8 @@ RENEWAL_BACKTEST_COHORTS = using(
         max(term_end) FILTER (in_history) AS last_expiry,
         bool_or(granted_renewal AND issue_year - cutoff_year IN (0, 1)) AS renewed
     FROM (
-        SELECT *, issue_year < cutoff_year AND (window_kind = 'expanding' OR issue_year >= cutoff_year - 2) AS in_history
+        SELECT *, issue_year < cutoff_year AND (window_kind = 'expanding' OR issue_year >= cutoff_year - 2)
+            AS in_history
         FROM (SELECT *, unnest(['expanding', 'sliding']) AS window_kind FROM per_cutoff)
     ) GROUP BY ALL HAVING year(last_expiry) - cutoff_year IN (0, 1)""",
     per_cutoff=f"SELECT *, unnest(range(2007, 2018, 2))::INT AS cutoff_year FROM ({RECORDS}) WHERE issued IS NOT NULL",

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import finite, row_sum
-from lapsecast.operators.records import each_record
+from lapsecast.operators.records import RECORD, each_record
 from lapsecast.operators.splits import SET_KEY, Split, assign_splits, year_splits
 from lapsecast.operators.transforms import (
     bin_by_width,
@@ -63,8 +64,9 @@ def category_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     licenses = load_table(spark, data_dir, "licenses")
     codes = {"license_description": "description_code", "city": "city_code", "legal_name": "name_code"}
     rows = fill_with_values(binarize(licenses, "application_type", "RENEW", "is_renewal"), {"ssa": 0})
-    rows = categorize(rows.withColumnRenamed("ssa", "ssa_clean"), codes)
-    return each_record(rows, *codes.values(), "is_renewal", "ssa_clean")
+    rows = each_record(rows, *codes, "is_renewal", F.col("ssa").alias("ssa_clean"))
+    coded = categorize(rows, codes, RECORD, learn_from=licenses)
+    return coded.select(*RECORD, *codes.values(), "is_renewal", "ssa_clean")
 
 
 def hashed_names(spark: SparkSession, data_dir: str) -> DataFrame:

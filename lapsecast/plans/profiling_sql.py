@@ -29,7 +29,8 @@ FEATURE_HISTOGRAMS = histogram(FEATURE_VALUES, bins=10)
 
 FEATURE_OUTLIERS = using(
     """
-    SELECT row_id, column_name, x AS feature_value, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
+    SELECT row_id, column_name, x AS feature_value,
+        q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
     FROM numbers JOIN quartiles USING (column_name) WHERE x < lower_fence - 1e-9 OR x > upper_fence + 1e-9""",
     numbers=FEATURE_VALUES,
     quartiles="SELECT column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM numbers GROUP BY 1",

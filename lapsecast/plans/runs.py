@@ -47,7 +47,7 @@ from lapsecast.session import in_parallel
 from lapsecast.sources import filesystem
 from lapsecast.sources.outputs import current_version, new_version, output_folder, read_files, write_files
 from lapsecast.sources.tables import open_table, small_table
-from lapsecast.sources.workspace import materialize, scratch_folder
+from lapsecast.sources.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -128,14 +128,15 @@ def execute_run(
     settings = {"config": asdict(config), "plugins": repr(plugins), "started_at": started, **versions}
     filesystem.write_json(spark, f"{run.folder}/settings.json", settings)
 
-    if config.summarize:
-        write_files(summarize(table, numeric_columns(table)), f"{run.folder}/summary", csv=True)
-        write_files(correlations(table, numeric_columns(table)), f"{run.folder}/correlations", csv=True)
-    sets = build_feature_sets(table, config, plugins)
-    split_jobs = [partial(_run_split, run, config, plugins, sets, index + 1) for index in range(len(config.splits))]
-    fits, scores = zip(*in_parallel(spark, split_jobs))
-    scores = write_files(stack(scores), f"{run.folder}/scores").withColumnRenamed(config.target, "outcome")
-    _evaluate(run, config, small_table(spark, (fit for split in fits for fit in split), _FITS), scores, sets.keys)
+    with temporary_tables(spark):
+        if config.summarize:
+            write_files(summarize(table, numeric_columns(table)), f"{run.folder}/summary", csv=True)
+            write_files(correlations(table, numeric_columns(table)), f"{run.folder}/correlations", csv=True)
+        sets = build_feature_sets(table, config, plugins)
+        split_jobs = [partial(_run_split, run, config, plugins, sets, index + 1) for index in range(len(config.splits))]
+        fits, scores = zip(*in_parallel(spark, split_jobs))
+        scores = write_files(stack(scores), f"{run.folder}/scores").withColumnRenamed(config.target, "outcome")
+        _evaluate(run, config, small_table(spark, (fit for split in fits for fit in split), _FITS), scores, sets.keys)
 
     with new_version(spark, f"{output}/{config.name}-LATEST") as pointer:
         filesystem.write_json(spark, f"{pointer}/run.json", {"run": run_name})
@@ -199,8 +200,7 @@ def build_feature_sets(table: DataFrame, config: RunConfig, plugins: Plugins = P
         rows = step(materialize(rows), by=SET_KEY)
     features = [name for name in rows.columns if name not in not_features]
     complete = complete_rows(rows, features, config.target).select(*SET_KEY, *keys, config.target, *features)
-    stored = write_files(complete, scratch_folder(table.sparkSession, "feature-sets"), partition_by=SET_KEY)
-    return FeatureSets(stored, keys, features, config.target)
+    return FeatureSets(materialize(complete, partition_by=SET_KEY), keys, features, config.target)
 
 
 def _split_feature_table(table: DataFrame, config: RunConfig) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import basis_points
 from lapsecast.functions.text import folder_name
-from lapsecast.operators.joins import lookup
+from lapsecast.operators.joins import salted_lookup
 from lapsecast.operators.metrics import (
     K_BASIS_POINTS,
     SCORING_SET,
@@ -96,5 +96,5 @@ def risk_by_tract(spark: SparkSession, data_dir: str, percent: float = 1, top_tr
         spark, [lambda: rank_sites(_scores(spark, data_dir), SCORING_SET), lambda: sites_in_tracts(spark, data_dir)]
     )
     flagged = ranked.withColumn("is_flagged", in_top(basis_points(percent), "risk_rank"))
-    on_land = lookup(sites, land_tracts(load_table(spark, data_dir, "tract_shapes")), ["geoid"], "inner")
+    on_land = salted_lookup(sites, land_tracts(load_table(spark, data_dir, "tract_shapes")), ["geoid"], SITE, "semi")
     return rank_tracts(sum_by_tract(flagged, on_land, SCORING_SET), "predicted_failures", SCORING_SET, top_tracts)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.config import parse_splits, read_settings
-from lapsecast.operators.records import SITE, dated, each_record, load_records, with_dates
+from lapsecast.operators.records import SITE, dated, load_records, with_dates
 from lapsecast.operators.splits import SplitSet, hold_out_from, hold_out_random, hold_out_recent, sets_of
 from lapsecast.sources.outputs import output_folder
 from lapsecast.sources.schemas import LABEL
@@ -51,8 +51,8 @@ def temporal_splits(
 def date_holdouts(spark: SparkSession, data_dir: str, first_test_day: date = date(2015, 1, 1)) -> DataFrame:
     """Give each dated record its role under two rules: test from a fixed day, and test on the most recent year."""
     records = dated(load_records(spark, data_dir)).select("license_id", "issued")
-    roles = hold_out_recent(hold_out_from(records, "issued", first_test_day, "fixed_role"), "issued", role="recent_role")
-    return roles.distinct()
+    roles = hold_out_from(records, "issued", first_test_day, role="fixed_role")
+    return hold_out_recent(roles, "issued", role="recent_role").distinct()
 
 
 def random_holdout(spark: SparkSession, data_dir: str, test_share: float = 0.3, seed: int = 0) -> DataFrame:

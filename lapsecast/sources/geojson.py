@@ -21,7 +21,8 @@ def write_tract_geojson(shapes: DataFrame, path: str) -> None:
     """
     files = max(1, math.ceil(shapes.count() / FEATURES_PER_FILE))
     geometry = F.when(parse_polygons("geometry_json").isNotNull(), F.col("geometry_json")).otherwise("null")
-    feature = F.format_string('{"type":"Feature","properties":%s,"geometry":%s}', F.to_json(F.struct(*PROPERTIES)), geometry)
+    properties = F.to_json(F.struct(*PROPERTIES))
+    feature = F.format_string('{"type":"Feature","properties":%s,"geometry":%s}', properties, geometry)
     features = F.array_join(F.collect_list("feature"), ",")
     (
         shapes.select("vintage", F.pmod(F.xxhash64("feature_id"), F.lit(files)).alias("file"), feature.alias("feature"))

@@ -6,13 +6,19 @@ A written table cuts a plan's lineage, outlives any executor, and tells the opti
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsecast.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
 _own_folders: list[tempfile.TemporaryDirectory] = []
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,19 +45,42 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, and continue from that table."""
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    _tables_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` writes within the block, and nothing else, when it ends.
+
+    Use it around work that writes its results out. A lazy result may still need its tables afterwards.
+    """
+    made: list[str] = []
+    scope = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(scope)
+        for table in made:
+            file_system, location = filesystem.resolve(spark, table)
+            file_system.delete(location, True)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Let a join choose its strategy from the true size of a summary that is probably small.
 
     Spark estimates an aggregate to be about as large as its input, and would shuffle the other side
-    of the join before it finds out better. Unless the estimate is under the broadcast threshold
-    already, the summary is written out: it is broadcast if it proves small, and shuffled if not.
+    of the join before it finds out better. Unless the estimate is small already, the summary is
+    written out: it is broadcast if it proves small, and shuffled if not.
     """
-    estimate = int(str(summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return summary if estimate <= summary.sparkSession._jconf.autoBroadcastJoinThreshold() else materialize(summary)
+    return summary if fits_broadcast(summary) else materialize(summary)

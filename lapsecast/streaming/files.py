@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lapsecast.sources.keyed_table import KeyedTable
 from lapsecast.sources.schemas import SCHEMAS, ddl
+from lapsecast.sources.workspace import temporary_tables
 
 # Records may come again or late without limit, so state is never dropped and must not live on the heap.
 _STATE_ON_DISK = {
@@ -68,7 +69,8 @@ def upserting(
             # A batch that is replayed after a stop must still run to its end, for Spark to rebuild its state.
             batch.write.format("noop").mode("append").save()
         else:
-            table.upsert(changes_of(batch), number)
+            with temporary_tables(table.spark):
+                table.upsert(changes_of(batch), number)
 
     return stream.writeStream.outputMode("update").foreachBatch(apply_batch)
 

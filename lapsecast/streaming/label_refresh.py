@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.operators.panel import PANEL_KEY, labelled_panel
-from lapsecast.operators.records import SITE, dated
+from lapsecast.operators.records import dated
 from lapsecast.operators.sites import merge_summaries, summarize_sites
 from lapsecast.sources.keyed_table import KeyedTable
 from lapsecast.sources.outputs import current_version, read_files, write_output

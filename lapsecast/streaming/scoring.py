@@ -13,7 +13,9 @@ from lapsecast.streaming.files import Inbox, appending
 _SCORES = {"row_id": "bigint", "panel_year": "int", LABEL: "int", "score": "double"}
 
 
-def score_arrivals(spark: SparkSession, inbox: Inbox, model_path: str, output_dir: str, after_year: int) -> StreamingQuery:
+def score_arrivals(
+    spark: SparkSession, inbox: Inbox, model_path: str, output_dir: str, after_year: int
+) -> StreamingQuery:
     """Start a stream that appends one score for each arriving row of a year that the model was not trained on."""
     rows = inbox.read(spark, "saved_features").where(F.col("panel_year") > after_year)
     scores = Classifier.load(spark, model_path).score(rows).select(*_SCORES)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapsecast.functions.geo import POINT
-from lapsecast.operators.records import dated, with_dates
+from lapsecast.operators.records import RECORD, dated, with_dates
 from lapsecast.operators.tracts import TractLocator
 from lapsecast.sources.keyed_table import KeyedTable
 from lapsecast.sources.workspace import materialize
@@ -28,7 +28,7 @@ def track_tract_counts(spark: SparkSession, inbox: Inbox, locator: TractLocator,
 
     def new_totals(batch: DataFrame) -> DataFrame:
         kind = F.col("application_type")
-        placed = locator.place(materialize(batch)).fillna({"geoid_2010": NO_TRACT})
+        placed = locator.place(materialize(batch), RECORD).fillna({"geoid_2010": NO_TRACT})
         added = placed.groupBy(_KEY).agg(F.count("*"), F.count_if(kind == "ISSUE"), F.count_if(kind == "RENEW"))
         added = added.toDF(*_KEY, *_COUNTS)
         if table.last_batch() is None:

@@ -9,8 +9,10 @@ from lapsecast.sources.schemas import LICENSE_DATES, SAVED_FEATURE_COLUMNS, SCHE
 from tests.support import read_rows, sample_dir, write_tables
 
 NAN, INFINITY = float("nan"), float("inf")
-TEXTS = ["", " ", 'say "hi"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "a,b", "Ünï 𝒳", "￿", "#1", "null", "TAXI chair"]
-DATES = ["", "2/30/2010", "2/29/2012", "1/1/1899", "12/31/18", "01/01/2019", "1/1/2002", " 1/1/2010", "1/1/2010\n", "5/6/09"]
+TEXTS = ["", " ", 'say "hi"', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "a,b"]
+TEXTS += ["Ünï 𝒳", "￿", "#1", "null", "TAXI chair"]
+DATES = ["2/29/2012", "12/31/18", "01/01/2019", "1/1/2002", "5/6/09"]
+DATES += ["", "2/30/2010", "1/1/1899", " 1/1/2010", "1/1/2010\n"]
 NUMBERS = ["", "0", "-666666666", "1e3", "12.", "7.25", "*", " 5"]
 
 NEVER_NULL = {

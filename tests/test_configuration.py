@@ -9,12 +9,14 @@ from lapsecast.operators.transforms import bin_by_width, fill_with_mean, fill_wi
 from tests.support import frame, tuples
 
 JANUARY, MARCH = {"start": "01/01/2000", "end": "01/31/2000"}, {"start": "2000-03-01", "end": date(2000, 3, 31)}
-VALID = {"name": "run", "models": {"tree": None}, "split_column": "issued", "splits": [{"train": JANUARY, "test": MARCH}]}
+SPLIT = {"train": JANUARY, "test": MARCH}
+VALID = {"name": "run", "models": {"tree": None}, "split_column": "issued", "splits": [SPLIT]}
 
 
 def test_grids_expand_to_named_models():
     specs = expand_grid({"LogisticRegression": {"C": [0.1, 1], "penalty": ["l1"], "n_jobs": -1}, "tree": None})
-    assert [spec.name for spec in specs] == ["LogisticRegression-C0.1-penaltyl1", "LogisticRegression-C1-penaltyl1", "tree"]
+    names = [spec.name for spec in specs]
+    assert names == ["LogisticRegression-C0.1-penaltyl1", "LogisticRegression-C1-penaltyl1", "tree"]
     assert (specs[0].family, specs[0]["C"], specs[2]["max_depth"]) == ("logistic", 0.1, None)
 
 

@@ -50,7 +50,8 @@ def test_yearly_quantiles(spark, awkward_dir):
 def test_reduced_curves_are_exact_at_their_thresholds(spark, awkward_dir):
     scores = pd.read_parquet(f"{awkward_dir}/run_scores.parquet")
     usable = scores[np.isfinite(scores.score) & scores.outcome.isin([0, 1])]
-    sets = {key: rows[["score", "outcome"]].to_numpy().T for key, rows in usable.groupby(["run_id", "model_name", "split_index"])}
+    groups = usable.groupby(["run_id", "model_name", "split_index"])
+    sets = {key: rows[["score", "outcome"]].to_numpy().T for key, rows in groups}
     points = tuples(approx_precision_recall(spark, awkward_dir))
     assert [point[:4] for point in points] == [(*key, percent) for key in sorted(sets) for percent in range(1, 101)]
     for *key, percent, threshold, flagged, precision, recall in points:
@@ -58,7 +59,8 @@ def test_reduced_curves_are_exact_at_their_thresholds(spark, awkward_dir):
         found = outcomes[values >= threshold]
         assert threshold in values
         assert_near_rank(percent / 100, (values > threshold).sum(), len(found), len(values))
-        assert (flagged, precision, recall) == pytest.approx((len(found), found.mean(), found.sum() / max(outcomes.sum(), 1)))
+        assert flagged == len(found)
+        assert (precision, recall) == pytest.approx((found.mean(), found.sum() / max(outcomes.sum(), 1)))
 
 
 def test_one_curve_loads_alone_even_if_it_shares_a_folder(spark, awkward_dir, tmp_path):

@@ -71,11 +71,13 @@ def test_the_earlier_period_owns_shared_years(spark):
 
 
 def test_missing_numbers(spark):
-    check(spark, finite, {float("nan"): None, float("inf"): None, float("-inf"): None, None: None, -1.5: -1.5}, "double")
+    missing = dict.fromkeys([float("nan"), float("inf"), float("-inf"), None])
+    check(spark, finite, {**missing, -1.5: -1.5}, "double")
 
 
 def test_top_shares_are_exact(spark):
-    check(spark, lambda rows: rows_in_top(rows, basis_points(0.29)), {10_000: 29, 344: 0, 10**14: 29 * 10**10}, "bigint")
+    cases = {10_000: 29, 344: 0, 10**14: 29 * 10**10}
+    check(spark, lambda rows: rows_in_top(rows, basis_points(0.29)), cases, "bigint")
     with pytest.raises(ValueError):
         basis_points(101)
 
@@ -95,8 +97,10 @@ def test_both_geometry_types_are_read(spark):
 
 def test_broken_geometry_is_null(spark):
     # Deliberately corrupted geometries, made up for the test.
-    coordinates = ["[]", "[[]]", "null", "[[[0]]]", '[[[0,"a"]]]', "[[[0,null]]]", "[[0,1]]", f"[{TRIANGLE}]", "[[[0,NaN]]]"]
+    coordinates = ["[]", "[[]]", "null", "[[0,1]]", f"[{TRIANGLE}]"]
+    coordinates += ["[[[0]]]", '[[[0,"a"]]]', "[[[0,null]]]", "[[[0,NaN]]]"]
     texts = [f'{{"type":"Polygon","coordinates":{value}}}' for value in coordinates]
-    texts += [f'{{"type":"{kind}","coordinates":{TRIANGLE}}}' for kind in ("MultiLineString", "MultiPolygon", "polygon")]
+    kinds = ("MultiLineString", "MultiPolygon", "polygon")
+    texts += [f'{{"type":"{kind}","coordinates":{TRIANGLE}}}' for kind in kinds]
     texts += ["", "null", "[]", '{"type":"Polygon"', f'{{"type":"Polygon","coordinates":{TRIANGLE}}} x']
     check(spark, parse_polygons, dict.fromkeys(texts))

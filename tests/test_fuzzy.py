@@ -60,7 +60,8 @@ def test_edit_matches_equal_brute_force(spark, texts):
 
 
 def test_chain_jobs_normalise_names_and_count_records(spark, tmp_path):
-    names = ["ZORVAK STORES", "Zorvak Stores", "zorvak,  store's", "Zorvak Stores #12 LLC", "Quill", "ÉCLAT", "...", "", None]
+    names = ["ZORVAK STORES", "Zorvak Stores", "zorvak,  store's", "Zorvak Stores #12 LLC"]
+    names += ["Quill", "ÉCLAT", "...", "", None]
     companies = ["Zorvak Stores", "ZORVAK STORES", "Éclat", "Mirth Fuel, Inc.", "", None]
     licenses = [license_row(at, at, None, legal_name=name) for at, name in enumerate(names)]
     listed = [{"list_rank": 1, "company": company} for company in companies]
@@ -69,7 +70,8 @@ def test_chain_jobs_normalise_names_and_count_records(spark, tmp_path):
     def plain(text):
         return " ".join(re.sub(f"[{re.escape(string.punctuation)}]", "", text.lower()).split())
 
-    for job, normalise, similarity in [(chain_fuzzy_match, str.lower, ratio), (chain_fuzzy_match_approx, plain, edit_similarity)]:
+    matchers = [(chain_fuzzy_match, str.lower, ratio), (chain_fuzzy_match_approx, plain, edit_similarity)]
+    for job, normalise, similarity in matchers:
         records = Counter(filter(None, map(normalise, filter(None, names))))
         expected = brute_force(records, [normalise(company) for company in companies if company], similarity)
         found = job(spark, data_dir).select("business_name", "company_name", "similarity", "records")

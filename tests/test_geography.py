@@ -19,15 +19,19 @@ def square(west, south, side):
     return [[west, south], [west + side, south], [west + side, south + side], [west, south + side], [west, south]]
 
 
+def geojson(kind, rings):
+    return json.dumps({"type": kind, "coordinates": rings})
+
+
 def locate(spark, geometries, points):
     codes = {"vintage": 2010, "state_fips": "", "county_fips": ""}
     shapes = [
-        {**codes, "feature_id": at, "tract_code": code, "geometry_json": json.dumps({"type": kind, "coordinates": rings})}
+        {**codes, "feature_id": at, "tract_code": code, "geometry_json": geojson(kind, rings)}
         for at, (code, kind, rings) in enumerate(geometries)
     ]
     locator = TractLocator(spark.createDataFrame(arrow_table("tract_shapes", shapes)), [2010])
     rows = frame(spark, "at int, longitude double, latitude double", [(at, *point) for at, point in enumerate(points)])
-    return [geoid for _, geoid in tuples(locator.place(rows).select("at", "geoid_2010"))]
+    return [geoid for _, geoid in tuples(locator.place(rows, ["at"]).select("at", "geoid_2010"))]
 
 
 def test_holes_pieces_notches_and_overlaps(spark):
@@ -94,12 +98,14 @@ def test_radius_sums_equal_brute_force(spark, layout):
     rows = frame(spark, POINTS, located + unlocated)
     sums = sum_within_radius(rows, rows, 1.0, {"n": F.lit(1), "ids": F.col("id")}, ["year"], **layout)
     expected = [(at, year, 0, 0) for at, year, *_ in unlocated]
-    expected += [(*point[:2], near.sum(), np.flatnonzero(near).sum()) for point, near in zip(located, within(located, 1))]
+    for point, near in zip(located, within(located, 1)):
+        expected.append((*point[:2], near.sum(), np.flatnonzero(near).sum()))
     assert tuples(sums) == sorted(expected)
 
 
 def test_the_radius_is_sharp(spark):
-    rows = frame(spark, POINTS, [(0, 1, 40.0, 5.0), (1, 1, 40 + 0.99999999 * KM, 5.0), (2, 1, 40 - 1.00000001 * KM, 5.0)])
+    latitudes = [40.0, 40 + 0.99999999 * KM, 40 - 1.00000001 * KM]
+    rows = frame(spark, POINTS, [(at, 1, latitude, 5.0) for at, latitude in enumerate(latitudes)])
     assert tuples(sum_within_radius(rows, rows, 1.0, {"n": F.lit(1)})) == [(0, 1, 2), (1, 1, 2), (2, 1, 1)]
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsecast.operators.cogroups import cogroup_in_chunks
-from lapsecast.operators.joins import attach, lookup, with_group_stats
+from lapsecast.operators.joins import attach, lookup, salted_lookup, with_group_stats
 from lapsecast.operators.quantiles import exact_quantiles
 from lapsecast.operators.ranking import top_rows, with_rank, with_running_totals
 from lapsecast.plans import audit, audit_sql, neighborhood, neighborhood_sql, panel, scores, scores_sql
@@ -84,6 +84,16 @@ def test_a_hot_key_is_split_when_its_own_counts_are_joined_back(spark):
         assert "skew=true" not in executed_plan(rows.join(rows.groupBy("key").count(), "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "semi"])
+def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id")).cast("int").alias("key")
+    rows, table = spark.range(6000).select(key, "id"), spark.range(0, 6000, 2).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookup(rows, table, ["key"], ["id"], how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    per_task = [count for _, count in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_lookup_matches_keys_of_different_widths(spark):
     table = frame(spark, "key bigint, name string", [(1, "one"), (2**40, "huge"), (None, "none")])
     assert tuples(lookup(frame(spark, "key int", [(1,), (None,)]), table, ["key"])) == [(None, None), (1, "one")]

@@ -148,7 +148,8 @@ def test_saved_models_score_as_before(spark, fits, scores, table, tmp_path):
 
     def reloaded_scores(name):
         fits[name].classifier.save(spark, str(tmp_path / name))
-        return [score for _, score in tuples(Classifier.load(spark, str(tmp_path / name)).score(rows).select("id", "score"))]
+        scored = Classifier.load(spark, str(tmp_path / name)).score(rows)
+        return [score for _, score in tuples(scored.select("id", "score"))]
 
     reloaded = in_parallel(spark, [lambda name=name: reloaded_scores(name) for name in scores.columns])
     assert np.array_equal(np.transpose(reloaded), scores[2000:2200])
@@ -156,7 +157,8 @@ def test_saved_models_score_as_before(spark, fits, scores, table, tmp_path):
 
 def test_train_sets_without_rows_or_with_one_class(spark, train):
     grid = {"tree": {}, "logistic": {}}
-    assert {one.reason for one in fit(spark, train.assign(a=np.nan), grid).values()} == {"there are no complete train rows"}
+    no_rows = fit(spark, train.assign(a=np.nan), grid)
+    assert {one.reason for one in no_rows.values()} == {"there are no complete train rows"}
     one_class = fit(spark, train[:20].assign(y=1), grid)
     assert one_class["logistic"].reason == "the train rows lack a class"
     assert scores_of(spark, one_class, train[:3]).to_dict("list") == {"tree": [1, 1, 1]}
@@ -174,7 +176,8 @@ def test_separable_and_featureless_rows(spark, train):
 
 def test_indicator_names_are_fixed_in_training_or_hashed_if_too_many(spark):
     schema = "x boolean, names array<string>"
-    train, test = frame(spark, schema, [(True, ["b", "a"]), (False, ["c"])]), frame(spark, schema, [(None, ["c", "new"])])
+    train = frame(spark, schema, [(True, ["b", "a"]), (False, ["c"])])
+    test = frame(spark, schema, [(None, ["c", "new"])])
     encoder = FeatureEncoder.learn(train, ["x", "names"])
     assert encoder.input_names == ["x", "a", "b", "c"]
     assert encoder.encode(test).first().features.toArray().tolist() == [0, 0, 0, 1]
@@ -198,7 +201,8 @@ def test_the_family_grids_predict_the_next_test_year(spark, tmp_path):
         by_model = scores.toArrow().to_pandas().groupby("model_name")
         areas = [area_under_curve(rows.not_renewed_2yrs, rows.score) for _, rows in by_model]
         assert len(areas) == models and max(areas) >= best and min(areas) >= worst
-    written = [read_output(spark, f"{output}/{name}") for name in ("logistic_weights", "boosting_fits", "adaboost_stumps")]
+    tables = ("logistic_weights", "boosting_fits", "adaboost_stumps")
+    written = [read_output(spark, f"{output}/{name}") for name in tables]
     assert [rows.count() for rows in written] == [100, 3, 10]
 
 

@@ -57,7 +57,8 @@ def test_a_shortened_search_across_blocks_still_finds_most_neighbors(spark):
 
 def test_similar_businesses_have_true_distances(spark):
     rows = pd.read_parquet(f"{sample_dir('sf0.01')}/saved_features.parquet").dropna().set_index("row_id")
-    train, test = (rows.query(years)[list(SAVED_FEATURE_COLUMNS)] for years in ("panel_year <= 2013", "panel_year == 2015"))
+    features = rows[list(SAVED_FEATURE_COLUMNS)]
+    train, test = features[rows.panel_year <= 2013], features[rows.panel_year == 2015]
     spread = train.std(ddof=0)
     true = distances((test / spread).to_numpy(), (train / spread).to_numpy())
 

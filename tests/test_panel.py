@@ -65,7 +65,8 @@ def test_area_counts_and_generators_with_and_without_leakage(spark):
         AreaCount("zip_code", "lagged", lag_years=1),
     ]
     builder = FeatureBuilder((), counts, list(GENERATORS.values()))
-    columns = ["panel_year", "with_self", "others", "lagged", "num_not_renewed_1km", "failed_last_year", "prior_renewals"]
+    generated = ["num_not_renewed_1km", "failed_last_year", "prior_renewals"]
+    columns = ["panel_year", "with_self", "others", "lagged", *generated]
     assert tuples(builder.training_table(records).where("account_number = 2").select(columns)) == [
         (2010, 0, 0, 0, 0, 0, 0),
         (2011, 1, 1, 0, 1, 0, 1),

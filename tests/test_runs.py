@@ -69,7 +69,8 @@ def test_each_split_is_scored_and_evaluated_by_its_own_model(spark, results, fea
     run = runs.latest_run(spark, output, "stump")
     evaluations = to_pandas(run.table("evaluations")).set_index("split_index")
     for index in range(1, 7):
-        train, test = (feature_sets.query(f"split_index == {index} and set_role == '{role}'") for role in ("train", "test"))
+        split = feature_sets[feature_sets.split_index == index]
+        train, test = split[split.set_role == "train"], split[split.set_role == "test"]
         test, scores = test.sort_values(SITE), results["run"].query(f"split_index == {index}").sort_values(SITE)
         classifier = Classifier.load(spark, run.model_path("tree-max_depth1", index))
         assert not {*SITE, "panel_year", "not_renewed_2yrs"} & set(classifier.encoder.input_names)
@@ -78,7 +79,8 @@ def test_each_split_is_scored_and_evaluated_by_its_own_model(spark, results, fea
 
         top = scores.sort_values("score", ascending=False, kind="stable")[: len(scores) // 10]
         expected = [len(train), area_under_curve(scores.not_renewed_2yrs, scores.score), top.not_renewed_2yrs.mean()]
-        assert evaluations.loc[index, ["train_rows", "roc_auc", "precision_at_1000bp"]].tolist() == pytest.approx(expected)
+        written = evaluations.loc[index, ["train_rows", "roc_auc", "precision_at_1000bp"]]
+        assert written.tolist() == pytest.approx(expected)
     assert evaluations.roc_auc.mean() > 0.62
 
 
@@ -118,7 +120,8 @@ def test_the_target_list(spark, results, feature_sets, data_dir, output):
 
 
 def test_tract_results_add_up_the_site_results(spark, results, data_dir, output):
-    tracts, sites = results["clusters"].set_index("geoid").sort_index(), to_pandas(read_output(spark, f"{output}/site_results"))
+    tracts = results["clusters"].set_index("geoid").sort_index()
+    sites = to_pandas(read_output(spark, f"{output}/site_results"))
     assert set(tracts.index) == set(sql_result(LAND_TRACTS, data_dir)["geoid"].to_pylist())
     assert len(sites) == len(results["run"].query("split_index == 1")) and sites.is_flagged.sum() == len(sites) // 10
     placed = sites.merge(sql_result(SITE_TRACTS, data_dir).to_pandas(), on=SITE).assign(sites=1)

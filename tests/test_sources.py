@@ -9,6 +9,8 @@ import pytest
 from lapsecast.operators.splits import Span, Split
 from lapsecast.plans.census import unify_census_files
 from lapsecast.plans.ingest import geocode_backlog, ingest_licenses, ingest_tract_shapes, read_ingested
+from lapsecast.session import in_parallel
+from lapsecast.sources import filesystem
 from lapsecast.sources.census_files import write_census_folder
 from lapsecast.sources.geojson import write_tract_geojson
 from lapsecast.sources.keyed_table import KeyedTable
@@ -17,7 +19,7 @@ from lapsecast.sources.outputs import new_version, read_output, read_report, reu
 from lapsecast.sources.schemas import LICENSES
 from lapsecast.sources.split_store import read_split_set, write_split_sets
 from lapsecast.sources.tables import load_table, open_table
-from lapsecast.sources.workspace import materialize, measured, shared_folder
+from lapsecast.sources.workspace import materialize, measured, shared_folder, temporary_tables
 from tests.awkward_data import TEXTS
 from tests.support import arrow_table, assert_same_rows, frame, license_row, spark_settings, tuples, write_tables
 
@@ -66,7 +68,8 @@ def test_another_header_is_refused(spark, tmp_path, header):
 
 def test_portal_downloads_are_read_by_their_own_header(spark, tmp_path):
     row = {"ID": "7-2010", "LICENSE ID": 5, "ACCOUNT NUMBER": 1, "SITE NUMBER": 2, "DATE ISSUED": "1/2/10"}
-    licenses = read_license_csv(spark, write_csv_file(tmp_path / "portal.csv", PORTAL_HEADER, [row]), portal_header=True)
+    download = write_csv_file(tmp_path / "portal.csv", PORTAL_HEADER, [row])
+    licenses = read_license_csv(spark, download, portal_header=True)
     assert tuples(licenses.select("license_id", "record_code", "date_issued")) == [(5, "7-2010", "1/2/10")]
 
 
@@ -91,7 +94,8 @@ def test_geojson_files_are_valid_and_bad_geometry_spoils_nothing(spark, awkward_
 
 def test_only_the_census_folders_that_exist_are_read(spark, tmp_path):
     tract = "state:03> county:001> tract:000100"
-    rows = [(tract, "2010-14", "5", "*"), (tract, "2010-14", "7", "9"), (tract, "2013-17", "1", "1"), ("x", "2010-14", "", "")]
+    rows = [(tract, "2010-14", "5", "*"), (tract, "2010-14", "7", "9"), (tract, "2013-17", "1", "1")]
+    rows.append(("no codes", "2010-14", "", ""))
     detail = frame(spark, "geo_index string, year_range string, b01001_001e string, b19013_001e string", rows)
     write_census_folder(detail, str(tmp_path / "census"), "survey_detail", "2010-14")
     unified = unify_census_files(spark, str(tmp_path / "census"), str(tmp_path / "out"))
@@ -150,6 +154,15 @@ def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
         assert measured(spark.range(3)).inputFiles()
 
 
+def test_a_block_removes_only_its_own_intermediate_tables(spark, tmp_path):
+    earlier = materialize(spark.range(3))
+    with temporary_tables(spark):
+        (inner,) = in_parallel(spark, [lambda: materialize(earlier)])
+        files, kept = inner.inputFiles(), write_output(inner, str(tmp_path))
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert earlier.count() == kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
