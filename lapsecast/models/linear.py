@@ -4,6 +4,7 @@ Both minimise C times the summed loss plus a penalty on the weights of standardi
 The intercept is free, and the fitted weights apply to the features as they are.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
@@ -20,6 +21,8 @@ from lapsecast.models.grid import ModelSpec
 from lapsecast.models.vectors import TrainingSet, to_matrix, vector_parts
 from lapsecast.sources import filesystem
 
+# A gradient over fewer rows than this takes less time than starting its task.
+_MIN_ROWS_PER_GRADIENT_TASK = 25_000
 _CONVERGED_STEP = 1e-6
 _CONSTANT_SPREAD = 1e-9
 
@@ -45,24 +48,24 @@ class LinearModel(Model):
         return cls(**filesystem.read_json(spark, f"{path}/weights.json"))
 
 
-def _solver_settings(train: TrainingSet, spec: ModelSpec) -> dict[str, float]:
-    """MLlib averages the loss where C weighs its sum."""
-    return {"regParam": 1 / (spec["C"] * train.size), "maxIter": spec["max_iter"]}
+def _fit_by_mllib(estimator: LogisticRegression | LinearSVC, train: TrainingSet, spec: ModelSpec) -> LinearModel:
+    # MLlib averages the loss where C weighs its sum.
+    estimator.setRegParam(1 / (spec["C"] * train.size)).setMaxIter(spec["max_iter"])
+    fitted = estimator.fit(train.rows.coalesce(math.ceil(train.size / _MIN_ROWS_PER_GRADIENT_TASK)))
+    gives_probability = isinstance(estimator, LogisticRegression)
+    return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept, gives_probability)
 
 
 def fit_logistic(train: TrainingSet, spec: ModelSpec) -> LinearModel:
     """Fit a logistic regression with an l1 or l2 penalty, by MLlib."""
-    estimator = LogisticRegression(elasticNetParam=float(spec["penalty"] == "l1"), **_solver_settings(train, spec))
-    fitted = estimator.fit(train.rows)
-    return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept, gives_probability=True)
+    return _fit_by_mllib(LogisticRegression(elasticNetParam=float(spec["penalty"] == "l1")), train, spec)
 
 
 def fit_hinge_svm(train: TrainingSet, spec: ModelSpec) -> LinearModel:
     """Fit a support vector machine on the plain hinge loss, by MLlib."""
     if spec["penalty"] != "l2":
         raise CannotFit("support vector machines take only the l2 penalty")
-    fitted = LinearSVC(**_solver_settings(train, spec)).fit(train.rows)
-    return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept, gives_probability=False)
+    return _fit_by_mllib(LinearSVC(), train, spec)
 
 
 def fit_squared_hinge_svms(train: TrainingSet, specs: Sequence[ModelSpec]) -> list[LinearModel]:

@@ -4,9 +4,11 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,17 +53,22 @@ class FeatureEncoder:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. Missing numbers count as 0, and unknown names are ignored."""
-        inputs = {f"_input_{slot}": F.coalesce(finite(column), F.lit(0.0)) for slot, column in enumerate(self.numbers)}
-        encoded, parts = rows.withColumns(inputs), list(inputs)
-        if self.vocabulary is None or self.vocabulary:
-            settings = {"inputCol": "_names", "outputCol": "_indicators", "binary": True}
-            if self.vocabulary is None:
-                indicators = HashingTF(numFeatures=MAX_INDICATORS, **settings)
-            else:
-                indicators = CountVectorizerModel.from_vocabulary(list(self.vocabulary), **settings)
-            names = F.concat(*(F.coalesce(column, F.array()) for column in self.name_lists))
-            encoded, parts = indicators.transform(encoded.withColumn("_names", names)), [*parts, "_indicators"]
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).drop("_names", *parts)
+        numbers, stages = self._recipe
+        encoded = rows.withColumns(numbers)
+        if self.name_lists:
+            encoded = encoded.withColumn("_names", F.concat(*(F.coalesce(name, F.array()) for name in self.name_lists)))
+        return stages.transform(encoded).drop("_names", "_indicators", *numbers)
+
+    @cached_property
+    def _recipe(self) -> tuple[dict[str, Column], PipelineModel]:
+        numbers = {f"_input_{at}": F.coalesce(finite(name), F.lit(0.0)) for at, name in enumerate(self.numbers)}
+        settings, stages = {"inputCol": "_names", "outputCol": "_indicators", "binary": True}, []
+        if self.vocabulary is None:
+            stages.append(HashingTF(numFeatures=MAX_INDICATORS, **settings))
+        elif self.vocabulary:
+            stages.append(CountVectorizerModel.from_vocabulary(list(self.vocabulary), **settings))
+        parts = [*numbers, "_indicators"] if stages else list(numbers)
+        return numbers, PipelineModel([*stages, VectorAssembler(inputCols=parts, outputCol="features")])
 
 
 @dataclass(frozen=True)

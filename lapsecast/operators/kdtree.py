@@ -1,4 +1,4 @@
-"""A k-d tree over one task's points, which lets distance searches skip whole boxes of them."""
+"""Grouping a bounded number of points into boxes, so that distance searches can skip whole boxes."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -8,22 +8,18 @@ import numpy as np
 # Boxes span only the axes with the widest spread; fewer axes still give valid lower bounds.
 MAX_AXES = 16
 
+_POINTS_TO_JUDGE_SPREAD = 48
+
 
 @dataclass(frozen=True)
 class KdTree:
-    """Nodes in parallel arrays, parents before children. A node's right child follows its left child."""
+    """Nodes in parallel arrays, parents before children. A leaf has ``left`` -1; a right child follows its left."""
 
     axes: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
     left: np.ndarray
     split_axis: np.ndarray
     split_value: np.ndarray
 
-    @property
-    def leaves(self) -> np.ndarray:
-        return np.flatnonzero(self.left < 0)
-
     def leaf_of(self, points: np.ndarray) -> np.ndarray:
         """The leaf whose cell holds each point."""
         points, nodes = points[:, self.axes], np.zeros(len(points), np.int64)
@@ -32,18 +28,35 @@ class KdTree:
             nodes[moving] = self.left[at] + (points[moving, self.split_axis[at]] > self.split_value[at])
         return nodes
 
+    def with_boxes(self, leaves: np.ndarray, leaf_low: np.ndarray, leaf_high: np.ndarray) -> "BoxTree":
+        """The tree with a bounding box for every node, from those of the leaves that hold any points."""
+        low, high = (np.full((len(self.left), len(self.axes)), bound) for bound in (np.inf, -np.inf))
+        low[leaves], high[leaves] = leaf_low, leaf_high
+        for node in np.flatnonzero(self.left >= 0)[::-1]:
+            children = slice(self.left[node], self.left[node] + 2)
+            low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
+        return BoxTree(**vars(self), low=low, high=high)
+
+
+@dataclass(frozen=True)
+class BoxTree(KdTree):
+    """A tree that knows the extent of the points under each node."""
+
+    low: np.ndarray
+    high: np.ndarray
+
+    def squared_gaps(self, points: np.ndarray, nodes: np.ndarray | int = 0) -> np.ndarray:
+        """The squared distance from each point to the box of its node; by default, to that of all points."""
+        spots = points[:, self.axes]
+        return ((spots - np.clip(spots, self.low[nodes], self.high[nodes])) ** 2).sum(axis=1)
+
     def leaves_within(self, points: np.ndarray, squared_reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Point numbers, ascending, each paired with the leaves whose box lies within its reach."""
-        points = points[:, self.axes]
         owners, nodes, found = np.arange(len(points)), np.zeros(len(points), np.int64), []
-        while True:
-            spots = points[owners]
-            near = squared_gap(spots, spots, self.low[nodes], self.high[nodes]) <= squared_reach[owners]
-            inner = self.left[nodes] >= 0
+        while not found or owners.size:
+            near, inner = self.squared_gaps(points[owners], nodes) <= squared_reach[owners], self.left[nodes] >= 0
             found.append((owners[near & ~inner], nodes[near & ~inner]))
             children = self.left[nodes[near & inner]]
-            if not children.size:
-                break
             owners, nodes = np.tile(owners[near & inner], 2), np.concatenate([children, children + 1])
         owners, leaves = map(np.concatenate, zip(*found))
         order = np.argsort(owners, kind="stable")
@@ -51,8 +64,8 @@ class KdTree:
 
 
 @dataclass(frozen=True)
-class Leaves:
-    """The leaves of a tree: their boxes, and the numbers of their points laid end to end."""
+class Boxes:
+    """Groups of nearby points: their corners, one row per axis, and the numbers of their points end to end."""
 
     axes: np.ndarray
     low: np.ndarray
@@ -61,57 +74,71 @@ class Leaves:
     starts: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def around(cls, points: np.ndarray, box_rows: int) -> "Boxes":
+        """Group points into boxes of at most ``box_rows`` each."""
+        tree, leaves = build_tree(points, box_rows)
+        members, sizes = np.concatenate(leaves), np.array([len(leaf) for leaf in leaves])
+        starts, by_axis = np.cumsum(sizes) - sizes, points[:, tree.axes].T.take(members, axis=1)
+        corners = (extreme.reduceat(by_axis, starts, axis=1) for extreme in (np.minimum, np.maximum))
+        return cls(tree.axes, *corners, members, starts, sizes)
+
     def __iter__(self) -> Iterator[np.ndarray]:
         return iter(np.split(self.members, self.starts[1:]))
 
     def members_of(self, chosen: np.ndarray) -> np.ndarray:
-        """The points of the leaves chosen by a mask or by number."""
+        """The points of the boxes chosen by a mask or by number."""
         sizes = self.sizes[chosen]
         return self.members[np.repeat(self.starts[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
+    def squared_gaps(self, points: np.ndarray) -> np.ndarray:
+        """The squared distance from each point to each box."""
+        total = np.zeros((len(points), len(self.sizes)))
+        for axis, low, high in zip(self.axes, self.low, self.high):
+            values = points[:, axis, None]
+            gap = np.minimum(np.maximum(values, low), high) - values
+            total += gap * gap
+        return total
 
-def squared_gap(low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.ndarray) -> np.ndarray:
-    """The least squared distance between boxes; the last dimension holds the axes."""
-    gap = np.maximum(np.maximum(low_a - high_b, low_b - high_a), 0)
-    return np.einsum("...i,...i->...", gap, gap)
+    def squared_range(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per box, a lower and an upper bound of all squared distances between it and the points."""
+        low, high = (extreme(points[:, self.axes], axis=0)[:, None] for extreme in (np.min, np.max))
+        least = np.maximum(np.maximum(low - self.high, self.low - high), 0)
+        return (least**2).sum(axis=0), (np.maximum(high - self.low, self.high - low) ** 2).sum(axis=0)
 
 
 def build_tree(points: np.ndarray, leaf_rows: int) -> tuple[KdTree, list[np.ndarray]]:
     """Halve the points along their widest axis until no leaf exceeds ``leaf_rows``; also list each leaf's points."""
     axes = np.sort(np.argsort(-points.std(axis=0))[:MAX_AXES])
-    by_axis = np.ascontiguousarray(points[:, axes].T)
-    groups, nodes, leaves = [np.arange(len(points))], [], []
+    points, groups, nodes, leaves = points[:, axes], [np.arange(len(points))], [], []
     for members in groups:
-        coordinates = by_axis.take(members, axis=1)
-        low, high = coordinates.min(axis=1), coordinates.max(axis=1)
         if len(members) <= leaf_rows:
-            nodes.append((low, high, -1, 0, 0.0))
+            nodes.append((-1, 0, 0.0))
             leaves.append(members)
             continue
-        axis = int(np.argmax(high - low))
-        values = coordinates[axis]
+        axis = _widest_axis(points, members)
+        values = points[members, axis]
         goes_left = _lower_half(values)
-        nodes.append((low, high, len(groups), axis, values[goes_left].max()))
+        nodes.append((len(groups), axis, values[goes_left].max()))
         groups += [members[goes_left], members[~goes_left]]
     return KdTree(axes, *map(np.array, zip(*nodes))), leaves
 
 
+def _widest_axis(points: np.ndarray, members: np.ndarray) -> int:
+    """Judged by the middle half of a few points, since a long tail says little about the halves."""
+    few = np.sort(points[members[:: max(1, len(members) // _POINTS_TO_JUDGE_SPREAD)]], axis=0)
+    spread = few[-1 - len(few) // 4] - few[len(few) // 4]
+    return int(np.argmax(spread if spread.any() else np.ptp(points[members], axis=0)))
+
+
 def _lower_half(values: np.ndarray) -> np.ndarray:
     """About half of the values, keeping equal values together unless all are equal."""
     half = len(values) // 2
     median = np.partition(values, half)[half]
-    below, above = values < median, values > median
-    if not (below.any() or above.any()):
+    below, above = np.count_nonzero(values < median), np.count_nonzero(values > median)
+    if not below and not above:
         return np.arange(len(values)) < half
-    return below if np.count_nonzero(below) >= np.count_nonzero(above) else ~above
-
-
-def split_into_leaves(points: np.ndarray, leaf_rows: int) -> Leaves:
-    """Group nearby points into boxes of at most ``leaf_rows`` points."""
-    tree, members = build_tree(points, leaf_rows)
-    sizes = np.array([len(leaf) for leaf in members])
-    boxes = tree.low[tree.leaves], tree.high[tree.leaves]
-    return Leaves(tree.axes, *boxes, np.concatenate(members), np.cumsum(sizes) - sizes, sizes)
+    return values < median if below >= above else values <= median
 
 
 def squared_distances(here: np.ndarray, there: np.ndarray) -> np.ndarray:

@@ -6,8 +6,6 @@ come that close. A task holds one block and one chunk of queries, and returns at
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import stable_uniform
 from lapsecast.operators.cogroups import as_lists, as_matrix, cogroup_in_chunks
-from lapsecast.operators.kdtree import KdTree, Leaves, build_tree, split_into_leaves, squared_distances, squared_gap
+from lapsecast.operators.kdtree import Boxes, BoxTree, KdTree, build_tree, squared_distances
 from lapsecast.operators.ranking import top_rows
 from lapsecast.sources.tables import small_table
 from lapsecast.sources.workspace import materialize
@@ -28,7 +26,7 @@ QUERIES_PER_TASK = 6_000
 _NEIGHBORS = "neighbors array<struct<distance double, neighbor_id bigint, neighbor_label int>>"
 _SAMPLE_ROWS_PER_BLOCK = 64
 _MAX_SAMPLE_VALUES = 2**24
-_TRAIN_ROWS_PER_BOX = 64
+_TRAIN_ROWS_PER_BOX = 160
 _QUERIES_PER_BOX = 32
 # Distances are widened by this share wherever rounding could otherwise rule out a true neighbor.
 _ROUNDING = 1e-9
@@ -75,7 +73,7 @@ def _ddl(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()
 
 
-def _cut_into_blocks(train: DataFrame, size: int, width: int, block_rows: int) -> tuple[DataFrame, KdTree]:
+def _cut_into_blocks(train: DataFrame, size: int, width: int, block_rows: int) -> tuple[DataFrame, BoxTree]:
     """Choose block borders from a sample of bounded size, then measure each block's true bounding box."""
     sample_rows = min(math.ceil(size / block_rows) * _SAMPLE_ROWS_PER_BLOCK, _MAX_SAMPLE_VALUES // width)
     sample = train.where(stable_uniform(["neighbor_id"], seed=0) < sample_rows / size).select("point").toArrow()
@@ -83,13 +81,8 @@ def _cut_into_blocks(train: DataFrame, size: int, width: int, block_rows: int) -
     train = materialize(_with_block(train, tree, width))
 
     corners = (F.array(*(extreme(F.col("point")[int(axis)]) for axis in tree.axes)) for extreme in (F.min, F.max))
-    blocks, lows, highs = train.groupBy("_block").agg(*corners).toArrow().columns
-    low, high = np.full_like(tree.low, math.inf), np.full_like(tree.high, -math.inf)
-    low[blocks.to_numpy()], high[blocks.to_numpy()] = as_matrix(lows, len(tree.axes)), as_matrix(highs, len(tree.axes))
-    for node in np.flatnonzero(tree.left >= 0)[::-1]:
-        children = slice(tree.left[node], tree.left[node] + 2)
-        low[node], high[node] = low[children].min(axis=0), high[children].max(axis=0)
-    return train, replace(tree, low=low, high=high)
+    blocks, *corners = train.groupBy("_block").agg(*corners).toArrow().columns
+    return train, tree.with_boxes(blocks.to_numpy(), *(as_matrix(corner, len(tree.axes)) for corner in corners))
 
 
 def _with_block(rows: DataFrame, tree: KdTree, width: int) -> DataFrame:
@@ -100,16 +93,16 @@ def _with_block(rows: DataFrame, tree: KdTree, width: int) -> DataFrame:
     return rows.withColumn("_block", block_of("point"))
 
 
-def _with_blocks_in_reach(queries: DataFrame, tree: KdTree, width: int, thoroughness: float) -> DataFrame:
+def _with_blocks_in_reach(queries: DataFrame, tree: BoxTree, width: int, thoroughness: float) -> DataFrame:
     """One row per query and block to visit. The query's own block is searched without a limit."""
 
     @F.arrow_udf("struct<home bigint, near array<bigint>>")
     def blocks_of(points: pa.Array, limits: pa.Array) -> pa.Array:
         matrix = as_matrix(points, width)
-        home, spots = tree.leaf_of(matrix), matrix[:, tree.axes]
-        floor = squared_gap(spots, spots, tree.low[0], tree.high[0])
-        owners, leaves = tree.leaves_within(matrix, _shortened(limits.to_numpy(), floor, thoroughness))
-        return pa.StructArray.from_arrays([home, as_lists(owners, pa.array(leaves), len(matrix))], ["home", "near"])
+        reach = _shortened(limits.to_numpy(), tree.squared_gaps(matrix), thoroughness)
+        owners, leaves = tree.leaves_within(matrix, reach)
+        near = as_lists(owners, pa.array(leaves), len(matrix))
+        return pa.StructArray.from_arrays([tree.leaf_of(matrix), near], ["home", "near"])
 
     home = F.col("_blocks.home")
     return (
@@ -130,8 +123,10 @@ def _limits_in_block(queries: pa.Table, train: pa.Table, columns: list[str], wid
     limits = np.full(len(queries), math.inf)
     if len(queries) and len(train) >= k:
         here, there = as_matrix(queries["point"], width), as_matrix(train["point"], width)
-        for members, _, _, limit in _first_looks(here, there, split_into_leaves(there, _TRAIN_ROWS_PER_BOX), k, limits):
-            limits[members] = limit
+        boxes = Boxes.around(there, _TRAIN_ROWS_PER_BOX)
+        for members in Boxes.around(here, _QUERIES_PER_BOX):
+            closest = boxes.members_of(_closest_boxes(boxes, boxes.squared_gaps(here[members]), k))
+            limits[members] = _kth_limit(here[members], squared_distances(here[members], there[closest]), k)
     return queries.select(columns).append_column("_limit", pa.array(limits))
 
 
@@ -145,20 +140,6 @@ def _neighbors_in_block(
     return queries.select(keys).append_column("neighbors", neighbors).take(np.flatnonzero(np.bincount(owners)))
 
 
-def _first_looks(
-    here: np.ndarray, there: np.ndarray, boxes: Leaves, k: int, limits: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per box of queries: its members, their gaps to all train boxes, the closest boxes, and the limits those set."""
-    for members in split_into_leaves(here, _QUERIES_PER_BOX):
-        spots = here[members][:, None, boxes.axes]
-        gaps = squared_gap(spots, spots, boxes.low, boxes.high)
-        by_gap = np.argsort(gaps.min(axis=0))
-        closest = by_gap[: np.searchsorted(np.cumsum(boxes.sizes[by_gap]), 2 * k + 4 * _TRAIN_ROWS_PER_BOX) + 1]
-        closest = np.union1d(closest, gaps.argmin(axis=1))
-        limit, _ = _within_kth(here[members], there[boxes.members_of(closest)], k, limits[members])
-        yield members, gaps, closest, limit
-
-
 def _search_block(
     queries: pa.Table, train: pa.Table, width: int, k: int, thoroughness: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,14 +148,10 @@ def _search_block(
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     here, there = as_matrix(queries["point"], width), as_matrix(train["point"], width)
     limits, ids, k = queries["_limit"].to_numpy(), train["neighbor_id"].to_numpy(), min(k, len(train))
-    boxes, found = split_into_leaves(there, _TRAIN_ROWS_PER_BOX), []
-    for members, gaps, closest, limit in _first_looks(here, there, boxes, k, limits):
+    boxes, found = Boxes.around(there, _TRAIN_ROWS_PER_BOX), []
+    for members in Boxes.around(here, _QUERIES_PER_BOX):
         points = here[members]
-        visited = (gaps <= _shortened(limit, gaps.min(axis=1), thoroughness)[:, None]).any(axis=0)
-        visited[closest] = True
-        candidates = boxes.members_of(visited)
-        owners, columns = np.nonzero(_within_kth(points, there[candidates], k, limit)[1])
-        rows = candidates[columns]
+        owners, rows = _candidates(points, limits[members], there, boxes, k, thoroughness)
         squared = ((points[owners] - there[rows]) ** 2).sum(axis=1)
         order = np.lexsort((ids[rows], np.sqrt(squared), owners))
         order = order[np.arange(len(owners)) - np.searchsorted(owners, owners) < k]
@@ -184,9 +161,35 @@ def _search_block(
     return owners[order], rows[order], squared[order]
 
 
-def _within_kth(points: np.ndarray, others: np.ndarray, k: int, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tighten each point's squared limit to its k-th nearest of ``others``, and mark those within it."""
-    distances = squared_distances(points, others)
-    limit = np.minimum(limit, np.partition(distances, k - 1, axis=1)[:, k - 1])
-    limit = limit + _ROUNDING * (np.abs(limit) + ((points - points[0]) ** 2).sum(axis=1))
-    return limit, distances <= limit[:, None]
+def _candidates(
+    points: np.ndarray, limits: np.ndarray, there: np.ndarray, boxes: Boxes, k: int, thoroughness: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point and a train row, among which are the point's ``k`` nearest within its limit."""
+    gaps, visited = boxes.squared_gaps(points), np.zeros(len(boxes.sizes), bool)
+    if (unlimited := np.isinf(limits)).any():
+        visited[_closest_boxes(boxes, gaps[unlimited], k)] = True
+        limits = np.minimum(limits, _kth_limit(points, squared_distances(points, there[boxes.members_of(visited)]), k))
+    visited |= (gaps <= _shortened(limits, gaps.min(axis=1), thoroughness)[:, None]).any(axis=0)
+    rows = boxes.members_of(visited)
+    distances = squared_distances(points, there.take(rows, axis=0))
+    within = distances <= _widened(limits, points)[:, None]
+    if np.count_nonzero(within) > 2 * k * len(points):
+        within &= distances <= _kth_limit(points, distances, k)[:, None]
+    owners, columns = np.divmod(np.flatnonzero(within), len(rows))
+    return owners, rows[columns]
+
+
+def _closest_boxes(boxes: Boxes, gaps: np.ndarray, k: int) -> np.ndarray:
+    """Each point's nearest box, and enough more near all of them to set a useful first limit."""
+    by_gap = np.argsort(gaps.mean(axis=0))
+    enough = np.searchsorted(np.cumsum(boxes.sizes[by_gap]), 2 * k + 4 * _TRAIN_ROWS_PER_BOX) + 1
+    return np.union1d(by_gap[:enough], gaps.argmin(axis=1))
+
+
+def _kth_limit(points: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
+    return _widened(np.partition(distances, k - 1, axis=1)[:, k - 1], points)
+
+
+def _widened(limits: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Squared limits with room for the rounding errors of :func:`squared_distances` from these points."""
+    return limits + _ROUNDING * (np.abs(limits) + ((points - points[0]) ** 2).sum(axis=1))

@@ -18,7 +18,7 @@ from lapsecast.functions.geo import POINT, chord_km, is_located, position_km
 from lapsecast.operators.cogroups import cogroup_in_chunks
 from lapsecast.operators.components import connected_components
 from lapsecast.operators.joins import lookup, salted_lookup, stack
-from lapsecast.operators.kdtree import Leaves, split_into_leaves, squared_distances, squared_gap
+from lapsecast.operators.kdtree import Boxes, squared_distances
 from lapsecast.sources.workspace import materialize
 
 CHUNK_ROWS = 50_000
@@ -124,14 +124,17 @@ def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
 
 
 def _neighborhoods(
-    queries: np.ndarray, sources: np.ndarray, boxes: Leaves, reach: float
+    queries: np.ndarray, sources: np.ndarray, boxes: Boxes, reach: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each box of queries: its members, the source boxes that all of them reach wholly,
-    the sources on the rim, and which member reaches which of those."""
-    groups = split_into_leaves(queries, _QUERIES_PER_BOX)
-    for members, low, high in zip(groups, groups.low, groups.high):
-        covered = (np.maximum(high - boxes.low, boxes.high - low) ** 2).sum(axis=1) <= reach**2
-        rim = boxes.members_of(~covered & (squared_gap(low, high, boxes.low, boxes.high) <= reach**2))
+    """Go through the queries box by box.
+
+    Yields a box's members, the source boxes that all of them reach wholly, the sources on the rim,
+    and which member reaches which of those.
+    """
+    for members in Boxes.around(queries, _QUERIES_PER_BOX):
+        nearest, farthest = boxes.squared_range(queries[members])
+        covered = farthest <= reach**2
+        rim = boxes.members_of(~covered & (nearest <= reach**2))
         yield members, covered, rim, squared_distances(queries[members], sources[rim]) <= reach**2
 
 
@@ -139,7 +142,7 @@ def _sum_in_tile(rows: pa.Table, sources: pa.Table, keys: list[str], weights: li
     sums = np.zeros((len(rows), len(weights)))
     if len(rows) and len(sources):
         positions, values = _matrix(sources, _AXES), _matrix(sources, weights)
-        boxes = split_into_leaves(positions, _SOURCES_PER_BOX)
+        boxes = Boxes.around(positions, _SOURCES_PER_BOX)
         box_sums = np.add.reduceat(values[boxes.members], boxes.starts)
         for members, covered, rim, reached in _neighborhoods(_matrix(rows, _AXES), positions, boxes, reach):
             sums[members] = box_sums[covered].sum(axis=0) + reached @ values[rim]
@@ -151,7 +154,7 @@ def _clusters_in_tile(rows: pa.Table, sources: pa.Table, reach: float) -> pa.Tab
     hubs = np.arange(len(rows) + len(sources))
     if len(rows) and len(sources):
         positions = _matrix(sources, _AXES)
-        boxes = split_into_leaves(positions, _SOURCES_PER_BOX)
+        boxes = Boxes.around(positions, _SOURCES_PER_BOX)
         source_hubs = hubs[len(rows) :]
         for members, covered, rim, reached in _neighborhoods(_matrix(rows, _AXES), positions, boxes, reach):
             if covered.any():

@@ -1,6 +1,7 @@
 """Data assembly: from the source tables to the joined license table that every modelling job reads."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,10 +56,6 @@ def _license_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_tracts(load_records(spark, data_dir), materialize(_point_tracts(spark, data_dir)))
 
 
-def _government_data(spark: SparkSession, data_dir: str, license_tracts: DataFrame) -> DataFrame:
-    return government_data(license_tracts, load_demographics(spark, data_dir), load_macro_series(spark, data_dir))
-
-
 def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_attributes(load_records(spark, data_dir), load_table(spark, data_dir, "owners"))
 
@@ -102,7 +99,14 @@ def tract_join_coverage(
 
 def license_government_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the tract demographics and economic figures that held for each license in its years of issue."""
-    merged = _government_data(spark, data_dir, materialize(_license_tracts(spark, data_dir)))
+    placed, demographics = in_parallel(
+        spark,
+        [
+            lambda: materialize(_license_tracts(spark, data_dir)),
+            lambda: materialize(load_demographics(spark, data_dir)),
+        ],
+    )
+    merged = government_data(placed, demographics, load_macro_series(spark, data_dir))
     return write_output(merged, f"{output_folder(spark, output_dir)}/government_data")
 
 
@@ -129,15 +133,17 @@ def assemble(
     def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return reuse_or_write(spark, f"{output}/{name}", build)
 
-    def place_stages() -> tuple[DataFrame, DataFrame]:
-        points = stage("point_tracts", lambda: _point_tracts(spark, data_dir))
-        placed = stage("license_tracts", lambda: record_tracts(load_records(spark, data_dir), points))
-        return points, stage("government_data", lambda: _government_data(spark, data_dir, placed))
-
-    def owner_stage() -> DataFrame:
-        return stage("license_attributes", lambda: _attributes(spark, data_dir))
-
-    (points, government), attributes = in_parallel(spark, [place_stages, owner_stage])
+    independent = {
+        "point_tracts": _point_tracts,
+        "demographics": load_demographics,
+        "macro_series": load_macro_series,
+        "license_attributes": _attributes,
+    }
+    points, demographics, macro, attributes = in_parallel(
+        spark, [partial(stage, name, partial(build, spark, data_dir)) for name, build in independent.items()]
+    )
+    placed = stage("license_tracts", lambda: record_tracts(load_records(spark, data_dir), points))
+    government = stage("government_data", lambda: government_data(placed, demographics, macro))
     licenses = load_table(spark, data_dir, "licenses").select(*columns)
     return stage("joined", lambda: join_sources(licenses, points, government, attributes))
 

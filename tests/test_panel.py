@@ -115,7 +115,7 @@ def test_a_stopped_assembly_reuses_its_finished_stages(spark, awkward_dir, tmp_p
 
     joined = assemble(spark, awkward_dir, str(output))
     assert set(LICENSES) < set(joined.columns) and joined.where("medhhinc IS NOT NULL").count() > 500
-    for stage in ("point_tracts", "license_tracts", "license_attributes"):
+    for stage in ("point_tracts", "macro_series", "license_tracts", "license_attributes"):
         assert len(list(output.glob(f"{stage}/v*"))) == 1
 
 
