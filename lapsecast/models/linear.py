@@ -127,7 +127,10 @@ def _moments_inside_margin(train: TrainingSet, centre: np.ndarray, scale: np.nda
         cells = np.flatnonzero(np.triu(sums))
         yield pa.record_batch({"cell": cells, "total": sums.take(cells)})
 
-    partial_sums = train.rows.select("label", vector_parts()).mapInArrow(sum_partition, "cell bigint, total double")
+    # A task returns a square matrix, so it should cover many more rows than that has cells.
+    tasks = max(train.rows.sparkSession.sparkContext.defaultParallelism, train.size // (10 * (width + 2) ** 2))
+    vectors = train.rows.coalesce(tasks).select("label", vector_parts())
+    partial_sums = vectors.mapInArrow(sum_partition, "cell bigint, total double")
     totals = partial_sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
     upper = np.zeros((len(trials), width + 2, width + 2))
     upper.put(totals["cell"].to_numpy(), totals["total"].to_numpy())

@@ -145,7 +145,11 @@ def _find_splits(data: BinnedSet, frontiers: list[_Frontier], row_weights: RowWe
 def _count_labels(
     blocks: Iterator[pa.RecordBatch], frontiers: list[_Frontier], width: int, row_weights: RowWeights | None
 ) -> Iterator[pa.RecordBatch]:
-    """Sum a block's row weights per cell. Cells are numbered by open node, then feature slot, bin and label."""
+    """Sum a block's row weights per cell. Cells are numbered by open node, then feature slot, bin and label.
+
+    Most indicator values lie in bin 0, so that bin is not counted. A node's first two cells hold
+    the weights of all its rows instead, from which the rest follows.
+    """
     for source, keys, labels, bins in unpack_blocks(blocks, width):
         base_weights = row_weights(bins, labels) if row_weights else np.ones(len(labels))
         for number, frontier in enumerate(frontiers):
@@ -158,8 +162,10 @@ def _count_labels(
 
             values = bins[rows] if frontier.candidates is None else bins[rows[:, None], frontier.candidates[positions]]
             node_cells = frontier.slots * BINS * 2
-            cells = (positions * node_cells + labels[rows])[:, None] + (np.arange(frontier.slots) * BINS + values) * 2
-            cells, sums = _sum_by_cell(cells.ravel(), np.repeat(weights[rows], frontier.slots))
+            totals, counted = positions * node_cells + labels[rows], np.flatnonzero(values > 0)
+            owners = counted // frontier.slots
+            cells = totals[owners] + ((counted - owners * frontier.slots) * BINS + values.take(counted)) * 2
+            cells, sums = _sum_by_cell(np.append(totals, cells), np.append(weights[rows], weights[rows][owners]))
 
             shard_cells = math.ceil(len(frontier.nodes) / frontier.shards) * node_cells
             ends = np.searchsorted(cells, np.arange(frontier.shards + 1) * shard_cells)
@@ -220,30 +226,30 @@ def _best_splits(counts: pa.Table, rules: list[tuple[str, int, float]]) -> pa.Ta
     tree = counts["tree"][0].as_py()
     criterion, slots, min_leaf = rules[tree]
     cells, weights = _summed(counts)
-    # Each occupied bin is a candidate. Those of one node and feature are adjacent and ascending.
+    # Each counted bin is a candidate to begin the right side. Those of a node and feature are adjacent and ascending.
     bin_starts = run_starts(cells >> 1)
     features, bins = np.divmod(cells[bin_starts] >> 1, BINS)
-    feature_ends = np.append(run_starts(features), len(features))
+    positions = features // slots
+    feature_ends, node_ends = (np.append(run_starts(owners), len(bins)) for owners in (features, positions))
 
     def both_sides(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         running = np.append(0, np.cumsum(values))[np.append(bin_starts, len(cells))]
-        at_ends, lengths = running[feature_ends], np.diff(feature_ends)
-        return running[1:] - np.repeat(at_ends[:-1], lengths), np.repeat(at_ends[1:], lengths) - running[1:]
+        right = np.repeat(running[feature_ends[1:]], np.diff(feature_ends)) - running[:-1]
+        right[node_ends[:-1]] = 0
+        return np.repeat(np.diff(running)[node_ends[:-1]], np.diff(node_ends)) - right, right
 
     (left_weight, right_weight), (left_ones, right_ones) = both_sides(weights), both_sides(weights * (cells & 1))
     cost = _impurity(criterion, left_weight, left_ones) + _impurity(criterion, right_weight, right_ones)
     cost[np.minimum(left_weight, right_weight) < min_leaf] = np.inf
-    positions = features // slots
-    node_starts = run_starts(positions)
-    least = np.repeat(np.minimum.reduceat(cost, node_starts), np.diff(node_starts, append=len(cost)))
-    cheapest = np.flatnonzero(cost == least)
+    cheapest = np.flatnonzero(cost == np.repeat(np.minimum.reduceat(cost, node_ends[:-1]), np.diff(node_ends)))
     best = cheapest[run_starts(positions[cheapest])]
+    last_left_bin = np.where(features[best - 1] == features[best], bins[best - 1], 0)
     return pa.table(
         {
             "tree": np.full(len(best), tree, np.int32),
             "position": positions[best],
             "slot": np.where(np.isfinite(cost[best]), features[best] % slots, -1),
-            "bin": (bins[best] + bins.take(best + 1, mode="clip")) // 2,
+            "bin": (last_left_bin + bins[best]) // 2,
             "weight": left_weight[best] + right_weight[best],
             "ones": left_ones[best] + right_ones[best],
             "left_weight": left_weight[best],

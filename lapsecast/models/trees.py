@@ -18,6 +18,7 @@ from lapsecast.sources import filesystem
 from lapsecast.sources.outputs import read_files, write_files
 
 _SEEDS_PER_STATE = 1_000_003
+_NODES_PER_FILE = 250_000
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class TreeModel(Model):
             pa.table({"tree": np.full(len(tree.left), number), "node": np.arange(len(tree.left)), **vars(tree)})
             for number, tree in enumerate(self.trees)
         )
-        write_files(spark.createDataFrame(nodes).coalesce(len(self.trees)), f"{path}/nodes")
+        write_files(spark.createDataFrame(nodes).coalesce(math.ceil(len(nodes) / _NODES_PER_FILE)), f"{path}/nodes")
         settings = {name: value for name, value in vars(self).items() if name != "trees"}
         filesystem.write_json(spark, f"{path}/settings.json", settings)
 

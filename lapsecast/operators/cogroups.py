@@ -1,26 +1,29 @@
 """Cogrouped Arrow functions whose inputs stay bounded however large a key's group is."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lapsecast.operators.joins import stack, with_summary
 from lapsecast.session import shuffle_partitions
 from lapsecast.sources.workspace import materialize
 
+ChunkFunction = Callable[[pa.Table, pa.Table], pa.Table]
+
 _CHUNKS = ("_left_chunk", "_right_chunk")
+# A side that is copied more often than this is first spread out, so that no few tasks make all the copies.
+_MAX_COPIES_IN_PLACE = 16
 
 
 def cogroup_in_chunks(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
+    function: ChunkFunction,
+    schema: str,
     chunk_rows: tuple[int, int],
 ) -> DataFrame:
     """Call ``function`` so that every left row meets every right row of its key exactly once.
@@ -31,29 +34,45 @@ def cogroup_in_chunks(
     Both inputs are read twice, once to find the oversized groups. Without keys they form one group.
     """
     spark = left.sparkSession
-    sides = list(zip((left, right), _CHUNKS, chunk_rows))
-    tagged = [side.select(*keys, F.lit(chunk).alias("_side")) for side, chunk, _ in sides]
-    counts = (F.ceil(F.count_if(F.col("_side") == chunk) / rows).alias(chunk) for _, chunk, rows in sides)
-    oversized = materialize(stack(tagged).groupBy(*keys).agg(*counts).where(F.greatest(*_CHUNKS) > 1))
+    tagged = stack(side.select(*keys, F.lit(chunk).alias("_side")) for side, chunk in zip((left, right), _CHUNKS))
+    counts = (F.ceil(F.count_if(F.col("_side") == name) / rows).alias(name) for name, rows in zip(_CHUNKS, chunk_rows))
+    oversized = materialize(tagged.groupBy(*keys).agg(*counts).where(F.greatest(*_CHUNKS) > 1))
+    most_chunks = dict(zip(_CHUNKS, oversized.agg(*map(F.max, _CHUNKS)).first()))
     # These calls cost far more than their bytes suggest, so they get many partitions, never coalesced.
-    tasks = max(shuffle_partitions(spark), 3 * spark.sparkContext.defaultParallelism)
-
-    def grouped(side: DataFrame, own: str, other: str):
-        return (
-            with_summary(side, oversized, keys)
-            .select(
-                *(F.col(column).alias(column) for column in side.columns),
-                F.pmod(F.xxhash64(*side.columns), F.greatest(own, F.lit(1))).alias(own),
-                F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)).alias(other),
-            )
-            .repartition(tasks, *keys, *_CHUNKS)
-            .groupBy(*keys, *_CHUNKS)
-        )
+    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+
+    def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
+        # Fresh aliases keep the sides apart when both come from one table.
+        columns, chunks = [F.col(column).alias(column) for column in side.columns], []
+        if most_chunks[own] or not keys:
+            spread = side.repartition(tasks) if (most_chunks[other] or 1) > _MAX_COPIES_IN_PLACE else side
+            columns.append(F.pmod(F.xxhash64(*side.columns), F.greatest(own, F.lit(1))).alias(own))
+            columns.append(F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)).alias(other))
+            side, chunks = with_summary(spread, oversized, keys), _CHUNKS
+        return side.select(columns).repartition(tasks, *keys, *chunks).groupBy(*keys, *chunks)
 
     pairs = grouped(left, *_CHUNKS).cogroup(grouped(right, *reversed(_CHUNKS)))
     return pairs.applyInArrow(lambda lefts, rights: function(lefts, rights), schema)
 
 
+def apply_with_list(
+    rows: DataFrame, listed: DataFrame, function: ChunkFunction, schema: str, chunk_rows: tuple[int, int]
+) -> DataFrame:
+    """:func:`cogroup_in_chunks` without keys, for a right side that is usually a short list.
+
+    A list that is counted to fit one chunk is broadcast and applied to the rows where they are.
+    """
+    if listed.count() > chunk_rows[1]:
+        return cogroup_in_chunks(rows, listed, [], function, schema, chunk_rows)
+    shared = rows.sparkSession.sparkContext.broadcast(listed.toArrow())
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from function(pa.Table.from_batches([batch]), shared.value).to_batches()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """An Arrow column of equally long ``array<double>`` values as a matrix with one row per value."""
     if isinstance(vectors, pa.ChunkedArray):

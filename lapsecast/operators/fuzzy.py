@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import whole_quotient
-from lapsecast.operators.cogroups import cogroup_in_chunks
+from lapsecast.operators.cogroups import apply_with_list
 from lapsecast.session import shuffle_partitions
 
-NAMES_PER_TASK = 1_000
-ENTRIES_PER_TASK = 2_000
+NAMES_PER_TASK = 10_000
+ENTRIES_PER_TASK = 10_000
 
 _WORD_BITS = 64
 
@@ -32,7 +32,7 @@ def best_ratio_matches(
     """
     schema = f"{names.schema.toNullable().toDDL()}, entry string, similarity double"
     match = partial(_best_in_chunk, columns=names.columns, above=above)
-    winners = cogroup_in_chunks(names, entries.select("entry").distinct(), [], match, schema, chunk_rows)
+    winners = apply_with_list(_on_all_cores(names), entries.select("entry").distinct(), match, schema, chunk_rows)
     return _most_similar(winners, names.columns)
 
 
@@ -61,7 +61,7 @@ def best_edit_matches(names: DataFrame, entries: DataFrame, characters_per_edit:
     )
     piece_lengths = pieces.agg(F.collect_set(F.length("_piece"))).scalar()
     substrings = (
-        names.repartition(shuffle_partitions(names.sparkSession), "name")
+        _on_all_cores(names)
         .withColumns({"_name_length": name_length, "_lengths": piece_lengths})
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_name_length") - 1)))
         .withColumn("_length", F.explode("_lengths"))
@@ -82,6 +82,11 @@ def best_edit_matches(names: DataFrame, entries: DataFrame, characters_per_edit:
     return _most_similar(close.withColumn("similarity", 1 - F.col("_edits") / longer), names.columns)
 
 
+def _on_all_cores(names: DataFrame) -> DataFrame:
+    """Names take few bytes but much work, so partitions sized by bytes would leave most cores idle."""
+    return names.repartition(shuffle_partitions(names.sparkSession), "name")
+
+
 def _most_similar(pairs: DataFrame, columns: list[str]) -> DataFrame:
     best = F.min(F.struct((-F.col("similarity")).alias("order"), "entry", "similarity")).alias("_best")
     return pairs.groupBy(*columns).agg(best).select(*columns, "_best.entry", "_best.similarity")

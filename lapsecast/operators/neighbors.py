@@ -25,7 +25,7 @@ QUERIES_PER_TASK = 6_000
 
 _NEIGHBORS = "neighbors array<struct<distance double, neighbor_id bigint, neighbor_label int>>"
 _SAMPLE_ROWS_PER_BLOCK = 64
-_MAX_SAMPLE_VALUES = 2**24
+_MAX_VALUES_IN_MEMORY = 2**24
 _TRAIN_ROWS_PER_BOX = 160
 _QUERIES_PER_BOX = 32
 # Distances are widened by this share wherever rounding could otherwise rule out a true neighbor.
@@ -53,6 +53,7 @@ def nearest_neighbors(
     if not size:
         return small_table(queries.sparkSession, [], result_schema)
 
+    block_rows = min(block_rows, _MAX_VALUES_IN_MEMORY // width)
     chunk_rows = (QUERIES_PER_TASK, 2 * block_rows)
     visits, block = queries.withColumn("_limit", F.lit(math.inf)), ["_block"] if size > block_rows else []
     if block:
@@ -75,7 +76,7 @@ def _ddl(rows: DataFrame) -> str:
 
 def _cut_into_blocks(train: DataFrame, size: int, width: int, block_rows: int) -> tuple[DataFrame, BoxTree]:
     """Choose block borders from a sample of bounded size, then measure each block's true bounding box."""
-    sample_rows = min(math.ceil(size / block_rows) * _SAMPLE_ROWS_PER_BLOCK, _MAX_SAMPLE_VALUES // width)
+    sample_rows = min(math.ceil(size / block_rows) * _SAMPLE_ROWS_PER_BLOCK, _MAX_VALUES_IN_MEMORY // width)
     sample = train.where(stable_uniform(["neighbor_id"], seed=0) < sample_rows / size).select("point").toArrow()
     tree, _ = build_tree(as_matrix(sample["point"], width), _SAMPLE_ROWS_PER_BLOCK)
     train = materialize(_with_block(train, tree, width))

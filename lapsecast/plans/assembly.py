@@ -17,6 +17,7 @@ from lapsecast.operators.enrichment import (
     record_attributes,
     record_tracts,
 )
+from lapsecast.operators.joins import salted_lookup
 from lapsecast.operators.records import HOME_CITY, HOME_STATE, RECORD, SITE, each_record, load_records
 from lapsecast.operators.tracts import TractLocator
 from lapsecast.plans.census import load_demographics, load_macro_series
@@ -73,8 +74,9 @@ def tract_join_coverage(
     spark: SparkSession, data_dir: str, city: str = HOME_CITY, state: str = HOME_STATE
 ) -> DataFrame:
     """Count the records by the vintages that place them, and by whether their stated address explains it."""
-    licenses = each_record(
-        load_table(spark, data_dir, "licenses"),
+    licenses = load_table(spark, data_dir, "licenses")
+    records = each_record(
+        licenses,
         "account_number",
         *POINT,
         F.col("city").eqNullSafe(city).alias("in_city"),
@@ -89,7 +91,7 @@ def tract_join_coverage(
         .when(in_2000, "only_2000")
         .otherwise("outside")
     )
-    placed = TractLocator(load_table(spark, data_dir, "tract_shapes")).place(licenses, RECORD)
+    placed = salted_lookup(records, materialize(_point_tracts(spark, data_dir)), POINT, RECORD, like=licenses)
     return placed.groupBy(placement.alias("placement"), "in_city", "in_state").agg(
         F.count("*").alias("records"),
         F.count_distinct("account_number").alias("accounts"),

@@ -111,9 +111,9 @@ def test_chunked_cogroups_cover_each_pair_once_in_bounded_calls(spark):
     def sizes(left, right):
         return pa.table({"left": [len(left)], "right": [len(right)]})
 
-    calls = tuples(cogroup_in_chunks(rows, rows, ["g"], sizes, "left bigint, right bigint", (50, 100)))
+    calls = tuples(cogroup_in_chunks(rows, rows, ["g"], sizes, "left bigint, right bigint", (15, 100)))
     assert sum(left * right for left, right in calls) == 300**2 + 2**2 + 1
-    assert max(left for left, _ in calls) < 75 and max(right for _, right in calls) < 150
+    assert max(left for left, _ in calls) < 30 and max(right for _, right in calls) < 150
 
 
 @pytest.mark.parametrize(
