@@ -68,4 +68,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lapsecast").setLevel(logging.INFO)
     function, spark = arguments.pop("function"), build_session(arguments.pop("master"))
     with temporary_tables(spark):
-        function(spark, **arguments).show()
+        function(spark, **arguments).show(10, truncate=50)

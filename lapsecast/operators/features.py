@@ -129,7 +129,7 @@ class FeatureBuilder:
         if self.attributes:
             # A site's first year looks back at nothing, so records from before a set's range stay unseen.
             looks_back = F.col("panel_year") > F.col("first_year")
-            rows = rows.withColumn("attributes", F.when(looks_back, in_year("attributes")))
+            rows = rows.withColumn("attributes", computed_once(F.when(looks_back, in_year("attributes"))))
         return rows.select(
             *keys,
             num_sites(),

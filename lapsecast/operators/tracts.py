@@ -51,11 +51,12 @@ class TractLocator:
     """Finds the tracts of points, as ``geoid_<vintage>``. Where tracts overlap, the least geoid wins."""
 
     def __init__(self, tract_shapes: DataFrame, vintages: Sequence[int] = VINTAGES):
+        shapes = tract_shapes.where(F.col("vintage").isin(*vintages)).select("vintage", geoid(), "geometry_json")
+        shapes = shapes.groupBy("vintage", "geometry_json").agg(F.min("geoid").alias("geoid"))
         # Geometry is far more work to parse than its bytes suggest, so it is spread over all cores first.
-        cores = tract_shapes.sparkSession.sparkContext.defaultParallelism
-        shapes = tract_shapes.where(F.col("vintage").isin(*vintages)).repartition(cores, "feature_id")
+        shapes = shapes.repartition(tract_shapes.sparkSession.sparkContext.defaultParallelism, "geometry_json")
         self._vintages = vintages
-        self._index = PolygonIndex(shapes.select("vintage", geoid(), parse_polygons("geometry_json").alias("rings")))
+        self._index = PolygonIndex(shapes.select("vintage", "geoid", parse_polygons("geometry_json").alias("rings")))
 
     def point_tracts(self, rows: DataFrame) -> DataFrame:
         """Each distinct point of ``rows`` that lies in a tract. It is tested once, however many rows share it."""

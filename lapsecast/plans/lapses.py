@@ -61,7 +61,7 @@ def lapsed_license_records(
     per_year = lapsed.groupBy("lapse_year").agg(F.count("*").alias("lapsed_licenses"))
     write_output(per_year, f"{output}/lapses_per_year", csv=True)
     licenses = load_table(spark, data_dir, "licenses").drop("location_text")
-    records = salted_lookup(licenses, lapsed, ["license_number"], RECORD, "inner").distinct()
+    records = salted_lookup(licenses.distinct(), lapsed, ["license_number"], RECORD, "inner", like=licenses)
     records = write_output(records, f"{output}/lapsed_records")
     return records.select("license_id", "license_number", "lapse_year", *SITE, "ward", "business_activity")
 

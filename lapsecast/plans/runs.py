@@ -109,9 +109,13 @@ class Run:
         return f"{self.folder}/models/{model_name}/split-{split_index}"
 
     def has_settings(self, config: RunConfig) -> bool:
-        """Whether the run was made with this configuration."""
-        stored = filesystem.read_json(self.spark, f"{self.folder}/settings.json")
-        return stored["config"] == json.loads(json.dumps(asdict(config), default=str))
+        """Whether the run was made with this configuration, from the version of its input that is current now."""
+        stored, wanted = filesystem.read_json(self.spark, f"{self.folder}/settings.json"), _settings(self.spark, config)
+        return all(stored[name] == value for name, value in json.loads(json.dumps(wanted, default=str)).items())
+
+
+def _settings(spark: SparkSession, config: RunConfig) -> dict:
+    return {"config": asdict(config), "input_version": config.input_path and current_version(spark, config.input_path)}
 
 
 def execute_run(
@@ -125,7 +129,7 @@ def execute_run(
     run = Run(spark, f"{output}/{run_name}")
     log.info("starting %s", run.folder)
     versions = {"library_version": lapsecast.__version__, "spark_version": spark.version}
-    settings = {"config": asdict(config), "plugins": repr(plugins), "started_at": started, **versions}
+    settings = {**_settings(spark, config), "plugins": repr(plugins), "started_at": started, **versions}
     filesystem.write_json(spark, f"{run.folder}/settings.json", settings)
 
     with temporary_tables(spark):

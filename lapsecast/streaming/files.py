@@ -1,8 +1,10 @@
 """Structured Streaming over a folder of arriving Parquet files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -59,6 +61,19 @@ def _apply(spark: SparkSession, settings: dict[str, str | None]) -> None:
             spark.conf.set(name, value)
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, however often and however late its ``key`` comes again.
+
+    Spark sends all copies of a key to one task to compare them, so they are thinned out before that.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def upserting(
     stream: DataFrame, table: KeyedTable, changes_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
 ) -> DataStreamWriter:

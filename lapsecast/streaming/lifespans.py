@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lapsecast.operators.records import SITE, by_recency, dated, undated, with_dates
 from lapsecast.operators.sites import lifespan_aggregates
 from lapsecast.sources.keyed_table import KeyedTable
-from lapsecast.streaming.files import Inbox, appending, upserting
+from lapsecast.streaming.files import Inbox, appending, first_arrivals, upserting
 
 
 def lifespan_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -23,9 +23,9 @@ def track_lifespans(spark: SparkSession, inbox: Inbox, output_dir: str) -> list[
     licenses = inbox.read(spark, "licenses")
     records = dated(with_dates(licenses)).select("license_id", *SITE, "issued", "term_end", "license_status")
     status = F.max(by_recency("license_status"))["license_status"].alias("latest_status")
-    sites = records.dropDuplicates(["license_id"]).groupBy(*SITE).agg(*lifespan_aggregates(), status)
+    sites = first_arrivals(records, "license_id").groupBy(*SITE).agg(*lifespan_aggregates(), status)
     writers = {
         "site_lifespans": upserting(sites, lifespan_table(spark, output_dir)),
-        "quarantine": appending(undated(licenses).dropDuplicates(["license_id"]), f"{output_dir}/quarantine"),
+        "quarantine": appending(first_arrivals(undated(licenses), "license_id"), f"{output_dir}/quarantine"),
     }
     return [inbox.start(spark, writer, f"{output_dir}/progress/{name}") for name, writer in writers.items()]

@@ -9,7 +9,7 @@ from lapsecast.operators.records import RECORD, dated, with_dates
 from lapsecast.operators.tracts import TractLocator
 from lapsecast.sources.keyed_table import KeyedTable
 from lapsecast.sources.workspace import materialize
-from lapsecast.streaming.files import Inbox, upserting
+from lapsecast.streaming.files import Inbox, first_arrivals, upserting
 
 NO_TRACT = "none"
 
@@ -38,5 +38,5 @@ def track_tract_counts(spark: SparkSession, inbox: Inbox, locator: TractLocator,
 
     records = dated(with_dates(inbox.read(spark, "licenses")))
     records = records.select("license_id", *POINT, "application_type", F.trunc("issued", "month").alias("issue_month"))
-    writer = upserting(records.dropDuplicates(["license_id"]), table, new_totals)
+    writer = upserting(first_arrivals(records, "license_id"), table, new_totals)
     return inbox.start(spark, writer, f"{output_dir}/progress/tract_monthly_counts")

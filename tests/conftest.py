@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
+        "spark.stage.maxConsecutiveAttempts": "30",
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         # Tests run thousands of tiny stages, which never repay the optimising compiler.

@@ -163,6 +163,12 @@ def test_a_block_removes_only_its_own_intermediate_tables(spark, tmp_path):
     assert earlier.count() == kept.count() == 3
 
 
+def test_a_session_on_one_machine_gets_a_folder_if_it_names_none():
+    chosen = []
+    context = SimpleNamespace(master="local[4]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen and Path(chosen[0]).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
