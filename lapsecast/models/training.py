@@ -118,7 +118,7 @@ def score_grid(fits: Iterable[Fit], rows: DataFrame, keep: Sequence[str]) -> Dat
         if fit.classifier:
             by_type[type(fit.classifier.model)].append(fit.classifier)
     if not by_type:
-        return rows.select(F.lit("").alias("model_name"), *keep, F.lit(0.0).alias("score")).limit(0)
+        return rows.select(F.lit("").alias("model_name"), *keep, F.lit(0.0).alias("score")).where(F.lit(False))
     encoded = next(iter(by_type.values()))[0].encoder.encode(rows).select(*keep, "features")
 
     def scores_of(kind: type[Model], classifiers: list[Classifier]) -> DataFrame:

@@ -20,6 +20,7 @@ from lapsecast.functions.numbers import finite
 MAX_INDICATORS = 2048
 
 MIN_ROWS_PER_TASK = 4_000
+MAX_ROWS_PER_TASK = 250_000
 MAX_VALUES_PER_TASK = 8_000_000
 
 
@@ -91,7 +92,8 @@ def training_set(train: DataFrame, encoder: FeatureEncoder, label: str, keys: Se
     """
     size, positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
     width, cores = len(encoder.input_names), train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, size // MIN_ROWS_PER_TASK), math.ceil(size * width / MAX_VALUES_PER_TASK))
+    most_rows = min(MAX_ROWS_PER_TASK, MAX_VALUES_PER_TASK // max(width, 1))
+    partitions = max(1, min(cores, size // MIN_ROWS_PER_TASK), math.ceil(size / most_rows))
     inputs = [*encoder.numbers, *encoder.name_lists]
     dealt = train.select(F.xxhash64(*keys).alias("_key"), F.col(label).cast("double").alias("_label"), *inputs)
     dealt = dealt.repartition(partitions, "_key").sortWithinPartitions("_key")

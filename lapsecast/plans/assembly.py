@@ -1,6 +1,6 @@
 """Data assembly: from the source tables to the joined license table that every modelling job reads."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,7 @@ MODELLING_COLUMNS = (
     "city",
     "state_code",
     "zip_code",
+    "ward",
     "ssa",
     *POINT,
     "business_activity",
@@ -122,19 +123,13 @@ def license_attributes(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_output(_attributes(spark, data_dir), f"{output_folder(spark, output_dir)}/license_attributes")
 
 
-def assemble(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: Sequence[str] = tuple(LICENSES)
+def _run_stages(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Iterable[str],
+    stage: Callable[[str, Callable[[], DataFrame]], DataFrame],
 ) -> DataFrame:
-    """Run all stages and return the joined table, which is written to ``<output_dir>/joined``.
-
-    Every stage is a table of its own. A second call with the same ``output_dir`` reuses the finished
-    stages and redoes the others, so new source data needs a new ``output_dir``.
-    """
-    output = output_folder(spark, output_dir)
-
-    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return reuse_or_write(spark, f"{output}/{name}", build)
-
+    """Build the joined table; ``stage(name, build)`` decides where each step's table is kept."""
     independent = {
         "point_tracts": _point_tracts,
         "demographics": load_demographics,
@@ -150,9 +145,19 @@ def assemble(
     return stage("joined", lambda: join_sources(licenses, points, government, attributes))
 
 
+def assemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run all stages and return the joined table, which is written to ``<output_dir>/joined``.
+
+    Every stage is a table of its own. A second call with the same ``output_dir`` reuses the finished
+    stages and redoes the others, so new source data needs a new ``output_dir``.
+    """
+    output = output_folder(spark, output_dir)
+    return _run_stages(spark, data_dir, LICENSES, lambda name, build: reuse_or_write(spark, f"{output}/{name}", build))
+
+
 def assemble_for_modelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined table with only the license columns that modelling reads, as an intermediate table."""
-    return assemble(spark, data_dir, columns=MODELLING_COLUMNS)
+    return _run_stages(spark, data_dir, MODELLING_COLUMNS, lambda _, build: materialize(build()))
 
 
 def assemble_joined_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,7 +48,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder, and continue from that table."""
     path = scratch_folder(rows.sparkSession, "table")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    # Without dictionaries a table is quicker to write, and its size says more about its size in memory.
+    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
     _tables_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
