@@ -51,6 +51,7 @@ class RunConfig:
     rank_by: str = "precision"
     rank_at_bp: int = 10
     summarize: bool = False
+    keep_test_sets: bool = False
 
     def __post_init__(self) -> None:
         spans = [span for split in self.splits for span in (split.train, split.test)]

@@ -37,8 +37,7 @@ def describe_shapes(tract_shapes: DataFrame) -> DataFrame:
         "points": F.array_size(points),
     }
     return tract_shapes.withColumn("rings", parse_polygons("geometry_json")).select(
-        "feature_id",
-        "vintage",
+        *tract_shapes.columns,
         geoid(),
         F.col("rings").isNotNull().alias("readable"),
         *(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()),

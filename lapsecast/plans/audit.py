@@ -1,8 +1,11 @@
 """Bias audits: do a model's errors fall more on new businesses, or on those in poorer tracts?"""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.config import RunConfig, load_config
 from lapsecast.functions.numbers import basis_points, finite
 from lapsecast.models.classifier import Classifier
 from lapsecast.models.grid import expand_grid
@@ -13,9 +16,11 @@ from lapsecast.operators.joins import salted_lookup
 from lapsecast.operators.metrics import SCORING_SET, flag_top, usable
 from lapsecast.operators.quantiles import exact_quantiles
 from lapsecast.operators.records import SITE
+from lapsecast.plans.assembly import assemble_for_modelling
 from lapsecast.plans.neighborhood import sites_in_tracts
+from lapsecast.plans.runs import execute_run
 from lapsecast.session import in_parallel
-from lapsecast.sources.outputs import output_folder, write_output
+from lapsecast.sources.outputs import current_version, output_folder, write_output
 from lapsecast.sources.schemas import LABEL, SAVED_FEATURE_COLUMNS
 from lapsecast.sources.tables import load_table, open_table, small_table
 from lapsecast.sources.workspace import measured
@@ -114,3 +119,17 @@ def saved_model_audit(
         return small_table(spark, [], _AUDIT)
     write_output(features.where(F.col("panel_year") == test_year), f"{output}/test_set")
     return audit_saved_model(spark, f"{output}/model", f"{output}/test_set", output)
+
+
+def production_model_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig | str = "stump"
+) -> DataFrame:
+    """Run a configuration's first model on its first split of the assembled data, and audit what the run stored."""
+    output, config = output_folder(spark, output_dir), load_config(config)
+    first_only = {"splits": config.splits[:1], "models": config.models[:1]}
+    config = replace(config, name="audit", input_path=None, output_dir=output, keep_test_sets=True, **first_only)
+    run = execute_run(spark, config, assemble_for_modelling(spark, data_dir))
+    model_path = run.model_path(config.models[0].name, 1)
+    if not current_version(spark, model_path):
+        return small_table(spark, [], _AUDIT)
+    return audit_saved_model(spark, model_path, run.test_set_path(1), output)

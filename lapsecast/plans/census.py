@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from lapsecast.operators.demographics import demographic_rows, macro_series, merge_demographics, sheet_shares
 from lapsecast.sources.census_files import CENSUS_PERIODS, read_census_folders
-from lapsecast.sources.outputs import output_folder, write_output, write_report
+from lapsecast.sources.outputs import current_version, output_folder, read_files, write_output, write_report
 from lapsecast.sources.tables import load_table
 
 
 def load_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demographics of every tract and period, from the census tables of a data folder."""
+    """The demographics of every tract and period, from a data folder's census tables unless they are unified there."""
+    if unified := current_version(spark, f"{data_dir}/demographics"):
+        return read_files(spark, unified)
     return merge_demographics(demographic_rows(*(load_table(spark, data_dir, source) for source in CENSUS_PERIODS)))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.operators.polygons import BOUNDS
 from lapsecast.operators.records import SITE, dated, each_record, license_records, undated
 from lapsecast.operators.tracts import describe_shapes
 from lapsecast.sources.geojson import read_tract_geojson
@@ -53,9 +54,9 @@ def read_ingested(spark: SparkSession, output_dir: str) -> tuple[DataFrame, Data
 def ingest_tract_shapes(spark: SparkSession, geojson_path: str, output_dir: str | None = None) -> DataFrame:
     """Load GeoJSON tracts into a table of rings with full geoids, and report the geometries that are unreadable."""
     output = output_folder(spark, output_dir)
-    shapes = write_output(describe_shapes(read_tract_geojson(spark, geojson_path)), f"{output}/shapes")
+    shapes = write_output(describe_shapes(read_tract_geojson(spark, geojson_path)), f"{output}/tract_shapes")
     write_report(shapes, f"{output}/shapes_report", features=F.count("*"), unreadable=F.count_if(~F.col("readable")))
-    return shapes.drop("rings")
+    return shapes.select("feature_id", "vintage", "geoid", "readable", "polygons", "holes", "points", *BOUNDS)
 
 
 def geocode_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

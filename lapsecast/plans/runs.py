@@ -8,6 +8,8 @@ Every run writes to a folder of its own, ``<output_dir>/<name>-<run id>``::
     evaluations/       CSV with status, ROC-AUC and all measures at k, per model and split
     precision_recall/  curve points, one folder per model and split
     best_models/       CSV with the five best models
+    test_sets/         with ``keep_test_sets``: each split's test features, for a later audit
+    summary/, correlations/   with ``summarize``: CSV profiles of the cleaned input
 
 Once all of it is written, ``<output_dir>/<name>-LATEST`` is pointed at the folder.
 """
@@ -108,6 +110,10 @@ class Run:
         """Where :meth:`Classifier.load` finds a fitted model."""
         return f"{self.folder}/models/{model_name}/split-{split_index}"
 
+    def test_set_path(self, split_index: int) -> str:
+        """Where a split's test rows are, if the run was configured to keep them."""
+        return f"{self.folder}/test_sets/split-{split_index}"
+
     def has_settings(self, config: RunConfig) -> bool:
         """Whether the run was made with this configuration, from the version of its input that is current now."""
         stored, wanted = filesystem.read_json(self.spark, f"{self.folder}/settings.json"), _settings(self.spark, config)
@@ -229,6 +235,8 @@ def _run_split(
     in_parallel(run.spark, saves)
 
     test, keep = sets.test_rows(split_index), [*sets.keys, config.target]
+    if config.keep_test_sets:
+        write_files(test, run.test_set_path(split_index))
     by_own_rule = [
         rule(fit.classifier, test).select(F.lit(fit.spec.name).alias("model_name"), *keep, "score")
         for fit in fitted

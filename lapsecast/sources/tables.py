@@ -15,8 +15,17 @@ from lapsecast.sources.schemas import SCHEMAS, ddl
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read a source table under its declared schema.
+
+    The table is ``<name>.parquet``, or else ``<name>.csv``, or else the output ``<name>`` of an ingest job.
+    """
+    path, schema = f"{data_dir}/{name}", ddl(SCHEMAS[name])
+    if not filesystem.exists(spark, f"{path}.parquet"):
+        if filesystem.exists(spark, f"{path}.csv"):
+            return read_csv(spark, f"{path}.csv", schema)
+        if ingested := current_version(spark, path):
+            return spark.read.schema(schema).parquet(ingested, recursiveFileLookup=True)
+    return spark.read.schema(schema).parquet(f"{path}.parquet")
 
 
 def open_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:

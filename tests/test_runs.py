@@ -48,7 +48,8 @@ def results(spark, data_dir, output):
         "custom": lambda: custom_run.custom_feature_generators(spark, data_dir, output),
         "predictions": lambda: outreach.predict_at_risk_businesses(spark, data_dir, output),
         "clusters": lambda: outreach.predicted_failure_clusters(spark, data_dir, output, percent=10, top_tracts=3),
-        "audit": lambda: audit.saved_model_audit(spark, data_dir, output),
+        "saved": lambda: audit.saved_model_audit(spark, data_dir, f"{output}/saved"),
+        "production": lambda: audit.production_model_audit(spark, data_dir, f"{output}/production"),
     }
     return dict(zip(jobs, map(to_pandas, in_parallel(spark, jobs.values()))))
 
@@ -130,14 +131,15 @@ def test_tract_results_add_up_the_site_results(spark, results, data_dir, output)
     assert set(tracts.query("is_top").index) == set(expected.is_flagged.nlargest(3).index)
 
 
-def test_the_audit_counts_the_written_scores(spark, results, output):
-    scored = to_pandas(read_output(spark, f"{output}/scored_set")).fillna(0)
-    scored = scored.sort_values(["score", "row_id"], ascending=[False, True])
+@pytest.mark.parametrize("name, keys", [("saved", ["row_id"]), ("production", SITE)])
+def test_an_audit_counts_the_written_scores(spark, results, output, name, keys):
+    scored = to_pandas(read_output(spark, f"{output}/{name}/scored_set")).fillna(0)
+    scored = scored.sort_values(keys).sort_values("score", ascending=False, kind="stable")
     flagged, failed = np.arange(len(scored)) < 2 * len(scored) // 100, scored.not_renewed_2yrs == 1
     bands = 1 + np.searchsorted(scored.num_renewals.quantile([0.25, 0.5, 0.75]), scored.num_renewals)
     cells = {"tp": flagged & failed, "fp": flagged & ~failed, "tn": ~flagged & ~failed, "fn": ~flagged & failed}
     assert scored.score.nunique() == 2 and set(scored.panel_year) == {2010}
-    assert np.array_equal(results["audit"].sort_values("band")[list(cells)], pd.DataFrame(cells).groupby(bands).sum())
+    assert np.array_equal(results[name].sort_values("band")[list(cells)], pd.DataFrame(cells).groupby(bands).sum())
 
 
 def test_jobs_without_anything_to_train_on_return_no_rows(spark, empty_dir):

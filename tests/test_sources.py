@@ -7,11 +7,14 @@ from types import SimpleNamespace
 import pytest
 
 from lapsecast.operators.splits import Span, Split
+from lapsecast.plans.assembly import license_government_data
+from lapsecast.plans.assembly_sql import LICENSE_GOVERNMENT_DATA
 from lapsecast.plans.census import unify_census_files
 from lapsecast.plans.ingest import geocode_backlog, ingest_licenses, ingest_tract_shapes, read_ingested
 from lapsecast.session import in_parallel
 from lapsecast.sources import filesystem
-from lapsecast.sources.census_files import write_census_folder
+from lapsecast.sources.census_files import CENSUS_PERIODS, write_census_folder
+from lapsecast.sources.csv_files import write_csv
 from lapsecast.sources.geojson import write_tract_geojson
 from lapsecast.sources.keyed_table import KeyedTable
 from lapsecast.sources.license_csv import PORTAL_HEADER, read_license_csv, write_license_csv
@@ -21,7 +24,17 @@ from lapsecast.sources.split_store import read_split_set, write_split_sets
 from lapsecast.sources.tables import load_table, open_table
 from lapsecast.sources.workspace import materialize, measured, shared_folder, temporary_tables
 from tests.awkward_data import TEXTS
-from tests.support import arrow_table, assert_same_rows, frame, license_row, spark_settings, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    frame,
+    license_row,
+    sample_dir,
+    spark_settings,
+    sql_result,
+    tuples,
+    write_tables,
+)
 
 
 def write_csv_file(path: Path, header, rows) -> str:
@@ -89,7 +102,7 @@ def test_geojson_files_are_valid_and_bad_geometry_spoils_nothing(spark, awkward_
     assert read_report(spark, f"{tmp_path}/out/shapes_report") == {"features": shapes.count(), "unreadable": 5}
     triangle = loaded.where("feature_id = -1").drop("feature_id", "vintage", "geoid")
     assert tuples(triangle) == [(True, 1, 0, 4, -110, -100, 43.004, 50)]
-    assert "rings" in read_output(spark, f"{tmp_path}/out/shapes").columns
+    assert "rings" in read_output(spark, f"{tmp_path}/out/tract_shapes").columns
 
 
 def test_only_the_census_folders_that_exist_are_read(spark, tmp_path):
@@ -103,6 +116,22 @@ def test_only_the_census_folders_that_exist_are_read(spark, tmp_path):
     assert read_report(spark, f"{tmp_path}/out/demographics_report") == {"without_geoid": 1}
 
 
+def test_ingested_downloads_make_a_data_folder(spark, tmp_path):
+    source, raw, data_dir = sample_dir("sf0.001"), str(tmp_path / "raw"), str(tmp_path / "data")
+    write_license_csv(load_table(spark, source, "licenses"), f"{raw}/licenses")
+    write_tract_geojson(load_table(spark, source, "tract_shapes"), f"{raw}/tracts")
+    for name, periods in CENSUS_PERIODS.items():
+        for period in periods:
+            write_census_folder(load_table(spark, source, name), f"{raw}/census", name, period)
+    for name in ("unemployment", "metro_output"):
+        write_csv(load_table(spark, source, name), f"{data_dir}/{name}.csv")
+
+    ingest_licenses(spark, f"{raw}/licenses", data_dir)
+    ingest_tract_shapes(spark, f"{raw}/tracts", data_dir)
+    unify_census_files(spark, f"{raw}/census", data_dir)
+    assert_same_rows(license_government_data(spark, data_dir), sql_result(LICENSE_GOVERNMENT_DATA, source))
+
+
 def test_a_stopped_write_leaves_the_previous_output(spark, tmp_path):
     path = str(tmp_path / "table")
     write_output(spark.range(2), path)
