@@ -18,6 +18,26 @@ _CHUNKS = ("_left_chunk", "_right_chunk")
 _MAX_COPIES_IN_PLACE = 16
 
 
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], function: ChunkFunction, schema: str) -> DataFrame:
+    """Call ``function`` on the left and right rows of each key, for groups that are known to be small enough."""
+    spark = left.sparkSession
+    # These calls cost far more than their bytes suggest, so they get many partitions, never coalesced.
+    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+
+    def grouped(side: DataFrame) -> GroupedData:
+        # Fresh aliases keep the sides apart when both come from one table.
+        return side.select(*(F.col(name).alias(name) for name in side.columns)).repartition(tasks, *keys).groupBy(*keys)
+
+    return grouped(left).cogroup(grouped(right)).applyInArrow(lambda lefts, rights: function(lefts, rights), schema)
+
+
+def oversized_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], chunk_rows: tuple[int, int]) -> DataFrame:
+    """The keys with more rows on a side than its ``chunk_rows``, and the number of chunks that each side needs."""
+    tagged = stack(side.select(*keys, F.lit(chunk).alias("_side")) for side, chunk in zip((left, right), _CHUNKS))
+    counts = (F.ceil(F.count_if(F.col("_side") == name) / rows).alias(name) for name, rows in zip(_CHUNKS, chunk_rows))
+    return materialize(tagged.groupBy(*keys).agg(*counts).where(F.greatest(*_CHUNKS) > 1))
+
+
 def cogroup_in_chunks(
     left: DataFrame,
     right: DataFrame,
@@ -33,26 +53,19 @@ def cogroup_in_chunks(
     of its own, and the caller combines the partial results. Either table of a call may be empty.
     Both inputs are read twice, once to find the oversized groups. Without keys they form one group.
     """
-    spark = left.sparkSession
-    tagged = stack(side.select(*keys, F.lit(chunk).alias("_side")) for side, chunk in zip((left, right), _CHUNKS))
-    counts = (F.ceil(F.count_if(F.col("_side") == name) / rows).alias(name) for name, rows in zip(_CHUNKS, chunk_rows))
-    oversized = materialize(tagged.groupBy(*keys).agg(*counts).where(F.greatest(*_CHUNKS) > 1))
+    oversized = oversized_groups(left, right, keys, chunk_rows)
     most_chunks = dict(zip(_CHUNKS, oversized.agg(*map(F.max, _CHUNKS)).first()))
-    # These calls cost far more than their bytes suggest, so they get many partitions, never coalesced.
-    tasks = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
 
-    def grouped(side: DataFrame, own: str, other: str) -> GroupedData:
-        # Fresh aliases keep the sides apart when both come from one table.
-        columns, chunks = [F.col(column).alias(column) for column in side.columns], []
-        if most_chunks[own] or not keys:
-            spread = side.repartition(tasks) if (most_chunks[other] or 1) > _MAX_COPIES_IN_PLACE else side
-            columns.append(F.pmod(F.xxhash64(*side.columns), F.greatest(own, F.lit(1))).alias(own))
-            columns.append(F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)).alias(other))
-            side, chunks = with_summary(spread, oversized, keys), _CHUNKS
-        return side.select(columns).repartition(tasks, *keys, *chunks).groupBy(*keys, *chunks)
-
-    pairs = grouped(left, *_CHUNKS).cogroup(grouped(right, *reversed(_CHUNKS)))
-    return pairs.applyInArrow(lambda lefts, rights: function(lefts, rights), schema)
+    def in_chunks(side: DataFrame, own: str, other: str) -> DataFrame:
+        if (most_chunks[other] or 1) > _MAX_COPIES_IN_PLACE:
+            side = side.repartition(shuffle_partitions(side.sparkSession))
+        return with_summary(side, oversized, keys).select(
+            *side.columns,
+            F.pmod(F.xxhash64(*side.columns), F.greatest(own, F.lit(1))).alias(own),
+            F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)).alias(other),
+        )
+
+    return cogroup(in_chunks(left, *_CHUNKS), in_chunks(right, *reversed(_CHUNKS)), [*keys, *_CHUNKS], function, schema)
 
 
 def apply_with_list(

@@ -1,9 +1,8 @@
 """Sums over everything within a radius, and chains of points within a radius, without listing pairs.
 
-Rows that share coordinates are merged into one source first. Space is cut into cubic tiles, and a
-source is copied to the neighboring tiles that it can reach. Within a tile, boxes of sources that lie
-wholly in or out of reach are settled at once, and only those on the rim are measured point by point.
-A crowded tile is spread over many tasks.
+Rows that share coordinates are merged into one source first, and :mod:`lapsecast.operators.tiles` brings
+nearby points into one task. There, boxes of sources that lie wholly in or out of reach are settled at
+once, and only those on the rim are measured point by point.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -14,18 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.functions.geo import POINT, chord_km, is_located, position_km
-from lapsecast.operators.cogroups import cogroup_in_chunks
+from lapsecast.functions.geo import POINT, chord_km, is_located
 from lapsecast.operators.components import connected_components
-from lapsecast.operators.joins import lookup, salted_lookup, stack
+from lapsecast.operators.joins import lookup, salted_lookup, stack, with_summary
 from lapsecast.operators.kdtree import Boxes, squared_distances
+from lapsecast.operators.tiles import AXES, Crowd, Tiling
 from lapsecast.sources.workspace import materialize
 
-CHUNK_ROWS = 50_000
-TILE_KM = 16.0
-
-_AXES = ("_x", "_y", "_z")
-_TILE = ("_tile_x", "_tile_y", "_tile_z")
 _QUERIES_PER_BOX = 128
 _SOURCES_PER_BOX = 64
 
@@ -36,8 +30,7 @@ def sum_within_radius(
     radius_km: float,
     weights: Mapping[str, Column],
     by: Sequence[str] = (),
-    tile_km: float = TILE_KM,
-    chunk_rows: int = CHUNK_ROWS,
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """For each row, sum whole-number ``weights`` over the sources at most ``radius_km`` away.
 
@@ -45,27 +38,20 @@ def sum_within_radius(
     columns of ``rows`` identify a row and are returned. A row without a location gets zeros.
     """
     keys, names, reach = [column for column in rows.columns if column not in POINT], list(weights), chord_km(radius_km)
-    sums = (F.coalesce(F.sum(weight), F.lit(0)).alias(name) for name, weight in weights.items())
-    merged = sources.where(is_located()).groupBy(*by, *POINT).agg(*sums)
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+    merged = sources.where(is_located()).withColumns(dict(weights)).groupBy(*by, *POINT).agg(*sums)
     zeros = rows.where(~is_located()).select(*keys, *(F.lit(0).cast("bigint").alias(name) for name in names))
-    partial_sums = cogroup_in_chunks(
-        _in_own_tile(rows.where(is_located()), reach, tile_km),
-        _in_reachable_tiles(merged, reach, tile_km),
-        [*by, *_TILE],
-        partial(_sum_in_tile, keys=keys, weights=names, reach=reach),
-        zeros.schema.simpleString(),
-        (chunk_rows, chunk_rows),
-    )
-    return stack([partial_sums.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names)), zeros])
+    add_up = partial(_sum_in_tile, keys=keys, weights=names, reach=reach)
+    found, crowd = tiling.compare(rows.where(is_located()), merged, by, reach, add_up, zeros.schema.simpleString())
+    if crowd:
+        covered = with_summary(crowd.covered, crowd.sources.groupBy(crowd.source_chunk).agg(*sums), crowd.source_chunk)
+        at_once = with_summary(crowd.queries, covered.groupBy(crowd.query_chunk).agg(*sums), crowd.query_chunk)
+        found = stack([found, at_once.select(found.columns)]).groupBy(*keys).agg(*sums)
+    return stack([found, zeros])
 
 
 def chain_clusters(
-    rows: DataFrame,
-    ids: Sequence[str],
-    radius_km: float,
-    by: Sequence[str] = (),
-    tile_km: float = TILE_KM,
-    chunk_rows: int = CHUNK_ROWS,
+    rows: DataFrame, ids: Sequence[str], radius_km: float, by: Sequence[str] = (), tiling: Tiling = Tiling()
 ) -> DataFrame:
     """Cluster the located rows that are connected by any chain of steps of at most ``radius_km``.
 
@@ -76,47 +62,33 @@ def chain_clusters(
     rows, reach = rows.where(is_located()), chord_km(radius_km)
     nodes = rows.groupBy(*by, *POINT).agg(F.min(F.struct(*ids, *by)).alias("node"), F.count("*").alias("members"))
     nodes = materialize(nodes)
-    node_type = nodes.schema["node"].dataType.simpleString()
-    local = materialize(
-        cogroup_in_chunks(
-            _in_own_tile(nodes.drop("members"), reach, tile_km),
-            _in_reachable_tiles(nodes.drop("members"), reach, tile_km),
-            [*by, *_TILE],
-            partial(_clusters_in_tile, reach=reach),
-            f"node {node_type}, hub {node_type}",
-            (chunk_rows, chunk_rows),
-        )
-    )
+    points, node_type = nodes.drop("members"), nodes.schema["node"].dataType.simpleString()
+    link = partial(_clusters_in_tile, reach=reach)
+    local, crowd = tiling.compare(points, points, by, reach, link, f"node {node_type}, hub {node_type}")
+    local = materialize(stack([local, *_covered_clusters(crowd)]) if crowd else local)
+
     # A node that several local clusters share ties their hubs together.
     first_hubs = local.groupBy("node").agg(F.min("hub").alias("first_hub"))
     ties = lookup(local, first_hubs, ["node"]).select(F.col("hub").alias("a"), F.col("first_hub").alias("b"))
     roots = connected_components(ties).withColumnRenamed("node", "first_hub")
     rooted = lookup(lookup(nodes, first_hubs, ["node"]), roots, ["first_hub"])
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "first_hub")))
+
     least_member = F.min(F.struct(*(F.col("node")[column].alias(column) for column in ids)))
     clusters = rooted.groupBy("root").agg(least_member.alias("cluster"), F.sum("members").alias("cluster_size"))
-    points = salted_lookup(rooted, clusters, ["root"], POINT).select(*by, *POINT, "cluster", "cluster_size")
-    return salted_lookup(rows, points, [*POINT, *by], ids)
-
-
-def _positioned(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict(zip(_AXES, position_km()))).drop(*POINT)
-
-
-def _tile(coordinate: Column, reach: float, tile_km: float) -> Column:
-    return F.floor(coordinate / max(tile_km, 4 * reach))
-
-
-def _in_own_tile(rows: DataFrame, reach: float, tile_km: float) -> DataFrame:
-    return _positioned(rows).withColumns({tile: _tile(F.col(axis), reach, tile_km) for tile, axis in zip(_TILE, _AXES)})
+    clustered = salted_lookup(rooted, clusters, ["root"], POINT).select(*by, *POINT, "cluster", "cluster_size")
+    return salted_lookup(rows, clustered, [*POINT, *by], ids)
 
 
-def _in_reachable_tiles(rows: DataFrame, reach: float, tile_km: float) -> DataFrame:
-    rows = _positioned(rows)
-    for tile, axis in zip(_TILE, _AXES):
-        ends = (_tile(F.col(axis) + offset, reach, tile_km) for offset in (-reach, reach))
-        rows = rows.withColumn(tile, F.explode(F.sequence(*ends)))
-    return rows
+def _covered_clusters(crowd: Crowd) -> Iterator[DataFrame]:
+    """Two chunks wholly within reach are one cluster: tie their nodes to a hub each, and the two hubs together."""
+    pairs = crowd.covered
+    for rows, chunk, end in ((crowd.queries, crowd.query_chunk, "a"), (crowd.sources, crowd.source_chunk, "b")):
+        hubs = rows.groupBy(chunk).agg(F.min("node").alias(end))
+        hubs = materialize(lookup(hubs, crowd.covered.select(chunk), chunk, "semi", null_safe=True))
+        pairs = lookup(pairs, hubs, chunk, null_safe=True)
+        yield lookup(rows, hubs, chunk, "inner", null_safe=True).select("node", F.col(end).alias("hub"))
+    yield pairs.select("b", "a").toDF("node", "hub")
 
 
 def _matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -141,10 +113,10 @@ def _neighborhoods(
 def _sum_in_tile(rows: pa.Table, sources: pa.Table, keys: list[str], weights: list[str], reach: float) -> pa.Table:
     sums = np.zeros((len(rows), len(weights)))
     if len(rows) and len(sources):
-        positions, values = _matrix(sources, _AXES), _matrix(sources, weights)
+        positions, values = _matrix(sources, AXES), _matrix(sources, weights)
         boxes = Boxes.around(positions, _SOURCES_PER_BOX)
         box_sums = np.add.reduceat(values[boxes.members], boxes.starts)
-        for members, covered, rim, reached in _neighborhoods(_matrix(rows, _AXES), positions, boxes, reach):
+        for members, covered, rim, reached in _neighborhoods(_matrix(rows, AXES), positions, boxes, reach):
             sums[members] = box_sums[covered].sum(axis=0) + reached @ values[rim]
     return pa.table({**{key: rows[key] for key in keys}, **dict(zip(weights, sums.T.astype(np.int64)))})
 
@@ -153,10 +125,10 @@ def _clusters_in_tile(rows: pa.Table, sources: pa.Table, reach: float) -> pa.Tab
     """Give the rows, and the sources that they reach, one member of their local cluster as ``hub``."""
     hubs = np.arange(len(rows) + len(sources))
     if len(rows) and len(sources):
-        positions = _matrix(sources, _AXES)
+        positions = _matrix(sources, AXES)
         boxes = Boxes.around(positions, _SOURCES_PER_BOX)
         source_hubs = hubs[len(rows) :]
-        for members, covered, rim, reached in _neighborhoods(_matrix(rows, _AXES), positions, boxes, reach):
+        for members, covered, rim, reached in _neighborhoods(_matrix(rows, AXES), positions, boxes, reach):
             if covered.any():
                 together = np.concatenate([members, len(rows) + boxes.members_of(covered)])
                 _unite(hubs, together, np.full_like(together, members[0]))

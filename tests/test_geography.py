@@ -3,11 +3,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lapsecast.operators.components import connected_components
 from lapsecast.operators.proximity import chain_clusters, sum_within_radius
+from lapsecast.operators.tiles import Tiling
 from lapsecast.operators.tracts import TractLocator
 from tests.support import arrow_table, frame, tuples
 
@@ -92,31 +94,46 @@ def within(points, radius_km):
     return (distances <= radius_km) & (years == years[:, None])
 
 
-@pytest.mark.parametrize("layout", [{}, {"tile_km": 1, "chunk_rows": 300}], ids=["whole tiles", "small chunks"])
-def test_radius_sums_equal_brute_force(spark, layout):
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(tile_km=1, chunk_rows=150)], ids=["whole tiles", "small chunks"])
+def test_radius_sums_equal_brute_force(spark, tiling):
     located, unlocated = scattered_points()
     rows = frame(spark, POINTS, located + unlocated)
-    sums = sum_within_radius(rows, rows, 1.0, {"n": F.lit(1), "ids": F.col("id")}, ["year"], **layout)
+    sums = sum_within_radius(rows, rows, 1.0, {"n": F.lit(1), "ids": F.col("id")}, ["year"], tiling)
     expected = [(at, year, 0, 0) for at, year, *_ in unlocated]
     for point, near in zip(located, within(located, 1)):
         expected.append((*point[:2], near.sum(), np.flatnonzero(near).sum()))
     assert tuples(sums) == sorted(expected)
 
 
+def test_a_crowded_tile_is_compared_in_few_bounded_chunks(spark):
+    chance = random.Random(4)
+    crowds = [(43 + north * 2 * KM, -104.0) for north in range(3) for _ in range(1000)]
+    points = [(at, 1, *(degrees + chance.uniform(0, 0.1 * KM) for degrees in spot)) for at, spot in enumerate(crowds)]
+    rows = frame(spark, POINTS, points)
+
+    def sizes(queries, sources):
+        return pa.table({"queries": [len(queries)], "sources": [len(sources)]})
+
+    calls, crowd = Tiling(chunk_rows=90).compare(rows, rows, [], 1.0, sizes, "queries bigint, sources bigint")
+    calls = tuples(calls)
+    assert crowd.covered.count() > 200 and max(map(max, calls)) <= 90
+    assert sum(queries * sources for queries, sources in calls) < len(points) ** 2 / 4
+
+
 def test_the_radius_is_sharp(spark):
     latitudes = [40.0, 40 + 0.99999999 * KM, 40 - 1.00000001 * KM]
     rows = frame(spark, POINTS, [(at, 1, latitude, 5.0) for at, latitude in enumerate(latitudes)])
     assert tuples(sum_within_radius(rows, rows, 1.0, {"n": F.lit(1)})) == [(0, 1, 2), (1, 1, 2), (2, 1, 1)]
 
 
-@pytest.mark.parametrize("layout", [{}, {"tile_km": 0.5, "chunk_rows": 200}], ids=["whole tiles", "small chunks"])
-def test_clusters_equal_brute_force(spark, layout):
+@pytest.mark.parametrize("tiling", [Tiling(), Tiling(tile_km=0.5, chunk_rows=90)], ids=["whole tiles", "small chunks"])
+def test_clusters_equal_brute_force(spark, tiling):
     located, unlocated = scattered_points()
     located += [(len(located) + step, 2012, 10 + step * 0.19 * KM, 20.0) for step in range(150)]
     links, least = within(located, 0.2), np.arange(len(located))
     while not np.array_equal(least, spread := np.where(links, least, len(located)).min(axis=1)):
         least = spread
-    clusters = chain_clusters(frame(spark, POINTS, located + unlocated), ["id"], 0.2, ["year"], **layout)
+    clusters = chain_clusters(frame(spark, POINTS, located + unlocated), ["id"], 0.2, ["year"], tiling)
     expected = [(at, root, (least == root).sum()) for at, root in enumerate(least)]
     assert tuples(clusters.select("id", F.col("cluster.id").alias("root"), "cluster_size")) == expected
 
