@@ -1,5 +1,6 @@
 """Model grids: lists of parameter values, expanded into named models."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import product
@@ -32,6 +33,9 @@ ALIASES = {
 # Settings of single-machine solvers, accepted so that existing grids load, and without effect.
 IGNORED_PARAMETERS = ("n_jobs", "verbose", "solver", "algorithm")
 
+# How many of the features a split considers, by the name of the rule.
+FEATURE_RULES = {"sqrt": math.sqrt, "auto": math.sqrt, "log2": math.log2}
+
 _CHOICES = {
     "penalty": ("l1", "l2"),
     "loss": ("hinge", "squared_hinge"),
@@ -72,6 +76,8 @@ def model(name: str, family: str, **parameters: Any) -> ModelSpec:
             raise ValueError(f"{name}: {key} must be a positive number")
         if key == "max_samples" and value > 1:
             raise ValueError(f"{name}: max_samples is a share of the rows, at most 1")
+        if key == "max_features" and isinstance(value, str) and value not in FEATURE_RULES:
+            raise ValueError(f"{name}: max_features must be a number or one of {', '.join(FEATURE_RULES)}")
         values[key] = value
     return ModelSpec(name, family, values)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.models.base import Model
 from lapsecast.models.binning import binned
-from lapsecast.models.grid import ModelSpec
+from lapsecast.models.grid import FEATURE_RULES, ModelSpec
 from lapsecast.models.tree_growth import MAX_DEPTH, Recipe, Tree, grow
 from lapsecast.models.vectors import TrainingSet, to_matrix, vector_parts
 from lapsecast.sources import filesystem
@@ -81,5 +81,4 @@ def _features_per_split(setting: str | float | None, width: int) -> int | None:
     """Read ``max_features``: all, a count, a share, or a rule by name."""
     if setting is None or isinstance(setting, int):
         return setting
-    rules = {"sqrt": math.sqrt(width), "auto": math.sqrt(width), "log2": math.log2(width)}
-    return max(1, int(rules[setting] if isinstance(setting, str) else setting * width))
+    return max(1, int(FEATURE_RULES[setting](width) if isinstance(setting, str) else setting * width))

@@ -41,6 +41,7 @@ def test_the_shipped_configurations_load(name, models):
         ({"models": {"perceptron": {}}}, "unknown model family"),
         ({"models": {"tree": {"depth": [1]}}}, "no parameter 'depth'"),
         ({"models": {"tree": {"criterion": ["mse"]}}}, "criterion must be one of"),
+        ({"models": {"forest": {"max_features": "half"}}}, "max_features must be"),
         ({"models": {"svm": {"C": [0]}}}, "C must be a positive number"),
         ({"features": ["not_renewed_2yrs"]}, "the target cannot be a feature"),
         ({"split_column": None}, "splits need a split_column"),
