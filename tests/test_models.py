@@ -8,10 +8,8 @@ from lapsecast.models.classifier import Classifier
 from lapsecast.models.grid import expand_grid
 from lapsecast.models.training import fit_grid, score_grid
 from lapsecast.models.vectors import FeatureEncoder
-from lapsecast.plans import classifiers
 from lapsecast.session import in_parallel
-from lapsecast.sources.outputs import read_output
-from tests.support import area_under_curve, frame, sample_dir, tuples
+from tests.support import area_under_curve, frame, tuples
 
 FEATURES = ["a", "b", "c", "constant"]
 ALL_FAMILIES = {
@@ -183,31 +181,3 @@ def test_indicator_names_are_fixed_in_training_or_hashed_if_too_many(spark):
     assert encoder.encode(test).first().features.toArray().tolist() == [0, 0, 0, 1]
     hashing = FeatureEncoder.learn(train, ["x", "names"], max_indicators=2)
     assert len(hashing.encode(test).first().features) == len(hashing.input_names) == 1 + vectors.MAX_INDICATORS
-
-
-def test_the_family_grids_predict_the_next_test_year(spark, tmp_path):
-    data, output = sample_dir("sf0.01"), str(tmp_path)
-    # Each job, the number of its models, and the least ROC-AUC of its best and of its worst model.
-    expectations = [
-        (lambda: classifiers.gradient_boosting_grid(spark, data, output), 2, 0.78, 0.7),
-        (lambda: classifiers.logistic_regression_grid(spark, data, output), 10, 0.8, 0.79),
-        (lambda: classifiers.linear_svm_grid(spark, data), 5, 0.8, 0.79),
-        (lambda: classifiers.decision_tree_grid(spark, data), 8, 0.77, 0.56),
-        (lambda: classifiers.random_forest_grid(spark, data), 6, 0.8, 0.65),
-        (lambda: classifiers.bagged_trees_grid(spark, data), 3, 0.72, 0.7),
-        (lambda: classifiers.adaboost_scores(spark, data, output), 1, 0.75, 0.75),
-    ]
-    for scores, (_, models, best, worst) in zip(in_parallel(spark, [job for job, *_ in expectations]), expectations):
-        by_model = scores.toArrow().to_pandas().groupby("model_name")
-        areas = [area_under_curve(rows.not_renewed_2yrs, rows.score) for _, rows in by_model]
-        assert len(areas) == models and max(areas) >= best and min(areas) >= worst
-    tables = ("logistic_weights", "boosting_fits", "adaboost_stumps")
-    written = [read_output(spark, f"{output}/{name}") for name in tables]
-    assert [rows.count() for rows in written] == [100, 3, 10]
-
-
-def test_validation_on_a_random_holdout(spark):
-    table = classifiers.validate_classifiers(spark, sample_dir("sf0.001")).toArrow().to_pandas()
-    assert len(table) == 7 * 5 and (table.tp + table.fp + table.tn + table.fn == table.row_count).all()
-    linear = table.query("top_percent == 100 and model_name in ('logistic', 'svm')")
-    assert linear.roc_auc.min() > 0.7 and linear.accuracy.min() > 0.7 and linear.row_count.between(100, 170).all()

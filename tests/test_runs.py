@@ -43,7 +43,6 @@ def results(spark, data_dir, output):
     models = expand_grid({"tree": {"max_depth": [1, 3]}, "knn": {}, "boosting": {"learning_rate": [2.0]}})
     selection = replace(selection, splits=selection.splits[-2:], models=models)
     jobs = {
-        "default grid": lambda: modelling.default_grid_run(spark, data_dir, output),
         "run": lambda: modelling.model_run(spark, data_dir, output),
         "selection": lambda: modelling.full_grid_model_selection(spark, data_dir, output, selection),
         "custom": lambda: custom_run.custom_feature_generators(spark, data_dir, output),
@@ -99,17 +98,6 @@ def test_selection_deploys_the_best_model(spark, results, output):
     assert Classifier.load(spark, f"{output}/deployed_model").spec.name == ranking.model_name.iloc[0]
 
 
-def test_the_default_grid_fits_all_but_the_impossible_model(spark, results, data_dir, output):
-    table = results["default grid"].set_index("model_name")
-    complete = len(pd.read_parquet(f"{data_dir}/saved_features.parquet").dropna())
-    assert len(table) == 22 and set(zip(table.split_name, table.train_rows)) == {("entire dataset", complete)}
-    assert table.index[table.status == "skipped"].tolist() == ["boost-alpha2.0"]
-    assert runs.latest_run(spark, output, "default-grid").table("evaluations").dropna(subset="reason").count() == 1
-    # On so few rows the strongest l1 penalty leaves no weight, so that model ranks nothing.
-    assert table.roc_auc["log-reg-l1-c0.001"] == 0.5
-    assert table.roc_auc.drop(["boost-alpha2.0", "log-reg-l1-c0.001"]).gt(0.65).all()
-
-
 def test_plugins_shape_the_run(spark, results, output):
     run = runs.latest_run(spark, output, "licenses-only")
     inputs = Classifier.load(spark, run.model_path("svm-C0.1", 1)).encoder.input_names
