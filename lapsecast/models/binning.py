@@ -1,5 +1,6 @@
 """Replacing feature values by bin numbers, so that trees pass over one byte per value."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -39,7 +40,9 @@ def binned(train: TrainingSet) -> Iterator[BinnedSet]:
             yield pa.record_batch(packed, ["keys", "labels", "bins"])
 
     rows = train.rows.select("row_key", "label", vector_parts())
-    blocks = rows.mapInArrow(pack, "keys binary, labels binary, bins binary").persist()
+    blocks = rows.mapInArrow(pack, "keys binary, labels binary, bins binary")
+    # Spark keeps one cache for equal plans. The tag stops a trainer that ends from releasing another's.
+    blocks = blocks.withColumn("owner", F.lit(uuid.uuid4().hex)).persist()
     try:
         yield BinnedSet(train, blocks.withColumn("source", F.spark_partition_id()), edges)
     finally:

@@ -4,10 +4,11 @@ import pyarrow as pa
 import pytest
 
 from lapsecast.models import tree_growth, vectors
+from lapsecast.models.binning import binned
 from lapsecast.models.classifier import Classifier
 from lapsecast.models.grid import expand_grid
 from lapsecast.models.training import fit_grid, score_grid
-from lapsecast.models.vectors import FeatureEncoder
+from lapsecast.models.vectors import FeatureEncoder, training_set
 from lapsecast.session import in_parallel
 from tests.support import area_under_curve, frame, tuples
 
@@ -135,6 +136,14 @@ def test_trees_do_not_depend_on_row_order_partitions_or_the_rest_of_the_grid(spa
         assert np.array_equal(again[name], scores[name])
 
 
+def test_trainers_do_not_release_each_others_cache(spark, train):
+    with training_set(to_spark(spark, train), FeatureEncoder(FEATURES), "y", ["id"]) as data, binned(data) as longer:
+        with binned(data):
+            pass
+        plan = longer.blocks._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("InMemoryRelation") < plan.index("MapInArrow")
+
+
 def test_a_full_grown_tree_separates_all_distinct_rows(spark, train):
     rows = train[:120]
     scores = scores_of(spark, fit(spark, rows, {"tree": {}}), rows)
