@@ -6,9 +6,10 @@ A written table cuts a plan's lineage, outlives any executor, and tells the opti
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,25 +46,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once, into a table in the shared folder, and continue from that table."""
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Compute ``rows`` once, into a table in the shared folder, and continue from that table.
+
+    ``options`` are further settings of the Parquet writer.
+    """
     path = scratch_folder(rows.sparkSession, "table")
-    # Without dictionaries a table is quicker to write, and its size says more about its size in memory.
-    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
     _tables_in_scope.get([]).append(path)
+    # Without dictionaries a table is quicker to write, and its size says more about its size in memory.
+    settings = {"parquet.enable.dictionary": False, **(options or {})}
+    rows.write.options(**settings).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that :func:`materialize` writes within the block, and nothing else, when it ends.
 
-    Use it around work that writes its results out. A lazy result may still need its tables afterwards.
+    A lazy result may still need those tables, so either write it out within the block or pass it to
+    the function that the block is given. That stores it as a table of the enclosing block.
     """
+    enclosing = copy_context()
     made: list[str] = []
     scope = _tables_in_scope.set(made)
     try:
-        yield
+        yield lambda rows: enclosing.copy().run(materialize, rows)
     finally:
         _tables_in_scope.reset(scope)
         for table in made:
