@@ -9,8 +9,9 @@ old versions is left to the owner of the folder.
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -63,12 +64,21 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     filesystem.write_text(spark, f"{folder}/{COMPLETE_MARKER}", "")
 
 
-def write_files(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), csv: bool = False) -> DataFrame:
-    """Write Parquet or CSV files into a new folder, note their schema, and return the rows as read back."""
+def write_files(
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    csv: bool = False,
+    options: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Write Parquet or CSV files into a new folder, note their schema, and return the rows as read back.
+
+    ``options`` are settings of the Parquet writer.
+    """
     if csv:
         write_csv(rows, folder, partition_by)
     else:
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder)
     filesystem.write_json(rows.sparkSession, f"{folder}/{LAYOUT_FILE}", {"csv": csv, "schema": rows.schema.jsonValue()})
     return _scan(rows.sparkSession, folder, rows.schema, csv)
 
