@@ -1,17 +1,29 @@
 """Each corpus operator applied to the whole tables of a data folder, with its production settings."""
 
+import os
+import zlib
+from dataclasses import replace
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.llm.corpus import load
 from lapsecast.llm.decontamination import find_contamination
 from lapsecast.llm.expressions import joined_set
+from lapsecast.llm.jaccard import JaccardJoin
 from lapsecast.llm.license_rules import BASE_PHRASES
 from lapsecast.llm.license_scan import scan_licenses
+from lapsecast.llm.mixing import Recipe, plan_mix
+from lapsecast.llm.search import SearchIndex
 from lapsecast.llm.secret_scan import GENERIC_RULES, scan_secrets
+from lapsecast.llm.substring_dedup import remove_repeated_passages
+from lapsecast.llm.token_store import TokenStore, write_tokens
+from lapsecast.llm.toxicity import ClassifierChain, fit_chain
 from lapsecast.llm.url_filter import RULE_SCHEMA, filter_urls
 from lapsecast.sources.outputs import output_folder
 from lapsecast.sources.tables import small_table
+from lapsecast.sources.workspace import temporary_tables
 
 # The crawl's own list of sites, which goes before every other rule.
 SITE_RULES = {
@@ -23,6 +35,9 @@ SITE_RULES = {
 }
 # Words in a host name that mark gambling, adult, pharmacy and advertising sites.
 UNWANTED_HOST_WORDS = ("casino", "bets", "poker", "adult", "porn", "xxx", "pills", "ads", "spam")
+TOXIC_THRESHOLD = 0.5
+SOURCE_MIX = Recipe(weights=(3, 1, 2), scale=1.5, max_epochs=2)
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 0
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +49,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", site_rule, "verdict", F.col("pattern").alias("decided_by"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, where a link shares 85 percent of its four-word shingles."""
+    groups = JaccardJoin(ngram=4, threshold=0.85).components(load(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of benchmark items, and a digest of those items."""
     found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), window=10)
@@ -47,6 +68,37 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ClassifierChain:
+    """The chain learned from the folder's labels: first whether a text is junk, then whether it is toxic."""
+    labels = load(docs.sparkSession, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    return fit_chain(docs, labels, ["junk", "toxic"])
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, with the probabilities of both links of the chain."""
+    docs = load(spark, data_dir, "documents")
+    return toxicity_model(docs, data_dir).score(docs).select(
+        "doc_id",
+        (F.col("toxic") >= TOXIC_THRESHOLD).alias("is_toxic"),
+        F.col("toxic").alias("toxic_probability"),
+        F.col("junk").alias("junk_probability"),
+    )
+
+
+def deduplicated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the long passages that an earlier one has, and the spans that were cut out."""
+    cleaned = remove_repeated_passages(load(spark, data_dir, "documents"))
+    return cleaned.withColumn("removed", _listed(F.col("removed"), "start", "end"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The best BM25 matches in the corpus for the whole text of every document whose id is divisible by 20."""
+    docs = load(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    with temporary_tables(spark) as keep:
+        return keep(SearchIndex.build(docs, cluster_by="lang").search(queries, k))
+
+
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license labels, with a ``score`` that tells how certain the best of them is.
 
@@ -65,6 +117,37 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The production tokenizer's file, in the given folder or else in the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def token_manifest(store: TokenStore) -> DataFrame:
+    """Read a store back: each document's place in the stream, and the CRC-32 of its ids as 32-bit little-endian."""
+
+    @F.arrow_udf("bigint")
+    def checksum(lists: pa.Array) -> pa.Array:
+        ids, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
+        return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(ends, ends[1:])], pa.int64())
+
+    return store.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+
+
+def token_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the token ids of all documents in order of id, and return the manifest as read from the files."""
+    path = f"{output_folder(spark, output_dir)}/tokens"
+    return token_manifest(write_tokens(load(spark, data_dir, "documents"), path, tokenizer_path(tokenizer_dir), END_ID))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the production mix takes of each document, and into which shards; targets are met to the word."""
+    with temporary_tables(spark) as keep:
+        report = plan_mix(load(spark, data_dir, "documents"), replace(SOURCE_MIX, cut_last=True)).report()
+        return keep(report.withColumn("shards", F.array_join("shards", ",")))
+
+
 def secret_spans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Where each document holds credentials, with counts and a digest for the three generic kinds.
 
@@ -72,7 +155,7 @@ def secret_spans(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
+        return _listed(findings, "kind", "start", "end")
 
     def count_of(kind: str) -> Column:
         return _count(F.filter("findings", lambda one: one.kind == kind)).alias(f"n_{kind}")
@@ -88,3 +171,7 @@ def secret_spans(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def _count(values: Column) -> Column:
     return F.size(values).cast("bigint")
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
