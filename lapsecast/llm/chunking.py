@@ -3,7 +3,8 @@
 A text is cut wherever the hash of the preceding 16 bytes is the highest within ``radius`` bytes on both
 sides. That depends on nearby content alone, so an insertion moves no cut beyond its neighborhood, and
 a passage is cut alike wherever it stands. Chunks average twice the radius. Starts of words go before
-other places, and a character is never cut in two.
+other places, and a character is never cut in two. Text that repeats itself within the radius is cut at
+every repetition that starts a word.
 """
 
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from lapsecast.llm.batches import as_texts, hash_each, text_bytes
 
 WINDOW = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
+_STARTS_WORD = np.uint16(1 << 15)
 
 
 class Chunks(NamedTuple):
@@ -46,13 +48,14 @@ def cut_into_chunks(texts: pa.Array, radius: int) -> Chunks:
     spaced = np.zeros(len(is_text), np.uint8)
     spaced[is_text] = data
 
-    merit = np.zeros(len(spaced), np.uint16)
-    merit[1:] = (gear_hashes(spaced[:-1]) >> 1) | ((spaced[:-1] <= ord(" ")).astype(np.uint16) << 15)
+    merit, is_blank = np.zeros(len(spaced), np.uint16), spaced <= ord(" ")
+    merit[1:] = (gear_hashes(spaced[:-1]) >> 1) | ((is_blank[:-1] & ~is_blank[1:]) * _STARTS_WORD)
     merit *= is_text & (spaced & 0xC0 != 0x80)
     ahead = _maxima_ahead(merit, radius)
     is_cut = np.zeros(len(spaced), bool)
     inner = merit[radius:-1]
-    is_cut[radius:-1] = (inner > ahead[: len(inner)]) & (inner >= ahead[radius + 1 :])
+    before, after = ahead[: len(inner)], ahead[radius + 1 :]
+    is_cut[radius:-1] = ((inner > before) | ((inner == before) & (inner >= _STARTS_WORD))) & (inner >= after)
 
     is_cut = np.append(is_cut[is_text], True)
     is_cut[offsets] = True
