@@ -2,21 +2,22 @@
 
 Categories are predicted one after another, and each logistic regression sees the probabilities of the
 earlier ones beside the text. In training, those come from models that did not see the row, so a later
-link trusts them only as far as they deserve on new text. The text's features are the presence of words
-and of word beginnings, which carry over to inflected forms in any language.
+link trusts them only as far as they deserve on new text. A text is described by the logarithms of its
+counts: of all words, of single words, and of word beginnings, which carry over to inflected forms.
 """
 
-import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +30,23 @@ from lapsecast.sources.outputs import new_version, required_version
 from lapsecast.sources.workspace import materialize, temporary_tables
 
 STEM_LENGTHS = (4, 5, 6)
+# The beginning that all words have. Every model gets this feature, to tell a long text from a dense one.
+ANY_WORD = ""
 # The least G statistic of a feature and a label; chance reaches it once in 10,000 features.
 _MIN_EVIDENCE = 15.0
 _CERTAIN_MARGIN = 30.0
 _ROWS_PER_TASK = 50_000
 
 
+class Features(NamedTuple):
+    """A sparse matrix of texts by features: each entry's row, the number of its feature in ``names``, and its value."""
+
+    names: pa.Array
+    rows: np.ndarray
+    numbers: np.ndarray
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class Link:
     """One category's model: weights of text features, and of the earlier categories' probabilities."""
@@ -58,18 +70,7 @@ class ClassifierChain:
 
     def probabilities(self) -> Column:
         """A struct with the probability of each category for the whole of the column ``text``."""
-        vocabulary = sorted({feature for link in self.links for feature in link.weights})
-        weights = [np.array([link.weights.get(feature, 0.0) for feature in vocabulary]) for link in self.links]
-
-        @F.arrow_udf("array<double>")
-        def text_margins(texts: pa.Array) -> pa.Array:
-            sums = []
-            for batch in by_text_size([pa.record_batch({"text": texts})]):
-                _, rows, features = present_features(batch["text"], vocabulary)
-                sums.append(np.column_stack([np.bincount(rows, own[features], len(batch)) for own in weights]))
-            return as_lists(np.concatenate(sums).ravel().astype(float), np.full(len(texts), len(weights)))
-
-        margins, earlier = text_margins("text"), []
+        margins, earlier = _text_margins(self.links), []
         for at, link in enumerate(self.links):
             earlier.append(link.probability(margins[at], earlier))
         return F.struct(*(value.alias(link.category) for value, link in zip(earlier, self.links)))
@@ -105,7 +106,7 @@ def fit_chain(
     folds: int = 3,
     max_labelled: int = 20_000,
     max_features: int = 1_000,
-    cost: float = 3.0,
+    cost: float = 10.0,
 ) -> ClassifierChain:
     """Learn the 0/1 columns ``categories`` of ``labels``, in that order, from the documents with the same ``doc_id``.
 
@@ -121,11 +122,8 @@ def fit_chain(
         raise ValueError("a chain needs a category and at least two folds")
     spark, links = docs.sparkSession, []
     with temporary_tables(spark):
-        sample = materialize(_labelled_sample(docs, labels, categories, folds, max_labelled))
-        chosen = _choose_features(sample, len(categories), folds, max_features)
-        rows = _with_features(sample, sorted({feature for features in chosen.values() for feature in features}))
-        rows = materialize(rows).coalesce(math.ceil(max_labelled / _ROWS_PER_TASK))
-        rows = materialize(rows.sortWithinPartitions("doc_id"))
+        rows = materialize(_labelled_sample(docs, labels, categories, folds, max_labelled))
+        chosen = _choose_features(rows, len(categories), folds, max_features)
         for at, category in enumerate(categories):
             # Leaving out fold number `folds` leaves out nothing. The last link feeds no other and needs only that fit.
             left_out = range(folds + 1) if at + 1 < len(categories) else [folds]
@@ -133,24 +131,58 @@ def fit_chain(
             *per_fold, link = in_parallel(spark, fits)
             links.append(link)
             if per_fold:
-                rows = materialize(rows.withColumn(f"p{at}", _out_of_fold(per_fold, at)))
+                rows = rows.withColumn(f"p{at}", _out_of_fold(per_fold, at))
     return ClassifierChain(links)
 
 
-def present_features(texts: pa.Array, vocabulary: Sequence[str] | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The features, all or those of a vocabulary, and the sorted distinct pairs of a row and a feature's number."""
+def count_features(texts: pa.Array, vocabulary: Sequence[str] | None = None) -> Features:
+    """The features of each text: all of them, or those in a vocabulary."""
     words = split_words(texts, AT_PUNCTUATION)
     lowered = pc.utf8_lower(words.vocabulary).cast(pa.string())
+    stems = [
+        pc.if_else(pc.greater_equal(pc.utf8_length(lowered), length), pc.utf8_slice_codeunits(lowered, 0, length), None)
+        for length in (len(ANY_WORD), *STEM_LENGTHS)
+    ]
     # A final full stop tells a whole word from a beginning.
-    closed = pc.binary_join_element_wise(lowered, ".", "")
-    forms = pa.concat_arrays([closed, *(pc.utf8_slice_codeunits(closed, 0, length) for length in STEM_LENGTHS)])
-    names = pc.unique(forms) if vocabulary is None else pa.array(vocabulary, pa.string())
-    numbers = pc.index_in(forms, names).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), len(closed))
+    forms = pa.concat_arrays([pc.binary_join_element_wise(lowered, ".", ""), *stems])
+    names = pc.unique(forms).drop_null() if vocabulary is None else pa.array(vocabulary, pa.string())
     width, pairs = max(len(names), 1), []
-    for per_word in numbers:
-        features = per_word[words.codes]
-        pairs.append(words.rows[features >= 0] * width + features[features >= 0])
-    return names, *np.divmod(count_distinct(np.concatenate(pairs))[0], width)
+    for per_word in pc.index_in(forms, names).fill_null(-1).to_numpy().reshape(1 + len(stems), len(lowered)):
+        numbers = per_word[words.codes]
+        pairs.append(words.rows[numbers >= 0] * width + numbers[numbers >= 0])
+    distinct, counts = count_distinct(np.concatenate(pairs))
+    return Features(names, *np.divmod(distinct, width), np.log1p(counts))
+
+
+def _text_margins(links: Sequence[Link]) -> Column:
+    """What the column ``text`` adds to the margin of each of the links."""
+    vocabulary = sorted({feature for link in links for feature in link.weights})
+    weights = [np.array([link.weights.get(feature, 0.0) for feature in vocabulary]) for link in links]
+
+    @F.arrow_udf("array<double>")
+    def text_margins(texts: pa.Array) -> pa.Array:
+        sums = []
+        for batch in by_text_size([pa.record_batch({"text": texts})]):
+            _, rows, numbers, values = count_features(batch["text"], vocabulary)
+            sums.append(np.column_stack([np.bincount(rows, own[numbers] * values, len(batch)) for own in weights]))
+        return as_lists(np.concatenate(sums).ravel().astype(float), np.full(len(texts), len(weights)))
+
+    return text_margins("text")
+
+
+def _text_vector(vocabulary: Sequence[str]) -> Column:
+    """The column ``text`` as a vector over the vocabulary."""
+
+    @F.arrow_udf("array<float>")
+    def text_values(texts: pa.Array) -> pa.Array:
+        matrix, done = np.zeros((len(texts), len(vocabulary)), np.float32), 0
+        for batch in by_text_size([pa.record_batch({"text": texts})]):
+            _, rows, numbers, values = count_features(batch["text"], vocabulary)
+            matrix[done + rows, numbers] = values
+            done += len(batch)
+        return as_lists(matrix.ravel(), np.full(len(texts), len(vocabulary)))
+
+    return array_to_vector(text_values("text"))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, limit: int) -> DataFrame:
@@ -172,7 +204,7 @@ def _choose_features(sample: DataFrame, links: int, folds: int, limit: int) -> d
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
-            names, rows, features = present_features(batch["text"])
+            names, rows, features, _ = count_features(batch["text"])
             in_cell = {name: batch[name].to_numpy(zero_copy_only=False)[rows] for name in cells.values()}
             counts = {name: np.bincount(features[inside], minlength=len(names)) for name, inside in in_cell.items()}
             yield pa.record_batch({"feature": names, **counts})
@@ -186,7 +218,7 @@ def _choose_features(sample: DataFrame, links: int, folds: int, limit: int) -> d
     counted = flagged.mapInArrow(count, ", ".join(["feature string", *(f"{name} bigint" for name in flags)]))
     counted = counted.groupBy("feature").agg(*(F.sum(name).alias(name) for name in flags))
     fits = [(at, fold) for at in range(links) for fold in range(folds + 1) if at + 1 < links or fold == folds]
-    recurring = counted.where(f"{' + '.join(flags)} > {links}")
+    recurring = counted.where(f"{' + '.join(flags)} > {links}").where(F.col("feature") != ANY_WORD)
     rated = recurring.select("feature", F.inline(F.array(*(evidence(*fit) for fit in fits))))
     convincing = rated.where(F.col("evidence") >= _MIN_EVIDENCE)
     best = top_rows(convincing, ["link", "left_out"], [F.desc("evidence"), "feature"], limit, "rank")
@@ -205,34 +237,16 @@ def _g_statistic(negatives: str, positives: str, all_negatives: int, all_positiv
     return F.expr(f"2 * ({inner} - {weighted_logs(present, f'{total} - ({present})', all_negatives, all_positives)})")
 
 
-def _with_features(sample: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Replace ``text`` by the list of its ``features`` that are in the vocabulary."""
-
-    @F.arrow_udf("array<string>")
-    def listed(texts: pa.Array) -> pa.Array:
-        parts = []
-        for batch in by_text_size([pa.record_batch({"text": texts})]):
-            names, rows, features = present_features(batch["text"], vocabulary)
-            parts.append(as_lists(names.take(features), np.bincount(rows, minlength=len(batch))))
-        return pa.concat_arrays(parts)
-
-    return sample.withColumn("features", listed("text")).drop("text")
-
-
 def _fit_link(rows: DataFrame, category: str, at: int, left_out: int, features: Sequence[str], cost: float) -> Link:
     train = rows.where(F.col("fold") != left_out).withColumnRenamed(f"y{at}", "label").dropna(subset="label")
     size, positives = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, size):
         return Link(category, _CERTAIN_MARGIN if positives else -_CERTAIN_MARGIN, {}, [0.0] * at)
-    inputs = [f"p{earlier}" for earlier in range(at)]
-    if features:
-        train = CountVectorizerModel.from_vocabulary(features, "features", "indicators").transform(train)
-        inputs.append("indicators")
-    if not inputs:
-        return Link(category, math.log(positives / (size - positives)), {}, [])
-    train = VectorAssembler(inputCols=inputs, outputCol="inputs").transform(train)
+    features = [ANY_WORD, *features]
+    assembler = VectorAssembler(inputCols=[*(f"p{earlier}" for earlier in range(at)), "text"], outputCol="features")
+    vectors = materialize(assembler.transform(train.withColumn("text", _text_vector(features))).select("label", "features"))
     penalty = {"regParam": 1 / (cost * size), "elasticNetParam": 0.5, "standardization": False}
-    fitted = LogisticRegression(featuresCol="inputs", maxIter=50, tol=1e-4, **penalty).fit(train)
+    fitted = LogisticRegression(maxIter=60, tol=1e-4, **penalty).fit(vectors.coalesce(math.ceil(size / _ROWS_PER_TASK)))
     values = fitted.coefficients.toArray().tolist()
     weights = {feature: weight for feature, weight in zip(features, values[at:]) if weight}
     return Link(category, fitted.intercept, weights, values[:at])
@@ -240,10 +254,5 @@ def _fit_link(rows: DataFrame, category: str, at: int, left_out: int, features:
 
 def _out_of_fold(per_fold: Sequence[Link], at: int) -> Column:
     """Each row's probability by the model that was fitted without its fold."""
-
-    def probability(link: Link) -> Column:
-        weights = F.from_json(F.lit(json.dumps(link.weights)), "map<string, double>")
-        margin = F.aggregate("features", F.lit(0.0), lambda total, name: total + F.coalesce(weights[name], F.lit(0.0)))
-        return link.probability(margin, [F.col(f"p{earlier}") for earlier in range(at)])
-
-    return F.coalesce(*(F.when(F.col("fold") == fold, probability(link)) for fold, link in enumerate(per_fold)))
+    margins, earlier = _text_margins(per_fold), [F.col(f"p{link}") for link in range(at)]
+    return F.array(*(link.probability(margins[fold], earlier) for fold, link in enumerate(per_fold)))[F.col("fold")]
