@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.llm.batches import as_lists, by_text_size
 from lapsecast.llm.corpus import whole_text
-from lapsecast.llm.wand import BM25, MAX_ROWS, NO_ID, POSTINGS_SCHEMA, Postings, TopK
+from lapsecast.llm.wand import BM25, MAX_ROWS, NO_ID, POSTINGS_SCHEMA, SCORE_UNIT, Postings, TopK
 from lapsecast.sources.outputs import new_version, read_files, required_version, write_files
 from lapsecast.sources.workspace import materialize, temporary_tables
 
@@ -132,6 +132,6 @@ def _inverted(rows: DataFrame, row_id: Column, cluster: Column, shard_bytes: int
 def _listed(block: int | None, best: TopK | None) -> Iterator[pa.RecordBatch]:
     if best is not None:
         found, numbers = best.scores > 0, np.arange(len(best.scores))
-        hits = pa.StructArray.from_arrays([-best.scores[found], best.ids[found]], ["loss", "doc_id"])
+        hits = pa.StructArray.from_arrays([-SCORE_UNIT * best.scores[found], best.ids[found]], ["loss", "doc_id"])
         keys = dict(zip(_QUERY, (np.full(len(numbers), block), numbers, best.queries.ids)))
         yield pa.record_batch({**keys, "hits": as_lists(hits, found.sum(axis=1))}).filter(found.any(axis=1))

@@ -5,7 +5,8 @@ the upper bounds of its terms must add up to the threshold. For a long list the
 maximum within the document's block; a short list has too few postings per block to be worth skipping,
 so its bounds are its postings. Where a cursor would move from pivot to pivot, this tests a whole block
 for many queries at once, reads the long lists only for the queries with a document that passes, and
-raises their thresholds before the next block.
+raises their thresholds before the next block. That runs in single precision, with room for its rounding
+errors, and the few documents left at the end are scored exactly.
 """
 
 from dataclasses import dataclass
@@ -18,16 +19,20 @@ from lapsecast.llm.batches import AT_PUNCTUATION, as_lists, count_distinct, expa
 
 POSTINGS_SCHEMA = """ids array<bigint>, lengths array<bigint>, terms array<bigint>, sizes array<int>,
     rows binary, counts binary"""
-MAX_ROWS = 1 << 13
+_ROW_BITS = 13
+MAX_ROWS = 1 << _ROW_BITS
 BLOCK_ROWS = 256
 # Stands for a null id, so that it loses every tie.
 NO_ID = 2**63 - 1
+# Scores are whole numbers of this unit, so sums are exact in any order and equal documents tie in all shards.
+SCORE_UNIT = 2.0**-32
 
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 512
 _MAX_LONG_LISTS = 1024
-_LONG_SHARE = 1 / 64
-# Term scores are whole multiples of this, so sums are exact in any order and equal documents tie in all shards.
-_UNIT = 2.0**-32
+# A list is long if it concerns more than this share of all pairs of a query and a document.
+_LONG_SHARE = 1 / 250
+# Two single-precision sums over the long lists differ from the truth by less than this share together.
+_ROUNDING = 4 * _MAX_LONG_LISTS * 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -84,9 +89,9 @@ class BM25:
         return np.log1p((self.documents - frequencies + 0.5) / (frequencies + 0.5))
 
     def term_scores(self, idf: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """What terms add to the scores of documents of these lengths that have them so often."""
+        """The units that terms add to the scores of documents of these lengths that have them so often."""
         damping = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
-        return np.ceil(idf * counts * (self.k1 + 1) / (counts + damping) / _UNIT) * _UNIT
+        return np.ceil(idf * counts * (self.k1 + 1) / (counts + damping) / SCORE_UNIT)
 
 
 class TopK:
@@ -109,27 +114,37 @@ class TopK:
             last = min(first + _QUERIES_AT_ONCE, len(self.scores))
             entries = slice(*np.searchsorted(self._asker, [first, last]))
             known, wanted = lists.open(self._asker[entries] - first, self._asked[entries], last - first)
-            self._admit(slice(first, last), *self._sweep(lists, known, wanted, self.scores[first:last].copy()), shard.ids)
+            self._admit(slice(first, last), *self._sweep(lists, known, wanted, self.scores[first:last]), shard.ids)
+
+    def _sweep(self, lists: "_ScoredLists", known: np.ndarray, wanted: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Query, row and exact score of every document that may be among the best."""
+
+        def threshold_of(scores: np.ndarray) -> np.ndarray:
+            return np.maximum(scores[:, -self.k] * (1 - _ROUNDING), 0.5)
 
-    def _sweep(self, lists: "_ScoredLists", known: np.ndarray, wanted: np.ndarray, best: np.ndarray) -> list[np.ndarray]:
-        """Query, row and score of every document that reaches the threshold at its time."""
         # What is known of a score is also a lower bound, so each block's best can raise the threshold beforehand.
-        best_known = known.max(axis=2)
-        thresholds = np.maximum(np.partition(np.hstack([best, best_known]), -self.k, axis=1)[:, -self.k], _UNIT)
-        bounds = wanted @ lists.block_maxima + best_known
-        found = []
-        for block, (present, panel) in enumerate(lists.blocks):
+        best, best_known = best.astype(np.float32), known.max(axis=2)
+        thresholds = threshold_of(np.partition(np.hstack([best, best_known]), -self.k))
+        bounds, found = wanted @ lists.block_maxima + best_known, []
+        for block, present in enumerate(lists.present):
             passing = np.flatnonzero(bounds[:, block] >= thresholds)
             self.blocks_seen, self.blocks_scored = self.blocks_seen + len(best), self.blocks_scored + len(passing)
-            scores = wanted[passing][:, present] @ panel + known[passing, block]
-            improves = scores.max(axis=1) >= thresholds[passing]
-            passing, scores = passing[improves], scores[improves]
-            best[passing] = np.partition(np.hstack([best[passing], scores]), -self.k, axis=1)[:, -self.k :]
-            thresholds[passing] = np.maximum(best[passing, 0], thresholds[passing])
-            queries, rows = np.nonzero(scores >= thresholds[passing, None])
+            scores = wanted[passing, present] @ lists.panels[block, :, present].T
+            hopeful = scores.max(axis=1) + best_known[passing, block] >= thresholds[passing]
+            passing = passing[hopeful]
+            scores = scores[hopeful] + known[passing, block].astype(np.float32)
+            best[passing] = np.partition(np.hstack([best[passing], scores]), -self.k)[:, -self.k :]
+            thresholds[passing] = np.maximum(threshold_of(best[passing]), thresholds[passing])
+            queries, rows = np.divmod(np.flatnonzero(scores >= thresholds[passing, None]), BLOCK_ROWS)
             found.append((passing[queries], rows + block * BLOCK_ROWS, scores[queries, rows]))
+
         queries, rows, scores = map(np.concatenate, zip(*found))
-        return [values[scores >= thresholds[queries]] for values in (queries, rows, scores)]
+        queries, rows = (values[scores >= thresholds[queries]] for values in (queries, rows))
+        exact = known.reshape(len(best), -1)[queries, rows]
+        for first in range(0, len(rows), BLOCK_ROWS):
+            some = slice(first, first + BLOCK_ROWS)
+            exact[some] += np.vecdot(wanted[queries[some]], lists.long_scores[rows[some]])
+        return queries, rows, exact
 
     def _admit(self, part: slice, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
         numbers = np.arange(part.stop - part.start)
@@ -145,31 +160,38 @@ class _ScoredLists:
 
     def __init__(self, shard: Postings, queries: Postings, idf: np.ndarray, bm25: BM25):
         places = np.minimum(np.searchsorted(shard.terms, queries.terms), len(shard.terms) - 1)
-        self.sizes = np.where(shard.terms[places] == queries.terms, shard.sizes[places], 0).astype(np.int64)
-        self.starts = offsets_of(self.sizes)
-        terms, postings = map(np.concatenate, zip(*expand_ranges(offsets_of(shard.sizes)[places], self.sizes)))
-        self.rows = shard.rows[postings]
-        self.scores = bm25.term_scores(idf[terms], shard.counts[postings], shard.lengths[self.rows])
-
-        long = np.flatnonzero(self.sizes > max(1, _LONG_SHARE * len(shard.ids)))
-        long = long[np.argsort(-self.sizes[long] * queries.sizes[long])[:_MAX_LONG_LISTS]]
+        sizes = np.where(shard.terms[places] == queries.terms, shard.sizes[places], 0).astype(np.int64)
+        terms, postings = map(np.concatenate, zip(*expand_ranges(offsets_of(shard.sizes)[places], sizes)))
+        rows = shard.rows[postings]
+        scores = bm25.term_scores(idf[terms], shard.counts[postings], shard.lengths[rows])
+        # Each list is one binary string of scores with their rows in the low bits, which Arrow gathers in one copy.
+        packed = [None, pa.py_buffer(8 * offsets_of(sizes)), pa.py_buffer((scores.astype(np.int64) << _ROW_BITS) | rows)]
+        self.sizes, self.lists = sizes, pa.Array.from_buffers(pa.large_binary(), len(sizes), packed)
+
+        long = np.flatnonzero(sizes * queries.sizes > max(1, _LONG_SHARE * len(shard.ids) * len(queries.ids)))
+        long = long[np.argsort(-sizes[long] * queries.sizes[long])[:_MAX_LONG_LISTS]]
+        # In the order of their middle postings, the lists that reach into a block lie close together.
+        long = long[np.argsort(rows[offsets_of(sizes)[long] + sizes[long] // 2])]
         self.slots = np.full(len(queries.terms), -1)
         self.slots[long] = np.arange(len(long))
-        n_blocks = -(-len(shard.ids) // BLOCK_ROWS)
-        dense, is_long = np.zeros((len(long), n_blocks * BLOCK_ROWS)), self.slots[terms] >= 0
-        dense[self.slots[terms[is_long]], self.rows[is_long]] = self.scores[is_long]
-        dense = dense.reshape(len(long), n_blocks, BLOCK_ROWS)
-        self.block_maxima = dense.max(axis=2)
-        present = [np.flatnonzero(maxima) for maxima in self.block_maxima.T]
-        self.blocks = [(lists, dense[lists, block]) for block, lists in enumerate(present)]
+        n_blocks, slots = -(-len(shard.ids) // BLOCK_ROWS), self.slots[terms]
+        self.long_scores = np.zeros((n_blocks * BLOCK_ROWS, len(long)))
+        self.long_scores[rows[slots >= 0], slots[slots >= 0]] = scores[slots >= 0]
+        self.panels = self.long_scores.astype(np.float32).reshape(n_blocks, BLOCK_ROWS, len(long))
+        self.block_maxima = self.panels.max(axis=1).T
+        reaching = map(np.flatnonzero, self.block_maxima.T)
+        self.present = [slice(lists[0], lists[-1] + 1) if len(lists) else slice(0) for lists in reaching]
 
     def open(self, askers: np.ndarray, terms: np.ndarray, queries: int) -> tuple[np.ndarray, np.ndarray]:
         """What the short lists give each query, by block and row, and which long lists each query wants."""
-        slots, width = self.slots[terms], len(self.blocks) * BLOCK_ROWS
-        wanted = np.zeros((queries, len(self.block_maxima)))
+        slots = self.slots[terms]
+        wanted = np.zeros((queries, len(self.block_maxima)), np.float32)
         wanted[askers[slots >= 0], slots[slots >= 0]] = 1
-        known, is_short = np.zeros(queries * width), (slots < 0) & (self.sizes[terms] > 0)
-        bases, terms = askers[is_short] * width, terms[is_short]
-        for entries, postings in expand_ranges(self.starts[terms], self.sizes[terms]):
-            np.add.at(known, bases[entries] + self.rows[postings], self.scores[postings])
-        return known.reshape(queries, len(self.blocks), BLOCK_ROWS), wanted
+        is_short = (slots < 0) & (self.sizes[terms] > 0)
+        short, ends = pa.array(terms[is_short]), np.searchsorted(askers[is_short], np.arange(queries + 1)).tolist()
+        known = np.empty((queries, len(self.long_scores)))
+        for query, (start, end) in enumerate(zip(ends, ends[1:])):
+            own = pc.call_function("array_take", [self.lists, short.slice(start, end - start)])
+            postings = np.frombuffer(own.buffers()[2], np.int64)
+            known[query] = np.bincount(postings & (MAX_ROWS - 1), postings >> _ROW_BITS, len(self.long_scores))
+        return known.reshape(queries, -1, BLOCK_ROWS), wanted

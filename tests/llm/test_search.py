@@ -6,7 +6,7 @@ import pytest
 
 from lapsecast.llm import queries, search
 from lapsecast.llm.search import SearchIndex
-from lapsecast.llm.wand import BM25, Postings, TopK
+from lapsecast.llm.wand import BM25, SCORE_UNIT, Postings, TopK
 from tests.llm.samples import documents, odd_rows, prose, words_of
 from tests.support import read_rows, sample_dir
 
@@ -57,7 +57,7 @@ def test_blocks_are_skipped_without_losing_a_hit():
     best.search(shard)
     found = [
         (query_id, rank, *hit)
-        for query_id, ids, scores in zip(block.ids.tolist(), best.ids.tolist(), best.scores.tolist())
+        for query_id, ids, scores in zip(block.ids.tolist(), best.ids.tolist(), (SCORE_UNIT * best.scores).tolist())
         for rank, hit in enumerate(zip(ids, scores), 1)
     ]
     assert_same_hits(found, by_scoring_everything(rows, asked, 3))
