@@ -127,7 +127,7 @@ def token_manifest(store: TokenStore) -> DataFrame:
 
     @F.arrow_udf("bigint")
     def checksum(lists: pa.Array) -> pa.Array:
-        ids, ends = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
+        ids, ends = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
         return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(ends, ends[1:])], pa.int64())
 
     return store.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))

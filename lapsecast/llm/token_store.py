@@ -24,7 +24,7 @@ from lapsecast.sources.outputs import new_version, read_files, required_version,
 # The table of shards has two numbers per shard, and is broadcast up to this many rows.
 MAX_BROADCAST_SHARDS = 4_000_000
 _MIN_SHARD_BYTES = 1 << 20
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

@@ -1,76 +1,104 @@
 """Turning batches of texts into token ids with the tokenizers library."""
 
+import codecs
+import re
+from array import array
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lapsecast.llm.batches import as_lists, as_texts, offsets_of, text_bytes
+from lapsecast.llm.batches import as_lists, as_texts, text_bytes
+
+_MEMO_BYTES = 80 << 20
+_BYTES_PER_ENTRY = 120
 
-_MEMO_BYTES = 64 << 20
-_PIECES_PER_CALL = 2_000
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others in order from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+# Latin letters up to U+023F in UTF-8, perhaps after a space: text that the tokenizer would not split any further.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7]|[\xc4-\xc8].)+")
+_IS_BREAK = bytes(byte in b" \n.,:;!?" for byte in range(256))
 
 
 class BatchEncoder:
     """Gives the ids that the tokenizer gives for each whole text, but asks it only once for each distinct word.
 
-    A byte-level BPE tokenizer never merges a visible character with white space after it, so a text
-    can be cut at such places and its pieces encoded on their own. Other tokenizers get whole texts.
+    A byte-level BPE tokenizer never merges a letter with punctuation after it, nor anything visible with
+    white space after it. A text can thus be cut at such places, and its pieces encoded on their own.
+    Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, special_as_text: bool = False):
-        self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
-        self.tokenizer.encode_special_tokens = special_as_text
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.cuts_at_spaces = _splits_before_spaces(self.tokenizer)
-        self._forget()
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = special_as_text
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._ids, self._end_id = _PieceIds(tokenizer), end_id
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, followed by the end id. Null is the empty text."""
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_spaces:
-            is_cut[_spaces_after_words(data)] = True
+        if self._ids.is_byte_level:
+            is_cut[_safe_cuts(data)] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = as_texts(data, cuts).dictionary_encode()
-        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
-        ends = offsets_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, offsets)]
-        return as_lists(np.insert(ids.flatten().to_numpy(), ends[1:], self.end_id), np.diff(ends) + 1)
-
-    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
-        if self._known.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        strings, parts = new.to_numpy(zero_copy_only=False).tolist(), [self._known_ids]
-        for first in range(0, len(strings), _PIECES_PER_CALL):
-            encoded = self.tokenizer.encode_batch_fast(strings[first : first + _PIECES_PER_CALL], add_special_tokens=False)
-            parts.append(pa.array([piece.ids for piece in encoded], self._known_ids.type))
-        self._known, self._known_ids = pa.concat_arrays([self._known, new]), pa.concat_arrays(parts)
-        return self._known_ids.take(places)
-
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
-
-
-def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
+        pieces = as_texts(data, cuts).cast(pa.large_binary()).dictionary_encode()
+        known = [*map(self._ids.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False))]
+        _, bounds, packed = pa.array(known, pa.large_binary()).take(pieces.indices).buffers()
+        ends = np.frombuffer(bounds, np.int64)[np.searchsorted(cuts, offsets)] // 4
+        return as_lists(np.insert(np.frombuffer(packed, np.int32, ends[-1]), ends[1:], self._end_id), np.diff(ends) + 1)
+
+
+class _PieceIds(dict):
+    """The packed ids of pieces of UTF-8, remembered while there is room; frequent ones turn up before it runs out."""
+
+    __slots__ = ("tokenizer", "model", "is_byte_level", "room")
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer, self.model, self.is_byte_level = tokenizer, tokenizer.model, _can_be_cut(tokenizer)
+        self.room = _MEMO_BYTES
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if self.is_byte_level and (piece.removeprefix(b" ").isalpha() or _PLAIN_WORD.fullmatch(piece)):
+            ids = [token.id for token in self.model.tokenize(codecs.charmap_decode(piece, "strict", _ALPHABET)[0])]
+        else:
+            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+        packed = array("i", ids).tobytes()
+        if self.room > 0:
+            self[piece] = packed
+            self.room -= _BYTES_PER_ENTRY + len(piece) + len(packed)
+        return packed
+
+
+def _can_be_cut(tokenizer: Tokenizer) -> bool:
+    def is_left_whole(token: AddedToken) -> bool:
+        has_cut = (_safe_cuts(np.frombuffer(f"  {token.content}".encode(), np.uint8)) > 2).any()
+        return not (has_cut or token.content.strip().isalpha() or token.lstrip or token.rstrip or token.single_word)
+
     splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added)
+        and all(map(is_left_whole, tokenizer.get_added_tokens_decoder().values()))
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """Where a space or line feed follows visible ASCII or a character from U+00C0 to U+07FF, none of which is white."""
-    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
-    return spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Where punctuation follows a letter, where white space follows something visible, and after a lone line feed."""
+    is_break = np.frombuffer(data[2:].tobytes().translate(_IS_BREAK), bool)
+    places = np.flatnonzero(is_break) + 2
+    own, last, lead = data[places], data[places - 1], data[places - 2]
+    is_letter = _is_ascii_letter(last) | ((lead == 0xC3) & (last != 0x97) & (last != 0xB7))
+    is_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    line_starts = places[(own == ord("\n")) & is_visible & (places + 1 < len(data))] + 1
+    return np.append(places[is_letter | (is_visible & (own <= ord(" ")))], line_starts[_is_ascii_letter(data[line_starts])])
+
+
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))

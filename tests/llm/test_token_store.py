@@ -16,7 +16,7 @@ from lapsecast.llm.tokenizing import BatchEncoder
 from tests.llm.samples import DOCUMENTS, documents, in_any_order, odd_rows, prose
 from tests.support import executed_plan, frame, read_rows, sample_dir
 
-PIECES = [" ", " ", "\n", "\t", "\u00a0", "\u0085", "\u2003", "\x1c", "é", "ß", "'s", "'", "the", "7", ".", "😀", "<|endoftext|>"]
+PIECES = [" ", " ", "\n", "\t", "\u00a0", "\u0085", "\u2003", "\x1c", "é", "ß", "'s", "'", "the", "7", ".", ",", "×", "ǅ", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
