@@ -88,12 +88,9 @@ def hash_each(pieces: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64, len(pieces))
 
 
-def count_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in ascending order, and how often each occurs."""
-    return np.unique(values, return_counts=True)
-
-
-def expand_ranges(starts: np.ndarray, sizes: np.ndarray, step: int = 1 << 17) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def expand_ranges(
+    starts: np.ndarray, sizes: np.ndarray, step: int = 1 << 17
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every position of every range, beside the number of its range, in portions of about ``step`` positions."""
     offsets, first = offsets_of(sizes), 0
     while first < len(sizes):

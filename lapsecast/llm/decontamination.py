@@ -29,7 +29,8 @@ def find_contamination(
     with temporary_tables(benchmark.sparkSession) as keep:
         index = corpus if isinstance(corpus, PositionalIndex) else PositionalIndex.build(corpus)
         windows = item_windows(benchmark, window)
-        phrases = materialize(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
+        phrases = windows.select("terms").distinct()
+        phrases = materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
         owners = lookup(windows, phrases, ["terms"], "inner").select("phrase_id", "item_id")
         matches = lookup(index.find(phrases, slop), owners, ["phrase_id"], "inner")
         hits = matches.groupBy("doc_no").agg(

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.llm.batches import AT_SPACES, as_lists, count_distinct, hash_each, offsets_of, split_words
+from lapsecast.llm.batches import AT_SPACES, as_lists, hash_each, offsets_of, split_words
 from lapsecast.llm.corpus import digest, whole_text
 from lapsecast.session import shuffle_partitions
 
@@ -39,8 +39,8 @@ def incidence_rows(docs: DataFrame, text_bytes: int, ngram: int, threshold: Frac
 
     def tally(texts: pa.Table) -> pa.Table:
         shingles, _ = shingle_sets(texts["text"].combine_chunks(), ngram)
-        keys, counts = count_distinct(_coarse_keys(shingles, buckets))
-        targets, sizes = count_distinct(keys >> np.uint64(32))
+        keys, counts = np.unique(_coarse_keys(shingles, buckets), return_counts=True)
+        targets, sizes = np.unique(keys >> np.uint64(32), return_counts=True)
         return _messages(np.full(len(targets), texts["shard"][0].as_py()), targets, keys, counts, sizes)
 
     def describe(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -85,19 +85,25 @@ def _coarse_keys(shingles: np.ndarray, buckets: int) -> np.ndarray:
     return ((shingles >> half) * np.uint64(buckets) >> half << half) | (shingles << half >> half)
 
 
-def _messages(shards: np.ndarray, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray) -> pa.Table:
+def _messages(
+    shards: np.ndarray, buckets: np.ndarray, keys: np.ndarray, counts: np.ndarray, sizes: np.ndarray
+) -> pa.Table:
+    """One row for each shard and bucket, with its run of ``sizes`` keys and counts packed as 32-bit numbers."""
+
     def packed(values: np.ndarray) -> pa.Array:
         parts = [None, pa.py_buffer((4 * offsets_of(sizes)).astype(np.int32)), pa.py_buffer(values.astype(np.uint32))]
         return pa.Array.from_buffers(pa.binary(), len(sizes), parts)
 
     addresses = {"shard": shards.astype(np.int32), "bucket": buckets.astype(np.int32)}
-    return pa.table({**addresses, "keys": packed(keys), "counts": packed(np.minimum(counts, 2**32 - 1))}).filter(sizes > 0)
+    contents = {"keys": packed(keys), "counts": packed(np.minimum(counts, 2**32 - 1))}
+    return pa.table(addresses | contents).filter(sizes > 0)
 
 
 def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys and counts of all messages, and the number of the message that each came in."""
     keys, counts = (np.frombuffer(b"".join(messages[name].to_numpy()), np.uint32) for name in ("keys", "counts"))
-    return keys, counts.astype(np.int64), np.repeat(np.arange(len(messages)), pc.binary_length(messages["keys"]).to_numpy() // 4)
+    sizes = pc.binary_length(messages["keys"]).to_numpy() // 4
+    return keys, counts.astype(np.int64), np.repeat(np.arange(len(messages)), sizes)
 
 
 def _answer(tallies: pa.Table) -> pa.Table:

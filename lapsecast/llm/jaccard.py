@@ -129,9 +129,11 @@ class JaccardJoin:
         holders = probes.groupBy("shingle", F.col("family").alias("partner"))
         holders = holders.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
         above, below = self._ratio.numerator, self._ratio.denominator
-        fits = (F.col("largest") * below >= F.col("size") * above) & (F.col("size") * below >= F.col("smallest") * above)
+        size = F.col("size")
+        fits = (F.col("largest") * below >= size * above) & (size * below >= F.col("smallest") * above)
         is_known = F.col("is_settled") & (F.col("family") == F.col("partner"))
-        return lookup(probes, holders, ["shingle"], "inner").where(fits & ~is_known).select("text_key", "partner").distinct()
+        meetings = lookup(probes, holders, ["shingle"], "inner").where(fits & ~is_known)
+        return meetings.select("text_key", "partner").distinct()
 
     def _tiles(self, rows: DataFrame, partners: DataFrame, neighbors_only: bool = False) -> DataFrame:
         """Copy each row to the tiles of its own block with every block, or just the adjacent ones, of its partners."""

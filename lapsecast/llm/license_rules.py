@@ -56,13 +56,14 @@ _STATEMENTS = (
     ("no-copying", "prohibited", r"unauthori[sz]ed (?:copying|reproduction|distribution)(?: \w+){0,8} prohibited"),
     ("no-copying", "reproduced", r"no part of this \w+ may be reproduced"),
     ("no-copying", "reproduced|republished|redistributed", "may not be (?:reproduced|republished|redistributed)"),
-    ("permission-required", "written permission|consent", "without (?:the )?(?:prior|express) written (?:permission|consent)"),
+    ("permission-required", "without written", "without (?:the )?(?:prior|express) written (?:permission|consent)"),
     ("non-commercial", "commercial|noncommercial only", "for non ?commercial (?:use|purposes) only"),
     ("non-commercial", "not commercial", "not for commercial (?:use|purposes)"),
     ("personal-use", "personal only", "for (?:your )?personal use only"),
-    ("research-only", "research|academic|educational only", "for (?:research|academic|educational) (?:use|purposes) only"),
+    ("research-only", "research|academic only", "for (?:research|academic) (?:use|purposes) only"),
+    ("education-only", "educational only", "for educational (?:use|purposes) only"),
     ("no-text-mining", "mining", r"text and data mining(?: \w+){0,6} (?:reserved|prohibited)"),
-    ("no-model-training", "train|training", "not be used (?:to train|for training) (?:ai|machine learning|language models)"),
+    ("no-model-training", "train|training", "not be used (?:to train|for training) (?:ai|machine learning)"),
     ("creative-commons", "creative commons", "creative commons(?: license)?"),
     ("dual-license", "dual licensed", "dual licensed"),
 )
@@ -78,7 +79,8 @@ _NAMED = (
     ("0bsd", "bsd|0bsd", "(?:0bsd|zero clause bsd|bsd zero clause)(?: license)?", ""),
     ("bsd-2-clause", "bsd", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd)(?: license)?", ""),
     ("bsd-2-clause", "freebsd license", "freebsd license", ""),
-    ("bsd-3-clause", "bsd", "(?:bsd (?:3|three) clause|(?:(?:3|three) clause|new|modified|revised) bsd)(?: license)?", ""),
+    ("bsd-3-clause", "bsd", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd)(?: license)?", ""),
+    ("bsd-3-clause", "bsd", "(?:new|modified|revised) bsd(?: license)?", ""),
     ("bsd-3-clause-clear", "bsd clear", "(?:clear bsd|bsd 3 clause clear)(?: license)?", ""),
     ("bsd-4-clause", "bsd", "(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)(?: license)?", ""),
     ("apache", "apache license", "apache (?:software )?license", "1.0 1.1 2.0"),
@@ -165,7 +167,12 @@ _GNU = (
 )
 
 # The conditions of Creative Commons licenses, their valid combinations, and the versions.
-_CC_TERMS = {"by": "attribution", "nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)"}
+_CC_TERMS = {
+    "by": "attribution",
+    "nc": "non ?commercial",
+    "sa": "share ?alike",
+    "nd": "no ?deriv(?:s|atives|ative works)",
+}
 _CC_KINDS = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
 _CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
@@ -195,7 +202,7 @@ _WORDINGS = (
     ("gcc-exception", "gcc runtime", "gcc runtime library exception"),
 )
 
-# Identifiers that are recognised in SPDX tags, besides those of GNU and Creative Commons.
+# Identifiers that are recognised in SPDX tags; the rules for GNU and Creative Commons cover their own.
 _TAGGED = """
     mit mit-0 isc 0bsd bsd-2-clause bsd-3-clause bsd-4-clause apache-1.1 apache-2.0 mpl-1.1 mpl-2.0 epl-1.0 epl-2.0
     cddl-1.0 eupl-1.2 artistic-2.0 bsl-1.0 zlib unlicense cc0-1.0 ofl-1.1 ms-pl upl-1.0 busl-1.1 sspl-1.0
@@ -240,13 +247,14 @@ def _creative_commons() -> Iterator[Signature]:
 
 def _in_both_spellings(signatures: Iterable[Signature]) -> Iterator[Signature]:
     for signature in signatures:
-        gate = (dict.fromkeys([*choices, *(word.replace("license", "licence") for word in choices)]) for choices in signature.gate)
+        gate = (sorted({*words, *(word.replace("license", "licence") for word in words)}) for words in signature.gate)
         pattern = signature.pattern.replace("license", "licen[sc]e")
         yield Signature(signature.label, " ".join(map("|".join, gate)), pattern, signature.priority)
 
 
 def _catalogue() -> Iterator[Signature]:
-    yield from (Signature(name, "spdx", f"spdx license identifier {re.sub('[-.]', ' ', name)}", TAG) for name in _TAGGED)
+    for label in _TAGGED:
+        yield Signature(label, "spdx", f"spdx license identifier {re.sub('[-.]', ' ', label)}", TAG)
     yield from (Signature(*wording, WORDING) for wording in _WORDINGS)
     yield from _gnu()
     yield from _creative_commons()

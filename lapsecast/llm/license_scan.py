@@ -60,14 +60,16 @@ def _detect(text_words: Column, signatures: Sequence[Signature]) -> Column:
 
     def rules_for(present: Column) -> Column:
         return F.filter(
-            _rule_table(signatures), lambda rule: F.forall(rule.gate, lambda choices: F.arrays_overlap(choices, present))
+            _rule_table(signatures), lambda rule: F.forall(rule.gate, lambda either: F.arrays_overlap(either, present))
         )
 
     def run(rule: Column, line: Column) -> Column:
         about = [rule[name].alias(name) for name in ("rank", "rule", "label", "priority")]
         return F.transform(
             match_spans(line, rule.regex, _count_words),
-            lambda span: F.struct(span.start.alias("start"), (-span.end).alias("longest"), *about, span.end.alias("end")),
+            lambda span: F.struct(
+                span.start.alias("start"), (-span.end).alias("longest"), *about, span.end.alias("end")
+            ),
         )
 
     def run_all(rules: Column) -> Column:
@@ -96,7 +98,8 @@ def _without_weaker_overlaps(found: Column) -> Column:
 
     def stands(one: Column, at: Column, longest: Column) -> Column:
         nearby = F.slice(found, F.greatest(at + 1 - longest, F.lit(1)), 2 * longest + 1)
-        return ~F.exists(nearby, lambda rival: (rival.rank < one.rank) & (rival.start < one.end) & (one.start < rival.end))
+        stronger = F.filter(nearby, lambda rival: rival.rank < one.rank)
+        return ~F.exists(stronger, lambda rival: (rival.start < one.end) & (one.start < rival.end))
 
     lengths = F.transform(found, lambda one: one.end - one.start)
     return bind(F.array_max(lengths), lambda longest: F.filter(found, lambda one, at: stands(one, at, longest)))

@@ -65,7 +65,7 @@ class Mix:
     shards: int
 
     def report(self) -> DataFrame:
-        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and their ``shards``."""
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken``, and their ``shards``."""
         copies = self.placements.groupBy("source_no", "offset", "size")
         taken = copies.agg(F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards"))
         return lookup(self.rows, taken, ["source_no", "offset", "size"]).select(
@@ -95,7 +95,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
     shuffled = sized.withColumn("luck", F.xxhash64(F.lit(recipe.seed), "row_key"))
     ordered = with_running_totals(shuffled, ["source"], ["luck", "row_key", "origin"], ["size"])
-    ordered = ordered.select("doc_id", "source", "size", "row_key", (F.col("running_size") - F.col("size")).alias("offset"))
+    offset = (F.col("running_size") - F.col("size")).alias("offset")
+    ordered = ordered.select("doc_id", "source", "size", "row_key", offset)
     rows = materialize(lookup(ordered, sources, ["source"], null_safe=True))
 
     # A document belongs to the block of its first word. The last pass over a source ends at its limit.

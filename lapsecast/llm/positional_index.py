@@ -83,7 +83,8 @@ class PositionalIndex:
         present = wanted.join(postings, ["doc_no", "position", "term"], "semi")
         walks = present.groupBy("phrase_id", "doc_no", "start", "length").agg(_walk_in_order().alias("walk"))
         end = F.col("start") + F.col("length") + F.col("walk.delay")
-        return walks.where(F.col("walk.offset") == F.col("length")).select("phrase_id", "doc_no", "start", end.alias("end"))
+        complete = walks.where(F.col("walk.offset") == F.col("length"))
+        return complete.select("phrase_id", "doc_no", "start", end.alias("end"))
 
     def _by_rarity(self, slots: DataFrame) -> DataFrame:
         """Number each phrase's terms from the rarest on. Phrases with a term that the corpus lacks are left out."""

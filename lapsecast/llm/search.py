@@ -37,7 +37,7 @@ _BEST = "block bigint, number bigint, query_id bigint, hits array<struct<loss: d
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Stored shards of posting lists. Terms are runs of ASCII letters, digits and non-ASCII, with A to Z lower-cased."""
+    """Stored shards of posting lists. Terms lie between ASCII punctuation and spaces, with A to Z lower-cased."""
 
     shards: DataFrame
 

@@ -119,7 +119,10 @@ class Ledger:
 
 
 def scan_secrets(
-    versions: DataFrame, ledger_path: str, keys: Sequence[str] = ("doc_id",), rules: Sequence[SecretRule] = DEFAULT_RULES
+    versions: DataFrame,
+    ledger_path: str,
+    keys: Sequence[str] = ("doc_id",),
+    rules: Sequence[SecretRule] = DEFAULT_RULES,
 ) -> DataFrame:
     """Bring the ledger up to date with ``versions``, and return ``keys``, ``blob`` and ``findings`` for each row.
 

@@ -50,7 +50,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, radius: int
             yield pa.record_batch({"handle": batch["handle"], "turn": batch["turn"], "digests": digests})
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_without_copies(batch, cut_into_chunks(batch["text"], radius), min_bytes) for batch in by_text_size(batches))
+        for batch in by_text_size(batches):
+            yield _without_copies(batch, cut_into_chunks(batch["text"], radius), min_bytes)
 
     with temporary_tables(docs.sparkSession) as keep:
         listed = materialize(rows.mapInArrow(list_digests, "handle bigint, turn bigint, digests array<bigint>"))

@@ -29,7 +29,7 @@ _BATCH_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class Layout:
-    """How ids are stored. ``dictionary`` packs an id into as many bits as its row group needs; ``delta`` needs no table."""
+    """How ids are stored: by ``dictionary``, in as few bits as a row group needs, or by ``delta``, without a table."""
 
     encoding: str = "dictionary"
     shard_text_bytes: int = 64 << 20
@@ -74,7 +74,7 @@ class TokenStore:
         return placed.select("doc_id", (F.col("shard_start") + F.col("offset")).alias("start"), *rest)
 
     def token_range(self, start: int, end: int) -> DataFrame:
-        """The ids from ``start`` up to ``end`` of the whole stream, as ``doc_id``, ``start`` and ``ids`` per document."""
+        """The ids from ``start`` up to ``end`` of the whole stream, as rows of ``doc_id``, ``start`` and ``ids``."""
         shards = self.shards.where((F.col("shard_start") < end) & (F.col("shard_start") + F.col("n_tokens") > start))
         first, last = shards.select(F.struct("shard", "shard_start").alias("at")).agg(F.min("at"), F.max("at")).first()
         wanted = F.lit(False)
@@ -87,7 +87,8 @@ class TokenStore:
         begins = F.greatest("start", F.lit(start))
         length = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - begins
         ids = F.slice("ids", (begins - F.col("start") + 1).cast("int"), length.cast("int"))
-        return TokenStore(self.rows.where(wanted), shards).documents().select("doc_id", begins.alias("start"), ids.alias("ids"))
+        touched = TokenStore(self.rows.where(wanted), shards).documents()
+        return touched.select("doc_id", begins.alias("start"), ids.alias("ids"))
 
 
 def write_tokens(
@@ -100,7 +101,7 @@ def write_tokens(
     layout: Layout = Layout(),
     special_as_text: bool = False,
 ) -> TokenStore:
-    """Encode every whole text, append ``end_id``, and store the ids at ``path``, replacing an earlier store in one step.
+    """Encode every whole text, append ``end_id``, and store the ids at ``path`` in place of any earlier store.
 
     Documents are written in ascending order of ``doc_id``, or else as they come, one shard per
     partition. The ``metadata`` columns are kept in a struct, and other columns are not read. With
@@ -123,7 +124,8 @@ def write_tokens(
             offsets = written + offsets_of(n_tokens.to_numpy())
             written = offsets[-1]
             kept = {name: batch[name] for name in batch.column_names if name != "text"}
-            yield pa.record_batch({**kept, "offset": offsets[:-1], "end_offset": offsets[1:], "n_tokens": n_tokens, "ids": ids})
+            places = {"offset": offsets[:-1], "end_offset": offsets[1:], "n_tokens": n_tokens}
+            yield pa.record_batch({**kept, **places, "ids": ids})
 
     added = StructType.fromDDL("offset bigint, end_offset bigint, n_tokens bigint, ids array<int>")
     encoded = rows.mapInArrow(encode_shard, StructType([*rows.drop("text").schema, *added]))

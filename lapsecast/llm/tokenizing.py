@@ -97,7 +97,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     is_letter = _is_ascii_letter(last) | ((lead == 0xC3) & (last != 0x97) & (last != 0xB7))
     is_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
     line_starts = places[(own == ord("\n")) & is_visible & (places + 1 < len(data))] + 1
-    return np.append(places[is_letter | (is_visible & (own <= ord(" ")))], line_starts[_is_ascii_letter(data[line_starts])])
+    word_ends = places[is_letter | (is_visible & (own <= ord(" ")))]
+    return np.append(word_ends, line_starts[_is_ascii_letter(data[line_starts])])
 
 
 def _is_ascii_letter(data: np.ndarray) -> np.ndarray:

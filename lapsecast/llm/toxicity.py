@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.llm.batches import AT_PUNCTUATION, as_lists, by_text_size, count_distinct, split_words
+from lapsecast.llm.batches import AT_PUNCTUATION, as_lists, by_text_size, split_words
 from lapsecast.llm.corpus import whole_text
 from lapsecast.operators.ranking import top_rows
 from lapsecast.session import in_parallel
@@ -58,7 +59,8 @@ class Link:
 
     def probability(self, text_margin: Column, earlier: Sequence[Column]) -> Column:
         """The probability of the category, given the summed weights of the text's features."""
-        margin = sum((value * weight for value, weight in zip(earlier, self.chain_weights)), text_margin + self.intercept)
+        chained = (value * weight for value, weight in zip(earlier, self.chain_weights))
+        margin = sum(chained, text_margin + self.intercept)
         return 1 / (1 + F.exp(-margin))
 
 
@@ -96,7 +98,8 @@ class ClassifierChain:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ClassifierChain":
         """The chain last saved at ``path``."""
-        return cls([Link(**link) for link in filesystem.read_json(spark, f"{required_version(spark, path)}/chain.json")])
+        stored = filesystem.read_json(spark, f"{required_version(spark, path)}/chain.json")
+        return cls([Link(**link) for link in stored])
 
 
 def fit_chain(
@@ -150,7 +153,7 @@ def count_features(texts: pa.Array, vocabulary: Sequence[str] | None = None) ->
     for per_word in pc.index_in(forms, names).fill_null(-1).to_numpy().reshape(1 + len(stems), len(lowered)):
         numbers = per_word[words.codes]
         pairs.append(words.rows[numbers >= 0] * width + numbers[numbers >= 0])
-    distinct, counts = count_distinct(np.concatenate(pairs))
+    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
     return Features(names, *np.divmod(distinct, width), np.log1p(counts))
 
 
@@ -185,10 +188,14 @@ def _text_vector(vocabulary: Sequence[str]) -> Column:
     return array_to_vector(text_values("text"))
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, limit: int) -> DataFrame:
+def _labelled_sample(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, limit: int
+) -> DataFrame:
+    """At most ``limit`` texts, each with its labels as ``y0``, ``y1``, ... and its ``fold``."""
     targets = [f"y{at}" for at in range(len(categories))]
     merged = labels.groupBy("doc_id").agg(*(F.max((labels[name].cast("int") > 0).cast("int")) for name in categories))
-    known = merged.toDF("doc_id", *targets).dropna("all", subset=targets).join(docs.select("doc_id").distinct(), "doc_id")
+    labelled = merged.toDF("doc_id", *targets).dropna("all", subset=targets)
+    known = labelled.join(docs.select("doc_id").distinct(), "doc_id")
     drawn = F.broadcast(materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)))
     texts = docs.select("doc_id", whole_text()).join(drawn, "doc_id")
     once = texts.groupBy("doc_id", *targets).agg(F.min("text").alias("text"))
@@ -197,8 +204,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: Sequence[st
 
 def _choose_features(sample: DataFrame, links: int, folds: int, limit: int) -> dict[tuple[int, int], list[str]]:
     """The features with the most evidence, for each link and each fold that is left out."""
-    cells = {(at, fold, label): f"n_{at}_{fold}_{label}" for at in range(links) for fold in range(folds) for label in (0, 1)}
-    flags = {name: (F.col("fold") == fold) & F.col(f"y{at}").eqNullSafe(label) for (at, fold, label), name in cells.items()}
+    cells = {cell: "n_{}_{}_{}".format(*cell) for cell in product(range(links), range(folds), (0, 1))}
+    flags = {name: F.expr(f"fold = {fold} AND y{at} <=> {label}") for (at, fold, label), name in cells.items()}
     flagged = sample.withColumns(flags).select("text", *flags)
     totals = flagged.agg(*(F.count_if(name).alias(name) for name in flags)).first()
 
@@ -233,7 +240,8 @@ def _g_statistic(negatives: str, positives: str, all_negatives: int, all_positiv
         return "(" + " + ".join(f"({count}) * ln(greatest({count}, 1))" for count in counts) + ")"
 
     total, present = all_negatives + all_positives, f"{negatives} + {positives}"
-    inner = weighted_logs(negatives, positives, f"{all_negatives} - ({negatives})", f"{all_positives} - ({positives})", total)
+    absent = f"{all_negatives} - ({negatives})", f"{all_positives} - ({positives})"
+    inner = weighted_logs(negatives, positives, *absent, total)
     return F.expr(f"2 * ({inner} - {weighted_logs(present, f'{total} - ({present})', all_negatives, all_positives)})")
 
 
@@ -244,7 +252,8 @@ def _fit_link(rows: DataFrame, category: str, at: int, left_out: int, features:
         return Link(category, _CERTAIN_MARGIN if positives else -_CERTAIN_MARGIN, {}, [0.0] * at)
     features = [ANY_WORD, *features]
     assembler = VectorAssembler(inputCols=[*(f"p{earlier}" for earlier in range(at)), "text"], outputCol="features")
-    vectors = materialize(assembler.transform(train.withColumn("text", _text_vector(features))).select("label", "features"))
+    vectors = assembler.transform(train.withColumn("text", _text_vector(features)))
+    vectors = materialize(vectors.select("label", "features"))
     penalty = {"regParam": 1 / (cost * size), "elasticNetParam": 0.5, "standardization": False}
     fitted = LogisticRegression(maxIter=60, tol=1e-4, **penalty).fit(vectors.coalesce(math.ceil(size / _ROWS_PER_TASK)))
     values = fitted.coefficients.toArray().tolist()

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lapsecast.llm.batches import AT_PUNCTUATION, as_lists, count_distinct, expand_ranges, hash_each, offsets_of, split_words
+from lapsecast.llm.batches import AT_PUNCTUATION, as_lists, expand_ranges, hash_each, offsets_of, split_words
 
 POSTINGS_SCHEMA = """ids array<bigint>, lengths array<bigint>, terms array<bigint>, sizes array<int>,
     rows binary, counts binary"""
@@ -37,7 +37,7 @@ _ROUNDING = 4 * _MAX_LONG_LISTS * 2.0**-24
 
 @dataclass(frozen=True)
 class Postings:
-    """An inverted index of some texts: for each of the sorted ``terms``, ``sizes`` ascending ``rows`` with ``counts``."""
+    """An inverted index of some texts: each of the sorted ``terms`` has ``sizes`` ``rows``, with its ``counts``."""
 
     ids: np.ndarray
     lengths: np.ndarray
@@ -48,12 +48,12 @@ class Postings:
 
     @classmethod
     def invert(cls, batch: pa.RecordBatch) -> "Postings":
-        """Index ``id`` and ``text``. Rows are numbered by ``cluster`` and from the longest, which tightens the bounds."""
+        """Index ``id`` and ``text``. Numbering rows by ``cluster`` and from the longest tightens the bounds."""
         sizes = pc.binary_length(batch["text"])
         batch = batch.append_column("size", sizes).sort_by([("cluster", "ascending"), ("size", "descending")])
         words = split_words(batch["text"], AT_PUNCTUATION)
         terms, numbers = np.unique(hash_each(words.vocabulary).view(np.int64), return_inverse=True)
-        pairs, counts = count_distinct(numbers[words.codes] * MAX_ROWS + words.rows)
+        pairs, counts = np.unique(numbers[words.codes] * MAX_ROWS + words.rows, return_counts=True)
         return cls(
             batch["id"].fill_null(NO_ID).to_numpy(),
             np.bincount(words.rows, minlength=len(batch)),
@@ -72,7 +72,8 @@ class Postings:
     def from_row(cls, row: pa.StructScalar) -> "Postings":
         """The inverse of :meth:`to_row`."""
         lists = (row[name].values.to_numpy() for name in ("ids", "lengths", "terms", "sizes"))
-        return cls(*lists, np.frombuffer(row["rows"].as_buffer(), np.uint16), np.frombuffer(row["counts"].as_buffer(), np.uint32))
+        rows, counts = row["rows"].as_buffer(), row["counts"].as_buffer()
+        return cls(*lists, np.frombuffer(rows, np.uint16), np.frombuffer(counts, np.uint32))
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,9 @@ class TopK:
             known, wanted = lists.open(self._asker[entries] - first, self._asked[entries], last - first)
             self._admit(slice(first, last), *self._sweep(lists, known, wanted, self.scores[first:last]), shard.ids)
 
-    def _sweep(self, lists: "_ScoredLists", known: np.ndarray, wanted: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _sweep(
+        self, lists: "_ScoredLists", known: np.ndarray, wanted: np.ndarray, best: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query, row and exact score of every document that may be among the best."""
 
         def threshold_of(scores: np.ndarray) -> np.ndarray:
@@ -165,7 +168,8 @@ class _ScoredLists:
         rows = shard.rows[postings]
         scores = bm25.term_scores(idf[terms], shard.counts[postings], shard.lengths[rows])
         # Each list is one binary string of scores with their rows in the low bits, which Arrow gathers in one copy.
-        packed = [None, pa.py_buffer(8 * offsets_of(sizes)), pa.py_buffer((scores.astype(np.int64) << _ROW_BITS) | rows)]
+        entries = (scores.astype(np.int64) << _ROW_BITS) | rows
+        packed = [None, pa.py_buffer(8 * offsets_of(sizes)), pa.py_buffer(entries)]
         self.sizes, self.lists = sizes, pa.Array.from_buffers(pa.large_binary(), len(sizes), packed)
 
         long = np.flatnonzero(sizes * queries.sizes > max(1, _LONG_SHARE * len(shard.ids) * len(queries.ids)))

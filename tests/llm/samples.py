@@ -12,7 +12,7 @@ from tests.support import frame
 DOCUMENTS = "doc_id bigint, text string"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for columns of their own.
-CLASHING = "doc_key text_key row row_key size words term position handle turn shard blob offset features start end".split()
+CLASHING = "doc_key text_key row row_key size words term position handle turn shard blob offset start end".split()
 
 
 def ascii_lower(text: str | None) -> str:

@@ -31,13 +31,15 @@ def by_reading(rows, items, window, slop=0):
 
 
 def found_in(corpus, benchmark, **settings):
-    return in_any_order(find_contamination(corpus, benchmark, **settings).select("doc_id", "n_words", "n_hit", "item_ids"))
+    found = find_contamination(corpus, benchmark, **settings)
+    return in_any_order(found.select("doc_id", "n_words", "n_hit", "item_ids"))
 
 
 def test_passages_are_found_across_case_and_punctuation(spark):
     item = prose(1, 30).replace("é", "")
     words = item.split()
-    items = [(10, item), (9, " ".join(words[5:17])), (9, "Short one"), (None, "no id"), (3, None), (4, "?!"), (5, "la " * 12)]
+    items = [(10, item), (9, " ".join(words[5:17])), (9, "Short one"), (None, "no id")]
+    items += [(3, None), (4, "?!"), (5, "la " * 12)]
     rows = [
         (1, f"{prose(2, 20)} {', '.join(words[3:18]).upper()}\n{prose(3, 20)}"),
         (2, " ".join(words[:9])),
@@ -47,7 +49,8 @@ def test_passages_are_found_across_case_and_punctuation(spark):
         (6, f"{prose(905, 60_000)} {item}"),
         *odd_rows(),
     ]
-    assert found_in(documents(spark, rows), documents(spark, items * 2, BENCHMARK)) == in_any_order(by_reading(rows, items, 10))
+    found = found_in(documents(spark, rows), documents(spark, items * 2, BENCHMARK))
+    assert found == in_any_order(by_reading(rows, items, 10))
 
 
 @pytest.mark.parametrize("slop, max_filter_keys", [(0, 0), (2, 1000)])
@@ -56,7 +59,8 @@ def test_a_stored_index_finds_phrases_and_proximity(spark, tmp_path, monkeypatch
     rows = [(seed, prose(seed, seed, vocabulary=5)) for seed in range(60)]
     items = [(seed, prose(100 + seed, 3 + seed, vocabulary=5)) for seed in range(5)]
     PositionalIndex.build(documents(spark, rows), str(tmp_path))
-    found = found_in(PositionalIndex.open(spark, str(tmp_path)), documents(spark, items, BENCHMARK), window=4, slop=slop)
+    index = PositionalIndex.open(spark, str(tmp_path))
+    found = found_in(index, documents(spark, items, BENCHMARK), window=4, slop=slop)
     assert found == in_any_order(by_reading(rows, items, 4, slop))
     assert 10 < sum(row[2] > 0 for row in found) < 60
 

@@ -35,7 +35,7 @@ def expected_groups(rows, ngram, threshold):
         (
             doc_id,
             len(sets[at]),
-            min((row[0] for row, group in zip(rows, groups) if group == groups[at] and row[0] is not None), default=None),
+            min({row[0] for row, group in zip(rows, groups) if group == groups[at]} - {None}, default=None),
             sum(at in pair for pair in links),
         )
         for at, (doc_id, _) in enumerate(rows)

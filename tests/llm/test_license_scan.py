@@ -38,7 +38,8 @@ def test_overlaps_are_resolved_as_by_comparing_all_pairs(spark):
             for rule, signature in enumerate(signatures)
             for match in re.finditer(signature.pattern, texts[row.doc_id])
         ]
-        outer = [a for a in found if not any(b[0] <= a[0] and a[1] <= b[1] and (a[:2] != b[:2] or b[2] < a[2]) for b in found)]
+        inner = {a for a in found for b in found if b[0] <= a[0] and a[1] <= b[1] and (a[:2] != b[:2] or b[2] < a[2])}
+        outer = set(found) - inner
         standing = [a for a in outer if not any(b[0] < a[1] and a[0] < b[1] and b[2] < a[2] for b in outer)]
         assert len(row.detections) == len(found)
         assert [(one.start, one.end, one.rule) for one in row.licenses] == sorted((*a[:2], a[2][1]) for a in standing)
@@ -57,7 +58,8 @@ def test_the_job_counts_every_base_phrase(spark, tmp_path):
     expected = []
     for doc_id, text in rows:
         words = words_of(text)
-        found = {at: phrases[phrase] for at in range(len(words)) for n in (2, 3) if (phrase := " ".join(words[at : at + n])) in phrases}
+        windows = ((at, " ".join(words[at : at + length])) for at in range(len(words)) for length in (2, 3))
+        found = {at: phrases[window] for at, window in windows if window in phrases}
         places = min(found, default=None), max(found, default=None)
         expected.append((doc_id, len(words), len(found), *places, ",".join(sorted(set(found.values())))))
     labelled = queries.license_labels(spark, str(tmp_path))

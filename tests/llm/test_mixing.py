@@ -57,7 +57,8 @@ def test_targets_are_met_to_the_word_however_the_input_is_split(spark, rows):
     recipe = replace(RECIPE, cut_last=True)
     report = plan_mix(documents(spark, rows, SOURCED), recipe).report().collect()
     assert_meets_targets(report, rows)
-    with spark_settings(spark, {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    five_partitions = {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with spark_settings(spark, five_partitions):
         again = plan_mix(documents(spark, rows[::-1], SOURCED).repartition(4), recipe).report().collect()
     assert in_any_order(again) == in_any_order(report)
 

@@ -13,7 +13,7 @@ from tests.support import frame
 
 
 def data_folder(spark, folder, rows, labels, items):
-    described = [(doc_id, text, "en", f"source{at % 2}" if doc_id else None, None) for at, (doc_id, text) in enumerate(rows)]
+    described = [(*row, "en", f"source{at % 2}" if row[0] else None, None) for at, row in enumerate(rows)]
     documents(spark, described, SCHEMAS["documents"]).write.parquet(f"{folder}/documents.parquet")
     frame(spark, SCHEMAS["labels"], labels).write.parquet(f"{folder}/labels.parquet")
     frame(spark, SCHEMAS["benchmark"], items).write.parquet(f"{folder}/benchmark.parquet")

@@ -53,7 +53,8 @@ def test_blocks_are_skipped_without_losing_a_hit():
     rows = [(seed, f"{prose(seed, 5 + seed % 40, 30)} {prose(-seed, 5, 3000)}") for seed in range(6000)]
     asked = [(seed, " ".join(rows[seed][1].split()[-7:-3])) for seed in range(40)]
     shard, block = inverted(rows), inverted(asked)
-    best = TopK(block, shard.sizes[shard.terms.searchsorted(block.terms)], 3, BM25(6000, shard.lengths.mean(), 1.2, 0.75))
+    frequencies = shard.sizes[shard.terms.searchsorted(block.terms)]
+    best = TopK(block, frequencies, 3, BM25(6000, shard.lengths.mean(), 1.2, 0.75))
     best.search(shard)
     found = [
         (query_id, rank, *hit)

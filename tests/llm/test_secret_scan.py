@@ -29,10 +29,12 @@ def by_scanning(doc_id, text):
 
 
 def test_the_job_agrees_with_a_plain_scan(spark, tmp_path):
-    pieces = ["Token", "API_KEY", "paſſword", ":", " = ", "'", "=", " ", "😀", "\n", "AKIA", "0123ABCD", "0123456789abcdef", "x"]
+    pieces = ["Token", "API_KEY", "paſſword", ":", " = ", "'", "=", " ", "😀", "\n"]
+    pieces += ["AKIA", "0123ABCD", "0123456789abcdef", "x"]
     generator = random.Random(0)
     rows = [(doc_id, "".join(generator.choices(pieces, k=doc_id))) for doc_id in range(300)]
-    rows += [*odd_rows(), rows[250], (None, rows[250][1]), (400, "token:token:abcdefghij"), (401, "é token=abcdefgh " * 5000)]
+    rows += [*odd_rows(), rows[250], (None, rows[250][1])]
+    rows += [(400, "token:token:abcdefghij"), (401, "é token=abcdefgh " * 5000)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert in_any_order(queries.secret_spans(spark, str(tmp_path))) == in_any_order(by_scanning(*row) for row in rows)
 
@@ -67,7 +69,8 @@ def test_known_formats(spark, tmp_path):
         "url-password": "postgres://nobody:madeup@db.example/x",
         "private-key": "-----BEGIN RSA PRIVATE KEY-----\nXXXX\n",
     }
-    found = scan_secrets(documents(spark, [(kind, 1, text) for kind, text in texts.items()], HISTORY), str(tmp_path), ["path"])
+    history = documents(spark, [(kind, 1, text) for kind, text in texts.items()], HISTORY)
+    found = scan_secrets(history, str(tmp_path), ["path"])
     assert all([one.kind for one in row.findings] == [row.path] for row in found.collect())
 
 

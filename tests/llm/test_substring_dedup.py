@@ -41,7 +41,10 @@ def test_an_insertion_moves_only_nearby_cuts():
 def test_later_copies_of_long_passages_go_and_all_else_stays(spark):
     passages, short = [prose(seed, 55) for seed in range(30)], prose(50, 12)
     rows = [
-        (100 * copy + number, f"{prose(1000 * copy + number, 30 + copy)} {passage} {prose(7000 * copy + number, 40)} {short}")
+        (
+            100 * copy + number,
+            f"{prose(1000 * copy + number, 30 + copy)} {passage} {prose(7000 * copy + number, 40)} {short}",
+        )
         for copy in (3, 1, 2)
         for number, passage in enumerate(passages)
     ]

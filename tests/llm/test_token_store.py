@@ -16,7 +16,7 @@ from lapsecast.llm.tokenizing import BatchEncoder
 from tests.llm.samples import DOCUMENTS, documents, in_any_order, odd_rows, prose
 from tests.support import executed_plan, frame, read_rows, sample_dir
 
-PIECES = [" ", " ", "\n", "\t", "\u00a0", "\u0085", "\u2003", "\x1c", "é", "ß", "'s", "'", "the", "7", ".", ",", "×", "ǅ", "😀", "<|endoftext|>"]
+PIECES = [*"  \n\t \u0085 \x1céß'7.,×ǅ😀", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -43,16 +43,19 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name):
 def test_round_trip_and_selective_reads(spark, tmp_path, encode, encoding, stored_as):
     rows = [(seed * 37 % 300, prose(seed, seed)) for seed in range(300)] + odd_rows()
     layout = Layout(encoding, shard_text_bytes=200_000, row_group_bytes=20_000, page_rows=8)
-    store = write_tokens(documents(spark, rows), str(tmp_path), queries.tokenizer_path(), 0, metadata=["shard"], layout=layout)
+    docs = documents(spark, rows)
+    store = write_tokens(docs, str(tmp_path), queries.tokenizer_path(), 0, metadata=["shard"], layout=layout)
 
     stored = store.documents().orderBy("start").collect()
-    assert in_any_order((row.doc_id, row.ids) for row in stored) == in_any_order((key, encode(text)) for key, text in rows)
+    expected = in_any_order((key, encode(text)) for key, text in rows)
+    assert in_any_order((row.doc_id, row.ids) for row in stored) == expected
     assert [row.doc_id for row in stored] == sorted((key for key, _ in rows), key=lambda key: (key is None, key or 0))
     assert [row.start for row in stored] == [0, *accumulate(len(row.ids) for row in stored)][:-1]
     assert {row.metadata.shard for row in stored} == {"extra"}
 
     stream = list(chain.from_iterable(row.ids for row in stored))
-    for start, end in ((0, 1), (5_000, 150_000), (stored[7].start, stored[9].start), (len(stream) - 3, len(stream) + 9), (9, 9)):
+    on_borders, past_the_end = (stored[7].start, stored[9].start), (len(stream) - 3, len(stream) + 9)
+    for start, end in ((0, 1), (5_000, 150_000), on_borders, past_the_end, (9, 9)):
         pieces = store.token_range(start, end).orderBy("start").collect()
         assert list(chain.from_iterable(row.ids for row in pieces)) == stream[start:end]
     plan = executed_plan(store.documents().where("doc_id = 7").select("start", "n_tokens"))
@@ -61,7 +64,8 @@ def test_round_trip_and_selective_reads(spark, tmp_path, encode, encoding, store
     files = [pq.ParquetFile(path).metadata for path in tmp_path.glob("v*/tokens/*.parquet")]
     assert len(files) > 1 and max(file.num_row_groups for file in files) > 1
     for group in (file.row_group(0) for file in files):
-        (ids,) = (group.column(at) for at in range(group.num_columns) if group.column(at).path_in_schema.startswith("ids"))
+        columns = map(group.column, range(group.num_columns))
+        (ids,) = (column for column in columns if column.path_in_schema.startswith("ids"))
         assert stored_as in ids.encodings and ids.has_offset_index and group.column(0).has_column_index
 
 

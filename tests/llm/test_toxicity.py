@@ -27,7 +27,8 @@ def chain(spark):
 def test_a_later_link_builds_on_an_earlier_one(spark, chain):
     texts = ["you GRUMBLY thing", f"{prose(1, 40_000, 20)} grumbo smash", "smash hit", "kind words"]
     scores = chain.score(documents(spark, [*enumerate(texts)])).orderBy("doc_id").collect()
-    assert [(row.insult > 0.5, row.threat > 0.5) for row in scores] == [(True, False), (True, True), (False, False), (False, False)]
+    assert [row.insult > 0.5 for row in scores] == [True, True, False, False]
+    assert [row.threat > 0.5 for row in scores] == [False, True, False, False]
     assert chain.links[1].chain_weights[0] > 0.5
 
 

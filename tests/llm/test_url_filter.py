@@ -26,7 +26,7 @@ def verdicts(spark, urls, rules):
 
 
 def test_the_index_loses_no_rule(spark):
-    hosts = ["org", "example.org", "A.Example.ORG", "notexample.org", "example.org.com", "x.org:80", ".com", "É.org", ""]
+    hosts = ["", *"org example.org A.Example.ORG notexample.org example.org.com x.org:80 .com É.org".split()]
     paths = ["", "/", "/es", "/es/", "/ES/", "/en/1", "/en/19?x", "/fr/#a", "?/de/", "/de/\n", "/x/example.org/es/"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     rows = [*enumerate([*urls, None, "", "example.org/es/", "a://b://c.org/", "x://a.org/" + "p/" * 20_000])]
