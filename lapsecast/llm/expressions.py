@@ -6,8 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word of lower-cased text: ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word of lower-cased text: ASCII letters and digits, and everything beyond ASCII. Java looks listed
+# characters up in one table but tries ranges one after another, which takes four times as long.
+_SEPARATORS = (code for code in range(128) if chr(code) not in string.digits + string.ascii_lowercase)
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in _SEPARATORS) + "]+"
 # A run of anything but ASCII white space.
 NON_SPACE = r"[^\x20\x09-\x0D]+"
 
