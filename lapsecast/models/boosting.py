@@ -2,98 +2,87 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass
 
-import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsecast.models.base import CannotFit, Model
-from lapsecast.models.binning import binned
 from lapsecast.models.grid import ModelSpec
-from lapsecast.models.tree_growth import MAX_DEPTH, Recipe, Tree, grow
+from lapsecast.models.stumps import Stump, fit_stump
 from lapsecast.models.trees import TreeModel
 from lapsecast.models.vectors import TrainingSet
+from lapsecast.sources import filesystem
 from lapsecast.sources.workspace import shared_folder
 
 # A stump's error counts as 0, or as one half, when it is this close to it.
 _ERROR_TOLERANCE = 1e-10
 
 
-@dataclass(frozen=True)
-class GradientBoostingModel(Model):
-    """MLlib's gradient-boosted trees, scoring by the probability of label 1."""
-
-    fitted: GBTClassificationModel
-
-    def with_score(self, rows: DataFrame, output: str) -> DataFrame:
-        model = self.fitted
-        outputs = {model.probabilityCol: output, model.rawPredictionCol: "", model.predictionCol: ""}
-        return model.transform(rows, outputs).withColumn(output, vector_to_array(output)[1])
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.fitted.write().session(spark).save(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "GradientBoostingModel":
-        return cls(GBTClassificationModel.load(path))
-
-
-def fit_gradient_boosting(train: TrainingSet, spec: ModelSpec) -> GradientBoostingModel:
+def fit_gradient_boosting(train: TrainingSet, spec: ModelSpec) -> TreeModel:
     """Boost trees on the log loss, by MLlib, which cuts its lineage by checkpoints in the shared folder."""
     if spec["learning_rate"] > 1:
         raise CannotFit(f"a learning rate of {spec['learning_rate']} overshoots; boosting takes rates up to 1")
     shared_folder(train.rows.sparkSession)
     estimator = GBTClassifier(
         maxIter=spec["n_estimators"],
-        maxDepth=min(spec["max_depth"] or MAX_DEPTH, MAX_DEPTH),
+        maxDepth=spec.depth_limit,
+        maxBins=spec["max_bins"],
+        minInstancesPerNode=spec["min_samples_leaf"],
         stepSize=spec["learning_rate"],
         seed=spec["random_state"] or 0,
     )
-    return GradientBoostingModel(estimator.fit(train.rows))
+    return TreeModel(estimator.fit(train.rows))
 
 
 @dataclass(frozen=True)
-class AdaBoostModel(TreeModel):
+class AdaBoostModel(Model):
     """Stumps with their weighted errors and vote weights. The score is the share of the vote for label 1."""
 
-    errors: Sequence[float]
-    votes: Sequence[float]
-
-    def score_matrix(self, matrix: np.ndarray) -> np.ndarray:
-        if not any(self.votes):
-            return np.full(len(matrix), 0.5)
-        in_favor = sum(vote * _predicts_one(tree, matrix) for tree, vote in zip(self.trees, self.votes))
-        return np.minimum(in_favor / sum(self.votes), 1)
+    stumps: Sequence[Stump] = ()
+    errors: Sequence[float] = ()
+    votes: Sequence[float] = ()
 
+    def votes_for_one(self) -> Column:
+        """The summed vote weight of the stumps that predict label 1 for a row."""
+        votes = (F.when(stump.score() > 0.5, vote).otherwise(0.0) for stump, vote in zip(self.stumps, self.votes))
+        return F.aggregate(F.array(F.lit(0.0), *votes), F.lit(0.0), lambda total, vote: total + vote)
 
-def _predicts_one(stump: Tree, matrix: np.ndarray) -> np.ndarray:
-    return stump.share[stump.leaf_of(matrix)] > 0.5
+    def with_score(self, rows: DataFrame, output: str) -> DataFrame:
+        total = sum(self.votes)
+        return rows.withColumn(output, F.least(self.votes_for_one() / total, F.lit(1.0)) if total else F.lit(0.5))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        filesystem.write_json(spark, f"{path}/stumps.json", asdict(self))
 
-def _boosted_weights(bins: np.ndarray, labels: np.ndarray, history: Sequence[tuple[Tree, float, float]]) -> np.ndarray:
-    """A row's weight follows from the earlier stumps alone, so no weights are stored between passes."""
-    weights = np.ones(len(labels))
-    for stump, error, vote in history:
-        mean_factor = 1 - error + error * math.exp(vote)
-        weights *= np.where(_predicts_one(stump, bins) != labels, math.exp(vote), 1) / mean_factor
-    return weights
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "AdaBoostModel":
+        stored = filesystem.read_json(spark, f"{path}/stumps.json")
+        return cls([Stump(**stump) for stump in stored["stumps"]], stored["errors"], stored["votes"])
 
 
 def fit_adaboost(train: TrainingSet, spec: ModelSpec) -> AdaBoostModel:
-    """Discrete AdaBoost (Freund and Schapire, 1997), one pass per stump. A perfect or useless stump ends it."""
-    history: list[tuple[Tree, float, float]] = []
-    with binned(train) as data:
-        for _ in range(spec["n_estimators"]):
-            stump = grow(data, {Recipe(): 1}, partial(_boosted_weights, history=tuple(history)))[Recipe()]
-            leaves = stump.left < 0
-            error = float(np.average(np.minimum(stump.share, 1 - stump.share)[leaves], weights=stump.weight[leaves]))
-            is_perfect, is_useless = error < _ERROR_TOLERANCE, error > 0.5 - _ERROR_TOLERANCE
-            vote = 0.0 if is_useless else spec["learning_rate"] * math.log((1 - error) / max(error, _ERROR_TOLERANCE))
-            history.append((stump, error, vote))
-            if is_perfect or is_useless:
-                break
-    stumps, errors, votes = zip(*history)
-    return AdaBoostModel([stump.in_feature_units(data) for stump in stumps], train.width, errors, votes)
+    """Discrete AdaBoost (Freund and Schapire, 1997) with exact stumps. A perfect or useless stump ends it.
+
+    A row's weight follows from the earlier stumps alone, so no weights are stored between passes.
+    """
+    model, label, log_scale = AdaBoostModel(), F.col("label"), 0.0
+    totals = train.size, train.positives
+    for _ in range(spec["n_estimators"]):
+        votes_against = F.abs(label * sum(model.votes) - model.votes_for_one())
+        weight = F.exp(votes_against - log_scale)
+        stump = fit_stump(train, weight=weight, totals=totals)
+        wrong = train.rows.where((stump.score() > 0.5) != (label == 1)).select(weight.alias("weight"), label)
+        missed = [total or 0.0 for total in wrong.agg(F.sum("weight"), F.sum(F.col("weight") * label)).first()]
+
+        error = missed[0] / totals[0]
+        is_perfect, is_useless = error < _ERROR_TOLERANCE, error > 0.5 - _ERROR_TOLERANCE
+        vote = 0.0 if is_useless else spec["learning_rate"] * math.log((1 - error) / max(error, _ERROR_TOLERANCE))
+        model = AdaBoostModel([*model.stumps, stump], [*model.errors, error], [*model.votes, vote])
+        if is_perfect or is_useless:
+            break
+        growth = 1 + error * math.expm1(vote)
+        totals = tuple((total + part * math.expm1(vote)) / growth for total, part in zip(totals, missed))
+        log_scale += math.log(growth)
+    return model

@@ -5,16 +5,17 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsecast.models.base import Model
-from lapsecast.models.boosting import AdaBoostModel, GradientBoostingModel
+from lapsecast.models.boosting import AdaBoostModel
 from lapsecast.models.grid import ModelSpec
 from lapsecast.models.linear import LinearModel
 from lapsecast.models.nearest import NeighborModel
+from lapsecast.models.stumps import Stump
 from lapsecast.models.trees import TreeModel
 from lapsecast.models.vectors import FeatureEncoder
 from lapsecast.sources import filesystem
 from lapsecast.sources.outputs import new_version, required_version
 
-_TYPES = {kind.__name__: kind for kind in (LinearModel, TreeModel, GradientBoostingModel, AdaBoostModel, NeighborModel)}
+_TYPES = {kind.__name__: kind for kind in (LinearModel, Stump, TreeModel, AdaBoostModel, NeighborModel)}
 
 
 @dataclass(frozen=True)

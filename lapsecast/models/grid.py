@@ -6,15 +6,20 @@ from dataclasses import dataclass
 from itertools import product
 from typing import Any
 
+# MLlib grows no tree deeper than this.
+MAX_DEPTH = 30
+
 # Each family's parameters and their defaults, named as in scikit-learn.
+_GROWTH = {"max_bins": 64, "min_samples_leaf": 1}
+_TREE = {"criterion": "gini", "max_depth": None, "max_features": None, **_GROWTH}
 FAMILIES: dict[str, dict[str, Any]] = {
     "logistic": {"C": 1.0, "penalty": "l2", "max_iter": 100},
-    "svm": {"C": 1.0, "penalty": "l2", "loss": "squared_hinge", "max_iter": 100},
+    "svm": {"C": 1.0, "penalty": "l2", "loss": "hinge", "max_iter": 100},
     "knn": {"n_neighbors": 5, "weights": "uniform", "metric": "euclidean"},
-    "tree": {"criterion": "gini", "max_depth": None, "max_features": None},
-    "forest": {"n_estimators": 10, "criterion": "gini", "max_depth": None, "max_features": "sqrt", "max_samples": 1.0},
-    "bagging": {"n_estimators": 10, "criterion": "gini", "max_depth": None, "max_features": None, "max_samples": 1.0},
-    "boosting": {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.1},
+    "tree": _TREE,
+    "forest": {**_TREE, "n_estimators": 10, "max_features": "sqrt", "max_samples": 1.0},
+    "bagging": {**_TREE, "n_estimators": 10, "max_samples": 1.0},
+    "boosting": {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.1, **_GROWTH},
     "adaboost": {"n_estimators": 50, "learning_rate": 1.0},
 }
 
@@ -43,7 +48,7 @@ _CHOICES = {
     "metric": ("euclidean", "minkowski"),
     "criterion": ("gini", "entropy"),
 }
-_POSITIVE = ("C", "max_iter", "n_neighbors", "n_estimators", "max_depth", "max_samples", "learning_rate")
+_POSITIVE = ("C", "max_iter", "n_neighbors", "n_estimators", "max_depth", "max_samples", "learning_rate", *_GROWTH)
 
 
 @dataclass(frozen=True)
@@ -57,6 +62,11 @@ class ModelSpec:
     def __getitem__(self, parameter: str) -> Any:
         return self.parameters[parameter]
 
+    @property
+    def depth_limit(self) -> int | None:
+        """The depth to which the model's trees may really grow, if it has such a limit."""
+        return min(self["max_depth"] or MAX_DEPTH, MAX_DEPTH) if "max_depth" in self.parameters else None
+
 
 def model(name: str, family: str, **parameters: Any) -> ModelSpec:
     """Describe one model. Unknown families, parameters and values are refused before anything is fitted."""

@@ -4,28 +4,18 @@ Both minimise C times the summed loss plus a penalty on the weights of standardi
 The intercept is free, and the fitted weights apply to the features as they are.
 """
 
-import math
-from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.models.base import CannotFit, Model
 from lapsecast.models.grid import ModelSpec
-from lapsecast.models.vectors import TrainingSet, to_matrix, vector_parts
+from lapsecast.models.vectors import TrainingSet, vector_entries
 from lapsecast.sources import filesystem
 
-# A gradient over fewer rows than this takes less time than starting its task.
-_MIN_ROWS_PER_GRADIENT_TASK = 25_000
-_CONVERGED_STEP = 1e-6
-_CONSTANT_SPREAD = 1e-9
-
 
 @dataclass(frozen=True)
 class LinearModel(Model):
@@ -36,8 +26,10 @@ class LinearModel(Model):
     gives_probability: bool
 
     def with_score(self, rows: DataFrame, output: str) -> DataFrame:
-        terms = F.zip_with(vector_to_array("features"), F.lit(np.array(self.weights)), lambda x, weight: x * weight)
-        margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        weights = F.lit(np.array(self.weights))
+        margin = F.aggregate(
+            vector_entries(), F.lit(self.intercept), lambda total, entry: total + entry.value * weights[entry.position]
+        )
         return rows.withColumn(output, 1 / (1 + F.exp(-margin)) if self.gives_probability else margin)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -51,7 +43,7 @@ class LinearModel(Model):
 def _fit_by_mllib(estimator: LogisticRegression | LinearSVC, train: TrainingSet, spec: ModelSpec) -> LinearModel:
     # MLlib averages the loss where C weighs its sum.
     estimator.setRegParam(1 / (spec["C"] * train.size)).setMaxIter(spec["max_iter"])
-    fitted = estimator.fit(train.rows.coalesce(math.ceil(train.size / _MIN_ROWS_PER_GRADIENT_TASK)))
+    fitted = estimator.fit(train.rows)
     gives_probability = isinstance(estimator, LogisticRegression)
     return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept, gives_probability)
 
@@ -61,77 +53,8 @@ def fit_logistic(train: TrainingSet, spec: ModelSpec) -> LinearModel:
     return _fit_by_mllib(LogisticRegression(elasticNetParam=float(spec["penalty"] == "l1")), train, spec)
 
 
-def fit_hinge_svm(train: TrainingSet, spec: ModelSpec) -> LinearModel:
-    """Fit a support vector machine on the plain hinge loss, by MLlib."""
-    if spec["penalty"] != "l2":
-        raise CannotFit("support vector machines take only the l2 penalty")
+def fit_svm(train: TrainingSet, spec: ModelSpec) -> LinearModel:
+    """Fit a support vector machine on the hinge loss, by MLlib."""
+    if (spec["loss"], spec["penalty"]) != ("hinge", "l2"):
+        raise CannotFit("support vector machines take only the plain hinge loss and the l2 penalty")
     return _fit_by_mllib(LinearSVC(), train, spec)
-
-
-def fit_squared_hinge_svms(train: TrainingSet, specs: Sequence[ModelSpec]) -> list[LinearModel]:
-    """Fit support vector machines on the squared hinge loss, which MLlib lacks, all in the same passes.
-
-    This is the finite Newton method (Keerthi and DeCoste, 2005): each pass sums the second moments of
-    the rows inside the margin, and a ridge regression on those gives the next weights. A handful of
-    passes reach the optimum.
-    """
-    summary = train.rows.select(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
-    centre, spread = summary.mean.toArray(), summary.std.toArray()
-    scale = np.divide(1, spread, out=np.zeros(train.width), where=spread > _CONSTANT_SPREAD * np.abs(centre))
-    searches = [_NewtonSearch(spec["C"], spec["max_iter"], train.width) for spec in specs]
-    while unfinished := [search for search in searches if not search.is_finished]:
-        moments = _moments_inside_margin(train, centre, scale, np.array([search.trial for search in unfinished]))
-        for search, own_moments in zip(unfinished, moments):
-            search.advance(own_moments)
-    raw_weights = [search.best[:-1] * scale for search in searches]
-    return [
-        LinearModel(weights.tolist(), float(search.best[-1] - weights @ centre), gives_probability=False)
-        for search, weights in zip(searches, raw_weights)
-    ]
-
-
-class _NewtonSearch:
-    """One machine's best weights so far, intercept last, and the weights to try next."""
-
-    def __init__(self, cost: float, passes: int, width: int):
-        self.cost, self.passes_left = cost, passes
-        self.penalty = np.diag([*np.ones(width), 0.0])
-        self.best = self.trial = np.zeros(width + 1)
-        self.objective, self.is_finished = np.inf, False
-
-    def advance(self, moments: np.ndarray) -> None:
-        """Accept the trial and take a Newton step from it, or halve the step that led to it."""
-        residual = np.append(self.trial, -1)
-        objective = self.trial @ self.penalty @ self.trial / 2 + self.cost * residual @ moments @ residual
-        if objective < self.objective:
-            self.best, self.objective = self.trial, objective
-            self.trial = np.linalg.lstsq(self.penalty / (2 * self.cost) + moments[:-1, :-1], moments[:-1, -1])[0]
-        else:
-            self.trial = (self.best + self.trial) / 2
-        self.passes_left -= 1
-        self.is_finished = self.passes_left == 0 or np.abs(self.trial - self.best).max() < _CONVERGED_STEP
-
-
-def _moments_inside_margin(train: TrainingSet, centre: np.ndarray, scale: np.ndarray, trials: np.ndarray) -> np.ndarray:
-    """Per trial, the summed outer products of (features, 1, signed label) over the rows with a margin below 1."""
-    width = train.width
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(trials), width + 2, width + 2))
-        for batch in batches:
-            signs = 2 * batch["label"].to_numpy() - 1
-            rows = np.column_stack([(to_matrix(batch["features"], width) - centre) * scale, np.ones(len(batch)), signs])
-            for total, trial in zip(sums, trials):
-                inside = rows[signs * (rows[:, :-1] @ trial) < 1]
-                total += inside.T @ inside
-        cells = np.flatnonzero(np.triu(sums))
-        yield pa.record_batch({"cell": cells, "total": sums.take(cells)})
-
-    # A task returns a square matrix, so it should cover many more rows than that has cells.
-    tasks = max(train.rows.sparkSession.sparkContext.defaultParallelism, train.size // (10 * (width + 2) ** 2))
-    vectors = train.rows.coalesce(tasks).select("label", vector_parts())
-    partial_sums = vectors.mapInArrow(sum_partition, "cell bigint, total double")
-    totals = partial_sums.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
-    upper = np.zeros((len(trials), width + 2, width + 2))
-    upper.put(totals["cell"].to_numpy(), totals["total"].to_numpy())
-    return upper + np.triu(upper, 1).transpose(0, 2, 1)

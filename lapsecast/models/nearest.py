@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.models.base import Model
 from lapsecast.models.grid import ModelSpec
-from lapsecast.models.vectors import TrainingSet
+from lapsecast.models.vectors import TrainingSet, row_key
 from lapsecast.operators.neighbors import nearest_neighbors
 from lapsecast.sources import filesystem
 from lapsecast.sources.workspace import materialize
@@ -32,9 +32,14 @@ def neighbor_vote(neighbors: Column, weights: str = "uniform") -> Column:
 
 @dataclass(frozen=True)
 class NeighborModel(Model):
-    """The train rows themselves, which stay a distributed table."""
+    """The train rows themselves, which stay a distributed table.
+
+    A scored row with the ``keys`` and features of a train row is that row, and is its own first neighbor
+    however many others have equal features.
+    """
 
     train: DataFrame
+    keys: Sequence[str]
     k: int
     weights: str
 
@@ -50,18 +55,29 @@ class NeighborModel(Model):
         train = train.toDF("point", "neighbor_id", "neighbor_label")
         rows = materialize(rows.withColumn("_query", F.monotonically_increasing_id()))
         votes = {name: neighbor_vote(F.slice("neighbors", 1, model.k), model.weights) for name, model in models.items()}
-        scores = nearest_neighbors(rows.select("_query", point), train, largest.k).withColumns(votes)
-        return rows.join(scores, "_query").drop("_query", "neighbors")
+        found = nearest_neighbors(rows.select("_query", point), train, largest.k)
+        if set(largest.keys) <= set(rows.columns):
+            identified = rows.select("_query", point, row_key(largest.keys).alias("neighbor_id"))
+            found = _with_itself_first(found, identified.join(train, ["neighbor_id", "point"]))
+        return rows.join(found.withColumns(votes), "_query").drop("_query", "neighbors")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.train.write.parquet(f"{path}/train")
-        filesystem.write_json(spark, f"{path}/settings.json", {"k": self.k, "weights": self.weights})
+        settings = {"keys": self.keys, "k": self.k, "weights": self.weights}
+        filesystem.write_json(spark, f"{path}/settings.json", settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NeighborModel":
         return cls(spark.read.parquet(f"{path}/train"), **filesystem.read_json(spark, f"{path}/settings.json"))
 
 
-def fit_neighbor_models(train: TrainingSet, specs: Sequence[ModelSpec]) -> list[NeighborModel]:
+def _with_itself_first(found: DataFrame, own_rows: DataFrame) -> DataFrame:
+    itself = F.min(F.struct(F.lit(0.0).alias("distance"), "neighbor_id", "neighbor_label")).alias("itself")
+    reordered = F.array_prepend(F.array_remove("neighbors", F.col("itself")), F.col("itself"))
+    marked = found.join(own_rows.groupBy("_query").agg(itself), "_query", "left")
+    return marked.select("_query", F.coalesce(reordered, "neighbors").alias("neighbors"))
+
+
+def fit_neighbors(train: TrainingSet, spec: ModelSpec) -> NeighborModel:
     """Nothing is learned; all the work happens when rows are scored."""
-    return [NeighborModel(train.rows, spec["n_neighbors"], spec["weights"]) for spec in specs]
+    return NeighborModel(train.rows, train.keys, spec["n_neighbors"], spec["weights"])

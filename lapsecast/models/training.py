@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -14,9 +14,9 @@ from lapsecast.models.base import CannotFit, Model
 from lapsecast.models.boosting import fit_adaboost, fit_gradient_boosting
 from lapsecast.models.classifier import Classifier
 from lapsecast.models.grid import ModelSpec
-from lapsecast.models.linear import fit_hinge_svm, fit_logistic, fit_squared_hinge_svms
-from lapsecast.models.nearest import fit_neighbor_models
-from lapsecast.models.trees import fit_tree_models
+from lapsecast.models.linear import fit_logistic, fit_svm
+from lapsecast.models.nearest import fit_neighbors
+from lapsecast.models.trees import fit_trees
 from lapsecast.models.vectors import FeatureEncoder, TrainingSet, training_set
 from lapsecast.operators.joins import stack
 from lapsecast.operators.transforms import is_complete
@@ -24,12 +24,17 @@ from lapsecast.session import in_parallel
 
 log = logging.getLogger(__name__)
 
-FIT_SCHEMA = "model_name string, train_rows bigint, train_positives bigint, status string, reason string"
+FIT_SCHEMA = (
+    "model_name string, train_rows bigint, train_positives bigint, depth_limit int, status string, reason string"
+)
 
-_TREE_FAMILIES = ("tree", "forest", "bagging")
-_FIT_ALONE = {
+_TRAINERS = {
     "logistic": fit_logistic,
-    "svm": fit_hinge_svm,
+    "svm": fit_svm,
+    "knn": fit_neighbors,
+    "tree": fit_trees,
+    "forest": fit_trees,
+    "bagging": fit_trees,
     "boosting": fit_gradient_boosting,
     "adaboost": fit_adaboost,
 }
@@ -55,6 +60,7 @@ class Fit:
             "model_name": self.spec.name,
             "train_rows": self.train_rows,
             "train_positives": self.train_positives,
+            "depth_limit": self.spec.depth_limit,
             "status": "fitted" if self.classifier else "skipped",
             "reason": self.reason,
         }
@@ -70,42 +76,27 @@ def fit_grid(
 ) -> list[Fit]:
     """Fit every model on the complete train rows, which ``keys`` identify.
 
-    Models that can share their passes over the data are fitted together, and the rest side by side.
-    A model that cannot be fitted is recorded as skipped. Trees and neighbors can be fitted on a
-    single class, and then give every row the same score.
+    The models are fitted side by side on one cached copy of the rows. One that cannot be fitted is
+    recorded as skipped. Trees and neighbors can be fitted on a single class, and then give every row
+    the same score.
     """
     train = complete_rows(train, features, label)
     encoder = FeatureEncoder.learn(train, features)
-    batches = defaultdict(list)
-    for spec in specs:
-        batches[_shared_trainer(spec) or spec.name].append(spec)
     with training_set(train, encoder, label, keys) as data:
-        jobs = [partial(_fit_batch, data, encoder, batch) for batch in batches.values()]
-        fits = {fit.spec.name: fit for batch in in_parallel(train.sparkSession, jobs) for fit in batch}
-    return [fits[spec.name] for spec in specs]
+        return in_parallel(train.sparkSession, [partial(_fit_one, data, encoder, spec) for spec in specs])
 
 
-def _shared_trainer(spec: ModelSpec) -> Callable[[TrainingSet, Sequence[ModelSpec]], Sequence[Model]] | None:
-    if spec.family in _TREE_FAMILIES:
-        return fit_tree_models
-    if spec.family == "svm" and (spec["loss"], spec["penalty"]) == ("squared_hinge", "l2"):
-        return fit_squared_hinge_svms
-    return fit_neighbor_models if spec.family == "knn" else None
-
-
-def _fit_batch(data: TrainingSet, encoder: FeatureEncoder, specs: Sequence[ModelSpec]) -> list[Fit]:
-    first = specs[0]
+def _fit_one(data: TrainingSet, encoder: FeatureEncoder, spec: ModelSpec) -> Fit:
+    trainer = _TRAINERS[spec.family]
     try:
         if not data.size:
             raise CannotFit("there are no complete train rows")
-        if data.positives in (0, data.size) and first.family not in (*_TREE_FAMILIES, "knn"):
+        if data.positives in (0, data.size) and trainer not in (fit_trees, fit_neighbors):
             raise CannotFit("the train rows lack a class")
-        trainer = _shared_trainer(first)
-        models = trainer(data, specs) if trainer else [_FIT_ALONE[first.family](data, first)]
+        return Fit(spec, data.size, data.positives, Classifier(spec, encoder, trainer(data, spec)))
     except CannotFit as obstacle:
-        log.warning("skipping %s: %s", ", ".join(spec.name for spec in specs), obstacle)
-        return [Fit(spec, data.size, data.positives, reason=str(obstacle)) for spec in specs]
-    return [Fit(spec, data.size, data.positives, Classifier(spec, encoder, one)) for spec, one in zip(specs, models)]
+        log.warning("skipping %s: %s", spec.name, obstacle)
+        return Fit(spec, data.size, data.positives, reason=str(obstacle))
 
 
 def score_grid(fits: Iterable[Fit], rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -1,84 +1,89 @@
-"""Decision trees, random forests and bagged trees."""
+"""Decision trees, random forests and bagged trees, grown and applied by MLlib.
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+Gini trees are fitted as regression trees: on a label of 0 and 1 the variance is half the Gini impurity,
+and a leaf's mean is its share of label 1. Entropy trees are MLlib's classification trees.
+"""
 
-import numpy as np
-import pyarrow as pa
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.wrapper import JavaPredictionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapsecast.models.base import Model
-from lapsecast.models.binning import binned
 from lapsecast.models.grid import FEATURE_RULES, ModelSpec
-from lapsecast.models.tree_growth import MAX_DEPTH, Recipe, Tree, grow
-from lapsecast.models.vectors import TrainingSet, to_matrix, vector_parts
-from lapsecast.sources import filesystem
-from lapsecast.sources.outputs import read_files, write_files
-
-_SEEDS_PER_STATE = 1_000_003
-_NODES_PER_FILE = 250_000
+from lapsecast.models.stumps import fit_stump
+from lapsecast.models.vectors import TrainingSet
 
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """Scores a row by the mean, over the trees, of the share of label 1 in the row's leaf."""
-
-    trees: Sequence[Tree]
-    width: int
+    """Trees of MLlib, scoring by their estimate of the probability of label 1."""
 
-    def score_matrix(self, matrix: np.ndarray) -> np.ndarray:
-        """The scores of the rows of a feature matrix."""
-        return sum(tree.share[tree.leaf_of(matrix)] for tree in self.trees) / len(self.trees)
+    fitted: JavaPredictionModel
 
     def with_score(self, rows: DataFrame, output: str) -> DataFrame:
-        @F.arrow_udf("double")
-        def score(vectors: pa.Array) -> pa.Array:
-            return pa.array(self.score_matrix(to_matrix(vectors, self.width)))
-
-        return rows.withColumn(output, score(vector_parts()))
+        model = self.fitted
+        if not model.hasParam("probabilityCol"):
+            return model.transform(rows, {model.predictionCol: output})
+        outputs = {model.probabilityCol: output, model.rawPredictionCol: "", model.predictionCol: ""}
+        return model.transform(rows, outputs).withColumn(output, vector_to_array(output)[1])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        nodes = pa.concat_tables(
-            pa.table({"tree": np.full(len(tree.left), number), "node": np.arange(len(tree.left)), **vars(tree)})
-            for number, tree in enumerate(self.trees)
-        )
-        write_files(spark.createDataFrame(nodes).coalesce(math.ceil(len(nodes) / _NODES_PER_FILE)), f"{path}/nodes")
-        settings = {name: value for name, value in vars(self).items() if name != "trees"}
-        filesystem.write_json(spark, f"{path}/settings.json", settings)
+        PipelineModel([self.fitted]).write().session(spark).save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TreeModel":
-        nodes = read_files(spark, f"{path}/nodes").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        later_roots = np.flatnonzero(nodes["node"].to_numpy() == 0)[1:]
-        per_tree = zip(*(np.split(nodes[field.name].to_numpy(), later_roots) for field in fields(Tree)))
-        return cls([Tree(*arrays) for arrays in per_tree], **filesystem.read_json(spark, f"{path}/settings.json"))
-
-
-def fit_tree_models(train: TrainingSet, specs: Sequence[ModelSpec]) -> list[TreeModel]:
-    """Fit trees, forests and bags together, in as many passes as the deepest of them has levels.
-
-    A shallower tree is the top of a deeper one, and a smaller forest is the start of a larger one,
-    so a tree that several models share is grown once.
+        return cls(*PipelineModel.read().session(spark).load(path).stages)
+
+
+def fit_trees(train: TrainingSet, spec: ModelSpec) -> Model:
+    """Fit a tree, a forest or a bag. A single stump is exact; other trees choose among ``max_bins`` quantiles."""
+    is_single = spec.family == "tree"
+    features_per_split = _features_per_split(spec["max_features"], train.width)
+    if train.positives in (0, train.size) or (is_single and (spec.depth_limit, features_per_split) == (1, train.width)):
+        return fit_stump(train, spec["criterion"])
+    estimator = RandomForestRegressor() if spec["criterion"] == "gini" else RandomForestClassifier(impurity="entropy")
+    estimator.setParams(
+        numTrees=spec.parameters.get("n_estimators", 1),
+        bootstrap=not is_single,
+        subsamplingRate=spec.parameters.get("max_samples", 1.0),
+        featureSubsetStrategy=str(features_per_split),
+        maxDepth=spec.depth_limit,
+        maxBins=spec["max_bins"],
+        minInstancesPerNode=spec["min_samples_leaf"],
+        seed=spec["random_state"] or 0,
+    )
+    return TreeModel(estimator.fit(train.rows) if spec["criterion"] == "gini" else _fit_unpruned(estimator, train))
+
+
+def _fit_unpruned(estimator: RandomForestClassifier, train: TrainingSet) -> RandomForestClassificationModel:
+    """What ``estimator.fit`` does, but without merging sibling leaves that vote alike.
+
+    Where label 1 is rare nearly all leaves vote for 0, and merging them would flatten the scores. MLlib's
+    learner has a switch for this that the estimators of Spark 4.1 do not pass on, so it is called directly.
     """
-    wanted = [(_recipes(spec, train.width), min(spec["max_depth"] or MAX_DEPTH, MAX_DEPTH)) for spec in specs]
-    depths: dict[Recipe, int] = {}
-    for recipes, depth in wanted:
-        depths |= {recipe: max(depth, depths.get(recipe, 0)) for recipe in recipes}
-    with binned(train) as data:
-        trees = {recipe: tree.in_feature_units(data) for recipe, tree in grow(data, depths).items()}
-    return [TreeModel([trees[recipe].cut_at(depth) for recipe in recipes], train.width) for recipes, depth in wanted]
-
-
-def _recipes(spec: ModelSpec, width: int) -> list[Recipe]:
-    sample, first_seed = spec.parameters.get("max_samples"), (spec["random_state"] or 0) * _SEEDS_PER_STATE
-    seeds = range(first_seed, first_seed + spec.parameters.get("n_estimators", 1))
-    return [Recipe(spec["criterion"], sample, _features_per_split(spec["max_features"], width), seed) for seed in seeds]
-
-
-def _features_per_split(setting: str | float | None, width: int) -> int | None:
+    jvm, rows, settings = train.rows.sparkSession._jvm, train.rows._jdf, estimator._to_java()
+    ml, option = jvm.org.apache.spark.ml, jvm.scala.Option.apply
+    flags = ml.util.MetadataUtils.getCategoricalFeatures(rows.schema().apply("features"))
+    classification = jvm.org.apache.spark.mllib.tree.configuration.Algo.Classification()
+    strategy = settings.getOldStrategy(flags, 2, classification, settings.getOldImpurity())
+    strategy.setBootstrap(settings.getBootstrap())
+    datasets = getattr(getattr(ml.util, "DatasetUtils$"), "MODULE$")
+    instances, prune = datasets.extractInstances(settings, rows, option(2)), False
+    forest = settings.getNumTrees(), settings.getFeatureSubsetStrategy(), settings.getSeed()
+    trees = ml.tree.impl.RandomForest.run(instances, strategy, *forest, option(None), prune, option(None))
+    typed = jvm.java.lang.reflect.Array.newInstance(trees[0].getClass(), len(trees))
+    jvm.System.arraycopy(trees, 0, typed, 0, len(trees))
+    model = ml.classification.RandomForestClassificationModel(estimator.uid, typed, train.width, 2)
+    return RandomForestClassificationModel._from_java(settings.copyValues(model, ml.param.ParamMap()))
+
+
+def _features_per_split(setting: str | float | None, width: int) -> int:
     """Read ``max_features``: all, a count, a share, or a rule by name."""
     if setting is None or isinstance(setting, int):
-        return setting
+        return min(setting or width, width)
     return max(1, int(FEATURE_RULES[setting](width) if isinstance(setting, str) else setting * width))

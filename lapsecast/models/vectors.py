@@ -6,51 +6,50 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lapsecast.functions.numbers import finite
 
-# A model holds its vocabulary in memory; a larger one is hashed to this many indicators instead.
-MAX_INDICATORS = 2048
+# A model holds its vocabulary in memory and sends it to every task, so a larger one is refused.
+MAX_INDICATORS = 4_000_000
 
-MIN_ROWS_PER_TASK = 4_000
-MAX_ROWS_PER_TASK = 250_000
-MAX_VALUES_PER_TASK = 8_000_000
+ROWS_PER_TASK = 50_000
+# Trees hold every row densely while they grow.
+VALUES_PER_TASK = 16_000_000
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
     """The exact inputs of a model: numeric or boolean columns, and columns that list indicator names.
 
-    ``vocabulary`` holds the names seen in training, or is None if there were too many and they are hashed.
+    ``vocabulary`` holds the names seen in training; each has a position of its own in a sparse vector.
     """
 
     numbers: Sequence[str]
     name_lists: Sequence[str] = ()
-    vocabulary: Sequence[str] | None = ()
+    vocabulary: Sequence[str] = ()
 
     @classmethod
-    def learn(cls, train: DataFrame, features: Sequence[str], max_indicators: int = MAX_INDICATORS) -> "FeatureEncoder":
+    def learn(cls, train: DataFrame, features: Sequence[str]) -> "FeatureEncoder":
         """Fix the inputs from a train set."""
         name_lists = [column for column in features if isinstance(train.schema[column].dataType, ArrayType)]
         numbers = [column for column in features if column not in name_lists]
         if not name_lists:
             return cls(numbers)
         names = train.select(F.explode(F.concat(*name_lists)).alias("name")).dropna().distinct()
-        vocabulary = [row.name for row in names.orderBy("name").take(max_indicators + 1)]
-        return cls(numbers, name_lists, vocabulary if len(vocabulary) <= max_indicators else None)
+        vocabulary = sorted(row.name for row in names.take(MAX_INDICATORS + 1))
+        if len(vocabulary) > MAX_INDICATORS:
+            raise ValueError(f"{', '.join(name_lists)} hold over {MAX_INDICATORS} names, more than a model can")
+        return cls(numbers, name_lists, vocabulary)
 
     @property
     def input_names(self) -> list[str]:
         """What each position of the vector stands for."""
-        hashed = (f"hashed_{slot}" for slot in range(MAX_INDICATORS))
-        return [*self.numbers, *(hashed if self.vocabulary is None else self.vocabulary)]
+        return [*self.numbers, *self.vocabulary]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the vector ``features``. Missing numbers count as 0, and unknown names are ignored."""
@@ -63,10 +62,9 @@ class FeatureEncoder:
     @cached_property
     def _recipe(self) -> tuple[dict[str, Column], PipelineModel]:
         numbers = {f"_input_{at}": F.coalesce(finite(name), F.lit(0.0)) for at, name in enumerate(self.numbers)}
-        settings, stages = {"inputCol": "_names", "outputCol": "_indicators", "binary": True}, []
-        if self.vocabulary is None:
-            stages.append(HashingTF(numFeatures=MAX_INDICATORS, **settings))
-        elif self.vocabulary:
+        stages = []
+        if self.vocabulary:
+            settings = {"inputCol": "_names", "outputCol": "_indicators", "binary": True}
             stages.append(CountVectorizerModel.from_vocabulary(list(self.vocabulary), **settings))
         parts = [*numbers, "_indicators"] if stages else list(numbers)
         return numbers, PipelineModel([*stages, VectorAssembler(inputCols=parts, outputCol="features")])
@@ -74,47 +72,59 @@ class FeatureEncoder:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded train rows (``row_key``, ``label``, ``features``) and their dimensions."""
+    """Encoded train rows (``row_key``, ``label``, ``features``), the columns behind ``row_key``, and their counts."""
 
     rows: DataFrame
+    keys: Sequence[str]
     size: int
     positives: int
     width: int
-    partitions: int
 
 
 @contextmanager
 def training_set(train: DataFrame, encoder: FeatureEncoder, label: str, keys: Sequence[str]) -> Iterator[TrainingSet]:
     """Keep a train set cached while models pass over it.
 
-    Rows are dealt and sorted by a hash of their keys, so tasks are even and bounded in size, and a fit
-    depends neither on the order of the input nor on which tasks had to be run again.
+    Rows are dealt and sorted by a hash of their keys, into a number of tasks that follows from the rows
+    alone. A fit thus depends neither on their order, nor on the cluster, nor on which tasks ran again.
     """
-    size, positives = train.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
-    width, cores = len(encoder.input_names), train.sparkSession.sparkContext.defaultParallelism
-    most_rows = min(MAX_ROWS_PER_TASK, MAX_VALUES_PER_TASK // max(width, 1))
-    partitions = max(1, min(cores, size // MIN_ROWS_PER_TASK), math.ceil(size / most_rows))
+    is_flag = (F.bool_and(F.col(name).cast("double").isin(0, 1)) for name in encoder.numbers)
+    size, positives, *flags = train.agg(F.count("*"), F.count_if(F.col(label) == 1), *is_flag).first()
+    width = len(encoder.input_names)
+    partitions = max(1, math.ceil(size / ROWS_PER_TASK), math.ceil(size * width / VALUES_PER_TASK))
     inputs = [*encoder.numbers, *encoder.name_lists]
-    dealt = train.select(F.xxhash64(*keys).alias("_key"), F.col(label).cast("double").alias("_label"), *inputs)
+    dealt = train.select(row_key(keys).alias("_key"), F.col(label).cast("double").alias("_label"), *inputs)
     dealt = dealt.repartition(partitions, "_key").sortWithinPartitions("_key")
-    rows = encoder.encode(dealt).select("_key", "_label", "features").toDF("row_key", "label", "features").persist()
+    features = F.col("features").alias("features", metadata=_attributes([*flags, *[True] * len(encoder.vocabulary)]))
+    rows = encoder.encode(dealt).select(F.col("_key").alias("row_key"), F.col("_label").alias("label"), features)
     try:
-        yield TrainingSet(rows, size, positives, width, partitions)
+        yield TrainingSet(rows.persist(), keys, size, positives, width)
     finally:
         rows.unpersist()
 
 
-def vector_parts() -> Column:
-    """The ``features`` vector as the plain struct that Arrow can carry; sparse vectors stay sparse."""
-    return F.unwrap_udt("features").alias("features")
+def row_key(keys: Sequence[str]) -> Column:
+    """What identifies a row of a :class:`TrainingSet`."""
+    return F.xxhash64(*keys)
 
 
-def to_matrix(vectors: pa.StructArray, width: int) -> np.ndarray:
-    """A batch of :func:`vector_parts` as a dense matrix."""
-    values = vectors.field("values")
-    rows, numbers = values.value_parent_indices().to_numpy(), values.flatten().to_numpy()
-    is_dense = vectors.field("type").to_numpy() == 1
-    matrix, from_dense = np.zeros((len(vectors), width)), is_dense[rows]
-    matrix[is_dense] = numbers[from_dense].reshape(-1, width)
-    matrix[rows[~from_dense], vectors.field("indices").flatten().to_numpy()] = numbers[~from_dense]
-    return matrix
+def _attributes(flags: Sequence[bool]) -> dict:
+    """Tell MLlib which inputs are 0 or 1. It takes other thresholds from a sample, which may lack a rare indicator."""
+    kinds = {"binary": [], "numeric": []}
+    for position, is_flag in enumerate(flags):
+        kinds["binary" if is_flag else "numeric"].append({"idx": position})
+    return {"ml_attr": {"attrs": {kind: listed for kind, listed in kinds.items() if listed}, "num_attrs": len(flags)}}
+
+
+def vector_entries() -> Column:
+    """The ``position`` and ``value`` of what the ``features`` vector stores; a sparse one leaves its zeros out."""
+    vector = F.unwrap_udt("features")
+    positions = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+    return F.arrays_zip(positions.alias("position"), vector["values"].alias("value"))
+
+
+def vector_value(position: int) -> Column:
+    """One value of the ``features`` vector, without making a sparse one dense."""
+    vector = F.unwrap_udt("features")
+    stored_at = F.coalesce((F.array_position(vector["indices"], position) - 1).cast("int"), F.lit(position))
+    return F.coalesce(F.get(vector["values"], stored_at), F.lit(0.0))

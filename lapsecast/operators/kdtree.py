@@ -107,9 +107,14 @@ class Boxes:
         return (least**2).sum(axis=0), (np.maximum(high - self.low, self.high - low) ** 2).sum(axis=0)
 
 
+def widest_axes(points: np.ndarray) -> np.ndarray:
+    """The :data:`MAX_AXES` axes along which the points spread most, in ascending order."""
+    return np.sort(np.argsort(-points.std(axis=0))[:MAX_AXES])
+
+
 def build_tree(points: np.ndarray, leaf_rows: int) -> tuple[KdTree, list[np.ndarray]]:
     """Halve the points along their widest axis until no leaf exceeds ``leaf_rows``; also list each leaf's points."""
-    axes = np.sort(np.argsort(-points.std(axis=0))[:MAX_AXES])
+    axes = widest_axes(points)
     points, groups, nodes, leaves = points[:, axes], [np.arange(len(points))], [], []
     for members in groups:
         if len(members) <= leaf_rows:

@@ -6,16 +6,17 @@ come that close. A task holds one block and one chunk of queries, and returns at
 """
 
 import math
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import stable_uniform
 from lapsecast.operators.cogroups import as_lists, as_matrix, cogroup_in_chunks
-from lapsecast.operators.kdtree import Boxes, BoxTree, KdTree, build_tree, squared_distances
+from lapsecast.operators.kdtree import MAX_AXES, Boxes, BoxTree, KdTree, build_tree, squared_distances, widest_axes
 from lapsecast.operators.ranking import top_rows
 from lapsecast.sources.tables import small_table
 from lapsecast.sources.workspace import materialize
@@ -25,6 +26,7 @@ QUERIES_PER_TASK = 6_000
 
 _NEIGHBORS = "neighbors array<struct<distance double, neighbor_id bigint, neighbor_label int>>"
 _SAMPLE_ROWS_PER_BLOCK = 64
+_FEWEST_SAMPLE_ROWS_PER_BLOCK = 8
 _MAX_VALUES_IN_MEMORY = 2**24
 _TRAIN_ROWS_PER_BOX = 160
 _QUERIES_PER_BOX = 32
@@ -54,7 +56,7 @@ def nearest_neighbors(
         return small_table(queries.sparkSession, [], result_schema)
 
     block_rows = min(block_rows, _MAX_VALUES_IN_MEMORY // width)
-    chunk_rows = (QUERIES_PER_TASK, 2 * block_rows)
+    chunk_rows = (min(QUERIES_PER_TASK, _MAX_VALUES_IN_MEMORY // width), 2 * block_rows)
     visits, block = queries.withColumn("_limit", F.lit(math.inf)), ["_block"] if size > block_rows else []
     if block:
         train, tree = _cut_into_blocks(train, size, width, block_rows)
@@ -75,10 +77,21 @@ def _ddl(rows: DataFrame) -> str:
 
 
 def _cut_into_blocks(train: DataFrame, size: int, width: int, block_rows: int) -> tuple[DataFrame, BoxTree]:
-    """Choose block borders from a sample of bounded size, then measure each block's true bounding box."""
-    sample_rows = min(math.ceil(size / block_rows) * _SAMPLE_ROWS_PER_BLOCK, _MAX_VALUES_IN_MEMORY // width)
-    sample = train.where(stable_uniform(["neighbor_id"], seed=0) < sample_rows / size).select("point").toArrow()
-    tree, _ = build_tree(as_matrix(sample["point"], width), _SAMPLE_ROWS_PER_BLOCK)
+    """Choose block borders from a few rows per block, on the widest axes, then measure each block's true box."""
+
+    def sample(rows: int, values: Column, columns: int) -> np.ndarray:
+        drawn = train.where(stable_uniform(["neighbor_id"], seed=0) < rows / size)
+        return as_matrix(drawn.select(values).toArrow().column(0), columns)
+
+    axes, blocks = np.arange(width), math.ceil(size / block_rows)
+    if width > MAX_AXES:
+        rows = max(min(blocks * _SAMPLE_ROWS_PER_BLOCK, _MAX_VALUES_IN_MEMORY // width), _SAMPLE_ROWS_PER_BLOCK)
+        axes = widest_axes(sample(rows, F.col("point"), width))
+    room = _MAX_VALUES_IN_MEMORY // (blocks * len(axes))
+    per_block = max(min(room, _SAMPLE_ROWS_PER_BLOCK), _FEWEST_SAMPLE_ROWS_PER_BLOCK)
+    on_axes = F.array(*(F.col("point")[int(axis)] for axis in axes))
+    tree, _ = build_tree(sample(blocks * per_block, on_axes, len(axes)), per_block)
+    tree = replace(tree, axes=axes)
     train = materialize(_with_block(train, tree, width))
 
     corners = (F.array(*(extreme(F.col("point")[int(axis)]) for axis in tree.axes)) for extreme in (F.min, F.max))

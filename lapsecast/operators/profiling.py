@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 from lapsecast.functions.numbers import finite
 from lapsecast.operators.joins import first_per_key, with_group_stats, with_summary
 from lapsecast.operators.quantiles import QUARTILES, column_quantiles, melt
-from lapsecast.operators.ranking import with_running_totals
+from lapsecast.operators.thresholds import SPLIT_FIGURES, rate_thresholds
 from lapsecast.sources.workspace import materialize
 
 FENCE_TOLERANCE = 1e-9
@@ -122,19 +122,7 @@ def best_thresholds(rows: DataFrame, columns: Sequence[str], label: str, toleran
     """
     values = melt(rows, columns, [label]).groupBy("column_name", F.col("value").alias("threshold"))
     counts = values.agg(F.count("*").alias("rows"), F.sum(label).alias("ones"))
-    left_rows, left_ones = F.col("running_rows"), F.col("running_ones")
-    right_rows, right_ones = F.col("total_rows") - left_rows, F.col("total_ones") - left_ones
-    left_rate, right_rate = left_ones / left_rows, F.try_divide(right_ones, right_rows)
-    figures = {
-        "impurity": 2 * (left_ones * (1 - left_rate) + right_ones * (1 - right_rate)) / F.col("total_rows"),
-        "left_rows": left_rows,
-        "right_rows": right_rows,
-        "left_rate": left_rate,
-        "right_rate": right_rate,
-    }
-    ordered = with_running_totals(counts, ["column_name"], ["threshold"], ["rows", "ones"])
-    splits = ordered.where(right_rows > 0).withColumns(figures)
-    candidates = materialize(splits.select("column_name", "threshold", *figures))
+    candidates = materialize(rate_thresholds(counts, ["column_name"]))
     candidates = with_group_stats(candidates, ["column_name"], least=F.min("impurity"))
     near_best = candidates.where(F.col("impurity") <= F.col("least") + tolerance)
-    return first_per_key(near_best, ["column_name"], "threshold", ["threshold", *figures])
+    return first_per_key(near_best, ["column_name"], "threshold", ["threshold", *SPLIT_FIGURES])

@@ -13,6 +13,8 @@ from lapsecast.functions import ColumnOrName
 from lapsecast.operators.joins import with_summary
 from lapsecast.sources.workspace import materialize
 
+MAX_WINDOW_ROWS = 2_000_000
+
 _SLICE = "_slice"
 _WHOLE_TABLE = "_whole_table"
 
@@ -70,12 +72,22 @@ def with_rank(
 
 
 def with_running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], columns: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    columns: Sequence[str],
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add ``running_<column>``, the sum up to and including each row, and ``total_<column>`` for its group.
 
-    ``order`` must tell the rows of a group apart.
+    ``order`` must tell the rows of a group apart. If ``largest_group``, a known bound on the rows of
+    any group, fits one task, plain windows do the work.
     """
+    if by and largest_group is not None and largest_group <= MAX_WINDOW_ROWS:
+        group = Window.partitionBy(*by)
+        frames = {"running": group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0), "total": group}
+        sums = {f"{kind}_{name}": F.sum(name).over(frame) for kind, frame in frames.items() for name in columns}
+        return rows.withColumns(sums)
     slices = _store_slices(rows.repartitionByRange(*by, *order))
     earlier, whole = _slice_windows(by)
     offsets = (

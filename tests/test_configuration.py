@@ -26,7 +26,7 @@ def test_the_default_grid():
     assert {"log-reg-l1-c0.001", "knn-k50", "boost-alpha2.0", "bagging-sample-frac1.0", "random-forest"} < names
 
 
-@pytest.mark.parametrize("name, models", [("stump", 1), ("selection", 21), ("exhaustive", 61)])
+@pytest.mark.parametrize("name, models", [("stump", 1), ("selection", 45)])
 def test_the_shipped_configurations_load(name, models):
     config = load_config(name)
     assert (len(config.models), len(config.splits)) == (models, 6)

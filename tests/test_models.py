@@ -2,20 +2,21 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
-from lapsecast.models import tree_growth, vectors
-from lapsecast.models.binning import binned
 from lapsecast.models.classifier import Classifier
 from lapsecast.models.grid import expand_grid
 from lapsecast.models.training import fit_grid, score_grid
-from lapsecast.models.vectors import FeatureEncoder, training_set
+from lapsecast.models.vectors import FeatureEncoder
+from lapsecast.operators import ranking
 from lapsecast.session import in_parallel
 from tests.support import area_under_curve, frame, tuples
 
 FEATURES = ["a", "b", "c", "constant"]
 ALL_FAMILIES = {
     "logistic": {"C": [0.02], "penalty": ["l1", "l2"]},
-    "svm": {"loss": ["squared_hinge", "hinge"], "C": 0.05, "max_iter": 20},
+    "svm": {"loss": ["squared_hinge", "hinge"], "C": 0.05},
     "knn": {"n_neighbors": [15, 40]},
     "tree": {"criterion": ["gini", "entropy"], "max_depth": [1, 3]},
     "forest": {"max_depth": [4]},
@@ -80,7 +81,7 @@ def greedy_tree_scores(rows, weights, criterion, depth):
 
 def test_every_family_predicts_held_out_rows(fits, scores, table):
     assert {one.train_rows for one in fits.values()} == {2000}
-    assert len(scores.columns) == len(fits) - 1
+    assert len(scores.columns) == len(fits) - 2
     for name, values in scores[2000:].items():
         assert area_under_curve(table.y[2000:], values) > (0.62 if "max_depth1" in name else 0.72), name
         assert name.startswith("svm") or values.between(0, 1).all()
@@ -89,6 +90,7 @@ def test_every_family_predicts_held_out_rows(fits, scores, table):
 def test_an_impossible_model_is_skipped_with_a_reason(fits):
     skipped = fits["boosting-learning_rate2.0"].describe()
     assert skipped["status"] == "skipped" and "learning rate of 2.0" in skipped["reason"]
+    assert "plain hinge" in fits["svm-losssquared_hinge"].reason
 
 
 @pytest.mark.parametrize("criterion", ["gini", "entropy"])
@@ -99,6 +101,27 @@ def test_trees_equal_exhaustive_search(scores, train, criterion, depth):
     assert np.allclose(scores[f"tree-criterion{criterion}-max_depth{depth}"][:2000], expected)
 
 
+@pytest.mark.parametrize("window_rows", [10, 10**6])
+def test_stumps_are_exact_on_continuous_and_sparse_values(spark, train, monkeypatch, window_rows):
+    monkeypatch.setattr(ranking, "MAX_WINDOW_ROWS", window_rows)
+    rows = train[:300]
+    rows = rows.assign(a=(rows.a - 20 + np.sin(rows.id)) * (rows.id % 3 > 0), b=-rows.id / 7)
+    for labels in (rows.y, (rows.id >= 298).astype(int), (rows.a <= 0).astype(int)):
+        labelled = rows.assign(y=labels)
+        found = scores_of(spark, fit(spark, labelled, {"tree": {"criterion": "entropy", "max_depth": 1}}), labelled)
+        expected = greedy_tree_scores(labelled, pd.Series(1.0, rows.index), "entropy", 1)
+        assert np.allclose(found["tree"], expected.sort_index())
+
+
+def test_one_separable_row_is_found_among_a_million(spark):
+    is_rare = (F.col("id") == 777).cast("int")
+    rows = spark.range(1_100_000).select("id", is_rare.alias("x"), is_rare.alias("y"))
+    fits = fit_grid(rows, expand_grid({"tree": {"max_depth": [1, 100]}}), ["x"], "y", ["id"])
+    scores = score_grid(fits, rows.where("id in (776, 777)"), ["id"])
+    assert tuples(scores.drop("model_name").distinct()) == [(776, 0), (777, 1)]
+    assert [one.describe()["depth_limit"] for one in fits] == [1, 30]
+
+
 def test_adaboost_equals_its_definition(fits, scores, train):
     weights, votes, in_favor = pd.Series(1.0, train.index), [], 0
     for _ in range(4):
@@ -110,11 +133,23 @@ def test_adaboost_equals_its_definition(fits, scores, train):
     assert np.allclose(scores["adaboost-n_estimators4"][:2000], in_favor / sum(votes))
 
 
-@pytest.mark.parametrize("name", ["svm-losssquared_hinge", "logistic-C0.02-penaltyl2"])
-def test_linear_models_reach_the_minimum_of_their_objective(fits, train, name):
+def test_the_support_vector_machine_is_near_the_minimum_of_its_objective(fits, train):
+    model, values, signs = fits["svm-losshinge"].classifier.model, train[FEATURES[:3]].to_numpy(), 2 * train.y - 1
+    standardised = np.column_stack([(values - values.mean(0)) / values.std(0, ddof=1), np.ones(len(values))])
+    fitted = np.append(model.weights[:3] * values.std(0, ddof=1), model.intercept + model.weights[:3] @ values.mean(0))
+
+    def objective(weights):
+        return 0.05 * np.maximum(1 - signs * (standardised @ weights), 0).sum() + weights[:3] @ weights[:3] / 2
+
+    nudges = np.random.default_rng(0).normal(scale=0.05, size=(300, 4))
+    assert objective(fitted) <= 1.0001 * min(objective(fitted + nudge) for nudge in nudges)
+
+
+def test_logistic_regression_reaches_the_minimum_of_its_objective(fits, train):
+    name = "logistic-C0.02-penaltyl2"
     model, values, signs = fits[name].classifier.model, train[FEATURES[:3]].to_numpy(), 2 * train.y.to_numpy() - 1
     margins = signs * (values @ model.weights[:3] + model.intercept)
-    slopes = 2 * np.maximum(1 - margins, 0) if name.startswith("svm") else 1 / (1 + np.exp(margins))
+    slopes = 1 / (1 + np.exp(margins))
     standardised = np.column_stack([(values - values.mean(0)) / values.std(0, ddof=1), np.ones(len(values))])
     pull_of_loss = fits[name].spec["C"] * (signs * slopes) @ standardised
     assert pull_of_loss == pytest.approx([*(model.weights[:3] * values.std(0, ddof=1)), 0], abs=1e-3)
@@ -122,26 +157,27 @@ def test_linear_models_reach_the_minimum_of_their_objective(fits, train, name):
 
 
 def test_each_bagged_tree_has_its_own_resample(fits):
-    sizes = [tree.weight[0] for tree in fits["bagging-max_samples0.5"].classifier.model.trees]
+    trees = fits["bagging-max_samples0.5"].classifier.model.fitted.trees
+    sizes = [tree._java_obj.rootNode().impurityStats().count() for tree in trees]
     assert len(sizes) == 10 and len(set(sizes)) > 5 and sizes == pytest.approx([1000] * 10, rel=0.12)
 
 
-def test_trees_do_not_depend_on_row_order_partitions_or_the_rest_of_the_grid(spark, scores, table, train, monkeypatch):
-    monkeypatch.setattr(vectors, "MAX_VALUES_PER_TASK", 1500)
-    monkeypatch.setattr(tree_growth, "MERGE_FAN_IN", 2)
-    monkeypatch.setattr(tree_growth, "COUNTS_PER_SHARD", 1000)
-    grid = {"tree": {"criterion": ["entropy"], "max_depth": [3]}, "forest": {"max_depth": [4, 5]}}
-    again = scores_of(spark, fit(spark, train[::-1], grid), table)
-    for name in ("tree-criterionentropy-max_depth3", "forest-max_depth4"):
-        assert np.array_equal(again[name], scores[name])
+def test_trees_on_continuous_features_depend_on_neither_cores_nor_row_order(spark, monkeypatch):
+    rows = pd.DataFrame(np.random.default_rng(1).normal(size=(60_000, 4)), columns=FEATURES)
+    rows = rows.assign(id=rows.index, y=(rows.a * rows.b + np.sin(rows.index) > 0.8).astype(int))
+    grid, found = {"tree": {"max_depth": 6}, "forest": {"max_depth": 5}}, []
+    for cores, ordered in ((2, rows), (8, rows[::-1])):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fits = fit_grid(to_spark(spark, ordered).repartition(cores), expand_grid(grid), FEATURES, "y", ["id"])
+        found.append(tuples(score_grid(fits, to_spark(spark, rows[:2000]), ["id"])))
+    assert found[0] == found[1]
 
 
-def test_trainers_do_not_release_each_others_cache(spark, train):
-    with training_set(to_spark(spark, train), FeatureEncoder(FEATURES), "y", ["id"]) as data, binned(data) as longer:
-        with binned(data):
-            pass
-        plan = longer.blocks._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.index("InMemoryRelation") < plan.index("MapInArrow")
+def test_a_row_is_its_own_neighbor_among_any_number_of_equal_rows(spark, train):
+    rows = train[:40].assign(a=1.0, b=2.0, c=3.0, y=lambda rows: (rows.id % 13 == 5).astype(int))
+    scores = scores_of(spark, fit(spark, rows, {"knn": {"n_neighbors": [1, 2, 40]}}), rows)
+    assert scores["knn-n_neighbors1"].tolist() == rows.y.tolist()
+    assert (scores["knn-n_neighbors2"][rows.y == 1] >= 0.5).all() and np.allclose(scores["knn-n_neighbors40"], 3 / 40)
 
 
 def test_a_full_grown_tree_separates_all_distinct_rows(spark, train):
@@ -181,12 +217,20 @@ def test_separable_and_featureless_rows(spark, train):
     assert scores.iloc[0].to_dict() == pytest.approx({"adaboost": 0.5, "svm": 0, "tree": 0.5})
 
 
-def test_indicator_names_are_fixed_in_training_or_hashed_if_too_many(spark):
+def test_indicator_names_are_fixed_in_training(spark):
     schema = "x boolean, names array<string>"
     train = frame(spark, schema, [(True, ["b", "a"]), (False, ["c"])])
     test = frame(spark, schema, [(None, ["c", "new"])])
     encoder = FeatureEncoder.learn(train, ["x", "names"])
     assert encoder.input_names == ["x", "a", "b", "c"]
     assert encoder.encode(test).first().features.toArray().tolist() == [0, 0, 0, 1]
-    hashing = FeatureEncoder.learn(train, ["x", "names"], max_indicators=2)
-    assert len(hashing.encode(test).first().features) == len(hashing.input_names) == 1 + vectors.MAX_INDICATORS
+
+
+def test_five_thousand_dummies_get_a_column_each(spark):
+    rows = spark.range(5000).selectExpr("id", "array(concat('city=', id)) AS names", "int(id % 4 = 0) AS y")
+    fits = fit_grid(rows, expand_grid({"svm": {"max_iter": 10}, "logistic": {"max_iter": 10}}), ["names"], "y", ["id"])
+    encoder = fits[0].classifier.encoder
+    unseen = encoder.encode(frame(spark, "names array<string>", [(["city=new"],)])).first().features
+    assert len(set(encoder.input_names)) == len(unseen) == 5000 and unseen.numNonzeros() == 0
+    for _, scored in score_grid(fits, rows, ["y"]).toArrow().to_pandas().groupby("model_name"):
+        assert area_under_curve(scored.y, scored.score) == 1

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsecast.models.nearest import neighbor_vote
+from lapsecast.operators import neighbors
 from lapsecast.operators.neighbors import nearest_neighbors
 from lapsecast.plans.classifiers import nearest_neighbors_approx
 from lapsecast.sources.schemas import LABEL, SAVED_FEATURE_COLUMNS
@@ -18,7 +19,7 @@ def search(spark, queries, train, k, **options):
         k,
         **options,
     )
-    return [[neighbor.neighbor_id for neighbor in neighbors] for _, neighbors in sorted(found.collect())]
+    return [[neighbor.neighbor_id for neighbor in nearest] for _, nearest in sorted(found.collect())]
 
 
 def distances(queries, train):
@@ -43,6 +44,15 @@ def test_exact_search_in_many_dimensions(spark):
     assert search(spark, points[:100], points[100:], 5, block_rows=150) == brute_force(points[:100], points[100:], 5)
 
 
+def test_blocks_stay_small_with_five_thousand_features(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_MAX_VALUES_IN_MEMORY", 40 * 5000)
+    points = np.random.default_rng(3).normal(size=(410, 5000))
+    train = frame(spark, "neighbor_id bigint, point array<double>", enumerate(points[10:].tolist()))
+    blocks, _ = neighbors._cut_into_blocks(train, 400, 5000, 40)
+    assert blocks.groupBy("_block").count().agg(F.max("count")).first()[0] <= 80
+    assert search(spark, points[:10], points[10:], 3) == brute_force(points[:10], points[10:], 3)
+
+
 def test_fewer_train_rows_than_neighbors(spark):
     assert search(spark, np.array([[5.0]]), np.array([[0.0], [4.0]]), 10) == [[1, 0]]
     assert search(spark, np.array([[5.0]]), np.empty((0, 1)), 10) == []
