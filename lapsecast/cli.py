@@ -3,12 +3,14 @@
 import argparse
 import importlib
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsecast.plans import assembly, audit, census, history, ingest, outreach, runs
+from lapsecast.plans import assembly, audit, census, history, ingest, leakage, outreach, runs
 from lapsecast.session import build_session
+from lapsecast.sources.geojson import TractFiles
 from lapsecast.sources.outputs import write_output
 from lapsecast.sources.workspace import temporary_tables
 
@@ -26,6 +28,12 @@ def _job(spark: SparkSession, job: str, data_dir: str, output_dir: str) -> DataF
     return write_output(function(spark, data_dir, **writes), f"{output_dir}/{name}_result")
 
 
+def _tract_files(argument: str) -> TractFiles:
+    """Read ``PATH``, or ``VINTAGE:PROPERTY[,PROPERTY...]=PATH`` for files with other property names."""
+    described = re.fullmatch(r"([0-9]{4}):([\w,]+)=(.+)", argument)
+    return TractFiles(described[3], described[2].split(","), int(described[1])) if described else TractFiles(argument)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; each passes its arguments to one function by name."""
     parser = argparse.ArgumentParser(prog="lapsecast", description=__doc__)
@@ -42,7 +50,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     licenses = command("ingest-licenses", ingest.ingest_licenses, "csv_path", "output_dir")
     licenses.add_argument("--portal-header", action="store_true", help="the files have the open-data portal's header")
-    command("ingest-tracts", ingest.ingest_tract_shapes, "geojson_path", "output_dir")
+    licenses.add_argument("--single-line", action="store_true", help="no value spans lines, so files can be split")
+    tracts = command("ingest-tracts", ingest.ingest_tract_shapes)
+    tracts.add_argument("geojson_path", nargs="+", type=_tract_files, help="PATH, or like 2010:GEOID=PATH")
+    tracts.add_argument("output_dir")
     command("ingest-census", census.unify_census_files, "census_dir", "output_dir")
     command("assemble", assembly.assemble, "data_dir", "output_dir")
     command("run", _run, "config")
@@ -51,10 +62,19 @@ def build_parser() -> argparse.ArgumentParser:
     predict.add_argument("--year", type=int)
     clusters = command("clusters", outreach.predicted_failure_clusters, "data_dir", "output_dir")
     clusters.add_argument("--top-tracts", type=int)
+    deliver = command("deliver", outreach.deliver, "joined", "model", "output_dir")
+    deliver.add_argument("--year", type=int)
     for options in (predict, clusters):
+        options.add_argument("--joined-path", help="a joined table that is assembled already")
+        options.add_argument("--model-path", help="a stored model, or a run's <name>-LATEST folder; nothing is fitted")
+    for options in (predict, clusters, deliver):
         options.add_argument("--config")
         options.add_argument("--percent", type=float)
-        options.add_argument("--joined-path", help="a joined table that is assembled already")
+        options.add_argument("--model-name", help="which model of the run or configuration")
+        options.add_argument("--split-index", type=int)
+    leaks = command("leakage", leakage.leak_free_model_run, "data_dir", "output_dir")
+    leaks.add_argument("--config")
+    leaks.add_argument("--variants", nargs="+", choices=leakage.VARIANTS)
     command("audit", audit.audit_saved_model, "model_path", "features_path").add_argument("--output-dir")
     command("combine", history.combine_evaluations, "evaluations_path", "name_pattern").add_argument("--output-dir")
     command("job", _job, "job", "data_dir", "output_dir")

@@ -77,6 +77,13 @@ class RunConfig:
         if problems := [problem for problem, is_met in requirements.items() if not is_met]:
             raise ValueError(f"invalid configuration {self.name!r}: {'; '.join(problems)}")
 
+    def model(self, name: str | None = None) -> ModelSpec:
+        """The model of that name; the name may be left out only if there is no choice."""
+        matching = [spec for spec in self.models if name in (None, spec.name)]
+        if len(matching) != 1:
+            raise ValueError(f"name one model of {self.name!r}: {', '.join(spec.name for spec in self.models)}")
+        return matching[0]
+
     def feature_builder(self, more_generators: Sequence[FeatureGenerator] = ()) -> FeatureBuilder:
         """The builder of this run's business-year features."""
         generators = [*(GENERATORS[name] for name in self.generators), *more_generators]

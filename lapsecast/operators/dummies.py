@@ -4,6 +4,7 @@ The vocabulary is a table and is applied by joins, so it may be of any size. A r
 indicators that are 1, by name (``city=X``) or by position, which keeps plans narrow.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lapsecast.functions.arrays import values_where
-from lapsecast.operators.joins import lookup
+from lapsecast.operators.joins import salted_lookup
 from lapsecast.operators.ranking import with_rank
 
+# The schema of a table is held in memory and planned with, which bounds its width.
+MAX_WIDE_COLUMNS = 100_000
+
 
 def dummy_names(columns: Sequence[str]) -> Column:
     """The names ``<column>=<value>`` of a row's indicators; a null value has none."""
@@ -40,36 +44,57 @@ def number_vocabulary(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "category", (F.col("rank") - 1).cast("int").alias("position"))
 
 
-def _look_up(rows: DataFrame, vocabulary: DataFrame, column: str, found: Column, by: Sequence[str]) -> DataFrame:
-    entries = vocabulary.where(F.col("column_name") == column)
+def _entries(rows: DataFrame, vocabulary: DataFrame, column: str, *values: Column | str) -> DataFrame:
     category = F.col("category").try_cast(rows.schema[column].dataType).alias(column)
-    return lookup(rows, entries.select(category, *by, found), [column, *by])
+    return vocabulary.where(F.col("column_name") == column).select(category, *values)
+
 
+def forget_unseen(
+    rows: DataFrame,
+    vocabulary: DataFrame,
+    columns: Sequence[str],
+    spread_by: Sequence[str],
+    by: Sequence[str] = (),
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Set values that the vocabulary lacks to null, so that they give no indicator.
 
-def forget_unseen(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Set values that the vocabulary lacks to null, so that they give no indicator."""
+    Nearly all rows may have one value; ``spread_by`` and ``like`` are those of :func:`salted_lookup`.
+    """
     for column in columns:
-        seen = f"_seen_{column}"
-        rows = _look_up(rows, vocabulary, column, F.lit(True).alias(seen), by)
-        rows = rows.withColumn(column, F.when(F.col(seen), F.col(column))).drop(seen)
+        seen = _entries(rows, vocabulary, column, *by, F.lit(True).alias(f"_seen_{column}"))
+        rows = salted_lookup(rows, seen, [column, *by], spread_by, like=like)
+        rows = rows.withColumn(column, F.when(F.col(f"_seen_{column}"), F.col(column))).drop(f"_seen_{column}")
     return rows
 
 
 def one_hot(rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``width`` and ``hot``, the ascending positions of the row's values in a numbered vocabulary."""
-    positions = [f"_position_{column}" for column in columns]
+    positions, plain = [f"_position_{column}" for column in columns], rows
     for column, position in zip(columns, positions):
-        rows = _look_up(rows, vocabulary, column, F.col("position").alias(position), by=())
+        entries = _entries(rows, vocabulary, column, F.col("position").alias(position))
+        rows = salted_lookup(rows, entries, [column], plain.columns, like=plain)
     width = vocabulary.agg(F.count("*").cast("int")).scalar()
     hot = F.sort_array(values_where((F.col(position).isNotNull(), F.col(position)) for position in positions))
     return rows.withColumns({"width": width, "hot": hot}).drop(*positions)
 
 
-def widen(rows: DataFrame, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """Replace ``columns`` by one 0/1 column per indicator name, for tools that want a wide table.
+def indicator_columns(vocabulary: DataFrame) -> list[str]:
+    """The names ``<column>_<value>`` of a numbered vocabulary, in order, as the columns of a wide table.
 
-    Widening a test set by the train set's names gives both the same columns.
+    Spark ignores case in names, so all of a value but capitals and digits is percent-encoded;
+    ``urllib.parse.unquote`` gives it back.
     """
-    others = [column for column in rows.columns if column not in columns]
-    indicators = (F.array_contains("_dummies", name).cast("int").alias(name) for name in names)
-    return rows.withColumn("_dummies", dummy_names(columns)).select(*others, *indicators)
+    entries = vocabulary.select("position", "column_name", "category").take(MAX_WIDE_COLUMNS + 1)
+    if len(entries) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"a table cannot have over {MAX_WIDE_COLUMNS} indicator columns; use the hot positions")
+
+    def escaped(value: str) -> str:
+        return re.sub("[^A-Z0-9]", lambda other: "%" + other[0].encode().hex("%").upper(), value)
+
+    return [f"{column}_{escaped(category)}" for _, column, category in sorted(entries)]
+
+
+def widen(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """``keys`` and one 0/1 column per name from the ``hot`` positions, for tools that want a wide table."""
+    return rows.selectExpr(*keys, *(f"int(array_contains(hot, {at})) AS `{name}`" for at, name in enumerate(names)))

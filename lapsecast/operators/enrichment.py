@@ -88,8 +88,11 @@ def join_sources(licenses: DataFrame, points: DataFrame, government: DataFrame,
         require_unique(attributes, keys, "the attribute table"), keys, "full"
     )
     own_tracts = points.select(*POINT, F.col("geoid_2010").alias(POINT_TRACT))
-    rows = dated(with_dates(salted_lookup(licenses.distinct(), own_tracts, POINT, RECORD, like=licenses)))
-    return salted_lookup(rows, site_years, keys, RECORD, like=with_dates(licenses))
+    # Only keys travel through the two lookups; the wide rows are shuffled once, by the id that also drops copies.
+    records = dated(with_dates(licenses))
+    placed = salted_lookup(each_record(records, *keys, *POINT), own_tracts, POINT, RECORD, like=licenses).drop(*POINT)
+    attached = salted_lookup(placed, site_years, keys, RECORD, like=records).drop(*keys)
+    return with_dates(licenses.dropDuplicates(list(RECORD))).join(attached, list(RECORD))
 
 
 def clean_joined(joined: DataFrame) -> DataFrame:

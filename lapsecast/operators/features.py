@@ -76,27 +76,31 @@ class FeatureBuilder:
         members = self._with_yearly_values(sites, nonrenewals(sites), records, by=[SPAN])
         members = with_summary(members, test_years, [SPAN]).select("*", sets_of_span)
         members = members.where(is_train | (F.col("final_year") == F.col("test_year")))
-        members = forget_unseen(members, materialize(vocabulary), DUMMY_COLUMNS, ["split_index"])
+        in_sets = sites.select("*", sets_of_span)
+        members = forget_unseen(members, materialize(vocabulary), DUMMY_COLUMNS, SITE, ["split_index"], like=in_sets)
         rows = _rows_of(members, start=F.when(is_train, F.col("first_year")).otherwise(F.col("test_year")))
         span_records = records.withColumn(SPAN, F.explode(spans_containing("issued", spans)))
         return self._finish(rows, [*SET_KEY, *PANEL_KEY, LABEL], expand_years(sites), span_records, by=[SPAN])
 
-    def scoring_table(self, records: DataFrame, year: int, trained_on: Span) -> DataFrame:
-        """Unlabelled rows for the businesses of one year, with only the dummies seen in a train range.
+    def scoring_table(self, records: DataFrame, year: int, trained_on: Span | None = None) -> DataFrame:
+        """Unlabelled rows for the businesses of one year, with only the dummies seen in ``trained_on``, if given.
 
         Area counts and generators see the nonrenewals known by then, which leaves none in the year itself.
         """
         scored_on = Span(end=date(year, 12, 31))
-        both = self._sites(records, [trained_on.until(self.observed_until), scored_on])
-        train_sites, sites = (both.where(F.col(SPAN) == position) for position in (0, 1))
-        vocabulary = materialize(learn_vocabulary(with_known_outcome(train_sites), DUMMY_COLUMNS))
+        spans = [scored_on, trained_on.until(self.observed_until)] if trained_on else [scored_on]
+        both = self._sites(records, spans)
+        sites, train_sites = (both.where(F.col(SPAN) == position) for position in (0, 1))
 
         sites, is_known = in_business(sites, until=F.lit(year)), F.col("panel_year") <= year - HORIZON_YEARS
         last_years_records = records.where(F.col("issue_year") == year - 1)
         current = self._with_yearly_values(
             sites.where(F.col("final_year") == year), nonrenewals(sites).where(is_known), last_years_records
         )
-        rows = _rows_of(forget_unseen(current, vocabulary, DUMMY_COLUMNS), start="final_year")
+        if trained_on:
+            vocabulary = materialize(learn_vocabulary(with_known_outcome(train_sites), DUMMY_COLUMNS))
+            current = forget_unseen(current, vocabulary, DUMMY_COLUMNS, SITE, like=sites)
+        rows = _rows_of(current, start="final_year")
         panel = expand_years(sites).withColumn(LABEL, F.when(is_known, F.col(LABEL)).otherwise(0))
         return self._finish(rows, PANEL_KEY, panel, dated(records, scored_on.end))
 

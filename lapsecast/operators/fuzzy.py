@@ -1,7 +1,9 @@
 """Finding the most similar entry of a list for each name. Both matchers are exact and read whole names."""
 
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ NAMES_PER_TASK = 10_000
 ENTRIES_PER_TASK = 10_000
 
 _WORD_BITS = 64
+_NAMES_AT_ONCE = 16
 
 
 def best_ratio_matches(
@@ -97,8 +100,7 @@ def _best_in_chunk(names: pa.Table, listed: pa.Table, columns: list[str], above:
     matchers = [SequenceMatcher(None, b=entry, autojunk=False) for entry in entries]
     ceiling = _RatioCeiling(entries)
     rows, winners, ratios = [], [], []
-    for row, name in enumerate(names["name"].to_pylist() if entries else []):
-        ceilings = ceiling(name or "")
+    for row, name, ceilings in ceiling.for_each(names["name"].fill_null("").to_pylist() if entries else [], above):
         hopeful = np.flatnonzero(ceilings > above)
         best, winner = above, -1
         for index in hopeful[np.argsort(-ceilings[hopeful], kind="stable")]:
@@ -117,7 +119,7 @@ def _best_in_chunk(names: pa.Table, listed: pa.Table, columns: list[str], above:
 
 
 class _RatioCeiling:
-    """Upper bounds of a name's ratio to all entries at once.
+    """Upper bounds of the ratios of many names to all entries at once.
 
     Matched characters form a common subsequence, so the longest one bounds them. It is computed with
     one machine word per entry (Hyyrö, "Bit-Parallel LCS-length Computation Revisited", 2004). A longer
@@ -127,19 +129,27 @@ class _RatioCeiling:
     def __init__(self, entries: list[str]):
         parts = [entry[start : start + _WORD_BITS] for entry in entries for start in range(0, len(entry), _WORD_BITS)]
         self.lengths = np.array([len(entry) for entry in entries], np.int64)
-        words = -(-self.lengths // _WORD_BITS)
-        self.first_words = np.cumsum(words) - words
-        self.unmatched = np.full(len(parts), np.iinfo(np.uint64).max, np.uint64)
-        self.places = {character: np.zeros(len(parts), np.uint64) for character in set("".join(parts))}
+        self.words = -(-self.lengths // _WORD_BITS)
+        # Code 0 stands for every character that no entry has.
+        self.codes = {character: code for code, character in enumerate(set("".join(parts)), start=1)}
+        self.places = np.zeros((len(self.codes) + 1, len(parts)), np.uint64)
         for word, part in enumerate(parts):
             for bit, character in enumerate(part):
-                self.places[character][word] |= 1 << bit
-
-    def __call__(self, name: str) -> np.ndarray:
-        state = self.unmatched
-        for character in name:
-            if character in self.places:
-                hits = state & self.places[character]
-                state = (state + hits) | (state - hits)
-        common = np.add.reduceat(np.bitwise_count(~state), self.first_words, dtype=np.int64)
-        return 2.0 * np.minimum(common, len(name)) / (self.lengths + len(name))
+                self.places[self.codes[character], word] |= 1 << bit
+
+    def for_each(self, names: list[str], above: float) -> Iterator[tuple[int, str, np.ndarray]]:
+        """Each name's number, the name, and its bounds; these are 0 where the lengths alone keep a ratio too low."""
+        by_length = sorted(range(len(names)), key=lambda row: len(names[row]))
+        for length, group in groupby(by_length, key=lambda row: len(names[row])):
+            fits = 2.0 * np.minimum(self.lengths, length) / (self.lengths + length) > above
+            rows, words = list(group) if fits.any() else [], self.words[fits]
+            places = np.ascontiguousarray(self.places[:, np.repeat(fits, self.words)])
+            for batch in (rows[first : first + _NAMES_AT_ONCE] for first in range(0, len(rows), _NAMES_AT_ONCE)):
+                state = np.full((len(batch), places.shape[1]), np.iinfo(np.uint64).max, np.uint64)
+                for characters in zip(*(names[row] for row in batch)):
+                    hits = state & places[[self.codes.get(character, 0) for character in characters]]
+                    state = (state + hits) | (state - hits)
+                common = np.add.reduceat(np.bitwise_count(~state), np.cumsum(words) - words, axis=1, dtype=np.int64)
+                ceilings = np.zeros((len(batch), len(fits)))
+                ceilings[:, fits] = 2.0 * np.minimum(common, length) / (self.lengths[fits] + length)
+                yield from ((row, names[row], bounds) for row, bounds in zip(batch, ceilings))

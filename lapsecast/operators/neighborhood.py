@@ -64,15 +64,25 @@ def outcomes_within(panel: DataFrame, radius_km: float = 1.0, by: Sequence[str]
 
 def earlier_nonrenewals_within(panel: DataFrame, radius_km: float = MILE_KM, by: Sequence[str] = ()) -> DataFrame:
     """Per panel key, the nonrenewals within the radius in the year before and in the two years before."""
-    echoes = (
-        panel.where(_failed())
-        .withColumn("_lag", F.explode(F.lit([1, 2])))
-        .withColumn("panel_year", F.col("panel_year") + F.col("_lag"))
-    )
+    echoes = _echoes(panel, [1, 2])
     weights = {"failed_last_year": (F.col("_lag") == 1).cast("int"), "failed_past_two_years": F.lit(1)}
     return sum_within_radius(panel.select(*by, *PANEL_KEY, *POINT), echoes, radius_km, weights, [*by, "panel_year"])
 
 
+def other_nonrenewals_within(panel: DataFrame, radius_km: float = 1.0, by: Sequence[str] = ()) -> DataFrame:
+    """Per panel key, two counts without its own label: ``others_nearby`` in its year, and ``last_year_nearby``."""
+    weights = {"others_nearby": 1 - F.col("_lag"), "last_year_nearby": F.col("_lag")}
+    rows = panel.select(*by, *PANEL_KEY, LABEL, *POINT)
+    counts = sum_within_radius(rows, _echoes(panel, [0, 1]), radius_km, weights, [*by, "panel_year"])
+    return counts.withColumn("others_nearby", F.greatest(F.col("others_nearby") - F.col(LABEL), F.lit(0))).drop(LABEL)
+
+
+def _echoes(panel: DataFrame, lags: list[int]) -> DataFrame:
+    """Each nonrenewal once for each ``_lag``, moved on by that many years."""
+    copies = panel.where(_failed()).withColumn("_lag", F.explode(F.lit(lags)))
+    return copies.withColumn("panel_year", F.col("panel_year") + F.col("_lag"))
+
+
 def hotspots(failures: DataFrame, link_km: float) -> DataFrame:
     """Each located nonrenewal with its hotspot: all of that year's that a chain of short links connects."""
     return chain_clusters(failures.select(*PANEL_KEY, *POINT), SITE, link_km, by=["panel_year"]).select(

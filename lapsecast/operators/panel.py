@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions import ColumnOrName
 from lapsecast.operators.joins import require_unique, salted_lookup, with_group_stats
-from lapsecast.operators.records import SITE, dated, each_record, is_granted_renewal
+from lapsecast.operators.records import SITE, by_recency, dated, each_record, is_granted_renewal
 from lapsecast.sources.schemas import LABEL
 
 PANEL_KEY = (*SITE, "panel_year")
 
 # A license runs for up to two years, so silence means nonrenewal only after that long.
 HORIZON_YEARS = 2
+WINDOW_KINDS = ("expanding", "sliding")
 
 
 def _closing_year() -> Column:
@@ -112,30 +113,40 @@ def failure_rates(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.withColumn("share_not_renewed", F.try_divide("not_renewed", F.col("renewed") + F.col("not_renewed")))
 
 
-def backtest_cohorts(records: DataFrame, cutoff_years: Iterable[int]) -> DataFrame:
+def backtest_cohorts(
+    records: DataFrame, cutoff_years: Iterable[int], kinds: Sequence[str] = WINDOW_KINDS, with_history: bool = False
+) -> DataFrame:
     """The sites whose licenses fall due within the horizon after each cut-off, and whether they ``renewed``.
 
     An ``expanding`` cohort looks at all earlier records, a ``sliding`` one at one horizon's worth.
-    All cohorts come from one aggregation per site, so no record is copied.
+    All cohorts come from one aggregation per site, so no record is copied. ``with_history`` adds the
+    number of ``granted_renewals`` among those records, and the ``license_code`` of the latest.
     """
     year = F.col("issue_year")
 
     def cohort(cutoff: int, kind: str) -> Column:
         in_history = year < cutoff if kind == "expanding" else year.between(cutoff - HORIZON_YEARS, cutoff - 1)
+        history = (
+            F.count_if(in_history & F.col("renewal")).alias("granted_renewals"),
+            F.max(F.when(in_history, by_recency("license_code")))["license_code"].alias("license_code"),
+        )
         return F.struct(
             F.lit(cutoff).alias("cutoff_year"),
             F.lit(kind).alias("window_kind"),
             F.count_if(in_history).alias("history_records"),
             F.max(F.when(in_history, F.col("term_end"))).alias("last_expiry"),
             F.bool_or(F.col("renewal") & year.between(cutoff, cutoff + HORIZON_YEARS - 1)).alias("renewed"),
+            *(history if with_history else ()),
         )
 
-    cohorts = [cohort(cutoff, kind) for cutoff in cutoff_years for kind in ("expanding", "sliding")]
+    cohorts = [cohort(cutoff, kind) for cutoff in cutoff_years for kind in kinds]
+    details = ("issued", "license_code") if with_history else ()
+    facts = ["history_records", "last_expiry", "renewed"] + ["granted_renewals", "license_code"] * with_history
     return (
-        each_record(dated(records), *SITE, year, "term_end", is_granted_renewal().alias("renewal"))
+        each_record(dated(records), *SITE, year, "term_end", is_granted_renewal().alias("renewal"), *details)
         .groupBy(*SITE)
         .agg(F.array(*cohorts).alias("cohorts"))
         .select(*SITE, F.inline_outer("cohorts"))
         .where((F.year("last_expiry") - F.col("cutoff_year")).between(0, HORIZON_YEARS - 1))
-        .select("cutoff_year", "window_kind", *SITE, "history_records", "last_expiry", "renewed")
+        .select("cutoff_year", "window_kind", *SITE, *facts)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.functions.geo import POINT, is_located
+from lapsecast.operators.addresses import WITHHELD_ADDRESS
 from lapsecast.operators.enrichment import (
     GOVERNMENT_MEASURES,
     SITE_YEAR_ATTRIBUTES,
@@ -25,7 +26,7 @@ from lapsecast.session import in_parallel
 from lapsecast.sources.outputs import output_folder, reuse_or_write, write_output, write_report
 from lapsecast.sources.schemas import LICENSES
 from lapsecast.sources.tables import load_table
-from lapsecast.sources.workspace import materialize
+from lapsecast.sources.workspace import leaves_no_tables, materialize
 
 # The license columns that features, models and target lists need.
 MODELLING_COLUMNS = (
@@ -46,7 +47,6 @@ MODELLING_COLUMNS = (
     "date_issued",
     "term_expiration_date",
 )
-WITHHELD_ADDRESS = "[WITHHELD]"
 
 
 def _point_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +62,7 @@ def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_attributes(load_records(spark, data_dir), load_table(spark, data_dir, "owners"))
 
 
+@leaves_no_tables
 def assign_licenses_to_tracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write each record's census tract of 2000 and of 2010, and report how many records lack one of them."""
     output, records = output_folder(spark, output_dir), load_records(spark, data_dir)
@@ -100,6 +101,7 @@ def tract_join_coverage(
     )
 
 
+@leaves_no_tables
 def license_government_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the tract demographics and economic figures that held for each license in its years of issue."""
     placed, demographics = in_parallel(
@@ -118,6 +120,7 @@ def owner_business_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return owner_counts(load_table(spark, data_dir, "owners"))
 
 
+@leaves_no_tables
 def license_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write service area, renewal count and issue delay for the records of accounts with a named owner."""
     return write_output(_attributes(spark, data_dir), f"{output_folder(spark, output_dir)}/license_attributes")
@@ -145,6 +148,7 @@ def _run_stages(
     return stage("joined", lambda: join_sources(licenses, points, government, attributes))
 
 
+@leaves_no_tables
 def assemble(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all stages and return the joined table, which is written to ``<output_dir>/joined``.
 

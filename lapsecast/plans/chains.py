@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions.text import plain_name
 from lapsecast.operators.fuzzy import best_edit_matches, best_ratio_matches
-from lapsecast.operators.joins import lookup
-from lapsecast.operators.records import each_record, load_records
+from lapsecast.operators.joins import salted_lookup
+from lapsecast.operators.records import RECORD, each_record, load_records
 from lapsecast.operators.sites import chain_sites
 from lapsecast.sources.tables import load_table
 from lapsecast.sources.workspace import materialize
@@ -27,7 +27,8 @@ def chain_name_share(spark: SparkSession, data_dir: str) -> DataFrame:
     licenses = load_table(spark, data_dir, "licenses")
     companies = load_table(spark, data_dir, "companies").select(F.lower("company").alias("company_name"))
     companies = companies.dropna().distinct()
-    matches = lookup(licenses.withColumn("company_name", F.lower("legal_name")), companies, ["company_name"], "semi")
+    named = licenses.withColumn("company_name", F.lower("legal_name"))
+    matches = salted_lookup(named, companies, ["company_name"], RECORD, "semi")
     counts = (
         each_record(matches, "company_name", "account_number")
         .groupBy("company_name")

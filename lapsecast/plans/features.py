@@ -1,25 +1,30 @@
 """The feature tables that models are trained on and applied to."""
 
+import json
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.config import RunConfig, load_config
-from lapsecast.operators.dummies import number_vocabulary, one_hot
+from lapsecast.operators.dummies import indicator_columns, number_vocabulary, one_hot, widen
 from lapsecast.operators.enrichment import clean_joined
 from lapsecast.operators.features import DUMMY_COLUMNS
+from lapsecast.operators.joins import stack
 from lapsecast.operators.panel import PANEL_KEY
 from lapsecast.operators.records import load_records
-from lapsecast.operators.splits import SET_KEY, TRAIN, Span, Split
+from lapsecast.operators.splits import SET_KEY, TEST, TRAIN, Span, Split
 from lapsecast.operators.transforms import is_complete
 from lapsecast.plans.assembly import assemble_for_modelling
 from lapsecast.plans.panel import FIRST_FULL_YEAR, split_panels
-from lapsecast.sources.outputs import output_folder, write_output
+from lapsecast.sources.outputs import output_folder, read_output, write_output
+from lapsecast.sources.workspace import leaves_no_tables
 
 LATEST_SPLIT = Split("latest", Span(FIRST_FULL_YEAR, date(2015, 12, 31)), Span(FIRST_FULL_YEAR, date(2017, 12, 31)))
 
 
+@leaves_no_tables
 def business_year_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig | str = "stump"
 ) -> DataFrame:
@@ -29,6 +34,7 @@ def business_year_features(
     return write_output(features, f"{output_folder(spark, output_dir)}/business_year_features")
 
 
+@leaves_no_tables
 def split_feature_sets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig | str = "stump"
 ) -> DataFrame:
@@ -58,3 +64,29 @@ def balanced_dummies(
     test_year = panels.where(~is_train).agg(F.max("panel_year")).scalar()
     rows = panels.where(is_train | (F.col("panel_year") == test_year))
     return one_hot(rows, vocabulary, DUMMY_COLUMNS).select("set_role", *PANEL_KEY, "width", "hot")
+
+
+@leaves_no_tables
+def wide_location_dummies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = LATEST_SPLIT
+) -> DataFrame:
+    """Write :func:`balanced_dummies` as ``wide_train`` and ``wide_test``, with a column per value seen in training.
+
+    Returns both as read back, folded to a fixed schema: all ``cells`` as text, and the names of the ``ones``.
+    """
+    output = output_folder(spark, output_dir)
+    encoded = balanced_dummies(spark, data_dir, output, split)
+    names = indicator_columns(read_output(spark, f"{output}/vocabulary"))
+    tables = {
+        role: write_output(widen(encoded.where(F.col("set_role") == role), PANEL_KEY, names), f"{output}/wide_{role}")
+        for role in (TRAIN, TEST)
+    }
+    if tables[TRAIN].columns != tables[TEST].columns:
+        raise ValueError("the wide train and test tables differ in their columns")
+
+    stored = tables[TRAIN].columns[len(PANEL_KEY) :]
+    cells = F.expr(f"array({', '.join(f'`{name}`' for name in stored)})").cast("array<int>").alias("flags")
+    plain_names = F.from_json(F.lit(json.dumps([*map(unquote, stored)])), "array<string>")
+    rows = stack(table.select(F.lit(role).alias("set_role"), *PANEL_KEY, cells) for role, table in tables.items())
+    ones = F.filter(plain_names, lambda _, at: F.col("flags")[at] == 1).alias("ones")
+    return rows.select("set_role", *PANEL_KEY, F.array_join("flags", "").alias("cells"), ones)

@@ -1,12 +1,16 @@
 """Keeping track of many runs: a history of their evaluations, and comparisons across a family of runs."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.config import FEATURE_TABLE, RunConfig
+from lapsecast.functions.numbers import BASIS_POINTS, ratio_or_zero, whole_quotient
 from lapsecast.functions.text import folder_name
-from lapsecast.operators.joins import lookup
+from lapsecast.models.grid import expand_grid
+from lapsecast.operators.joins import lookup, stack
 from lapsecast.operators.metrics import (
     SCORING_SET,
     area_under_roc,
@@ -17,8 +21,13 @@ from lapsecast.operators.metrics import (
     widen_metrics,
 )
 from lapsecast.operators.records import SITE
+from lapsecast.operators.splits import year_splits
+from lapsecast.plans.classifiers import COSTS
+from lapsecast.plans.runs import execute_run, latest_run
+from lapsecast.session import in_parallel
 from lapsecast.sources.outputs import (
     complete_versions,
+    current_version,
     new_version,
     output_folder,
     read_files,
@@ -27,8 +36,12 @@ from lapsecast.sources.outputs import (
     write_files,
     write_output,
 )
+from lapsecast.sources.schemas import SAVED_FEATURE_COLUMNS
 from lapsecast.sources.tables import load_table
-from lapsecast.sources.workspace import materialize
+from lapsecast.sources.workspace import leaves_no_tables, materialize
+
+RUN_NUMBERS = range(1, 8)
+COMPARED_AT_BP = (5, 500)
 
 
 def _runs_in(scores: DataFrame) -> DataFrame:
@@ -88,27 +101,89 @@ def export_evaluations(scores: DataFrame, path: str) -> None:
     write_output(evaluations.repartition("run"), path, partition_by=["run"], csv=True)
 
 
-def combine_evaluations(
+def stack_evaluations(
     spark: SparkSession,
-    evaluations_path: str,
+    path: str,
     name_pattern: str,
-    numbers: Iterable[int] = range(1, 8),
+    numbers: Iterable[int] = RUN_NUMBERS,
     output_dir: str | None = None,
-    k_bp: Sequence[int] = (5, 500),
 ) -> DataFrame:
-    """Stack the exported evaluations of a numbered family of runs, and rank its models by mean recall.
+    """Write the evaluations of a numbered family of runs as one table, ``combined_evaluations``.
 
-    ``name_pattern`` is like ``grid-{}``. Only the family's folders are read, and absent numbers are skipped.
+    ``path`` is the output folder in which the runs were published, or a table of :func:`export_evaluations`.
+    ``name_pattern`` is like ``grid-{}``. Only each name's latest whole run is read; absent numbers are skipped.
     """
     names = [name_pattern.format(number) for number in numbers]
-    in_family = F.col("run").isin(*(folder_name(F.lit(name)) for name in names)) & F.col("run_name").isin(names)
-    family = read_output(spark, evaluations_path).where(in_family).drop("run")
-    combined = write_output(family, f"{output_folder(spark, output_dir)}/combined_evaluations", csv=True)
+    if current_version(spark, path):
+        in_family = F.col("run").isin(*(folder_name(F.lit(name)) for name in names)) & F.col("run_name").isin(names)
+        family = read_output(spark, path).where(in_family).drop("run")
+    elif runs := {name: run for name in names if (run := latest_run(spark, path, name))}:
+        tables = {name: run.table("evaluations") for name, run in runs.items()}
+        family = stack(table.select(F.lit(name).alias("run_name"), "*") for name, table in tables.items())
+    else:
+        raise FileNotFoundError(f"no run named like {name_pattern} is published in {path}")
+    return write_output(family, f"{output_folder(spark, output_dir)}/combined_evaluations", csv=True)
+
+
+def combine_evaluations(
+    spark: SparkSession,
+    evaluations_path: str,
+    name_pattern: str,
+    numbers: Iterable[int] = RUN_NUMBERS,
+    output_dir: str | None = None,
+    k_bp: Sequence[int] = COMPARED_AT_BP,
+) -> DataFrame:
+    """Stack the evaluations of a numbered family of published or exported runs, and rank its models by mean recall."""
+    combined = stack_evaluations(spark, evaluations_path, name_pattern, numbers, output_dir)
     recalls = lengthen_metrics(combined, ["model_name"], "recall", k_bp).fillna({"model_name": ""})
     best = rank_models(recalls, ["k_bp"], "recall")
     return best.select("k_bp", "model_name", "model_rank", F.col("splits").alias("evaluations"), "mean_recall")
 
 
+def leaderboard(
+    spark: SparkSession, runs_dir: str, name_pattern: str, k_bp: Sequence[int] = COMPARED_AT_BP
+) -> DataFrame:
+    """What every published run of a family found at each cut-off, with each model's mean recall and rank across runs.
+
+    A model that could not be fitted finds no failures.
+    """
+    combined = stack_evaluations(spark, runs_dir, name_pattern, output_dir=runs_dir)
+    about = ["run_name", "model_name", "test_rows", "test_positives", "roc_auc"]
+    found = lengthen_metrics(combined, about, "true_positives", k_bp).fillna({"true_positives": 0})
+    found = found.withColumn("recall", ratio_or_zero("true_positives", "test_positives"))
+    ranks = rank_models(found, ["k_bp"], "recall", limit=combined.count()).drop("splits")
+    flagged = whole_quotient(F.col("test_rows") * F.col("k_bp"), BASIS_POINTS).alias("flagged")
+    counts = ("test_rows", "test_positives", flagged, "true_positives")
+    ranked = found.join(ranks, ["k_bp", "model_name"])
+    return ranked.select("run_name", "model_name", "k_bp", *counts, "recall", "roc_auc", "mean_recall", "model_rank")
+
+
+def svm_batch(data_dir: str, output_dir: str) -> list[RunConfig]:
+    """Three runs of support vector machines on the saved features, which test on 2015, 2014 and 2013."""
+    return [
+        RunConfig(
+            name=f"svm-{number}",
+            models=expand_grid({"svm": {"C": COSTS}}),
+            input_path=f"{data_dir}/saved_features.parquet",
+            output_dir=output_dir,
+            input_kind=FEATURE_TABLE,
+            keys=["row_id"],
+            features=SAVED_FEATURE_COLUMNS,
+            split_column="panel_year",
+            splits=year_splits([2014 - number]),
+        )
+        for number in (1, 2, 3)
+    ]
+
+
+def batch_run_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the runs of :func:`svm_batch`, then build their :func:`leaderboard` from the published files alone."""
+    output = output_folder(spark, output_dir)
+    in_parallel(spark, [partial(execute_run, spark, config) for config in svm_batch(data_dir, output)])
+    return leaderboard(spark, output, "svm-{}")
+
+
+@leaves_no_tables
 def combine_run_evaluations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, name_pattern: str = "grid-{}"
 ) -> DataFrame:

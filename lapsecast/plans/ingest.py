@@ -1,23 +1,30 @@
 """Loading raw license extracts and tract files into checked tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.functions.geo import POINT, is_located
+from lapsecast.operators.addresses import ADDRESS, OUTCOMES, borrow_points, lacks_coordinates
+from lapsecast.operators.joins import stack
 from lapsecast.operators.polygons import BOUNDS
-from lapsecast.operators.records import SITE, dated, each_record, license_records, undated
-from lapsecast.operators.tracts import describe_shapes
-from lapsecast.sources.geojson import read_tract_geojson
+from lapsecast.operators.records import RECORD, SITE, dated, each_record, license_records, undated
+from lapsecast.operators.tracts import VINTAGES, TractLocator, describe_shapes
+from lapsecast.sources.geojson import TractFiles
 from lapsecast.sources.license_csv import read_license_csv
 from lapsecast.sources.outputs import (
     new_version,
     output_folder,
     read_files,
+    read_output,
     required_version,
     write_files,
     write_output,
     write_report,
 )
 from lapsecast.sources.tables import load_table
+from lapsecast.sources.workspace import leaves_no_tables, materialize
 
 
 def _with_verdict(licenses: DataFrame) -> DataFrame:
@@ -26,16 +33,22 @@ def _with_verdict(licenses: DataFrame) -> DataFrame:
     return license_records(licenses).withColumn("verdict", verdict)
 
 
+@leaves_no_tables
 def ingest_licenses(
-    spark: SparkSession, csv_path: str, output_dir: str | None = None, portal_header: bool = False
+    spark: SparkSession,
+    csv_path: str,
+    output_dir: str | None = None,
+    portal_header: bool = False,
+    single_line: bool = False,
 ) -> DataFrame:
     """Load a CSV extract into a typed table, and set aside records without an issue date as they came.
 
     A record whose term has no end, or ends before it starts, is kept with the verdict ``suspect``.
     Both tables are replaced in one step. Returns the dates and the verdict of every record, as read back.
+    With ``single_line``, for files without line feeds in their values, a large file is read by many tasks.
     """
     output = output_folder(spark, output_dir)
-    extract = read_license_csv(spark, csv_path, portal_header).distinct()
+    extract = materialize(read_license_csv(spark, csv_path, portal_header, single_line).distinct())
     with new_version(spark, f"{output}/licenses") as folder:
         write_files(dated(_with_verdict(extract)), f"{folder}/typed")
         write_files(undated(extract), f"{folder}/quarantine")
@@ -51,17 +64,73 @@ def read_ingested(spark: SparkSession, output_dir: str) -> tuple[DataFrame, Data
     return read_files(spark, f"{folder}/typed"), read_files(spark, f"{folder}/quarantine")
 
 
-def ingest_tract_shapes(spark: SparkSession, geojson_path: str, output_dir: str | None = None) -> DataFrame:
-    """Load GeoJSON tracts into a table of rings with full geoids, and report the geometries that are unreadable."""
+def ingest_tract_shapes(
+    spark: SparkSession, geojson_path: str | Sequence[TractFiles], output_dir: str | None = None
+) -> DataFrame:
+    """Load GeoJSON tracts into a table of rings with full geoids, and report the geometries that are unreadable.
+
+    A plain path holds files with this library's property names; :class:`TractFiles` describes any others.
+    """
     output = output_folder(spark, output_dir)
-    shapes = write_output(describe_shapes(read_tract_geojson(spark, geojson_path)), f"{output}/tract_shapes")
+    sources = [TractFiles(geojson_path)] if isinstance(geojson_path, str) else geojson_path
+    shapes = write_output(describe_shapes(stack(files.read(spark) for files in sources)), f"{output}/tract_shapes")
     write_report(shapes, f"{output}/shapes_report", features=F.count("*"), unreadable=F.count_if(~F.col("readable")))
     return shapes.select("feature_id", "vintage", "geoid", "readable", "polygons", "holes", "points", *BOUNDS)
 
 
+@leaves_no_tables
+def place_in_tract_files(
+    spark: SparkSession, data_dir: str, tract_files: Sequence[TractFiles], output_dir: str | None = None
+) -> DataFrame:
+    """Load tract files, and write for each vintage on its own which tract every located record lies in.
+
+    Returns each tract with its numbers of features, records and sites, and its least ``license_id``.
+    """
+    output = output_folder(spark, output_dir)
+    shapes = ingest_tract_shapes(spark, tract_files, output)
+    tracts = shapes.groupBy("vintage", "geoid").agg(F.count("*").alias("features"))
+    vintages = sorted(row.vintage for row in tracts.select("vintage").distinct().collect()) or VINTAGES
+    locator = TractLocator(read_output(spark, f"{output}/tract_shapes"), vintages)
+    records = each_record(load_table(spark, data_dir, "licenses").where(is_located()), *SITE, *POINT)
+    per_vintage = (F.struct(F.lit(year).alias("vintage"), F.col(f"geoid_{year}").alias("geoid")) for year in vintages)
+    placed = locator.place(materialize(records), RECORD).select(*RECORD, *SITE, F.inline(F.array(*per_vintage)))
+    placed = write_output(placed.dropna(subset="geoid"), f"{output}/record_tracts", partition_by=["vintage"])
+    counts = placed.groupBy("vintage", "geoid").agg(
+        F.count("*").alias("records"),
+        F.count_distinct(*SITE).alias("sites"),
+        F.min("license_id").alias("first_license_id"),
+    )
+    return tracts.join(counts, ["vintage", "geoid"], "left").fillna(0, ["records", "sites"])
+
+
 def geocode_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the records without a latitude, with their addresses as they are, as CSV for a geocoder."""
-    unplaced = load_table(spark, data_dir, "licenses").where(F.col("latitude").isNull() | F.col("latitude").isNaN())
+    unplaced = load_table(spark, data_dir, "licenses").where(lacks_coordinates())
     backlog = each_record(unplaced, "license_number", *SITE, "date_issued", "address", "city", "state_code", "zip_code")
     write_output(backlog, f"{output_folder(spark, output_dir)}/geocode_backlog", csv=True)
     return backlog
+
+
+@leaves_no_tables
+def geocode_from_known_addresses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give records without coordinates the point that other records have for their address, and its 2010 tract.
+
+    Also writes all records with those points filled in and marked ``is_geocoded``, the addresses that
+    still need an outside geocoder, and the number of records per outcome.
+    """
+    output, licenses = output_folder(spark, output_dir), load_table(spark, data_dir, "licenses")
+    found = materialize(borrow_points(licenses))
+    locator = TractLocator(load_table(spark, data_dir, "tract_shapes"), [2010])
+    placed = locator.place(found, RECORD).select(*RECORD, "outcome", *POINT, "donors", "geoid_2010")
+    placed = write_output(placed, f"{output}/geocoded_backlog")
+
+    points = placed.where(F.col("outcome") == "matched").select(*RECORD, F.struct(*POINT).alias("found"))
+    filled = {axis: F.coalesce(F.col("found")[axis], axis) for axis in POINT}
+    filled["is_geocoded"] = F.col("found").isNotNull()
+    completed = licenses.dropDuplicates(list(RECORD)).join(points, list(RECORD), "left").withColumns(filled)
+    write_output(completed.drop("found"), f"{output}/geocoded_licenses")
+    unmatched = found.where(F.col("outcome") == "unmatched").select(*ADDRESS).distinct()
+    write_output(unmatched, f"{output}/unmatched_addresses", csv=True)
+    per_outcome = {name: F.count_if(F.col("outcome") == name) for name in OUTCOMES}
+    write_report(placed, f"{output}/geocoding_report", **per_outcome)
+    return placed

@@ -1,8 +1,10 @@
 """The final model at work: which businesses to contact, and which tracts to visit first.
 
-The final model is the first model of a configuration, fitted on the train set of its first split.
+The final model is a stored one if a path is given. Otherwise it is the configuration's only model, or
+the one named, fitted on the train set of the split that is asked for.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,29 +12,59 @@ from pyspark.sql import functions as F
 
 from lapsecast.config import RunConfig, load_config
 from lapsecast.functions.numbers import basis_points
-from lapsecast.models.training import Fit, score_grid
-from lapsecast.operators.metrics import flag_top, in_top, rank_by_score
+from lapsecast.models.classifier import Classifier
+from lapsecast.models.grid import expand_grid
+from lapsecast.operators.joins import salted_lookup
+from lapsecast.operators.metrics import flag_top, in_top, measure_column, rank_by_score
 from lapsecast.operators.records import SITE, dated
 from lapsecast.operators.risk import on_all_tracts, rank_tracts, sum_by_tract
 from lapsecast.operators.sites import summarize_sites, with_names
 from lapsecast.operators.tracts import POINT_TRACT, land_tracts
 from lapsecast.plans.assembly import assemble_for_modelling
-from lapsecast.plans.runs import FeatureSets, build_feature_sets, cleaned_input
+from lapsecast.plans.runs import FeatureSets, Run, build_feature_sets, cleaned_input, execute_run, published_run
 from lapsecast.session import in_parallel
 from lapsecast.sources.outputs import output_folder, write_output
 from lapsecast.sources.tables import load_table
-from lapsecast.sources.workspace import materialize
+from lapsecast.sources.workspace import leaves_no_tables, materialize, temporary_tables
 
 
 def _records(spark: SparkSession, data_dir: str, config: RunConfig, joined_path: str | None) -> DataFrame:
     return cleaned_input(spark, config, joined_path or assemble_for_modelling(spark, data_dir))
 
 
-def _fit_final_model(records: DataFrame, config: RunConfig) -> tuple[list[Fit], FeatureSets]:
-    sets = build_feature_sets(records, replace(config, splits=config.splits[:1]))
-    return sets.fit(1, config.models[:1]), sets
+def _one_split(records: DataFrame, config: RunConfig, split_index: int) -> FeatureSets:
+    if not 1 <= split_index <= len(config.splits):
+        raise ValueError(f"configuration {config.name!r} has no split {split_index}")
+    return build_feature_sets(records, replace(config, splits=[config.splits[split_index - 1]]))
 
 
+def _stored_model(spark: SparkSession, model: Run | str, name: str | None, split_index: int) -> Classifier | None:
+    run = model if isinstance(model, Run) else published_run(spark, model)
+    return run.classifier(name, split_index) if run else Classifier.load(spark, model)
+
+
+def _site_scores(classifier: Classifier | None, rows: DataFrame) -> DataFrame:
+    """Where there was nothing to train on there is no model, and no site gets a score."""
+    scored = classifier.score(rows) if classifier else rows.withColumn("score", F.lit(0.0)).where(F.lit(False))
+    return materialize(scored.select(*SITE, "score"))
+
+
+def _site_tracts(records: DataFrame, config: RunConfig, name: str) -> DataFrame:
+    sites = summarize_sites(dated(records, config.observed_until), [POINT_TRACT])
+    return sites.select(*SITE, F.col(POINT_TRACT).alias(name))
+
+
+def _write_target_list(scores: DataFrame, records: DataFrame, percent: float, output: str) -> DataFrame:
+    ranked, at_risk = rank_by_score(scores, [], SITE, "risk_rank"), in_top(basis_points(percent), "risk_rank")
+    named = with_names(ranked, records).select(
+        *SITE, "legal_name", "dba_name", "score", "risk_rank", at_risk.alias("at_risk")
+    )
+    predictions = write_output(named, f"{output}/predictions")
+    write_output(predictions.where("at_risk").drop("at_risk").orderBy("risk_rank"), f"{output}/target_list", csv=True)
+    return predictions
+
+
+@leaves_no_tables
 def predict_at_risk_businesses(
     spark: SparkSession,
     data_dir: str,
@@ -41,28 +73,30 @@ def predict_at_risk_businesses(
     year: int = 2018,
     percent: float = 2,
     joined_path: str | None = None,
+    model_path: str | None = None,
+    model_name: str | None = None,
+    split_index: int = 1,
 ) -> DataFrame:
     """Score and rank every business of a year, and write the riskiest ``percent`` with their names.
 
-    ``joined_path`` names a joined table that is assembled already.
+    ``joined_path`` names a joined table that is assembled already, and ``model_path`` a stored model
+    or a published run.
     """
     config, output = load_config(config), output_folder(spark, output_dir)
+    spec = None if model_path else config.model(model_name)
     records = _records(spark, data_dir, config, joined_path)
-    (fits, _), businesses = in_parallel(
-        spark,
-        [
-            lambda: _fit_final_model(records, config),
-            lambda: materialize(config.feature_builder().scoring_table(records, year, config.splits[0].train)),
-        ],
-    )
-    ranked = rank_by_score(materialize(score_grid(fits, businesses, SITE)), [], SITE, "risk_rank")
-    at_risk = in_top(basis_points(percent), "risk_rank").alias("at_risk")
-    named = with_names(ranked, records).select(*SITE, "legal_name", "dba_name", "score", "risk_rank", at_risk)
-    predictions = write_output(named, f"{output}/predictions")
-    write_output(predictions.where("at_risk").drop("at_risk").orderBy("risk_rank"), f"{output}/target_list", csv=True)
-    return predictions
 
+    def final_model() -> Classifier | None:
+        if model_path:
+            return _stored_model(spark, model_path, model_name, split_index)
+        return _one_split(records, config, split_index).fit(1, [spec])[0].classifier
+
+    scoring_table = config.feature_builder().scoring_table
+    classifier, businesses = in_parallel(spark, [final_model, lambda: materialize(scoring_table(records, year))])
+    return _write_target_list(_site_scores(classifier, businesses), records, percent, output)
 
+
+@leaves_no_tables
 def predicted_failure_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -71,16 +105,77 @@ def predicted_failure_clusters(
     percent: float = 1,
     top_tracts: int = 10,
     joined_path: str | None = None,
+    model_path: str | None = None,
+    model_name: str | None = None,
+    split_index: int = 1,
 ) -> DataFrame:
-    """Flag the riskiest ``percent`` of the test set, and rank all tracts on land by their flagged businesses."""
+    """Flag the riskiest ``percent`` of a split's test set, and rank all tracts on land by their flagged businesses."""
     config, output = load_config(config), output_folder(spark, output_dir)
+    spec = None if model_path else config.model(model_name)
     records = _records(spark, data_dir, config, joined_path)
-    fits, sets = _fit_final_model(records, config)
-    scores = materialize(score_grid(fits, sets.test_rows(1), SITE))
+    sets = _one_split(records, config, split_index)
+    if model_path:
+        classifier = _stored_model(spark, model_path, model_name, split_index)
+    else:
+        classifier = sets.fit(1, [spec])[0].classifier
+    scores = _site_scores(classifier, sets.test_rows(1))
     sites = write_output(flag_top(scores, [], SITE, basis_points(percent)), f"{output}/site_results")
 
-    site_tracts = summarize_sites(dated(records, config.observed_until), [POINT_TRACT])
-    sums = sum_by_tract(sites, site_tracts.withColumnRenamed(POINT_TRACT, "geoid"))
+    sums = sum_by_tract(sites, _site_tracts(records, config, "geoid"))
     tracts = on_all_tracts(sums, land_tracts(load_table(spark, data_dir, "tract_shapes")))
     tracts = tracts.withColumn("log_failures", F.log1p("predicted_failures"))
     return write_output(rank_tracts(tracts, "predicted_failures", top=top_tracts), f"{output}/tract_results")
+
+
+@leaves_no_tables
+def deliver(
+    spark: SparkSession,
+    joined: DataFrame | str,
+    model: Run | str,
+    output_dir: str | None = None,
+    config: RunConfig | str = "stump",
+    model_name: str | None = None,
+    split_index: int = 1,
+    year: int = 2018,
+    percent: float = 2,
+) -> DataFrame:
+    """Write the target list and its counts per tract from a stored model or a published run; nothing is fitted.
+
+    Of a run, the model called ``model_name`` is used, or else its winner. ``config`` says how the
+    features that the model was trained on are built from the ``joined`` table.
+    """
+    config, output = load_config(config), output_folder(spark, output_dir)
+    classifier, records = _stored_model(spark, model, model_name, split_index), cleaned_input(spark, config, joined)
+    scores = _site_scores(classifier, config.feature_builder().scoring_table(records, year))
+    predictions = _write_target_list(scores, records, percent, output)
+    placed = materialize(predictions.join(_site_tracts(records, config, "geoid_2010"), list(SITE), "left"))
+    counts = placed.dropna(subset="geoid_2010").groupBy("geoid_2010").agg(F.count_if("at_risk").alias("tract_at_risk"))
+    counts = write_output(counts, f"{output}/at_risk_by_tract")
+    sites = salted_lookup(placed, counts, ["geoid_2010"], SITE).fillna({"tract_at_risk": 0})
+    name = F.lit(classifier and classifier.spec.name).cast("string")
+    return write_output(sites.withColumn("model_name", name), f"{output}/outreach")
+
+
+def selected_model_outreach(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: RunConfig | str = "stump",
+    depths: Sequence[int | None] = (None, 1, 5),
+) -> DataFrame:
+    """Backtest trees of several depths, then :func:`deliver` with the stored winner.
+
+    ``mean_precisions`` shows what each depth reached at the configured cut-off, averaged over the splits.
+    """
+    output, trees = output_folder(spark, output_dir), expand_grid({"tree": {"max_depth": list(depths)}})
+    changes = {"name": "depths", "models": trees, "rank_by": "precision", "input_path": None, "output_dir": output}
+    config = replace(load_config(config), **changes)
+    with temporary_tables(spark):
+        joined = assemble_for_modelling(spark, data_dir)
+        run = execute_run(spark, config, joined)
+        sites = deliver(spark, joined, run, output, config)
+    precision = F.col(measure_column("precision", config.rank_at_bp))
+    means = (F.coalesce(F.avg(F.when(F.col("model_name") == spec.name, precision)), F.lit(0.0)) for spec in trees)
+    mean_precisions = run.table("evaluations").agg(F.array(*means)).scalar().alias("mean_precisions")
+    about = (*SITE, "legal_name", "dba_name", "geoid_2010", "model_name")
+    return sites.select(*about, mean_precisions, "score", "risk_rank", "at_risk", "tract_at_risk")

@@ -20,9 +20,10 @@ from lapsecast.operators.sites import ACTIVITY_FLAGS, SPAN, lifespans, locations
 from lapsecast.operators.splits import TEST, TRAIN, Span, Split
 from lapsecast.sources.outputs import output_folder, write_output, write_report
 from lapsecast.sources.schemas import LABEL
-from lapsecast.sources.workspace import materialize
+from lapsecast.sources.workspace import leaves_no_tables, materialize
 
 FIRST_FULL_YEAR = date(2002, 1, 1)
+CUTOFF_YEARS = range(2007, 2018, 2)
 FINAL_SPLIT = Split("final", Span(FIRST_FULL_YEAR, date(2010, 12, 31)), Span(FIRST_FULL_YEAR, OBSERVED_UNTIL))
 
 
@@ -67,6 +68,7 @@ def business_year_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_panel(observed_sites(spark, data_dir))
 
 
+@leaves_no_tables
 def censored_labels(
     spark: SparkSession,
     data_dir: str,
@@ -86,6 +88,7 @@ def nonrenewals_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_rates(labelled_years(observed_sites(spark, data_dir)))
 
 
+@leaves_no_tables
 def baseline_failure_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, split: Split = FINAL_SPLIT
 ) -> DataFrame:
@@ -102,7 +105,7 @@ def site_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renewal_backtest_cohorts(
-    spark: SparkSession, data_dir: str, cutoff_years: Sequence[int] = range(2007, 2018, 2)
+    spark: SparkSession, data_dir: str, cutoff_years: Sequence[int] = CUTOFF_YEARS
 ) -> DataFrame:
     """The sites whose licenses fell due within two years of each cut-off, and whether they renewed."""
     return backtest_cohorts(load_records(spark, data_dir), cutoff_years)

@@ -16,6 +16,7 @@ Once all of it is written, ``<output_dir>/<name>-LATEST`` is pointed at the fold
 
 import json
 import logging
+import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -110,6 +111,16 @@ class Run:
         """Where :meth:`Classifier.load` finds a fitted model."""
         return f"{self.folder}/models/{model_name}/split-{split_index}"
 
+    def classifier(self, model_name: str | None = None, split_index: int = 1) -> Classifier | None:
+        """A stored model by name, by default the run's best. None if it could not be fitted on that split."""
+        fitted = self.table("evaluations").where(F.col("split_index") == split_index)
+        statuses = dict(fitted.select("model_name", "status").collect())
+        best = self.table("best_models").where(F.col("model_rank") == 1).first()
+        name = model_name or (best.model_name if best else min(statuses, default=None))
+        if name not in statuses:
+            raise ValueError(f"{self.folder} has no model {name!r} for split {split_index}")
+        return Classifier.load(self.spark, self.model_path(name, split_index)) if statuses[name] == "fitted" else None
+
     def test_set_path(self, split_index: int) -> str:
         """Where a split's test rows are, if the run was configured to keep them."""
         return f"{self.folder}/test_sets/split-{split_index}"
@@ -129,7 +140,16 @@ def execute_run(
 ) -> Run:
     """Carry out one run and publish it. ``source``, a table or a path, takes the place of ``input_path``."""
     config = load_config(config)
-    table = cleaned_input(spark, config, source, plugins)
+    with temporary_tables(spark):
+        table = cleaned_input(spark, config, source, plugins)
+        return run_on_sets(config, build_feature_sets(table, config, plugins), plugins, table)
+
+
+def run_on_sets(
+    config: RunConfig, sets: FeatureSets, plugins: Plugins = Plugins(), table: DataFrame | None = None
+) -> Run:
+    """Fit, evaluate and publish on sets that are built already; ``table`` is the input to summarize, if wanted."""
+    spark = sets.rows.sparkSession
     output, started = output_folder(spark, config.output_dir), datetime.now(timezone.utc)
     run_name = f"{config.name}-{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     run = Run(spark, f"{output}/{run_name}")
@@ -139,10 +159,9 @@ def execute_run(
     filesystem.write_json(spark, f"{run.folder}/settings.json", settings)
 
     with temporary_tables(spark):
-        if config.summarize:
+        if config.summarize and table is not None:
             write_files(summarize(table, numeric_columns(table)), f"{run.folder}/summary", csv=True)
             write_files(correlations(table, numeric_columns(table)), f"{run.folder}/correlations", csv=True)
-        sets = build_feature_sets(table, config, plugins)
         split_jobs = [partial(_run_split, run, config, plugins, sets, index + 1) for index in range(len(config.splits))]
         fits, scores = zip(*in_parallel(spark, split_jobs))
         scores = write_files(stack(scores), f"{run.folder}/scores").withColumnRenamed(config.target, "outcome")
@@ -156,8 +175,16 @@ def execute_run(
 
 def latest_run(spark: SparkSession, output_dir: str, name: str) -> Run | None:
     """The run last published under a name, if there is one."""
-    pointer = current_version(spark, f"{output_dir}/{name}-LATEST")
-    return Run(spark, f"{output_dir}/" + filesystem.read_json(spark, f"{pointer}/run.json")["run"]) if pointer else None
+    return published_run(spark, f"{output_dir}/{name}-LATEST")
+
+
+def published_run(spark: SparkSession, latest_path: str) -> Run | None:
+    """The run that a folder ``<name>-LATEST`` points at; None for any other path."""
+    pointer = current_version(spark, latest_path)
+    if not pointer or not filesystem.exists(spark, f"{pointer}/run.json"):
+        return None
+    run_name = filesystem.read_json(spark, f"{pointer}/run.json")["run"]
+    return Run(spark, posixpath.join(posixpath.dirname(latest_path.rstrip("/")), run_name))
 
 
 def run_batch(spark: SparkSession, configs: Iterable[RunConfig | str]) -> Iterator[Run]:

@@ -29,6 +29,7 @@ from lapsecast.plans.neighborhood import sites_in_tracts
 from lapsecast.session import in_parallel
 from lapsecast.sources.outputs import output_folder, read_output, write_output
 from lapsecast.sources.tables import load_table
+from lapsecast.sources.workspace import leaves_no_tables
 
 # Models whose names start with this give signed margins; all others give probabilities.
 MARGIN_MODEL_PREFIX = "svm"
@@ -48,6 +49,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return area_under_roc(score_steps(_scores(spark, data_dir), SCORING_SET), SCORING_SET)
 
 
+@leaves_no_tables
 def precision_recall_curves(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the full precision-recall curve of every scoring set, each in a folder for :func:`read_curve`."""
     points = precision_recall_points(score_steps(_scores(spark, data_dir), SCORING_SET), SCORING_SET)
@@ -83,6 +85,7 @@ def best_models(spark: SparkSession, data_dir: str, k_bp: Sequence[int] = (10, 1
     return best.select("run_id", "k_bp", "model_name", "model_rank", "splits", "mean_precision", "mean_base_rate", lift)
 
 
+@leaves_no_tables
 def at_risk_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None, percent: float = 2) -> DataFrame:
     """Write the riskiest ``percent`` of the sites of every scoring set, with their current names."""
     listed = rank_sites(_scores(spark, data_dir), SCORING_SET).where(in_top(basis_points(percent), "risk_rank"))

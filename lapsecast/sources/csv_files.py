@@ -16,11 +16,14 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None, single_line: bool = False
+) -> DataFrame:
     """Read CSV files; empty text becomes null.
 
     A file whose header differs from the schema, or a value that does not fit its column, fails the
     job. Without a schema the types are inferred, which costs one more pass over the files.
+    ``single_line`` promises that no value spans lines, which lets many tasks share one large file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, multiLine=not single_line, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None)

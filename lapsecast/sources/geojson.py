@@ -1,6 +1,8 @@
 """Census tracts as GeoJSON feature collections."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,42 +11,79 @@ from lapsecast.functions.geo import parse_polygons
 from lapsecast.sources.schemas import SCHEMAS, ddl
 
 PROPERTIES = {name: kind for name, kind in SCHEMAS["tract_shapes"].items() if name != "geometry_json"}
+KEY_PARTS = ("state_fips", "county_fips", "tract_code")
+# The properties that hold the tract key in the census office's files of each vintage.
+OFFICIAL_KEYS = {2000: ("STATEFP00", "COUNTYFP00", "TRACTCE00"), 2010: ("GEOID",)}
 
 # A collection is one JSON document, which one task has to hold.
 FEATURES_PER_FILE = 250
 
 
-def write_tract_geojson(shapes: DataFrame, path: str) -> None:
-    """Write feature collections of bounded size, with one sub-folder per vintage.
+@dataclass(frozen=True)
+class TractFiles:
+    """Feature collections under ``path``, and the text properties that make up a tract's geoid when joined.
+
+    Without a ``vintage``, every feature must state its own.
+    """
+
+    path: str
+    key_properties: Sequence[str] = KEY_PARTS
+    vintage: int | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The features in the layout of ``tract_shapes``. A file in which one lacks its key or vintage fails the job.
+
+        A feature without a ``feature_id`` gets a hash of its place in its file.
+        """
+        properties = {**PROPERTIES, **dict.fromkeys(self.key_properties, "string")}
+        geoid = F.concat(*(F.nullif(F.col(name), F.lit("")) for name in self.key_properties))
+        vintage = F.col("vintage") if self.vintage is None else F.lit(self.vintage)
+        needed = ", ".join([*self.key_properties, *(["vintage"] if self.vintage is None else [])])
+        complaint = F.concat("file", F.lit(f" has a feature without its tract key ({needed})"))
+        keyed = F.assert_true(geoid.isNotNull() & vintage.isNotNull(), complaint).isNull()
+
+        parts = F.substring(geoid, 1, 2), F.substring(geoid, 3, 3), F.substr(geoid, F.lit(6))
+        if len(self.key_properties) == len(KEY_PARTS):
+            parts = map(F.col, self.key_properties)
+        feature_id = F.coalesce("feature_id", F.xxhash64("file", "position"))
+        columns = {"feature_id": feature_id, "vintage": vintage, **dict(zip(KEY_PARTS, parts))}
+        features = read_geojson(spark, self.path, ddl(properties)).where(keyed)
+        return features.withColumns(columns).select(*SCHEMAS["tract_shapes"])
+
+
+def write_geojson(features: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``geometry_json`` and all other columns, as properties, in feature collections of bounded size.
 
     A geometry that cannot be read is written as ``null``, so it does not break the file around it.
     """
-    files = max(1, math.ceil(shapes.count() / FEATURES_PER_FILE))
+    files = max(1, math.ceil(features.count() / FEATURES_PER_FILE))
     geometry = F.when(parse_polygons("geometry_json").isNotNull(), F.col("geometry_json")).otherwise("null")
-    properties = F.to_json(F.struct(*PROPERTIES))
+    properties = F.to_json(F.struct(*features.drop("geometry_json").columns))
     feature = F.format_string('{"type":"Feature","properties":%s,"geometry":%s}', properties, geometry)
-    features = F.array_join(F.collect_list("feature"), ",")
+    listed = F.array_join(F.collect_list("feature"), ",")
     (
-        shapes.select("vintage", F.pmod(F.xxhash64("feature_id"), F.lit(files)).alias("file"), feature.alias("feature"))
-        .groupBy("vintage", "file")
-        .agg(F.format_string('{"type":"FeatureCollection","features":[%s]}', features).alias("value"))
+        features.select(*partition_by, feature.alias("feature"))
+        .groupBy(*partition_by, F.pmod(F.xxhash64("feature"), F.lit(files)).alias("file"))
+        .agg(F.format_string('{"type":"FeatureCollection","features":[%s]}', listed).alias("value"))
         .drop("file")
         .write.option("maxRecordsPerFile", 1)
-        .partitionBy("vintage")
+        .partitionBy(*partition_by)
         .text(path)
     )
 
 
+def write_tract_geojson(shapes: DataFrame, path: str) -> None:
+    """Write the ``tract_shapes`` table under its own column names, with one sub-folder per vintage."""
+    write_geojson(shapes.select(*SCHEMAS["tract_shapes"]), path, ["vintage"])
+
+
 def read_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
-    """One row per feature of all collections under ``path``: the declared properties and ``geometry_json``.
+    """One row per feature under ``path``: its ``file``, ``position``, the declared properties and ``geometry_json``.
 
     The geometry stays text, so Polygons, MultiPolygons and unusable geometries can share a file.
     """
     schema = f"features array<struct<properties struct<{properties}>, geometry string>>"
     collections = spark.read.json(path, schema, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
-    return collections.select(F.inline("features")).select("properties.*", F.col("geometry").alias("geometry_json"))
-
-
-def read_tract_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """Read tract files into the layout of the ``tract_shapes`` table."""
-    return read_geojson(spark, path, ddl(PROPERTIES))
+    file = F.col("_metadata.file_path").alias("file")
+    features = collections.select(file, F.posexplode("features").alias("position", "one"))
+    return features.select("file", "position", "one.properties.*", F.col("one.geometry").alias("geometry_json"))

@@ -57,6 +57,10 @@ class KeyedTable:
         rows = self.spark.read.parquet(*stored)
         return (self._latest(rows) if len(stored) > 1 else rows).drop(_BATCH)
 
+    def superseded_folders(self) -> list[str]:
+        """The change sets that no read needs any more. The owner of the folder may remove them once old readers end."""
+        return list(complete_versions(self.spark, self.path))[len(self._live_folders()) :]
+
     def _live_folders(self) -> list[str]:
         folders = []
         for folder in complete_versions(self.spark, self.path):

@@ -49,8 +49,10 @@ def write_license_csv(licenses: DataFrame, path: str) -> None:
     write_csv(licenses.select(*LICENSES), path)
 
 
-def read_license_csv(spark: SparkSession, path: str, portal_header: bool = False) -> DataFrame:
+def read_license_csv(
+    spark: SparkSession, path: str, portal_header: bool = False, single_line: bool = False
+) -> DataFrame:
     """Read an extract under the declared schema of all 34 columns; a file with another header is refused."""
     header = PORTAL_HEADER if portal_header else {name: name for name in LICENSES}
-    rows = read_csv(spark, path, ddl({caption: LICENSES[name] for caption, name in header.items()}))
+    rows = read_csv(spark, path, ddl({caption: LICENSES[name] for caption, name in header.items()}), single_line)
     return rows.toDF(*header.values()).select(*LICENSES)

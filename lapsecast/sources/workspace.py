@@ -9,7 +9,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import Any
+from functools import wraps
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from lapsecast.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 _setup_lock = threading.Lock()
 _own_folders: list[tempfile.TemporaryDirectory] = []
 _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
@@ -80,6 +83,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
             file_system.delete(location, True)
 
 
+def leaves_no_tables(job: Callable[..., T]) -> Callable[..., T]:
+    """Run a job within :func:`temporary_tables`. It must take the session first, and write its result out."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments, **settings) -> T:
+        with temporary_tables(spark):
+            return job(spark, *arguments, **settings)
+
+    return tidy_job
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
     estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

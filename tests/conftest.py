@@ -4,12 +4,23 @@ from lapsecast.session import build_session
 from tests.awkward_data import write_awkward_tables
 from tests.support import write_tables
 
+# Only the plans of SQL executions are read from the event log.
+UNLOGGED_EVENTS = (
+    *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "StageSubmitted", "StageCompleted", "JobStart")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "2",
         "spark.stage.maxConsecutiveAttempts": "30",

@@ -1,5 +1,6 @@
 """Helpers that build small tables and compare results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -115,3 +116,22 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan that adaptive execution ends up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def described_as(spark: SparkSession, description: str):
+    """Label all that this thread, and the jobs that it starts side by side, execute within a block."""
+    spark.sparkContext.setJobDescription(description)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setJobDescription(None)
+
+
+def all_pairs_joins(spark: SparkSession, prefix: str) -> set[str]:
+    """The descriptions, among those with a prefix, under which any plan had a cartesian or nested-loop join."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob(f"{spark.sparkContext.applicationId}*")
+    with log.open() as lines:
+        events = [json.loads(line) for line in lines if "CartesianProduct" in line or "NestedLoopJoin" in line]
+    return {event["description"] for event in events if event.get("description", "").startswith(prefix)}

@@ -1,6 +1,6 @@
 """Every job that has a statement in a ``*_sql`` module returns what DuckDB returns for it."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
@@ -38,7 +38,8 @@ from lapsecast.plans import (
     splitting,
     splitting_sql,
 )
-from tests.support import assert_same_rows, sql_result
+from lapsecast.sources.outputs import write_output
+from tests.support import all_pairs_joins, assert_same_rows, described_as, sql_result
 
 STATEMENTS = {
     assembly.assemble_joined_table: assembly_sql.ASSEMBLE_JOINED_TABLE,
@@ -69,6 +70,7 @@ STATEMENTS = {
     features.split_feature_sets: features_sql.SPLIT_FEATURE_SETS,
     history.combine_run_evaluations: history_sql.COMBINE_RUN_EVALUATIONS,
     ingest.geocode_backlog: ingest_sql.GEOCODE_BACKLOG,
+    ingest.geocode_from_known_addresses: ingest_sql.GEOCODE_FROM_KNOWN_ADDRESSES,
     lapses.lapse_year_histogram: lapses_sql.LAPSE_YEAR_HISTOGRAM,
     lapses.lapsed_license_records: lapses_sql.LAPSED_LICENSE_RECORDS,
     lapses.lapses_by_ward: lapses_sql.LAPSES_BY_WARD,
@@ -117,11 +119,10 @@ def results(request, spark, awkward_dir, empty_dir):
     folders = {"awkward": awkward_dir, "empty": empty_dir}
 
     def run(job, data):
-        rows = job(spark, folders[data])
-        actual, expected = rows.toArrow(), sql_result(STATEMENTS[job], folders[data])
-        return actual, expected, rows._jdf.queryExecution().executedPlan().toString()
+        with described_as(spark, f"against SQL: {job.__name__}"):
+            return job(spark, folders[data]).toArrow(), sql_result(STATEMENTS[job], folders[data])
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.function is test_job_agrees_with_sql]
     pool = ThreadPoolExecutor(6)
     yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -130,7 +131,13 @@ def results(request, spark, awkward_dir, empty_dir):
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_agrees_with_sql(results, job, data):
-    actual, expected, plan = results[job, data].result()
+    actual, expected = results[job, data].result()
     assert len(expected) or data == "empty"
     assert_same_rows(actual, expected)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_no_executed_plan_joins_all_pairs(spark, results, tmp_path):
+    wait(results.values())
+    with described_as(spark, "against SQL: a cross join hidden by a write"):
+        write_output(spark.range(2).crossJoin(spark.range(2).toDF("other")), str(tmp_path)).toArrow()
+    assert all_pairs_joins(spark, "against SQL") == {"against SQL: a cross join hidden by a write"}

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from lapsecast.operators.dummies import number_vocabulary, one_hot, widen
+from lapsecast.operators.dummies import indicator_columns, number_vocabulary, one_hot, widen
 from lapsecast.operators.features import FeatureBuilder
 from lapsecast.operators.generators import GENERATORS
 from lapsecast.operators.neighborhood import AreaCount
@@ -101,7 +101,8 @@ def test_the_train_vocabulary_fixes_the_test_columns(spark):
     test = frame(spark, "city string, area int", [("b", 9), ("new", None)])
     vocabulary = number_vocabulary(train, ["city", "area"])
     assert tuples(one_hot(test, vocabulary, ["city", "area"])) == [("b", 9, 4, [1, 2]), ("new", None, 4, [])]
-    assert tuples(widen(test, ["city", "area"], ["city=B", "city=b", "area=9"])) == [(0, 0, 0), (0, 1, 1)]
+    wide = widen(one_hot(test, vocabulary, ["city", "area"]), [], indicator_columns(vocabulary))
+    assert wide.columns == ["city_B", "city_%62", "area_9", "area_10"] and tuples(wide) == [(0, 0, 0, 0), (0, 1, 1, 0)]
 
 
 def test_a_stopped_assembly_reuses_its_finished_stages(spark, awkward_dir, tmp_path):

@@ -11,12 +11,14 @@ from lapsecast import cli
 from lapsecast.config import load_config, parse_config
 from lapsecast.models.classifier import Classifier
 from lapsecast.models.grid import expand_grid
-from lapsecast.plans import audit, custom_run, modelling, outreach, runs
+from lapsecast.plans import audit, custom_run, history, modelling, outreach, runs
 from lapsecast.plans.common_sql import LAND_TRACTS
 from lapsecast.plans.features_sql import SCORING_FEATURES, SPLIT_FEATURE_SETS
 from lapsecast.plans.neighborhood_sql import SITE_TRACTS
 from lapsecast.session import in_parallel
+from lapsecast.sources.filesystem import list_names
 from lapsecast.sources.outputs import read_output
+from lapsecast.sources.workspace import shared_folder
 from tests.support import area_under_curve, sample_dir, sql_result, tuples
 
 SITE = ["account_number", "site_number"]
@@ -48,6 +50,7 @@ def results(spark, data_dir, output):
         "custom": lambda: custom_run.custom_feature_generators(spark, data_dir, output),
         "predictions": lambda: outreach.predict_at_risk_businesses(spark, data_dir, output),
         "clusters": lambda: outreach.predicted_failure_clusters(spark, data_dir, output, percent=10, top_tracts=3),
+        "outreach": lambda: outreach.selected_model_outreach(spark, data_dir, f"{output}/outreach", selection),
         "saved": lambda: audit.saved_model_audit(spark, data_dir, f"{output}/saved"),
         "production": lambda: audit.production_model_audit(spark, data_dir, f"{output}/production"),
     }
@@ -61,8 +64,7 @@ def feature_sets(data_dir):
 
 def stump_scores(classifier, train, rows):
     """The share of label 1 among the train rows on each row's side of a stump's split."""
-    (stump,) = classifier.model.trees
-    column, threshold = classifier.encoder.input_names[stump.feature[0]], stump.threshold[0]
+    column, threshold = classifier.encoder.input_names[classifier.model.position], classifier.model.threshold
     return (rows[column].fillna(0) > threshold).map(train.groupby(train[column] > threshold).not_renewed_2yrs.mean())
 
 
@@ -98,6 +100,33 @@ def test_selection_deploys_the_best_model(spark, results, output):
     assert Classifier.load(spark, f"{output}/deployed_model").spec.name == ranking.model_name.iloc[0]
 
 
+def test_the_deployed_model_makes_a_target_list_and_leaves_no_tables(spark, results, data_dir, output, monkeypatch):
+    monkeypatch.setattr(runs, "fit_grid", lambda *_: pytest.fail("a stored model was fitted again"))
+    before, deployed = list_names(spark, shared_folder(spark)), f"{output}/deployed_model"
+    predictions = outreach.predict_at_risk_businesses(
+        spark, data_dir, f"{output}/list", "selection", model_path=deployed
+    )
+    assert list_names(spark, shared_folder(spark)) == before
+    expected = Classifier.load(spark, deployed).score(spark.createDataFrame(sql_result(SCORING_FEATURES, data_dir)))
+    assert tuples(predictions.select(*SITE, "score")) == tuples(expected.select(*SITE, "score"))
+    with pytest.raises(ValueError, match="name one model"):
+        outreach.predict_at_risk_businesses(spark, data_dir, config="selection")
+
+
+def test_outreach_uses_the_winner_of_the_published_run(spark, results, data_dir, output):
+    sites, run = results["outreach"].sort_values(SITE), runs.latest_run(spark, f"{output}/outreach", "depths")
+    names = [f"tree-max_depth{depth}" for depth in (None, 1, 5)]
+    means = to_pandas(run.table("evaluations")).groupby("model_name").precision_at_200bp.mean()
+    assert np.allclose(np.stack(sites.mean_precisions), means[names]) and set(sites.model_name) == {means.idxmax()}
+    businesses = spark.createDataFrame(sql_result(SCORING_FEATURES, data_dir))
+    assert np.array_equal(sites.score, to_pandas(run.classifier().score(businesses)).sort_values(SITE).score)
+    tracts = sites[SITE].merge(sql_result(SITE_TRACTS, data_dir).to_pandas(), "left", SITE).geoid_2010
+    assert sites.geoid_2010.fillna("").tolist() == tracts.fillna("").tolist()
+    assert np.array_equal(sites.tract_at_risk, sites.groupby("geoid_2010").at_risk.transform("sum").fillna(0))
+    with pytest.raises(ValueError, match="has no model 'forest'"):
+        outreach.deliver(spark, "unread", f"{output}/outreach/depths-LATEST", model_name="forest")
+
+
 def test_plugins_shape_the_run(spark, results, output):
     run = runs.latest_run(spark, output, "licenses-only")
     inputs = Classifier.load(spark, run.model_path("svm-C0.1", 1)).encoder.input_names
@@ -182,6 +211,17 @@ def test_a_stopped_batch_resumes_and_never_publishes_half_a_run(spark, table_set
     assert not first.has_settings(replace(configs[0], rank_by="recall"))
 
 
+def test_a_batch_can_be_combined(spark, table_settings):
+    names, output = ["grid-1", "grid-3", "other-2"], table_settings["output_dir"]
+    list(runs.run_batch(spark, [parse_config({**table_settings, "name": name}) for name in names]))
+    Path(output, "grid-2-LATEST", "v00000001-00000000").mkdir(parents=True)
+    best = history.combine_evaluations(spark, output, "grid-{}", output_dir=output).drop("model_name")
+    assert tuples(best) == [(5, 1, 2, 0), (500, 1, 2, 3 / 20)]
+    board = history.leaderboard(spark, output, "grid-{}").where("k_bp = 500").drop("model_name", "k_bp")
+    assert tuples(board) == [(name, 60, 20, 3, 3, 3 / 20, 1, 3 / 20, 1) for name in names[:2]]
+    assert read_output(spark, f"{output}/combined_evaluations").count() == 2
+
+
 def test_the_command_line_runs_a_configuration_and_a_job(spark, table_settings, awkward_dir, tmp_path, capsys):
     (tmp_path / "run.yml").write_text(yaml.safe_dump({**table_settings, "summarize": True}))
     cli.main(["run", str(tmp_path / "run.yml")])

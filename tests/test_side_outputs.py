@@ -1,16 +1,18 @@
 """The files that jobs write beside the rows they return."""
 
 from collections import Counter
+from urllib.parse import unquote
 
 import yaml
 
 from lapsecast.operators.dummies import one_hot
 from lapsecast.operators.features import DUMMY_COLUMNS
-from lapsecast.plans import features, history, lapses, panel, splitting
+from lapsecast.plans import features, history, ingest, lapses, panel, splitting
+from lapsecast.plans.features_sql import BALANCED_DUMMIES
 from lapsecast.sources.outputs import read_output, read_report
 from lapsecast.sources.schemas import LICENSES
 from lapsecast.sources.split_store import read_split_set
-from tests.support import frame, license_row, tuples, write_tables
+from tests.support import frame, license_row, sql_result, tuples, write_tables
 
 
 def test_sites_with_several_locations_are_reported(spark, tmp_path):
@@ -51,3 +53,31 @@ def test_only_the_named_family_of_runs_is_combined(spark, awkward_dir, tmp_path)
     combined = read_output(spark, f"{tmp_path}/combined_evaluations")
     assert {name for (name,) in tuples(combined.select("run_name"))} == {f"grid-{number}" for number in (1, 2, 3, 4, 7)}
     assert {"recall_at_5bp", "f1_at_9000bp"} < set(combined.columns)
+
+
+def test_wide_tables_keep_awkward_values_apart(spark, awkward_dir, empty_dir, tmp_path):
+    wide = features.wide_location_dummies(spark, awkward_dir, str(tmp_path)).collect()
+    vocabulary = read_output(spark, f"{tmp_path}/vocabulary").orderBy("position")
+    names = [f"{column}_{value}" for column, value, _ in vocabulary.collect()]
+    expected = [
+        (*key, "".join(str(int(at in hot)) for at in range(width)), [names[at] for at in hot])
+        for *key, width, hot in tuples(sql_result(BALANCED_DUMMIES, awkward_dir))
+    ]
+    assert sorted(map(tuple, wide)) == expected
+    assert [unquote(name) for name in read_output(spark, f"{tmp_path}/wide_test").columns[3:]] == names
+    assert features.wide_location_dummies(spark, empty_dir).collect() == []
+
+
+def test_geocoding_fills_in_known_addresses_and_lists_the_rest(spark, tmp_path):
+    places = [("1 Main", 1.0), ("1 MAIN", 1.0), (" 1  main", 2.0)]
+    places += [("1 main\t", None), ("2 Main", None), ("[withheld]", None)]
+    rows = [
+        license_row(at, 1, None, address=address, city="X", state_code="y", latitude=north, longitude=north)
+        for at, (address, north) in enumerate(places)
+    ]
+    data_dir = write_tables(tmp_path / "data", licenses=rows + rows[2:] * 3)
+    ingest.geocode_from_known_addresses(spark, data_dir, str(tmp_path))
+    filled = read_output(spark, f"{tmp_path}/geocoded_licenses").select("license_id", "latitude", "is_geocoded")
+    assert tuples(filled) == [(at, north, at == 3) for at, north in enumerate([1, 1, 2, 1, None, None])]
+    assert tuples(read_output(spark, f"{tmp_path}/unmatched_addresses")) == [("2 MAIN", "X", "Y")]
+    assert read_report(spark, f"{tmp_path}/geocoding_report") == {"no_address": 1, "unmatched": 1, "matched": 1}

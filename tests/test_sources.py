@@ -10,12 +10,18 @@ from lapsecast.operators.splits import Span, Split
 from lapsecast.plans.assembly import license_government_data
 from lapsecast.plans.assembly_sql import LICENSE_GOVERNMENT_DATA
 from lapsecast.plans.census import unify_census_files
-from lapsecast.plans.ingest import geocode_backlog, ingest_licenses, ingest_tract_shapes, read_ingested
+from lapsecast.plans.ingest import (
+    geocode_backlog,
+    ingest_licenses,
+    ingest_tract_shapes,
+    place_in_tract_files,
+    read_ingested,
+)
 from lapsecast.session import in_parallel
 from lapsecast.sources import filesystem
 from lapsecast.sources.census_files import CENSUS_PERIODS, write_census_folder
 from lapsecast.sources.csv_files import write_csv
-from lapsecast.sources.geojson import write_tract_geojson
+from lapsecast.sources.geojson import TractFiles, write_tract_geojson
 from lapsecast.sources.keyed_table import KeyedTable
 from lapsecast.sources.license_csv import PORTAL_HEADER, read_license_csv, write_license_csv
 from lapsecast.sources.outputs import new_version, read_output, read_report, reuse_or_write, write_files, write_output
@@ -105,6 +111,32 @@ def test_geojson_files_are_valid_and_bad_geometry_spoils_nothing(spark, awkward_
     assert "rings" in read_output(spark, f"{tmp_path}/out/tract_shapes").columns
 
 
+def test_official_tract_files_place_a_license_and_files_without_keys_are_refused(spark, tmp_path):
+    def collection(name, *properties):
+        square = {"type": "Polygon", "coordinates": [[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]}
+        features = [{"type": "Feature", "properties": each, "geometry": square} for each in properties]
+        (tmp_path / name).write_text(json.dumps({"type": "FeatureCollection", "features": features}))
+        return str(tmp_path / name)
+
+    rows = [license_row(at, 1, None, latitude=1.0, longitude=east) for at, east in ((7, 1.0), (8, 1.5), (9, 5.0))]
+    data_dir, good = write_tables(tmp_path / "data", licenses=rows * 2), {"GEOID": "01002000300", "TRACTCE": "000300"}
+    placed = place_in_tract_files(spark, data_dir, [TractFiles(collection("good.json", good, good), ["GEOID"], 2010)])
+    assert tuples(placed) == [(2010, "01002000300", 2, 2, 1, 7)]
+    partly_keyed = TractFiles(collection("bad.json", good, {"GEOID": None}), ["GEOID"], 2010)
+    for files in ([partly_keyed], str(tmp_path / "good.json")):
+        with pytest.raises(Exception, match=r"\.json has a feature without its tract key"):
+            ingest_tract_shapes(spark, files)
+
+
+def test_a_large_file_of_single_lines_is_shared_by_many_tasks(spark, tmp_path):
+    licenses = load_table(spark, sample_dir("sf0.001"), "licenses").where(r"concat_ws('', *) NOT RLIKE '[\n\r]'")
+    write_license_csv(licenses.coalesce(1), str(tmp_path / "export"))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        split, whole = (read_license_csv(spark, str(tmp_path / "export"), single_line=flag) for flag in (True, False))
+        assert split.rdd.getNumPartitions() > 3
+        assert_same_rows(split, whole)
+
+
 def test_only_the_census_folders_that_exist_are_read(spark, tmp_path):
     tract = "state:03> county:001> tract:000100"
     rows = [(tract, "2010-14", "5", "*"), (tract, "2010-14", "7", "9"), (tract, "2013-17", "1", "1")]
