@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapsecast.llm.corpus import whole_text, without_documents
 from lapsecast.llm.expressions import bind, running, words
 from lapsecast.llm.positional_index import PositionalIndex
-from lapsecast.operators.joins import lookup
+from lapsecast.operators.joins import lookup, salted_lookup
 from lapsecast.sources.workspace import materialize, temporary_tables
 
 
@@ -31,8 +31,8 @@ def find_contamination(
         windows = item_windows(benchmark, window)
         phrases = windows.select("terms").distinct()
         phrases = materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
-        owners = lookup(windows, phrases, ["terms"], "inner").select("phrase_id", "item_id")
-        matches = lookup(index.find(phrases, slop), owners, ["phrase_id"], "inner")
+        owners = materialize(lookup(windows, phrases, ["terms"], "inner").select("phrase_id", "item_id"))
+        matches = salted_lookup(materialize(index.find(phrases, slop)), owners, ["phrase_id"], ["doc_no"], "inner")
         hits = matches.groupBy("doc_no").agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsecast.llm.corpus import digest, document_key, whole_text
+from lapsecast.llm.hot_keys import counted_lookup
 from lapsecast.llm.incidence import incidence_rows
 from lapsecast.llm.overlap import least_connected, overlap_counts
 from lapsecast.operators.components import connected_components
-from lapsecast.operators.joins import lookup, salted_lookup
+from lapsecast.operators.joins import salted_lookup
 from lapsecast.sources.workspace import materialize, temporary_tables
 
 # A distinct text, named so that texts are ordered by their least doc_id, with those that have none last.
@@ -126,20 +127,23 @@ class JaccardJoin:
         """For each text, the families with a text of a fitting size whose prefix shares a shingle with its own."""
         shingle = F.explode(F.slice("shingles", 1, F.col("prefix").cast("int"))).alias("shingle")
         probes = rows.select("text_key", "size", "family", "is_settled", shingle)
-        holders = probes.groupBy("shingle", F.col("family").alias("partner"))
-        holders = holders.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+        holders = probes.groupBy("shingle", F.col("family").alias("partner")).agg(
+            F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("count")
+        )
         above, below = self._ratio.numerator, self._ratio.denominator
         size = F.col("size")
         fits = (F.col("largest") * below >= size * above) & (size * below >= F.col("smallest") * above)
         is_known = F.col("is_settled") & (F.col("family") == F.col("partner"))
-        meetings = lookup(probes, holders, ["shingle"], "inner").where(fits & ~is_known)
+        meetings = counted_lookup(probes, holders, "shingle", spread_by="text_key").where(fits & ~is_known)
         return meetings.select("text_key", "partner").distinct()
 
     def _tiles(self, rows: DataFrame, partners: DataFrame, neighbors_only: bool = False) -> DataFrame:
         """Copy each row to the tiles of its own block with every block, or just the adjacent ones, of its partners."""
         sizes = materialize(rows.groupBy("family").agg(self._blocks_needed()).where(F.col("blocks") > 1))
-        wanted = lookup(partners, sizes.toDF("partner", "partner_blocks"), ["partner"])
-        placed = lookup(rows, sizes, ["family"]).join(wanted, "text_key").fillna(1, ["blocks", "partner_blocks"])
+        placed = salted_lookup(rows, sizes, ["family"], ["text_key"])
+        their_sizes, their_rows = sizes.toDF("partner", "partner_blocks"), rows.withColumnRenamed("family", "partner")
+        wanted = salted_lookup(partners, their_sizes, ["partner"], ["text_key"], like=their_rows)
+        placed = placed.join(wanted, "text_key").fillna(1, ["blocks", "partner_blocks"])
         block, first, last = F.pmod(F.xxhash64("text_key"), F.col("blocks")), F.lit(0), F.col("partner_blocks") - 1
         if neighbors_only:
             first, last = F.greatest(first, block - 1), F.least(last, block + 1)
@@ -159,14 +163,16 @@ class JaccardJoin:
         large = materialize(rows.groupBy("family").agg(self._blocks_needed()).where(F.col("blocks") > 2))
         if large.isEmpty():
             return rows, None
-        partners = lookup(rows, large, ["family"], "semi").select("text_key", F.col("family").alias("partner"))
+        crowded = salted_lookup(rows, large, ["family"], ["text_key"], "semi")
+        partners = crowded.select("text_key", F.col("family").alias("partner"))
         forest = self._forest(self._tiles(rows, partners, neighbors_only=True))
         links = connected_components(forest.select("node", "root").toDF("a", "b"))
         rooted = rows.join(links, "node", "left").withColumn("root", F.xxhash64(F.coalesce("root", "node")))
-        settled = rooted.groupBy("root").agg(self._blocks_needed()).where(F.col("blocks") > 1)
+        settled = materialize(rooted.groupBy("root").agg(self._blocks_needed()).where(F.col("blocks") > 1))
         is_settled = F.col("blocks").isNotNull()
         changes = {"family": F.when(is_settled, F.col("root")).otherwise(F.col("family")), "is_settled": is_settled}
-        return materialize(lookup(rooted, settled, ["root"]).withColumns(changes).select(*rows.columns)), links
+        regrouped = salted_lookup(rooted, settled, ["root"], ["text_key"]).withColumns(changes)
+        return materialize(regrouped.select(*rows.columns)), links
 
     def _forest(self, tiles: DataFrame) -> DataFrame:
         """Per tile and linked text: the least text connected with it there, and how many documents it links with."""

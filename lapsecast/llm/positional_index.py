@@ -20,7 +20,7 @@ from lapsecast.sources.workspace import materialize
 SEED_TERMS = 2
 # A list of at most this many integers may be broadcast to thin out the postings before they are shuffled.
 MAX_FILTER_KEYS = 2_000_000
-# The postings of one term are dealt over this many tasks.
+# The places of one term or phrase are dealt over this many tasks.
 _SALTS = 16
 # This term follows the last word of every document, and its posting names the document.
 _END = ""
@@ -78,7 +78,8 @@ class PositionalIndex:
         candidates = materialize(self._intersect_seeds(slots.where(F.col("rarity") <= SEED_TERMS)))
 
         position = F.col("start") + F.col("offset") + F.col("delay")
-        wanted = lookup(candidates, slots, ["phrase_id"], "inner").withColumn("position", position)
+        alive = slots.join(candidates.select("phrase_id").distinct(), "phrase_id", "semi")
+        wanted = _salted_join(candidates, alive, "phrase_id").withColumn("position", position)
         postings = _thinned(_thinned(self.postings, candidates, "doc_no"), slots, "term_hash")
         present = wanted.join(postings, ["doc_no", "position", "term"], "semi")
         walks = present.groupBy("phrase_id", "doc_no", "start", "length").agg(_walk_in_order().alias("walk"))
@@ -95,11 +96,9 @@ class PositionalIndex:
 
     def _intersect_seeds(self, seeds: DataFrame) -> DataFrame:
         """The starts on which the shifted lists of a phrase's rarest terms agree."""
-        salt = F.pmod(F.hash("doc_no"), F.lit(_SALTS)).alias("salt")
-        postings = _thinned(self.postings, seeds, "term_hash").select("term", "doc_no", "position", salt)
-        copies = seeds.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        postings = _thinned(self.postings, seeds, "term_hash").select("term", "doc_no", "position")
         start = (F.col("position") - F.col("offset") - F.col("delay")).alias("start")
-        starts = lookup(postings, copies, ["term", "salt"], "inner").groupBy("phrase_id", "doc_no", start)
+        starts = _salted_join(postings, seeds, "term").groupBy("phrase_id", "doc_no", start)
         # With two seeds, both are present if the ranks 1 and 2 are; a phrase of one word has only the first.
         has_last = F.bool_or(F.col("rarity") == F.least("length", F.lit(SEED_TERMS)))
         return starts.agg(((F.min("rarity") == 1) & has_last).alias("agree")).where("agree").drop("agree")
@@ -111,6 +110,13 @@ def _thinned(postings: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return postings.join(F.broadcast(keys), key, "semi") if keys.count() <= MAX_FILTER_KEYS else postings
 
 
+def _salted_join(places: DataFrame, slots: DataFrame, key: str) -> DataFrame:
+    """Join places in the corpus to the far fewer slots of the phrases; any term or phrase may be everywhere."""
+    dealt = places.withColumn("salt", F.pmod(F.hash("doc_no"), F.lit(_SALTS)))
+    copied = slots.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return lookup(dealt, copied, [key, "salt"], "inner").drop("salt")
+
+
 def _walk_in_order() -> Column:
     """Take each term of a phrase at its earliest place after the one before: how far that gets, and how late."""
 

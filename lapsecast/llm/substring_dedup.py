@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lapsecast.llm.batches import as_lists, as_texts, by_text_size, offsets_of
 from lapsecast.llm.chunking import Chunks, cut_into_chunks
 from lapsecast.llm.corpus import whole_text
+from lapsecast.llm.hot_keys import counted_lookup
 from lapsecast.operators.joins import lookup
 from lapsecast.sources.workspace import materialize, temporary_tables
 
@@ -56,9 +57,11 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, radius: int
     with temporary_tables(docs.sparkSession) as keep:
         listed = materialize(rows.mapInArrow(list_digests, "handle bigint, turn bigint, digests array<bigint>"))
         chunks = listed.select("handle", "turn", F.explode(F.array_distinct("digests")).alias("digest"))
-        holders = chunks.groupBy("digest").agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
+        holders = chunks.groupBy("digest").agg(
+            F.min("turn").alias("first"), F.max("turn").alias("last"), F.count("*").alias("count")
+        )
         shared = holders.where(F.col("first") < F.col("last")).drop("last")
-        found = lookup(chunks.drop("turn"), shared, ["digest"], "inner")
+        found = counted_lookup(chunks.drop("turn"), shared, "digest", spread_by="handle")
         found = keep(found.groupBy("handle").agg(F.collect_set(F.struct("digest", "first")).alias("shared")))
     return lookup(rows, found, ["handle"]).mapInArrow(rewrite, _RESULT)
 
