@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.llm.batches import as_lists, by_text_size
 from lapsecast.llm.corpus import whole_text
-from lapsecast.llm.wand import BM25, MAX_ROWS, NO_ID, POSTINGS_SCHEMA, SCORE_UNIT, Postings, TopK
+from lapsecast.llm.wand import BM25, MAX_QUERY_ROWS, MAX_SHARD_ROWS, NO_ID, POSTINGS_SCHEMA, SCORE_UNIT, Postings, TopK
 from lapsecast.sources.outputs import new_version, read_files, required_version, write_files
 from lapsecast.sources.workspace import materialize, temporary_tables
 
@@ -51,7 +51,7 @@ class SearchIndex:
         Keeping them in separate blocks lets searches skip more, and changes no result.
         """
         cluster = F.hash(cluster_by) if cluster_by else F.lit(0)
-        shards = _inverted(docs, F.col("doc_id"), cluster, shard_bytes)
+        shards = _inverted(docs, F.col("doc_id"), cluster, shard_bytes, MAX_SHARD_ROWS)
         if path is None:
             return cls(materialize(shards, options=_LARGE_ROWS))
         with new_version(docs.sparkSession, path) as folder:
@@ -107,10 +107,12 @@ class SearchIndex:
     def _query_blocks(self, queries: DataFrame) -> DataFrame:
         """The queries inverted in numbered blocks, with the ``frequencies`` of each block's terms in the corpus."""
         texts = materialize(queries.select("query_id", whole_text()))
-        size = texts.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(SHARD_BYTES // MAX_ROWS)))).first()[0] or 1
+        row_bytes = F.greatest(F.octet_length("text"), F.lit(SHARD_BYTES // MAX_QUERY_ROWS))
+        size = texts.agg(F.sum(row_bytes)).first()[0] or 1
         packed = texts.repartition(math.ceil(1.1 * size / SHARD_BYTES))
-        blocks = _inverted(packed, F.col("query_id"), F.lit(0), SHARD_BYTES)
-        blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), options=_LARGE_ROWS)
+        blocks = _inverted(packed, F.col("query_id"), F.lit(0), SHARD_BYTES, MAX_QUERY_ROWS)
+        blocks = blocks.withColumns({"block": F.monotonically_increasing_id(), "counts": F.lit(b"")})
+        blocks = materialize(blocks, options=_LARGE_ROWS)
 
         counted = self.shards.select(F.inline(F.arrays_zip("terms", "sizes"))).toDF("term", "size")
         frequencies = counted.groupBy("term").agg(F.sum("size").alias("frequency"))
@@ -120,9 +122,9 @@ class SearchIndex:
         return materialize(described, options=_LARGE_ROWS)
 
 
-def _inverted(rows: DataFrame, row_id: Column, cluster: Column, shard_bytes: int) -> DataFrame:
+def _inverted(rows: DataFrame, row_id: Column, cluster: Column, max_bytes: int, max_rows: int) -> DataFrame:
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = by_text_size(batches, shard_bytes, math.ceil(shard_bytes / MAX_ROWS))
+        parts = by_text_size(batches, max_bytes, math.ceil(max_bytes / max_rows))
         return (Postings.invert(part).to_row() for part in parts)
 
     narrow = rows.select(row_id.cast("bigint").alias("id"), whole_text(), cluster.alias("cluster"))

@@ -20,7 +20,8 @@ from lapsecast.llm.batches import AT_PUNCTUATION, as_lists, expand_ranges, hash_
 POSTINGS_SCHEMA = """ids array<bigint>, lengths array<bigint>, terms array<bigint>, sizes array<int>,
     rows binary, counts binary"""
 _ROW_BITS = 13
-MAX_ROWS = 1 << _ROW_BITS
+MAX_SHARD_ROWS = 1 << _ROW_BITS
+MAX_QUERY_ROWS = 1 << 16
 BLOCK_ROWS = 256
 # Stands for a null id, so that it loses every tie.
 NO_ID = 2**63 - 1
@@ -53,14 +54,14 @@ class Postings:
         batch = batch.append_column("size", sizes).sort_by([("cluster", "ascending"), ("size", "descending")])
         words = split_words(batch["text"], AT_PUNCTUATION)
         terms, numbers = np.unique(hash_each(words.vocabulary).view(np.int64), return_inverse=True)
-        pairs, counts = np.unique(numbers[words.codes] * MAX_ROWS + words.rows, return_counts=True)
+        pairs, counts = np.unique(numbers[words.codes] * len(batch) + words.rows, return_counts=True)
         return cls(
             batch["id"].fill_null(NO_ID).to_numpy(),
             np.bincount(words.rows, minlength=len(batch)),
             terms,
-            np.bincount(pairs // MAX_ROWS).astype(np.int32),
-            (pairs % MAX_ROWS).astype(np.uint16),
-            counts.astype(np.uint32),
+            np.bincount(pairs // len(batch)).astype(np.int32),
+            (pairs % len(batch)).astype(np.uint16),
+            counts.astype(np.min_scalar_type(counts.max(initial=0))),
         )
 
     def to_row(self) -> pa.RecordBatch:
@@ -72,8 +73,8 @@ class Postings:
     def from_row(cls, row: pa.StructScalar) -> "Postings":
         """The inverse of :meth:`to_row`."""
         lists = (row[name].values.to_numpy() for name in ("ids", "lengths", "terms", "sizes"))
-        rows, counts = row["rows"].as_buffer(), row["counts"].as_buffer()
-        return cls(*lists, np.frombuffer(rows, np.uint16), np.frombuffer(counts, np.uint32))
+        rows, counts = np.frombuffer(row["rows"].as_buffer(), np.uint16), row["counts"].as_buffer()
+        return cls(*lists, rows, np.frombuffer(counts, f"u{len(counts) // len(rows) if len(counts) else 1}"))
 
 
 @dataclass(frozen=True)
@@ -197,5 +198,5 @@ class _ScoredLists:
         for query, (start, end) in enumerate(zip(ends, ends[1:])):
             own = pc.call_function("array_take", [self.lists, short.slice(start, end - start)])
             postings = np.frombuffer(own.buffers()[2], np.int64)
-            known[query] = np.bincount(postings & (MAX_ROWS - 1), postings >> _ROW_BITS, len(self.long_scores))
+            known[query] = np.bincount(postings & (MAX_SHARD_ROWS - 1), postings >> _ROW_BITS, len(self.long_scores))
         return known.reshape(queries, -1, BLOCK_ROWS), wanted
