@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections.abc import Iterator
 from dataclasses import replace
 
 import pyarrow as pa
@@ -125,12 +126,14 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
 def token_manifest(store: TokenStore) -> DataFrame:
     """Read a store back: each document's place in the stream, and the CRC-32 of its ids as 32-bit little-endian."""
 
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        ids, ends = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
-        return pa.array([zlib.crc32(ids[start:end]) for start, end in zip(ends, ends[1:])], pa.int64())
+    def add_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, ends = batch["ids"].values.to_numpy().astype("<i4", copy=False), batch["ids"].offsets.to_numpy()
+            checksums = pa.array([zlib.crc32(ids[start:end]) for start, end in zip(ends, ends[1:])], pa.int64())
+            yield batch.drop_columns("ids").append_column("ids_crc32", checksums)
 
-    return store.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    stored = store.documents().select("doc_id", "start", "n_tokens", "ids")
+    return stored.mapInArrow(add_checksums, stored.drop("ids").schema.add("ids_crc32", "long"))
 
 
 def token_files(

@@ -1,25 +1,29 @@
 """Turning batches of texts into token ids with the tokenizers library."""
 
 import codecs
-import re
-from array import array
+import string
+from collections.abc import Callable
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lapsecast.llm.batches import as_lists, as_texts, text_bytes
+from lapsecast.llm.batches import as_lists, as_texts, offsets_of, text_bytes
 
-_MEMO_BYTES = 80 << 20
-_BYTES_PER_ENTRY = 120
+_MEMO_BYTES = 48 << 20
+_PIECES_PER_CALL = 1_000
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others in order from U+0100 on.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
-# Latin letters up to U+023F in UTF-8, perhaps after a space: text that the tokenizer would not split any further.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7]|[\xc4-\xc8].)+")
-_IS_BREAK = bytes(byte in b" \n.,:;!?" for byte in range(256))
+# Latin letters, perhaps after a space: text that the tokenizer would hand to its model as it is.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ž]+$"
+# Space, line feed, and all ASCII punctuation but that which commonly closes the name of a special token.
+_IS_BREAK = bytes(chr(byte) in {*" \n", *string.punctuation} - {*"|>]_"} for byte in range(256))
 
 
 class BatchEncoder:
@@ -35,43 +39,62 @@ class BatchEncoder:
         tokenizer.encode_special_tokens = special_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._ids, self._end_id = _PieceIds(tokenizer), end_id
+        self._tokenizer, self._end_id, self._is_byte_level = tokenizer, end_id, _can_be_cut(tokenizer)
+        self._memo: list[tuple[pa.Array, pa.ListArray]] = []
+        self._room = _MEMO_BYTES
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, followed by the end id. Null is the empty text."""
         data, offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._ids.is_byte_level:
+        if self._is_byte_level:
             is_cut[_safe_cuts(data)] = True
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = as_texts(data, cuts).cast(pa.large_binary()).dictionary_encode()
-        known = [*map(self._ids.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False))]
-        _, bounds, packed = pa.array(known, pa.large_binary()).take(pieces.indices).buffers()
-        ends = np.frombuffer(bounds, np.int64)[np.searchsorted(cuts, offsets)] // 4
-        return as_lists(np.insert(np.frombuffer(packed, np.int32, ends[-1]), ends[1:], self._end_id), np.diff(ends) + 1)
-
-
-class _PieceIds(dict):
-    """The packed ids of pieces of UTF-8, remembered while there is room; frequent ones turn up before it runs out."""
-
-    __slots__ = ("tokenizer", "model", "is_byte_level", "room")
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer, self.model, self.is_byte_level = tokenizer, tokenizer.model, _can_be_cut(tokenizer)
-        self.room = _MEMO_BYTES
-
-    def __missing__(self, piece: bytes) -> bytes:
-        if self.is_byte_level and (piece.removeprefix(b" ").isalpha() or _PLAIN_WORD.fullmatch(piece)):
-            ids = [token.id for token in self.model.tokenize(codecs.charmap_decode(piece, "strict", _ALPHABET)[0])]
-        else:
-            ids = self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids
-        packed = array("i", ids).tobytes()
-        if self.room > 0:
-            self[piece] = packed
-            self.room -= _BYTES_PER_ENTRY + len(piece) + len(packed)
-        return packed
+        pieces = as_texts(data, cuts).dictionary_encode()
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        ends = offsets_of(ids.value_lengths().to_numpy())[np.searchsorted(cuts, offsets)]
+        return as_lists(np.insert(ids.flatten().to_numpy(), ends[1:], self._end_id), np.diff(ends) + 1)
+
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. They are remembered while there is room, which frequent ones come in time for."""
+        places, lists, is_new = [np.empty(0, int)], [pa.array([], pa.list_(pa.int32()))], np.ones(len(pieces), bool)
+        found = pc.index_in(pa.chunked_array([known for known, _ in self._memo], pieces.type), pieces)
+        found, first = found.fill_null(-1).to_numpy(), 0
+        for known, ids in self._memo:
+            own, first = found[first : first + len(known)], first + len(known)
+            places.append(own[own >= 0])
+            lists.append(ids.take(np.flatnonzero(own >= 0)))
+        is_new[found[found >= 0]] = False
+
+        new = np.flatnonzero(is_new)
+        is_plain = np.asarray(pc.match_substring_regex(pieces.take(new), _PLAIN_WORD)) & self._is_byte_level
+        for chosen, encode in ((new[is_plain], self._encode_words), (new[~is_plain], self._encode_texts)):
+            if len(chosen):
+                places.append(chosen)
+                lists.append(_in_portions(encode, known := pieces.take(chosen)))
+                self._room -= known.nbytes + lists[-1].nbytes
+                if self._room >= 0:
+                    self._memo.append((known, lists[-1]))
+        order = np.empty(len(pieces), int)
+        order[np.concatenate(places)] = np.arange(len(pieces))
+        return pa.concat_arrays(lists).take(order)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = text_bytes(words)
+        spelled, bounds = codecs.charmap_decode(data, "strict", _ALPHABET)[0], offsets.tolist()
+        tokenize = self._tokenizer.model.tokenize
+        tokens = [tokenize(spelled[start:end]) for start, end in zip(bounds, bounds[1:])]
+        return as_lists(np.fromiter(map(attrgetter("id"), chain.from_iterable(tokens)), np.int32), [*map(len, tokens)])
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([text.ids for text in encoded], pa.list_(pa.int32()))
+
+
+def _in_portions(encode: Callable[[pa.Array], pa.ListArray], pieces: pa.Array) -> pa.ListArray:
+    firsts = range(0, len(pieces), _PIECES_PER_CALL)
+    return pa.concat_arrays([encode(pieces.slice(first, _PIECES_PER_CALL)) for first in firsts])
 
 
 def _can_be_cut(tokenizer: Tokenizer) -> bool:
