@@ -6,7 +6,6 @@ link trusts them only as far as they deserve on new text. A text is described by
 counts: of all words, of single words, and of word beginnings, which carry over to inflected forms.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -16,14 +15,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.llm.batches import AT_PUNCTUATION, as_lists, by_text_size, split_words
 from lapsecast.llm.corpus import whole_text
+from lapsecast.llm.logistic import fit_logistic
 from lapsecast.operators.ranking import top_rows
 from lapsecast.session import in_parallel
 from lapsecast.sources import filesystem
@@ -36,7 +33,6 @@ ANY_WORD = ""
 # The least G statistic of a feature and a label; chance reaches it once in 10,000 features.
 _MIN_EVIDENCE = 15.0
 _CERTAIN_MARGIN = 30.0
-_ROWS_PER_TASK = 50_000
 
 
 class Features(NamedTuple):
@@ -114,8 +110,8 @@ def fit_chain(
     """Learn the 0/1 columns ``categories`` of ``labels``, in that order, from the documents with the same ``doc_id``.
 
     At most ``max_labelled`` documents are used, chosen by a hash of their ids. Each model takes the
-    ``max_features`` features most associated with its label within its own training folds. ``cost``
-    weighs the loss against an elastic-net penalty.
+    ``max_features`` features most associated with its label within its own training folds, and is fitted
+    by a task that holds the product of the two bounds. ``cost`` weighs the loss against squared weights.
 
     A null label leaves the document out of that category, and repeated labels count as 1 if any is.
     Rows without an id are not learned from, and of texts that share an id, the least is. A category
@@ -130,8 +126,8 @@ def fit_chain(
         for at, category in enumerate(categories):
             # Leaving out fold number `folds` leaves out nothing. The last link feeds no other and needs only that fit.
             left_out = range(folds + 1) if at + 1 < len(categories) else [folds]
-            fits = (partial(_fit_link, rows, category, at, fold, chosen.get((at, fold), []), cost) for fold in left_out)
-            *per_fold, link = in_parallel(spark, fits)
+            features = {fold: [ANY_WORD, *chosen.get((at, fold), [])] for fold in left_out}
+            *per_fold, link = _fit_links(rows, category, at, features, cost)
             links.append(link)
             if per_fold:
                 rows = rows.withColumn(f"p{at}", _out_of_fold(per_fold, at))
@@ -173,21 +169,6 @@ def _text_margins(links: Sequence[Link]) -> Column:
     return text_margins("text")
 
 
-def _text_vector(vocabulary: Sequence[str]) -> Column:
-    """The column ``text`` as a vector over the vocabulary."""
-
-    @F.arrow_udf("array<float>")
-    def text_values(texts: pa.Array) -> pa.Array:
-        matrix, done = np.zeros((len(texts), len(vocabulary)), np.float32), 0
-        for batch in by_text_size([pa.record_batch({"text": texts})]):
-            _, rows, numbers, values = count_features(batch["text"], vocabulary)
-            matrix[done + rows, numbers] = values
-            done += len(batch)
-        return as_lists(matrix.ravel(), np.full(len(texts), len(vocabulary)))
-
-    return array_to_vector(text_values("text"))
-
-
 def _labelled_sample(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], folds: int, limit: int
 ) -> DataFrame:
@@ -245,20 +226,34 @@ def _g_statistic(negatives: str, positives: str, all_negatives: int, all_positiv
     return F.expr(f"2 * ({inner} - {weighted_logs(present, f'{total} - ({present})', all_negatives, all_positives)})")
 
 
-def _fit_link(rows: DataFrame, category: str, at: int, left_out: int, features: Sequence[str], cost: float) -> Link:
-    train = rows.where(F.col("fold") != left_out).withColumnRenamed(f"y{at}", "label").dropna(subset="label")
-    size, positives = train.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, size):
-        return Link(category, _CERTAIN_MARGIN if positives else -_CERTAIN_MARGIN, {}, [0.0] * at)
-    features = [ANY_WORD, *features]
-    assembler = VectorAssembler(inputCols=[*(f"p{earlier}" for earlier in range(at)), "text"], outputCol="features")
-    vectors = assembler.transform(train.withColumn("text", _text_vector(features)))
-    vectors = materialize(vectors.select("label", "features"))
-    penalty = {"regParam": 1 / (cost * size), "elasticNetParam": 0.5, "standardization": False}
-    fitted = LogisticRegression(maxIter=60, tol=1e-4, **penalty).fit(vectors.coalesce(math.ceil(size / _ROWS_PER_TASK)))
-    values = fitted.coefficients.toArray().tolist()
-    weights = {feature: weight for feature, weight in zip(features, values[at:]) if weight}
-    return Link(category, fitted.intercept, weights, values[:at])
+def _fit_links(rows: DataFrame, category: str, at: int, features: Mapping[int, list[str]], cost: float) -> list[Link]:
+    """One model for each fold that is left out, on that fold's list of features."""
+    earlier = [f"p{link}" for link in range(at)]
+
+    def fitted(left_out: int) -> Link:
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"weights": [_weights(batches, earlier, features[left_out], cost)]})
+
+        train = rows.where(F.col("fold") != left_out).select("text", F.col(f"y{at}").alias("label"), *earlier)
+        ((weights,),) = train.dropna(subset="label").coalesce(1).mapInArrow(fit, "weights array<double>").collect()
+        return Link(category, weights[0], dict(zip(features[left_out], weights[1 + at :])), weights[1 : 1 + at])
+
+    return in_parallel(rows.sparkSession, [partial(fitted, left_out) for left_out in features])
+
+
+def _weights(batches: Iterator[pa.RecordBatch], earlier: list[str], features: list[str], cost: float) -> np.ndarray:
+    """The intercept, and the weights of the earlier probabilities and of the features."""
+    blocks, labels, first_feature = [], [], 1 + len(earlier)
+    for batch in by_text_size(batches):
+        block = np.zeros((len(batch), first_feature + len(features)), np.float32)
+        block[:, :first_feature] = np.column_stack([np.ones(len(batch)), *batch.select(earlier).columns])
+        _, rows, numbers, values = count_features(batch["text"], features)
+        block[rows, first_feature + numbers] = values
+        blocks.append(block)
+        labels += batch["label"].to_pylist()
+    if len(set(labels)) < 2:
+        return np.append(_CERTAIN_MARGIN if any(labels) else -_CERTAIN_MARGIN, np.zeros(len(earlier) + len(features)))
+    return fit_logistic(blocks, np.array(labels), cost)
 
 
 def _out_of_fold(per_fold: Sequence[Link], at: int) -> Column:

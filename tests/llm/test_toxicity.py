@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lapsecast.llm import queries
 from lapsecast.llm.corpus import load
+from lapsecast.llm.logistic import fit_logistic
 from lapsecast.llm.toxicity import ClassifierChain, fit_chain
 from tests.llm.samples import documents, in_any_order, odd_rows, prose
 from tests.support import frame, sample_dir
@@ -52,6 +54,14 @@ def test_without_labels_nothing_is_rejected(spark):
     assert blank.score(documents(spark, [])).count() == 0
 
 
+def test_a_link_reaches_the_minimum_of_its_objective():
+    inputs = np.column_stack([np.ones(900), np.random.default_rng(0).normal(size=(900, 5))]).astype(np.float32)
+    for labels in (inputs[:, 1] > 1, inputs[:, 1] + 2 * np.sin(np.arange(900)) > 1):
+        weights = fit_logistic(np.split(inputs, 3), labels.astype(int), cost=2)
+        pull_of_loss = 2 * (labels - 1 / (1 + np.exp(-inputs @ weights))) @ inputs
+        assert pull_of_loss == pytest.approx([0, *weights[1:]], abs=0.01)
+
+
 def test_held_out_accuracy(spark):
     folder = sample_dir("sf0.1")
     docs, is_held_out = load(spark, folder, "documents"), F.col("doc_id") % 4 == 0
