@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import threading
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -135,3 +136,25 @@ def all_pairs_joins(spark: SparkSession, prefix: str) -> set[str]:
     with log.open() as lines:
         events = [json.loads(line) for line in lines if "CartesianProduct" in line or "NestedLoopJoin" in line]
     return {event["description"] for event in events if event.get("description", "").startswith(prefix)}
+
+
+@contextmanager
+def losing_executor_data(spark, first_after_seconds=0.4):
+    """Drop all shuffle outputs and cached blocks again and again, at growing intervals."""
+    environment, finished = spark._jsc.sc().env(), threading.Event()
+
+    def lose():
+        pause = first_after_seconds
+        while not finished.wait(pause):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark._jsc.getPersistentRDDs().keys():
+                environment.blockManager().master().removeRdd(cached, True)
+            pause *= 1.3
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()

@@ -1,34 +1,9 @@
 """Results do not change when shuffle files and cached blocks vanish, as they do with a lost executor."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from lapsecast.plans import classifiers, neighborhood, neighborhood_sql, scores, scores_sql
-from tests.support import assert_same_rows, sql_result
-
-
-@contextmanager
-def losing_executor_data(spark, first_after_seconds=0.4):
-    """Drop all shuffle outputs and cached blocks again and again, at growing intervals."""
-    environment, finished = spark._jsc.sc().env(), threading.Event()
-
-    def lose():
-        pause = first_after_seconds
-        while not finished.wait(pause):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for cached in spark._jsc.getPersistentRDDs().keys():
-                environment.blockManager().master().removeRdd(cached, True)
-            pause *= 1.3
-
-    saboteur = threading.Thread(target=lose)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
+from tests.support import assert_same_rows, losing_executor_data, sql_result
 
 
 @pytest.mark.parametrize(
