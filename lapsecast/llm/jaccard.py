@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsecast.functions.numbers import whole_quotient
 from lapsecast.llm.corpus import digest, document_key, whole_text
 from lapsecast.llm.hot_keys import counted_lookup
 from lapsecast.llm.incidence import incidence_rows
@@ -124,15 +125,20 @@ class JaccardJoin:
         return F.least(F.count("*"), F.ceil(F.sum(weight) / self.block_entries)).alias("blocks")
 
     def _partners(self, rows: DataFrame) -> DataFrame:
-        """For each text, the families with a text of a fitting size whose prefix shares a shingle with its own."""
-        shingle = F.explode(F.slice("shingles", 1, F.col("prefix").cast("int"))).alias("shingle")
-        probes = rows.select("text_key", "size", "family", "is_settled", shingle)
+        """For each text, the families with a text whose prefix shares a shingle with its own, early enough for a link.
+
+        From their first common shingle on, both must have enough left for the overlap that their sizes
+        demand. Each place in a row thus has a ``reach``, the largest set that a link from there can be with.
+        """
+        above, below = self._ratio.numerator, self._ratio.denominator
+        places = F.posexplode(F.slice("shingles", 1, F.col("prefix").cast("int"))).alias("place", "shingle")
+        probes = rows.select("text_key", "size", "family", "is_settled", F.size("shingles").alias("shared"), places)
+        remaining = (F.col("shared") - F.col("place")).cast("bigint")
+        probes = probes.withColumn("reach", whole_quotient(remaining * (above + below), above) - F.col("size"))
         holders = probes.groupBy("shingle", F.col("family").alias("partner")).agg(
-            F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("count")
+            F.min("size").alias("smallest"), F.max("reach").alias("farthest"), F.count("*").alias("count")
         )
-        above, below = self._ratio.numerator, self._ratio.denominator
-        size = F.col("size")
-        fits = (F.col("largest") * below >= size * above) & (size * below >= F.col("smallest") * above)
+        fits = (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("farthest"))
         is_known = F.col("is_settled") & (F.col("family") == F.col("partner"))
         meetings = counted_lookup(probes, holders, "shingle", spread_by="text_key").where(fits & ~is_known)
         return meetings.select("text_key", "partner").distinct()

@@ -1,5 +1,9 @@
 import random
 import re
+import string
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lapsecast.llm import queries
 from lapsecast.llm.license_rules import SIGNATURES, Signature
@@ -45,9 +49,17 @@ def test_overlaps_are_resolved_as_by_comparing_all_pairs(spark):
         assert [(one.start, one.end, one.rule) for one in row.licenses] == sorted((*a[:2], a[2][1]) for a in standing)
 
 
-def test_there_are_hundreds_of_valid_signatures():
+def test_no_keyword_gate_shuts_out_a_match():
+    alphabet = string.ascii_lowercase + string.digits + " é©"
     assert len(SIGNATURES) > 300
-    assert not any(re.fullmatch(signature.pattern, "") for signature in SIGNATURES)
+    for signature in SIGNATURES:
+
+        @settings(max_examples=8, deadline=None, database=None, derandomize=True)
+        @given(st.from_regex(signature.pattern, fullmatch=True, alphabet=alphabet))
+        def has_the_keywords(match):
+            assert all(set(choices) & set(match.split()) for choices in signature.gate), signature
+
+        has_the_keywords()
 
 
 def test_the_job_counts_every_base_phrase(spark, tmp_path):
