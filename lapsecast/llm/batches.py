@@ -1,7 +1,11 @@
 """Helpers for working on Arrow batches of texts inside a task, in bounded memory."""
 
+import ctypes
+import inspect
 import string
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +15,7 @@ import xxhash
 
 BATCH_BYTES = 4 << 20
 _ROW_BYTES = 64
+_SMALL_GROUP_BYTES = 1 << 20
 
 _UPPER, _LOWER = string.ascii_uppercase.encode(), string.ascii_lowercase.encode()
 _NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -49,6 +54,35 @@ def by_text_size(
         yield pa.concat_batches(held)
 
 
+def frees_memory(task: Callable) -> Callable:
+    """Make a task function hand the memory that it has freed back to the system when it ends.
+
+    Python workers outlive their tasks. Left alone, they hold on to their peak while the executor's JVM
+    needs the room for the next stage.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+            trim(0)
+
+    @wraps(task)
+    def on_group(*tables: pa.Table) -> pa.Table:
+        result = task(*tables)
+        if sum(table.get_total_buffer_size() for table in tables) > _SMALL_GROUP_BYTES:
+            release()
+        return result
+
+    @wraps(task)
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release()
+
+    wrapper = on_partition if inspect.isgeneratorfunction(task) else on_group
+    wrapper.__signature__ = inspect.signature(task)
+    return wrapper
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the offsets at which the texts start and end. Null is empty."""
     texts = texts.fill_null("").cast(pa.large_string())

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.llm.batches import AT_SPACES, as_lists, hash_each, offsets_of, split_words
+from lapsecast.llm.batches import AT_SPACES, as_lists, frees_memory, hash_each, offsets_of, split_words
 from lapsecast.llm.corpus import digest, whole_text
 from lapsecast.session import shuffle_partitions
 
@@ -37,12 +37,14 @@ def incidence_rows(docs: DataFrame, text_bytes: int, ngram: int, threshold: Frac
     shards = max(least, math.ceil(text_bytes / SHARD_BYTES))
     buckets = max(least, shards // _SHARDS_PER_BUCKET)
 
+    @frees_memory
     def tally(texts: pa.Table) -> pa.Table:
         shingles, _ = shingle_sets(texts["text"].combine_chunks(), ngram)
         keys, counts = np.unique(_coarse_keys(shingles, buckets), return_counts=True)
         targets, sizes = np.unique(keys >> np.uint64(32), return_counts=True)
         return _messages(np.full(len(targets), texts["shard"][0].as_py()), targets, keys, counts, sizes)
 
+    @frees_memory
     def describe(texts: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, sizes = shingle_sets(texts["text"].combine_chunks(), ngram)
         keys, totals, senders = _unpack(answers)
@@ -106,6 +108,7 @@ def _unpack(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, counts.astype(np.int64), np.repeat(np.arange(len(messages)), sizes)
 
 
+@frees_memory
 def _answer(tallies: pa.Table) -> pa.Table:
     keys, counts, senders = _unpack(tallies)
     columns = pa.array(keys).dictionary_encode().indices.to_numpy()

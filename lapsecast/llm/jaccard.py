@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import whole_quotient
+from lapsecast.llm.batches import frees_memory
 from lapsecast.llm.corpus import digest, document_key, whole_text
 from lapsecast.llm.hot_keys import counted_lookup
 from lapsecast.llm.incidence import incidence_rows
@@ -86,6 +87,7 @@ class JaccardJoin:
         """Every link between different texts, each named by its least id: ``left_id``, ``right_id``, ``similarity``."""
         threshold = self._ratio
 
+        @frees_memory
         def list_links(tile: pa.Table) -> pa.Table:
             tile, first, second, overlaps = _multiply(tile, threshold)
             ids, sizes = tile["node"].combine_chunks().field("doc_id"), tile["size"].to_numpy()
@@ -184,6 +186,7 @@ class JaccardJoin:
         """Per tile and linked text: the least text connected with it there, and how many documents it links with."""
         threshold = self._ratio
 
+        @frees_memory
         def span(tile: pa.Table) -> pa.Table:
             tile, first, second, _ = _multiply(tile, threshold)
             copies, nodes = tile["copies"].to_numpy(), tile["node"]

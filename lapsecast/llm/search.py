@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.llm.batches import as_lists, by_text_size
+from lapsecast.llm.batches import as_lists, by_text_size, frees_memory
 from lapsecast.llm.corpus import whole_text
 from lapsecast.llm.wand import BM25, MAX_QUERY_ROWS, MAX_SHARD_ROWS, NO_ID, POSTINGS_SCHEMA, SCORE_UNIT, Postings, TopK
 from lapsecast.sources.outputs import new_version, read_files, required_version, write_files
@@ -76,6 +76,7 @@ class SearchIndex:
         n_shards, documents, length = self.shards.agg(F.count("*"), F.sum(F.size("ids")), F.sum(words)).first()
         bm25 = BM25(documents or 0, length / documents if length else 1.0, k1, b)
 
+        @frees_memory
         def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block, best = None, None
             for asked, shard in (pair for batch in batches for pair in zip(batch["asked"], batch["shard"])):
@@ -123,6 +124,7 @@ class SearchIndex:
 
 
 def _inverted(rows: DataFrame, row_id: Column, cluster: Column, max_bytes: int, max_rows: int) -> DataFrame:
+    @frees_memory
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = by_text_size(batches, max_bytes, math.ceil(max_bytes / max_rows))
         return (Postings.invert(part).to_row() for part in parts)

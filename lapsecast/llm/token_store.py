@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from lapsecast.llm.batches import by_text_size, offsets_of
+from lapsecast.llm.batches import by_text_size, frees_memory, offsets_of
 from lapsecast.llm.corpus import whole_text
 from lapsecast.llm.tokenizing import BatchEncoder
 from lapsecast.sources.outputs import new_version, read_files, required_version, write_files
@@ -115,6 +115,7 @@ def write_tokens(
     if sort_by_id:
         rows = _in_id_order(rows, layout.shard_text_bytes)
 
+    @frees_memory
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = None, 0
         for batch in by_text_size(batches, _BATCH_BYTES):

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.llm.batches import AT_PUNCTUATION, as_lists, by_text_size, split_words
+from lapsecast.llm.batches import AT_PUNCTUATION, as_lists, by_text_size, frees_memory, split_words
 from lapsecast.llm.corpus import whole_text
 from lapsecast.llm.logistic import fit_logistic
 from lapsecast.operators.ranking import top_rows
@@ -130,7 +130,7 @@ def fit_chain(
             *per_fold, link = _fit_links(rows, category, at, features, cost)
             links.append(link)
             if per_fold:
-                rows = rows.withColumn(f"p{at}", _out_of_fold(per_fold, at))
+                rows = materialize(rows.withColumn(f"p{at}", _out_of_fold(per_fold, at)))
     return ClassifierChain(links)
 
 
@@ -190,6 +190,7 @@ def _choose_features(sample: DataFrame, links: int, folds: int, limit: int) -> d
     flagged = sample.withColumns(flags).select("text", *flags)
     totals = flagged.agg(*(F.count_if(name).alias(name) for name in flags)).first()
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches):
             names, rows, features, _ = count_features(batch["text"])
@@ -231,6 +232,7 @@ def _fit_links(rows: DataFrame, category: str, at: int, features: Mapping[int, l
     earlier = [f"p{link}" for link in range(at)]
 
     def fitted(left_out: int) -> Link:
+        @frees_memory
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"weights": [_weights(batches, earlier, features[left_out], cost)]})
 
