@@ -5,6 +5,7 @@ import inspect
 import string
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 BATCH_BYTES = 4 << 20
 _ROW_BYTES = 64
@@ -54,6 +56,18 @@ def by_text_size(
         yield pa.concat_batches(held)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let the jobs run within the block send Python batches of :data:`BATCH_BYTES`, not of thousands of texts."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def frees_memory(task: Callable) -> Callable:
     """Make a task function hand the memory that it has freed back to the system when it ends.
 

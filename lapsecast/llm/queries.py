@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.llm.batches import small_batches
 from lapsecast.llm.corpus import load
 from lapsecast.llm.decontamination import find_contamination
 from lapsecast.llm.expressions import joined_set
@@ -24,7 +25,7 @@ from lapsecast.llm.toxicity import ClassifierChain, fit_chain
 from lapsecast.llm.url_filter import RULE_SCHEMA, filter_urls
 from lapsecast.sources.outputs import output_folder
 from lapsecast.sources.tables import small_table
-from lapsecast.sources.workspace import temporary_tables
+from lapsecast.sources.workspace import materialize, temporary_tables
 
 # The crawl's own list of sites, which goes before every other rule.
 SITE_RULES = {
@@ -133,7 +134,8 @@ def token_manifest(store: TokenStore) -> DataFrame:
             yield batch.drop_columns("ids").append_column("ids_crc32", checksums)
 
     stored = store.documents().select("doc_id", "start", "n_tokens", "ids")
-    return stored.mapInArrow(add_checksums, stored.drop("ids").schema.add("ids_crc32", "long"))
+    with small_batches(stored.sparkSession):
+        return materialize(stored.mapInArrow(add_checksums, stored.drop("ids").schema.add("ids_crc32", "long")))
 
 
 def token_files(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from lapsecast.llm.batches import by_text_size, frees_memory, offsets_of
+from lapsecast.llm.batches import by_text_size, frees_memory, offsets_of, small_batches
 from lapsecast.llm.corpus import whole_text
 from lapsecast.llm.tokenizing import BatchEncoder
 from lapsecast.sources.outputs import new_version, read_files, required_version, write_files
@@ -130,7 +130,7 @@ def write_tokens(
 
     added = StructType.fromDDL("offset bigint, end_offset bigint, n_tokens bigint, ids array<int>")
     encoded = rows.mapInArrow(encode_shard, StructType([*rows.drop("text").schema, *added]))
-    with new_version(spark, path) as folder:
+    with new_version(spark, path) as folder, small_batches(spark):
         sharded = encoded.withColumn("shard", F.spark_partition_id())
         stored = write_files(sharded, f"{folder}/tokens", options=layout.writer_options())
         sizes = stored.groupBy("shard").agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
