@@ -9,8 +9,10 @@ import yaml
 
 from lapsecast import cli
 from lapsecast.config import load_config, parse_config
+from lapsecast.models import training
 from lapsecast.models.classifier import Classifier
-from lapsecast.models.grid import expand_grid
+from lapsecast.models.grid import FAMILIES, expand_grid
+from lapsecast.models.stumps import Stump
 from lapsecast.plans import audit, custom_run, history, modelling, outreach, runs
 from lapsecast.plans.common_sql import LAND_TRACTS
 from lapsecast.plans.features_sql import SCORING_FEATURES, SPLIT_FEATURE_SETS
@@ -100,6 +102,17 @@ def test_selection_deploys_the_best_model(spark, results, output):
     assert Classifier.load(spark, f"{output}/deployed_model").spec.name == ranking.model_name.iloc[0]
 
 
+def test_selection_asks_for_every_configured_model_on_every_split(spark, awkward_dir, tmp_path, monkeypatch):
+    asked = []
+    for family in FAMILIES:
+        monkeypatch.setitem(training._TRAINERS, family, lambda _, spec: asked.append(spec) or Stump(0, 1.0, 0.1, 0.2))
+    configured = load_config("selection").models
+    ranking = modelling.full_grid_model_selection(spark, awkward_dir, str(tmp_path))
+    assert [asked.count(spec) for spec in configured] == [6] * len(configured)
+    assert {name for (name,) in tuples(ranking.select("model_name"))} == {spec.name for spec in configured}
+    assert {spec.family for spec in configured} == set(FAMILIES)
+
+
 def test_the_deployed_model_makes_a_target_list_and_leaves_no_tables(spark, results, data_dir, output, monkeypatch):
     monkeypatch.setattr(runs, "fit_grid", lambda *_: pytest.fail("a stored model was fitted again"))
     before, deployed = list_names(spark, shared_folder(spark)), f"{output}/deployed_model"
