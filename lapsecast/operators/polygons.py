@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.functions import ColumnOrName, as_column
 from lapsecast.functions.arrays import computed_once
+from lapsecast.operators.joins import salted_lookup
 from lapsecast.sources.workspace import materialize
 
 BOUNDS = ("min_lon", "max_lon", "min_lat", "max_lat")
@@ -45,7 +46,8 @@ class PolygonIndex:
         west, east, south, north = map(F.col, BOUNDS)
         in_box = F.col("longitude").between(west, east) & F.col("latitude").between(south, north)
         is_hit = F.when(in_box, _is_inside(F.col("_strips")[_strip("latitude")]))
-        return probes.join(self._cells, _CELL).where(is_hit).select(*points.columns, *self._labels)
+        candidates = salted_lookup(probes, self._cells, _CELL, ["latitude", "longitude"], "inner")
+        return candidates.where(is_hit).select(*points.columns, *self._labels)
 
 
 def _polygon_cells(shapes: DataFrame) -> DataFrame:

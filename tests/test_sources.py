@@ -192,6 +192,7 @@ def test_keyed_table_upserts_each_batch_once_and_stays_compact(spark, tmp_path):
         expected |= changes
     assert dict(tuples(table.read())) == expected
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert [Path(folder).name[:9] for folder in table.superseded_folders()] == ["v00000003", "v00000002", "v00000001"]
 
 
 def test_overlapping_sets_are_stored_once_and_load_alone(spark, tmp_path):
