@@ -69,7 +69,7 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
 
 
 def frees_memory(task: Callable) -> Callable:
-    """Make a task function hand the memory that it has freed back to the system when it ends.
+    """Make a generator over a partition, or a function of a group, hand freed memory back when it ends.
 
     Python workers outlive their tasks. Left alone, they hold on to their peak while the executor's JVM
     needs the room for the next stage.

@@ -126,8 +126,8 @@ class SearchIndex:
 def _inverted(rows: DataFrame, row_id: Column, cluster: Column, max_bytes: int, max_rows: int) -> DataFrame:
     @frees_memory
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = by_text_size(batches, max_bytes, math.ceil(max_bytes / max_rows))
-        return (Postings.invert(part).to_row() for part in parts)
+        for part in by_text_size(batches, max_bytes, math.ceil(max_bytes / max_rows)):
+            yield Postings.invert(part).to_row()
 
     narrow = rows.select(row_id.cast("bigint").alias("id"), whole_text(), cluster.alias("cluster"))
     return narrow.mapInArrow(invert, POSTINGS_SCHEMA)
