@@ -14,7 +14,6 @@ from lapsecast.models.stumps import Stump, fit_stump
 from lapsecast.models.trees import TreeModel
 from lapsecast.models.vectors import TrainingSet
 from lapsecast.sources import filesystem
-from lapsecast.sources.workspace import shared_folder
 
 # A stump's error counts as 0, or as one half, when it is this close to it.
 _ERROR_TOLERANCE = 1e-10
@@ -24,7 +23,6 @@ def fit_gradient_boosting(train: TrainingSet, spec: ModelSpec) -> TreeModel:
     """Boost trees on the log loss, by MLlib, which cuts its lineage by checkpoints in the shared folder."""
     if spec["learning_rate"] > 1:
         raise CannotFit(f"a learning rate of {spec['learning_rate']} overshoots; boosting takes rates up to 1")
-    shared_folder(train.rows.sparkSession)
     estimator = GBTClassifier(
         maxIter=spec["n_estimators"],
         maxDepth=spec.depth_limit,

@@ -76,14 +76,17 @@ def fit_grid(
 ) -> list[Fit]:
     """Fit every model on the complete train rows, which ``keys`` identify.
 
-    The models are fitted side by side on one cached copy of the rows. One that cannot be fitted is
+    The models are fitted side by side on one stored copy of the rows. One that cannot be fitted is
     recorded as skipped. Trees and neighbors can be fitted on a single class, and then give every row
     the same score.
     """
     train = complete_rows(train, features, label)
     encoder = FeatureEncoder.learn(train, features)
-    with training_set(train, encoder, label, keys) as data:
-        return in_parallel(train.sparkSession, [partial(_fit_one, data, encoder, spec) for spec in specs])
+    data = training_set(train, encoder, label, keys)
+    # Large ensembles take longest, so they start first.
+    ordered = sorted(specs, key=lambda spec: -spec.parameters.get("n_estimators", 1))
+    fits = in_parallel(train.sparkSession, [partial(_fit_one, data, encoder, spec) for spec in ordered])
+    return [fits[ordered.index(spec)] for spec in specs]
 
 
 def _fit_one(data: TrainingSet, encoder: FeatureEncoder, spec: ModelSpec) -> Fit:

@@ -17,7 +17,6 @@ from lapsecast.models.base import Model
 from lapsecast.models.grid import FEATURE_RULES, ModelSpec
 from lapsecast.models.stumps import fit_stump
 from lapsecast.models.vectors import TrainingSet
-from lapsecast.sources.workspace import shared_folder
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,6 @@ def fit_trees(train: TrainingSet, spec: ModelSpec) -> Model:
         # Otherwise all trees grown so far travel with the tasks of every level.
         cacheNodeIds=spec.depth_limit > 1,
     )
-    shared_folder(train.rows.sparkSession)
     return TreeModel(estimator.fit(train.rows) if spec["criterion"] == "gini" else _fit_unpruned(estimator, train))
 
 

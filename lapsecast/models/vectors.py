@@ -1,8 +1,7 @@
 """Turning feature columns into the vectors that models learn from."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lapsecast.functions.numbers import finite
+from lapsecast.sources.workspace import checkpointed
 
 # A model holds its vocabulary in memory and sends it to every task, so a larger one is refused.
 MAX_INDICATORS = 4_000_000
@@ -81,9 +81,8 @@ class TrainingSet:
     width: int
 
 
-@contextmanager
-def training_set(train: DataFrame, encoder: FeatureEncoder, label: str, keys: Sequence[str]) -> Iterator[TrainingSet]:
-    """Keep a train set cached while models pass over it.
+def training_set(train: DataFrame, encoder: FeatureEncoder, label: str, keys: Sequence[str]) -> TrainingSet:
+    """Encode a train set once and store it, so that the many passes of the models do not carry its lineage.
 
     Rows are dealt and sorted by a hash of their keys, into a number of tasks that follows from the rows
     alone. A fit thus depends neither on their order, nor on the cluster, nor on which tasks ran again.
@@ -97,10 +96,7 @@ def training_set(train: DataFrame, encoder: FeatureEncoder, label: str, keys: Se
     dealt = dealt.repartition(partitions, "_key").sortWithinPartitions("_key")
     features = F.col("features").alias("features", metadata=_attributes([*flags, *[True] * len(encoder.vocabulary)]))
     rows = encoder.encode(dealt).select(F.col("_key").alias("row_key"), F.col("_label").alias("label"), features)
-    try:
-        yield TrainingSet(rows.persist(), keys, size, positives, width)
-    finally:
-        rows.unpersist()
+    return TrainingSet(checkpointed(rows), keys, size, positives, width)
 
 
 def row_key(keys: Sequence[str]) -> Column:

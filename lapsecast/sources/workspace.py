@@ -64,6 +64,14 @@ def materialize(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but the partitions and the order within them stay exactly as they are."""
+    shared_folder(rows.sparkSession)
+    stored = rows.checkpoint()
+    _tables_in_scope.get([]).append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that :func:`materialize` writes within the block, and nothing else, when it ends.
