@@ -24,6 +24,8 @@ _NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum()
 # Byte tables for split_words. Both lower-case A to Z; words end at ASCII white space, or also at ASCII punctuation.
 AT_SPACES = bytes.maketrans(_UPPER, _LOWER)
 AT_PUNCTUATION = bytes.maketrans(_UPPER + _NOT_ALPHANUMERIC, _LOWER + b" " * len(_NOT_ALPHANUMERIC))
+# With this one, words end at ASCII white space and keep their case.
+AS_WRITTEN = bytes(range(256))
 
 
 class Words(NamedTuple):
@@ -121,7 +123,7 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 
 
 def split_words(texts: pa.Array, table: bytes) -> Words:
-    """The words of each text, by :data:`AT_SPACES` or :data:`AT_PUNCTUATION`."""
+    """The words of each text, by :data:`AT_SPACES`, :data:`AT_PUNCTUATION` or :data:`AS_WRITTEN`."""
     data, offsets = text_bytes(texts)
     lists = pc.ascii_split_whitespace(as_texts(data.tobytes().translate(table), offsets))
     is_word = pc.greater(pc.binary_length(lists.flatten()), 0)
