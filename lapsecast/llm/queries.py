@@ -9,14 +9,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.llm import frames
 from lapsecast.llm.batches import small_batches
 from lapsecast.llm.corpus import load
 from lapsecast.llm.decontamination import find_contamination
 from lapsecast.llm.expressions import joined_set
+from lapsecast.llm.infilling import Infilling
 from lapsecast.llm.jaccard import JaccardJoin
 from lapsecast.llm.license_rules import BASE_PHRASES
 from lapsecast.llm.license_scan import scan_licenses
 from lapsecast.llm.mixing import Recipe, plan_mix
+from lapsecast.llm.periodic_runs import collapse_runs, most_repeated
+from lapsecast.llm.quality import judge_quality
 from lapsecast.llm.search import SearchIndex
 from lapsecast.llm.secret_scan import GENERIC_RULES, scan_secrets
 from lapsecast.llm.substring_dedup import remove_repeated_passages
@@ -174,6 +178,44 @@ def secret_spans(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the fixed rules and resembles the others of its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    with temporary_tables(spark) as keep:
+        judged = judge_quality(load(spark, data_dir, "documents"))
+        return keep(judged.select("doc_id", *counts, "base_failed", "kept", "distance", "oddest_statistic"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repeated run, and digests of all its runs and of the collapsed text."""
+
+    def line_of(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    report = collapse_runs(docs).withColumn("top", most_repeated(F.col("runs"))).select(
+        "doc_id",
+        _count(F.col("runs")).alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line_of), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+    with small_batches(docs.sparkSession):
+        return materialize(report)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the corpus as frames and rearrange it for infilling: each document's cuts, and digests there and back."""
+    infilling, path = Infilling(), f"{output_folder(spark, output_dir)}/frames"
+    examples = infilling.apply(frames.FrameStore.write(load(spark, data_dir, "documents"), path, infilling.markers))
+    digests = {
+        "output_sha256": frames.sha256(F.col("output")),
+        "restored_sha256": frames.sha256(infilling.restore(F.col("output"), F.col("form"))),
+    }
+    with small_batches(spark):
+        return materialize(examples.withColumns(digests).drop("output").withColumnRenamed("n_chars", "n"))
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("bigint")
 
