@@ -13,18 +13,32 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def join(spark: SparkSession, folder: str, relative: str) -> str:
+    """The path that a relative one, which may step up by ``..``, leads to from a folder."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{folder}/{relative}").toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if the folder does not exist."""
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location, matching))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder of modest size to a new place, as a stream. Nothing is overwritten."""
+    remove_source = overwrite = False
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        *resolve(spark, source), *resolve(spark, target), remove_source, overwrite, spark._jsc.hadoopConfiguration()
+    )
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -55,3 +69,9 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value in a small JSON file."""
     return json.loads(read_text(spark, path))
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()

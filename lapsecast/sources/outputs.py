@@ -33,7 +33,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def _version_names(spark: SparkSession, path: str) -> list[re.Match]:
-    return [match for name in filesystem.list_names(spark, path) if (match := _VERSION_NAME.fullmatch(name))]
+    return [match for name in filesystem.list_names(spark, path, "v*") if (match := _VERSION_NAME.fullmatch(name))]
 
 
 def complete_versions(spark: SparkSession, path: str) -> Iterator[str]:
@@ -79,8 +79,13 @@ def write_files(
         write_csv(rows, folder, partition_by)
     else:
         rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder)
-    filesystem.write_json(rows.sparkSession, f"{folder}/{LAYOUT_FILE}", {"csv": csv, "schema": rows.schema.jsonValue()})
-    return _scan(rows.sparkSession, folder, rows.schema, csv)
+    return finish_files(rows.sparkSession, folder, rows.schema, csv)
+
+
+def finish_files(spark: SparkSession, folder: str, schema: StructType, csv: bool = False) -> DataFrame:
+    """Note the schema of a folder whose files are all written, and return its rows."""
+    filesystem.write_json(spark, f"{folder}/{LAYOUT_FILE}", {"csv": csv, "schema": schema.jsonValue()})
+    return _scan(spark, folder, schema, csv)
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`scratch_folder` that is removed when the enclosing :func:`temporary_tables` block ends."""
+    path = scratch_folder(spark, purpose)
+    _tables_in_scope.get([]).append(path)
+    return path
+
+
 def materialize(
     rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, Any] | None = None
 ) -> DataFrame:
@@ -56,8 +63,7 @@ def materialize(
 
     ``options`` are further settings of the Parquet writer.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    _tables_in_scope.get([]).append(path)
+    path = temporary_folder(rows.sparkSession, "table")
     # Without dictionaries a table is quicker to write, and its size says more about its size in memory.
     settings = {"parquet.enable.dictionary": False, **(options or {})}
     rows.write.options(**settings).partitionBy(*partition_by).parquet(path)
