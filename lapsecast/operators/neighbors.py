@@ -3,20 +3,24 @@
 The train rows are cut into compact blocks of bounded size. Each query first searches the block it
 falls in, which bounds the distance of its last neighbor, and is then sent only to the blocks that
 come that close. A task holds one block and one chunk of queries, and returns at most k rows for each.
+
+A point may also have any number of coordinates that are 0 or 1, listed by the positions of its ones. They add
+to every distance, so the bounds from the other coordinates hold, and they cost only as much as there are ones.
 """
 
 import math
-from dataclasses import replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.functions.numbers import stable_uniform
+from lapsecast.operators.block_directory import cut_into_blocks
 from lapsecast.operators.cogroups import as_lists, as_matrix, cogroup_in_chunks
-from lapsecast.operators.kdtree import MAX_AXES, Boxes, BoxTree, KdTree, build_tree, squared_distances, widest_axes
+from lapsecast.operators.kdtree import Boxes, squared_distances
 from lapsecast.operators.ranking import top_rows
 from lapsecast.sources.tables import small_table
 from lapsecast.sources.workspace import materialize
@@ -25,8 +29,6 @@ BLOCK_ROWS = 50_000
 QUERIES_PER_TASK = 6_000
 
 _NEIGHBORS = "neighbors array<struct<distance double, neighbor_id bigint, neighbor_label int>>"
-_SAMPLE_ROWS_PER_BLOCK = 64
-_FEWEST_SAMPLE_ROWS_PER_BLOCK = 8
 _MAX_VALUES_IN_MEMORY = 2**24
 _TRAIN_ROWS_PER_BOX = 160
 _QUERIES_PER_BOX = 32
@@ -39,18 +41,20 @@ def nearest_neighbors(
 ) -> DataFrame:
     """Find each query's ``k`` nearest train rows, ordered by distance and then by ``neighbor_id``.
 
-    Both tables have ``point``, an array of finite doubles. ``train`` also has a unique ``neighbor_id``
-    and a ``neighbor_label``. The other columns of ``queries`` identify a query and are returned with
+    Both tables have ``point``, an array of finite doubles, and may have ``flags``, the distinct positions at
+    which further coordinates are 1 and not 0. ``train`` also has a unique ``neighbor_id`` and a
+    ``neighbor_label``. The other columns of ``queries`` identify a query and are returned with
     ``neighbors``, an array of (distance, neighbor_id, neighbor_label). Without train rows there are no rows.
 
     The search is exact at ``thoroughness`` 1. Below that, regions are visited only within that share
     of the squared distance that an exact search must cover, which trades a few misses for speed.
     """
-    keys = [column for column in queries.columns if column != "point"]
+    place = ["point", "flags"] if "flags" in train.columns else ["point"]
+    keys = [column for column in queries.columns if column not in place]
     result_schema = f"{_ddl(queries.select(*keys))}, {_NEIGHBORS}"
     # Of any number of train rows at one point, only the k with the least ids can be a neighbor.
-    train = train.select(F.xxhash64("point").alias("_hash"), "point", "neighbor_id", "neighbor_label")
-    train = materialize(top_rows(train, ["_hash", "point"], ["neighbor_id"], k, "_copy").drop("_hash", "_copy"))
+    train = train.select(F.xxhash64(*place).alias("_hash"), *place, "neighbor_id", "neighbor_label")
+    train = materialize(top_rows(train, ["_hash", *place], ["neighbor_id"], k, "_copy").drop("_hash", "_copy"))
     size, width = train.agg(F.count("*"), F.max(F.array_size("point"))).first()
     if not size:
         return small_table(queries.sparkSession, [], result_schema)
@@ -59,12 +63,16 @@ def nearest_neighbors(
     chunk_rows = (min(QUERIES_PER_TASK, _MAX_VALUES_IN_MEMORY // width), 2 * block_rows)
     visits, block = queries.withColumn("_limit", F.lit(math.inf)), ["_block"] if size > block_rows else []
     if block:
-        train, tree = _cut_into_blocks(train, size, width, block_rows)
-        at_home = materialize(_with_block(visits, tree, width))
+        train, directory = cut_into_blocks(train, size, width, block_rows)
+        at_home = directory.with_home(visits)
         find_limits = partial(_limits_in_block, columns=queries.columns, width=width, k=k)
         limits = cogroup_in_chunks(at_home, train, block, find_limits, f"{_ddl(queries)}, _limit double", chunk_rows)
-        limits = limits.groupBy(*queries.columns).agg(F.min("_limit").alias("_limit"))
-        visits = materialize(_with_blocks_in_reach(limits, tree, width, thoroughness))
+        limits = materialize(limits.groupBy(*queries.columns).agg(F.min("_limit").alias("_limit")))
+        visits = directory.with_blocks_in_reach(
+            limits, lambda rows, gaps: _shortened(rows["_limit"].to_numpy(), gaps, thoroughness)
+        )
+        # A query's own block is searched without a limit.
+        visits = visits.withColumn("_limit", F.when(F.col("_is_home"), math.inf).otherwise(F.col("_limit")))
 
     find_neighbors = partial(_neighbors_in_block, keys=keys, width=width, k=k, thoroughness=thoroughness)
     found = cogroup_in_chunks(visits, train, block, find_neighbors, result_schema, chunk_rows)
@@ -76,55 +84,34 @@ def _ddl(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()
 
 
-def _cut_into_blocks(train: DataFrame, size: int, width: int, block_rows: int) -> tuple[DataFrame, BoxTree]:
-    """Choose block borders from a few rows per block, on the widest axes, then measure each block's true box."""
-
-    def sample(rows: int, values: Column, columns: int) -> np.ndarray:
-        drawn = train.where(stable_uniform(["neighbor_id"], seed=0) < rows / size)
-        return as_matrix(drawn.select(values).toArrow().column(0), columns)
-
-    axes, blocks = np.arange(width), math.ceil(size / block_rows)
-    if width > MAX_AXES:
-        rows = max(min(blocks * _SAMPLE_ROWS_PER_BLOCK, _MAX_VALUES_IN_MEMORY // width), _SAMPLE_ROWS_PER_BLOCK)
-        axes = widest_axes(sample(rows, F.col("point"), width))
-    room = _MAX_VALUES_IN_MEMORY // (blocks * len(axes))
-    per_block = max(min(room, _SAMPLE_ROWS_PER_BLOCK), _FEWEST_SAMPLE_ROWS_PER_BLOCK)
-    on_axes = F.array(*(F.col("point")[int(axis)] for axis in axes))
-    tree, _ = build_tree(sample(blocks * per_block, on_axes, len(axes)), per_block)
-    tree = replace(tree, axes=axes)
-    train = materialize(_with_block(train, tree, width))
-
-    corners = (F.array(*(extreme(F.col("point")[int(axis)]) for axis in tree.axes)) for extreme in (F.min, F.max))
-    blocks, *corners = train.groupBy("_block").agg(*corners).toArrow().columns
-    return train, tree.with_boxes(blocks.to_numpy(), *(as_matrix(corner, len(tree.axes)) for corner in corners))
+@dataclass(frozen=True)
+class _Points:
+    """Points within a task: a matrix of their dense coordinates, and their lists of flags if they have any."""
 
+    dense: np.ndarray
+    flags: pa.ListArray | None
 
-def _with_block(rows: DataFrame, tree: KdTree, width: int) -> DataFrame:
-    @F.arrow_udf("bigint")
-    def block_of(points: pa.Array) -> pa.Array:
-        return pa.array(tree.leaf_of(as_matrix(points, width)))
+    @classmethod
+    def of(cls, rows: pa.Table, width: int) -> "_Points":
+        flags = rows["flags"].combine_chunks() if "flags" in rows.schema.names else None
+        return cls(as_matrix(rows["point"], width), flags)
 
-    return rows.withColumn("_block", block_of("point"))
+    def __getitem__(self, rows: np.ndarray) -> "_Points":
+        return _Points(self.dense.take(rows, axis=0), None if self.flags is None else self.flags.take(rows))
 
-
-def _with_blocks_in_reach(queries: DataFrame, tree: BoxTree, width: int, thoroughness: float) -> DataFrame:
-    """One row per query and block to visit. The query's own block is searched without a limit."""
-
-    @F.arrow_udf("struct<home bigint, near array<bigint>>")
-    def blocks_of(points: pa.Array, limits: pa.Array) -> pa.Array:
-        matrix = as_matrix(points, width)
-        reach = _shortened(limits.to_numpy(), tree.squared_gaps(matrix), thoroughness)
-        owners, leaves = tree.leaves_within(matrix, reach)
-        near = as_lists(owners, pa.array(leaves), len(matrix))
-        return pa.StructArray.from_arrays([tree.leaf_of(matrix), near], ["home", "near"])
-
-    home = F.col("_blocks.home")
-    return (
-        queries.withColumn("_blocks", blocks_of("point", "_limit"))
-        .withColumn("_block", F.explode_outer(F.array_union(F.array(home), "_blocks.near")))
-        .withColumn("_limit", F.when(F.col("_block") == home, math.inf).otherwise(F.col("_limit")))
-        .drop("_blocks")
-    )
+    def squared_distances(self, others: "_Points") -> tuple[np.ndarray, np.ndarray]:
+        """The squared distances of a few points to the others, and the exact part of them that is due to flags."""
+        distances = squared_distances(self.dense, others.dense)
+        if self.flags is None:
+            return distances, np.broadcast_to(0.0, distances.shape)
+        own = self.flags.flatten().dictionary_encode()
+        has_flag = np.zeros((len(distances), len(own.dictionary)))
+        has_flag[self.flags.value_parent_indices(), own.indices] = 1
+        codes = pc.index_in(others.flags.flatten(), own.dictionary)
+        holders, codes = others.flags.value_parent_indices().filter(codes.is_valid()), codes.drop_null().to_numpy()
+        shared = np.array([np.bincount(holders, flags[codes], len(others.dense)) for flags in has_flag])
+        differing = has_flag.sum(axis=1)[:, None] + others.flags.value_lengths().to_numpy() - 2 * shared
+        return distances + differing, differing
 
 
 def _shortened(limit: np.ndarray, floor: np.ndarray, thoroughness: float) -> np.ndarray:
@@ -136,11 +123,12 @@ def _limits_in_block(queries: pa.Table, train: pa.Table, columns: list[str], wid
     """Add a squared distance within which each query has k neighbors in this block, or infinity if it has fewer."""
     limits = np.full(len(queries), math.inf)
     if len(queries) and len(train) >= k:
-        here, there = as_matrix(queries["point"], width), as_matrix(train["point"], width)
-        boxes = Boxes.around(there, _TRAIN_ROWS_PER_BOX)
-        for members in Boxes.around(here, _QUERIES_PER_BOX):
-            closest = boxes.members_of(_closest_boxes(boxes, boxes.squared_gaps(here[members]), k))
-            limits[members] = _kth_limit(here[members], squared_distances(here[members], there[closest]), k)
+        here, there = _Points.of(queries, width), _Points.of(train, width)
+        boxes = Boxes.around(there.dense, _TRAIN_ROWS_PER_BOX)
+        for members in Boxes.around(here.dense, _QUERIES_PER_BOX):
+            points = here[members]
+            closest = boxes.members_of(_closest_boxes(boxes, boxes.squared_gaps(points.dense), k))
+            limits[members] = _kth_limit(points.dense, points.squared_distances(there[closest])[0], k)
     return queries.select(columns).append_column("_limit", pa.array(limits))
 
 
@@ -160,13 +148,13 @@ def _search_block(
     """Query numbers, ascending, each with up to ``k`` train rows within its limit and their squared distances."""
     if not len(queries) or not len(train):
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-    here, there = as_matrix(queries["point"], width), as_matrix(train["point"], width)
+    here, there = _Points.of(queries, width), _Points.of(train, width)
     limits, ids, k = queries["_limit"].to_numpy(), train["neighbor_id"].to_numpy(), min(k, len(train))
-    boxes, found = Boxes.around(there, _TRAIN_ROWS_PER_BOX), []
-    for members in Boxes.around(here, _QUERIES_PER_BOX):
+    boxes, found = Boxes.around(there.dense, _TRAIN_ROWS_PER_BOX), []
+    for members in Boxes.around(here.dense, _QUERIES_PER_BOX):
         points = here[members]
-        owners, rows = _candidates(points, limits[members], there, boxes, k, thoroughness)
-        squared = ((points[owners] - there[rows]) ** 2).sum(axis=1)
+        owners, rows, by_flags = _candidates(points, limits[members], there, boxes, k, thoroughness)
+        squared = ((points.dense[owners] - there.dense[rows]) ** 2).sum(axis=1) + by_flags
         order = np.lexsort((ids[rows], np.sqrt(squared), owners))
         order = order[np.arange(len(owners)) - np.searchsorted(owners, owners) < k]
         found.append((members[owners[order]], rows[order], squared[order]))
@@ -176,21 +164,22 @@ def _search_block(
 
 
 def _candidates(
-    points: np.ndarray, limits: np.ndarray, there: np.ndarray, boxes: Boxes, k: int, thoroughness: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a point and a train row, among which are the point's ``k`` nearest within its limit."""
-    gaps, visited = boxes.squared_gaps(points), np.zeros(len(boxes.sizes), bool)
+    points: _Points, limits: np.ndarray, there: _Points, boxes: Boxes, k: int, thoroughness: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a point and a train row, among them its ``k`` nearest within its limit, with the flags that differ."""
+    gaps, visited = boxes.squared_gaps(points.dense), np.zeros(len(boxes.sizes), bool)
     if (unlimited := np.isinf(limits)).any():
         visited[_closest_boxes(boxes, gaps[unlimited], k)] = True
-        limits = np.minimum(limits, _kth_limit(points, squared_distances(points, there[boxes.members_of(visited)]), k))
+        distances, _ = points.squared_distances(there[boxes.members_of(visited)])
+        limits = np.minimum(limits, _kth_limit(points.dense, distances, k))
     visited |= (gaps <= _shortened(limits, gaps.min(axis=1), thoroughness)[:, None]).any(axis=0)
     rows = boxes.members_of(visited)
-    distances = squared_distances(points, there.take(rows, axis=0))
-    within = distances <= _widened(limits, points)[:, None]
-    if np.count_nonzero(within) > 2 * k * len(points):
-        within &= distances <= _kth_limit(points, distances, k)[:, None]
+    distances, by_flags = points.squared_distances(there[rows])
+    within = distances <= _widened(limits, points.dense)[:, None]
+    if np.count_nonzero(within) > 2 * k * len(limits):
+        within &= distances <= _kth_limit(points.dense, distances, k)[:, None]
     owners, columns = np.divmod(np.flatnonzero(within), len(rows))
-    return owners, rows[columns]
+    return owners, rows[columns], by_flags[owners, columns]
 
 
 def _closest_boxes(boxes: Boxes, gaps: np.ndarray, k: int) -> np.ndarray:
