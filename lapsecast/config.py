@@ -31,6 +31,9 @@ class RunConfig:
     names the record columns to take from the previous year. With ``feature_table`` the rows are used
     as they are, and ``features`` names the model inputs: by default all but the target, the keys and
     the split column. Without splits, the whole table is both train and test set.
+
+    A change of the input is noticed by the names, sizes and times of its files. Where files may be replaced
+    with all three intact, ``compare_rows`` has the rows read and compared as well.
     """
 
     name: str
@@ -52,6 +55,7 @@ class RunConfig:
     rank_at_bp: int = 10
     summarize: bool = False
     keep_test_sets: bool = False
+    compare_rows: bool = False
 
     def __post_init__(self) -> None:
         spans = [span for split in self.splits for span in (split.train, split.test)]

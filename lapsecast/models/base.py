@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,6 +25,10 @@ class Model(ABC):
             rows = model.with_score(rows, output)
         return rows
 
+    def importances(self, spark: SparkSession, width: int) -> np.ndarray | None:
+        """How much each of the ``width`` inputs matters, in any unit; None if the model does not tell."""
+        return None
+
     @abstractmethod
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""

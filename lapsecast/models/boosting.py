@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,10 @@ class AdaBoostModel(Model):
         total = sum(self.votes)
         return rows.withColumn(output, F.least(self.votes_for_one() / total, F.lit(1.0)) if total else F.lit(0.5))
 
+    def importances(self, spark: SparkSession, width: int) -> np.ndarray:
+        voted = (vote * stump.importances(spark, width) for stump, vote in zip(self.stumps, self.votes))
+        return sum(voted, np.zeros(width))
+
     def save(self, spark: SparkSession, path: str) -> None:
         filesystem.write_json(spark, f"{path}/stumps.json", asdict(self))
 

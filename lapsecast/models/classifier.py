@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsecast.models.base import Model
 from lapsecast.models.boosting import AdaBoostModel
+from lapsecast.models.forests import ForestModel
 from lapsecast.models.grid import ModelSpec
 from lapsecast.models.linear import LinearModel
 from lapsecast.models.nearest import NeighborModel
@@ -15,7 +16,7 @@ from lapsecast.models.vectors import FeatureEncoder
 from lapsecast.sources import filesystem
 from lapsecast.sources.outputs import new_version, required_version
 
-_TYPES = {kind.__name__: kind for kind in (LinearModel, Stump, TreeModel, AdaBoostModel, NeighborModel)}
+_TYPES = {kind.__name__: kind for kind in (LinearModel, Stump, TreeModel, ForestModel, AdaBoostModel, NeighborModel)}
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,14 @@ class Classifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the classifier at ``path``, where it replaces an earlier one only once it is whole."""
-        description = {"type": type(self.model).__name__, "spec": asdict(self.spec), "encoder": asdict(self.encoder)}
         with new_version(spark, path) as folder:
-            self.model.save(spark, f"{folder}/model")
-            filesystem.write_json(spark, f"{folder}/classifier.json", description)
+            self.write(spark, folder)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier into a version of a path that the caller has begun."""
+        description = {"type": type(self.model).__name__, "spec": asdict(self.spec), "encoder": asdict(self.encoder)}
+        self.model.save(spark, f"{folder}/model")
+        filesystem.write_json(spark, f"{folder}/classifier.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":

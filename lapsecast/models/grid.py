@@ -13,8 +13,8 @@ MAX_DEPTH = 30
 _GROWTH = {"max_bins": 64, "min_samples_leaf": 1}
 _TREE = {"criterion": "gini", "max_depth": None, "max_features": None, **_GROWTH}
 FAMILIES: dict[str, dict[str, Any]] = {
-    "logistic": {"C": 1.0, "penalty": "l2", "max_iter": 100},
-    "svm": {"C": 1.0, "penalty": "l2", "loss": "hinge", "max_iter": 100},
+    "logistic": {"C": 1.0, "penalty": "l2", "max_iter": 100, "ddof": 1},
+    "svm": {"C": 1.0, "penalty": "l2", "loss": "hinge", "max_iter": 100, "ddof": 1},
     "knn": {"n_neighbors": 5, "weights": "uniform", "metric": "euclidean"},
     "tree": _TREE,
     "forest": {**_TREE, "n_estimators": 10, "max_features": "sqrt", "max_samples": 1.0},
@@ -43,6 +43,7 @@ FEATURE_RULES = {"sqrt": math.sqrt, "auto": math.sqrt, "log2": math.log2}
 
 _CHOICES = {
     "penalty": ("l1", "l2"),
+    "ddof": (0, 1),
     "loss": ("hinge", "squared_hinge"),
     "weights": ("uniform", "distance"),
     "metric": ("euclidean", "minkowski"),
@@ -80,7 +81,7 @@ def model(name: str, family: str, **parameters: Any) -> ModelSpec:
         if key not in values:
             raise ValueError(f"{name}: {family} has no parameter {key!r}")
         if key in _CHOICES and value not in _CHOICES[key]:
-            raise ValueError(f"{name}: {key} must be one of {', '.join(_CHOICES[key])}")
+            raise ValueError(f"{name}: {key} must be one of {', '.join(map(str, _CHOICES[key]))}")
         is_unlimited = key == "max_depth" and value is None
         if key in _POSITIVE and not is_unlimited and not (isinstance(value, (int, float)) and value > 0):
             raise ValueError(f"{name}: {key} must be a positive number")

@@ -1,6 +1,7 @@
 """Logistic regression and linear support vector machines.
 
 Both minimise C times the summed loss plus a penalty on the weights of standardised features.
+``ddof`` is 1 to standardise by the sample's standard deviation, and 0 for the population's.
 The intercept is free, and the fitted weights apply to the features as they are.
 """
 
@@ -19,11 +20,15 @@ from lapsecast.sources import filesystem
 
 @dataclass(frozen=True)
 class LinearModel(Model):
-    """Scores by the signed margin, or by its logistic function if the model gives probabilities."""
+    """Scores by the signed margin, or by its logistic function if the model gives probabilities.
+
+    ``standard_weights`` are those of the standardised features, which can be compared with each other.
+    """
 
     weights: list[float]
     intercept: float
     gives_probability: bool
+    standard_weights: list[float] | None = None
 
     def with_score(self, rows: DataFrame, output: str) -> DataFrame:
         weights = F.lit(np.array(self.weights))
@@ -32,6 +37,9 @@ class LinearModel(Model):
         )
         return rows.withColumn(output, 1 / (1 + F.exp(-margin)) if self.gives_probability else margin)
 
+    def importances(self, spark: SparkSession, width: int) -> np.ndarray | None:
+        return self.standard_weights and np.abs(self.standard_weights)
+
     def save(self, spark: SparkSession, path: str) -> None:
         filesystem.write_json(spark, f"{path}/weights.json", asdict(self))
 
@@ -41,11 +49,13 @@ class LinearModel(Model):
 
 
 def _fit_by_mllib(estimator: LogisticRegression | LinearSVC, train: TrainingSet, spec: ModelSpec) -> LinearModel:
-    # MLlib averages the loss where C weighs its sum.
-    estimator.setRegParam(1 / (spec["C"] * train.size)).setMaxIter(spec["max_iter"])
-    fitted = estimator.fit(train.rows)
-    gives_probability = isinstance(estimator, LogisticRegression)
-    return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept, gives_probability)
+    # MLlib averages the loss where C weighs its sum, and always standardises by the sample's deviation.
+    rescaling = ((train.size - 1) / (train.size - spec["ddof"])) ** 0.5
+    strength = (rescaling if spec["penalty"] == "l1" else rescaling**2) / (spec["C"] * train.size)
+    fitted = estimator.setRegParam(strength).setMaxIter(spec["max_iter"]).fit(train.rows)
+    weights, gives_probability = fitted.coefficients.toArray(), isinstance(estimator, LogisticRegression)
+    standard_weights = weights * train.deviations * rescaling
+    return LinearModel(weights.tolist(), fitted.intercept, gives_probability, standard_weights.tolist())
 
 
 def fit_logistic(train: TrainingSet, spec: ModelSpec) -> LinearModel:

@@ -3,13 +3,12 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.models.base import Model
 from lapsecast.models.grid import ModelSpec
-from lapsecast.models.vectors import TrainingSet, row_key
+from lapsecast.models.vectors import TrainingSet, numbers_and_flags, row_key
 from lapsecast.operators.neighbors import nearest_neighbors
 from lapsecast.sources import filesystem
 from lapsecast.sources.workspace import materialize
@@ -35,13 +34,15 @@ class NeighborModel(Model):
     """The train rows themselves, which stay a distributed table.
 
     A scored row with the ``keys`` and features of a train row is that row, and is its own first neighbor
-    however many others have equal features.
+    however many others have equal features. The first ``numbers`` inputs are compared as they are; the
+    rest are indicators, which stay sparse.
     """
 
     train: DataFrame
     keys: Sequence[str]
     k: int
     weights: str
+    numbers: int
 
     def with_score(self, rows: DataFrame, output: str) -> DataFrame:
         return self.with_scores(rows, {output: self})
@@ -50,20 +51,20 @@ class NeighborModel(Model):
     def with_scores(cls, rows: DataFrame, models: Mapping[str, "NeighborModel"]) -> DataFrame:
         """One search for the largest k serves all models."""
         largest = max(models.values(), key=lambda model: model.k)
-        point = vector_to_array("features").alias("point")
-        train = largest.train.select(point, "row_key", F.col("label").cast("int"))
-        train = train.toDF("point", "neighbor_id", "neighbor_label")
+        place = numbers_and_flags(largest.numbers)
+        train = largest.train.select(*place, "row_key", F.col("label").cast("int"))
+        train = train.toDF("point", "flags", "neighbor_id", "neighbor_label")
         rows = materialize(rows.withColumn("_query", F.monotonically_increasing_id()))
         votes = {name: neighbor_vote(F.slice("neighbors", 1, model.k), model.weights) for name, model in models.items()}
-        found = nearest_neighbors(rows.select("_query", point), train, largest.k)
+        found = nearest_neighbors(rows.select("_query", *place), train, largest.k)
         if set(largest.keys) <= set(rows.columns):
-            identified = rows.select("_query", point, row_key(largest.keys).alias("neighbor_id"))
-            found = _with_itself_first(found, identified.join(train, ["neighbor_id", "point"]))
+            identified = rows.select("_query", *place, row_key(largest.keys).alias("neighbor_id"))
+            found = _with_itself_first(found, identified.join(train, ["neighbor_id", "point", "flags"]))
         return rows.join(found.withColumns(votes), "_query").drop("_query", "neighbors")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.train.write.parquet(f"{path}/train")
-        settings = {"keys": self.keys, "k": self.k, "weights": self.weights}
+        settings = {"keys": self.keys, "k": self.k, "weights": self.weights, "numbers": self.numbers}
         filesystem.write_json(spark, f"{path}/settings.json", settings)
 
     @classmethod
@@ -80,4 +81,4 @@ def _with_itself_first(found: DataFrame, own_rows: DataFrame) -> DataFrame:
 
 def fit_neighbors(train: TrainingSet, spec: ModelSpec) -> NeighborModel:
     """Nothing is learned; all the work happens when rows are scored."""
-    return NeighborModel(train.rows, train.keys, spec["n_neighbors"], spec["weights"])
+    return NeighborModel(train.rows, train.keys, spec["n_neighbors"], spec["weights"], len(train.encoder.numbers))

@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,9 @@ class Stump(Model):
     def with_score(self, rows: DataFrame, output: str) -> DataFrame:
         return rows.withColumn(output, self.score())
 
+    def importances(self, spark: SparkSession, width: int) -> np.ndarray:
+        return (np.arange(width) == self.position) * float(self.left_rate != self.right_rate)
+
     def save(self, spark: SparkSession, path: str) -> None:
         filesystem.write_json(spark, f"{path}/stump.json", asdict(self))
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from lapsecast.models.base import CannotFit, Model
 from lapsecast.models.boosting import fit_adaboost, fit_gradient_boosting
 from lapsecast.models.classifier import Classifier
+from lapsecast.models.forest_parts import Part, plan_parts, stored_part
+from lapsecast.models.forests import assemble_forest
 from lapsecast.models.grid import ModelSpec
 from lapsecast.models.linear import fit_logistic, fit_svm
 from lapsecast.models.nearest import fit_neighbors
-from lapsecast.models.trees import fit_trees
-from lapsecast.models.vectors import FeatureEncoder, TrainingSet, training_set
+from lapsecast.models.pool import Job, run_jobs
+from lapsecast.models.trees import driver_bytes, fit_tree, obstacle_to_growing
+from lapsecast.models.vectors import TrainingSet, training_set
 from lapsecast.operators.joins import stack
 from lapsecast.operators.transforms import is_complete
-from lapsecast.session import in_parallel
+from lapsecast.sources.workspace import temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +35,9 @@ _TRAINERS = {
     "logistic": fit_logistic,
     "svm": fit_svm,
     "knn": fit_neighbors,
-    "tree": fit_trees,
-    "forest": fit_trees,
-    "bagging": fit_trees,
+    "tree": fit_tree,
+    "forest": assemble_forest,
+    "bagging": assemble_forest,
     "boosting": fit_gradient_boosting,
     "adaboost": fit_adaboost,
 }
@@ -80,37 +83,71 @@ def fit_grid(
     recorded as skipped. Trees and neighbors can be fitted on a single class, and then give every row
     the same score.
     """
-    train = complete_rows(train, features, label)
-    encoder = FeatureEncoder.learn(train, features)
-    data = training_set(train, encoder, label, keys)
-    # Large ensembles take longest, so they start first.
-    ordered = sorted(specs, key=lambda spec: -spec.parameters.get("n_estimators", 1))
-    fits = in_parallel(train.sparkSession, [partial(_fit_one, data, encoder, spec) for spec in ordered])
-    return [fits[ordered.index(spec)] for spec in specs]
+    data = training_set(complete_rows(train, features, label), features, label, keys)
+    return run_jobs(train.sparkSession, fit_jobs(data, specs))
 
 
-def _fit_one(data: TrainingSet, encoder: FeatureEncoder, spec: ModelSpec) -> Fit:
+def fit_jobs(
+    data: TrainingSet, specs: Sequence[ModelSpec], finish: Callable[[Fit], Any] = lambda fit: fit
+) -> list[Job]:
+    """A job for each model, which hands its :class:`Fit` to ``finish`` and returns what that gives.
+
+    The job of a forest or a bag needs those that grow its parts, which several ensembles may share.
+    """
+    ensembles = [spec for spec in specs if _TRAINERS[spec.family] is assemble_forest and data.has_both_classes]
+    plans = plan_parts([spec for spec in ensembles if not obstacle_to_growing(data, spec)], data)
+    folder = f"{data.home or temporary_folder(data.rows.sparkSession, 'forests')}/forest_parts/{data.name}"
+
+    def job_of(spec: ModelSpec, call: Callable[[], Any]) -> Job:
+        return Job(call, cost=_passes(spec), driver_bytes=driver_bytes(data, spec))
+
+    def fit_and_finish(spec: ModelSpec, *parts: Part) -> Any:
+        return finish(_fit_one(data, spec, parts))
+
+    planned = {plan.name: plan for parts in plans.values() for plan in parts}
+    growing = {name: job_of(plan, partial(stored_part, data, plan, folder)) for name, plan in planned.items()}
+    return [
+        Job(partial(fit_and_finish, spec), [growing[plan.name] for plan in plans[spec.name]])
+        if spec.name in plans
+        else job_of(spec, partial(fit_and_finish, spec))
+        for spec in specs
+    ]
+
+
+def _passes(spec: ModelSpec) -> int:
+    """About how often a fit looks at each row."""
+    return spec.parameters.get("max_iter") or spec.parameters.get("n_estimators", 1) * (spec.depth_limit or 1)
+
+
+def _fit_one(data: TrainingSet, spec: ModelSpec, parts: Sequence[Part]) -> Fit:
     trainer = _TRAINERS[spec.family]
+    if trainer is assemble_forest and not parts:
+        # Where no parts could be planned, an ensemble fares like a single tree.
+        trainer = fit_tree
     try:
         if not data.size:
             raise CannotFit("there are no complete train rows")
-        if data.positives in (0, data.size) and trainer not in (fit_trees, fit_neighbors):
+        if not data.has_both_classes and trainer not in (fit_tree, fit_neighbors):
             raise CannotFit("the train rows lack a class")
-        return Fit(spec, data.size, data.positives, Classifier(spec, encoder, trainer(data, spec)))
+        return Fit(spec, data.size, data.positives, Classifier(spec, data.encoder, trainer(data, spec, *parts)))
     except CannotFit as obstacle:
         log.warning("skipping %s: %s", spec.name, obstacle)
         return Fit(spec, data.size, data.positives, reason=str(obstacle))
 
 
 def score_grid(fits: Iterable[Fit], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row of ``model_name``, the ``keep`` columns and ``score`` per row and fitted model.
+    """:func:`score_together` for the fitted models from one call of :func:`fit_grid`."""
+    return score_together([fit.classifier for fit in fits if fit.classifier], rows, keep)
+
+
+def score_together(classifiers: Iterable[Classifier], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row of ``model_name``, the ``keep`` columns and ``score`` per row and classifier.
 
-    The fits must come from one call of :func:`fit_grid`. Models of one type share a pass over the rows.
+    The classifiers must come from one train set. Models of one type share a pass over the rows.
     """
     by_type = defaultdict(list)
-    for fit in fits:
-        if fit.classifier:
-            by_type[type(fit.classifier.model)].append(fit.classifier)
+    for classifier in classifiers:
+        by_type[type(classifier.model)].append(classifier)
     if not by_type:
         return rows.select(F.lit("").alias("model_name"), *keep, F.lit(0.0).alias("score")).where(F.lit(False))
     encoded = next(iter(by_type.values()))[0].encoder.encode(rows).select(*keep, "features")

@@ -1,4 +1,4 @@
-"""Decision trees, random forests and bagged trees, grown and applied by MLlib.
+"""Decision trees and sub-forests, grown by MLlib.
 
 Gini trees are fitted as regression trees: on a label of 0 and 1 the variance is half the Gini impurity,
 and a leaf's mean is its share of label 1. Entropy trees are MLlib's classification trees.
@@ -6,6 +6,7 @@ and a leaf's mean is its share of label 1. Entropy trees are MLlib's classificat
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -13,11 +14,16 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.ml.wrapper import JavaPredictionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsecast.models.base import Model
+from lapsecast.models.base import CannotFit, Model
 from lapsecast.models.grid import FEATURE_RULES, ModelSpec
 from lapsecast.models.stumps import fit_stump
 from lapsecast.models.vectors import TrainingSet
 
+# What one of the expected nodes takes of the driver's heap while its tree grows.
+BYTES_PER_NODE = 400
+# The releases of Spark whose tree learner is known to take the arguments of _fit_unpruned.
+UNPRUNED_RELEASES = ("4.1.",)
+
 
 @dataclass(frozen=True)
 class TreeModel(Model):
@@ -32,6 +38,9 @@ class TreeModel(Model):
         outputs = {model.probabilityCol: output, model.rawPredictionCol: "", model.predictionCol: ""}
         return model.transform(rows, outputs).withColumn(output, vector_to_array(output)[1])
 
+    def importances(self, spark: SparkSession, width: int) -> np.ndarray:
+        return self.fitted.featureImportances.toArray()
+
     def save(self, spark: SparkSession, path: str) -> None:
         PipelineModel([self.fitted]).write().session(spark).save(path)
 
@@ -40,18 +49,32 @@ class TreeModel(Model):
         return cls(*PipelineModel.read().session(spark).load(path).stages)
 
 
-def fit_trees(train: TrainingSet, spec: ModelSpec) -> Model:
-    """Fit a tree, a forest or a bag. A single stump is exact; other trees choose among ``max_bins`` quantiles."""
-    is_single = spec.family == "tree"
-    features_per_split = _features_per_split(spec["max_features"], train.width)
-    if train.positives in (0, train.size) or (is_single and (spec.depth_limit, features_per_split) == (1, train.width)):
+def fit_tree(train: TrainingSet, spec: ModelSpec) -> Model:
+    """Fit a single tree. A stump is exact; deeper trees choose among ``max_bins`` quantiles."""
+    sees_all = _features_per_split(spec["max_features"], train.width) == train.width
+    if not train.has_both_classes or (spec.depth_limit == 1 and sees_all):
         return fit_stump(train, spec["criterion"])
+    return TreeModel(grow_trees(train, spec))
+
+
+def obstacle_to_growing(train: TrainingSet, spec: ModelSpec) -> str | None:
+    """Why :func:`grow_trees` would refuse, if it would."""
+    version = train.rows.sparkSession.version
+    if spec["criterion"] == "entropy" and not version.startswith(UNPRUNED_RELEASES):
+        return f"entropy trees other than single stumps are not supported on Spark {version}"
+    return None
+
+
+def grow_trees(train: TrainingSet, spec: ModelSpec) -> JavaPredictionModel:
+    """One MLlib fit: a single tree on all rows, or ``n_estimators`` trees on a resample each."""
+    if obstacle := obstacle_to_growing(train, spec):
+        raise CannotFit(obstacle)
     estimator = RandomForestRegressor() if spec["criterion"] == "gini" else RandomForestClassifier(impurity="entropy")
     estimator.setParams(
         numTrees=spec.parameters.get("n_estimators", 1),
-        bootstrap=not is_single,
+        bootstrap=spec.family != "tree",
         subsamplingRate=spec.parameters.get("max_samples", 1.0),
-        featureSubsetStrategy=str(features_per_split),
+        featureSubsetStrategy=str(_features_per_split(spec["max_features"], train.width)),
         maxDepth=spec.depth_limit,
         maxBins=spec["max_bins"],
         minInstancesPerNode=spec["min_samples_leaf"],
@@ -59,7 +82,19 @@ def fit_trees(train: TrainingSet, spec: ModelSpec) -> Model:
         # Otherwise all trees grown so far travel with the tasks of every level.
         cacheNodeIds=spec.depth_limit > 1,
     )
-    return TreeModel(estimator.fit(train.rows) if spec["criterion"] == "gini" else _fit_unpruned(estimator, train))
+    return estimator.fit(train.rows) if spec["criterion"] == "gini" else _fit_unpruned(estimator, train)
+
+
+def expected_nodes(train: TrainingSet, spec: ModelSpec) -> int:
+    """A generous estimate of one tree's nodes: all that its depth allows, or two per row of the rarer class."""
+    rare_rows = min(train.positives, train.size - train.positives) * spec.parameters.get("max_samples", 1.0)
+    return min(2 ** (spec.depth_limit + 1), 2 * int(min(rare_rows, train.size / spec["min_samples_leaf"])) + 1)
+
+
+def driver_bytes(train: TrainingSet, spec: ModelSpec) -> int:
+    """About how much of the driver's heap the trees of one MLlib fit take."""
+    trees = spec.parameters.get("n_estimators", 1) if spec.depth_limit else 0
+    return trees and trees * expected_nodes(train, spec) * BYTES_PER_NODE
 
 
 def _fit_unpruned(estimator: RandomForestClassifier, train: TrainingSet) -> RandomForestClassificationModel:

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -20,6 +23,8 @@ MAX_INDICATORS = 4_000_000
 ROWS_PER_TASK = 50_000
 # Trees hold every row densely while they grow.
 VALUES_PER_TASK = 16_000_000
+# MLlib takes the thresholds of a tree from a sample of at least this many rows.
+_THRESHOLD_SAMPLE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -72,21 +77,40 @@ class FeatureEncoder:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded train rows (``row_key``, ``label``, ``features``), the columns behind ``row_key``, and their counts."""
+    """Encoded train rows (``row_key``, ``label``, ``features``), the columns behind ``row_key``, and their counts.
+
+    Where the models of the set are kept for good, ``home`` is their folder, and ``name`` tells the set from others.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
+    encoder: FeatureEncoder
     size: int
     positives: int
-    width: int
+    home: str | None = None
+    name: str = "train"
+
+    @property
+    def width(self) -> int:
+        return len(self.encoder.numbers) + len(self.encoder.vocabulary)
+
+    @property
+    def has_both_classes(self) -> bool:
+        return 0 < self.positives < self.size
+
+    @cached_property
+    def deviations(self) -> np.ndarray:
+        """The sample standard deviation of every input."""
+        return self.rows.select(Summarizer.std(F.col("features"))).first()[0].toArray()
 
 
-def training_set(train: DataFrame, encoder: FeatureEncoder, label: str, keys: Sequence[str]) -> TrainingSet:
+def training_set(train: DataFrame, features: Sequence[str], label: str, keys: Sequence[str]) -> TrainingSet:
     """Encode a train set once and store it, so that the many passes of the models do not carry its lineage.
 
     Rows are dealt and sorted by a hash of their keys, into a number of tasks that follows from the rows
     alone. A fit thus depends neither on their order, nor on the cluster, nor on which tasks ran again.
     """
+    encoder = FeatureEncoder.learn(train, features)
     is_flag = (F.bool_and(F.col(name).cast("double").isin(0, 1)) for name in encoder.numbers)
     size, positives, *flags = train.agg(F.count("*"), F.count_if(F.col(label) == 1), *is_flag).first()
     width = len(encoder.input_names)
@@ -94,9 +118,10 @@ def training_set(train: DataFrame, encoder: FeatureEncoder, label: str, keys: Se
     inputs = [*encoder.numbers, *encoder.name_lists]
     dealt = train.select(row_key(keys).alias("_key"), F.col(label).cast("double").alias("_label"), *inputs)
     dealt = dealt.repartition(partitions, "_key").sortWithinPartitions("_key")
-    features = F.col("features").alias("features", metadata=_attributes([*flags, *[True] * len(encoder.vocabulary)]))
+    declared = [is_flag and size > _THRESHOLD_SAMPLE_ROWS for is_flag in (*flags, *[True] * len(encoder.vocabulary))]
+    features = F.col("features").alias("features", metadata=_attributes(declared))
     rows = encoder.encode(dealt).select(F.col("_key").alias("row_key"), F.col("_label").alias("label"), features)
-    return TrainingSet(checkpointed(rows), keys, size, positives, width)
+    return TrainingSet(checkpointed(rows), keys, encoder, size, positives)
 
 
 def row_key(keys: Sequence[str]) -> Column:
@@ -105,7 +130,10 @@ def row_key(keys: Sequence[str]) -> Column:
 
 
 def _attributes(flags: Sequence[bool]) -> dict:
-    """Tell MLlib which inputs are 0 or 1. It takes other thresholds from a sample, which may lack a rare indicator."""
+    """Tell MLlib which inputs are 0 or 1. It takes other thresholds from a sample, which may lack a rare indicator.
+
+    Where that sample is all rows, it finds the same splits untold, and grows them in about half the time.
+    """
     kinds = {"binary": [], "numeric": []}
     for position, is_flag in enumerate(flags):
         kinds["binary" if is_flag else "numeric"].append({"idx": position})
@@ -119,8 +147,31 @@ def vector_entries() -> Column:
     return F.arrays_zip(positions.alias("position"), vector["values"].alias("value"))
 
 
-def vector_value(position: int) -> Column:
+def vector_value(position: int | Column) -> Column:
     """One value of the ``features`` vector, without making a sparse one dense."""
     vector = F.unwrap_udt("features")
     stored_at = F.coalesce((F.array_position(vector["indices"], position) - 1).cast("int"), F.lit(position))
     return F.coalesce(F.get(vector["values"], stored_at), F.lit(0.0))
+
+
+def numbers_and_flags(numbers: int) -> tuple[Column, Column]:
+    """The ``features`` vector as ``point``, its first values, and ``flags``, the positions of its later ones.
+
+    Without any numbers the point is a single 0.
+    """
+    point = F.transform(F.sequence(F.lit(0), F.lit(numbers - 1)), vector_value) if numbers else F.lit([0.0])
+    flags = F.filter(vector_entries(), lambda entry: (entry.position >= numbers) & (entry.value != 0))["position"]
+    return point.alias("point"), flags.alias("flags")
+
+
+def dense_columns(vectors: pa.StructArray, positions: np.ndarray) -> np.ndarray:
+    """Within a task, the values of unwrapped vectors at some ascending positions, with a row per vector."""
+    stored, listed = vectors.field("values"), vectors.field("indices")
+    sizes = stored.value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(vectors)), sizes)
+    places = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    places[listed.is_valid().to_numpy(zero_copy_only=False)[rows]] = listed.flatten().to_numpy()
+    columns = np.minimum(np.searchsorted(positions, places), len(positions) - 1)
+    matrix, wanted = np.zeros((len(vectors), len(positions))), positions[columns] == places
+    matrix[rows[wanted], columns[wanted]] = stored.flatten().to_numpy()[wanted]
+    return matrix

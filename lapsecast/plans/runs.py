@@ -2,8 +2,9 @@
 
 Every run writes to a folder of its own, ``<output_dir>/<name>-<run id>``::
 
-    settings.json      the configuration and when the run started
-    models/            every fitted model, by name and split
+    settings.json      the configuration, and fingerprints of the input and of the feature sets
+    starts/            when the run was started, and started again
+    models/            the ledger of finished fits, by name and split, and the parts that forests share
     scores/            the score of every complete test row
     evaluations/       CSV with status, ROC-AUC and all measures at k, per model and split
     precision_recall/  curve points, one folder per model and split
@@ -11,26 +12,31 @@ Every run writes to a folder of its own, ``<output_dir>/<name>-<run id>``::
     test_sets/         with ``keep_test_sets``: each split's test features, for a later audit
     summary/, correlations/   with ``summarize``: CSV profiles of the cleaned input
 
-Once all of it is written, ``<output_dir>/<name>-LATEST`` is pointed at the folder.
+Once all of it is written, ``<output_dir>/<name>-LATEST`` is pointed at the folder. Until then
+``<name>-STARTED`` points at it, and a run with the same settings and the same rows carries on there.
 """
 
-import json
 import logging
 import posixpath
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 import lapsecast
 from lapsecast.config import LICENSE_RECORDS, RunConfig, load_config
 from lapsecast.models.classifier import Classifier
 from lapsecast.models.grid import ModelSpec
-from lapsecast.models.training import FIT_SCHEMA, Fit, complete_rows, fit_grid, score_grid
+from lapsecast.models.ledger import FitLedger
+from lapsecast.models.pool import run_jobs
+from lapsecast.models.training import FIT_SCHEMA, Fit, complete_rows, fit_grid, fit_jobs, score_together
+from lapsecast.models.vectors import TrainingSet, training_set
 from lapsecast.operators.enrichment import clean_joined
 from lapsecast.operators.generators import FeatureGenerator
 from lapsecast.operators.joins import stack
@@ -48,19 +54,32 @@ from lapsecast.operators.splits import SET_KEY, TEST, TRAIN, assign_splits, one_
 from lapsecast.operators.transforms import Step, apply_steps
 from lapsecast.session import in_parallel
 from lapsecast.sources import filesystem
-from lapsecast.sources.outputs import current_version, new_version, output_folder, read_files, write_files
+from lapsecast.sources.fingerprints import files_fingerprint, rows_fingerprint, settings_fingerprint
+from lapsecast.sources.outputs import (
+    complete_versions,
+    current_version,
+    finish_files,
+    new_version,
+    output_folder,
+    write_output,
+)
 from lapsecast.sources.tables import open_table, small_table
 from lapsecast.sources.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
 MODEL_AND_SPLIT = ["model_name", "split_index"]
-_FITS = f"split_index int, split_name string, {FIT_SCHEMA}, test_rows bigint, test_positives bigint"
+_FITS = f"split_index int, split_name string, {FIT_SCHEMA}, fitted_in int, test_rows bigint, test_positives bigint"
+_NO_ROWS = Row(rows=0, positives=0)
 
 SetStep = Callable[..., DataFrame]
 ScoringRule = Callable[[Classifier, DataFrame], DataFrame]
 
 
+class RunStopped(Exception):
+    """A run has made all the fits that it was allowed, and its grid is not whole yet."""
+
+
 @dataclass(frozen=True)
 class Plugins:
     """A team's own steps for a run.
@@ -95,21 +114,42 @@ class FeatureSets:
         """The test set of a split."""
         return one_set(self.rows, split_index, TEST)
 
+    def figures(self) -> dict[tuple[int, str], Row]:
+        """The ``rows``, ``positives`` and ``fingerprint`` of each set that has rows, by split and role."""
+        # The last bits of a computed mean depend on the order of the rows, and must not count as a change.
+        kinds, names = dict(self.rows.dtypes), [*self.keys, self.target, *self.features]
+        values = [F.col(name).cast("float") if kinds[name] == "double" else name for name in names]
+        per_set = self.rows.groupBy(*SET_KEY).agg(
+            F.count("*").alias("rows"),
+            F.count_if(F.col(self.target) == 1).alias("positives"),
+            rows_fingerprint(values).alias("fingerprint"),
+        )
+        return {(one.split_index, one.set_role): one for one in per_set.collect()}
+
 
 @dataclass(frozen=True)
 class Run:
-    """The folder of a finished run."""
+    """The folder of a run. It is ``reused`` if :func:`refresh_run` found it current."""
 
     spark: SparkSession
     folder: str
+    reused: bool = False
+
+    @property
+    def ledger(self) -> FitLedger:
+        return FitLedger(self.spark, f"{self.folder}/models")
+
+    def settings(self) -> dict[str, Any]:
+        """What the run was made with and from."""
+        return filesystem.read_json(self.spark, f"{self.folder}/settings.json")
 
     def table(self, name: str) -> DataFrame:
         """One of the run's tables, such as ``scores`` or ``evaluations``."""
-        return read_files(self.spark, f"{self.folder}/{name}")
+        return open_table(self.spark, f"{self.folder}/{name}")
 
     def model_path(self, model_name: str, split_index: int) -> str:
         """Where :meth:`Classifier.load` finds a fitted model."""
-        return f"{self.folder}/models/{model_name}/split-{split_index}"
+        return self.ledger.model_path(model_name, split_index)
 
     def classifier(self, model_name: str | None = None, split_index: int = 1) -> Classifier | None:
         """A stored model by name, by default the run's best. None if it could not be fitted on that split."""
@@ -119,60 +159,120 @@ class Run:
         name = model_name or (best.model_name if best else min(statuses, default=None))
         if name not in statuses:
             raise ValueError(f"{self.folder} has no model {name!r} for split {split_index}")
-        return Classifier.load(self.spark, self.model_path(name, split_index)) if statuses[name] == "fitted" else None
+        return self.ledger.classifier(name, split_index) if statuses[name] == "fitted" else None
 
     def test_set_path(self, split_index: int) -> str:
         """Where a split's test rows are, if the run was configured to keep them."""
         return f"{self.folder}/test_sets/split-{split_index}"
 
     def has_settings(self, config: RunConfig) -> bool:
-        """Whether the run was made with this configuration, from the version of its input that is current now."""
-        stored, wanted = filesystem.read_json(self.spark, f"{self.folder}/settings.json"), _settings(self.spark, config)
-        return all(stored[name] == value for name, value in json.loads(json.dumps(wanted, default=str)).items())
+        """Whether the run was made with this configuration and no plugins, from its input as it is now."""
+        stored, wanted = self.settings(), _settings(config, Plugins(), _input_fingerprint(self.spark, config))
+        return wanted["input"] is not None and _agree(stored, wanted)
+
+
+def _input_fingerprint(spark: SparkSession, config: RunConfig, source: DataFrame | str | None = None) -> dict | None:
+    """None for a DataFrame, of which nobody can tell later whether it has changed."""
+    path = config.input_path if source is None else source
+    if not isinstance(path, str):
+        return None
+    fingerprint = {"files": files_fingerprint(spark, path)}
+    if config.compare_rows:
+        table = open_table(spark, path)
+        fingerprint |= {"columns": table.columns, "rows": table.agg(rows_fingerprint(table.columns)).first()[0]}
+    return fingerprint
+
+
+def _settings(config: RunConfig, plugins: Plugins, input_fingerprint: dict | None) -> dict[str, Any]:
+    return {"config": asdict(config), "has_plugins": plugins != Plugins(), "input": input_fingerprint}
 
 
-def _settings(spark: SparkSession, config: RunConfig) -> dict:
-    return {"config": asdict(config), "input_version": config.input_path and current_version(spark, config.input_path)}
+def _agree(stored: Mapping[str, Any], wanted: Mapping[str, Any]) -> bool:
+    return settings_fingerprint({name: stored.get(name) for name in wanted}) == settings_fingerprint(wanted)
 
 
 def execute_run(
-    spark: SparkSession, config: RunConfig | str, source: DataFrame | str | None = None, plugins: Plugins = Plugins()
+    spark: SparkSession,
+    config: RunConfig | str,
+    source: DataFrame | str | None = None,
+    plugins: Plugins = Plugins(),
+    max_fits: int | None = None,
 ) -> Run:
-    """Carry out one run and publish it. ``source``, a table or a path, takes the place of ``input_path``."""
+    """Carry out one run and publish it. ``source``, a table or a path, takes the place of ``input_path``.
+
+    If the last run of this name was stopped, and had the same settings and rows, its finished fits are kept.
+    With ``max_fits`` the run stops by :class:`RunStopped` after that many, so a grid can be worked off in turns.
+    """
     config = load_config(config)
+    # Taken before the input is read, so that a change during the run is noticed by the next.
+    fingerprint = _input_fingerprint(spark, config, source)
     with temporary_tables(spark):
         table = cleaned_input(spark, config, source, plugins)
-        return run_on_sets(config, build_feature_sets(table, config, plugins), plugins, table)
+        return run_on_sets(config, build_feature_sets(table, config, plugins), plugins, table, fingerprint, max_fits)
+
+
+def refresh_run(spark: SparkSession, config: RunConfig | str, max_fits: int | None = None) -> Run:
+    """The published run of a configuration, made anew if the settings or the input files have changed since."""
+    config = load_config(config)
+    published = config.output_dir and latest_run(spark, config.output_dir, config.name)
+    if published and published.has_settings(config):
+        log.info("%s is current", published.folder)
+        return replace(published, reused=True)
+    return execute_run(spark, config, max_fits=max_fits)
 
 
 def run_on_sets(
-    config: RunConfig, sets: FeatureSets, plugins: Plugins = Plugins(), table: DataFrame | None = None
+    config: RunConfig,
+    sets: FeatureSets,
+    plugins: Plugins = Plugins(),
+    table: DataFrame | None = None,
+    input_fingerprint: dict | None = None,
+    max_fits: int | None = None,
 ) -> Run:
     """Fit, evaluate and publish on sets that are built already; ``table`` is the input to summarize, if wanted."""
-    spark = sets.rows.sparkSession
-    output, started = output_folder(spark, config.output_dir), datetime.now(timezone.utc)
-    run_name = f"{config.name}-{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    run = Run(spark, f"{output}/{run_name}")
-    log.info("starting %s", run.folder)
-    versions = {"library_version": lapsecast.__version__, "spark_version": spark.version}
-    settings = {**_settings(spark, config), "plugins": repr(plugins), "started_at": started, **versions}
-    filesystem.write_json(spark, f"{run.folder}/settings.json", settings)
+    spark, figures = sets.rows.sparkSession, sets.figures()
+    named = f"{output_folder(spark, config.output_dir)}/{config.name}"
+    made_from = {"features": sets.features, "sets": sorted(figures.values()), "library_version": lapsecast.__version__}
+    run, start = _start(spark, named, {**_settings(config, plugins, input_fingerprint), **made_from}, plugins)
 
+    with temporary_tables(spark):
+        entries = _fit_unfinished(run, start, config, sets, figures, max_fits)
     with temporary_tables(spark):
         if config.summarize and table is not None:
-            write_files(summarize(table, numeric_columns(table)), f"{run.folder}/summary", csv=True)
-            write_files(correlations(table, numeric_columns(table)), f"{run.folder}/correlations", csv=True)
-        split_jobs = [partial(_run_split, run, config, plugins, sets, index + 1) for index in range(len(config.splits))]
-        fits, scores = zip(*in_parallel(spark, split_jobs))
-        scores = write_files(stack(scores), f"{run.folder}/scores").withColumnRenamed(config.target, "outcome")
-        _evaluate(run, config, small_table(spark, (fit for split in fits for fit in split), _FITS), scores, sets.keys)
-
-    with new_version(spark, f"{output}/{config.name}-LATEST") as pointer:
-        filesystem.write_json(spark, f"{pointer}/run.json", {"run": run_name})
+            write_output(summarize(table, numeric_columns(table)), f"{run.folder}/summary", csv=True)
+            write_output(correlations(table, numeric_columns(table)), f"{run.folder}/correlations", csv=True)
+        for index in range(1, len(config.splits) + 1) if config.keep_test_sets else ():
+            write_output(sets.test_rows(index), run.test_set_path(index))
+        for entry in entries:
+            split, test = config.splits[entry["split_index"] - 1], figures.get((entry["split_index"], TEST), _NO_ROWS)
+            entry.update(split_name=split.name, test_rows=test.rows, test_positives=test.positives)
+        scores = _write_scores(run, config, plugins, sets, entries).withColumnRenamed(config.target, "outcome")
+        _evaluate(run, config, small_table(spark, entries, _FITS), scores, sets.keys)
+    _point(f"{named}-LATEST", run)
     log.info("published %s", run.folder)
     return run
 
 
+def _start(spark: SparkSession, named: str, settings: Mapping[str, Any], plugins: Plugins) -> tuple[Run, int]:
+    """The stopped run with these settings, or else a new one; and how often it has now been started."""
+    run, now = published_run(spark, f"{named}-STARTED"), datetime.now(timezone.utc)
+    if not run or run == published_run(spark, f"{named}-LATEST") or not _agree(run.settings(), settings):
+        run = Run(spark, f"{named}-{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}")
+        filesystem.write_json(spark, f"{run.folder}/settings.json", {**settings, "started_at": now})
+        _point(f"{named}-STARTED", run)
+    with new_version(spark, f"{run.folder}/starts") as folder:
+        start = {"started_at": now, "plugins": repr(plugins), "spark_version": spark.version}
+        filesystem.write_json(spark, f"{folder}/start.json", start)
+    starts = len(list(complete_versions(spark, f"{run.folder}/starts")))
+    log.info("start %d of %s", starts, run.folder)
+    return run, starts
+
+
+def _point(pointer_path: str, run: Run) -> None:
+    with new_version(run.spark, pointer_path) as pointer:
+        filesystem.write_json(run.spark, f"{pointer}/run.json", {"run": posixpath.basename(run.folder)})
+
+
 def latest_run(spark: SparkSession, output_dir: str, name: str) -> Run | None:
     """The run last published under a name, if there is one."""
     return published_run(spark, f"{output_dir}/{name}-LATEST")
@@ -190,12 +290,11 @@ def published_run(spark: SparkSession, latest_path: str) -> Run | None:
 def run_batch(spark: SparkSession, configs: Iterable[RunConfig | str]) -> Iterator[Run]:
     """Run configurations one after another, yielding each run once it is published.
 
-    A configuration that is already published with the same settings is not run again, so a batch that
-    was stopped carries on where it left off. All configurations are checked before the first starts.
+    A run that is published and current is not made again, so a batch that was stopped carries on where it
+    left off. All configurations are checked before the first starts.
     """
     for config in [load_config(config) for config in configs]:
-        published = config.output_dir and latest_run(spark, config.output_dir, config.name)
-        yield published if published and published.has_settings(config) else execute_run(spark, config)
+        yield refresh_run(spark, config)
 
 
 def batch_evaluations(spark: SparkSession, configs: Iterable[RunConfig | str]) -> DataFrame:
@@ -252,28 +351,55 @@ def _split_feature_table(table: DataFrame, config: RunConfig) -> DataFrame:
     return assign_splits(table, config.split_column, config.splits)
 
 
-def _run_split(
-    run: Run, config: RunConfig, plugins: Plugins, sets: FeatureSets, split_index: int
-) -> tuple[list[dict], DataFrame]:
-    """Fit and save one split's models. Returns a line for each fit, and the test scores."""
-    fits = sets.fit(split_index, config.models)
-    fitted = [fit for fit in fits if fit.classifier]
-    saves = [partial(fit.classifier.save, run.spark, run.model_path(fit.spec.name, split_index)) for fit in fitted]
-    in_parallel(run.spark, saves)
-
-    test, keep = sets.test_rows(split_index), [*sets.keys, config.target]
-    if config.keep_test_sets:
-        write_files(test, run.test_set_path(split_index))
-    by_own_rule = [
-        rule(fit.classifier, test).select(F.lit(fit.spec.name).alias("model_name"), *keep, "score")
-        for fit in fitted
-        if (rule := plugins.scoring.get(fit.spec.family))
-    ]
-    by_model = score_grid([fit for fit in fitted if fit.spec.family not in plugins.scoring], test, keep)
-    scores = stack([by_model, *by_own_rule]).withColumn("split_index", F.lit(split_index))
-    sizes = test.agg(F.count("*").alias("test_rows"), F.count_if(F.col(config.target) == 1).alias("test_positives"))
-    split = {"split_index": split_index, "split_name": config.splits[split_index - 1].name, **sizes.first().asDict()}
-    return [{**fit.describe(), **split} for fit in fits], scores.select(*MODEL_AND_SPLIT, *keep, "score")
+def _fit_unfinished(
+    run: Run, start: int, config: RunConfig, sets: FeatureSets, figures: Mapping[tuple, Row], max_fits: int | None
+) -> list[dict]:
+    """Make the fits that the ledger lacks, those of all splits in one pool, and return the entries of the grid."""
+    ledger, splits = run.ledger, range(1, len(config.splits) + 1)
+    entries = {(index, spec.name): ledger.entry(spec.name, index) for index in splits for spec in config.models}
+    unfinished = [fit for fit, entry in entries.items() if not entry]
+    trains = {index: figures.get((index, TRAIN), _NO_ROWS) for index in splits}
+    # Where the train rows lack a class there is nothing to learn, and no fit to count.
+    counted = [(index, name) for index, name in unfinished if 0 < trains[index].positives < trains[index].rows]
+    postponed = set(counted[max_fits:] if max_fits is not None else [])
+    due = [fit for fit in unfinished if fit not in postponed]
+
+    def encoded(index: int) -> TrainingSet:
+        train = training_set(one_set(sets.rows, index, TRAIN), sets.features, sets.target, sets.keys)
+        return replace(train, home=ledger.folder, name=f"split-{index}")
+
+    jobs, due_splits = {}, sorted({index for index, _ in due})
+    for index, train in zip(due_splits, in_parallel(run.spark, [partial(encoded, index) for index in due_splits])):
+        own = fit_jobs(train, config.models, partial(ledger.record, index, start))
+        jobs |= {(index, spec.name): job for spec, job in zip(config.models, own)}
+    entries.update(zip(due, run_jobs(run.spark, [jobs[fit] for fit in due])))
+    if postponed:
+        raise RunStopped(f"{run.folder} lacks {len(postponed)} of {len(entries)} fits; start it again to carry on")
+    return list(entries.values())
+
+
+def _write_scores(run: Run, config: RunConfig, plugins: Plugins, sets: FeatureSets, entries: list[dict]) -> DataFrame:
+    """Score the test sets with the models as they were saved, of which a job holds one family and split at a time."""
+    keep, names = [*sets.keys, config.target], defaultdict(list)
+    for entry in entries:
+        if entry["status"] == "fitted":
+            names[entry["split_index"], config.model(entry["model_name"]).family].append(entry["model_name"])
+
+    def write_family(folder: str, index: int, family: str) -> None:
+        classifiers, test = [run.ledger.classifier(name, index) for name in names[index, family]], sets.test_rows(index)
+        if rule := plugins.scoring.get(family):
+            scores = stack(rule(one, test).withColumn("model_name", F.lit(one.spec.name)) for one in classifiers)
+        else:
+            scores = score_together(classifiers, test, keep)
+        scores = scores.select("model_name", *keep, F.col("score").cast("double"))
+        scores.write.parquet(f"{folder}/split_index={index}/model_family={family}")
+
+    no_scores = score_together([], sets.rows, ["split_index", *keep]).select(*MODEL_AND_SPLIT, *keep, "score")
+    if not names:
+        return write_output(no_scores, f"{run.folder}/scores")
+    with new_version(run.spark, f"{run.folder}/scores") as folder:
+        in_parallel(run.spark, [partial(write_family, folder, *fits) for fits in names])
+        return finish_files(run.spark, folder, no_scores.schema)
 
 
 def _evaluate(run: Run, config: RunConfig, fits: DataFrame, scores: DataFrame, keys: Sequence[str]) -> None:
@@ -291,8 +417,8 @@ def _evaluate(run: Run, config: RunConfig, fits: DataFrame, scores: DataFrame, k
     in_parallel(
         run.spark,
         [
-            partial(write_files, fits.join(measured, MODEL_AND_SPLIT, "left"), f"{run.folder}/evaluations", csv=True),
-            partial(write_files, curves, f"{run.folder}/precision_recall", partition_by=MODEL_AND_SPLIT),
-            partial(write_files, best, f"{run.folder}/best_models", csv=True),
+            partial(write_output, fits.join(measured, MODEL_AND_SPLIT, "left"), f"{run.folder}/evaluations", csv=True),
+            partial(write_output, curves, f"{run.folder}/precision_recall", partition_by=MODEL_AND_SPLIT),
+            partial(write_output, best, f"{run.folder}/best_models", csv=True),
         ],
     )

@@ -3,6 +3,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import functions as F
 
 from lapsecast.models.classifier import Classifier
@@ -157,7 +158,8 @@ def test_logistic_regression_reaches_the_minimum_of_its_objective(fits, train):
 
 
 def test_each_bagged_tree_has_its_own_resample(fits):
-    trees = fits["bagging-max_samples0.5"].classifier.model.fitted.trees
+    (part,) = fits["bagging-max_samples0.5"].classifier.model.parts
+    trees = RandomForestRegressionModel.load(part.folder).trees
     sizes = [tree._java_obj.rootNode().impurityStats().count() for tree in trees]
     assert len(sizes) == 10 and len(set(sizes)) > 5 and sizes == pytest.approx([1000] * 10, rel=0.12)
 

@@ -3,8 +3,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lapsecast.models.grid import expand_grid
 from lapsecast.models.nearest import neighbor_vote
-from lapsecast.operators import neighbors
+from lapsecast.models.training import fit_grid, score_grid
+from lapsecast.operators import block_directory, neighbors
 from lapsecast.operators.neighbors import nearest_neighbors
 from lapsecast.plans.classifiers import nearest_neighbors_approx
 from lapsecast.sources.schemas import LABEL, SAVED_FEATURE_COLUMNS
@@ -48,11 +50,50 @@ def test_blocks_stay_small_with_five_thousand_features(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "_MAX_VALUES_IN_MEMORY", 40 * 5000)
     points = np.random.default_rng(3).normal(size=(410, 5000))
     train = frame(spark, "neighbor_id bigint, point array<double>", enumerate(points[10:].tolist()))
-    blocks, _ = neighbors._cut_into_blocks(train, 400, 5000, 40)
+    blocks, _ = block_directory.cut_into_blocks(train, 400, 5000, 40)
     assert blocks.groupBy("_block").count().agg(F.max("count")).first()[0] <= 80
     assert search(spark, points[:10], points[10:], 3) == brute_force(points[:10], points[10:], 3)
 
 
+def test_a_directory_of_several_levels_is_exact_and_never_reaches_the_driver(spark, monkeypatch):
+    points = np.random.default_rng(4).integers(0, 30, (3100, 3)).astype(float)
+    fetched, frames = [], type(spark.range(1))
+    monkeypatch.setattr(block_directory, "FANOUT", 6)
+    for action in ("collect", "toArrow"):
+        original = getattr(frames, action)
+        monkeypatch.setattr(frames, action, lambda rows, fetch=original: fetched.append(fetch(rows)) or fetched[-1])
+    train = frame(spark, "neighbor_id bigint, point array<double>", enumerate(points[100:].tolist()))
+    blocks, directory = block_directory.cut_into_blocks(train, 3000, 3, 100)
+    assert len(directory.levels) == 2 and blocks.groupBy("_block").count().agg(F.max("count")).first()[0] <= 150
+    assert search(spark, points[:100], points[100:], 7, block_rows=100) == brute_force(points[:100], points[100:], 7)
+    assert max(map(len, fetched[:-1])) == 1
+
+
+def test_five_thousand_dummies_stay_sparse_and_score_like_brute_force(spark):
+    chance, size = np.random.default_rng(5), 5200
+    numbers, labels = chance.normal(size=size), chance.integers(0, 2, size)
+    flags = np.column_stack([np.arange(size) % 5000, 5000 + chance.integers(0, 4, size)])
+    names = [[f"city={city}", f"area={area}"] for city, area in flags]
+    rows = frame(spark, "id int, x double, names array<string>, y int", zip(range(size), numbers, names, labels))
+    fits = fit_grid(rows.where("id < 5000"), expand_grid({"knn": {"weights": "distance"}}), ["x", "names"], "y", ["id"])
+    scores = [score for _, _, score in sorted(score_grid(fits, rows.where("id >= 5000"), ["id"]).collect())]
+
+    true = np.sqrt((numbers[5000:, None] - numbers[:5000]) ** 2 + 2 * (flags[5000:, None] != flags[:5000]).sum(axis=2))
+    nearest = np.argsort(true, axis=1)[:, :5]
+    assert len(fits[0].classifier.encoder.input_names) == 5005
+    assert np.allclose(scores, np.average(labels[nearest], axis=1, weights=1 / np.take_along_axis(true, nearest, 1)))
+
+
+def test_flags_count_across_blocks(spark):
+    chance = np.random.default_rng(6)
+    points = np.column_stack([chance.integers(0, 6, (900, 2)), chance.random((900, 40)) < 0.06]).astype(float)
+    rows = [(at - 100, point[:2].tolist(), np.flatnonzero(point[2:]).tolist(), 0) for at, point in enumerate(points)]
+    rows = frame(spark, "neighbor_id bigint, point array<double>, flags array<int>, neighbor_label int", rows)
+    queries = rows.where("neighbor_id < 0").selectExpr("neighbor_id AS id", "point", "flags")
+    found = sorted(nearest_neighbors(queries, rows.where("neighbor_id >= 0"), 6, block_rows=100).collect())
+    assert [[one.neighbor_id for one in row.neighbors] for row in found] == brute_force(points[:100], points[100:], 6)
+
+
 def test_fewer_train_rows_than_neighbors(spark):
     assert search(spark, np.array([[5.0]]), np.array([[0.0], [4.0]]), 10) == [[1, 0]]
     assert search(spark, np.array([[5.0]]), np.empty((0, 1)), 10) == []

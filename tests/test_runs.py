@@ -92,7 +92,7 @@ def test_each_split_is_scored_and_evaluated_by_its_own_model(spark, results, fea
 def test_a_run_keeps_its_settings_curves_and_ranking(spark, results, output):
     run = runs.latest_run(spark, output, "stump")
     assert json.loads(Path(run.folder, "settings.json").read_text())["config"]["name"] == "stump"
-    assert len(list(Path(run.folder).glob("precision_recall/model_name=*/split_index=*"))) == 6
+    assert len(list(Path(run.folder).glob("precision_recall/v*/model_name=*/split_index=*"))) == 6
     assert tuples(run.table("best_models").select("model_name", "splits", "model_rank")) == [("tree-max_depth1", 6, 1)]
 
 
