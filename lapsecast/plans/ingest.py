@@ -1,6 +1,8 @@
 """Loading raw license extracts and tract files into checked tables."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from lapsecast.operators.joins import stack
 from lapsecast.operators.polygons import BOUNDS
 from lapsecast.operators.records import RECORD, SITE, dated, each_record, license_records, undated
 from lapsecast.operators.tracts import VINTAGES, TractLocator, describe_shapes
+from lapsecast.session import in_parallel
 from lapsecast.sources.geojson import TractFiles
 from lapsecast.sources.license_csv import read_license_csv
 from lapsecast.sources.outputs import (
@@ -45,7 +48,7 @@ def ingest_licenses(
 
     A record whose term has no end, or ends before it starts, is kept with the verdict ``suspect``.
     Both tables are replaced in one step. Returns the dates and the verdict of every record, as read back.
-    With ``single_line``, for files without line feeds in their values, a large file is read by many tasks.
+    A large file is read by many tasks; ``single_line`` promises that no value spans lines, and saves a pass.
     """
     output = output_folder(spark, output_dir)
     extract = materialize(read_license_csv(spark, csv_path, portal_header, single_line).distinct())
@@ -103,6 +106,39 @@ def place_in_tract_files(
     return tracts.join(counts, ["vintage", "geoid"], "left").fillna(0, ["records", "sites"])
 
 
+@leaves_no_tables
+def place_download(
+    spark: SparkSession,
+    csv_path: str,
+    tracts_2000: TractFiles | str,
+    tracts_2010: TractFiles | str,
+    output_dir: str | None = None,
+    portal_header: bool = False,
+) -> DataFrame:
+    """Place every row of a downloaded license file in its tracts, by one downloaded shape file per vintage.
+
+    All three files may be of any size, and each is read by many tasks. Writes and returns ``download_tracts``, with
+    a row for every row of the file, repeated or not, under its ``row_index`` there. A geoid is null where the row
+    has no point, or its point lies in no tract of that vintage.
+    """
+    sources = [
+        replace(TractFiles(files) if isinstance(files, str) else files, vintage=vintage)
+        for vintage, files in zip(VINTAGES, (tracts_2000, tracts_2010))
+    ]
+    about = ("row_index", "license_id", "legal_name", "dba_name")
+
+    def read_rows() -> DataFrame:
+        licenses = read_license_csv(spark, csv_path, portal_header, position="row_index")
+        return materialize(licenses.select(*about, *POINT))
+
+    def read_shapes(files: TractFiles) -> DataFrame:
+        return materialize(files.read(spark))
+
+    rows, *shapes = in_parallel(spark, [read_rows, *(partial(read_shapes, files) for files in sources)])
+    placed = TractLocator(stack(shapes)).place(rows, ["row_index"]).drop(*POINT)
+    return write_output(placed, f"{output_folder(spark, output_dir)}/download_tracts")
+
+
 def geocode_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the records without a latitude, with their addresses as they are, as CSV for a geocoder."""
     unplaced = load_table(spark, data_dir, "licenses").where(lacks_coordinates())

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Files whose values may span lines cannot be split between tasks, so they are kept small.
+# Spark's reader cannot split files whose values may span lines, so they are kept small.
 ROWS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV files, each with a header."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path)
+    rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(
@@ -25,5 +25,5 @@ def read_csv(
     job. Without a schema the types are inferred, which costs one more pass over the files.
     ``single_line`` promises that no value spans lines, which lets many tasks share one large file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=not single_line, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, multiLine=not single_line, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema=schema, inferSchema=schema is None)

@@ -4,10 +4,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.functions.geo import parse_polygons
+from lapsecast.operators.ranking import with_running_totals
+from lapsecast.sources.quoted_text import Counter, count_along, joined_pieces, occurrences
 from lapsecast.sources.schemas import SCHEMAS, ddl
 
 PROPERTIES = {name: kind for name, kind in SCHEMAS["tract_shapes"].items() if name != "geometry_json"}
@@ -15,9 +17,12 @@ KEY_PARTS = ("state_fips", "county_fips", "tract_code")
 # The properties that hold the tract key in the census office's files of each vintage.
 OFFICIAL_KEYS = {2000: ("STATEFP00", "COUNTYFP00", "TRACTCE00"), 2010: ("GEOID",)}
 
-# A collection is one JSON document, which one task has to hold.
+# The task that writes a collection has to hold it.
 FEATURES_PER_FILE = 250
 
+# JSON text up to the first brace that is not within a string.
+_BEFORE_OBJECT = r'\A(?:[^{"]++|"(?:[^"\\]++|\\.)*+")*+'
+
 
 @dataclass(frozen=True)
 class TractFiles:
@@ -51,18 +56,22 @@ class TractFiles:
         return features.withColumns(columns).select(*SCHEMAS["tract_shapes"])
 
 
-def write_geojson(features: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``geometry_json`` and all other columns, as properties, in feature collections of bounded size.
+def feature_json(features: DataFrame) -> Column:
+    """A row as a GeoJSON feature: its ``geometry_json``, and all other columns as properties.
 
     A geometry that cannot be read is written as ``null``, so it does not break the file around it.
     """
-    files = max(1, math.ceil(features.count() / FEATURES_PER_FILE))
     geometry = F.when(parse_polygons("geometry_json").isNotNull(), F.col("geometry_json")).otherwise("null")
     properties = F.to_json(F.struct(*features.drop("geometry_json").columns))
-    feature = F.format_string('{"type":"Feature","properties":%s,"geometry":%s}', properties, geometry)
+    return F.format_string('{"type":"Feature","properties":%s,"geometry":%s}', properties, geometry)
+
+
+def write_geojson(features: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write the :func:`feature_json` of all rows, in feature collections of bounded size."""
+    files = max(1, math.ceil(features.count() / FEATURES_PER_FILE))
     listed = F.array_join(F.collect_list("feature"), ",")
     (
-        features.select(*partition_by, feature.alias("feature"))
+        features.select(*partition_by, feature_json(features).alias("feature"))
         .groupBy(*partition_by, F.pmod(F.xxhash64("feature"), F.lit(files)).alias("file"))
         .agg(F.format_string('{"type":"FeatureCollection","features":[%s]}', listed).alias("value"))
         .drop("file")
@@ -80,10 +89,38 @@ def write_tract_geojson(shapes: DataFrame, path: str) -> None:
 def read_geojson(spark: SparkSession, path: str, properties: str) -> DataFrame:
     """One row per feature under ``path``: its ``file``, ``position``, the declared properties and ``geometry_json``.
 
-    The geometry stays text, so Polygons, MultiPolygons and unusable geometries can share a file.
+    The geometry stays text, so Polygons, MultiPolygons and unusable geometries can share a file. A file may be of
+    any size and layout: it is read in pieces that end at closing braces, by many tasks, and none of them holds more
+    than a feature at a time. A file that is cut off fails the job.
     """
-    schema = f"features array<struct<properties struct<{properties}>, geometry string>>"
-    collections = spark.read.json(path, schema, multiLine=True, recursiveFileLookup=True, mode="FAILFAST")
-    file = F.col("_metadata.file_path").alias("file")
-    features = collections.select(file, F.posexplode("features").alias("position", "one"))
-    return features.select("file", "position", "one.properties.*", F.col("one.geometry").alias("geometry_json"))
+    objects = _top_level_objects(spark.read.text(path, lineSep="}", recursiveFileLookup=True))
+    schema = f"type string, properties struct<{properties}>, geometry string"
+    listed = objects.where(F.col("lead").rlike(r"[\[,]\s*\z"))
+    parsed = listed.select("file", "position", F.explode(F.array(F.from_json("json", schema, {"mode": "FAILFAST"}))))
+    one = F.col("col")
+    features = parsed.where((one.type == "Feature") | one.properties.isNotNull() | one.geometry.isNotNull())
+    return features.select("file", "position", "col.properties.*", one.geometry.alias("geometry_json"))
+
+
+def _top_level_objects(text: DataFrame) -> DataFrame:
+    """The ``json`` of each object directly within a file's outermost one, and as ``lead`` the text before it."""
+    skeleton = F.regexp_replace("value", r'\\.|[^\\"{\[\]]+', "")
+    quotes = occurrences(skeleton, '"')
+
+    def opened(starts_quoted: int) -> tuple[Column, Column]:
+        unquoted = F.regexp_replace(F.concat(F.lit('"' * starts_quoted), skeleton), '"[^"]*"?', "")
+        ends_in_brace = (1 + quotes + starts_quoted) % 2
+        return occurrences(unquoted, "{") - ends_in_brace, occurrences(unquoted, "[") - occurrences(unquoted, "]")
+
+    pieces, files = count_along(text, quotes, dict(zip(("braces", "brackets"), map(Counter, opened(0), opened(1)))))
+    if broken := files.where("_ends_quoted OR braces > 0 OR brackets != 0").first():
+        raise ValueError(f"{broken['_file']} is cut off, or is not JSON")
+
+    marked = pieces.withColumn("ends", (~F.col("_ends_quoted") & (F.col("braces") == 1)).cast("int"))
+    numbered = with_running_totals(marked, ["_file"], ["_piece"], ["ends"])
+    position = (F.col("running_ends") - F.col("ends")).alias("position")
+    objects = numbered.where(position < F.col("total_ends")).groupBy(F.col("_file").alias("file"), position)
+    objects = objects.agg(F.concat(joined_pieces("}"), F.lit("}")).alias("json"))
+    after_opening = F.substr("json", F.when(F.col("position") == 0, F.instr("json", "{") + 1).otherwise(1))
+    objects = objects.withColumn("json", after_opening).withColumn("lead", F.regexp_extract("json", _BEFORE_OBJECT, 0))
+    return objects.withColumn("json", F.substr("json", F.length("lead") + 1))

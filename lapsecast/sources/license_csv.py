@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsecast.sources.csv_files import read_csv, write_csv
+from lapsecast.sources.large_csv import read_csv_in_splits, scan_csv
 from lapsecast.sources.schemas import LICENSES, ddl
 
 # The header of an open-data portal download, in file order, with this library's name for each column.
@@ -50,9 +51,17 @@ def write_license_csv(licenses: DataFrame, path: str) -> None:
 
 
 def read_license_csv(
-    spark: SparkSession, path: str, portal_header: bool = False, single_line: bool = False
+    spark: SparkSession, path: str, portal_header: bool = False, single_line: bool = False, position: str | None = None
 ) -> DataFrame:
-    """Read an extract under the declared schema of all 34 columns; a file with another header is refused."""
+    """Read an extract under the declared schema of all 34 columns; a file with another header is refused.
+
+    A large file is shared by many tasks; ``single_line``, the promise that no value spans lines, saves them a
+    pass. ``position`` names a column to add, with the number of each row in its file.
+    """
     header = PORTAL_HEADER if portal_header else {name: name for name in LICENSES}
-    rows = read_csv(spark, path, ddl({caption: LICENSES[name] for caption, name in header.items()}), single_line)
-    return rows.toDF(*header.values()).select(*LICENSES)
+    schema, added = ddl({caption: LICENSES[name] for caption, name in header.items()}), [position] if position else []
+    if position:
+        rows = read_csv_in_splits(spark, path, schema, position)
+    else:
+        rows = read_csv(spark, path, schema, single_line=True) if single_line else scan_csv(spark, path, schema)
+    return rows.toDF(*header.values(), *added).select(*LICENSES, *added)

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapsecast.sources import filesystem
-from lapsecast.sources.csv_files import read_csv
+from lapsecast.sources.large_csv import scan_csv
 from lapsecast.sources.outputs import LAYOUT_FILE, current_version, read_files
 from lapsecast.sources.schemas import SCHEMAS, ddl
 
@@ -22,7 +22,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path, schema = f"{data_dir}/{name}", ddl(SCHEMAS[name])
     if not filesystem.exists(spark, f"{path}.parquet"):
         if filesystem.exists(spark, f"{path}.csv"):
-            return read_csv(spark, f"{path}.csv", schema)
+            return scan_csv(spark, f"{path}.csv", schema)
         if ingested := current_version(spark, path):
             return spark.read.schema(schema).parquet(ingested, recursiveFileLookup=True)
     return spark.read.schema(schema).parquet(f"{path}.parquet")
@@ -33,7 +33,7 @@ def open_table(spark: SparkSession, source: DataFrame | str) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     if source.endswith((".csv", ".csv.gz")):
-        return read_csv(spark, source, schema=None)
+        return scan_csv(spark, source, schema=None)
     if not source.endswith(".parquet"):
         source = current_version(spark, source) or source
         if filesystem.exists(spark, f"{source}/{LAYOUT_FILE}"):
