@@ -10,7 +10,7 @@ from lapsecast.config import FEATURE_TABLE, RunConfig
 from lapsecast.functions.numbers import BASIS_POINTS, ratio_or_zero, whole_quotient
 from lapsecast.functions.text import folder_name
 from lapsecast.models.grid import expand_grid
-from lapsecast.operators.joins import lookup, stack
+from lapsecast.operators.joins import salted_lookup, stack
 from lapsecast.operators.metrics import (
     SCORING_SET,
     area_under_roc,
@@ -25,78 +25,87 @@ from lapsecast.operators.splits import year_splits
 from lapsecast.plans.classifiers import COSTS
 from lapsecast.plans.runs import execute_run, latest_run
 from lapsecast.session import in_parallel
-from lapsecast.sources.outputs import (
-    complete_versions,
-    current_version,
-    new_version,
-    output_folder,
-    read_files,
-    read_output,
-    required_version,
-    write_files,
-    write_output,
-)
+from lapsecast.sources.outputs import current_version, output_folder, read_files, read_output, write_files, write_output
 from lapsecast.sources.schemas import SAVED_FEATURE_COLUMNS
+from lapsecast.sources.segments import SegmentLog
 from lapsecast.sources.tables import load_table
-from lapsecast.sources.workspace import leaves_no_tables, materialize
+from lapsecast.sources.workspace import leaves_no_tables, materialize, temporary_tables
 
 RUN_NUMBERS = range(1, 8)
 COMPARED_AT_BP = (5, 500)
 
 
 def _runs_in(scores: DataFrame) -> DataFrame:
-    return scores.groupBy("run_name", "run_id").agg(F.max("started_at").alias("started_at"))
+    runs = scores.groupBy("run_name", "run_id").agg(F.max("started_at").alias("started_at"))
+    return runs.withColumn("runs_seen", F.lit(1).cast("bigint"))
 
 
 def _latest_per_name(runs: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("started_at", "run_id"))["run_id"]
-    return runs.groupBy("run_name").agg(latest.alias("run_id"), F.count("*").alias("runs_seen"))
+    latest = F.max(F.struct("started_at", "run_id")).alias("latest")
+    names = runs.groupBy("run_name").agg(latest, F.sum("runs_seen").alias("runs_seen"))
+    return names.select("run_name", "latest.*", "runs_seen")
+
+
+def latest_runs(scores: DataFrame) -> DataFrame:
+    """The ``run_id`` that was started last under each ``run_name``."""
+    return _latest_per_name(_runs_in(scores)).select("run_name", "run_id")
 
 
 class RunHistory:
     """The ROC-AUC evaluations of all runs, and beside them those of each name's latest run.
 
-    A delivery appends its new runs and carries the new latest table. Both become visible in one step,
-    so a delivery that stops halfway changes nothing.
+    A delivery appends its new runs, and carries the latest table on from the delivery before it. Both become
+    visible in one step, so a delivery that stops halfway changes nothing. The history is kept in at most
+    ``max_segments`` folders.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+    def __init__(self, spark: SparkSession, path: str, max_segments: int = 16):
+        self._spark, self._log = spark, SegmentLog(spark, path, max_segments)
 
     def publish(self, scores: DataFrame) -> None:
         """Evaluate and add the runs of a delivery of scores. A run arrives whole; a known run is passed over."""
-        earlier, runs = list(complete_versions(self._spark, self._path)), _runs_in(scores)
-        if earlier:
-            runs = materialize(runs.join(self._stacked(earlier, "runs"), "run_id", "anti"))
-            if runs.isEmpty():
-                return
-            scores = lookup(scores, runs.select("run_id"), ["run_id"], "semi")
-        with new_version(self._spark, self._path) as folder:
-            write_files(runs, f"{folder}/runs")
-            write_files(area_under_roc(score_steps(scores, SCORING_SET), SCORING_SET), f"{folder}/evaluations")
-            names = _latest_per_name(self._stacked([folder, *earlier], "runs"))
-            latest = names.join(self._stacked([folder, *earlier], "evaluations"), "run_id")
-            columns = ["run_name", "model_name", "split_index", "run_id", "runs_seen"]
-            write_files(latest.select(*columns, "positives", "negatives", "roc_auc"), f"{folder}/latest")
+        stored, runs = self._log.snapshot(), _runs_in(scores)
+        measures, last = ["positives", "negatives", "roc_auc"], stored.folders[-1:]
+        with temporary_tables(self._spark):
+            if last:
+                runs = materialize(runs.join(*self._read(stored.folders, "runs"), "run_id", "anti"))
+                if runs.isEmpty():
+                    return
+                scores = salted_lookup(scores, runs.select("run_id"), ["run_id"], SITE, "semi")
+            evaluations = materialize(area_under_roc(score_steps(scores, SCORING_SET), SCORING_SET))
+            with self._log.deliver(stored) as (folder, absorbed):
+                write_files(stack([runs, *self._read(absorbed, "runs")]), f"{folder}/runs")
+                write_files(stack([evaluations, *self._read(absorbed, "evaluations")]), f"{folder}/evaluations")
+                names = write_files(_latest_per_name(stack([runs, *self._read(last, "names")])), f"{folder}/names")
+                known = stack([evaluations, *self._read(last, "latest")])
+                candidates = known.select(*SCORING_SET, *measures).distinct()
+                columns = ["run_name", "model_name", "split_index", "run_id", "runs_seen", *measures]
+                write_files(names.join(candidates, "run_id").select(*columns), f"{folder}/latest")
 
     def evaluations(self) -> DataFrame:
         """The evaluation of every run ever published, once."""
-        required_version(self._spark, self._path)
-        return self._stacked(list(complete_versions(self._spark, self._path)), "evaluations")
+        return stack(self._read(self._segments(), "evaluations"))
 
     def latest(self) -> DataFrame:
         """The evaluation of each name's latest run, with the number of runs seen under that name."""
-        return read_files(self._spark, f"{required_version(self._spark, self._path)}/latest")
+        return stack(self._read(self._segments()[-1:], "latest"))
+
+    def _segments(self) -> list[str]:
+        if folders := self._log.snapshot().folders:
+            return folders
+        raise FileNotFoundError(f"nothing has been published to {self._log.path}")
 
-    def _stacked(self, deliveries: Sequence[str], table: str) -> DataFrame:
-        schema = read_files(self._spark, f"{deliveries[0]}/{table}").schema
-        return self._spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in deliveries))
+    def _read(self, segments: Sequence[str], table: str) -> list[DataFrame]:
+        """One scan of a table in all the segments, or none if there is no segment."""
+        schemas = (read_files(self._spark, f"{first}/{table}").schema for first in segments[:1])
+        return [self._spark.read.schema(one).parquet(*(f"{folder}/{table}" for folder in segments)) for one in schemas]
 
 
 def export_evaluations(scores: DataFrame, path: str) -> None:
     """Write an evaluation CSV for the latest run of every name: a line per scoring set, a column per measure and k."""
-    latest = materialize(_latest_per_name(_runs_in(scores)).drop("runs_seen"))
-    metrics = metrics_in_top(lookup(scores, latest.select("run_id"), ["run_id"], "semi"), SCORING_SET, SITE)
+    latest = materialize(latest_runs(scores))
+    scores = salted_lookup(scores, latest.select("run_id"), ["run_id"], SITE, "semi")
+    metrics = metrics_in_top(scores, SCORING_SET, SITE)
     evaluations = latest.join(widen_metrics(metrics, SCORING_SET), "run_id").withColumn("run", folder_name("run_name"))
     write_output(evaluations.repartition("run"), path, partition_by=["run"], csv=True)
 

@@ -6,11 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.sources import filesystem
-from lapsecast.sources.outputs import complete_versions, current_version, new_version
+from lapsecast.sources.segments import SegmentLog
 
 _BATCH = "_batch"
-_BATCH_FILE = "_batch.json"
 
 
 @dataclass(frozen=True)
@@ -18,7 +16,7 @@ class KeyedTable:
     """Parquet change sets in which the latest batch wins for each key.
 
     An upsert writes only the changed rows, so it costs as much as the batch and not as the table.
-    After ``max_change_sets`` of them the table is written whole again, which bounds the work of a read.
+    Beyond ``max_change_sets`` of them it merges the latest small ones, which bounds the work of a read.
     """
 
     spark: SparkSession
@@ -28,8 +26,7 @@ class KeyedTable:
 
     def last_batch(self) -> int | None:
         """The number of the last batch that was applied completely."""
-        folder = current_version(self.spark, self.path)
-        return filesystem.read_json(self.spark, f"{folder}/{_BATCH_FILE}")["batch"] if folder else None
+        return self._log.snapshot().notes.get("batch")
 
     def has_applied(self, batch: int) -> bool:
         """Whether the table already reflects this batch."""
@@ -38,20 +35,18 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace rows by key. Batch numbers must rise; a repeated batch has no effect."""
-        if self.has_applied(batch):
+        stored = self._log.snapshot()
+        if stored.folders and batch <= stored.notes["batch"]:
             return
         rows = changes.withColumn(_BATCH, F.lit(batch).cast("bigint"))
-        stored = self._live_folders()
-        rewrite = len(stored) > self.max_change_sets
-        if rewrite:
-            rows = self._latest(rows.unionByName(changes.sparkSession.read.parquet(*stored)))
-        with new_version(self.spark, self.path) as folder:
+        with self._log.deliver(stored, batch=batch) as (folder, absorbed):
+            if absorbed:
+                rows = self._latest(rows.unionByName(changes.sparkSession.read.parquet(*absorbed)))
             rows.write.parquet(folder)
-            filesystem.write_json(self.spark, f"{folder}/{_BATCH_FILE}", {"batch": batch, "whole": rewrite})
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        stored = self._live_folders()
+        stored = self._log.snapshot().folders
         if not stored:
             raise FileNotFoundError(f"no batch has been applied to {self.path}")
         rows = self.spark.read.parquet(*stored)
@@ -59,15 +54,11 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The change sets that no read needs any more. The owner of the folder may remove them once old readers end."""
-        return list(complete_versions(self.spark, self.path))[len(self._live_folders()) :]
+        return self._log.superseded_folders()
 
-    def _live_folders(self) -> list[str]:
-        folders = []
-        for folder in complete_versions(self.spark, self.path):
-            folders.append(folder)
-            if filesystem.read_json(self.spark, f"{folder}/{_BATCH_FILE}")["whole"]:
-                break
-        return folders
+    @property
+    def _log(self) -> SegmentLog:
+        return SegmentLog(self.spark, self.path, self.max_change_sets + 1)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = (F.max_by(name, _BATCH).alias(name) for name in rows.columns if name not in self.keys)
