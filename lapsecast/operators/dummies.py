@@ -15,9 +15,6 @@ from lapsecast.functions.arrays import values_where
 from lapsecast.operators.joins import salted_lookup
 from lapsecast.operators.ranking import with_rank
 
-# The schema of a table is held in memory and planned with, which bounds its width.
-MAX_WIDE_COLUMNS = 100_000
-
 
 def dummy_names(columns: Sequence[str]) -> Column:
     """The names ``<column>=<value>`` of a row's indicators; a null value has none."""
@@ -83,11 +80,10 @@ def indicator_columns(vocabulary: DataFrame) -> list[str]:
     """The names ``<column>_<value>`` of a numbered vocabulary, in order, as the columns of a wide table.
 
     Spark ignores case in names, so all of a value but capitals and digits is percent-encoded;
-    ``urllib.parse.unquote`` gives it back.
+    ``urllib.parse.unquote`` gives it back. The names are the table's schema, which Spark's driver has to hold
+    and plan with; for very many values, the ``hot`` positions are the better form.
     """
-    entries = vocabulary.select("position", "column_name", "category").take(MAX_WIDE_COLUMNS + 1)
-    if len(entries) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"a table cannot have over {MAX_WIDE_COLUMNS} indicator columns; use the hot positions")
+    entries = vocabulary.select("position", "column_name", "category").collect()
 
     def escaped(value: str) -> str:
         return re.sub("[^A-Z0-9]", lambda other: "%" + other[0].encode().hex("%").upper(), value)
