@@ -8,16 +8,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsecast.plans import assembly, audit, census, history, ingest, leakage, outreach, runs
+from lapsecast.plans import assembly, audit, census, history, importance, ingest, leakage, outreach, runs
 from lapsecast.session import build_session
 from lapsecast.sources.geojson import TractFiles
 from lapsecast.sources.outputs import write_output
 from lapsecast.sources.workspace import temporary_tables
 
 
-def _run(spark: SparkSession, config: str) -> DataFrame:
-    """Carry out one configured modelling run."""
-    return runs.execute_run(spark, config).table("best_models")
+def _run(spark: SparkSession, config: str, if_changed: bool = False, max_fits: int | None = None) -> DataFrame:
+    """Carry out one configured modelling run, or carry on with it after a stop."""
+    try:
+        run = (runs.refresh_run if if_changed else runs.execute_run)(spark, config, max_fits=max_fits)
+    except runs.RunStopped as stop:
+        raise SystemExit(str(stop)) from None
+    return run.table("best_models")
 
 
 def _job(spark: SparkSession, job: str, data_dir: str, output_dir: str) -> DataFrame:
@@ -50,13 +54,21 @@ def build_parser() -> argparse.ArgumentParser:
 
     licenses = command("ingest-licenses", ingest.ingest_licenses, "csv_path", "output_dir")
     licenses.add_argument("--portal-header", action="store_true", help="the files have the open-data portal's header")
-    licenses.add_argument("--single-line", action="store_true", help="no value spans lines, so files can be split")
+    licenses.add_argument("--single-line", action="store_true", help="no value spans lines, which saves a pass")
     tracts = command("ingest-tracts", ingest.ingest_tract_shapes)
     tracts.add_argument("geojson_path", nargs="+", type=_tract_files, help="PATH, or like 2010:GEOID=PATH")
     tracts.add_argument("output_dir")
+    download = command("place-download", ingest.place_download, "csv_path")
+    for vintage in ("tracts_2000", "tracts_2010"):
+        download.add_argument(vintage, type=_tract_files, help="PATH, or like 2010:GEOID=PATH")
+    download.add_argument("output_dir")
+    download.add_argument("--portal-header", action="store_true", help="the file has the open-data portal's header")
     command("ingest-census", census.unify_census_files, "census_dir", "output_dir")
     command("assemble", assembly.assemble, "data_dir", "output_dir")
-    command("run", _run, "config")
+    run = command("run", _run, "config")
+    run.add_argument("--if-changed", action="store_true", help="reuse the published run if nothing has changed")
+    run.add_argument("--max-fits", type=int, help="stop after this many fits; the next start carries on")
+    command("explain", importance.explain_run, "run").add_argument("--output-dir")
     command("batch", runs.batch_evaluations).add_argument("configs", nargs="+")
     predict = command("predict", outreach.predict_at_risk_businesses, "data_dir", "output_dir")
     predict.add_argument("--year", type=int)

@@ -14,8 +14,8 @@ from lapsecast.operators.joins import salted_lookup
 from lapsecast.sources.workspace import materialize
 
 BOUNDS = ("min_lon", "max_lon", "min_lat", "max_lat")
+CELL = ["_level", "_cell_x", "_cell_y"]
 
-_CELL = ["_level", "_cell_x", "_cell_y"]
 _GRID_RATIO = 4.0
 _FINEST_LEVEL = -12
 
@@ -27,6 +27,18 @@ def bounds(points: Column) -> dict[str, Column]:
     return dict(zip(BOUNDS, extremes))
 
 
+def grid_level() -> Column:
+    """The grid whose cells are about as large as a row's bounding box."""
+    extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
+    return F.greatest(F.ceil(F.log(_GRID_RATIO, extent / 2)), F.lit(_FINEST_LEVEL))
+
+
+def with_covered_cells(boxes: DataFrame) -> DataFrame:
+    """One row per bounding box and :data:`CELL` that it touches in the grid of its ``_level``."""
+    boxes = boxes.withColumn("_cell_x", F.explode(F.sequence(_cell("min_lon"), _cell("max_lon"))))
+    return boxes.withColumn("_cell_y", F.explode(F.sequence(_cell("min_lat"), _cell("max_lat"))))
+
+
 class PolygonIndex:
     """Shapes prepared for lookups, as a stored table that may be of any size.
 
@@ -46,13 +58,12 @@ class PolygonIndex:
         west, east, south, north = map(F.col, BOUNDS)
         in_box = F.col("longitude").between(west, east) & F.col("latitude").between(south, north)
         is_hit = F.when(in_box, _is_inside(F.col("_strips")[_strip("latitude")]))
-        candidates = salted_lookup(probes, self._cells, _CELL, ["latitude", "longitude"], "inner")
+        candidates = salted_lookup(probes, self._cells, CELL, ["latitude", "longitude"], "inner")
         return candidates.where(is_hit).select(*points.columns, *self._labels)
 
 
 def _polygon_cells(shapes: DataFrame) -> DataFrame:
     """One row per polygon and covered cell, with the polygon's edges sorted into horizontal strips."""
-    extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
 
     def with_strip_range(edge: Column) -> Column:
         return F.struct(edge.alias("edge"), _strip(edge.y1).alias("south"), _strip(edge.y2).alias("north"))
@@ -60,15 +71,13 @@ def _polygon_cells(shapes: DataFrame) -> DataFrame:
     def edges_in(strip: Column) -> Column:
         return F.filter("_edges", lambda placed: strip.between(placed.south, placed.north)).edge
 
-    return (
+    return with_covered_cells(
         shapes.withColumn("rings", F.explode_outer("rings"))
         .withColumns({**bounds(F.col("rings")[0]), "_edges": F.flatten(F.transform("rings", _ring_edges))})
         .withColumn("_strip_count", F.ceil(F.sqrt(F.array_size("_edges"))))
         .withColumn("_edges", computed_once(F.transform("_edges", with_strip_range)))
         .withColumn("_strips", F.transform(F.sequence(F.lit(0), F.col("_strip_count") - 1), edges_in))
-        .withColumn("_level", F.greatest(F.ceil(F.log(_GRID_RATIO, extent / 2)), F.lit(_FINEST_LEVEL)))
-        .withColumn("_cell_x", F.explode(F.sequence(_cell("min_lon"), _cell("max_lon"))))
-        .withColumn("_cell_y", F.explode(F.sequence(_cell("min_lat"), _cell("max_lat"))))
+        .withColumn("_level", grid_level())
         .drop("rings", "_edges")
     )
 

@@ -37,6 +37,8 @@ from lapsecast.plans import (
     scores_sql,
     splitting,
     splitting_sql,
+    trends,
+    trends_sql,
 )
 from lapsecast.sources.outputs import write_output
 from tests.support import all_pairs_joins, assert_same_rows, described_as, sql_result
@@ -110,6 +112,8 @@ STATEMENTS = {
     scores.threshold_metrics: scores_sql.THRESHOLD_METRICS,
     splitting.date_holdouts: splitting_sql.DATE_HOLDOUTS,
     splitting.temporal_splits: splitting_sql.TEMPORAL_SPLITS,
+    trends.risk_change_by_service_area: trends_sql.RISK_CHANGE_BY_SERVICE_AREA,
+    trends.site_survival_curves: trends_sql.SITE_SURVIVAL_CURVES,
 }
 
 
