@@ -1,38 +1,70 @@
-"""Logistic regression on a sample that one task can hold, by Newton's method."""
+"""Logistic regression on a sparse sample that one task can hold, by Newton's method with conjugate gradients."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 _MAX_STEPS = 40
-_CONVERGED_GAIN = 1e-3
+_CONVERGED_GAIN = 1e-4
+# A Newton step is solved for until this share of the gradient is left.
+_RESIDUAL_SHARE = 0.03
 
 
-def fit_logistic(blocks: Sequence[np.ndarray], labels: np.ndarray, cost: float) -> np.ndarray:
-    """The weights that minimise ``cost`` times the summed log loss plus half their squares.
+class SparseRows(NamedTuple):
+    """Some rows of a matrix: how many entries each has, at least one, and the entries' columns and values in order."""
+
+    sizes: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
+def fit_logistic(blocks: Sequence[SparseRows], labels: np.ndarray, width: int, cost: float) -> np.ndarray:
+    """The ``width`` weights that minimise ``cost`` times the summed log loss plus half their squares.
 
     ``blocks`` are the rows of the inputs, in parts. Their first column is constant, and its weight is free.
+    Time and memory follow the entries, however many columns there are.
     """
-    penalty = np.append(0.0, np.full(blocks[0].shape[1] - 1, 1 / cost))
-    borders = np.cumsum([len(block) for block in blocks])[:-1]
+    penalty = np.append(1e-9, np.full(width - 1, 1 / cost))
+    borders = np.cumsum([len(block.sizes) for block in blocks])[:-1]
+
+    def times(weights: np.ndarray) -> np.ndarray:
+        sums = (np.add.reduceat(weights[at] * values, np.cumsum(sizes) - sizes) for sizes, at, values in blocks)
+        return np.concatenate(list(sums))
 
-    def margins_of(weights: np.ndarray) -> np.ndarray:
-        return np.concatenate([block @ weights.astype(block.dtype) for block in blocks], dtype=float)
+    def column_sums(per_row: np.ndarray, power: int = 1) -> np.ndarray:
+        parts = zip(blocks, np.split(per_row, borders))
+        return sum(np.bincount(at, np.repeat(own, sizes) * values**power, width) for (sizes, at, values), own in parts)
 
     def objective(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * margins_of(weights)).sum() + penalty @ weights**2 / 2
+        return np.logaddexp(0, (1 - 2 * labels) * times(weights)).sum() + penalty @ weights**2 / 2
 
-    weights = np.zeros(len(penalty))
+    def newton_step(weights: np.ndarray) -> np.ndarray:
+        chances = (1 + np.tanh(times(weights) / 2)) / 2
+        spreads, gradient = chances * (1 - chances), penalty * weights + column_sums(chances - labels)
+        diagonal = penalty + column_sums(spreads, power=2)
+        return _solve(lambda step: penalty * step + column_sums(spreads * times(step)), diagonal, gradient)
+
+    weights = np.zeros(width)
     for _ in range(_MAX_STEPS):
-        chances = (1 + np.tanh(margins_of(weights) / 2)) / 2
-        gradient, curvature = penalty * weights, np.diag(penalty + 1e-6)
-        for block, chance, label in zip(blocks, np.split(chances, borders), np.split(labels, borders)):
-            scaled = block * np.sqrt(chance * (1 - chance)).astype(block.dtype)[:, None]
-            gradient += (chance - label).astype(block.dtype) @ block
-            curvature += scaled.T @ scaled
-        step, before = np.linalg.solve(curvature, gradient), objective(weights)
+        step, before = newton_step(weights), objective(weights)
         shorter = (weights - step / 2**halvings for halvings in range(20))
         weights = next((trial for trial in shorter if objective(trial) < before), weights)
         if before - objective(weights) < _CONVERGED_GAIN:
             break
     return weights
+
+
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Conjugate gradients for a positive definite matrix, preconditioned by its diagonal."""
+    solution, residual, direction = np.zeros(len(wanted)), wanted, wanted / diagonal
+    first = left = residual @ direction
+    for _ in range(len(wanted)):
+        if left <= _RESIDUAL_SHARE**2 * first:
+            break
+        image = multiply(direction)
+        length = left / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        before, left = left, residual @ (residual / diagonal)
+        direction = residual / diagonal + left / before * direction
+    return solution

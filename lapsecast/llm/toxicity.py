@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.llm.batches import AT_PUNCTUATION, as_lists, by_text_size, frees_memory, split_words
 from lapsecast.llm.corpus import whole_text
-from lapsecast.llm.logistic import fit_logistic
-from lapsecast.operators.ranking import top_rows
+from lapsecast.llm.logistic import SparseRows, fit_logistic
 from lapsecast.session import in_parallel
 from lapsecast.sources import filesystem
 from lapsecast.sources.outputs import new_version, required_version
@@ -62,7 +61,7 @@ class Link:
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """A fitted chain. It holds at most ``max_features`` weights per category and travels with the tasks."""
+    """A fitted chain. Its features are among those of a bounded sample, and it travels with the tasks."""
 
     links: Sequence[Link]
 
@@ -77,7 +76,8 @@ class ClassifierChain:
         """``doc_id`` and one probability per category.
 
         Every input row gives one row, also if it is repeated or has no id. Null and empty texts have no
-        features and get the model's base rates. Other columns are not read.
+        features and get the model's base rates; very long ones are read whole. An empty table gives no rows.
+        Other columns are not read.
         """
         return docs.select("doc_id", self.probabilities().alias("scores")).select("doc_id", "scores.*")
 
@@ -104,14 +104,13 @@ def fit_chain(
     categories: Sequence[str],
     folds: int = 3,
     max_labelled: int = 20_000,
-    max_features: int = 1_000,
     cost: float = 10.0,
 ) -> ClassifierChain:
     """Learn the 0/1 columns ``categories`` of ``labels``, in that order, from the documents with the same ``doc_id``.
 
-    At most ``max_labelled`` documents are used, chosen by a hash of their ids. Each model takes the
-    ``max_features`` features most associated with its label within its own training folds, and is fitted
-    by a task that holds the product of the two bounds. ``cost`` weighs the loss against squared weights.
+    At most ``max_labelled`` documents are used, chosen by a hash of their ids. Each model takes all features
+    that are associated with its label beyond chance within its own training folds, however many, and is
+    fitted by a task that holds the sample's sparse counts. ``cost`` weighs the loss against squared weights.
 
     A null label leaves the document out of that category, and repeated labels count as 1 if any is.
     Rows without an id are not learned from, and of texts that share an id, the least is. A category
@@ -122,7 +121,7 @@ def fit_chain(
     spark, links = docs.sparkSession, []
     with temporary_tables(spark):
         rows = materialize(_labelled_sample(docs, labels, categories, folds, max_labelled))
-        chosen = _choose_features(rows, len(categories), folds, max_features)
+        chosen = _choose_features(rows, len(categories), folds)
         for at, category in enumerate(categories):
             # Leaving out fold number `folds` leaves out nothing. The last link feeds no other and needs only that fit.
             left_out = range(folds + 1) if at + 1 < len(categories) else [folds]
@@ -183,8 +182,8 @@ def _labelled_sample(
     return once.withColumn("fold", F.pmod(F.hash("doc_id"), F.lit(folds)))
 
 
-def _choose_features(sample: DataFrame, links: int, folds: int, limit: int) -> dict[tuple[int, int], list[str]]:
-    """The features with the most evidence, for each link and each fold that is left out."""
+def _choose_features(sample: DataFrame, links: int, folds: int) -> dict[tuple[int, int], list[str]]:
+    """The features with enough evidence, for each link and each fold that is left out."""
     cells = {cell: "n_{}_{}_{}".format(*cell) for cell in product(range(links), range(folds), (0, 1))}
     flags = {name: F.expr(f"fold = {fold} AND y{at} <=> {label}") for (at, fold, label), name in cells.items()}
     flagged = sample.withColumns(flags).select("text", *flags)
@@ -210,8 +209,7 @@ def _choose_features(sample: DataFrame, links: int, folds: int, limit: int) -> d
     recurring = counted.where(f"{' + '.join(flags)} > {links}").where(F.col("feature") != ANY_WORD)
     rated = recurring.select("feature", F.inline(F.array(*(evidence(*fit) for fit in fits))))
     convincing = rated.where(F.col("evidence") >= _MIN_EVIDENCE)
-    best = top_rows(convincing, ["link", "left_out"], [F.desc("evidence"), "feature"], limit, "rank")
-    lists = best.groupBy("link", "left_out").agg(F.sort_array(F.collect_list("feature")))
+    lists = convincing.groupBy("link", "left_out").agg(F.sort_array(F.collect_list("feature")))
     return {(link, left_out): features for link, left_out, features in lists.collect()}
 
 
@@ -247,15 +245,16 @@ def _weights(batches: Iterator[pa.RecordBatch], earlier: list[str], features: li
     """The intercept, and the weights of the earlier probabilities and of the features."""
     blocks, labels, first_feature = [], [], 1 + len(earlier)
     for batch in by_text_size(batches):
-        block = np.zeros((len(batch), first_feature + len(features)), np.float32)
-        block[:, :first_feature] = np.column_stack([np.ones(len(batch)), *batch.select(earlier).columns])
+        leading = np.column_stack([np.ones(len(batch)), *batch.select(earlier).columns])
         _, rows, numbers, values = count_features(batch["text"], features)
-        block[rows, first_feature + numbers] = values
-        blocks.append(block)
+        row_starts = np.searchsorted(rows, np.arange(len(batch))).repeat(first_feature)
+        columns = np.insert(first_feature + numbers, row_starts, np.tile(np.arange(first_feature), len(batch)))
+        sizes, values = np.bincount(rows, minlength=len(batch)), np.insert(values, row_starts, leading.ravel())
+        blocks.append(SparseRows(first_feature + sizes, columns.astype(np.int32), values.astype(np.float32)))
         labels += batch["label"].to_pylist()
     if len(set(labels)) < 2:
         return np.append(_CERTAIN_MARGIN if any(labels) else -_CERTAIN_MARGIN, np.zeros(len(earlier) + len(features)))
-    return fit_logistic(blocks, np.array(labels), cost)
+    return fit_logistic(blocks, np.array(labels), first_feature + len(features), cost)
 
 
 def _out_of_fold(per_fold: Sequence[Link], at: int) -> Column:

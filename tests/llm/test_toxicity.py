@@ -1,15 +1,16 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lapsecast.llm import queries
 from lapsecast.llm.corpus import load
-from lapsecast.llm.logistic import fit_logistic
-from lapsecast.llm.toxicity import ClassifierChain, fit_chain
+from lapsecast.llm.logistic import SparseRows, fit_logistic
+from lapsecast.llm.toxicity import ClassifierChain, count_features, fit_chain
 from tests.llm.samples import documents, in_any_order, odd_rows, prose
-from tests.support import frame, sample_dir
+from tests.support import frame, read_rows, sample_dir
 
 LABELS = "doc_id bigint, insult int, threat int"
 
@@ -57,7 +58,8 @@ def test_without_labels_nothing_is_rejected(spark):
 def test_a_link_reaches_the_minimum_of_its_objective():
     inputs = np.column_stack([np.ones(900), np.random.default_rng(0).normal(size=(900, 5))]).astype(np.float32)
     for labels in (inputs[:, 1] > 1, inputs[:, 1] + 2 * np.sin(np.arange(900)) > 1):
-        weights = fit_logistic(np.split(inputs, 3), labels.astype(int), cost=2)
+        blocks = [SparseRows(np.full(300, 6), np.tile(np.arange(6), 300), part.ravel()) for part in np.split(inputs, 3)]
+        weights = fit_logistic(blocks, labels.astype(int), 6, cost=2)
         pull_of_loss = 2 * (labels - 1 / (1 + np.exp(-inputs @ weights))) @ inputs
         assert pull_of_loss == pytest.approx([0, *weights[1:]], abs=0.01)
 
@@ -71,3 +73,48 @@ def test_held_out_accuracy(spark):
     caught = sum(flagged and toxic for flagged, toxic in outcomes)
     assert caught / sum(toxic for _, toxic in outcomes) > 0.93
     assert caught / sum(flagged for flagged, _ in outcomes) > 0.95
+
+
+def test_a_link_takes_every_telling_feature(spark):
+    # Made-up abuse with a vocabulary of 1,500 words.
+    abuse = ["".join(f" {word}grr" for word in range(kind, 3000, 4)) * (kind % 2) for kind in range(4)]
+    rows = [(at, prose(at, 20) + abuse[at % 4]) for at in range(120)]
+    labels = frame(spark, LABELS, [(at, at % 2, 0) for at in range(120)])
+    (link,) = fit_chain(documents(spark, rows), labels, ["insult"]).links
+    assert all(link.weights[f"{word}grr."] > 0 for word in range(1, 3000, 2))
+
+
+def test_the_chain_equals_a_plain_one_that_learns_from_out_of_fold_probabilities(spark):
+    chance, size = np.random.default_rng(0), 600
+    says = chance.random((size, 2)) < 0.5
+    insult = says[:, 0] ^ (chance.random(size) < 0.15)
+    threat = (insult & says[:, 1]) ^ (chance.random(size) < 0.1)
+    # Made-up words; texts of equal length keep the plain version's choice of features simple.
+    texts = [" ".join(["grr" if a else "hum", "pow" if b else "tap"]) for a, b in says]
+    docs = documents(spark, [*enumerate(texts)])
+    labels = frame(spark, LABELS, zip(range(size), insult.astype(int), threat.astype(int)))
+    chain = fit_chain(docs, labels, ["insult", "threat"])
+    folds = np.array(docs.orderBy("doc_id").select(F.pmod(F.hash("doc_id"), F.lit(3))).collect()).ravel()
+
+    def predicted(link, earlier, outcomes, is_train):
+        _, rows, numbers, values = count_features(pa.array(texts), list(link.weights))
+        inputs = np.column_stack([np.zeros((size, len(link.weights))), *earlier, np.ones(size)])
+        inputs[rows, numbers] = values
+        weights, penalty, train = np.zeros(len(inputs.T)), np.diag([0.1] * (len(inputs.T) - 1) + [0]), inputs[is_train]
+        for _ in range(25):
+            risk = 1 / (1 + np.exp(-train @ weights))
+            slope = train.T @ (risk - outcomes[is_train]) + penalty @ weights
+            weights -= np.linalg.solve(train.T * (risk * (1 - risk)) @ train + penalty, slope)
+        return 1 / (1 + np.exp(-inputs @ weights)), weights
+
+    held_out = np.choose(folds, [predicted(chain.links[0], [], insult, folds != fold)[0] for fold in range(3)])
+    seen, _ = predicted(chain.links[0], [], insult, folds >= 0)
+    trusts = [predicted(chain.links[1], [earlier], threat, folds >= 0)[1][-2] for earlier in (held_out, seen)]
+    assert trusts[0] == pytest.approx(chain.links[1].chain_weights[0], abs=0.01) != trusts[1]
+
+
+def test_the_job_scores_every_document(spark):
+    folder = sample_dir("sf0.01")
+    flagged = dict(queries.toxicity_scores(spark, folder).select("doc_id", "is_toxic").collect())
+    assert sorted(flagged) == sorted(doc["doc_id"] for doc in read_rows(folder, "documents"))
+    assert np.mean([flagged[label["doc_id"]] == label["toxic"] for label in read_rows(folder, "labels")]) > 0.95
