@@ -14,20 +14,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.llm.corpus import digest, whole_text
 from lapsecast.llm.expressions import NON_SPACE
-from lapsecast.operators.joins import lookup, salted_lookup
-from lapsecast.operators.ranking import with_running_totals
+from lapsecast.operators.joins import lookup, salted_lookup, with_group_stats
+from lapsecast.operators.ranking import with_rank, with_running_totals
+from lapsecast.session import shuffle_partitions
 from lapsecast.sources.tables import small_table
 from lapsecast.sources.workspace import materialize, temporary_tables
 
-# numpy draws from fewer than a billion items, so larger mixes get larger blocks.
-_MAX_BLOCKS = 500_000_000
 # A prime above any number of blocks: multiplying by it permutes them.
-_STRIDE = 2_147_483_647
+_STRIDE = 2**61 - 1
 _LEVELS_PER_SHUFFLE = 8
 _NODES = "low int, high int, source_no int, first_draw bigint, draws bigint"
 
@@ -83,15 +82,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """Decide which shard takes how many words of which document. The plan depends on the rows and the recipe alone.
 
     A row's size is its number of words between ASCII white space. Null is a source of its own. Null and
-    empty texts have size 0 and are never taken. Every row counts, also if it is repeated or has no id;
-    other columns only serve to tell rows apart. An empty table gives an empty mix.
+    empty texts have size 0 and are never taken. A very long text is counted whole. Every row counts, also if it
+    is repeated or has no id; other columns only serve to tell rows apart. An empty table gives an empty mix.
     """
     size = F.regexp_count(whole_text(), F.lit(NON_SPACE)).cast("bigint").alias("size")
     sized = materialize(docs.select("doc_id", "source", size, _row_key(), F.spark_partition_id().alias("origin")))
     sources = materialize(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), recipe))
     total = sources.agg(F.sum("quota")).first()[0] or 0
-    block_words = max(recipe.block_words, math.ceil(total / _MAX_BLOCKS))
-    shards = max(1, math.ceil(total / recipe.shard_words))
+    block_words, shards = recipe.block_words, max(1, math.ceil(total / recipe.shard_words))
 
     shuffled = sized.withColumn("luck", F.xxhash64(F.lit(recipe.seed), "row_key"))
     ordered = with_running_totals(shuffled, ["source"], ["luck", "row_key", "origin"], ["size"])
@@ -110,25 +108,29 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The rows that :func:`plan_mix` takes, whole and with all their columns: one shuffled partition per shard."""
-    if recipe.cut_last:
-        raise ValueError("whole documents are delivered; cut_last is for callers that apply the plan to tokens")
+    """The rows that :func:`plan_mix` takes, with all their columns: one shuffled partition per shard.
+
+    With ``cut_last``, the one copy per source that is taken in part has its ``text`` cut after the last word taken.
+    Odd rows fare as in the plan, and an empty table gives no rows.
+    """
     with temporary_tables(docs.sparkSession) as keep:
         mix = plan_mix(docs, recipe)
-        placements = keep(mix.placements.select("shard", "order", "row_key"))
+        placements = keep(mix.placements.selectExpr("shard", "order", "row_key", "nullif(words, size) AS cut_after"))
         has_repeats = not mix.rows.groupBy("row_key").count().where(F.col("count") > 1).isEmpty()
     keyed = docs.select(_row_key(), F.struct("*").alias("row"))
     if has_repeats:
         placed = salted_lookup(placements, keyed.dropDuplicates(["row_key"]), ["row_key"], ["order"], "inner")
     else:
         placed = placements.join(keyed, "row_key")
+    first_words = F.regexp_extract_all("row.text", F.format_string(r"\A(?:\s*+\S++){%d}+", "cut_after"), 0)[0]
+    text = F.when(F.col("cut_after").isNull(), F.col("row.text")).otherwise(first_words)
+    placed = placed.withColumn("row", F.col("row").withField("text", text))
     return placed.repartitionById(mix.shards, "shard").sortWithinPartitions("order").select("row.*")
 
 
 def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``source_no``, ``target`` and its whole-word ``quota`` to one row per ``source`` with its ``source_size``."""
-    sources = Window.partitionBy(F.lit(0))
-    sizes = sizes.withColumn("source_no", F.row_number().over(sources.orderBy(F.asc_nulls_last("source"))) - 1)
+    sizes = with_rank(sizes, [], [F.asc_nulls_last("source")]).withColumn("source_no", (F.col("rank") - 1).cast("int"))
     if isinstance(recipe.weights, Mapping):
         listed = ({"source": source, "weight": float(weight)} for source, weight in recipe.weights.items())
         weights = small_table(sizes.sparkSession, listed, "source string, weight double")
@@ -141,11 +143,13 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     # words per weight; the true level is the highest of these.
     weight = F.col("weight")
     cap = F.when(weight > 0, F.col("source_size") * float(recipe.max_epochs)).otherwise(0.0)
-    by_room = sources.orderBy(F.try_divide(cap, weight), "source_no")
-    by_room_reversed = sources.orderBy(F.try_divide(cap, weight).desc(), F.desc("source_no"))
-    left_over = F.sum("source_size").over(sources) * float(recipe.scale) - (F.sum(cap).over(by_room) - cap)
-    levels = weighted.withColumn("level", F.try_divide(left_over, F.sum(weight).over(by_room_reversed)))
-    targets = levels.withColumn("target", F.least(cap, weight * F.max("level").over(sources)))
+    capped = weighted.withColumn("cap", cap)
+    by_room = [F.try_divide(cap, weight), "source_no"]
+    ordered = with_running_totals(capped, [], by_room, ["cap", "weight", "source_size"])
+    left_over = F.col("total_source_size") * float(recipe.scale) - (F.col("running_cap") - cap)
+    weight_left = F.when(weight > 0, F.col("total_weight") - F.col("running_weight") + weight)
+    levels = with_group_stats(ordered, [], level=F.max(F.try_divide(left_over, weight_left)))
+    targets = levels.withColumn("target", F.least(cap, weight * F.col("level")))
     quota = F.least(F.round("target"), F.floor(cap)).cast("bigint").alias("quota")
     return targets.select("source", "source_no", "source_size", "target", quota)
 
@@ -170,6 +174,22 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select(F.col("low").alias("shard"), "source_no", "first_draw", "draws").where(F.col("draws") > 0)
 
 
+def draw_without_replacement(held: np.ndarray, wanted: int, chance: np.random.Generator) -> np.ndarray:
+    """How many of each kind are among ``wanted`` items drawn from those ``held``, for any counts of 64 bits.
+
+    Picking every item by a coin gives a uniform subset of about the right size. If it is too large, the draw goes
+    on within it; otherwise it is kept, and the draw goes on among the rest. The result is exactly hypergeometric.
+    """
+    taken = np.zeros_like(held)
+    while wanted:
+        picked = chance.binomial(held, wanted / held.sum())
+        if picked.sum() > wanted:
+            held = picked
+        else:
+            taken, held, wanted = taken + picked, held - picked, wanted - picked.sum()
+    return taken
+
+
 def _descend(
     low: int, high: int, sources: np.ndarray, firsts: np.ndarray, draws: np.ndarray, levels: int, seed: int
 ) -> Iterator[pa.Table]:
@@ -180,7 +200,7 @@ def _descend(
         return
     middle = (low + high) // 2
     wanted = int(draws.sum()) * (middle - low) // (high - low)
-    left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(draws, wanted)
+    left = draw_without_replacement(draws, wanted, np.random.default_rng([seed, low, high]))
     yield from _descend(low, middle, sources, firsts, left, levels - 1, seed)
     yield from _descend(middle, high, sources, firsts + left, draws - left, levels - 1, seed)
 
@@ -197,11 +217,13 @@ def _deal_blocks(sources: DataFrame, block_words: int, shards: int, seed: int) -
     )
     runs = split_quotas(passes.selectExpr("source_no", "full_epochs * blocks + rest_blocks AS draws"), shards, seed)
     numbers = F.sequence("first_draw", F.col("first_draw") + F.col("draws") - 1)
-    draws = runs.join(passes, "source_no").repartitionById(shards, "shard").withColumn("draw", F.explode(numbers))
+    draws = runs.join(passes, "source_no").repartition(shuffle_partitions(sources.sparkSession), "shard")
+    draws = draws.withColumn("draw", F.explode(numbers))
     epoch = F.expr("draw div blocks")
     is_full = epoch < F.col("full_epochs")
     available = F.when(is_full, F.col("blocks")).otherwise(F.col("rest_blocks"))
-    block = F.pmod(F.col("draw") % F.col("blocks") * _STRIDE + F.hash(F.lit(seed), "source_no", epoch), available)
+    strides = (F.col("draw") % F.col("blocks")).cast("decimal(18)") * F.lit(_STRIDE).cast("decimal(19)")
+    block = F.pmod((strides % available).cast("bigint") + F.hash(F.lit(seed), "source_no", epoch), available)
     limit = F.when(is_full, F.col("source_size")).otherwise(F.col("rest"))
     return draws.select("source_no", block.alias("block"), epoch.alias("epoch"), "shard", limit.alias("limit"))
 

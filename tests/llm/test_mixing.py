@@ -1,13 +1,14 @@
 from collections import Counter
 from dataclasses import replace
 from itertools import cycle
+from math import comb
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lapsecast.llm import queries
-from lapsecast.llm.mixing import Recipe, mix_documents, plan_mix, source_targets, split_quotas
+from lapsecast.llm.mixing import Recipe, draw_without_replacement, mix_documents, plan_mix, source_targets, split_quotas
 from tests.llm.samples import documents, in_any_order, odd_rows, prose, spaced_words_of
 from tests.support import frame, read_rows, sample_dir, spark_settings
 
@@ -96,6 +97,32 @@ def test_the_tree_deals_exact_quotas_like_a_shuffled_deck(spark):
     assert np.var([run.draws for run in runs if run.source_no == 0]) == pytest.approx(100 * 0.6 * 0.4, rel=0.15)
 
 
+def test_draws_follow_the_hypergeometric_distribution():
+    chance, held = np.random.default_rng(0), np.array([5, 3, 2, 0])
+    seen = Counter(tuple(draw_without_replacement(held, 4, chance)) for _ in range(20_000))
+    for taken, times in seen.items():
+        assert sum(taken) == 4
+        assert times / 20_000 == pytest.approx(np.prod([*map(comb, held, taken)]) / comb(10, 4), abs=0.01)
+
+
+def test_quotas_of_many_billions_of_blocks_are_dealt_exactly(spark):
+    quotas = [30 * 10**9, 20 * 10**9 - 1, 1]
+    runs = split_quotas(frame(spark, "source_no int, draws bigint", enumerate(quotas)), 500, seed=1).collect()
+    assert summed((run.shard, run.draws) for run in runs) == dict.fromkeys(range(500), 10**8)
+    assert summed((run.source_no, run.draws) for run in runs) == dict(enumerate(quotas))
+    assert np.var([run.draws for run in runs if run.source_no == 0]) == pytest.approx(10**8 * 0.6 * 0.4, rel=0.2)
+
+
+def test_the_written_mix_holds_the_words_that_the_plan_reports(spark, rows):
+    rows, recipe = [*rows, (*odd_rows()[-1], "web")], replace(RECIPE, cut_last=True)
+    docs = documents(spark, rows, SOURCED)
+    mixed = mix_documents(docs, recipe).select("doc_id", "text").collect()
+    planned = summed((row.doc_id, row.taken) for row in plan_mix(docs, recipe).report().collect())
+    assert summed((doc_id, len(spaced_words_of(text))) for doc_id, text in mixed) == planned
+    cut = set(map(tuple, mixed)) - {row[:2] for row in rows}
+    assert cut and all(any(row[0] == doc_id and row[1].startswith(text) for row in rows) for doc_id, text in cut)
+
+
 def test_an_empty_table_and_a_senseless_recipe(spark):
     assert mix_documents(documents(spark, [], SOURCED), RECIPE).count() == 0
     with pytest.raises(ValueError):
