@@ -2,44 +2,70 @@
 
 Each stage is a function of the session, the documents so far and the data folder. Its result is written
 as Parquet and read again by the next stage, so no stage depends on an executor that another has used.
+Every stage reads whole texts, however long, and turns an empty table into an empty one. All but the last
+pass any further columns on unchanged, whatever their names.
 """
 
+import hashlib
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+import lapsecast
 from lapsecast.llm import queries
 from lapsecast.llm.corpus import load
 from lapsecast.llm.decontamination import remove_contaminated
 from lapsecast.llm.jaccard import JaccardJoin
 from lapsecast.llm.mixing import mix_documents
 from lapsecast.llm.token_store import write_tokens
-from lapsecast.sources.outputs import output_folder, reuse_or_write
+from lapsecast.sources.fingerprints import files_fingerprint, refresh_output
+from lapsecast.sources.outputs import output_folder
 from lapsecast.sources.workspace import temporary_tables
 
+NEAR_DUPLICATES = JaccardJoin(ngram=5, threshold=0.8)
+BENCHMARK_WINDOW = 10
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop every document that the model rejects."""
+    """Learn toxicity from the labelled documents, and drop every document that the model rejects.
+
+    A row is judged by its text alone, so repeated rows fare alike and no id is needed. Null and empty texts
+    get the model's base rate. Without labels, all rows stay.
+    """
     return queries.toxicity_model(docs, sf_dir).reject(docs, ["toxic"], queries.TOXIC_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by 80 percent of its five-word shingles; texts without words all stay."""
-    return JaccardJoin(ngram=5, threshold=0.8).deduplicate(docs)
+    """Keep the least id of each group linked by 80 percent of its five-word shingles.
+
+    Of a repeated row one stays, and a null id only if its group has no other. Texts without words, null ones
+    included, are linked to nothing and stay.
+    """
+    return NEAR_DUPLICATES.deduplicate(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item."""
-    return remove_contaminated(docs, load(spark, sf_dir, "benchmark"), window=10)
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    A row is judged by its text alone, also if it is repeated or its id is null. Null and empty texts stay.
+    """
+    return remove_contaminated(docs, load(spark, sf_dir, "benchmark"), window=BENCHMARK_WINDOW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document never, once or twice so that the sources reach their weights, in shuffled shards."""
+    """Take each document never, once or twice so that the sources reach their weights, in shuffled shards.
+
+    Null is a source of its own, and each of a repeated row counts. Texts without words are never taken.
+    """
     return mix_documents(docs, queries.SOURCE_MIX)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the token ids in the order of the mix, and return one manifest row for each copy of a document."""
+    """Store the token ids in the order of the mix, and return one manifest row for each copy of a document.
+
+    A null or empty text gives the end id alone. Of the other columns, only ``source`` is stored.
+    """
     path = f"{output_folder(spark, output_dir)}/tokens"
     store = write_tokens(docs, path, queries.tokenizer_path(), queries.END_ID, sort_by_id=False, metadata=["source"])
     return queries.token_manifest(store)
@@ -57,11 +83,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, and return the manifest of the token store ``<output_dir>/tokens``.
 
-    A run that is started again with the same ``output_dir`` goes on after the last stage that it finished.
+    Started again with the same ``output_dir``, a run reuses the finished stages up to the first whose input,
+    other tables or settings have changed.
     """
     output, docs = output_folder(spark, output_dir), load(spark, sf_dir, "documents")
+    source, dependencies = f"{sf_dir}/documents.parquet", _dependencies(spark, sf_dir)
     for name, stage in STAGES:
-        settings = {"output_dir": output} if stage is write_token_ids else {}
+        made_from = [files_fingerprint(spark, source), dependencies[name], lapsecast.__version__]
+        source, settings = f"{output}/{name}", {"output_dir": output} if stage is write_token_ids else {}
         with temporary_tables(spark):
-            docs = reuse_or_write(spark, f"{output}/{name}", partial(stage, spark, docs, sf_dir, **settings))
+            docs = refresh_output(spark, source, made_from, partial(stage, spark, docs, sf_dir, **settings))
     return docs
+
+
+def _dependencies(spark: SparkSession, sf_dir: str) -> dict[str, list]:
+    """What the result of each stage depends on, besides the documents that it is given."""
+    return {
+        "toxicity": [files_fingerprint(spark, f"{sf_dir}/labels.parquet"), queries.TOXIC_THRESHOLD],
+        "near_duplicates": [NEAR_DUPLICATES],
+        "decontamination": [files_fingerprint(spark, f"{sf_dir}/benchmark.parquet"), BENCHMARK_WINDOW],
+        "mixing": [queries.SOURCE_MIX],
+        "token_ids": [hashlib.sha256(Path(queries.tokenizer_path()).read_bytes()).hexdigest(), queries.END_ID],
+    }

@@ -1,6 +1,6 @@
 """Token ids as Parquet list columns, laid out for selective reads.
 
-Every task writes one shard with a row per document. Row groups and pages have set sizes, and Parquet
+Tasks write shards with a row per document. Row groups and pages have set sizes, and Parquet
 keeps an index of the pages, so a reader that asks for some ids, a range of tokens or only the metadata
 touches little else. A small table of shards turns offsets within a shard into offsets in the corpus.
 """
@@ -10,8 +10,10 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
@@ -103,9 +105,10 @@ def write_tokens(
 ) -> TokenStore:
     """Encode every whole text, append ``end_id``, and store the ids at ``path`` in place of any earlier store.
 
-    Documents are written in ascending order of ``doc_id``, or else as they come, one shard per
-    partition. The ``metadata`` columns are kept in a struct, and other columns are not read. With
-    ``special_as_text``, the strings of special tokens in a text are encoded like any other text.
+    Documents are written in ascending order of ``doc_id``, or else in the order that they have: that of their
+    partitions or, if they are read straight from files that Spark wrote, that in which they were written. The
+    ``metadata`` columns are kept in a struct, and other columns are not read. With ``special_as_text``, the
+    strings of special tokens in a text are encoded like any other text.
 
     Every input row is written, also if it is repeated. Null ids come last, and equal ids are ordered by
     a hash of their rows. A null or empty text gives the end id alone, and an empty table an empty store.
@@ -114,31 +117,47 @@ def write_tokens(
     rows = docs.select("doc_id", whole_text(), *([F.struct(*metadata).alias("metadata")] if metadata else []))
     if sort_by_id:
         rows = _in_id_order(rows, layout.shard_text_bytes)
+    rows = rows.withColumn("shard", F.spark_partition_id() if sort_by_id else _shard_as_written(rows))
 
     @frees_memory
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
+        encoder, shard, written = None, -1, 0
         for batch in by_text_size(batches, _BATCH_BYTES):
             encoder = encoder or BatchEncoder(tokenizer_json, end_id, special_as_text)
             ids = encoder.encode(batch["text"])
             n_tokens = ids.value_lengths().cast(pa.int64())
-            offsets = written + offsets_of(n_tokens.to_numpy())
-            written = offsets[-1]
+            shards, offsets = batch["shard"].to_numpy(), written + offsets_of(n_tokens.to_numpy())
+            shard_starts = np.maximum.accumulate(np.where(np.diff(shards, prepend=shard), offsets[:-1], 0))
+            shard, written = shards[-1], offsets[-1] - shard_starts[-1]
             kept = {name: batch[name] for name in batch.column_names if name != "text"}
-            places = {"offset": offsets[:-1], "end_offset": offsets[1:], "n_tokens": n_tokens}
-            yield pa.record_batch({**kept, **places, "ids": ids})
+            places = {"offset": offsets[:-1] - shard_starts, "end_offset": offsets[1:] - shard_starts}
+            yield pa.record_batch({**kept, **places, "n_tokens": n_tokens, "ids": ids})
 
     added = StructType.fromDDL("offset bigint, end_offset bigint, n_tokens bigint, ids array<int>")
     encoded = rows.mapInArrow(encode_shard, StructType([*rows.drop("text").schema, *added]))
     with new_version(spark, path) as folder, small_batches(spark):
-        sharded = encoded.withColumn("shard", F.spark_partition_id())
-        stored = write_files(sharded, f"{folder}/tokens", options=layout.writer_options())
+        stored = write_files(encoded, f"{folder}/tokens", options=layout.writer_options())
         sizes = stored.groupBy("shard").agg(F.count("*").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
         so_far = F.sum("n_tokens").over(Window.partitionBy(F.lit(0)).orderBy("shard"))
         write_files(sizes.withColumn("shard_start", so_far - F.col("n_tokens")), f"{folder}/shards")
     return TokenStore.open(spark, path)
 
 
+def _shard_as_written(rows: DataFrame) -> Column:
+    """A number for each stretch of rows that one task reads in a row, which rises with the order of the rows.
+
+    Spark packs files into partitions by their sizes, so for rows from files the partition says nothing about
+    that order. The task and the count in a file's name do, followed by the place of the stretch in the file.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.spark_partition_id()
+    task, count = (F.regexp_extract(file.file_name, r"^part-(\d+)-.*c(\d+)\.", at).try_cast("bigint") for at in (1, 2))
+    number = F.shiftleft(task, 40) + F.shiftleft(count, 30) + F.shiftright(file.file_block_start, 6)
+    return F.coalesce(number, F.spark_partition_id())
+
+
 def _in_id_order(rows: DataFrame, shard_bytes: int) -> DataFrame:
     total = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -1,15 +1,18 @@
 from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
+from lapsecast.llm import queries
 from lapsecast.llm.corpus import SCHEMAS
 from lapsecast.llm.token_store import TokenStore
 from lapsecast.sources.filesystem import list_names
 from lapsecast.sources.outputs import read_output
 from lapsecast.sources.workspace import shared_folder
 from tests.llm.samples import documents, edited, in_any_order, odd_rows, prose
-from tests.support import frame
+from tests.support import frame, spark_settings
 
 
 def data_folder(spark, folder, rows, labels, items):
@@ -47,3 +50,38 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [], [])).collect() == []
+
+
+def test_a_rerun_repeats_the_stages_from_the_first_that_a_change_touches(spark, tmp_path, monkeypatch):
+    ran, names = [], [name for name, _ in corpus_pipeline.STAGES]
+    passing = [(name, lambda spark, docs, sf_dir, name=name: ran.append(name) or docs) for name in names]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", passing)
+    data, output = data_folder(spark, tmp_path, [(1, "one")], [(1, 1, 0)], [(1, "item")]), f"{tmp_path}/output"
+
+    def stages_run():
+        ran.clear()
+        corpus_pipeline.run(spark, data, output)
+        return ran
+
+    assert stages_run() == names and stages_run() == []
+    for table, first in (("benchmark", 2), ("labels", 0), ("documents", 0)):
+        spark.read.parquet(f"{data}/{table}.parquet").write.mode("append").parquet(f"{data}/{table}.parquet")
+        assert stages_run() == names[first:]
+    monkeypatch.setattr(queries, "SOURCE_MIX", replace(queries.SOURCE_MIX, seed=7))
+    assert stages_run() == names[3:] and corpus_pipeline.run(spark, data, output).count() == 2
+
+
+def test_tokens_keep_the_order_of_the_mix_however_its_files_are_packed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "SOURCE_MIX", replace(queries.SOURCE_MIX, block_words=64, shard_words=9000))
+    rows = [(at, prose(at, at % 90), "en", f"s{at % 3}", 0) for at in range(1200)]
+    docs = documents(spark, rows, SCHEMAS["documents"])
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    mixed.write.option("parquet.block.size", 4000).parquet(f"{tmp_path}/mixed")
+    order = [row.doc_id for row in mixed.collect()]
+    manifests = [corpus_pipeline.write_token_ids(spark, mixed, "").orderBy("start").collect()]
+    for size in (20_000, 128 << 20):
+        with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+            stored = corpus_pipeline.write_token_ids(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+            manifests.append(stored.orderBy("start").collect())
+    assert manifests[0] == manifests[1] == manifests[2] and [row.doc_id for row in manifests[0]] == order
+    assert all(row.start + row.n_tokens == following.start for row, following in pairwise(manifests[0]))
