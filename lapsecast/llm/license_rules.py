@@ -6,7 +6,7 @@ Patterns are matched against whole lower-case words separated by single spaces,
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Priorities, in percent of certainty: a passing mention, a license's name, its name with a version,
 # a sentence from its text, and a machine-readable tag.
@@ -15,12 +15,16 @@ MENTION, NAME, VERSIONED, WORDING, TAG = 40, 60, 80, 90, 100
 
 @dataclass(frozen=True)
 class Signature:
-    """A pattern that is tried only on texts with all of its ``keywords``; ``a|b`` asks for either word."""
+    """A pattern that is tried only on texts with all of its ``keywords``; ``a|b`` asks for either word.
+
+    With ``after``, a pattern of bounded length, it counts only where that ends just before it.
+    """
 
     label: str
     keywords: str
     pattern: str
     priority: int = NAME
+    after: str = ""
 
     @property
     def gate(self) -> list[list[str]]:
@@ -207,6 +211,11 @@ _TAGGED = """
     mit mit-0 isc 0bsd bsd-2-clause bsd-3-clause bsd-4-clause apache-1.1 apache-2.0 mpl-1.1 mpl-2.0 epl-1.0 epl-2.0
     cddl-1.0 eupl-1.2 artistic-2.0 bsl-1.0 zlib unlicense cc0-1.0 ofl-1.1 ms-pl upl-1.0 busl-1.1 sspl-1.0
 """.split()
+# The SPDX identifiers of exceptions, which follow a license after WITH.
+_EXCEPTIONS = """
+    autoconf-exception-3.0 bison-exception-2.2 classpath-exception-2.0 font-exception-2.0 gcc-exception-3.1
+    linux-syscall-note llvm-exception
+""".split()
 
 
 def _version(number: str) -> str:
@@ -245,16 +254,27 @@ def _creative_commons() -> Iterator[Signature]:
             yield Signature(f"{label}-{number}", keywords, f"{name}(?: license)? {_version(number)}", VERSIONED)
 
 
+def _identifiers() -> Iterator[Signature]:
+    """SPDX identifiers: first in a tag, later in its expression, and anywhere if a number makes them unmistakable."""
+    for label in (*_TAGGED, *_EXCEPTIONS):
+        name = re.sub("[-.]", " ", label)
+        keyword = name.split()[0]
+        if label in _TAGGED:
+            yield Signature(label, "spdx", f"spdx license identifier {name}", TAG)
+        yield Signature(label, keyword, name, TAG, after="spdx license identifier .{1,120} (?:or|and|with)")
+        if "." in label:
+            yield Signature(label, keyword, name, VERSIONED)
+
+
 def _in_both_spellings(signatures: Iterable[Signature]) -> Iterator[Signature]:
     for signature in signatures:
         gate = (sorted({*words, *(word.replace("license", "licence") for word in words)}) for words in signature.gate)
         pattern = signature.pattern.replace("license", "licen[sc]e")
-        yield Signature(signature.label, " ".join(map("|".join, gate)), pattern, signature.priority)
+        yield replace(signature, keywords=" ".join(map("|".join, gate)), pattern=pattern)
 
 
 def _catalogue() -> Iterator[Signature]:
-    for label in _TAGGED:
-        yield Signature(label, "spdx", f"spdx license identifier {re.sub('[-.]', ' ', label)}", TAG)
+    yield from _identifiers()
     yield from (Signature(*wording, WORDING) for wording in _WORDINGS)
     yield from _gnu()
     yield from _creative_commons()

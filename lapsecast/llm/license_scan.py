@@ -26,7 +26,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     says more, or if it overlaps a remaining one of higher priority. Among equals the earlier rule wins.
 
     Every input row gives one row, also if it is repeated or has no id. Null and empty texts have no
-    words and no detections. Other columns are not read.
+    words and no detections; very long ones are scanned whole. An empty table gives no rows. Other columns
+    are not read.
     """
     split = docs.select("doc_id", words(whole_text()).alias("words"))
     n_words = F.size("words").cast("bigint").alias("n_words")
@@ -47,13 +48,19 @@ def _rule_table(signatures: Sequence[Signature]) -> Column:
             "label": signature.label,
             "priority": signature.priority,
             "gate": signature.gate,
-            "regex": f"(?<![^ ])(?:{signature.pattern}) ",
+            "regex": _regex(signature),
         }
         for rank, (number, signature) in enumerate(ranked)
     ]
     return F.from_json(F.lit(json.dumps(rules)), _RULES)
 
 
+def _regex(signature: Signature) -> str:
+    # Looking back is costly, so it is tried only where the pattern follows.
+    context = f"(?=(?:{signature.pattern}) )(?<={signature.after} )" if signature.after else ""
+    return f"(?<![^ ]){context}(?:{signature.pattern}) "
+
+
 def _detect(text_words: Column, signatures: Sequence[Signature]) -> Column:
     """All matches of the rules whose keywords occur, sorted by start, longest and strongest first."""
     keywords = sorted({word for signature in signatures for choices in signature.gate for word in choices})

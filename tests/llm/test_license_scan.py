@@ -20,6 +20,11 @@ STATEMENTS = {
     "https://creativecommons.org/licenses/by-nc-sa/4.0/": ["cc-by-nc-sa-4.0"],
     "Creative Commons Attribution-ShareAlike 3.0": ["cc-by-sa-3.0"],
     "// SPDX-License-Identifier: BSD-3-Clause": ["bsd-3-clause"],
+    "License: Apache-2.0": ["apache-2.0"],
+    "Licensed under MPL-2.0": ["mpl-2.0"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["mit", "apache-2.0"],
+    "SPDX-License-Identifier: (Apache-2.0 WITH LLVM-exception) AND ISC": ["apache-2.0", "llvm-exception", "isc"],
+    "She studied at Harvard or MIT": [],
     "Copyright (c) 2019 Someone. All Rights Reserved": ["copyright", "reserved"],
     "Tous droits réservés": ["reserved"],
     "Er kommt mit der Bahn, a driving license, acc by, cc byte": [],
