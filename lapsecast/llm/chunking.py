@@ -4,7 +4,8 @@ A text is cut wherever the hash of the preceding 16 bytes is the highest within
 sides. That depends on nearby content alone, so an insertion moves no cut beyond its neighborhood, and
 a passage is cut alike wherever it stands. Chunks average twice the radius. Starts of words go before
 other places, and a character is never cut in two. Text that repeats itself within the radius is cut at
-every repetition that starts a word.
+every repetition that starts a word. Where the content offers no cut, as in a long ruled line, one is forced
+after every 16 radii.
 """
 
 from typing import NamedTuple
@@ -16,6 +17,7 @@ import xxhash
 from lapsecast.llm.batches import as_texts, hash_each, text_bytes
 
 WINDOW = 16
+RADII_PER_FORCED_CUT = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
 _STARTS_WORD = np.uint16(1 << 15)
 
@@ -59,11 +61,22 @@ def cut_into_chunks(texts: pa.Array, radius: int) -> Chunks:
 
     is_cut = np.append(is_cut[is_text], True)
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _with_forced_cuts(np.flatnonzero(is_cut), data, RADII_PER_FORCED_CUT * radius)
     rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
     return Chunks(data, cuts, rows, hash_each(as_texts(data, cuts)).view(np.int64))
 
 
+def _with_forced_cuts(cuts: np.ndarray, data: np.ndarray, step: int) -> np.ndarray:
+    """Cut longer chunks after every ``step`` bytes from their start, or at the start of the character there."""
+    too_long = np.flatnonzero(np.diff(cuts) > step)
+    if not too_long.size:
+        return cuts
+    forced = np.concatenate([np.arange(cuts[at] + step, cuts[at + 1], step) for at in too_long])
+    for _ in range(3):
+        forced -= data[forced] & 0xC0 == 0x80
+    return np.union1d(cuts, forced)
+
+
 def _maxima_ahead(values: np.ndarray, width: int) -> np.ndarray:
     """The greatest of the ``width`` values from each position on."""
     maxima, covered = values.copy(), 1

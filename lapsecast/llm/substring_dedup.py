@@ -32,10 +32,11 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 128, radius: int
     a passage of 50 words is found and about 8 words remain at either end; whole copies vanish entirely.
     Returns ``doc_id``, the remaining ``text``, ``n_chunks``, the ``removed`` spans (code points of the
     original, end exclusive), their sum ``removed_chars``, and ``repeated_chars``, which also counts
-    first occurrences.
+    first occurrences. Each chunk of a run stands earlier in the corpus, but not all need stand in one place.
 
     Every input row gives one row. A null text is the empty text. Rows without an id come after all
-    others, and rows with equal ids remove nothing from each other. Other columns are not read.
+    others, and rows with equal ids remove nothing from each other. A very long text is chunked whole, and an
+    empty table gives no rows. Other columns are not read.
     """
     rows = docs.select(
         F.col("doc_id").cast("bigint"),

@@ -82,3 +82,14 @@ def test_the_job_catches_long_passages_and_nothing_unique(spark):
                     found.add(row["doc_id"])
                 seen.add(passage)
     assert repeating[51] <= removed <= repeating[10]
+
+
+def test_text_without_cuts_of_its_own_is_chunked_and_removed_too(spark):
+    rules = ["=" * 5000, "ab" * 2500, "─" * 2000]
+    assert max(len(chunk.encode()) for chunks in chunks_of(*rules) for chunk in chunks) <= 16 * 20 + 3
+    rows = [(at, f"{prose(at, 40)} {rules[at % 3]} {prose(at + 10, 40)}") for at in range(6)]
+    cleaned = remove_repeated_passages(documents(spark, rows))
+    removed = [row.removed_chars for row in cleaned.orderBy("doc_id").collect()]
+    for rule, first, later in zip(rules, removed, removed[3:]):
+        # The first text keeps one chunk of its rule, which the rest of that rule repeats.
+        assert first < later and later > 0.85 * len(rule)
