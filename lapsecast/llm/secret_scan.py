@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lapsecast.llm.corpus import whole_text
 from lapsecast.llm.expressions import bind, match_spans
 from lapsecast.operators.joins import salted_lookup
-from lapsecast.sources.outputs import complete_versions, new_version
+from lapsecast.sources.segments import SegmentLog
 from lapsecast.sources.tables import small_table
 from lapsecast.sources.workspace import fits_broadcast, materialize, temporary_tables
 
@@ -71,23 +71,21 @@ DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
 
 @dataclass(frozen=True)
 class Ledger:
-    """An append-only table of :data:`LEDGER_SCHEMA`. An update counts only once it is completely written."""
+    """A growing table of :data:`LEDGER_SCHEMA` in at most ``max_segments`` folders. Only whole updates count."""
 
     spark: SparkSession
     path: str
+    max_segments: int = 16
 
     def entries(self) -> DataFrame:
         """One row for each blob and each update that scanned it."""
-        folders = list(complete_versions(self.spark, self.path))
-        if not folders:
-            return small_table(self.spark, [], LEDGER_SCHEMA)
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*folders)
+        return self._read(self._log.snapshot().folders)
 
     def update(self, versions: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> int:
         """Scan the ``text`` of rows as far as the ledger has not; return the number of (blob, rule) pairs run."""
-        texts = versions.select(_blob(), whole_text())
+        texts, stored = versions.select(_blob(), whole_text()), self._log.snapshot()
         wanted = F.lit([rule.version for rule in rules]).cast("array<string>")
-        done = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("done"))
+        done = self._read(stored.folders).groupBy("blob").agg(F.flatten(F.collect_list("rule_versions")).alias("done"))
         missing = F.array_except(wanted, F.coalesce("done", F.array()))
         with temporary_tables(self.spark):
             pending = materialize(texts.select("blob").distinct().join(done, "blob", "left").where(F.size(missing) > 0))
@@ -98,8 +96,9 @@ class Ledger:
                 texts = texts.join(pending, "blob", "semi")
             unseen = texts.dropDuplicates(["blob"]).join(pending, "blob").withColumn("rule_versions", missing)
             findings = F.concat(*map(_findings_of, rules)).cast(_FINDINGS)
-            with new_version(self.spark, self.path) as folder:
-                unseen.select("blob", "rule_versions", findings.alias("findings")).write.parquet(folder)
+            scanned = unseen.select("blob", "rule_versions", findings.alias("findings"))
+            with self._log.deliver(stored) as (folder, absorbed):
+                scanned.union(self._read(absorbed)).write.parquet(folder)
         return pairs
 
     def findings(self, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
@@ -117,6 +116,15 @@ class Ledger:
         blobs = self.entries().where(F.size("findings") > 0).groupBy("blob")
         return blobs.agg(current.alias("findings"))
 
+    @property
+    def _log(self) -> SegmentLog:
+        return SegmentLog(self.spark, self.path, self.max_segments)
+
+    def _read(self, segments: Sequence[str]) -> DataFrame:
+        if not segments:
+            return small_table(self.spark, [], LEDGER_SCHEMA)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*segments)
+
 
 def scan_secrets(
     versions: DataFrame,

@@ -43,7 +43,7 @@ def test_only_unseen_blobs_and_rule_versions_are_scanned(spark, tmp_path):
     pin, key = SecretRule("pin", r"pin \d{4}"), SecretRule("key", "key-[a-z]+", "key-")
     first = [("a", 1, "pin 1234"), ("b", 1, "pin 1234"), ("a", 2, "key-abc pin 12")]
     later = documents(spark, [*first, ("c", 3, "pin 1234"), ("a", 3, "nothing")], HISTORY)
-    ledger, shorter = Ledger(spark, str(tmp_path)), SecretRule("pin", r"pin \d{2}")
+    ledger, shorter = Ledger(spark, str(tmp_path), max_segments=2), SecretRule("pin", r"pin \d{2}")
     (tmp_path / "v00000001-00000000").mkdir()
 
     assert ledger.update(documents(spark, first, HISTORY), [pin, key]) == 4
