@@ -22,7 +22,8 @@ def find_contamination(
 
     Every input row gives one row, also if it is repeated or has no id. Null and empty texts have no
     words, so they neither hit nor are hit. Items that share an id count as one, and an item without an
-    id hits but is not listed. Other columns are not read.
+    id hits but is not listed. Very long texts are indexed whole. An empty corpus gives no rows, and an empty
+    benchmark no hits. Other columns are not read.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

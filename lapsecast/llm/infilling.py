@@ -18,7 +18,7 @@ PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 
 @dataclass(frozen=True)
 class Infilling:
-    """How documents are rearranged: ``percent`` of them are, and ``suffix_first_percent`` of those lead with the suffix.
+    """How documents are rearranged: ``percent`` of them, of which ``suffix_first_percent`` lead with the suffix.
 
     The three ``markers`` announce the prefix, the suffix and the middle. All choices follow from the SHA-256 of
     ``<seed>:<doc_id>``, so they depend neither on the order of rows nor on which tasks run again.
@@ -48,13 +48,13 @@ class Infilling:
         if unwatched := set(self.markers) - set(store.watched):
             raise ValueError(f"the store was written without watching for {', '.join(sorted(unwatched))}")
         planned = self._with_cuts(store.rows)
-        text, first, second = F.col("frames"), F.col("first_cut"), F.col("second_cut")
+        text, form, first, second = map(F.col, ("frames", "form", "first_cut", "second_cut"))
         prefix, middle = frames.between(text, F.lit(0), first), frames.between(text, first, second)
         suffix = frames.between(text, second, F.col("n_chars"))
         to_prefix, to_suffix, to_middle = map(frames.constant, self.markers)
         output = (
-            F.when(F.col("form") == PREFIX_FIRST, frames.joined(to_prefix, prefix, to_suffix, suffix, to_middle, middle))
-            .when(F.col("form") == SUFFIX_FIRST, frames.joined(to_suffix, suffix, to_prefix, prefix, to_middle, middle))
+            F.when(form == PREFIX_FIRST, frames.joined(to_prefix, prefix, to_suffix, suffix, to_middle, middle))
+            .when(form == SUFFIX_FIRST, frames.joined(to_suffix, suffix, to_prefix, prefix, to_middle, middle))
             .otherwise(text)
         )
         cut = planned.withColumn("frames", frames.cut_at(text, first, second))

@@ -56,7 +56,7 @@ class JaccardJoin:
 
         Every input row gives one row, and repeated rows are copies of each other. Rows are told apart
         by their texts, so equal ids make no link, and null ids name a component only if it has no
-        other. Other columns are not read.
+        other. A very long text is shingled whole, and an empty table gives no rows. Other columns are not read.
         """
         with temporary_tables(docs.sparkSession) as keep:
             members, texts, rows = self._matrix(docs)

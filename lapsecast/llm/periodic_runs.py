@@ -81,7 +81,8 @@ def _collapse(texts: pa.Array, min_repeats: int, min_words: int) -> dict[str, pa
     starts, lengths, periods = runs[:, np.lexsort((runs[2], runs[0]))]
     rows = row_of[starts]
     fields = {"start": starts - np.searchsorted(row_of, rows), "length": lengths, "period": periods}
-    listed = as_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), np.bincount(rows, minlength=len(texts)))
+    runs_per_row = np.bincount(rows, minlength=len(texts))
+    listed = as_lists(pa.StructArray.from_arrays(fields.values(), list(fields)), runs_per_row)
 
     stays = ~_covered(starts + periods, starts + lengths, len(symbols))[places]
     kept = as_lists(words.vocabulary.take(words.codes[stays]), np.bincount(words.rows[stays], minlength=len(texts)))

@@ -119,4 +119,5 @@ def _oddest_statistic() -> Column:
     def deviation(at: int) -> Column:
         return F.round(F.abs(F.col("point")[at] - F.col("center")[at]) / F.col("spread")[at], 6)
 
-    return F.greatest(*(F.struct(deviation(at), F.lit(name).alias("name")) for at, name in enumerate(STATISTICS)))["name"]
+    deviations = (F.struct(deviation(at), F.lit(name).alias("name")) for at, name in enumerate(STATISTICS))
+    return F.greatest(*deviations)["name"]

@@ -56,9 +56,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, where a link shares 85 percent of its four-word shingles."""
-    groups = JaccardJoin(ngram=4, threshold=0.85).components(load(spark, data_dir, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's group of near duplicates, where a link shares 85 percent of its four-word shingles."""
+    groups = JaccardJoin(ngram=4, threshold=0.85).components(load(spark, data_dir, "documents"), count_links=False)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
 
     Every input row gives one row, also if it is repeated or has no id. A null URL, or one without
     ``://``, has an empty host and path. Rules without pattern or action are ignored, a null priority
-    counts as 0, and other columns of either table are not read.
+    counts as 0, and other columns of either table are not read. A very long URL is matched whole. Without
+    pages there are no rows, and without rules every verdict is the default.
     """
     parts = "(?s)://([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))

@@ -92,7 +92,7 @@ def test_empty_tables_and_broken_bytes(spark, tmp_path):
     assert Infilling().apply(FrameStore.write(documents(spark, []), str(tmp_path), MARKERS)).collect() == []
     # A made-up text with a byte that is not UTF-8.
     broken = FrameStore.write(spark.sql("SELECT 1 AS doc_id, cast(X'61FF62' AS string) AS text"), str(tmp_path))
-    assert broken.rows.select("n_chars", frames.decompress(F.col("frames"))).first() == (3, "a�b")
+    assert broken.rows.select("n_chars", frames.decompress(F.col("frames"))).first() == (3, "a\ufffdb")
 
 
 def test_unsafe_markers_are_refused(store):

@@ -87,7 +87,10 @@ def test_an_empty_table(spark):
 def test_the_job_agrees_with_all_pairs(spark):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir("sf0.001"), "documents")]
     found = queries.near_duplicate_groups(spark, sample_dir("sf0.001"))
-    assert in_any_order(found) == in_any_order(expected_groups(rows, 4, 0.85))
+    expected = expected_groups(rows, 4, 0.85)
+    assert in_any_order(found) == in_any_order(row[:3] for row in expected)
+    counted = JaccardJoin(4, 0.85).components(documents(spark, rows))
+    assert in_any_order(counted.select(*found.columns, "n_links")) == in_any_order(expected)
 
 
 def test_dense_and_sparse_columns_add_up():

@@ -5,10 +5,19 @@ import pytest
 from lapsecast.llm import queries
 from tests.support import assert_same_rows, losing_executor_data, sample_dir
 
+JOBS = [
+    queries.near_duplicate_groups,
+    queries.benchmark_overlap,
+    queries.deduplicated_texts,
+    queries.similar_documents,
+    queries.token_files,
+    queries.source_mix,
+    queries.secret_spans,
+    queries.quality_verdicts,
+]
 
-@pytest.mark.parametrize(
-    "job", [queries.near_duplicate_groups, queries.similar_documents, queries.token_files, queries.source_mix]
-)
+
+@pytest.mark.parametrize("job", JOBS)
 def test_jobs_survive(spark, job):
     with losing_executor_data(spark):
         shaken = job(spark, sample_dir("sf0.01")).toArrow()

@@ -105,7 +105,7 @@ def test_a_run_by_hand(spark):
 
 def test_the_report_equals_brute_force_also_on_odd_rows(spark):
     rows = [(seed, nested_repeats(seed)) for seed in range(60)] + odd_rows()
-    rows += [(70, "a b " * 4 + "c d e " * 4), (71, "a a a"), (72, "a a a"), (73, "é é " * 6)]
+    rows += [(70, "a b " * 4 + "c d e " * 4), (71, "a a a"), (72, "a a a"), (73, "é\u00a0é " * 6)]
     expected = [expected_report(doc_id, split(text)) for doc_id, text in rows]
     assert in_any_order(periodic_run_report(documents(spark, rows))) == in_any_order(expected)
 

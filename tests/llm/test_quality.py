@@ -58,7 +58,8 @@ def test_the_determinant_is_the_least_of_all_subsets(spark):
 
 def test_a_group_in_many_blocks_equals_plain_concentration_steps_and_resists_a_fifth_of_outliers(spark):
     chance, shape = np.random.default_rng(1), np.array([[400, 300, 0], [300, 400, 0], [0, 0, 100]])
-    points = np.vstack([chance.multivariate_normal([50, 0, -20], shape, 8000), chance.normal([110, -60, 0], 4, (2000, 3))])
+    ordinary = chance.multivariate_normal([50, 0, -20], shape, 8000)
+    points = np.vstack([ordinary, chance.normal([110, -60, 0], 4, (2000, 3))])
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         found = fitted(spark, {"hot": points, "same": np.ones((40, 3))}, tolerance=1e-4, block_points=500)
 
@@ -84,13 +85,14 @@ def test_the_distance_is_that_of_mahalanobis(spark):
 
 
 def test_counts_equal_brute_force_on_odd_rows(spark):
-    chance, pieces = random.Random(0), ["a", "A", "b", "#é|", "😀<", " ", " ", " ", "\n", "\r\n", "\x0b", "\x1c", " "]
+    chance, pieces = random.Random(0), ["a", "A", "b", "#é|", "😀<", " ", " ", " ", "\n", "\r\n", "\x0b", "\x1c", "\u00a0"]
     rows = [(doc_id, "".join(chance.choices(pieces, k=doc_id))) for doc_id in range(300)]
     rows += [(300 + size, "a b " * size + "c") for size in range(8)] + [(310, prose(0, 400, 3))] + odd_rows()
     described = [(*row, chance.choice(["en", None]), chance.choice(["web", "", None])) for row in rows]
     clashing = dict.fromkeys(["n_words", "kept", "point", "group", "circles", "distance"], F.lit("extra"))
     judged = judge_quality(documents(spark, described, SCHEMA).withColumns(clashing)).collect()
-    assert in_any_order([row[name] for name in BASE] for row in judged) == in_any_order(base_figures(*row) for row in rows)
+    expected = [base_figures(*row) for row in rows]
+    assert in_any_order([row[name] for name in BASE] for row in judged) == in_any_order(expected)
     assert not any(row.kept or row.distance is not None for row in judged if row.base_failed)
 
 
@@ -102,7 +104,8 @@ def test_a_text_is_judged_among_its_peers(spark):
     rows += [(doc_id, table(doc_id), "en", "news") for doc_id in range(100, 120)]
     rows += [(doc_id, table(doc_id), "de", "tables") for doc_id in range(200, 260)]
     rows += [(260, prose(260, 150), "de", "tables"), (261, prose(261, 150).upper(), "en", "news")]
-    rows += [(300, prose(300, 150), "en", None), (301, table(301), "en", "rare"), (302, prose(302, 50_000), "en", "news")]
+    rows += [(300, prose(300, 150), "en", None), (301, table(301), "en", "rare")]
+    rows.append((302, prose(302, 50_000), "en", "news"))
     # Copies outnumber all other texts of the source, and still do not become its standard.
     rows += [(doc_id, table(100), "en", "news") for doc_id in range(1000, 1600)]
     judged = {row.doc_id: row for row in judge_quality(documents(spark, rows, SCHEMA)).collect()}
@@ -114,7 +117,8 @@ def test_a_text_is_judged_among_its_peers(spark):
 def test_too_few_peers_reject_nothing_and_an_empty_table_gives_no_rows(spark):
     rows = [(1, prose(1, 50), "en", "a"), (2, prose(2, 50).replace(" ", " ### "), "en", "a"), (3, "short", None, None)]
     judged = judge_quality(documents(spark, rows, SCHEMA), QualityRules(peer_columns=()))
-    assert in_any_order(judged.select("doc_id", "kept", "distance")) == [(1, True, None), (2, True, None), (3, False, None)]
+    expected = [(1, True, None), (2, True, None), (3, False, None)]
+    assert in_any_order(judged.select("doc_id", "kept", "distance")) == expected
     assert judge_quality(documents(spark, [], SCHEMA)).collect() == []
 
 
