@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star contraction.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number
-of passes grows with the logarithm of a component's size, not with the length of its chains.
+of passes grows with the logarithm of a component's size, not with the length of its chains, and
+the links to the root of a giant component are dealt over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.operators.joins import lookup
+from lapsecast.operators.joins import salted_lookup
 from lapsecast.sources.workspace import materialize
 
 
@@ -29,14 +30,15 @@ def _least_roots(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that end's own least neighbor."""
-    moved = lookup(links, _least_roots(links).withColumnRenamed("node", "root"), ["root"])
+    moved = salted_lookup(links, _least_roots(links).withColumnRenamed("node", "root"), ["root"], ["node"])
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie every node and all of its lower neighbors to the least of them."""
     tied = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return lookup(links, _least_roots(links), ["node"]).select(tied, "least").toDF("node", "root").distinct()
+    with_least = salted_lookup(links, _least_roots(links), ["node"], ["root"])
+    return with_least.select(tied, "least").toDF("node", "root").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

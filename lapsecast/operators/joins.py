@@ -1,5 +1,6 @@
 """Many-to-one joins and group statistics that stay parallel when one key holds most of the rows."""
 
+import math
 import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -8,12 +9,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.session import shuffle_partitions
 from lapsecast.sources.workspace import fits_broadcast, measured
 
-# A key is salted if it holds more than this share of the rows, so at most 32 keys are.
-HOT_SHARE = 1 / 32
-MIN_SALTS = 64
+# If all rows were cut into this many slices, a key gets a salt for every slice that it would fill.
+SLICES = 1024
+# A key with no more rows than this is never worth salting.
+FEW_ROWS = 1_000
 
 
 def lookup(
@@ -43,22 +44,29 @@ def salted_lookup(
 ) -> DataFrame:
     """:func:`lookup` on keys of which one may hold a large share of all rows, such as a chain's account.
 
-    Unless the table is small enough to broadcast, a sketch of bounded size finds the frequent keys.
-    Their rows are dealt over all tasks by a hash of ``spread_by``, and only their table rows are copied.
+    Unless the table is small enough to broadcast, a sketch of bounded size counts the frequent keys. The rows of
+    each are dealt by a hash of ``spread_by`` over tasks in proportion to their number, and its table rows are copied.
     The sketch reads ``like``, a table with the same mix of keys, if that is cheaper than ``rows``.
     """
     if fits_broadcast(table):
         return lookup(rows, table, keys, how)
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    frequent = (rows if like is None else like).select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE)
-    # Which rare keys slip into a sketch depends on the order of rows, so both sides get one fixed list.
-    is_hot = F.array_contains(F.lit(np.array(frequent.first()[0], np.int64)), key_hash)
-    salts = F.when(is_hot, max(MIN_SALTS, shuffle_partitions(rows.sparkSession))).otherwise(1)
+    salts = _salts_by_count(rows if like is None else like, key_hash)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salts_by_count(rows: DataFrame, key_hash: Column) -> Column:
+    """A sketch's counts depend on the order of rows, so they are taken once and serve both sides of the join."""
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(SLICES), F.lit(4 * SLICES))
+    total, frequent = rows.agg(F.count("*"), sketch).first()
+    hot = [(key, count) for key, count in frequent if count > max(total / SLICES, FEW_ROWS)]
+    salts = {key: math.ceil(SLICES * count / total) for key, count in hot}
+    keys, numbers = (F.lit(np.fromiter(values, np.int64)) for values in (salts, salts.values()))
+    return F.when(key_hash.isin(*salts), numbers[F.array_position(keys, key_hash).cast("int") - 1]).otherwise(1)
+
+
 def require_unique(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The same table, but the job that reads it fails if a key occurs twice."""
     values = (F.first(column).alias(column) for column in table.columns if column not in keys)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsecast.operators.cogroups import cogroup_in_chunks
+from lapsecast.operators.components import connected_components
 from lapsecast.operators.joins import attach, lookup, salted_lookup, with_group_stats
 from lapsecast.operators.quantiles import exact_quantiles
 from lapsecast.operators.ranking import top_rows, with_rank, with_running_totals
@@ -94,6 +95,19 @@ def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, how):
     assert max(per_task) < sum(per_task) / 4
 
 
+def test_a_key_with_a_hundredth_of_the_rows_is_salted_in_proportion(spark):
+    rows = spark.range(200_000).selectExpr("if(id % 100 = 0, 0, id) AS key", "id")
+    joined = salted_lookup(rows, spark.range(200_000).toDF("key"), ["key"], ["id"], "inner")
+    per_task = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0), F.count("*")))
+    assert max(hot for _, hot, _ in per_task) < 1000 and sum(all_rows for *_, all_rows in per_task) == 200_000
+
+
+def test_a_giant_component_is_whole_although_its_hubs_are_salted(spark):
+    spokes = spark.range(1, 9000).selectExpr("id AS a", "if(id % 2 = 0, 0, 10000) AS b")
+    edges = spokes.union(frame(spark, "a bigint, b bigint", [(1, 2), (20_000, 20_001)]))
+    assert tuples(connected_components(edges).groupBy("root").count()) == [(0, 9000), (20_000, 1)]
+
+
 def test_lookup_matches_keys_of_different_widths(spark):
     table = frame(spark, "key bigint, name string", [(1, "one"), (2**40, "huge"), (None, "none")])
     assert tuples(lookup(frame(spark, "key int", [(1,), (None,)]), table, ["key"])) == [(None, None), (1, "one")]
