@@ -3,7 +3,8 @@
 The index is split by document: each task writes the postings of its own documents, grouped by term, so
 building it shuffles nothing and a frequent term is spread over all files. A search starts from the two
 rarest terms of each phrase, whose lists are shifted by the terms' offsets and intersected. The other
-lists are then consulted only at the places that are left.
+lists are then consulted only at the places that are left. Any term or phrase may be everywhere, so its
+places are dealt over as many tasks as their count calls for.
 """
 
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.llm.corpus import document_key, whole_text
 from lapsecast.llm.expressions import words
+from lapsecast.llm.hot_keys import counted_lookup
 from lapsecast.operators.joins import lookup
 from lapsecast.sources.outputs import new_version, required_version
 from lapsecast.sources.workspace import materialize
@@ -20,8 +22,6 @@ from lapsecast.sources.workspace import materialize
 SEED_TERMS = 2
 # A list of at most this many integers may be broadcast to thin out the postings before they are shuffled.
 MAX_FILTER_KEYS = 2_000_000
-# The places of one term or phrase are dealt over this many tasks.
-_SALTS = 16
 # This term follows the last word of every document, and its posting names the document.
 _END = ""
 _DELTA_ENCODED = {"parquet.enable.dictionary": False, "parquet.writer.version": "v2"}
@@ -78,8 +78,8 @@ class PositionalIndex:
         candidates = materialize(self._intersect_seeds(slots.where(F.col("rarity") <= SEED_TERMS)))
 
         position = F.col("start") + F.col("offset") + F.col("delay")
-        alive = slots.join(candidates.select("phrase_id").distinct(), "phrase_id", "semi")
-        wanted = _salted_join(candidates, alive, "phrase_id").withColumn("position", position)
+        alive = slots.drop("count").join(candidates.groupBy("phrase_id").count(), "phrase_id")
+        wanted = counted_lookup(candidates, alive, "phrase_id", "doc_no").withColumn("position", position)
         postings = _thinned(_thinned(self.postings, candidates, "doc_no"), slots, "term_hash")
         present = wanted.join(postings, ["doc_no", "position", "term"], "semi")
         walks = present.groupBy("phrase_id", "doc_no", "start", "length").agg(_walk_in_order().alias("walk"))
@@ -88,17 +88,17 @@ class PositionalIndex:
         return complete.select("phrase_id", "doc_no", "start", end.alias("end"))
 
     def _by_rarity(self, slots: DataFrame) -> DataFrame:
-        """Number each phrase's terms from the rarest on. Phrases with a term that the corpus lacks are left out."""
+        """Count each phrase's terms and number them from the rarest on. Phrases with an absent term are left out."""
         counts = _thinned(self.postings, slots, "term_hash").groupBy("term_hash").count()
         phrase = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
         ranks = {"rarity": F.row_number().over(phrase), "fewest": F.first("count").over(phrase)}
-        return lookup(slots, counts, ["term_hash"]).withColumns(ranks).dropna(subset="fewest").drop("count", "fewest")
+        return lookup(slots, counts, ["term_hash"]).withColumns(ranks).dropna(subset="fewest").drop("fewest")
 
     def _intersect_seeds(self, seeds: DataFrame) -> DataFrame:
-        """The starts on which the shifted lists of a phrase's rarest terms agree."""
-        postings = _thinned(self.postings, seeds, "term_hash").select("term", "doc_no", "position")
+        """The starts on which the shifted lists of a phrase's rarest terms agree, going by their hashes."""
+        postings = _thinned(self.postings, seeds, "term_hash").select("term_hash", "doc_no", "position")
         start = (F.col("position") - F.col("offset") - F.col("delay")).alias("start")
-        starts = _salted_join(postings, seeds, "term").groupBy("phrase_id", "doc_no", start)
+        starts = counted_lookup(postings, seeds, "term_hash", "doc_no").groupBy("phrase_id", "doc_no", start)
         # With two seeds, both are present if the ranks 1 and 2 are; a phrase of one word has only the first.
         has_last = F.bool_or(F.col("rarity") == F.least("length", F.lit(SEED_TERMS)))
         return starts.agg(((F.min("rarity") == 1) & has_last).alias("agree")).where("agree").drop("agree")
@@ -110,13 +110,6 @@ def _thinned(postings: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return postings.join(F.broadcast(keys), key, "semi") if keys.count() <= MAX_FILTER_KEYS else postings
 
 
-def _salted_join(places: DataFrame, slots: DataFrame, key: str) -> DataFrame:
-    """Join places in the corpus to the far fewer slots of the phrases; any term or phrase may be everywhere."""
-    dealt = places.withColumn("salt", F.pmod(F.hash("doc_no"), F.lit(_SALTS)))
-    copied = slots.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return lookup(dealt, copied, [key, "salt"], "inner").drop("salt")
-
-
 def _walk_in_order() -> Column:
     """Take each term of a phrase at its earliest place after the one before: how far that gets, and how late."""
 

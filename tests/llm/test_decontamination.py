@@ -1,6 +1,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapsecast.llm import positional_index, queries
 from lapsecast.llm.decontamination import find_contamination, remove_contaminated
@@ -65,6 +66,14 @@ def test_a_stored_index_finds_phrases_and_proximity(spark, tmp_path, monkeypatch
     assert 10 < sum(row[2] > 0 for row in found) < 60
 
 
+def test_a_passage_that_is_everywhere_is_found_and_a_word_with_the_same_hash_is_not(spark):
+    hashes = spark.range(300_000).selectExpr("concat('w', id) AS word").groupBy(F.hash("word"))
+    word, twin = hashes.agg(F.collect_list("word").alias("words")).where("size(words) = 2").first().words
+    rows, items = [(at, f"all say {twin if at % 3 == 0 else word}") for at in range(6000)], [(1, f"say {word}")]
+    found = found_in(documents(spark, rows), documents(spark, items, BENCHMARK))
+    assert found == in_any_order(by_reading(rows, items, 10))
+
+
 def test_only_contaminated_rows_are_removed(spark):
     clean = [(1, "clean"), (1, "clean"), (None, "also clean"), (2, None)]
     docs = documents(spark, [*clean, (1, "a leaked item"), (None, "Leaked item!")])
