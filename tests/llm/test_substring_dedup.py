@@ -1,3 +1,5 @@
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -16,6 +18,41 @@ def chunks_of(*texts):
     return [[piece for piece, row in zip(pieces, chunks.rows) if row == at] for at in range(len(texts))]
 
 
+def plain_chunks(text, radius=20):
+    """One byte at a time: the merit of a cut before it, then the places that no neighbor beats."""
+    data, state, merits = (text or "").encode(), 0, []
+    for byte in bytes(16):
+        state = (2 * state + int(GEAR[byte])) % 2**16
+    for before, byte in pairwise(b"\0" + data):
+        merits.append(0 if byte >> 6 == 2 else state // 2 + 2**15 * (before <= 32 < byte))
+        state = (2 * state + int(GEAR[byte])) % 2**16
+    cuts = {0, len(data)}
+    for at, merit in enumerate(merits):
+        before, after = max([0, *merits[max(at - radius, 0) : at]]), max([0, *merits[at + 1 : at + 1 + radius]])
+        if merit >= after and (merit > before or merit == before >= 2**15):
+            cuts.add(at)
+    for start, end in pairwise(sorted(cuts)):
+        forced = range(start + 16 * radius, end, 16 * radius)
+        cuts |= {next(at for at in range(place, -1, -1) if data[at] >> 6 != 2) for place in forced}
+    return [data[start:end].decode() for start, end in pairwise(sorted(cuts))]
+
+
+def plainly_deduplicated(rows):
+    """Read the texts in order of id with a set of all chunks seen."""
+    seen = set()
+    for doc_id, text in sorted(rows):
+        marked = [(chunk, chunk in seen or bool(seen.add(chunk))) for chunk in plain_chunks(text)]
+        kept, spans, place = "", [], 0
+        for is_copy, run in groupby(marked, key=lambda chunk: chunk[1]):
+            passage = "".join(chunk for chunk, _ in run)
+            if is_copy and len(passage.encode()) >= 128:
+                spans.append(f"{place}:{place + len(passage)}")
+            else:
+                kept += passage
+            place += len(passage)
+        yield doc_id, kept, ",".join(spans)
+
+
 def test_the_hash_is_the_rolling_gear_hash():
     data, state, expected = np.frombuffer(prose(1, 30).encode(), np.uint8), 0, []
     for byte in data:
@@ -93,3 +130,16 @@ def test_text_without_cuts_of_its_own_is_chunked_and_removed_too(spark):
     for rule, first, later in zip(rules, removed, removed[3:]):
         # The first text keeps one chunk of its rule, which the rest of that rule repeats.
         assert first < later and later > 0.85 * len(rule)
+
+
+def test_texts_without_spaces_are_cut_as_by_the_plain_version():
+    texts = ["=" * 1000, "é" + "😀" * 400, "ab" * 500 + prose(1, 50), "a " * 200]
+    assert chunks_of(*texts) == list(map(plain_chunks, texts))
+
+
+def test_the_job_removes_the_spans_of_the_plain_version(spark):
+    folder = sample_dir("sf0.001")
+    expected = list(plainly_deduplicated((row["doc_id"], row["text"]) for row in read_rows(folder, "documents")))
+    assert sum(bool(spans) for *_, spans in expected) > 10
+    found = queries.deduplicated_texts(spark, folder).select("doc_id", "text", "removed")
+    assert in_any_order(found) == in_any_order(expected)
