@@ -1,11 +1,24 @@
 """Small cases worked out by hand: ties, empty groups and the ends of ranges."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from lapsecast.plans import audit, chains, classifiers, exploration, lapses, neighborhood, panel, profiling, scores
+from lapsecast.plans import (
+    assembly,
+    audit,
+    census,
+    chains,
+    classifiers,
+    exploration,
+    lapses,
+    neighborhood,
+    panel,
+    profiling,
+    scores,
+    trends,
+)
 from lapsecast.sources.schemas import SAVED_FEATURE_COLUMNS
 from tests.support import license_row, tuples, write_tables
 
@@ -174,3 +187,125 @@ def test_a_site_is_not_expired_on_the_reporting_day(run):
         (1, date(2019, 6, 1), False, 3, 1),
         (2, None, False, 3, 1),
     ]
+
+
+def two_sites_in_one_tract():
+    """Account 1 has an owner and records in 2010 and 2011; account 2 has no owner and no coordinates."""
+    here = {"latitude": 0.5, "longitude": 0.5}
+    licenses = [
+        license_row(1, 1, "3/1/2010", license_number=7, ssa=4, zip_code="60601.0", **here),
+        license_row(2, 1, "9/1/2010", license_number=8, ssa=None, zip_code="1.05"),
+        license_row(3, 1, "3/1/11", license_number=7, ssa=0, **here, **RENEWAL),
+        license_row(4, 2, "3/1/2011", license_number=9, ssa=4),
+        license_row(5, 1, "soon", license_number=7, **here, **RENEWAL),
+    ]
+    (shape,) = street(["000100"], {})["tract_shapes"]
+    survey = {"geo_index": "state:01> county:001> tract:000100", "year_range": "2010-14"}
+    months = {date(2010, 1, 1): 9.0, date(2010, 2, 1): 11.0, date(2011, 1, 1): 7.0}
+    return {
+        "licenses": licenses * 2,
+        "owners": [{"account_number": 1, "owner_last_name": name} for name in ("Oak", "Elm")],
+        "tract_shapes": [shape, {**shape, "feature_id": 9, "vintage": 2000}],
+        "survey_detail": [{**survey, "b01001_001e": "900", "b19013_001e": "-666666666"}],
+        "unemployment": [{"month_start": month, "u3_rate": rate} for month, rate in months.items()],
+        "metro_output": [{"time_period": 2010, "data_value": 100.0}, {"time_period": 2011, "data_value": 130.0}],
+    }
+
+
+def test_all_records_of_a_site_and_year_take_the_attributes_of_its_first(run):
+    joined = run(assembly.assemble_joined_table, **two_sites_in_one_tract())
+    columns = ["geoid_2010", "total_pop", "medhhinc", "metro_gdp", "u3_ann_avg", "which_ssa", "in_ssa", "num_renewals"]
+    assert tuples(joined.select("license_id", *columns)) == [
+        (1, "01001000100", 900, None, 100, 10, 4, 1, 2),
+        (2, "01001000100", 900, None, 100, 10, 4, 1, 2),
+        (3, "01001000100", 900, None, 130, 7, 0, 0, 2),
+        (4, *[None] * len(columns)),
+    ]
+
+
+def test_cleaning_fills_in_the_mean_of_the_records_and_strips_one_trailing_zero(run):
+    cleaned = run(assembly.clean_joined_table, **two_sites_in_one_tract())
+    columns = ["zip_code", "medhhinc", "metro_gdp", "u3_ann_avg", "num_renewals", "which_ssa"]
+    assert tuples(cleaned.select("license_id", *columns)) == [
+        (1, "60601", None, 100, 10, 2, 4),
+        (2, "1.05", None, 100, 10, 2, 4),
+        (3, None, None, 130, 7, 2, 0),
+        (4, None, None, 110, 9, 2, 0),
+    ]
+
+
+def test_white_space_does_not_tell_owners_apart_but_case_does(run):
+    # The owners are made up for the test.
+    names = [(1, "Ann", "Oak"), (1, " Ann\t", "Oak "), (2, None, "Ann  Oak"), (2, "ANN", "Oak")]
+    names += [(3, "Business", "Owner"), (3, " ", None)]
+    owners = [dict(zip(("account_number", "owner_first_name", "owner_last_name"), row)) for row in names]
+    counts = tuples(run(assembly.owner_business_counts, owners=owners))
+    assert counts == [(1, "Ann Oak", 2, 3, 2), (2, "ANN Oak", 1, 1, 1), (2, "Ann Oak", 1, 3, 2)]
+
+
+def test_a_tract_needs_both_sheets_and_the_first_age_band_does_not_count(run):
+    def sheet(name, tract, *values):
+        return {"sheet": name, "geo_id2": tract, **{f"hc01_est_vc{10 + at}": text for at, text in enumerate(values)}}
+
+    first, second, third = "01001000100", "01001000200", "01001000300"
+    rows = [sheet(name, "Id2", *["Total"] * 6) for name in ("age", "education")]
+    rows += [sheet("age", first, "50", "1", "2", "3", "4", "5.5"), sheet("age", first, *"999", "-", *"99")]
+    rows += [sheet("education", first, *"11", share) for share in ("20", "30.5", "-666666666")]
+    rows += [sheet("age", second, *"11111", "(X)"), sheet("education", second, *"11*"), sheet("age", third, *"111111")]
+    assert tuples(run(census.extract_survey_sheets, survey_sheets=rows)) == [(first, 30.5, 15.5), (second, None, None)]
+
+
+def test_a_summary_interpolates_quartiles_over_each_columns_own_values(run):
+    missing = [None, float("nan"), float("inf")]
+    rows = feature_rows(total_pop=[1.0, 3.0, 3.0, 9.0, *missing], medhhinc=[5.0, *missing * 2], share_ba=[None] * 7)
+    summary = {name: figures for name, *figures in tuples(run(profiling.feature_summary, saved_features=rows))}
+    assert summary["total_pop"] == pytest.approx([4, 4, 12**0.5, 1, 2.5, 3, 4.5, 9])
+    assert summary["medhhinc"] == [1, 5, None, *[5] * 5] and summary["share_ba"] == [0, *[None] * 7]
+    assert len(summary) == 11
+
+
+def test_categories_that_tie_are_ranked_by_code_point_and_nulls_take_no_share(run):
+    rows = [license_row(at, 1, None, state_code=code) for at, code in enumerate(["zl", "ZL ", "ZL", "ZL", None])]
+    assert tuples(run(exploration.category_frequencies, licenses=rows + rows[:1])) == [
+        ("state_code", "ZL", 2, 50, 1),
+        ("state_code", "ZL ", 1, 25, 2),
+        ("state_code", "zl", 1, 25, 3),
+    ]
+
+
+def test_the_null_profile_tells_missing_empty_and_unreadable_values_apart(run):
+    values = [("2/29/2011", float("nan"), " "), ("", None, ""), (None, 1.0, None), ("2/29/12", float("inf"), "a")]
+    rows = [license_row(at, 1, issued, latitude=point, city=city) for at, (issued, point, city) in enumerate(values)]
+    profile = {name: figures for name, *figures in tuples(run(exploration.license_null_profile, licenses=rows * 2))}
+    assert len(profile) == 34 and profile["date_issued"] == [4, 1, 0.25, 1, 2]
+    assert profile["latitude"] == [4, 2, 0.5, 0, None] and profile["city"] == [4, 1, 0.25, 1, None]
+
+
+def test_a_companys_share_is_of_all_records_and_needs_its_exact_name(run):
+    named = [(1, "ÉCLAT"), (1, "Éclat"), (2, "éclat"), (3, "Éclat "), (3, None)]
+    rows = [license_row(at, account, None, legal_name=name) for at, (account, name) in enumerate(named)]
+    companies = [{"list_rank": 1, "company": name} for name in ("Éclat", "ÉCLAT", "Eclat", None)]
+    shares = run(chains.chain_name_share, licenses=rows * 2, companies=companies)
+    assert tuples(shares) == [("eclat", 0, 0, 0), ("éclat", 3, 2, 0.6)]
+
+
+def test_a_site_that_is_still_open_is_at_risk_until_its_age_but_never_closes(run):
+    terms = [("1/1/10", "1/11/10"), ("12/12/18", "1/1/21"), ("1/1/10", "1/31/10"), ("1/1/10", "1/1/09")]
+    new = {"application_type": "ISSUE", "license_description": "Food"}
+    rows = [term(at, at, *dates, **new) for at, dates in enumerate(terms)]
+    rows.append(term(9, 9, "1/1/10", "1/5/10", **{**new, **RENEWAL}))
+    curve = tuples(run(trends.site_survival_curves, licenses=rows * 2).drop("license_description"))
+    assert [row[:-1] for row in curve] == [(0, 4, 1, 0), (10, 3, 1, 0), (20, 2, 0, 1), (30, 1, 1, 0)]
+    assert [row[-1] for row in curve] == pytest.approx([0.75, 0.5, 0.5, 0]) and curve[-1][-1] == 0
+
+
+def test_risk_changes_follow_the_same_sites_to_the_next_split_that_exists(run):
+    areas = {1: 0, 2: 5, 3: 5}
+    sites = [license_row(at, at, "1/1/10", ssa=area, latitude=1.0, longitude=1.0) for at, area in areas.items()]
+    scored = [(1, 1, 0.5), (1, 2, 0.25), (1, 2, 0.125), (1, 3, 0.5), (4, 1, 0.375), (4, 2, 0.75), (4, 3, None)]
+    about = {"run_id": "r", "run_name": "grid-1", "started_at": datetime(2019, 1, 1), "model_name": "m"}
+    rows = [{**about, "site_number": 1, **dict(zip(("split_index", "account_number", "score"), row))} for row in scored]
+    assert tuples(run(trends.risk_change_by_service_area, licenses=sites, run_scores=rows)) == [
+        ("m", 1, 4, 0, 1, 0, 0.5, -0.125, 0),
+        ("m", 1, 4, 5, 1, 1, 0.25, 0.5, 0.625),
+    ]
