@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.llm.batches import small_batches
+from lapsecast.llm.batches import by_text_size, frees_memory, small_batches
 from lapsecast.llm.corpus import whole_text
 from lapsecast.sources import filesystem
 from lapsecast.sources.outputs import new_version, read_files, required_version, write_files
@@ -26,6 +26,8 @@ FRAMES = "array<struct<start bigint, end bigint, data binary>>"
 
 _ARROW_FRAMES = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "data": pa.binary()}))
 _WATCHED_FILE = "_watched.json"
+_BATCH_BYTES = 1 << 20
+_PARQUET = {"parquet.enable.dictionary": False, "parquet.block.size": 8 << 20}
 
 
 @dataclass(frozen=True)
@@ -52,10 +54,10 @@ class FrameStore:
             "doc_id",
             F.length(text).cast("bigint").alias("n_chars"),
             F.filter(F.lit(list(watched)).cast("array<string>"), lambda one: text.contains(one)).alias("holds"),
-            compress(text, frame_chars).alias("frames"),
+            text,
         )
         with new_version(spark, path) as folder, small_batches(spark):
-            write_files(rows, folder, options={"parquet.enable.dictionary": False, "parquet.block.size": 32 << 20})
+            write_files(_framed(rows, frame_chars), folder, options=_PARQUET)
             filesystem.write_json(spark, f"{folder}/{_WATCHED_FILE}", list(watched))
         return cls.open(spark, path)
 
@@ -66,16 +68,18 @@ class FrameStore:
         return cls(read_files(spark, folder), filesystem.read_json(spark, f"{folder}/{_WATCHED_FILE}"))
 
 
-def compress(text: Column, frame_chars: int = FRAME_CHARS) -> Column:
-    """A text that is not null, as frames of ``frame_chars`` code points."""
+def _framed(rows: DataFrame, frame_chars: int) -> DataFrame:
+    """Replace ``text`` by its ``frames``. For a column function, Spark would hold each text until they come back."""
 
-    @F.arrow_udf(FRAMES)
-    def compress_texts(texts: pa.Array) -> pa.Array:
+    @frees_memory
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor()
-        framed = [[*_pack(packer, one, [*range(0, len(one), frame_chars), len(one)])] for one in texts.to_pylist()]
-        return pa.array(framed, _ARROW_FRAMES)
+        for batch in by_text_size(batches, _BATCH_BYTES):
+            texts = batch["text"].to_pylist()
+            framed = [[*_pack(packer, one, [*range(0, len(one), frame_chars), len(one)])] for one in texts]
+            yield batch.drop_columns("text").append_column("frames", pa.array(framed, _ARROW_FRAMES))
 
-    return compress_texts(text)
+    return rows.mapInArrow(pack_texts, f"{rows.drop('text').schema.toNullable().toDDL()}, frames {FRAMES}")
 
 
 def constant(text: str) -> Column:
