@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.models.base import CannotFit, Model
 from lapsecast.models.grid import ModelSpec
-from lapsecast.models.stumps import Stump, fit_stump
+from lapsecast.models.stumps import Stump, weighted_stump
 from lapsecast.models.trees import TreeModel
 from lapsecast.models.vectors import TrainingSet
 from lapsecast.sources import filesystem
@@ -68,16 +68,18 @@ class AdaBoostModel(Model):
 def fit_adaboost(train: TrainingSet, spec: ModelSpec) -> AdaBoostModel:
     """Discrete AdaBoost (Freund and Schapire, 1997) with exact stumps. A perfect or useless stump ends it.
 
-    A row's weight follows from the earlier stumps alone, so no weights are stored between passes.
+    A row's weight follows from the earlier stumps alone, so no weights are stored, and each stump takes one pass.
     """
     model, label, log_scale = AdaBoostModel(), F.col("label"), 0.0
     totals = train.size, train.positives
     for _ in range(spec["n_estimators"]):
         votes_against = F.abs(label * sum(model.votes) - model.votes_for_one())
-        weight = F.exp(votes_against - log_scale)
-        stump = fit_stump(train, weight=weight, totals=totals)
-        wrong = train.rows.where((stump.score() > 0.5) != (label == 1)).select(weight.alias("weight"), label)
-        missed = [total or 0.0 for total in wrong.agg(F.sum("weight"), F.sum(F.col("weight") * label)).first()]
+        stump, left = weighted_stump(train, "gini", F.exp(votes_against - log_scale), totals)
+        sides = (left, stump.left_rate), (totals[0] - left, stump.right_rate)
+        missed = (
+            sum(weight * min(rate, 1 - rate) for weight, rate in sides),
+            sum(weight * rate for weight, rate in sides if rate <= 0.5),
+        )
 
         error = missed[0] / totals[0]
         is_perfect, is_useless = error < _ERROR_TOLERANCE, error > 0.5 - _ERROR_TOLERANCE

@@ -49,3 +49,9 @@ class Classifier:
         description = filesystem.read_json(spark, f"{folder}/classifier.json")
         model = _TYPES[description["type"]].load(spark, f"{folder}/model")
         return cls(ModelSpec(**description["spec"]), FeatureEncoder(**description["encoder"]), model)
+
+    @staticmethod
+    def load_encoder(spark: SparkSession, path: str) -> FeatureEncoder:
+        """The inputs of the classifier last saved at ``path``, without its model."""
+        description = filesystem.read_json(spark, f"{required_version(spark, path)}/classifier.json")
+        return FeatureEncoder(**description["encoder"])

@@ -2,7 +2,8 @@
 
 The trees of an ensemble are independent, so Spark's driver never needs more than a part of them. Ensembles
 that differ only in size and depth also share their parts: a smaller one takes the first trees of a larger,
-and a shallower one stops early on its way down, since no split depends on the levels below it.
+and a shallower one stops early on its way down, since no split depends on the levels below it. Single
+trees of several depths are one stored tree in the same way.
 """
 
 import math
@@ -74,28 +75,32 @@ def plan_parts(ensembles: Sequence[ModelSpec], train: TrainingSet) -> dict[str,
     plans = {}
     for specs in alike.values():
         parts = list(_shared_parts(specs, train))
-        plans |= {spec.name: [part for first, part in parts if first < spec["n_estimators"]] for spec in specs}
+        plans |= {spec.name: [part for first, part in parts if first < spec.trees] for spec in specs}
     return plans
 
 
 def _shared_parts(specs: Sequence[ModelSpec], train: TrainingSet) -> Iterator[tuple[int, ModelSpec]]:
     """Sub-forests with the number of their first tree. A tree grows as deep as the deepest ensemble that has it."""
     grown = 0
-    for spec in sorted(specs, key=lambda spec: (-spec.depth_limit, -spec["n_estimators"])):
-        if (missing := spec["n_estimators"] - grown) <= 0:
+    for spec in sorted(specs, key=lambda spec: (-spec.depth_limit, -spec.trees)):
+        if (missing := spec.trees - grown) <= 0:
             continue
         task_rows = min(train.size, ROWS_PER_TASK)
         room = NODES_PER_PART // expected_nodes(train, spec), ROWS_TIMES_TREES_PER_TASK // task_rows
         count = math.ceil(missing / max(1, min(room)))
         for first, following in pairwise(grown + missing * at // count for at in range(count + 1)):
-            # MLlib adds the number of the partition to a seed, so the seeds of parts must lie far apart.
-            seed = int(np.random.default_rng([abs(spec["random_state"] or 0), first]).integers(2**62))
-            own = {"n_estimators": following - first, "max_depth": spec.depth_limit, "random_state": seed}
+            own = {"n_estimators": following - first, "max_depth": spec.depth_limit, "random_state": _seed(spec, first)}
             parameters = {**spec.parameters, **own}
             yield first, replace(spec, name=f"trees-{first}-{settings_fingerprint(parameters)}", parameters=parameters)
         grown += missing
 
 
+def _seed(spec: ModelSpec, first_tree: int) -> int:
+    """MLlib adds the number of the partition to a seed, so the seeds of an ensemble's parts must lie far apart."""
+    seed = spec["random_state"] or 0
+    return seed if spec.family == "tree" else int(np.random.default_rng([abs(seed), first_tree]).integers(2**62))
+
+
 def stored_part(train: TrainingSet, plan: ModelSpec, parts_folder: str) -> Part:
     """The planned sub-forest in the folder of a train set's parts. It is grown unless it is there, whole."""
     spark, path = train.rows.sparkSession, f"{parts_folder}/{plan.name}"
@@ -103,6 +108,6 @@ def stored_part(train: TrainingSet, plan: ModelSpec, parts_folder: str) -> Part:
         with new_version(spark, path) as folder:
             forest = grow_trees(train, plan)
             forest.write().session(spark).save(f"{folder}/forest")
-            sizes = {"trees": plan["n_estimators"], "nodes": forest.totalNumNodes}
+            sizes = {"trees": plan.trees, "nodes": forest.totalNumNodes}
             filesystem.write_json(spark, f"{folder}/{_PART_FILE}", sizes)
     return Part(f"{folder}/forest", **filesystem.read_json(spark, f"{folder}/{_PART_FILE}"))

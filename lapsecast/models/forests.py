@@ -119,8 +119,8 @@ class ForestModel(Model):
 
 
 def assemble_forest(train: TrainingSet, spec: ModelSpec, *parts: Part) -> ForestModel:
-    """The forest or bag of its planned parts, once they are grown."""
-    return ForestModel(parts, spec["n_estimators"], spec.depth_limit, train.home)
+    """The forest, bag or tree of its planned parts, once they are grown."""
+    return ForestModel(parts, spec.trees, spec.depth_limit, train.home)
 
 
 def _passes(parts: Sequence[Part]) -> Iterator[list[Part]]:

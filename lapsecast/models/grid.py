@@ -63,6 +63,11 @@ class ModelSpec:
     def __getitem__(self, parameter: str) -> Any:
         return self.parameters[parameter]
 
+    @property
+    def trees(self) -> int:
+        """The members of an ensemble; 1 for any other model."""
+        return self.parameters.get("n_estimators", 1)
+
     @property
     def depth_limit(self) -> int | None:
         """The depth to which the model's trees may really grow, if it has such a limit."""

@@ -5,6 +5,7 @@ Both minimise C times the summed loss plus a penalty on the weights of standardi
 The intercept is free, and the fitted weights apply to the features as they are.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.models import newton
 from lapsecast.models.base import CannotFit, Model
 from lapsecast.models.grid import ModelSpec
 from lapsecast.models.vectors import TrainingSet, vector_entries
@@ -48,23 +50,47 @@ class LinearModel(Model):
         return cls(**filesystem.read_json(spark, f"{path}/weights.json"))
 
 
-def _fit_by_mllib(estimator: LogisticRegression | LinearSVC, train: TrainingSet, spec: ModelSpec) -> LinearModel:
-    # MLlib averages the loss where C weighs its sum, and always standardises by the sample's deviation.
-    rescaling = ((train.size - 1) / (train.size - spec["ddof"])) ** 0.5
-    strength = (rescaling if spec["penalty"] == "l1" else rescaling**2) / (spec["C"] * train.size)
-    fitted = estimator.setRegParam(strength).setMaxIter(spec["max_iter"]).fit(train.rows)
-    weights, gives_probability = fitted.coefficients.toArray(), isinstance(estimator, LogisticRegression)
-    standard_weights = weights * train.deviations * rescaling
-    return LinearModel(weights.tolist(), fitted.intercept, gives_probability, standard_weights.tolist())
+def can_share_passes(train: TrainingSet, spec: ModelSpec) -> bool:
+    """Whether :func:`fit_together` takes the model."""
+    return train.width <= newton.MAX_WIDTH and _is_supported(spec)
 
 
-def fit_logistic(train: TrainingSet, spec: ModelSpec) -> LinearModel:
-    """Fit a logistic regression with an l1 or l2 penalty, by MLlib."""
-    return _fit_by_mllib(LogisticRegression(elasticNetParam=float(spec["penalty"] == "l1")), train, spec)
+def fit_together(train: TrainingSet, specs: Sequence[ModelSpec]) -> dict[str, LinearModel]:
+    """Fit linear models by name, with each pass over the rows serving all of them. None depends on the others."""
+    (means, deviations), models = train.moments, {}
+    for spec, solution in zip(specs, newton.minimise(train, [_objective(train, spec) for spec in specs])):
+        weights = newton.per_deviation(solution[1:], deviations)
+        models[spec.name] = _model(train, spec, weights, solution[0] - weights @ means)
+    return models
 
 
-def fit_svm(train: TrainingSet, spec: ModelSpec) -> LinearModel:
-    """Fit a support vector machine on the hinge loss, by MLlib."""
-    if (spec["loss"], spec["penalty"]) != ("hinge", "l2"):
+def fit_linear(train: TrainingSet, spec: ModelSpec, fitted: Mapping[str, LinearModel] | None = None) -> LinearModel:
+    """The model from among those ``fitted`` together, or else by MLlib, which takes any number of sparse inputs."""
+    if fitted:
+        return fitted[spec.name]
+    if not _is_supported(spec):
         raise CannotFit("support vector machines take only the plain hinge loss and the l2 penalty")
-    return _fit_by_mllib(LinearSVC(), train, spec)
+    objective = _objective(train, spec)
+    estimator = LinearSVC() if objective.is_hinge else LogisticRegression(elasticNetParam=float(objective.l1 > 0))
+    solved = estimator.setRegParam(objective.l1 + objective.l2).setMaxIter(objective.max_steps).fit(train.rows)
+    return _model(train, spec, solved.coefficients.toArray(), solved.intercept)
+
+
+def _is_supported(spec: ModelSpec) -> bool:
+    return spec.family == "logistic" or (spec["loss"], spec["penalty"]) == ("hinge", "l2")
+
+
+def _rescaling(train: TrainingSet, spec: ModelSpec) -> float:
+    return ((train.size - 1) / (train.size - spec["ddof"])) ** 0.5
+
+
+def _objective(train: TrainingSet, spec: ModelSpec) -> newton.Objective:
+    # The solvers average the loss where C weighs its sum, and always standardise by the sample's deviation.
+    strength, rescaling = 1 / (spec["C"] * train.size), _rescaling(train, spec)
+    l1, l2 = (strength * rescaling, 0.0) if spec["penalty"] == "l1" else (0.0, strength * rescaling**2)
+    return newton.Objective(spec.family == "svm", l1, l2, spec["max_iter"])
+
+
+def _model(train: TrainingSet, spec: ModelSpec, weights: np.ndarray, intercept: float) -> LinearModel:
+    standard_weights = weights * train.moments[1] * _rescaling(train, spec)
+    return LinearModel(weights.tolist(), float(intercept), spec.family == "logistic", standard_weights.tolist())

@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 SLOTS = 12
 # The share of the driver's heap that the running jobs may claim between them.
 HEAP_SHARE = 0.5
+# Every pass of a fit makes a few tiny broadcasts, and Spark clears a whole block of memory for each. With its default
+# of 4 MB, a small heap is collected without pause. A session that sets its own size keeps it.
+BROADCAST_BLOCK = ("spark.broadcast.blockSize", "256k")
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,6 +38,7 @@ def run_jobs(spark: SparkSession, jobs: Sequence[Job], slots: int = SLOTS, memor
     Costly jobs start first, so that none is left to run alone at the end; but a job that has waited for others
     goes before all. After a failure the running jobs finish, none starts, and the error is raised.
     """
+    spark._jsc.sc().conf().setIfMissing(*BROADCAST_BLOCK)
     if memory is None:
         memory = int(HEAP_SHARE * spark._jvm.Runtime.getRuntime().maxMemory())
     waiting = sorted(_with_needs(jobs), key=lambda job: (not job.needs, -job.cost))

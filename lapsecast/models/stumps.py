@@ -39,17 +39,21 @@ class Stump(Model):
         return cls(**filesystem.read_json(spark, f"{path}/stump.json"))
 
 
-def fit_stump(
-    train: TrainingSet, criterion: str = "gini", weight: Column | None = None, totals: tuple[float, float] | None = None
-) -> Stump:
-    """The best of all splits on all distinct values; ties go to the first input and the least threshold.
-
-    Rows with a ``weight`` need its ``totals`` over all rows and over those with label 1. Only values
-    other than 0 are counted, and each input's zeros are what is left of the totals, so the work follows
-    the stored entries and not the width of the vectors.
+def fit_stump(train: TrainingSet, criterion: str = "gini") -> Stump:
+    """The best of all splits on all distinct values; ties go to the first input and the least threshold."""
+    return weighted_stump(train, criterion, F.lit(1.0), (train.size, train.positives))[0]
+
+
+def weighted_stump(
+    train: TrainingSet, criterion: str, weight: Column, totals: tuple[float, float]
+) -> tuple[Stump, float]:
+    """:func:`fit_stump` for rows with a ``weight``, and the weight that goes left.
+
+    ``totals`` are the weight of all rows and of those with label 1. Only values other than 0 are
+    counted, and each input's zeros are what is left of the totals, so the work follows the stored
+    entries and not the width of the vectors.
     """
-    all_rows, all_ones = totals or (train.size, train.positives)
-    weight = F.lit(1.0) if weight is None else weight
+    all_rows, all_ones = totals
     entries = train.rows.select("label", weight.alias("weight"), "features")
     entries = entries.select("label", "weight", F.inline(vector_entries())).where(F.col("value") != 0)
     counts = entries.groupBy("position", F.col("value").alias("threshold")).agg(
@@ -61,5 +65,5 @@ def fit_stump(
     splits = rate_thresholds(counts.union(zeros).where(F.col("n") > 0), ["position"], criterion, train.size)
     best = splits.orderBy(F.round("impurity", 12), "position", "threshold").first()
     if best is None:
-        return Stump(0, 0.0, all_ones / all_rows, all_ones / all_rows)
-    return Stump(best.position, best.threshold, best.left_rate, best.right_rate)
+        return Stump(0, 0.0, all_ones / all_rows, all_ones / all_rows), all_rows
+    return Stump(best.position, best.threshold, best.left_rate, best.right_rate), best.left_rows

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from lapsecast.models.base import CannotFit, Model
 from lapsecast.models.boosting import fit_adaboost, fit_gradient_boosting
 from lapsecast.models.classifier import Classifier
-from lapsecast.models.forest_parts import Part, plan_parts, stored_part
+from lapsecast.models.forest_parts import plan_parts, stored_part
 from lapsecast.models.forests import assemble_forest
 from lapsecast.models.grid import ModelSpec
-from lapsecast.models.linear import fit_logistic, fit_svm
+from lapsecast.models.linear import can_share_passes, fit_linear, fit_together
 from lapsecast.models.nearest import fit_neighbors
 from lapsecast.models.pool import Job, run_jobs
 from lapsecast.models.trees import driver_bytes, fit_tree, obstacle_to_growing
@@ -32,8 +32,8 @@ FIT_SCHEMA = (
 )
 
 _TRAINERS = {
-    "logistic": fit_logistic,
-    "svm": fit_svm,
+    "logistic": fit_linear,
+    "svm": fit_linear,
     "knn": fit_neighbors,
     "tree": fit_tree,
     "forest": assemble_forest,
@@ -88,48 +88,60 @@ def fit_grid(
 
 
 def fit_jobs(
-    data: TrainingSet, specs: Sequence[ModelSpec], finish: Callable[[Fit], Any] = lambda fit: fit
+    data: TrainingSet,
+    specs: Sequence[ModelSpec],
+    finish: Callable[[Fit], Any] = lambda fit: fit,
+    grid: Sequence[ModelSpec] | None = None,
 ) -> list[Job]:
     """A job for each model, which hands its :class:`Fit` to ``finish`` and returns what that gives.
 
-    The job of a forest or a bag needs those that grow its parts, which several ensembles may share.
+    Work that several models share is a job of its own, which theirs need: growing a part of some forests, or
+    the passes of all linear models. If the models are the rest of a ``grid``, the parts are those of that grid.
     """
-    ensembles = [spec for spec in specs if _TRAINERS[spec.family] is assemble_forest and data.has_both_classes]
-    plans = plan_parts([spec for spec in ensembles if not obstacle_to_growing(data, spec)], data)
+    plans = plan_parts(_grown_in_parts(data, grid or specs), data)
     folder = f"{data.home or temporary_folder(data.rows.sparkSession, 'forests')}/forest_parts/{data.name}"
 
     def job_of(spec: ModelSpec, call: Callable[[], Any]) -> Job:
         return Job(call, cost=_passes(spec), driver_bytes=driver_bytes(data, spec))
 
-    def fit_and_finish(spec: ModelSpec, *parts: Part) -> Any:
-        return finish(_fit_one(data, spec, parts))
+    def fit_and_finish(spec: ModelSpec, *shared: Any) -> Any:
+        return finish(_fit_one(data, spec, shared))
 
     planned = {plan.name: plan for parts in plans.values() for plan in parts}
     growing = {name: job_of(plan, partial(stored_part, data, plan, folder)) for name, plan in planned.items()}
-    return [
-        Job(partial(fit_and_finish, spec), [growing[plan.name] for plan in plans[spec.name]])
-        if spec.name in plans
-        else job_of(spec, partial(fit_and_finish, spec))
-        for spec in specs
-    ]
+    needs = {name: [growing[plan.name] for plan in parts] for name, parts in plans.items()}
+    linear = [spec for spec in specs if _TRAINERS[spec.family] is fit_linear and can_share_passes(data, spec)]
+    if linear and data.has_both_classes:
+        solving = job_of(max(linear, key=_passes), partial(fit_together, data, linear))
+        needs |= {spec.name: [solving] for spec in linear}
+    calls = ((spec, partial(fit_and_finish, spec)) for spec in specs)
+    return [Job(call, needs[spec.name]) if spec.name in needs else job_of(spec, call) for spec, call in calls]
+
+
+def _grown_in_parts(data: TrainingSet, specs: Sequence[ModelSpec]) -> list[ModelSpec]:
+    """Forests and bags, and the trees other than stumps if they differ in depth."""
+    ensembles = [spec for spec in specs if _TRAINERS[spec.family] is assemble_forest]
+    trees = [spec for spec in specs if _TRAINERS[spec.family] is fit_tree and spec.depth_limit > 1]
+    sharing = trees if len({spec.depth_limit for spec in trees}) > 1 else []
+    return [spec for spec in (*ensembles, *sharing) if data.has_both_classes and not obstacle_to_growing(data, spec)]
 
 
 def _passes(spec: ModelSpec) -> int:
     """About how often a fit looks at each row."""
-    return spec.parameters.get("max_iter") or spec.parameters.get("n_estimators", 1) * (spec.depth_limit or 1)
+    return spec.parameters.get("max_iter") or spec.trees * (spec.depth_limit or 1)
 
 
-def _fit_one(data: TrainingSet, spec: ModelSpec, parts: Sequence[Part]) -> Fit:
+def _fit_one(data: TrainingSet, spec: ModelSpec, shared: Sequence) -> Fit:
     trainer = _TRAINERS[spec.family]
-    if trainer is assemble_forest and not parts:
+    if trainer in (fit_tree, assemble_forest):
         # Where no parts could be planned, an ensemble fares like a single tree.
-        trainer = fit_tree
+        trainer = assemble_forest if shared else fit_tree
     try:
         if not data.size:
             raise CannotFit("there are no complete train rows")
         if not data.has_both_classes and trainer not in (fit_tree, fit_neighbors):
             raise CannotFit("the train rows lack a class")
-        return Fit(spec, data.size, data.positives, Classifier(spec, data.encoder, trainer(data, spec, *parts)))
+        return Fit(spec, data.size, data.positives, Classifier(spec, data.encoder, trainer(data, spec, *shared)))
     except CannotFit as obstacle:
         log.warning("skipping %s: %s", spec.name, obstacle)
         return Fit(spec, data.size, data.positives, reason=str(obstacle))
@@ -140,17 +152,21 @@ def score_grid(fits: Iterable[Fit], rows: DataFrame, keep: Sequence[str]) -> Dat
     return score_together([fit.classifier for fit in fits if fit.classifier], rows, keep)
 
 
-def score_together(classifiers: Iterable[Classifier], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+def score_together(classifiers: Sequence[Classifier], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row of ``model_name``, the ``keep`` columns and ``score`` per row and classifier.
 
     The classifiers must come from one train set. Models of one type share a pass over the rows.
     """
-    by_type = defaultdict(list)
+    if not classifiers:
+        return rows.select(F.lit("").alias("model_name"), *keep, F.lit(0.0).alias("score")).where(F.lit(False))
+    return score_encoded(classifiers, classifiers[0].encoder.encode(rows), keep)
+
+
+def score_encoded(classifiers: Sequence[Classifier], rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """:func:`score_together` for rows that the classifiers' encoder has given their ``features`` already."""
+    encoded, by_type = rows.select(*keep, "features"), defaultdict(list)
     for classifier in classifiers:
         by_type[type(classifier.model)].append(classifier)
-    if not by_type:
-        return rows.select(F.lit("").alias("model_name"), *keep, F.lit(0.0).alias("score")).where(F.lit(False))
-    encoded = next(iter(by_type.values()))[0].encoder.encode(rows).select(*keep, "features")
 
     def scores_of(kind: type[Model], classifiers: list[Classifier]) -> DataFrame:
         models = {f"_score_{number}": classifier.model for number, classifier in enumerate(classifiers)}

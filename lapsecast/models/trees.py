@@ -71,7 +71,7 @@ def grow_trees(train: TrainingSet, spec: ModelSpec) -> JavaPredictionModel:
         raise CannotFit(obstacle)
     estimator = RandomForestRegressor() if spec["criterion"] == "gini" else RandomForestClassifier(impurity="entropy")
     estimator.setParams(
-        numTrees=spec.parameters.get("n_estimators", 1),
+        numTrees=spec.trees,
         bootstrap=spec.family != "tree",
         subsamplingRate=spec.parameters.get("max_samples", 1.0),
         featureSubsetStrategy=str(_features_per_split(spec["max_features"], train.width)),
@@ -93,8 +93,7 @@ def expected_nodes(train: TrainingSet, spec: ModelSpec) -> int:
 
 def driver_bytes(train: TrainingSet, spec: ModelSpec) -> int:
     """About how much of the driver's heap the trees of one MLlib fit take."""
-    trees = spec.parameters.get("n_estimators", 1) if spec.depth_limit else 0
-    return trees and trees * expected_nodes(train, spec) * BYTES_PER_NODE
+    return spec.trees * expected_nodes(train, spec) * BYTES_PER_NODE if spec.depth_limit else 0
 
 
 def _fit_unpruned(estimator: RandomForestClassifier, train: TrainingSet) -> RandomForestClassificationModel:

@@ -98,10 +98,15 @@ class TrainingSet:
     def has_both_classes(self) -> bool:
         return 0 < self.positives < self.size
 
+    @property
+    def partitions(self) -> int:
+        return _partitions(self.size, self.width)
+
     @cached_property
-    def deviations(self) -> np.ndarray:
-        """The sample standard deviation of every input."""
-        return self.rows.select(Summarizer.std(F.col("features"))).first()[0].toArray()
+    def moments(self) -> tuple[np.ndarray, np.ndarray]:
+        """The mean and the sample standard deviation of every input."""
+        summary = self.rows.select(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()[0]
+        return summary["mean"].toArray(), summary["std"].toArray()
 
 
 def training_set(train: DataFrame, features: Sequence[str], label: str, keys: Sequence[str]) -> TrainingSet:
@@ -113,11 +118,9 @@ def training_set(train: DataFrame, features: Sequence[str], label: str, keys: Se
     encoder = FeatureEncoder.learn(train, features)
     is_flag = (F.bool_and(F.col(name).cast("double").isin(0, 1)) for name in encoder.numbers)
     size, positives, *flags = train.agg(F.count("*"), F.count_if(F.col(label) == 1), *is_flag).first()
-    width = len(encoder.input_names)
-    partitions = max(1, math.ceil(size / ROWS_PER_TASK), math.ceil(size * width / VALUES_PER_TASK))
     inputs = [*encoder.numbers, *encoder.name_lists]
     dealt = train.select(row_key(keys).alias("_key"), F.col(label).cast("double").alias("_label"), *inputs)
-    dealt = dealt.repartition(partitions, "_key").sortWithinPartitions("_key")
+    dealt = dealt.repartition(_partitions(size, len(encoder.input_names)), "_key").sortWithinPartitions("_key")
     declared = [is_flag and size > _THRESHOLD_SAMPLE_ROWS for is_flag in (*flags, *[True] * len(encoder.vocabulary))]
     features = F.col("features").alias("features", metadata=_attributes(declared))
     rows = encoder.encode(dealt).select(F.col("_key").alias("row_key"), F.col("_label").alias("label"), features)
@@ -129,15 +132,17 @@ def row_key(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def _partitions(size: int, width: int) -> int:
+    return max(1, math.ceil(size / ROWS_PER_TASK), math.ceil(size * width / VALUES_PER_TASK))
+
+
 def _attributes(flags: Sequence[bool]) -> dict:
     """Tell MLlib which inputs are 0 or 1. It takes other thresholds from a sample, which may lack a rare indicator.
 
     Where that sample is all rows, it finds the same splits untold, and grows them in about half the time.
     """
-    kinds = {"binary": [], "numeric": []}
-    for position, is_flag in enumerate(flags):
-        kinds["binary" if is_flag else "numeric"].append({"idx": position})
-    return {"ml_attr": {"attrs": {kind: listed for kind, listed in kinds.items() if listed}, "num_attrs": len(flags)}}
+    binary = [{"idx": position} for position, is_flag in enumerate(flags) if is_flag]
+    return {"ml_attr": {"num_attrs": len(flags), **({"attrs": {"binary": binary}} if binary else {})}}
 
 
 def vector_entries() -> Column:

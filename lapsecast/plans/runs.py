@@ -35,7 +35,7 @@ from lapsecast.models.classifier import Classifier
 from lapsecast.models.grid import ModelSpec
 from lapsecast.models.ledger import FitLedger
 from lapsecast.models.pool import run_jobs
-from lapsecast.models.training import FIT_SCHEMA, Fit, complete_rows, fit_grid, fit_jobs, score_together
+from lapsecast.models.training import FIT_SCHEMA, Fit, complete_rows, fit_grid, fit_jobs, score_encoded, score_together
 from lapsecast.models.vectors import TrainingSet, training_set
 from lapsecast.operators.enrichment import clean_joined
 from lapsecast.operators.generators import FeatureGenerator
@@ -370,8 +370,9 @@ def _fit_unfinished(
 
     jobs, due_splits = {}, sorted({index for index, _ in due})
     for index, train in zip(due_splits, in_parallel(run.spark, [partial(encoded, index) for index in due_splits])):
-        own = fit_jobs(train, config.models, partial(ledger.record, index, start))
-        jobs |= {(index, spec.name): job for spec, job in zip(config.models, own)}
+        specs = [config.model(name) for split, name in due if split == index]
+        own = fit_jobs(train, specs, partial(ledger.record, index, start), config.models)
+        jobs |= {(index, spec.name): job for spec, job in zip(specs, own)}
     entries.update(zip(due, run_jobs(run.spark, [jobs[fit] for fit in due])))
     if postponed:
         raise RunStopped(f"{run.folder} lacks {len(postponed)} of {len(entries)} fits; start it again to carry on")
@@ -385,12 +386,18 @@ def _write_scores(run: Run, config: RunConfig, plugins: Plugins, sets: FeatureSe
         if entry["status"] == "fitted":
             names[entry["split_index"], config.model(entry["model_name"]).family].append(entry["model_name"])
 
+    def encoded_test(index: int, name: str) -> DataFrame:
+        return Classifier.load_encoder(run.spark, run.model_path(name, index)).encode(sets.test_rows(index))
+
+    one_per_split = {index: listed[0] for (index, _), listed in names.items()}
+    encoded = {index: encoded_test(index, name) for index, name in one_per_split.items()}
+
     def write_family(folder: str, index: int, family: str) -> None:
         classifiers, test = [run.ledger.classifier(name, index) for name in names[index, family]], sets.test_rows(index)
         if rule := plugins.scoring.get(family):
             scores = stack(rule(one, test).withColumn("model_name", F.lit(one.spec.name)) for one in classifiers)
         else:
-            scores = score_together(classifiers, test, keep)
+            scores = score_encoded(classifiers, encoded[index], keep)
         scores = scores.select("model_name", *keep, F.col("score").cast("double"))
         scores.write.parquet(f"{folder}/split_index={index}/model_family={family}")
 
