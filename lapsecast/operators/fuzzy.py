@@ -1,42 +1,42 @@
 """Finding the most similar entry of a list for each name. Both matchers are exact and read whole names."""
 
 from collections.abc import Iterator
-from difflib import SequenceMatcher
-from functools import partial
-from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.functions.numbers import whole_quotient
-from lapsecast.operators.cogroups import apply_with_list
+from lapsecast.operators.character_index import (
+    ENTRIES_PER_BLOCK,
+    MATCH_COLUMNS,
+    NAMES_PER_TASK,
+    CharacterIndex,
+    TokenOrder,
+    least_similarity,
+)
+from lapsecast.operators.name_blocks import WORK, EntryBlock
 from lapsecast.session import shuffle_partitions
 
-NAMES_PER_TASK = 10_000
-ENTRIES_PER_TASK = 10_000
-
-_WORD_BITS = 64
-_NAMES_AT_ONCE = 16
-
 
 def best_ratio_matches(
     names: DataFrame,
     entries: DataFrame,
     above: float = 0.5,
-    chunk_rows: tuple[int, int] = (NAMES_PER_TASK, ENTRIES_PER_TASK),
+    chunk_rows: tuple[int, int] = (NAMES_PER_TASK, ENTRIES_PER_BLOCK),
 ) -> DataFrame:
     """Add the ``entry`` with the greatest Ratcliff/Obershelp ``similarity`` to each distinct ``name``.
 
     Ties go to the least entry, and names whose best similarity does not exceed ``above`` are dropped.
-    A ratio as low as one half rules out no entry by any join key, so chunks of names meet chunks of
-    the list. A cheap upper bound leaves only a few entries per name to be scored, and one is returned.
+    ``chunk_rows`` are the most names and entries that meet in one call. A list that is counted to fit one
+    such block is broadcast; a longer one is searched through a :class:`CharacterIndex`.
     """
-    schema = f"{names.schema.toNullable().toDDL()}, entry string, similarity double"
-    match = partial(_best_in_chunk, columns=names.columns, above=above)
-    winners = apply_with_list(_on_all_cores(names), entries.select("entry").distinct(), match, schema, chunk_rows)
-    return _most_similar(winners, names.columns)
+    entries, names_per_task, block_entries = entries.select("entry").distinct(), *chunk_rows
+    if entries.count() > block_entries:
+        found = CharacterIndex.build(entries, above, block_entries).search(_on_all_cores(names), names_per_task)
+    else:
+        found = _search_short_list(_on_all_cores(names), entries, above)
+    return found.where(F.col("entry").isNotNull()).drop(*WORK)
 
 
 def best_edit_matches(names: DataFrame, entries: DataFrame, characters_per_edit: int = 5) -> DataFrame:
@@ -95,61 +95,15 @@ def _most_similar(pairs: DataFrame, columns: list[str]) -> DataFrame:
     return pairs.groupBy(*columns).agg(best).select(*columns, "_best.entry", "_best.similarity")
 
 
-def _best_in_chunk(names: pa.Table, listed: pa.Table, columns: list[str], above: float) -> pa.Table:
-    entries = sorted(filter(None, listed["entry"].to_pylist()))
-    matchers = [SequenceMatcher(None, b=entry, autojunk=False) for entry in entries]
-    ceiling = _RatioCeiling(entries)
-    rows, winners, ratios = [], [], []
-    for row, name, ceilings in ceiling.for_each(names["name"].fill_null("").to_pylist() if entries else [], above):
-        hopeful = np.flatnonzero(ceilings > above)
-        best, winner = above, -1
-        for index in hopeful[np.argsort(-ceilings[hopeful], kind="stable")]:
-            if (ceilings[index], -index) < (best, -winner):
-                break
-            matchers[index].set_seq1(name)
-            if ((ratio := matchers[index].ratio()), -index) > (best, -winner):
-                best, winner = ratio, index
-        if winner >= 0:
-            rows.append(row)
-            winners.append(entries[winner])
-            ratios.append(best)
-    matched = names.select(columns).take(pa.array(rows, pa.int64()))
-    matched = matched.append_column("entry", pa.array(winners, pa.string()))
-    return matched.append_column("similarity", pa.array(ratios, pa.float64()))
-
-
-class _RatioCeiling:
-    """Upper bounds of the ratios of many names to all entries at once.
-
-    Matched characters form a common subsequence, so the longest one bounds them. It is computed with
-    one machine word per entry (Hyyrö, "Bit-Parallel LCS-length Computation Revisited", 2004). A longer
-    entry takes several words, whose results add up to a bound that is still valid.
-    """
+def _search_short_list(names: DataFrame, entries: DataFrame, above: float) -> DataFrame:
+    order, floor, is_first = TokenOrder.learn(entries), least_similarity(above), F.col("_place") == 0
+    postings, columns = order.prefixes(entries, "entry", floor).where(is_first), names.columns
+    shared = names.sparkSession.sparkContext.broadcast(postings.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = EntryBlock(shared.value)
+        for batch in batches:
+            yield from block.best_for(pa.Table.from_batches([batch]), columns).to_batches()
 
-    def __init__(self, entries: list[str]):
-        parts = [entry[start : start + _WORD_BITS] for entry in entries for start in range(0, len(entry), _WORD_BITS)]
-        self.lengths = np.array([len(entry) for entry in entries], np.int64)
-        self.words = -(-self.lengths // _WORD_BITS)
-        # Code 0 stands for every character that no entry has.
-        self.codes = {character: code for code, character in enumerate(set("".join(parts)), start=1)}
-        self.places = np.zeros((len(self.codes) + 1, len(parts)), np.uint64)
-        for word, part in enumerate(parts):
-            for bit, character in enumerate(part):
-                self.places[self.codes[character], word] |= 1 << bit
-
-    def for_each(self, names: list[str], above: float) -> Iterator[tuple[int, str, np.ndarray]]:
-        """Each name's number, the name, and its bounds; these are 0 where the lengths alone keep a ratio too low."""
-        by_length = sorted(range(len(names)), key=lambda row: len(names[row]))
-        for length, group in groupby(by_length, key=lambda row: len(names[row])):
-            fits = 2.0 * np.minimum(self.lengths, length) / (self.lengths + length) > above
-            rows, words = list(group) if fits.any() else [], self.words[fits]
-            places = np.ascontiguousarray(self.places[:, np.repeat(fits, self.words)])
-            for batch in (rows[first : first + _NAMES_AT_ONCE] for first in range(0, len(rows), _NAMES_AT_ONCE)):
-                state = np.full((len(batch), places.shape[1]), np.iinfo(np.uint64).max, np.uint64)
-                for characters in zip(*(names[row] for row in batch)):
-                    hits = state & places[[self.codes.get(character, 0) for character in characters]]
-                    state = (state + hits) | (state - hits)
-                common = np.add.reduceat(np.bitwise_count(~state), np.cumsum(words) - words, axis=1, dtype=np.int64)
-                ceilings = np.zeros((len(batch), len(fits)))
-                ceilings[:, fits] = 2.0 * np.minimum(common, length) / (self.lengths[fits] + length)
-                yield from ((row, names[row], bounds) for row, bounds in zip(batch, ceilings))
+    probes = order.prefixes(names.distinct().withColumn("similarity", floor), "name", floor)
+    return probes.where(is_first).mapInArrow(search, f"{names.schema.toNullable().toDDL()}, {MATCH_COLUMNS}")

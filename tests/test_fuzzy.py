@@ -3,12 +3,15 @@ import re
 import string
 from collections import Counter
 from difflib import SequenceMatcher
+from functools import partial
+from itertools import permutations, product
 
 import pytest
 
+from lapsecast.operators.character_index import CharacterIndex
 from lapsecast.operators.fuzzy import best_edit_matches, best_ratio_matches
 from lapsecast.plans.chains import chain_fuzzy_match, chain_fuzzy_match_approx
-from tests.support import frame, license_row, tuples, write_tables
+from tests.support import all_pairs_joins, described_as, frame, license_row, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -26,9 +29,9 @@ def texts():
     return sorted(names - {""}), sorted(entries)
 
 
-def ratio(name, entry):
+def ratio(name, entry, above=0.5):
     similarity = SequenceMatcher(None, name, entry, autojunk=False).ratio()
-    return similarity if similarity > 0.5 else 0
+    return similarity if similarity > above else 0
 
 
 def edit_similarity(name, entry):
@@ -55,6 +58,45 @@ def test_ratio_matches_equal_brute_force(spark, texts, chunk_rows):
     assert tuples(best_ratio_matches(*tables(spark, *texts), chunk_rows=chunk_rows)) == brute_force(*texts, ratio)
 
 
+@pytest.mark.parametrize("above, chunk_rows", [(0, (1000, 1000)), (0, (50, 8)), (0.75, (50, 8))])
+def test_ties_repeated_letters_and_large_alphabets_match_as_by_brute_force(spark, above, chunk_rows):
+    chance, ideographs = random.Random(3), [chr(0x4E00 + at) for at in range(300)]
+    entries = [*map("".join, permutations("abcd")), "a" * 70, "ab" * 40, "a\0b"]
+    entries += ["".join(chance.choices(ideographs, k=6)) for _ in range(60)]
+    names = {*map("".join, product("abz", repeat=4)), "a" * 90, "ba" * 45, "\0b", "x"}
+    names |= {entry[:2] + chance.choice(ideographs) + entry[3:] for entry in entries}
+    found = best_ratio_matches(*tables(spark, [*names, "", None], [*entries, "", None]), above, chunk_rows)
+    assert tuples(found) == brute_force(names, entries, partial(ratio, above=above))
+
+
+def test_the_index_finds_the_best_of_fifty_thousand_entries_without_trying_all(spark):
+    # The firms' names are made up for the test.
+    chance, syllables = random.Random(5), [*map("".join, product("bdfgklmnprstvz", "aeiou", ["", *"lnrx"]))]
+
+    def firm():
+        words = ["".join(chance.choices(syllables, k=chance.randint(2, 3))) for _ in range(chance.randint(1, 2))]
+        return " ".join([*words, chance.choice(["foods", "hotels", "stores", "holdings, inc.", "group", "llc"])])
+
+    entries = sorted({firm() for _ in range(51_000)})
+    strangers = [firm() for _ in range(6)]
+    misspelt = [f"{entry[:3]}{entry[4:]} #2" for entry in chance.sample(entries, 6)]
+    names, listed = tables(spark, strangers + misspelt, entries)
+    with described_as(spark, "character index"):
+        found = CharacterIndex.build(listed).search(names).toArrow().to_pandas().set_index("name")
+    assert len(entries) >= 50_000 and not all_pairs_joins(spark, "character index")
+
+    matchers = [SequenceMatcher(None, b=entry, autojunk=False) for entry in entries]
+    for name in found.index:
+        best = (None, 0.5)
+        for matcher in matchers:
+            matcher.set_seq1(name)
+            if matcher.quick_ratio() > best[1] and matcher.ratio() > best[1]:
+                best = (matcher.b, matcher.ratio())
+        assert (found.entry[name], found.similarity[name]) == best
+    assert len(found) == 12 and found.pairs_tried.mean() < 0.1 * len(entries)
+    assert found.postings_read.mean() < 0.8 * len(entries)
+
+
 def test_edit_matches_equal_brute_force(spark, texts):
     assert tuples(best_edit_matches(*tables(spark, *texts))) == brute_force(*texts, edit_similarity)
 
@@ -81,3 +123,6 @@ def test_chain_jobs_normalise_names_and_count_records(spark, tmp_path):
 def test_nothing_matches_an_empty_list(spark):
     for matcher in (best_ratio_matches, best_edit_matches):
         assert tuples(matcher(*tables(spark, ["a name"], []))) == []
+    names, no_entries = tables(spark, ["a name", None], [])
+    unmatched = [(name, None, None, 0, 0) for name in (None, "a name")]
+    assert tuples(CharacterIndex.build(no_entries).search(names)) == unmatched
