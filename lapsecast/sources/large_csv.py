@@ -46,7 +46,7 @@ def read_csv_in_splits(spark: SparkSession, path: str, schema: str | None, posit
     fields = [declared[name] if declared else StructField(name, StringType()) for name in names]
 
     options = {**{key: str(value) for key, value in DIALECT.items()}, "mode": "FAILFAST"}
-    row = F.from_csv("value", StructType(fields).toDDL(), options)
+    row = F.from_csv(_safe_to_parse(F.col("value")), StructType(fields).toDDL(), options)
     parsed = records.where(F.col("_record") > 1).withColumn("_row", row)
     rows = parsed.select("_row.*", *from_folders.names, *([(F.col("_record") - 2).alias(position)] if position else []))
     if declared:
@@ -75,6 +75,12 @@ def _records(lines: DataFrame) -> DataFrame:
     return whole.withColumn("value", F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value))
 
 
+def _safe_to_parse(record: Column) -> Column:
+    """``from_csv`` ends a record at an unquoted U+FFFF, so a record with that character gets all its values quoted."""
+    all_quoted = F.regexp_replace(record, r'"((?:[^"]++|"")*+)"|([^",]++)', '"$1$2"')
+    return F.when(record.contains("\uffff"), all_quoted).otherwise(record)
+
+
 def _header(records: DataFrame, expected: Sequence[str] | None) -> Sequence[str]:
     """The column names, on which all files and the schema must agree but for case."""
     for (line,) in records.where(F.col("_record") == 1).select("value").distinct().toLocalIterator():

@@ -18,7 +18,7 @@ from lapsecast.sources.tables import open_table
 from tests.support import assert_same_rows, spark_settings, tuples
 
 SCHEMA = "id int, name string, note string"
-PIECES = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", '\\"', " ", "é😀", "a", '",\n7,"', "#"]
+PIECES = ['"', '""', ",", "\n", "\n\n", "\r\n", "\\", '\\"', " ", "é😀", "a", '",\n7,"', "#", "\uffff"]
 
 
 def in_splits_of(spark, size):
