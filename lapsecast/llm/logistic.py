@@ -1,14 +1,20 @@
 """Logistic regression on a sparse sample that one task can hold, by Newton's method with conjugate gradients."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 _MAX_STEPS = 40
 _CONVERGED_GAIN = 1e-4
+_STEP_LENGTHS = (0, 3, 1.5, *(2.0**power for power in range(2, -16, -1)))
 # A Newton step is solved for until this share of the gradient is left.
-_RESIDUAL_SHARE = 0.03
+_RESIDUAL_SHARE = 0.1
+# Rows that are classified with great certainty hardly bend the loss. A step is solved for without those that
+# together make up this share of the curvature. The gradient has all rows, so the minimum is the same.
+_IGNORED_CURVATURE = 0.01
+# The full diagonal is a poor preconditioner where columns outnumber the rows that matter (Hsia et al., 2018).
+_DIAGONAL_SHARE = 0.01
 
 
 class SparseRows(NamedTuple):
@@ -18,43 +24,66 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def where(self, is_kept: np.ndarray) -> "SparseRows":
+        entries = np.repeat(is_kept, self.sizes)
+        return SparseRows(self.sizes[is_kept], self.columns[entries], self.values[entries])
+
 
 def fit_logistic(blocks: Sequence[SparseRows], labels: np.ndarray, width: int, cost: float) -> np.ndarray:
     """The ``width`` weights that minimise ``cost`` times the summed log loss plus half their squares.
 
     ``blocks`` are the rows of the inputs, in parts. Their first column is constant, and its weight is free.
-    Time and memory follow the entries, however many columns there are.
+    Time and memory follow the entries, however many columns there are. The search ends after at most 40
+    steps, which on thousands of correlated columns may be short of the exact minimum.
     """
     penalty = np.append(1e-9, np.full(width - 1, 1 / cost))
-    borders = np.cumsum([len(block.sizes) for block in blocks])[:-1]
-
-    def times(weights: np.ndarray) -> np.ndarray:
-        sums = (np.add.reduceat(weights[at] * values, np.cumsum(sizes) - sizes) for sizes, at, values in blocks)
-        return np.concatenate(list(sums))
-
-    def column_sums(per_row: np.ndarray, power: int = 1) -> np.ndarray:
-        parts = zip(blocks, np.split(per_row, borders))
-        return sum(np.bincount(at, np.repeat(own, sizes) * values**power, width) for (sizes, at, values), own in parts)
-
-    def objective(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * times(weights)).sum() + penalty @ weights**2 / 2
 
-    def newton_step(weights: np.ndarray) -> np.ndarray:
-        chances = (1 + np.tanh(times(weights) / 2)) / 2
-        spreads, gradient = chances * (1 - chances), penalty * weights + column_sums(chances - labels)
-        diagonal = penalty + column_sums(spreads, power=2)
-        return _solve(lambda step: penalty * step + column_sums(spreads * times(step)), diagonal, gradient)
+    def objective(weights: np.ndarray, margins: np.ndarray) -> float:
+        return np.logaddexp(0, (1 - 2 * labels) * margins).sum() + penalty @ weights**2 / 2
 
-    weights = np.zeros(width)
+    weights, margins = np.zeros(width), np.zeros(len(labels))
     for _ in range(_MAX_STEPS):
-        step, before = newton_step(weights), objective(weights)
-        shorter = (weights - step / 2**halvings for halvings in range(20))
-        weights = next((trial for trial in shorter if objective(trial) < before), weights)
-        if before - objective(weights) < _CONVERGED_GAIN:
+        chances = (1 + np.tanh(margins / 2)) / 2
+        gradient = penalty * weights + _column_sums(blocks, chances - labels, width)
+        step = _newton_step(*_bending_rows(blocks, chances * (1 - chances)), penalty, gradient)
+        before, shift = objective(weights, margins), _times(blocks, step)
+        trials = ((weights - length * step, margins - length * shift) for length in _STEP_LENGTHS)
+        weights, margins = min(trials, key=lambda trial: objective(*trial))
+        if before - objective(weights, margins) < _CONVERGED_GAIN:
             break
     return weights
 
 
+def _bending_rows(blocks: Sequence[SparseRows], spreads: np.ndarray) -> tuple[Sequence[SparseRows], np.ndarray]:
+    """The rows that matter for the curvature, and theirs. They are copied only once that saves half of the work."""
+    ascending = np.sort(spreads)
+    matters = spreads >= ascending[np.searchsorted(np.cumsum(ascending), _IGNORED_CURVATURE * spreads.sum())]
+    if matters.mean() > 0.5:
+        return blocks, spreads
+    return [block.where(own) for block, own in _by_block(blocks, matters) if own.any()], spreads[matters]
+
+
+def _newton_step(rows: Sequence[SparseRows], spreads: np.ndarray, penalty: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    def bend(step: np.ndarray) -> np.ndarray:
+        return penalty * step + _column_sums(rows, spreads * _times(rows, step), len(step))
+
+    return _solve(bend, penalty + _DIAGONAL_SHARE * _column_sums(rows, spreads, len(slope), power=2), slope)
+
+
+def _times(blocks: Sequence[SparseRows], weights: np.ndarray) -> np.ndarray:
+    sums = (np.add.reduceat(weights.take(at) * values, np.cumsum(sizes) - sizes) for sizes, at, values in blocks)
+    return np.concatenate(list(sums))
+
+
+def _column_sums(blocks: Sequence[SparseRows], per_row: np.ndarray, width: int, power: int = 1) -> np.ndarray:
+    parts = _by_block(blocks, per_row)
+    return sum(np.bincount(at, np.repeat(own, sizes) * values**power, width) for (sizes, at, values), own in parts)
+
+
+def _by_block(blocks: Sequence[SparseRows], per_row: np.ndarray) -> Iterator[tuple[SparseRows, np.ndarray]]:
+    return zip(blocks, np.split(per_row, np.cumsum([len(block.sizes) for block in blocks])[:-1]))
+
+
 def _solve(multiply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Conjugate gradients for a positive definite matrix, preconditioned by its diagonal."""
     solution, residual, direction = np.zeros(len(wanted)), wanted, wanted / diagonal
