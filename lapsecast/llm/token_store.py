@@ -12,6 +12,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,12 +127,13 @@ def write_tokens(
             encoder = encoder or BatchEncoder(tokenizer_json, end_id, special_as_text)
             ids = encoder.encode(batch["text"])
             n_tokens = ids.value_lengths().cast(pa.int64())
-            shards, offsets = batch["shard"].to_numpy(), written + offsets_of(n_tokens.to_numpy())
+            shards = batch["shard"].fill_null(TaskContext.get().partitionId()).to_numpy()
+            offsets = written + offsets_of(n_tokens.to_numpy())
             shard_starts = np.maximum.accumulate(np.where(np.diff(shards, prepend=shard), offsets[:-1], 0))
             shard, written = shards[-1], offsets[-1] - shard_starts[-1]
             kept = {name: batch[name] for name in batch.column_names if name != "text"}
             places = {"offset": offsets[:-1] - shard_starts, "end_offset": offsets[1:] - shard_starts}
-            yield pa.record_batch({**kept, **places, "n_tokens": n_tokens, "ids": ids})
+            yield pa.record_batch({**kept, "shard": shards, **places, "n_tokens": n_tokens, "ids": ids})
 
     added = StructType.fromDDL("offset bigint, end_offset bigint, n_tokens bigint, ids array<int>")
     encoded = rows.mapInArrow(encode_shard, StructType([*rows.drop("text").schema, *added]))
@@ -148,14 +150,16 @@ def _shard_as_written(rows: DataFrame) -> Column:
 
     Spark packs files into partitions by their sizes, so for rows from files the partition says nothing about
     that order. The task and the count in a file's name do, followed by the place of the stretch in the file.
+
+    Other rows get null, and their task fills in its own number: over a table in memory, the optimizer would
+    work out ``spark_partition_id`` beforehand, as 0 for the rows of all tasks.
     """
     try:
         file = rows.metadataColumn("_metadata")
     except AnalysisException:
-        return F.spark_partition_id()
+        return F.lit(None).cast("bigint")
     task, count = (F.regexp_extract(file.file_name, r"^part-(\d+)-.*c(\d+)\.", at).try_cast("bigint") for at in (1, 2))
-    number = F.shiftleft(task, 40) + F.shiftleft(count, 30) + F.shiftright(file.file_block_start, 6)
-    return F.coalesce(number, F.spark_partition_id())
+    return F.shiftleft(task, 40) + F.shiftleft(count, 30) + F.shiftright(file.file_block_start, 6)
 
 
 def _in_id_order(rows: DataFrame, shard_bytes: int) -> DataFrame:
