@@ -1,6 +1,7 @@
 """Small cases worked out by hand: ties, empty groups and the ends of ranges."""
 
 import json
+import math
 from datetime import date, datetime
 
 import pytest
@@ -15,8 +16,10 @@ from lapsecast.plans import (
     lapses,
     neighborhood,
     panel,
+    preparation,
     profiling,
     scores,
+    splitting,
     trends,
 )
 from lapsecast.sources.schemas import SAVED_FEATURE_COLUMNS
@@ -309,3 +312,58 @@ def test_risk_changes_follow_the_same_sites_to_the_next_split_that_exists(run):
         ("m", 1, 4, 0, 1, 0, 0.5, -0.125, 0),
         ("m", 1, 4, 5, 1, 1, 0.25, 0.5, 0.625),
     ]
+
+
+def test_the_recent_year_before_a_leap_day_starts_on_the_last_of_february(run):
+    days = ["12/31/2014", "1/1/2015", "2/27/2015", "2/28/2015", "2/29/2016", "2/30/2016"]
+    found = run(splitting.date_holdouts, licenses=2 * [license_row(at, 1, day) for at, day in enumerate(days)])
+    roles = [("train", "train"), ("test", "train"), ("test", "train"), ("test", "test"), ("test", "test")]
+    assert [row[2:] for row in tuples(found)] == [(fixed, date(2015, 2, 28), recent) for fixed, recent in roles]
+
+
+def test_a_gap_gets_the_mean_of_the_two_middle_values_or_stays_if_there_are_none(run):
+    rows = feature_rows(medhhinc=[1.0, 1.0, 4.0, 90.0, None, math.nan, math.inf], share_ba=7 * [None])
+    found = run(preparation.median_imputation, saved_features=rows).select("medhhinc", "share_ba", "missing_count")
+    assert tuples(found) == [*((value, None, 1) for value in (1.0, 1.0, 4.0, 90.0)), *3 * [(2.5, None, 2)]]
+
+
+def test_each_set_fills_its_gaps_with_its_own_mean(run):
+    rows = feature_rows(panel_year=[2008, 2008, 2009, 2010, 2010], medhhinc=[None, 10.0, 20.0, 60.0, math.nan])
+    filled = run(preparation.split_mean_imputation, saved_features=rows).where("row_id IN (0, 4) AND split_index <= 3")
+    assert tuples(filled.select("row_id", "split_index", "set_role", "medhhinc")) == [
+        (0, 1, "train", 10.0),
+        (0, 2, "train", 15.0),
+        (0, 3, "train", 30.0),
+        (4, 1, "test", 60.0),
+        (4, 3, "train", 30.0),
+    ]
+
+
+def test_bins_are_closed_on_the_right_and_those_of_fixed_width_leave_out_both_ends(run):
+    rows = feature_rows(medhhinc=[5e3, 15e3, 15_001.0, 25e3, 26e3], total_pop=[0.0, 10.0, 10.5, 100.0, math.inf])
+    expected = [(0, None, 1), (1, 1, 1), (2, 2, 2), (3, 2, 10), (4, None, None)]
+    assert tuples(run(preparation.feature_bins, saved_features=rows)) == expected
+
+
+def test_types_of_application_share_their_year_and_compare_exactly(run):
+    kinds = [(2006, "ISSUE"), (2007, "ISSUE"), (2007, "RENEW"), (2007, "RENEW"), (2007, "renew"), (2007, None)]
+    rows = [term(at, 1, f"1/1/{year}", None, application_type=kind) for at, (year, kind) in enumerate(kinds)]
+    elsewhere = term(9, 1, "1/1/2007", None, application_type="ISSUE", city="Velmarra")
+    assert tuples(run(exploration.licenses_by_type_and_year, licenses=[*rows, rows[1], elsewhere])) == [
+        ("ISSUE", 2006, 1, 100.0, False),
+        ("ISSUE", 2007, 1, 25.0, True),
+        ("RENEW", 2007, 2, 50.0, True),
+        ("renew", 2007, 1, 25.0, False),
+    ]
+
+
+def test_a_kind_of_license_counts_undated_records_and_accounts_of_unknown_state(run):
+    about = [
+        (1, {"state_code": "ZL", "business_activity": "Food", "application_type": "C_CAPA"}),
+        (2, {"state_code": None}),
+        (3, {"state_code": "XX"}),
+        (3, {"state_code": "XX"}),
+        (4, {"state_code": "QW"}),
+    ]
+    rows = [term(at, account, None, None, license_description="Cafe", **own) for at, (account, own) in enumerate(about)]
+    assert tuples(run(exploration.license_description_profile, licenses=2 * rows)) == [("Cafe", 4, 3, 0.75, 1, 2)]
