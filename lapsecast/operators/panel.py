@@ -92,9 +92,13 @@ def num_sites() -> Column:
     return F.coalesce(in_year("num_sites"), F.lit(1)).alias("num_sites")
 
 
-def labelled_panel(sites: DataFrame) -> DataFrame:
-    """The key, ``num_sites`` and label of all business-years whose outcome is known."""
-    return expand_years(with_site_counts(with_known_outcome(sites))).select(*PANEL_KEY, num_sites(), LABEL)
+def labelled_panel(sites: DataFrame, last_year: int | None = None) -> DataFrame:
+    """The key, ``num_sites`` and label of all business-years whose outcome is known.
+
+    If the sites are those of some accounts only, ``last_year`` gives the latest issue year of all.
+    """
+    known = with_known_outcome(sites) if last_year is None else in_business(sites, F.lit(last_year - HORIZON_YEARS))
+    return expand_years(with_site_counts(known)).select(*PANEL_KEY, num_sites(), LABEL)
 
 
 def censored_years(sites: DataFrame, by: Sequence[str] = ()) -> DataFrame:

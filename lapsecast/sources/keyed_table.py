@@ -6,7 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.operators.joins import salted_lookup
 from lapsecast.sources.segments import SegmentLog
+from lapsecast.sources.workspace import materialize
 
 _BATCH = "_batch"
 
@@ -17,6 +19,7 @@ class KeyedTable:
 
     An upsert writes only the changed rows, so it costs as much as the batch and not as the table.
     Beyond ``max_change_sets`` of them it merges the latest small ones, which bounds the work of a read.
+    Files are sorted by the keys, so the first key should be the one in which batches are narrowest.
     """
 
     spark: SparkSession
@@ -42,16 +45,30 @@ class KeyedTable:
         with self._log.deliver(stored, batch=batch) as (folder, absorbed):
             if absorbed:
                 rows = self._latest(rows.unionByName(changes.sparkSession.read.parquet(*absorbed)))
-            rows.write.parquet(folder)
+            rows.sortWithinPartitions(*self.keys).write.parquet(folder)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        stored = self._log.snapshot().folders
-        if not stored:
-            raise FileNotFoundError(f"no batch has been applied to {self.path}")
+        stored = self._change_sets()
         rows = self.spark.read.parquet(*stored)
         return (self._latest(rows) if len(stored) > 1 else rows).drop(_BATCH)
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, whose columns are some of the keys. Null matches none.
+
+        The range of the wanted values reaches the Parquet reader, and only matching rows are merged.
+        """
+        wanted, rows = materialize(wanted.distinct()), self.spark.read.parquet(*self._change_sets())
+        ranges = wanted.agg(*(F.array(F.min(key), F.max(key)) for key in wanted.columns)).first()
+        for key, (least, greatest) in zip(wanted.columns, ranges):
+            rows = rows.where(F.col(key).between(least, greatest))
+        found = salted_lookup(rows, wanted, wanted.columns, self.keys, "semi").select(*rows.columns)
+        return self._latest(found).drop(_BATCH)
+
+    def unmerged(self) -> DataFrame:
+        """The current rows and some that they replaced, without a shuffle. It serves for values that only rise."""
+        return self.spark.read.parquet(*self._change_sets()).drop(_BATCH)
+
     def superseded_folders(self) -> list[str]:
         """The change sets that no read needs any more. The owner of the folder may remove them once old readers end."""
         return self._log.superseded_folders()
@@ -60,6 +77,11 @@ class KeyedTable:
     def _log(self) -> SegmentLog:
         return SegmentLog(self.spark, self.path, self.max_change_sets + 1)
 
+    def _change_sets(self) -> list[str]:
+        if stored := self._log.snapshot().folders:
+            return stored
+        raise FileNotFoundError(f"no batch has been applied to {self.path}")
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = (F.max_by(name, _BATCH).alias(name) for name in rows.columns if name not in self.keys)
         return rows.groupBy(*self.keys).agg(*values).select(*rows.columns)

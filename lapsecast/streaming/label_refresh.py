@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsecast.operators.panel import PANEL_KEY, labelled_panel
-from lapsecast.operators.records import dated
+from lapsecast.operators.panel import HORIZON_YEARS, PANEL_KEY, labelled_panel
+from lapsecast.operators.records import SITE, dated
 from lapsecast.operators.sites import merge_summaries, summarize_sites
 from lapsecast.sources.keyed_table import KeyedTable
-from lapsecast.sources.outputs import current_version, read_files, write_output
 from lapsecast.sources.schemas import LABEL
+from lapsecast.sources.workspace import materialize, temporary_tables
 
 _VALUES = ("num_sites", LABEL)
 
@@ -19,30 +19,55 @@ class StoredPanel:
     One summary row per site is kept in place of the raw records. A load can add years for sites that
     it does not mention and take back the 1 of a site that returns; only such differences are written.
     ``added_in`` and ``changed_in`` tell which load made a row and which last changed it.
+
+    A load works out anew only the accounts that it mentions and, if it brings a later year, those with a
+    site whose outcome was still open. The rows of all other accounts are scanned at most.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._sites_path = spark, f"{path}/sites"
+        self._spark = spark
+        self._sites = KeyedTable(spark, f"{path}/sites", SITE)
         self._panel = KeyedTable(spark, f"{path}/panel", PANEL_KEY)
 
     def merge(self, records: DataFrame, load: int) -> None:
-        """Apply a load. Loads are numbered in rising order, and one that is finished already has no effect."""
-        if self._panel.has_applied(load):
+        """Apply a load. Loads are numbered in rising order, and one that is finished already has no effect.
+
+        A load that was stopped must be given again before the next.
+        """
+        if self._sites.has_applied(load):
             return
-        # Summaries hold only minima and maxima, so merging a load again after a stop does no harm.
-        sites = summarize_sites(dated(records))
-        if stored_sites := current_version(self._spark, self._sites_path):
-            sites = merge_summaries(sites.unionByName(read_files(self._spark, stored_sites)))
-        rows = labelled_panel(write_output(sites, self._sites_path))
-
-        added_in = F.lit(load)
-        if self._panel.last_batch() is not None:
-            stored = self.read().select(*PANEL_KEY, F.struct(*_VALUES).alias("before"), "added_in")
-            rows = rows.join(stored, list(PANEL_KEY), "left").where(~F.struct(*_VALUES).eqNullSafe(F.col("before")))
-            added_in = F.coalesce("added_in", added_in)
-        changes = rows.select(*PANEL_KEY, *_VALUES, added_in.alias("added_in"), F.lit(load).alias("changed_in"))
-        self._panel.upsert(changes, load)
+        finished = self._sites.last_batch()
+        if (begun := self._panel.last_batch()) not in (finished, load):
+            raise ValueError(f"load {begun} was stopped halfway; give it again before load {load}")
+        with temporary_tables(self._spark):
+            sites = materialize(summarize_sites(dated(records)))
+            if finished is None:
+                rows = labelled_panel(sites).withColumn("added_in", F.lit(load))
+            else:
+                sites, rows = self._changes(sites, load)
+            # The summaries go last: until they are stored, giving the load again finds the same accounts.
+            self._panel.upsert(rows.withColumn("changed_in", F.lit(load)), load)
+            self._sites.upsert(sites, load)
 
     def read(self) -> DataFrame:
-        """The panel as of the last finished load."""
+        """The panel as of the last load that reached it."""
         return self._panel.read()
+
+    def _changes(self, loaded: DataFrame, load: int) -> tuple[DataFrame, DataFrame]:
+        """The whole summaries of the loaded sites, and the rows of the panel that are new or different."""
+        accounts, last_year = self._affected_accounts(loaded)
+        sites = materialize(merge_summaries(loaded.unionByName(self._sites.matching(accounts))))
+        stored = self._panel.matching(accounts).select(*PANEL_KEY, F.struct(*_VALUES).alias("before"), "added_in")
+        rows = labelled_panel(sites, last_year).join(stored, list(PANEL_KEY), "left")
+        changed = rows.where(~F.struct(*_VALUES).eqNullSafe(F.col("before")))
+        added_in = F.coalesce("added_in", F.lit(load)).alias("added_in")
+        return sites.join(loaded, list(SITE), "semi"), changed.select(*PANEL_KEY, *_VALUES, added_in)
+
+    def _affected_accounts(self, loaded: DataFrame) -> tuple[DataFrame, int]:
+        """The accounts whose rows a load may change, and the latest issue year once it is applied."""
+        earlier, accounts = self._sites.unmerged(), loaded.select("account_number")
+        so_far, brought = (sites.agg(F.max("last_year")).first()[0] or 0 for sites in (earlier, loaded))
+        if brought > so_far:
+            undecided = earlier.where(F.col("last_year") >= so_far - HORIZON_YEARS)
+            accounts = accounts.union(undecided.select("account_number"))
+        return accounts, max(so_far, brought)

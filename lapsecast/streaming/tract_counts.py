@@ -18,8 +18,8 @@ _COUNTS = ["records", "new_licenses", "renewals"]
 
 
 def tract_count_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that :func:`track_tract_counts` maintains."""
-    return KeyedTable(spark, f"{output_dir}/tract_monthly_counts", _KEY)
+    """The table that :func:`track_tract_counts` maintains, sorted by month so that a batch skips the older ones."""
+    return KeyedTable(spark, f"{output_dir}/tract_monthly_counts", _KEY[::-1])
 
 
 def track_tract_counts(spark: SparkSession, inbox: Inbox, locator: TractLocator, output_dir: str) -> StreamingQuery:
@@ -33,7 +33,8 @@ def track_tract_counts(spark: SparkSession, inbox: Inbox, locator: TractLocator,
         added = added.toDF(*_KEY, *_COUNTS)
         if table.last_batch() is None:
             return added
-        both = added.alias("added").join(table.read().alias("stored"), _KEY, "left")
+        added = materialize(added)
+        both = added.alias("added").join(table.matching(added.select(*_KEY)).alias("stored"), _KEY, "left")
         return both.selectExpr(*_KEY, *(f"added.{name} + coalesce(stored.{name}, 0) AS {name}" for name in _COUNTS))
 
     records = dated(with_dates(inbox.read(spark, "licenses")))
