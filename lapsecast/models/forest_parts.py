@@ -1,4 +1,4 @@
-"""Growing forests and bags as seeded sub-forests, each of which MLlib fits, stores and forgets.
+"""Growing forests and bags as seeded sub-forests, each of which is fitted, stored and forgotten.
 
 The trees of an ensemble are independent, so Spark's driver never needs more than a part of them. Ensembles
 that differ only in size and depth also share their parts: a smaller one takes the first trees of a larger,
@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsecast.models.bins import BinnedSet
+from lapsecast.models.branches import NODE_TABLE, grow_in_branches
 from lapsecast.models.grid import ModelSpec
 from lapsecast.models.trees import expected_nodes, grow_trees
 from lapsecast.models.vectors import ROWS_PER_TASK, TrainingSet
@@ -37,18 +39,21 @@ _SAVED_NODES = """treeID int, nodeData struct<
 
 @dataclass(frozen=True)
 class Part:
-    """A sub-forest, saved by MLlib in ``folder``."""
+    """A sub-forest in ``folder``: saved by MLlib, or written as its node table if it was grown ``in_branches``."""
 
     folder: str
     trees: int
     nodes: int
+    in_branches: bool = False
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """Per ``tree`` and ``node``: its ``rate`` of label 1, its split, and the impurity ``decrease`` over its rows.
 
         Rows whose input at ``position`` is at most ``threshold`` go to the child ``low``, others to ``high``.
-        A leaf has the position -1.
+        A leaf has the position -1, and a root the least id of its tree.
         """
+        if self.in_branches:
+            return spark.read.schema(NODE_TABLE).parquet(self.folder)
         nodes = spark.read.schema(_SAVED_NODES).parquet(f"{self.folder}/data").select("treeID", "nodeData.*")
         # Regression trees keep a count and two sums per node, classification trees the counts of both classes.
         sums, is_flag = F.col("impurityStats"), F.col("split.numCategories") > 0
@@ -101,13 +106,21 @@ def _seed(spec: ModelSpec, first_tree: int) -> int:
     return seed if spec.family == "tree" else int(np.random.default_rng([abs(seed), first_tree]).integers(2**62))
 
 
-def stored_part(train: TrainingSet, plan: ModelSpec, parts_folder: str) -> Part:
-    """The planned sub-forest in the folder of a train set's parts. It is grown unless it is there, whole."""
+def stored_part(train: TrainingSet, plan: ModelSpec, parts_folder: str, binned: BinnedSet | None = None) -> Part:
+    """The planned sub-forest in the folder of a train set's parts. It is grown unless it is there, whole.
+
+    Given the ``binned`` rows it is grown in branches, and otherwise by MLlib.
+    """
     spark, path = train.rows.sparkSession, f"{parts_folder}/{plan.name}"
     if not (folder := current_version(spark, path)):
         with new_version(spark, path) as folder:
-            forest = grow_trees(train, plan)
-            forest.write().session(spark).save(f"{folder}/forest")
-            sizes = {"trees": plan.trees, "nodes": forest.totalNumNodes}
+            if binned:
+                grow_in_branches(binned, plan).write.parquet(f"{folder}/forest")
+                nodes = spark.read.schema(NODE_TABLE).parquet(f"{folder}/forest").count()
+            else:
+                forest = grow_trees(train, plan)
+                forest.write().session(spark).save(f"{folder}/forest")
+                nodes = forest.totalNumNodes
+            sizes = {"trees": plan.trees, "nodes": nodes, "in_branches": bool(binned)}
             filesystem.write_json(spark, f"{folder}/{_PART_FILE}", sizes)
     return Part(f"{folder}/forest", **filesystem.read_json(spark, f"{folder}/{_PART_FILE}"))

@@ -22,7 +22,7 @@ from lapsecast.models.vectors import TrainingSet, dense_columns
 from lapsecast.sources import filesystem
 from lapsecast.sources.workspace import materialize
 
-# One pass broadcasts parts of at most this many nodes, about 36 MB, or else a single part.
+# One pass broadcasts parts of at most this many nodes, about 40 MB, or else a single part.
 NODES_PER_PASS = 1_000_000
 
 _VALUES_AT_ONCE = 1 << 18
@@ -31,7 +31,10 @@ _SUMS = "_forest_sums"
 
 
 class _Trees(NamedTuple):
-    """A part's nodes in parallel arrays, tree after tree. ``children`` has the low and the high one of each."""
+    """A part's nodes in parallel arrays, tree after tree. ``children`` has the low and the high one of each.
+
+    ``used`` lists the distinct positions, and ``columns`` tells where among them that of each node is.
+    """
 
     roots: np.ndarray
     positions: np.ndarray
@@ -39,6 +42,8 @@ class _Trees(NamedTuple):
     children: np.ndarray
     rates: np.ndarray
     decreases: np.ndarray
+    used: np.ndarray
+    columns: np.ndarray
 
 
 class _Share(NamedTuple):
@@ -137,10 +142,13 @@ def _passes(parts: Sequence[Part]) -> Iterator[list[Part]]:
 def _read_trees(spark: SparkSession, part: Part) -> _Trees:
     table = part.node_table(spark).toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
     nodes = {name: table[name].to_numpy() for name in table.column_names}
-    own_roots = np.arange(len(table), dtype=np.int32) - nodes["node"]
-    children = np.column_stack([nodes["low"], nodes["high"]]) + own_roots[:, None]
-    roots = np.flatnonzero(nodes["node"] == 0)
-    return _Trees(roots, nodes["position"], nodes["threshold"], children, nodes["rate"], nodes["decrease"])
+    offsets = nodes["tree"].astype(np.int64) * (int(nodes["node"].max()) + 1)
+    children = np.column_stack([nodes["low"], nodes["high"]]) + offsets[:, None]
+    children = np.searchsorted(nodes["node"] + offsets, children).astype(np.int32)
+    roots = np.flatnonzero(np.diff(nodes["tree"], prepend=-1))
+    used = np.unique(positions := nodes["position"])
+    columns = np.searchsorted(used, positions).astype(np.int32)
+    return _Trees(roots, positions, nodes["threshold"], children, nodes["rate"], nodes["decrease"], used, columns)
 
 
 def _with_rates_added(parts: Broadcast, models: int) -> Column:
@@ -148,24 +156,23 @@ def _with_rates_added(parts: Broadcast, models: int) -> Column:
     def add_rates(vectors: pa.Array, so_far: pa.Array) -> pa.Array:
         sums = so_far.flatten().to_numpy().reshape(-1, models).copy()
         for trees, shares in parts.value:
-            used, columns = np.unique(trees.positions, return_inverse=True)
-            step = max(1, _VALUES_AT_ONCE // max(len(trees.roots), len(used)))
+            step = max(1, _VALUES_AT_ONCE // max(len(trees.roots), len(trees.used)))
             for first in range(0, len(sums), step):
-                values = dense_columns(vectors[first : first + step], used)
-                _descend(trees, columns, values, shares, sums[first : first + step])
+                values = dense_columns(vectors[first : first + step], trees.used)
+                _descend(trees, values, shares, sums[first : first + step])
         return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, models, np.int32), sums.ravel())
 
     return add_rates(F.unwrap_udt("features"), _SUMS)
 
 
-def _descend(trees: _Trees, columns: np.ndarray, values: np.ndarray, shares: list[_Share], sums: np.ndarray) -> None:
+def _descend(trees: _Trees, values: np.ndarray, shares: list[_Share], sums: np.ndarray) -> None:
     """Lead all rows down all trees, level by level, and add the rates that they reach to each model's sums."""
     reached = np.tile(trees.roots[: max(share.trees for share in shares)], (len(values), 1))
     nodes, moving = reached.ravel(), np.arange(reached.size)
     for depth in range(1, max(share.depth for share in shares) + 1):
         moving = moving[trees.positions[nodes[moving]] >= 0]
         at = nodes[moving]
-        is_high = values[moving // reached.shape[1], columns[at]] > trees.thresholds[at]
+        is_high = values[moving // reached.shape[1], trees.columns[at]] > trees.thresholds[at]
         nodes[moving] = trees.children.ravel()[2 * at + is_high]
         for share in shares:
             if share.depth == depth:

@@ -1,17 +1,20 @@
 """Fitting a grid of models on one train set, and scoring a test set with all of them."""
 
 import logging
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.models.base import CannotFit, Model
+from lapsecast.models.bins import binned_set
 from lapsecast.models.boosting import fit_adaboost, fit_gradient_boosting
+from lapsecast.models.branches import grows_in_branches
 from lapsecast.models.classifier import Classifier
 from lapsecast.models.forest_parts import plan_parts, stored_part
 from lapsecast.models.forests import assemble_forest
@@ -104,25 +107,37 @@ def fit_jobs(
     def job_of(spec: ModelSpec, call: Callable[[], Any]) -> Job:
         return Job(call, cost=_passes(spec), driver_bytes=driver_bytes(data, spec))
 
+    @cache
+    def binning(max_bins: int) -> Job:
+        return Job(partial(binned_set, data, max_bins), cost=math.inf)
+
+    def growing_of(plan: ModelSpec) -> Job:
+        grow = partial(stored_part, data, plan, folder)
+        if grows_in_branches(data, plan):
+            return Job(grow, [binning(plan["max_bins"])], _passes(plan))
+        return job_of(plan, grow)
+
     def fit_and_finish(spec: ModelSpec, *shared: Any) -> Any:
         return finish(_fit_one(data, spec, shared))
 
     planned = {plan.name: plan for parts in plans.values() for plan in parts}
-    growing = {name: job_of(plan, partial(stored_part, data, plan, folder)) for name, plan in planned.items()}
+    growing = {name: growing_of(plan) for name, plan in planned.items()}
     needs = {name: [growing[plan.name] for plan in parts] for name, parts in plans.items()}
     linear = [spec for spec in specs if _TRAINERS[spec.family] is fit_linear and can_share_passes(data, spec)]
     if linear and data.has_both_classes:
         solving = job_of(max(linear, key=_passes), partial(fit_together, data, linear))
         needs |= {spec.name: [solving] for spec in linear}
     calls = ((spec, partial(fit_and_finish, spec)) for spec in specs)
-    return [Job(call, needs[spec.name]) if spec.name in needs else job_of(spec, call) for spec, call in calls]
+    # A model whose shared work is done is finished before any more is begun.
+    return [Job(call, needs[spec.name], math.inf) if spec.name in needs else job_of(spec, call) for spec, call in calls]
 
 
 def _grown_in_parts(data: TrainingSet, specs: Sequence[ModelSpec]) -> list[ModelSpec]:
-    """Forests and bags, and the trees other than stumps if they differ in depth."""
+    """Forests and bags, and the trees other than stumps if they differ in depth or grow in branches."""
     ensembles = [spec for spec in specs if _TRAINERS[spec.family] is assemble_forest]
     trees = [spec for spec in specs if _TRAINERS[spec.family] is fit_tree and spec.depth_limit > 1]
-    sharing = trees if len({spec.depth_limit for spec in trees}) > 1 else []
+    differ = len({spec.depth_limit for spec in trees}) > 1
+    sharing = [spec for spec in trees if differ or grows_in_branches(data, spec)]
     return [spec for spec in (*ensembles, *sharing) if data.has_both_classes and not obstacle_to_growing(data, spec)]
 
 

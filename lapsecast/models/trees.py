@@ -51,7 +51,7 @@ class TreeModel(Model):
 
 def fit_tree(train: TrainingSet, spec: ModelSpec) -> Model:
     """Fit a single tree. A stump is exact; deeper trees choose among ``max_bins`` quantiles."""
-    sees_all = _features_per_split(spec["max_features"], train.width) == train.width
+    sees_all = features_per_split(spec["max_features"], train.width) == train.width
     if not train.has_both_classes or (spec.depth_limit == 1 and sees_all):
         return fit_stump(train, spec["criterion"])
     return TreeModel(grow_trees(train, spec))
@@ -74,7 +74,7 @@ def grow_trees(train: TrainingSet, spec: ModelSpec) -> JavaPredictionModel:
         numTrees=spec.trees,
         bootstrap=spec.family != "tree",
         subsamplingRate=spec.parameters.get("max_samples", 1.0),
-        featureSubsetStrategy=str(_features_per_split(spec["max_features"], train.width)),
+        featureSubsetStrategy=str(features_per_split(spec["max_features"], train.width)),
         maxDepth=spec.depth_limit,
         maxBins=spec["max_bins"],
         minInstancesPerNode=spec["min_samples_leaf"],
@@ -118,7 +118,7 @@ def _fit_unpruned(estimator: RandomForestClassifier, train: TrainingSet) -> Rand
     return RandomForestClassificationModel._from_java(settings.copyValues(model, ml.param.ParamMap()))
 
 
-def _features_per_split(setting: str | float | None, width: int) -> int:
+def features_per_split(setting: str | float | None, width: int) -> int:
     """Read ``max_features``: all, a count, a share, or a rule by name."""
     if setting is None or isinstance(setting, int):
         return min(setting or width, width)

@@ -24,7 +24,7 @@ ROWS_PER_TASK = 50_000
 # Trees hold every row densely while they grow.
 VALUES_PER_TASK = 16_000_000
 # MLlib takes the thresholds of a tree from a sample of at least this many rows.
-_THRESHOLD_SAMPLE_ROWS = 10_000
+THRESHOLD_SAMPLE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ def training_set(train: DataFrame, features: Sequence[str], label: str, keys: Se
     inputs = [*encoder.numbers, *encoder.name_lists]
     dealt = train.select(row_key(keys).alias("_key"), F.col(label).cast("double").alias("_label"), *inputs)
     dealt = dealt.repartition(_partitions(size, len(encoder.input_names)), "_key").sortWithinPartitions("_key")
-    declared = [is_flag and size > _THRESHOLD_SAMPLE_ROWS for is_flag in (*flags, *[True] * len(encoder.vocabulary))]
+    declared = [is_flag and size > THRESHOLD_SAMPLE_ROWS for is_flag in (*flags, *[True] * len(encoder.vocabulary))]
     features = F.col("features").alias("features", metadata=_attributes(declared))
     rows = encoder.encode(dealt).select(F.col("_key").alias("row_key"), F.col("_label").alias("label"), features)
     return TrainingSet(checkpointed(rows), keys, encoder, size, positives)
@@ -169,14 +169,20 @@ def numbers_and_flags(numbers: int) -> tuple[Column, Column]:
     return point.alias("point"), flags.alias("flags")
 
 
-def dense_columns(vectors: pa.StructArray, positions: np.ndarray) -> np.ndarray:
-    """Within a task, the values of unwrapped vectors at some ascending positions, with a row per vector."""
+def stored_entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Within a task, the row, the position and the value of all that some unwrapped vectors store."""
     stored, listed = vectors.field("values"), vectors.field("indices")
     sizes = stored.value_lengths().to_numpy()
     rows = np.repeat(np.arange(len(vectors)), sizes)
     places = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     places[listed.is_valid().to_numpy(zero_copy_only=False)[rows]] = listed.flatten().to_numpy()
+    return rows, places, stored.flatten().to_numpy()
+
+
+def dense_columns(vectors: pa.StructArray, positions: np.ndarray) -> np.ndarray:
+    """Within a task, the values of unwrapped vectors at some ascending positions, with a row per vector."""
+    rows, places, values = stored_entries(vectors)
     columns = np.minimum(np.searchsorted(positions, places), len(positions) - 1)
     matrix, wanted = np.zeros((len(vectors), len(positions))), positions[columns] == places
-    matrix[rows[wanted], columns[wanted]] = stored.flatten().to_numpy()[wanted]
+    matrix[rows[wanted], columns[wanted]] = values[wanted]
     return matrix
