@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lapsecast.operators.joins import stack, with_summary
 from lapsecast.session import shuffle_partitions
@@ -55,6 +57,11 @@ def cogroup_in_chunks(
     """
     oversized = oversized_groups(left, right, keys, chunk_rows)
     most_chunks = dict(zip(_CHUNKS, oversized.agg(*map(F.max, _CHUNKS)).first()))
+    declared = to_arrow_schema(StructType.fromDDL(schema))
+
+    def call(lefts: pa.Table, rights: pa.Table) -> pa.Table:
+        # A list that is passed through may be marked as free of nulls, which Spark takes for another type.
+        return function(lefts, rights).select(declared.names).cast(declared)
 
     def in_chunks(side: DataFrame, own: str, other: str) -> DataFrame:
         if (most_chunks[other] or 1) > _MAX_COPIES_IN_PLACE:
@@ -65,7 +72,7 @@ def cogroup_in_chunks(
             F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1)).alias(other),
         )
 
-    return cogroup(in_chunks(left, *_CHUNKS), in_chunks(right, *reversed(_CHUNKS)), [*keys, *_CHUNKS], function, schema)
+    return cogroup(in_chunks(left, *_CHUNKS), in_chunks(right, *reversed(_CHUNKS)), [*keys, *_CHUNKS], call, schema)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -126,3 +126,16 @@ def test_votes_by_count_and_by_nearness(spark):
     rows = frame(spark, "at int, found array<struct<distance double, neighbor_label int>>", enumerate(lists))
     votes = rows.orderBy("at").select(neighbor_vote(F.col("found")), neighbor_vote(F.col("found"), "distance"))
     assert np.allclose(votes.collect(), [(0.5, 0.75), (2 / 3, 0.5)])
+
+
+@pytest.mark.parametrize("features", [["x", "z"], ["x", "z", "names"]])
+def test_a_neighbor_model_scores_when_its_train_rows_fill_several_blocks(spark, monkeypatch, features):
+    monkeypatch.setattr(neighbors, "_MAX_VALUES_IN_MEMORY", 2 * 100)
+    points, labels = np.random.default_rng(5).normal(size=(300, 2)), np.arange(300) % 2
+    values = [(at, x, z, [f"city={at % 3}"], at % 2) for at, (x, z) in enumerate(points.tolist())]
+    rows = frame(spark, "id int, x double, z double, names array<string>, y int", values)
+    fits = fit_grid(rows, expand_grid({"knn": {"n_neighbors": 7}}), features, "y", ["id"])
+    if "names" in features:
+        points = np.column_stack([points, np.eye(3)[np.arange(300) % 3]])
+    scores = [row.score for row in sorted(score_grid(fits, rows, ["id"]).collect())]
+    assert scores == pytest.approx(labels[brute_force(points, points, 7)].mean(axis=1))
