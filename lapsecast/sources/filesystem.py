@@ -18,6 +18,13 @@ def join(spark: SparkSession, folder: str, relative: str) -> str:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{folder}/{relative}").toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system takes it; None if it is on HDFS or an object store."""
+    file_system, location = resolve(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = resolve(spark, path)
