@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsecast.functions.arrays import computed_once
 from lapsecast.functions.dates import days_waited
 from lapsecast.functions.geo import POINT
 from lapsecast.functions.text import code_text, join_name_parts
 from lapsecast.operators.demographics import MEASURES, PERIOD_VINTAGES, period_of
-from lapsecast.operators.joins import first_per_key, lookup, require_unique, salted_lookup
+from lapsecast.operators.joins import distinct_lookup, first_per_key, lookup, require_unique, salted_lookup
 from lapsecast.operators.records import RECORD, SITE, dated, each_record, is_granted_renewal, service_area, with_dates
 from lapsecast.operators.tracts import POINT_TRACT
 from lapsecast.operators.transforms import fill_with_mean, fill_with_values
@@ -38,8 +39,8 @@ def record_attributes(records: DataFrame, owners: DataFrame) -> DataFrame:
     granted = each_record(records.where(is_granted_renewal()), *license_site)
     renewals = granted.groupBy(*license_site).agg(F.count("*").alias("num_renewals"))
     accounts = owner_counts(owners).groupBy("account_number").agg(F.max("num_businesses").alias("owner_businesses"))
-    rows = each_record(
-        records,
+    rows = records.select(
+        *RECORD,
         "license_number",
         *SITE,
         "issue_year",
@@ -47,14 +48,14 @@ def record_attributes(records: DataFrame, owners: DataFrame) -> DataFrame:
         service_area().alias("which_ssa"),
     )
     rows = rows.withColumn("in_ssa", (F.col("which_ssa") > 0).cast("int"))
-    rows = salted_lookup(rows, renewals, license_site, RECORD, like=records).fillna({"num_renewals": 0})
+    rows = distinct_lookup(rows, renewals.dropna(), license_site, like=records).fillna({"num_renewals": 0})
     return salted_lookup(rows, accounts, ["account_number"], RECORD, "inner", like=records).drop("license_number")
 
 
 def record_tracts(records: DataFrame, points: DataFrame) -> DataFrame:
     """The records whose point lies in a tract of both vintages, given a ``point_tracts`` table."""
-    rows = each_record(records, "license_number", *SITE, "issued", *POINT)
-    return salted_lookup(rows, points.dropna(), POINT, RECORD, "inner", like=records).drop(*POINT)
+    rows = records.select(*RECORD, "license_number", *SITE, "issued", *POINT).dropna(subset=list(POINT))
+    return distinct_lookup(rows, points.dropna(), POINT, how="inner", like=records).drop(*POINT)
 
 
 def government_data(license_tracts: DataFrame, demographics: DataFrame, macro: DataFrame) -> DataFrame:
@@ -82,17 +83,22 @@ def join_sources(licenses: DataFrame, points: DataFrame, government: DataFrame,
     The job fails rather than multiply records if a source has two rows for a site and year.
     """
     keys = [*SITE, "issue_year"]
-    government = first_per_key(government, keys, "first_license_id", ["geoid_2010", *GOVERNMENT_MEASURES])
+    government = government.withColumn("figures", F.struct("geoid_2010", *GOVERNMENT_MEASURES))
+    government = first_per_key(government, keys, "first_license_id", ["figures"]).select(*keys, "figures.*")
     attributes = first_per_key(attributes, keys, "license_id", SITE_YEAR_ATTRIBUTES)
     site_years = require_unique(government, keys, "the government data").join(
         require_unique(attributes, keys, "the attribute table"), keys, "full"
     )
     own_tracts = points.select(*POINT, F.col("geoid_2010").alias(POINT_TRACT))
-    # Only keys travel through the two lookups; the wide rows are shuffled once, by the id that also drops copies.
-    records = dated(with_dates(licenses))
-    placed = salted_lookup(each_record(records, *keys, *POINT), own_tracts, POINT, RECORD, like=licenses).drop(*POINT)
-    attached = salted_lookup(placed, site_years, keys, RECORD, like=records).drop(*keys)
-    return with_dates(licenses.dropDuplicates(list(RECORD))).join(attached, list(RECORD))
+    attached = site_years.drop(*keys).columns
+    years = F.map_from_entries(F.collect_list(F.struct("issue_year", F.struct(*attached)))).alias("_years")
+    sites = site_years.dropna(subset=keys).groupBy(*SITE).agg(years)
+    # The sources meet per site and point, so the records are shuffled only once, which also drops their copies.
+    places = salted_lookup(licenses.select(*SITE, *POINT).distinct(), own_tracts, POINT, SITE, like=licenses)
+    places = salted_lookup(places, sites, SITE, POINT, like=licenses)
+    records = dated(with_dates(distinct_lookup(licenses, places, [*SITE, *POINT], RECORD)))
+    records = records.withColumn("_year", computed_once(F.try_element_at("_years", "issue_year")))
+    return records.select(*RECORD, *with_dates(licenses).drop(*RECORD).columns, POINT_TRACT, "_year.*")
 
 
 def clean_joined(joined: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lapsecast.functions.arrays import computed_once, values_where
 from lapsecast.functions.geo import POINT
 from lapsecast.operators.dummies import dummy_names, forget_unseen, learn_vocabulary
 from lapsecast.operators.generators import FeatureGenerator, attach_generated
-from lapsecast.operators.joins import first_per_key, lookup, with_summary
+from lapsecast.operators.joins import first_per_key, with_summary
 from lapsecast.operators.neighborhood import TRACT_COUNT, AreaCount
 from lapsecast.operators.panel import (
     HORIZON_YEARS,
@@ -120,7 +120,8 @@ class FeatureBuilder:
             return sites
         looking_back = records.withColumn("panel_year", F.col("issue_year") + 1)
         yearly = first_per_key(looking_back, PANEL_KEY, "license_id", self.attributes)
-        return lookup(sites, by_year(yearly, SITE, "attributes", F.struct(*self.attributes)), SITE)
+        # A site has one row per set, so no key is frequent, and the maps can stay where they were made.
+        return sites.join(by_year(yearly, SITE, "attributes", F.struct(*self.attributes)), list(SITE), "left")
 
     def _finish(
         self, rows: DataFrame, keys: Sequence[str], panel: DataFrame, records: DataFrame, by: Sequence[str] = ()

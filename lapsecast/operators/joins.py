@@ -57,6 +57,34 @@ def salted_lookup(
     return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def distinct_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    identity: Sequence[str] | None = None,
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`salted_lookup` that also drops the copies among ``rows``, with one shuffle for both. Null keys match.
+
+    Copies are equal in all columns, or are known to be if they are in ``identity``, so they get the same salt.
+    Rows with the same keys come out side by side, which lets their files and later shuffles compress well.
+    """
+    identity, typed = identity or rows.columns, [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    key_hash, key = F.xxhash64(*typed), F.struct(*(value.alias(name) for name, value in zip(keys, typed)))
+    salts = _salts_by_count(rows if like is None else like, key_hash)
+    dealt = rows.withColumn("_slot", F.hash(key_hash, F.pmod(F.hash(*identity), salts).cast("bigint")))
+    once = dealt.repartition("_slot").dropDuplicates(["_slot", *identity])
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).select(
+        F.hash(key_hash, F.col("_salt").cast("bigint")).alias("_their_slot"),
+        key.alias("_their_key"),
+        *(column for column in table.columns if column not in keys),
+    )
+    # As an equality, the comparison of the keys would have the rows shuffled again.
+    is_match = (F.col("_slot") == F.col("_their_slot")) & (key >= F.col("_their_key")) & (key <= F.col("_their_key"))
+    return once.join(copied, is_match, how).drop("_slot", "_their_slot", "_their_key")
+
+
 def _salts_by_count(rows: DataFrame, key_hash: Column) -> Column:
     """A sketch's counts depend on the order of rows, so they are taken once and serve both sides of the join."""
     sketch = F.call_function("approx_top_k", key_hash, F.lit(SLICES), F.lit(4 * SLICES))

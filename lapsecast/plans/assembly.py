@@ -47,6 +47,8 @@ MODELLING_COLUMNS = (
     "date_issued",
     "term_expiration_date",
 )
+# Four of the stages have about a row per record, so their files are packed more tightly than by default.
+_STAGE_FILES = {"compression": "zstd"}
 
 
 def _point_tracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +158,14 @@ def assemble(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     stages and redoes the others, so new source data needs a new ``output_dir``.
     """
     output = output_folder(spark, output_dir)
-    return _run_stages(spark, data_dir, LICENSES, lambda name, build: reuse_or_write(spark, f"{output}/{name}", build))
+    return _run_stages(
+        spark, data_dir, LICENSES, lambda name, build: reuse_or_write(spark, f"{output}/{name}", build, _STAGE_FILES)
+    )
 
 
 def assemble_for_modelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined table with only the license columns that modelling reads, as an intermediate table."""
-    return _run_stages(spark, data_dir, MODELLING_COLUMNS, lambda _, build: materialize(build()))
+    return _run_stages(spark, data_dir, MODELLING_COLUMNS, lambda _, build: materialize(build(), options=_STAGE_FILES))
 
 
 def assemble_joined_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -110,10 +110,14 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, required_version(spark, path))
 
 
-def reuse_or_write(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The finished table at ``path``; it is built and written only if there is none."""
-    folder = current_version(spark, path)
-    return read_files(spark, folder) if folder else write_output(build(), path)
+def reuse_or_write(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], options: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """The finished table at ``path``; it is built, and written with the Parquet ``options``, only if there is none."""
+    if folder := current_version(spark, path):
+        return read_files(spark, folder)
+    with new_version(spark, path) as folder:
+        return write_files(build(), folder, options=options)
 
 
 def write_report(rows: DataFrame, path: str, **aggregates: Column) -> None:
