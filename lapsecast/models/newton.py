@@ -11,13 +11,17 @@ offset 1 the hinge with its corner rounded over a width s, which is narrowed fro
 import math
 from collections.abc import Generator, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsecast.models.vectors import TrainingSet, dense_columns
+from lapsecast.sources.workspace import checkpointed, temporary_tables
 
 # A model's sums are a square of this side; with more inputs they would cost more than the passes that they save.
 MAX_WIDTH = 200
@@ -27,6 +31,8 @@ _CORNER_WIDTHS = (0.3, 0.1, 0.03, 0.01, 0.003, 0.001)
 _TOLERANCE = 1e-9
 _LEAST_DAMPING = 1e-12
 _FAN_IN = 8
+_PARTITIONS_PER_TASK = 16
+_CODEC = "zstd"
 _SUMS = "task int, sums binary"
 
 
@@ -55,13 +61,15 @@ def minimise(train: TrainingSet, objectives: Sequence[Objective]) -> list[np.nda
     """For each objective, the best intercept and weights of the inputs less their means, over their deviations."""
     searches = [_search(objective, train.width) for objective in objectives]
     trials, solutions = dict(enumerate(map(next, searches))), {}
-    while trials:
-        for at, means in zip(list(trials), _mean_derivatives(train, list(trials.values()))):
-            try:
-                trials[at] = searches[at].send(means)
-            except StopIteration as end:
-                solutions[at] = end.value
-                del trials[at]
+    with temporary_tables(train.rows.sparkSession):
+        matrices = _stored_matrices(train)
+        while trials:
+            for at, means in zip(list(trials), _mean_derivatives(train, matrices, list(trials.values()))):
+                try:
+                    trials[at] = searches[at].send(means)
+                except StopIteration as end:
+                    solutions[at] = end.value
+                    del trials[at]
     return [solutions[at] for at in range(len(searches))]
 
 
@@ -129,24 +137,39 @@ def _derivatives(signed_inputs: np.ndarray, trial: Trial) -> np.ndarray:
     return sums
 
 
-def _mean_derivatives(train: TrainingSet, trials: Sequence[Trial]) -> np.ndarray:
-    """One pass. The sums of the tasks are added in a tree and in a fixed order, so that a rerun gives equal bits."""
+def _stored_matrices(train: TrainingSet) -> DataFrame:
+    """The labels and inputs as compressed matrices, so that the passes do not convert every row's vector again."""
+    width, cores = train.width, train.rows.sparkSession.sparkContext.defaultParallelism
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            matrix = np.column_stack([batch["label"].to_numpy(), dense_columns(batch["vector"], np.arange(width))])
+            packed = pa.compress(matrix.tobytes(), _CODEC, asbytes=True)
+            yield pa.record_batch({"task": batch["task"][:1], "bytes": [matrix.nbytes], "packed": [packed]})
+
+    rows = train.rows.select(F.spark_partition_id().alias("task"), "label", F.unwrap_udt("features").alias("vector"))
+    matrices = checkpointed(rows.mapInArrow(pack, "task int, bytes bigint, packed binary"))
+    return matrices.coalesce(max(cores, math.ceil(train.partitions / _PARTITIONS_PER_TASK)))
+
+
+def _mean_derivatives(train: TrainingSet, matrices: DataFrame, trials: Sequence[Trial]) -> np.ndarray:
+    """One pass. The sums of the partitions are added in a tree and in a fixed order, so a rerun gives equal bits."""
     (means, deviations), width = train.moments, train.width
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, sums = None, 0
-        for batch in batches:
-            inputs = per_deviation(dense_columns(batch["vector"], np.arange(width)) - means, deviations)
-            signed = np.column_stack([np.ones(len(batch)), inputs]) * (2 * batch["label"].to_numpy()[:, None] - 1)
-            task, sums = batch["task"][:1], sums + np.array([_derivatives(signed, trial) for trial in trials])
-        if task is not None:
-            yield pa.record_batch({"task": task, "sums": [sums.tobytes()]})
+        for task, stored in groupby((one for batch in batches for one in batch.to_pylist()), itemgetter("task")):
+            sums = 0
+            for one in stored:
+                matrix = np.frombuffer(pa.decompress(one["packed"], one["bytes"], _CODEC)).reshape(-1, width + 1)
+                inputs = per_deviation(matrix[:, 1:] - means, deviations)
+                signed = np.column_stack([np.ones(len(matrix)), inputs]) * (2 * matrix[:, :1] - 1)
+                sums = sums + np.array([_derivatives(signed, trial) for trial in trials])
+            yield pa.record_batch({"task": pa.array([task], pa.int32()), "sums": [sums.tobytes()]})
 
     def merge(parts: pa.Table) -> pa.Table:
         return pa.table({"task": parts["parent"][:1], "sums": [_added(parts).tobytes()]})
 
-    rows = train.rows.select(F.spark_partition_id().alias("task"), "label", F.unwrap_udt("features").alias("vector"))
-    sums, tasks = rows.mapInArrow(sum_rows, _SUMS), train.partitions
+    sums, tasks = matrices.mapInArrow(sum_rows, _SUMS), train.partitions
     while tasks > _FAN_IN:
         parents = sums.withColumn("parent", F.floor(F.col("task") / _FAN_IN).cast("int")).groupBy("parent")
         sums, tasks = parents.applyInArrow(merge, _SUMS), math.ceil(tasks / _FAN_IN)

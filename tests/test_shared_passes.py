@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from lapsecast.models import forest_parts, newton, vectors
 from lapsecast.models.grid import expand_grid
@@ -75,3 +76,14 @@ def test_trees_of_several_depths_are_grown_once(spark, train, rows, monkeypatch)
         alone = replace(fit.classifier, model=fit_tree(train, fit.spec))
         assert_same_rows(*(one.score(rows).select("id", "score") for one in (fit.classifier, alone)))
     assert [plan.depth_limit for plan in grown] == [6]
+
+
+def test_passes_read_matrices_and_give_equal_bits_on_any_number_of_cores(rows, monkeypatch):
+    monkeypatch.setattr(vectors, "ROWS_PER_TASK", 100)
+    train, found = training_set(rows, FEATURES, "y", ["id"]), []
+    for cores in (1, 3):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        matrices = newton._stored_matrices(train)
+        assert matrices.count() == 5 and matrices.rdd.getNumPartitions() == cores
+        found.append(newton._mean_derivatives(train, matrices, [newton.Trial(np.zeros(train.width + 1), 0.0, 1.0)]))
+    assert np.array_equal(*found) and found[0][0, 0, 0] == pytest.approx(np.log(2))
