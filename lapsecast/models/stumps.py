@@ -10,6 +10,7 @@ from lapsecast.models.base import Model
 from lapsecast.models.vectors import TrainingSet, vector_entries, vector_value
 from lapsecast.operators.thresholds import rate_thresholds
 from lapsecast.sources import filesystem
+from lapsecast.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -39,9 +40,17 @@ class Stump(Model):
         return cls(**filesystem.read_json(spark, f"{path}/stump.json"))
 
 
-def fit_stump(train: TrainingSet, criterion: str = "gini") -> Stump:
-    """The best of all splits on all distinct values; ties go to the first input and the least threshold."""
-    return weighted_stump(train, criterion, F.lit(1.0), (train.size, train.positives))[0]
+def value_counts(train: TrainingSet) -> DataFrame:
+    """All that a stump needs to know of the rows. Whole numbers add up alike in any order, so the plain rows serve."""
+    return _counted_once(train, train.encoder.by_value(train.plain, *_sums(F.lit(1.0), F.col("_label"))))
+
+
+def fit_stump(train: TrainingSet, criterion: str = "gini", counts: DataFrame | None = None) -> Stump:
+    """The best of all splits on all distinct values; ties go to the first input and the least threshold.
+
+    ``counts`` are the set's :func:`value_counts`, if they have been taken already.
+    """
+    return _best_split(train, counts or value_counts(train), criterion, (train.size, train.positives))[0]
 
 
 def weighted_stump(
@@ -53,12 +62,25 @@ def weighted_stump(
     counted, and each input's zeros are what is left of the totals, so the work follows the stored
     entries and not the width of the vectors.
     """
-    all_rows, all_ones = totals
     entries = train.rows.select("label", weight.alias("weight"), "features")
     entries = entries.select("label", "weight", F.inline(vector_entries())).where(F.col("value") != 0)
-    counts = entries.groupBy("position", F.col("value").alias("threshold")).agg(
-        F.sum("weight").alias("rows"), F.sum(F.col("weight") * F.col("label")).alias("ones"), F.count("*").alias("n")
-    )
+    counts = entries.groupBy("position", "value").agg(*_sums(F.col("weight"), F.col("label")))
+    return _best_split(train, _counted_once(train, counts), criterion, totals)
+
+
+def _sums(weight: Column, label: Column) -> list[Column]:
+    return [F.sum(weight).alias("rows"), F.sum(weight * label).alias("ones"), F.count("*").alias("n")]
+
+
+def _counted_once(train: TrainingSet, counts: DataFrame) -> DataFrame:
+    """The counts are read twice, and Spark would pass over all rows each time."""
+    return materialize(counts) if train.partitions > 1 else counts
+
+
+def _best_split(
+    train: TrainingSet, counts: DataFrame, criterion: str, totals: tuple[float, float]
+) -> tuple[Stump, float]:
+    (all_rows, all_ones), counts = totals, counts.withColumnRenamed("value", "threshold")
     zeros = counts.groupBy("position").agg(
         F.lit(0.0), all_rows - F.sum("rows"), all_ones - F.sum("ones"), (train.size - F.sum("n")).alias("n")
     )

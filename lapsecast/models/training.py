@@ -22,7 +22,8 @@ from lapsecast.models.grid import ModelSpec
 from lapsecast.models.linear import can_share_passes, fit_linear, fit_together
 from lapsecast.models.nearest import fit_neighbors
 from lapsecast.models.pool import Job, run_jobs
-from lapsecast.models.trees import driver_bytes, fit_tree, obstacle_to_growing
+from lapsecast.models.stumps import value_counts
+from lapsecast.models.trees import driver_bytes, fit_tree, is_plain_stump, obstacle_to_growing
 from lapsecast.models.vectors import TrainingSet, training_set
 from lapsecast.operators.joins import stack
 from lapsecast.operators.transforms import is_complete
@@ -98,8 +99,9 @@ def fit_jobs(
 ) -> list[Job]:
     """A job for each model, which hands its :class:`Fit` to ``finish`` and returns what that gives.
 
-    Work that several models share is a job of its own, which theirs need: growing a part of some forests, or
-    the passes of all linear models. If the models are the rest of a ``grid``, the parts are those of that grid.
+    Work that several models share is a job of its own, which theirs need: growing a part of some forests, counting
+    values for all stumps, or the passes of all linear models. If the models are the rest of a ``grid``, the parts
+    are those of that grid.
     """
     plans = plan_parts(_grown_in_parts(data, grid or specs), data)
     folder = f"{data.home or temporary_folder(data.rows.sparkSession, 'forests')}/forest_parts/{data.name}"
@@ -127,6 +129,9 @@ def fit_jobs(
     if linear and data.has_both_classes:
         solving = job_of(max(linear, key=_passes), partial(fit_together, data, linear))
         needs |= {spec.name: [solving] for spec in linear}
+    if data.has_both_classes:
+        counting = Job(partial(value_counts, data), cost=1)
+        needs |= {spec.name: [counting] for spec in specs if is_plain_stump(spec)}
     calls = ((spec, partial(fit_and_finish, spec)) for spec in specs)
     # A model whose shared work is done is finished before any more is begun.
     return [Job(call, needs[spec.name], math.inf) if spec.name in needs else job_of(spec, call) for spec, call in calls]
@@ -150,7 +155,7 @@ def _fit_one(data: TrainingSet, spec: ModelSpec, shared: Sequence) -> Fit:
     trainer = _TRAINERS[spec.family]
     if trainer in (fit_tree, assemble_forest):
         # Where no parts could be planned, an ensemble fares like a single tree.
-        trainer = assemble_forest if shared else fit_tree
+        trainer = assemble_forest if shared and not is_plain_stump(spec) else fit_tree
     try:
         if not data.size:
             raise CannotFit("there are no complete train rows")

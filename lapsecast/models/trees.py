@@ -49,11 +49,16 @@ class TreeModel(Model):
         return cls(*PipelineModel.read().session(spark).load(path).stages)
 
 
-def fit_tree(train: TrainingSet, spec: ModelSpec) -> Model:
-    """Fit a single tree. A stump is exact; deeper trees choose among ``max_bins`` quantiles."""
+def is_plain_stump(spec: ModelSpec) -> bool:
+    """Whether the model is a single split among all inputs, which follows from the counts of their values alone."""
+    return spec.family == "tree" and spec.depth_limit == 1 and spec["max_features"] is None
+
+
+def fit_tree(train: TrainingSet, spec: ModelSpec, counts: DataFrame | None = None) -> Model:
+    """Fit a single tree. A stump is exact, from any ``counts`` given; deeper trees choose among quantiles."""
     sees_all = features_per_split(spec["max_features"], train.width) == train.width
     if not train.has_both_classes or (spec.depth_limit == 1 and sees_all):
-        return fit_stump(train, spec["criterion"])
+        return fit_stump(train, spec["criterion"], counts)
     return TreeModel(grow_trees(train, spec))
 
 

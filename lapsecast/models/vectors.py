@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lapsecast.functions.numbers import finite
+from lapsecast.sources.tables import small_table
 from lapsecast.sources.workspace import checkpointed
 
 # A model holds its vocabulary in memory and sends it to every task, so a larger one is refused.
@@ -61,9 +62,25 @@ class FeatureEncoder:
         numbers, stages = self._recipe
         encoded = rows.withColumns(numbers)
         if self.name_lists:
-            encoded = encoded.withColumn("_names", F.concat(*(F.coalesce(name, F.array()) for name in self.name_lists)))
+            encoded = encoded.withColumn("_names", self._names())
         return stages.transform(encoded).drop("_names", "_indicators", *numbers)
 
+    def by_value(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate the rows per ``position`` and ``value`` other than 0 of their vectors, without making those."""
+        numbers = F.array(*self._recipe[0].values()).cast("array<double>")
+        entries = rows.select("_label", F.posexplode(numbers).alias("position", "value")).where(F.col("value") != 0)
+        by_number = entries.groupBy("position", "value").agg(*aggregates)
+        if not self.vocabulary:
+            return by_number
+        places = enumerate(self.vocabulary, start=len(self.numbers))
+        known = ({"position": position, "value": 1.0, "name": name} for position, name in places)
+        known = small_table(rows.sparkSession, known, "position int, value double, name string")
+        names = rows.select("_label", F.explode(F.array_distinct(self._names())).alias("name"))
+        return by_number.unionByName(names.groupBy("name").agg(*aggregates).join(known, "name").drop("name"))
+
+    def _names(self) -> Column:
+        return F.concat(*(F.coalesce(name, F.array()) for name in self.name_lists))
+
     @cached_property
     def _recipe(self) -> tuple[dict[str, Column], PipelineModel]:
         numbers = {f"_input_{at}": F.coalesce(finite(name), F.lit(0.0)) for at, name in enumerate(self.numbers)}
@@ -79,10 +96,12 @@ class FeatureEncoder:
 class TrainingSet:
     """Encoded train rows (``row_key``, ``label``, ``features``), the columns behind ``row_key``, and their counts.
 
+    ``plain`` has the same rows before they are encoded: the ``_label`` and the feature columns, in any order.
     Where the models of the set are kept for good, ``home`` is their folder, and ``name`` tells the set from others.
     """
 
     rows: DataFrame
+    plain: DataFrame
     keys: Sequence[str]
     encoder: FeatureEncoder
     size: int
@@ -119,12 +138,12 @@ def training_set(train: DataFrame, features: Sequence[str], label: str, keys: Se
     is_flag = (F.bool_and(F.col(name).cast("double").isin(0, 1)) for name in encoder.numbers)
     size, positives, *flags = train.agg(F.count("*"), F.count_if(F.col(label) == 1), *is_flag).first()
     inputs = [*encoder.numbers, *encoder.name_lists]
-    dealt = train.select(row_key(keys).alias("_key"), F.col(label).cast("double").alias("_label"), *inputs)
-    dealt = dealt.repartition(_partitions(size, len(encoder.input_names)), "_key").sortWithinPartitions("_key")
+    plain = train.select(row_key(keys).alias("_key"), F.col(label).cast("double").alias("_label"), *inputs)
+    dealt = plain.repartition(_partitions(size, len(encoder.input_names)), "_key").sortWithinPartitions("_key")
     declared = [is_flag and size > THRESHOLD_SAMPLE_ROWS for is_flag in (*flags, *[True] * len(encoder.vocabulary))]
     features = F.col("features").alias("features", metadata=_attributes(declared))
     rows = encoder.encode(dealt).select(F.col("_key").alias("row_key"), F.col("_label").alias("label"), features)
-    return TrainingSet(checkpointed(rows), keys, encoder, size, positives)
+    return TrainingSet(checkpointed(rows), plain, keys, encoder, size, positives)
 
 
 def row_key(keys: Sequence[str]) -> Column:
