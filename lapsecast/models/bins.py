@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.models.vectors import THRESHOLD_SAMPLE_ROWS, TrainingSet, dense_columns, stored_entries
+from lapsecast.models.vectors import THRESHOLD_SAMPLE_ROWS, TrainingSet, dense_columns, stored_entries, unwrapped_vector
 from lapsecast.sources.workspace import materialize
 
 
@@ -71,7 +71,7 @@ def binned_set(train: TrainingSet, max_bins: int) -> BinnedSet:
             coded = bins.encode(labels.to_numpy(), vectors)
             yield pa.record_batch({"block": block[:1], "columns": [coded.shape[1]], "coded": [coded.tobytes()]})
 
-    rows = train.rows.select(F.spark_partition_id().alias("block"), "label", F.unwrap_udt("features").alias("vector"))
+    rows = train.rows.select(F.spark_partition_id().alias("block"), "label", unwrapped_vector())
     blocks = materialize(rows.mapInArrow(encode, "block int, columns bigint, coded binary"))
     return BinnedSet(blocks, bins, blocks.agg(F.max("columns")).first()[0])
 
@@ -79,7 +79,7 @@ def binned_set(train: TrainingSet, max_bins: int) -> BinnedSet:
 def _learn_bins(train: TrainingSet, max_bins: int) -> Bins:
     """As in MLlib, the thresholds lie halfway between the values of a bounded sample, at its quantiles."""
     numbers, share = len(train.encoder.numbers), max(max_bins**2, THRESHOLD_SAMPLE_ROWS) / train.size
-    sample = train.rows.sample(min(share, 1.0), seed=0).select(F.unwrap_udt("features")).toArrow()[0].combine_chunks()
+    sample = train.rows.sample(min(share, 1.0), seed=0).select(unwrapped_vector()).toArrow()[0].combine_chunks()
     cuts = [_thresholds(column, max_bins) for column in _number_columns(sample, numbers)]
     counts = [1, *map(len, cuts), *[1] * (train.width - numbers)]
     thresholds = np.concatenate([[0.0], *cuts, np.full(train.width - numbers, 0.5)])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lapsecast.models.base import Model
 from lapsecast.models.forest_parts import Part
 from lapsecast.models.grid import ModelSpec
-from lapsecast.models.vectors import TrainingSet, dense_columns
+from lapsecast.models.vectors import TrainingSet, dense_columns, unwrapped_vector
 from lapsecast.sources import filesystem
 from lapsecast.sources.workspace import materialize
 
@@ -162,7 +162,7 @@ def _with_rates_added(parts: Broadcast, models: int) -> Column:
                 _descend(trees, values, shares, sums[first : first + step])
         return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, models, np.int32), sums.ravel())
 
-    return add_rates(F.unwrap_udt("features"), _SUMS)
+    return add_rates(unwrapped_vector(), _SUMS)
 
 
 def _descend(trees: _Trees, values: np.ndarray, shares: list[_Share], sums: np.ndarray) -> None:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsecast.models.vectors import TrainingSet, dense_columns
+from lapsecast.models.vectors import TrainingSet, dense_columns, unwrapped_vector
 from lapsecast.sources.workspace import checkpointed, temporary_tables
 
 # A model's sums are a square of this side; with more inputs they would cost more than the passes that they save.
@@ -147,7 +147,7 @@ def _stored_matrices(train: TrainingSet) -> DataFrame:
             packed = pa.compress(matrix.tobytes(), _CODEC, asbytes=True)
             yield pa.record_batch({"task": batch["task"][:1], "bytes": [matrix.nbytes], "packed": [packed]})
 
-    rows = train.rows.select(F.spark_partition_id().alias("task"), "label", F.unwrap_udt("features").alias("vector"))
+    rows = train.rows.select(F.spark_partition_id().alias("task"), "label", unwrapped_vector())
     matrices = checkpointed(rows.mapInArrow(pack, "task int, bytes bigint, packed binary"))
     return matrices.coalesce(max(cores, math.ceil(train.partitions / _PARTITIONS_PER_TASK)))
 

@@ -188,13 +188,23 @@ def numbers_and_flags(numbers: int) -> tuple[Column, Column]:
     return point.alias("point"), flags.alias("flags")
 
 
+def unwrapped_vector() -> Column:
+    """The ``features`` as a ``vector`` for Arrow: its ``values``, and their ``indices``, empty if it is dense.
+
+    They are never null, because Spark fills a batch of null lists in time quadratic in its rows.
+    """
+    vector = F.unwrap_udt("features")
+    indices = F.coalesce(vector["indices"], F.array().cast("array<int>"))
+    return F.struct(indices.alias("indices"), vector["values"].alias("values")).alias("vector")
+
+
 def stored_entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Within a task, the row, the position and the value of all that some unwrapped vectors store."""
     stored, listed = vectors.field("values"), vectors.field("indices")
     sizes = stored.value_lengths().to_numpy()
     rows = np.repeat(np.arange(len(vectors)), sizes)
     places = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    places[listed.is_valid().to_numpy(zero_copy_only=False)[rows]] = listed.flatten().to_numpy()
+    places[(listed.value_lengths().to_numpy() > 0)[rows]] = listed.flatten().to_numpy()
     return rows, places, stored.flatten().to_numpy()
 
 
