@@ -18,3 +18,11 @@ def test_dense_and_sparse_vectors_reach_a_task_without_null_lists(spark):
     mixed = unwrapped(spark, [DENSE[0], *SPARSE, DENSE[1]])
     assert mixed.field("indices").null_count == 0
     assert vectors.dense_columns(mixed, np.arange(3)).tolist() == [[1, 0, 3], [0, 0, 7], [0, 0, 0], [4, 5, 6]]
+
+
+def test_dense_vectors_are_read_as_a_matrix_and_not_entry_by_entry(spark, monkeypatch):
+    batch, positions = unwrapped(spark, [*SPARSE, *DENSE]), np.array([-1, 0, 2])
+    assert vectors.dense_columns(batch[1:], positions).tolist() == [[0, 0, 0], [0, 1, 3], [0, 4, 6]]
+    assert vectors.dense_columns(batch[1:2], positions[:1]).tolist() == [[0]]
+    monkeypatch.setattr(vectors, "stored_entries", None)
+    assert vectors.dense_columns(batch[2:], positions).tolist() == [[0, 1, 3], [0, 4, 6]]
