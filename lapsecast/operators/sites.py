@@ -32,6 +32,8 @@ ACTIVITY_FLAGS = tuple(map(flag_name, ACTIVITY_TERMS))
 LOCATION_COLUMNS = ("address", "city", "state_code", "zip_code", "ward", "which_ssa", "latitude", "longitude")
 SPAN = "span"
 
+# While they are aggregated, the activity flags are the bits of one number.
+_ACTIVITIES = "_activities"
 _PLACE = ("address", "city", "state_code", "zip_code", "latitude", "longitude")
 
 
@@ -47,28 +49,33 @@ def summarize_sites(
 
     ``location`` names columns to take from the site's latest located record, and ``activities`` adds
     the keyword flags. With ``spans``, each range of issue dates is summarised as if it held the only
-    records, under its position in ``span``. Records are reduced before they are copied to the ranges.
+    records, under its position in ``span``. Records are reduced, and gathered by site, before they are
+    copied to the ranges, so the copies are never shuffled.
     """
     facts = {"last_year": F.col("issue_year"), "last_expiry": F.col("term_end")}
     if location:
         facts["_location"] = _location(location)
-    if activities:
-        facts |= keyword_flags("business_activity", ACTIVITY_TERMS)
     aggregates = [F.min("issue_year").alias("first_year"), *(F.max(fact).alias(name) for name, fact in facts.items())]
+    if flags := keyword_flags("business_activity", ACTIVITY_TERMS if activities else ()):
+        bits = sum(flag.cast("int") * 2**at for at, flag in enumerate(flags.values()))
+        aggregates.append(F.bit_or(bits).alias(_ACTIVITIES))
     if spans is None:
         sites = records.groupBy(*SITE).agg(*aggregates)
     else:
         periods = records.groupBy(*SITE, spans_containing("issued", spans).alias(SPAN)).agg(*aggregates)
-        sites = merge_summaries(periods.withColumn(SPAN, F.explode(SPAN)), by=[SPAN])
-    return sites.select("*", *(F.col("_location")[column].alias(column) for column in location)).drop("_location")
+        sites = merge_summaries(periods.repartition(*SITE).withColumn(SPAN, F.explode(SPAN)), by=[SPAN])
+    return sites.select(
+        "*",
+        *((F.col(_ACTIVITIES).bitwiseAND(2**at) != 0).alias(name) for at, name in enumerate(flags)),
+        *(F.col("_location")[column].alias(column) for column in location),
+    ).drop("_location", _ACTIVITIES)
 
 
 def merge_summaries(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine summaries of different records of the same sites: the least first year, the greatest of the rest."""
     rest = [column for column in summaries.columns if column not in (*SITE, *by, "first_year")]
-    return summaries.groupBy(*SITE, *by).agg(
-        F.min("first_year").alias("first_year"), *(F.max(column).alias(column) for column in rest)
-    )
+    merged = ((F.bit_or if column == _ACTIVITIES else F.max)(column).alias(column) for column in rest)
+    return summaries.groupBy(*SITE, *by).agg(F.min("first_year").alias("first_year"), *merged)
 
 
 def lifespan_aggregates() -> list[Column]:
