@@ -87,10 +87,15 @@ def fit_grid(
     recorded as skipped. Trees and neighbors can be fitted on a single class, and then give every row
     the same score.
     """
-    data = training_set(complete_rows(train, features, label), features, label, keys)
+    data = training_set(complete_rows(train, features, label), features, label, keys, need_vectors(specs))
     return run_jobs(train.sparkSession, fit_jobs(data, specs))
 
 
+def need_vectors(specs: Iterable[ModelSpec]) -> bool:
+    """Whether any of the models learns from encoded rows."""
+    return not all(map(is_plain_stump, specs))
+
+
 def fit_jobs(
     data: TrainingSet,
     specs: Sequence[ModelSpec],

@@ -128,11 +128,14 @@ class TrainingSet:
         return summary["mean"].toArray(), summary["std"].toArray()
 
 
-def training_set(train: DataFrame, features: Sequence[str], label: str, keys: Sequence[str]) -> TrainingSet:
+def training_set(
+    train: DataFrame, features: Sequence[str], label: str, keys: Sequence[str], store: bool = True
+) -> TrainingSet:
     """Encode a train set once and store it, so that the many passes of the models do not carry its lineage.
 
     Rows are dealt and sorted by a hash of their keys, into a number of tasks that follows from the rows
     alone. A fit thus depends neither on their order, nor on the cluster, nor on which tasks ran again.
+    For models that read only the plain rows there is no need to ``store`` the encoded ones.
     """
     encoder = FeatureEncoder.learn(train, features)
     is_flag = (F.bool_and(F.col(name).cast("double").isin(0, 1)) for name in encoder.numbers)
@@ -143,7 +146,7 @@ def training_set(train: DataFrame, features: Sequence[str], label: str, keys: Se
     declared = [is_flag and size > THRESHOLD_SAMPLE_ROWS for is_flag in (*flags, *[True] * len(encoder.vocabulary))]
     features = F.col("features").alias("features", metadata=_attributes(declared))
     rows = encoder.encode(dealt).select(F.col("_key").alias("row_key"), F.col("_label").alias("label"), features)
-    return TrainingSet(checkpointed(rows), plain, keys, encoder, size, positives)
+    return TrainingSet(checkpointed(rows) if store else rows, plain, keys, encoder, size, positives)
 
 
 def row_key(keys: Sequence[str]) -> Column:

@@ -35,7 +35,16 @@ from lapsecast.models.classifier import Classifier
 from lapsecast.models.grid import ModelSpec
 from lapsecast.models.ledger import FitLedger
 from lapsecast.models.pool import run_jobs
-from lapsecast.models.training import FIT_SCHEMA, Fit, complete_rows, fit_grid, fit_jobs, score_encoded, score_together
+from lapsecast.models.training import (
+    FIT_SCHEMA,
+    Fit,
+    complete_rows,
+    fit_grid,
+    fit_jobs,
+    need_vectors,
+    score_encoded,
+    score_together,
+)
 from lapsecast.models.vectors import TrainingSet, training_set
 from lapsecast.operators.enrichment import clean_joined
 from lapsecast.operators.generators import FeatureGenerator
@@ -365,7 +374,8 @@ def _fit_unfinished(
     due = [fit for fit in unfinished if fit not in postponed]
 
     def encoded(index: int) -> TrainingSet:
-        train = training_set(one_set(sets.rows, index, TRAIN), sets.features, sets.target, sets.keys)
+        store = need_vectors(config.model(name) for split, name in due if split == index)
+        train = training_set(one_set(sets.rows, index, TRAIN), sets.features, sets.target, sets.keys, store)
         return replace(train, home=ledger.folder, name=f"split-{index}")
 
     jobs, due_splits = {}, sorted({index for index, _ in due})

@@ -28,3 +28,9 @@ def test_stumps_share_one_count_of_the_columns_and_equal_those_from_vectors(rows
     monkeypatch.setattr(FeatureEncoder, "by_value", lambda *given: counted.append(1) or by_value(*given))
     assert [fit.classifier.model for fit in fit_grid(rows, STUMPS, features, "y", ["id"])] == expected
     assert len(counted) == 1
+
+
+def test_a_grid_of_stumps_does_not_store_its_rows_again(rows, monkeypatch):
+    monkeypatch.setattr(vectors, "checkpointed", lambda _: pytest.fail("the rows were shuffled and stored"))
+    fits = fit_grid(rows, STUMPS, ["value", "names"], "y", ["id"])
+    assert [fit.classifier.encoder.input_names[fit.classifier.model.position] for fit in fits] == ["b", "b"]
