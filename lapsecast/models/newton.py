@@ -31,6 +31,8 @@ _CORNER_WIDTHS = (0.3, 0.1, 0.03, 0.01, 0.003, 0.001)
 _TOLERANCE = 1e-9
 _LEAST_DAMPING = 1e-12
 _FAN_IN = 8
+# Sums of up to this many bytes in all are added up by the driver, which spares every pass its shuffles.
+_COLLECTED_BYTES = 4_000_000
 _PARTITIONS_PER_TASK = 16
 _CODEC = "zstd"
 _SUMS = "task int, sums binary"
@@ -170,11 +172,15 @@ def _mean_derivatives(train: TrainingSet, matrices: DataFrame, trials: Sequence[
         return pa.table({"task": parts["parent"][:1], "sums": [_added(parts).tobytes()]})
 
     sums, tasks = matrices.mapInArrow(sum_rows, _SUMS), train.partitions
-    while tasks > _FAN_IN:
+    while tasks > _FAN_IN and 8 * tasks * len(trials) * (width + 2) ** 2 > _COLLECTED_BYTES:
         parents = sums.withColumn("parent", F.floor(F.col("task") / _FAN_IN).cast("int")).groupBy("parent")
         sums, tasks = parents.applyInArrow(merge, _SUMS), math.ceil(tasks / _FAN_IN)
     return _added(sums.toArrow()).reshape(len(trials), width + 2, width + 2) / train.size
 
 
 def _added(parts: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(part.as_buffer()) for part in parts.sort_by("task")["sums"])
+    """The total, by the same tree of additions wherever its levels are worked out."""
+    sums = {part["task"]: np.frombuffer(part["sums"]) for part in parts.sort_by("task").to_pylist()}
+    while len(sums) > 1:
+        sums = {parent: sum(map(sums.get, tasks)) for parent, tasks in groupby(sums, lambda task: task // _FAN_IN)}
+    return sum(sums.values())
