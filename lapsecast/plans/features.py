@@ -40,7 +40,8 @@ def split_feature_sets(
 ) -> DataFrame:
     """Write the train and test features of all configured splits, one partition folder per set."""
     config = load_config(config)
-    sets = config.feature_builder().split_sets(clean_joined(assemble_for_modelling(spark, data_dir)), config.splits)
+    joined = assemble_for_modelling(spark, data_dir, config)
+    sets = config.feature_builder().split_sets(clean_joined(joined), config.splits)
     sets = sets.withColumn("is_complete", is_complete(sets, sets.columns))
     return write_output(sets, f"{output_folder(spark, output_dir)}/feature_sets", partition_by=SET_KEY)
 

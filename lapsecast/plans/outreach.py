@@ -27,9 +27,11 @@ from lapsecast.sources.outputs import output_folder, write_output
 from lapsecast.sources.tables import load_table
 from lapsecast.sources.workspace import leaves_no_tables, materialize, temporary_tables
 
+_NAMES = ("legal_name", "dba_name")
+
 
 def _records(spark: SparkSession, data_dir: str, config: RunConfig, joined_path: str | None) -> DataFrame:
-    return cleaned_input(spark, config, joined_path or assemble_for_modelling(spark, data_dir))
+    return cleaned_input(spark, config, joined_path or assemble_for_modelling(spark, data_dir, config, _NAMES))
 
 
 def _one_split(records: DataFrame, config: RunConfig, split_index: int) -> FeatureSets:
@@ -171,7 +173,7 @@ def selected_model_outreach(
     changes = {"name": "depths", "models": trees, "rank_by": "precision", "input_path": None, "output_dir": output}
     config = replace(load_config(config), **changes)
     with temporary_tables(spark):
-        joined = assemble_for_modelling(spark, data_dir)
+        joined = assemble_for_modelling(spark, data_dir, config, _NAMES)
         run = execute_run(spark, config, joined)
         sites = deliver(spark, joined, run, output, config)
     precision = F.col(measure_column("precision", config.rank_at_bp))
