@@ -30,8 +30,10 @@ from lapsecast.sources.workspace import leaves_no_tables, materialize, temporary
 _NAMES = ("legal_name", "dba_name")
 
 
-def _records(spark: SparkSession, data_dir: str, config: RunConfig, joined_path: str | None) -> DataFrame:
-    return cleaned_input(spark, config, joined_path or assemble_for_modelling(spark, data_dir, config, _NAMES))
+def _records(
+    spark: SparkSession, data_dir: str, config: RunConfig, joined_path: str | None, also: Sequence[str] = ()
+) -> DataFrame:
+    return cleaned_input(spark, config, joined_path or assemble_for_modelling(spark, data_dir, config, also))
 
 
 def _one_split(records: DataFrame, config: RunConfig, split_index: int) -> FeatureSets:
@@ -86,7 +88,7 @@ def predict_at_risk_businesses(
     """
     config, output = load_config(config), output_folder(spark, output_dir)
     spec = None if model_path else config.model(model_name)
-    records = _records(spark, data_dir, config, joined_path)
+    records = _records(spark, data_dir, config, joined_path, _NAMES)
 
     def final_model() -> Classifier | None:
         if model_path:

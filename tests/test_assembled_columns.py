@@ -40,3 +40,7 @@ def test_a_run_gets_every_column_that_its_settings_may_read(columns_of):
     assert by_ward == columns_of(modelling.model_run, features=["ward"]) == FOR_FEATURES | {"ward"}
     for settings in ({"generators": ["site_history"]}, {"summarize": True}):
         assert columns_of(modelling.model_run, **settings) == set(assembly.MODELLING_COLUMNS)
+
+
+def test_sums_by_tract_take_no_names(columns_of):
+    assert columns_of(outreach.predicted_failure_clusters) == FOR_FEATURES
