@@ -73,7 +73,9 @@ class FeatureBuilder:
         test_years = outline.groupBy(SPAN).agg(F.max("final_year").alias("test_year"))
         vocabulary = learn_vocabulary(outline.select("*", sets_of_span).where(is_train), DUMMY_COLUMNS, ["split_index"])
 
-        members = self._with_yearly_values(sites, nonrenewals(sites), records, by=[SPAN])
+        # Labelled years end a horizon before their range does, and each looks back at the year before it.
+        looked_at = records.where(F.col("issue_year") < max(span.end.year for span in spans) - HORIZON_YEARS)
+        members = self._with_yearly_values(sites, nonrenewals(sites), looked_at, by=[SPAN])
         members = with_summary(members, test_years, [SPAN]).select("*", sets_of_span)
         members = members.where(is_train | (F.col("final_year") == F.col("test_year")))
         in_sets = sites.select("*", sets_of_span)

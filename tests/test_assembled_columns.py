@@ -6,7 +6,7 @@ import pytest
 
 from lapsecast.config import load_config
 from lapsecast.operators.neighborhood import AreaCount
-from lapsecast.plans import assembly, modelling, outreach
+from lapsecast.plans import assembly, audit, modelling, outreach
 from lapsecast.sources.tables import load_table
 
 KEYS_AND_DATES = {"license_id", "account_number", "site_number", "issued", "term_end"}
@@ -44,3 +44,7 @@ def test_a_run_gets_every_column_that_its_settings_may_read(columns_of):
 
 def test_sums_by_tract_take_no_names(columns_of):
     assert columns_of(outreach.predicted_failure_clusters) == FOR_FEATURES
+
+
+def test_an_audit_takes_only_the_sources_of_its_features(columns_of):
+    assert columns_of(audit.production_model_audit) == FOR_FEATURES
