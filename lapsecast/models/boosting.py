@@ -1,7 +1,7 @@
 """Gradient boosting and adaptive boosting."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -10,20 +10,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsecast.models.base import CannotFit, Model
+from lapsecast.models.bins import BinnedSet
+from lapsecast.models.boosted_blocks import boost_in_blocks
+from lapsecast.models.forest_parts import Part
+from lapsecast.models.forests import ForestModel
 from lapsecast.models.grid import ModelSpec
 from lapsecast.models.stumps import Stump, weighted_stump
 from lapsecast.models.trees import TreeModel
 from lapsecast.models.vectors import TrainingSet
 from lapsecast.sources import filesystem
+from lapsecast.sources.workspace import temporary_folder
 
 # A stump's error counts as 0, or as one half, when it is this close to it.
 _ERROR_TOLERANCE = 1e-10
 
 
-def fit_gradient_boosting(train: TrainingSet, spec: ModelSpec) -> TreeModel:
-    """Boost trees on the log loss, by MLlib, which cuts its lineage by checkpoints in the shared folder."""
+class BoostedModel(ForestModel):
+    """Stored trees whose rates add up to a margin, which is half the log odds of label 1."""
+
+    @classmethod
+    def with_scores(cls, rows: DataFrame, models: Mapping[str, "BoostedModel"]) -> DataFrame:
+        odds_against = {output: F.exp(-2 * model.trees * F.col(output)) for output, model in models.items()}
+        return super().with_scores(rows, models).withColumns({at: 1 / (1 + odds) for at, odds in odds_against.items()})
+
+
+def fit_gradient_boosting(train: TrainingSet, spec: ModelSpec, binned: BinnedSet | None = None) -> Model:
+    """Boost trees on the log loss: on the ``binned`` rows if they are given, and otherwise by MLlib."""
     if spec["learning_rate"] > 1:
         raise CannotFit(f"a learning rate of {spec['learning_rate']} overshoots; boosting takes rates up to 1")
+    if binned:
+        nodes, folder = boost_in_blocks(train, binned, spec), temporary_folder(train.rows.sparkSession, "boosted")
+        nodes.coalesce(1).write.parquet(folder)
+        return BoostedModel([Part(folder, spec.trees, nodes.count(), in_branches=True)], spec.trees, spec.depth_limit)
     estimator = GBTClassifier(
         maxIter=spec["n_estimators"],
         maxDepth=spec.depth_limit,

@@ -5,7 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsecast.models.base import Model
-from lapsecast.models.boosting import AdaBoostModel
+from lapsecast.models.boosting import AdaBoostModel, BoostedModel
 from lapsecast.models.forests import ForestModel
 from lapsecast.models.grid import ModelSpec
 from lapsecast.models.linear import LinearModel
@@ -16,7 +16,10 @@ from lapsecast.models.vectors import FeatureEncoder
 from lapsecast.sources import filesystem
 from lapsecast.sources.outputs import new_version, required_version
 
-_TYPES = {kind.__name__: kind for kind in (LinearModel, Stump, TreeModel, ForestModel, AdaBoostModel, NeighborModel)}
+_TYPES = {
+    kind.__name__: kind
+    for kind in (LinearModel, Stump, TreeModel, ForestModel, BoostedModel, AdaBoostModel, NeighborModel)
+}
 
 
 @dataclass(frozen=True)

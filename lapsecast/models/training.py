@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lapsecast.models.base import CannotFit, Model
 from lapsecast.models.bins import binned_set
+from lapsecast.models.boosted_blocks import boosts_in_blocks
 from lapsecast.models.boosting import fit_adaboost, fit_gradient_boosting
 from lapsecast.models.branches import grows_in_branches
 from lapsecast.models.classifier import Classifier
@@ -130,6 +131,7 @@ def fit_jobs(
     planned = {plan.name: plan for parts in plans.values() for plan in parts}
     growing = {name: growing_of(plan) for name, plan in planned.items()}
     needs = {name: [growing[plan.name] for plan in parts] for name, parts in plans.items()}
+    needs |= {spec.name: [binning(spec["max_bins"])] for spec in specs if boosts_in_blocks(data, spec)}
     linear = [spec for spec in specs if _TRAINERS[spec.family] is fit_linear and can_share_passes(data, spec)]
     if linear and data.has_both_classes:
         solving = job_of(max(linear, key=_passes), partial(fit_together, data, linear))
