@@ -95,7 +95,8 @@ def join_sources(licenses: DataFrame, points: DataFrame, government: DataFrame,
     sites = site_years.dropna(subset=keys).groupBy(*SITE).agg(years)
     # The sources meet per site and point, so the records are shuffled only once, which also drops their copies.
     places = salted_lookup(licenses.select(*SITE, *POINT).distinct(), own_tracts, POINT, SITE, like=licenses)
-    places = salted_lookup(places, sites, SITE, POINT, like=licenses)
+    # However many records a site has, it has one row per point here, so its map can stay where it was made.
+    places = places.join(sites, list(SITE), "left")
     records = dated(with_dates(distinct_lookup(licenses, places, [*SITE, *POINT], RECORD)))
     records = records.withColumn("_year", computed_once(F.try_element_at("_years", "issue_year")))
     return records.select(*RECORD, *with_dates(licenses).drop(*RECORD).columns, POINT_TRACT, "_year.*")

@@ -6,9 +6,10 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsecast.functions.numbers import all_of
 from lapsecast.sources.workspace import fits_broadcast, measured
 
 # If all rows were cut into this many slices, a key gets a salt for every slice that it would fill.
@@ -74,7 +75,10 @@ def distinct_lookup(
     key_hash, key = F.xxhash64(*typed), F.struct(*(value.alias(name) for name, value in zip(keys, typed)))
     salts = _salts_by_count(rows if like is None else like, key_hash)
     dealt = rows.withColumn("_slot", F.hash(key_hash, F.pmod(F.hash(*identity), salts).cast("bigint")))
-    once = dealt.repartition("_slot").dropDuplicates(["_slot", *identity])
+    # The sort that the join needs also brings copies together, which spares an aggregation of every column.
+    in_order = Window.partitionBy("_slot").orderBy(*identity)
+    is_copy = all_of(F.lag(column).over(in_order).eqNullSafe(F.col(column)) for column in ("_slot", *identity))
+    once = dealt.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).select(
         F.hash(key_hash, F.col("_salt").cast("bigint")).alias("_their_slot"),
         key.alias("_their_key"),
@@ -82,7 +86,7 @@ def distinct_lookup(
     )
     # As an equality, the comparison of the keys would have the rows shuffled again.
     is_match = (F.col("_slot") == F.col("_their_slot")) & (key >= F.col("_their_key")) & (key <= F.col("_their_key"))
-    return once.join(copied, is_match, how).drop("_slot", "_their_slot", "_their_key")
+    return once.join(copied, is_match, how).drop("_slot", "_is_copy", "_their_slot", "_their_key")
 
 
 def _salts_by_count(rows: DataFrame, key_hash: Column) -> Column:

@@ -12,3 +12,11 @@ def test_copies_are_dropped_under_frequent_null_and_unusual_keys(spark):
     found = distinct_lookup(rows, table, ["a", "b"], ["id"]).select("id", "name")
     assert tuples(found) == list(enumerate(["zero"] * 1501 + ["no a", "no b", "none", "nan", None]))
     assert executed_plan(found).count("Exchange hashpartitioning") == 2
+
+
+def test_copies_of_wide_rows_are_dropped_by_the_sort_of_the_join(spark):
+    rows = frame(spark, "id int, a int, text string", [(None, 1, "no id"), (1, 1, None), (2, 1, "two")] * 3)
+    found = distinct_lookup(rows, frame(spark, "a int, name string", [(1, "one")]).hint("merge"), ["a"], ["id"])
+    assert tuples(found) == [(None, 1, "no id", "one"), (1, 1, None, "one"), (2, 1, "two", "one")]
+    plan = executed_plan(found)
+    assert "Aggregate" not in plan and plan.count("Sort [") == 2
