@@ -131,21 +131,27 @@ def _step(objective: Objective, weights: np.ndarray, gradient: np.ndarray, curva
 def _derivatives(signed_inputs: np.ndarray, trial: Trial) -> np.ndarray:
     """One square for some rows: their summed loss in the corner, its gradient beside it, and its curvature below."""
     shortfalls = (trial.offset - signed_inputs @ trial.weights) / trial.corner
-    slopes, sums = (1 + np.tanh(shortfalls / 2)) / 2, np.zeros((len(trial.weights) + 1,) * 2)
-    is_curved = np.abs(shortfalls) < 30
-    curved = signed_inputs[is_curved] * np.sqrt(slopes * (1 - slopes) / trial.corner)[is_curved, None]
-    sums[0, 0], sums[0, 1:] = trial.corner * np.logaddexp(0, shortfalls).sum(), -slopes @ signed_inputs
+    slopes, losses = (shortfalls > 0).astype(float), np.maximum(shortfalls, 0)
+    # Further from the corner, where most rows are once it is narrow, the loss is straight to the last bit.
+    near = np.flatnonzero(np.abs(shortfalls) < 40)
+    slopes[near], losses[near] = (1 + np.tanh(shortfalls[near] / 2)) / 2, np.logaddexp(0, shortfalls[near])
+    near, sums = near[np.abs(shortfalls[near]) < 30], np.zeros((len(trial.weights) + 1,) * 2)
+    curved = signed_inputs.take(near, axis=0)
+    curved *= np.sqrt(slopes[near] * (1 - slopes[near]) / trial.corner)[:, None]
+    sums[0, 0], sums[0, 1:] = trial.corner * losses.sum(), -slopes @ signed_inputs
     sums[1:, 1:] = curved.T @ curved
     return sums
 
 
 def _stored_matrices(train: TrainingSet) -> DataFrame:
-    """The labels and inputs as compressed matrices, so that the passes do not convert every row's vector again."""
+    """The signed, standardised inputs as compressed matrices, so that the passes do not work them out again."""
     width, cores = train.width, train.rows.sparkSession.sparkContext.defaultParallelism
+    means, deviations = train.moments
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            matrix = np.column_stack([batch["label"].to_numpy(), dense_columns(batch["vector"], np.arange(width))])
+            inputs = per_deviation(dense_columns(batch["vector"], np.arange(width)) - means, deviations)
+            matrix = np.column_stack([np.ones(len(batch)), inputs]) * (2 * batch["label"].to_numpy()[:, None] - 1)
             packed = pa.compress(matrix.tobytes(), _CODEC, asbytes=True)
             yield pa.record_batch({"task": batch["task"][:1], "bytes": [matrix.nbytes], "packed": [packed]})
 
@@ -156,15 +162,13 @@ def _stored_matrices(train: TrainingSet) -> DataFrame:
 
 def _mean_derivatives(train: TrainingSet, matrices: DataFrame, trials: Sequence[Trial]) -> np.ndarray:
     """One pass. The sums of the partitions are added in a tree and in a fixed order, so a rerun gives equal bits."""
-    (means, deviations), width = train.moments, train.width
+    width = train.width
 
     def sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task, stored in groupby((one for batch in batches for one in batch.to_pylist()), itemgetter("task")):
             sums = 0
             for one in stored:
-                matrix = np.frombuffer(pa.decompress(one["packed"], one["bytes"], _CODEC)).reshape(-1, width + 1)
-                inputs = per_deviation(matrix[:, 1:] - means, deviations)
-                signed = np.column_stack([np.ones(len(matrix)), inputs]) * (2 * matrix[:, :1] - 1)
+                signed = np.frombuffer(pa.decompress(one["packed"], one["bytes"], _CODEC)).reshape(-1, width + 1)
                 sums = sums + np.array([_derivatives(signed, trial) for trial in trials])
             yield pa.record_batch({"task": pa.array([task], pa.int32()), "sums": [sums.tobytes()]})
 

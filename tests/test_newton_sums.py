@@ -15,3 +15,14 @@ def test_small_sums_are_added_without_a_shuffle_and_to_the_same_bits(spark, monk
         collected = newton._mean_derivatives(train, matrices, trials)
     monkeypatch.setattr(newton, "_COLLECTED_BYTES", 0)
     assert np.array_equal(collected, newton._mean_derivatives(train, matrices, trials))
+
+
+def test_only_rows_near_the_corner_of_the_hinge_take_the_rounded_loss(monkeypatch):
+    inputs, trial = np.random.default_rng(0).normal(size=(5000, 3)), newton.Trial(np.array([0.5, -1, 2]), 1.0, 0.001)
+    shortfalls, rounded, logaddexp = (1 - inputs @ trial.weights) / trial.corner, [], np.logaddexp
+    slopes = (1 + np.tanh(shortfalls / 2)) / 2
+    monkeypatch.setattr(np, "logaddexp", lambda zero, values: rounded.extend(values) or logaddexp(zero, values))
+    sums = newton._derivatives(inputs, trial)
+    assert np.allclose(sums[0], [trial.corner * logaddexp(0, shortfalls).sum(), *-slopes @ inputs], rtol=1e-14, atol=0)
+    assert np.allclose(sums[1:, 1:], inputs.T * slopes * (1 - slopes) / trial.corner @ inputs, rtol=1e-10)
+    assert 0 < len(rounded) < 200
