@@ -29,8 +29,8 @@ def business_year_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, config: RunConfig | str = "stump"
 ) -> DataFrame:
     """Write the labelled training table: area counts, activity flags, location dummies and last year's attributes."""
-    records = clean_joined(assemble_for_modelling(spark, data_dir))
-    features = load_config(config).feature_builder().training_table(records)
+    config = load_config(config)
+    features = config.feature_builder().training_table(clean_joined(assemble_for_modelling(spark, data_dir, config)))
     return write_output(features, f"{output_folder(spark, output_dir)}/business_year_features")
 
 
@@ -51,7 +51,7 @@ def scoring_features(
 ) -> DataFrame:
     """Unlabelled features of all businesses of a year, aligned with the train set of the first configured split."""
     config = load_config(config)
-    records = clean_joined(assemble_for_modelling(spark, data_dir))
+    records = clean_joined(assemble_for_modelling(spark, data_dir, config))
     return config.feature_builder().scoring_table(records, year, trained_on=config.splits[0].train)
 
 

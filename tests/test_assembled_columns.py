@@ -6,7 +6,7 @@ import pytest
 
 from lapsecast.config import load_config
 from lapsecast.operators.neighborhood import AreaCount
-from lapsecast.plans import assembly, audit, modelling, outreach
+from lapsecast.plans import assembly, audit, features, modelling, outreach
 from lapsecast.sources.tables import load_table
 
 KEYS_AND_DATES = {"license_id", "account_number", "site_number", "issued", "term_end"}
@@ -48,3 +48,8 @@ def test_sums_by_tract_take_no_names(columns_of):
 
 def test_an_audit_takes_only_the_sources_of_its_features(columns_of):
     assert columns_of(audit.production_model_audit) == FOR_FEATURES
+
+
+@pytest.mark.parametrize("job", ["scoring_features", "business_year_features", "split_feature_sets"])
+def test_feature_tables_take_only_the_sources_of_their_features(columns_of, job):
+    assert columns_of(getattr(features, job)) == FOR_FEATURES
