@@ -72,7 +72,8 @@ def fit_linear(train: TrainingSet, spec: ModelSpec, fitted: Mapping[str, LinearM
         raise CannotFit("support vector machines take only the plain hinge loss and the l2 penalty")
     objective = _objective(train, spec)
     estimator = LinearSVC() if objective.is_hinge else LogisticRegression(elasticNetParam=float(objective.l1 > 0))
-    solved = estimator.setRegParam(objective.l1 + objective.l2).setMaxIter(objective.max_steps).fit(train.rows)
+    rows = train.rows.coalesce(newton.tasks_per_pass(train))
+    solved = estimator.setRegParam(objective.l1 + objective.l2).setMaxIter(objective.max_steps).fit(rows)
     return _model(train, spec, solved.coefficients.toArray(), solved.intercept)
 
 

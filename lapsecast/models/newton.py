@@ -75,6 +75,12 @@ def minimise(train: TrainingSet, objectives: Sequence[Objective]) -> list[np.nda
     return [solutions[at] for at in range(len(searches))]
 
 
+def tasks_per_pass(train: TrainingSet) -> int:
+    """A linear model's pass over one partition takes less time than starting a task, so a task gets several."""
+    cores = train.rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(train.partitions / _PARTITIONS_PER_TASK))
+
+
 def per_deviation(values: np.ndarray, deviations: np.ndarray) -> np.ndarray:
     """Values over the standard deviations of their inputs; 0 for an input that never varies."""
     return values / np.where(deviations > 0, deviations, np.inf)
@@ -145,8 +151,7 @@ def _derivatives(signed_inputs: np.ndarray, trial: Trial) -> np.ndarray:
 
 def _stored_matrices(train: TrainingSet) -> DataFrame:
     """The signed, standardised inputs as compressed matrices, so that the passes do not work them out again."""
-    width, cores = train.width, train.rows.sparkSession.sparkContext.defaultParallelism
-    means, deviations = train.moments
+    (means, deviations), width = train.moments, train.width
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -157,7 +162,7 @@ def _stored_matrices(train: TrainingSet) -> DataFrame:
 
     rows = train.rows.select(F.spark_partition_id().alias("task"), "label", unwrapped_vector())
     matrices = checkpointed(rows.mapInArrow(pack, "task int, bytes bigint, packed binary"))
-    return matrices.coalesce(max(cores, math.ceil(train.partitions / _PARTITIONS_PER_TASK)))
+    return matrices.coalesce(tasks_per_pass(train))
 
 
 def _mean_derivatives(train: TrainingSet, matrices: DataFrame, trials: Sequence[Trial]) -> np.ndarray:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsecast.functions.dates import days_waited
-from lapsecast.operators.joins import attach, lookup
+from lapsecast.operators.joins import attach, lookup, require_unique
 from lapsecast.operators.neighborhood import earlier_nonrenewals_within, outcomes_within
 from lapsecast.operators.panel import PANEL_KEY
 from lapsecast.operators.records import SITE, is_granted_renewal
@@ -29,6 +29,10 @@ def attach_generated(rows: DataFrame, table: DataFrame, by: Sequence[str], name:
         raise ValueError(f"{name} must return {[*by]} and some of {[*PANEL_KEY]}")
     if taken := [column for column in table.columns if column in rows.columns and column not in keys]:
         raise ValueError(f"{name} returns columns that the panel has already: {taken}")
+    if set(PANEL_KEY) <= set(keys):
+        # No business-year is frequent, so the table stays where it was checked and the rows are shuffled only once.
+        added = [column for column in table.columns if column not in keys]
+        return rows.join(require_unique(table, keys, name), keys, "left").select(*rows.columns, *added)
     return attach(rows, table, keys, name)
 
 

@@ -1,12 +1,14 @@
 """What the joins of feature generators have to move."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapsecast.operators.features import FeatureBuilder
+from lapsecast.operators.generators import attach_generated
 from lapsecast.operators.neighborhood import ZIP_COUNT
 from lapsecast.operators.records import load_records
 from lapsecast.plans.custom_run import site_age
-from tests.support import license_row, tuples, write_tables
+from tests.support import executed_plan, frame, license_row, spark_settings, tuples, write_tables
 
 
 def test_a_business_year_meets_a_generator_without_the_other_years_of_its_site(spark, tmp_path):
@@ -19,3 +21,15 @@ def test_a_business_year_meets_a_generator_without_the_other_years_of_its_site(s
     while last_join.nodeName() != "Join":
         last_join = last_join.child()
     assert "map<" not in last_join.left().schema().catalogString()
+
+
+def test_generators_of_business_years_share_one_shuffle_of_the_panel(spark):
+    keys, years = "account_number bigint, site_number bigint, panel_year int", [(1, 1, 2010), (1, 1, 2011)]
+    rows = panel = frame(spark, keys, years)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for name, year in zip("ab", years):
+            rows = attach_generated(rows, frame(spark, f"{keys}, {name} int", [(*year, 7)]), [], name)
+        assert tuples(rows) == [(1, 1, 2010, 7, None), (1, 1, 2011, None, 7)]
+        assert executed_plan(rows).count("Exchange hashpartitioning") == 3
+        with pytest.raises(Exception, match="twice has more than one row"):
+            attach_generated(panel, frame(spark, f"{keys}, c int", [(*years[0], 7)] * 2), [], "twice").collect()
