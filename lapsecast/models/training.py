@@ -131,14 +131,16 @@ def fit_jobs(
     planned = {plan.name: plan for parts in plans.values() for plan in parts}
     growing = {name: growing_of(plan) for name, plan in planned.items()}
     needs = {name: [growing[plan.name] for plan in parts] for name, parts in plans.items()}
-    needs |= {spec.name: [binning(spec["max_bins"])] for spec in specs if boosts_in_blocks(data, spec)}
+    boosted = [spec for spec in specs if _TRAINERS[spec.family] is fit_gradient_boosting]
+    needs |= {spec.name: [binning(spec["max_bins"])] for spec in boosted if boosts_in_blocks(data, spec)}
     linear = [spec for spec in specs if _TRAINERS[spec.family] is fit_linear and can_share_passes(data, spec)]
     if linear and data.has_both_classes:
         solving = job_of(max(linear, key=_passes), partial(fit_together, data, linear))
         needs |= {spec.name: [solving] for spec in linear}
-    if data.has_both_classes:
+    stumps = [spec for spec in specs if _TRAINERS[spec.family] is fit_tree and is_plain_stump(spec)]
+    if stumps and data.has_both_classes:
         counting = Job(partial(value_counts, data), cost=1)
-        needs |= {spec.name: [counting] for spec in specs if is_plain_stump(spec)}
+        needs |= {spec.name: [counting] for spec in stumps}
     calls = ((spec, partial(fit_and_finish, spec)) for spec in specs)
     # A model whose shared work is done is finished before any more is begun.
     return [Job(call, needs[spec.name], math.inf) if spec.name in needs else job_of(spec, call) for spec, call in calls]
