@@ -39,3 +39,11 @@ def test_boosting_on_blocks_gives_the_model_of_mllib(spark, monkeypatch, tmp_pat
     monkeypatch.setattr(boosted_blocks, "MAX_SUMS", 1100)
     fitted().save(spark, str(tmp_path))
     assert scores(Classifier.load(spark, str(tmp_path))) == found
+
+
+def test_boosting_takes_blocks_from_five_partitions_on(spark, monkeypatch):
+    rows = frame(spark, "id int, x double, y int", ((at, float(at % 10), int(at % 10 > 6)) for at in range(500)))
+    monkeypatch.setattr(vectors, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(boosting, "GBTClassifier", lambda **_: pytest.fail("every pass took two tasks per partition"))
+    (fit,) = fit_grid(rows, [model("boosted", "boosting", n_estimators=2)], ["x"], "y", ["id"])
+    assert all((score > 0.5) == y for y, score in tuples(fit.classifier.score(rows).select("y", "score")))
